@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -16,6 +16,9 @@ _LEADING_DATE = rf"^{PADDING}({_YEAR}-(?:\d\d-\d\d|\d\d?-\d\d?(?={PADDING}\z)))"
 _COMPACT_DATE = rf"^{PADDING}({_YEAR})(\d\d)(\d\d){PADDING}\z"
 _WHOLE_DATE = rf"^{_YEAR}-\d\d?-\d\d?\z"
 
+# Every way in which text that `parse_date` accepts can begin, given year, month and day.
+_SPELLINGS = ("{:04}-{:02}-{:02}", "{:04}-{:02}-{}", "{:04}-{}-{:02}", "{:04}-{}-{}", "{:04}{:02}{:02}")
+
 
 def parse_date(text: ColumnOrName) -> Column:
     """Read trimmed text that is `yyyyMMdd` or whose first ten characters are year-month-day.
@@ -52,6 +55,25 @@ def on_days(column: str, days: Iterable[date]) -> Column:
     return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
 
 
+def within(column: str, first: date, last: date) -> Column:
+    """A test for `first..last`, both included. Unlike `F.lit` it takes any date, `date.min` too."""
+    return F.expr(f"{column} BETWEEN DATE '{first.isoformat()}' AND DATE '{last.isoformat()}'")
+
+
+def may_be_on_days(column: str, days: Collection[date]) -> Column:
+    """A test on unparsed text that holds wherever `parse_date` would give one of `days`.
+
+    It only compares strings, so Parquet's statistics can answer it and skip the files of other dates.
+    """
+    padded = f"{column} < '0'"
+    ranges = []
+    for spelling in _SPELLINGS if days else ():
+        starts = [spelling.format(day.year, day.month, day.day) for day in days]
+        beyond = max(start[:-1] + chr(ord(start[-1]) + 1) for start in starts)
+        ranges.append(f"{column} >= '{min(starts)}' AND {column} < '{beyond}'")
+    return F.expr(" OR ".join([*ranges, padded]))
+
+
 def year_ranges(first: Column, last: Column) -> Column:
     """Cut `first..last` at each new year, into an array of (start_date, end_date)."""
 

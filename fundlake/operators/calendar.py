@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Iterator, Mapping
-from datetime import date
+from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.functions.dates import on_days
+from fundlake.functions.dates import within
 from fundlake.session import local_frame
 
 # How far back the previous trading day is looked for. After a longer closure there is none.
 LOOKBACK_DAYS = 10
 
 
+def dates_of(rows: DataFrame) -> list[date]:
+    """The distinct dates of `rows` in order, for pruning. The calendar bounds their number."""
+    return sorted(day for (day,) in rows.select("date").distinct().collect())
+
+
 def trading_dates(calendar: DataFrame) -> DataFrame:
     return calendar.where("is_trading").select("date")
 
@@ -41,8 +47,8 @@ def with_trading_days(rows: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def latest_trading_day(calendar: DataFrame, day: date) -> date:
     """The day that a run started on `day` loads."""
-    found = _lookups(calendar).where(on_days("date", [day])).first()
-    return found.latest_trading_day if found and found.latest_trading_day else day
+    within_reach = within("date", day - timedelta(days=LOOKBACK_DAYS - 1), day)
+    return max((row.date for row in trading_dates(calendar).where(within_reach).collect()), default=day)
 
 
 class TradeDays(Collection[date]):
@@ -55,14 +61,16 @@ class TradeDays(Collection[date]):
         self._previous = dict(sorted(previous.items()))
 
     @classmethod
-    def among(cls, dates: Iterable[date] | DataFrame, calendar: DataFrame) -> TradeDays:
-        """Those of `dates`, given as a list or as a frame's `date` column, that are trading days."""
-        if isinstance(dates, TradeDays):
-            return dates
-        trading = _lookups(calendar).where("is_trading").select("date", "prev_trading_day")
-        if isinstance(dates, DataFrame):
-            return cls(dict(trading.join(dates, "date", "left_semi").collect()))
-        return cls(dict(trading.where(on_days("date", dates)).collect()))
+    def of(cls, calendar: DataFrame) -> TradeDays:
+        """All trading days, a few hundred for each year of the calendar."""
+        days = sorted(trading_dates(calendar).toArrow()["date"].to_pylist())
+        reach = timedelta(days=LOOKBACK_DAYS)
+        return cls({day: before if before and day - before <= reach else None for before, day in pairwise([None, *days])})
+
+    @classmethod
+    def among(cls, dates: Iterable[date], calendar: DataFrame) -> TradeDays:
+        """Those of `dates` that are trading days."""
+        return dates if isinstance(dates, TradeDays) else cls.of(calendar).only(dates)
 
     def only(self, dates: Iterable[date]) -> TradeDays:
         return TradeDays({day: self._previous[day] for day in dates if day in self})

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.operators.bars import relinked_successors
+from fundlake.operators.calendar import dates_of
 from fundlake.operators.worklists import distinct_symbols
 from fundlake.scratch import Scratch, materialize
 from fundlake.warehouse.export import Export
 from fundlake.warehouse.store import Warehouse
-from fundlake.warehouse.tables import FactTable, dates_of
+from fundlake.warehouse.tables import FactTable
 
 _KEY = ["date", "symbol"]
 

@@ -15,16 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.dates import on_days
+from fundlake.functions.symbols import code_of_symbol
 from fundlake.operators.amounts import take_feed_amount, with_feed_row
 from fundlake.operators.bars import QUOTED, screen_quoted_day, with_calendar_preclose
 from fundlake.operators.calendar import TradeDays
 from fundlake.operators.factors import daily_factors
-from fundlake.operators.premium import premiums
 from fundlake.operators.quality import accepted, screen
 from fundlake.operators.standardize import latest_survivors, survivors
 from fundlake.operators.versions import earliest
-from fundlake.operators.worklists import about, distinct_codes, fetchable_codes, with_membership
-from fundlake.plans.loading import load_rows, load_screened
+from fundlake.operators.worklists import about, fetchable_codes
+from fundlake.plans.loading import load_rows, load_screened, store_premiums
 from fundlake.plans.outcome import FundTally, JobReport, reported
 from fundlake.schemas import TableSpec
 from fundlake.scratch import materialize
@@ -32,7 +32,7 @@ from fundlake.sources.landing import Landing
 from fundlake.sources.nav_pages import extract_nav_rows
 from fundlake.sources.quotes import decode_first_bars, unadjusted
 from fundlake.sources.requests import daily_requests, for_funds, for_indices
-from fundlake.sources.turnover import first_seen_amounts
+from fundlake.sources.turnover import amounts_on
 from fundlake.warehouse.store import Warehouse
 from fundlake.warehouse.tables import FactTable
 
@@ -57,7 +57,7 @@ def load_fund_bars(
     payloads = for_funds(about(unadjusted(daily_requests(landing.quotes, needed)), funds))
     quoted = earliest(decode_first_bars(payloads), _KEY, values=QUOTED)
     bars = with_calendar_preclose(quoted, warehouse.bars.read_days(needed), days).where("NOT is_stored")
-    feed = first_seen_amounts(landing.amount_bars).where(on_days("date", days))
+    feed = amounts_on(landing.amount_bars, days)
 
     def with_turnover(screened: DataFrame, spec: TableSpec) -> DataFrame:
         """The turnover is taken only now: the rules judge the quote vendor's bar, not the second vendor's figure."""
@@ -120,14 +120,22 @@ def load_navs(
 def load_premiums(warehouse: Warehouse, dates: Iterable[date]) -> JobReport:
     """Upsert the premiums of `dates` from the stored bars and NAVs, whenever those were written."""
     days = set(dates)
-    rows = premiums(warehouse.bars.read_days(days), warehouse.navs.read_days(days))
-    return reported(load_rows(warehouse, warehouse.premiums, rows))
+    return store_premiums(warehouse, warehouse.bars.read_days(days), warehouse.navs.read_days(days))
 
 
 def _coverage(table: FactTable, days: TradeDays, funds: DataFrame, written: DataFrame) -> FundTally:
     """A fund counts as failed if it still lacks a row on any of the days."""
     if not days:
         return FundTally()
-    complete = table.read_days(days).groupBy("symbol").count().where(F.col("count") == len(days))
-    flagged = with_membership(with_membership(funds, distinct_codes(complete), "loaded"), distinct_codes(written), "new")
-    return FundTally.of(flagged.withColumn("finished", F.expr("loaded AND NOT new")))
+    code = code_of_symbol("symbol").alias("code")
+    sightings = (
+        funds.select("code", F.lit("wanted").alias("seen"))
+        .union(table.read_days(days).select(code, F.lit("stored")))
+        .union(written.select(code, F.lit("written")))
+    )
+    per_fund = sightings.groupBy("code").agg(
+        F.expr("bool_or(seen = 'wanted') AS wanted"),
+        F.expr("bool_or(seen = 'written') AS new"),
+        F.expr(f"count_if(seen = 'stored') >= {len(days)} AS loaded"),
+    )
+    return FundTally.of(per_fund.where("wanted").withColumn("finished", F.expr("loaded AND NOT new")))

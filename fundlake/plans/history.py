@@ -16,13 +16,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.functions.dates import within
 from fundlake.operators.bars import HISTORY_START, QUOTED, screen_quoted_history
 from fundlake.operators.factors import history_factors
-from fundlake.operators.premium import premiums
 from fundlake.operators.quality import accepted, screen
 from fundlake.operators.standardize import latest_survivors, survivors
 from fundlake.operators.worklists import about, distinct_codes, finished_items, tally_funds, with_membership
-from fundlake.plans.loading import load_rows, load_screened
+from fundlake.plans.loading import load_rows, load_screened, store_premiums
 from fundlake.plans.metadata import load_metadata
 from fundlake.plans.outcome import FundTally, JobReport, attempt, log_run, reported
 from fundlake.plans.scope import DEFAULT_SCOPE, Scope
@@ -50,7 +50,7 @@ class Span:
         return min(self.start, HISTORY_START)
 
     def covers(self) -> Column:
-        return F.col("date").between(self.start, self.end or date.max)
+        return within("date", self.start, self.end or date.max)
 
     def requests(self, answers: DataFrame) -> DataFrame:
         """The history answers worth decoding. The year before a late start supplies the first previous close."""
@@ -134,7 +134,7 @@ def backfill_index_bars(
 
 def rebuild_premiums(warehouse: Warehouse) -> JobReport:
     """Upsert the premium of every stored bar that has a NAV."""
-    return reported(load_rows(warehouse, warehouse.premiums, premiums(warehouse.bars.read(), warehouse.navs.read())))
+    return store_premiums(warehouse, warehouse.bars.read(), warehouse.navs.read())
 
 
 def preview_backfill(landing: Landing, ledger: DataFrame, span: Span = WHOLE_HISTORY) -> DataFrame:

@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from fundlake.plans.outcome import JobReport, Quality
+from fundlake.operators.premium import premiums
+from fundlake.plans.outcome import JobReport, Quality, reported
 from fundlake.schemas import TableSpec
 from fundlake.scratch import materialize
 from fundlake.session import in_parallel
@@ -20,6 +21,11 @@ def load_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> JobReport:
     return JobReport(table.name, warehouse.store(table, rows), rows)
 
 
+def store_premiums(warehouse: Warehouse, bars: DataFrame, navs: DataFrame) -> JobReport:
+    """Upsert the premium of each of `bars` that has one of `navs`. Finding none is no failure."""
+    return reported(load_rows(warehouse, warehouse.premiums, premiums(bars, navs)))
+
+
 def load_screened(
     warehouse: Warehouse,
     table: Table,

@@ -15,10 +15,11 @@ from fundlake.functions.prices import PRICES
 from fundlake.operators.calendar import TradeDays
 from fundlake.operators.quality import screen_fund_bars
 from fundlake.operators.versions import latest
-from fundlake.operators.worklists import fetchable_codes, with_membership
+from fundlake.operators.worklists import distinct_codes, fetchable_codes, with_membership
 from fundlake.plans import corrections, daily, history, metadata, tabular, turnover
+from fundlake.plans.loading import store_premiums
 from fundlake.plans.schedule import run_schedule
-from fundlake.plans.snapshot import rehearsal
+from fundlake.plans.snapshot import import_snapshot, rehearsal
 from fundlake.plans.update import run_daily_update
 from fundlake.reports.inventory import column_inventory, export_inventory, profile
 from fundlake.schemas import ETF_DAILY
@@ -49,46 +50,41 @@ def daily_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_etf_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fund bars that the daily job adds for all requested trading days."""
     landing = Landing(spark, data_dir)
-    warehouse, days = _daily_rehearsal(landing, landing.quotes, "stored_bars")
-    return daily.load_fund_bars(warehouse, landing, days).rows
+    warehouse, days, funds = _daily_rehearsal(landing, landing.quotes, "stored_bars")
+    return daily.load_fund_bars(warehouse, landing, days, funds).rows
 
 
 def daily_index_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index bars that the daily job writes for all requested trading days."""
     landing = Landing(spark, data_dir)
-    warehouse, days = _daily_rehearsal(landing, landing.quotes)
-    daily.load_index_bars(warehouse, landing, days)
+    warehouse = rehearsal(landing)
+    daily.load_index_bars(warehouse, landing, requested_dates(landing.quotes))
     return warehouse.index_bars.read()
 
 
 def daily_adjust_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adjustment factors that the daily job writes for all requested trading days."""
     landing = Landing(spark, data_dir)
-    warehouse, days = _daily_rehearsal(landing, landing.quotes)
-    daily.load_factors(warehouse, landing, days, _snapshot_funds(landing))
+    warehouse, days, funds = _daily_rehearsal(landing, landing.quotes)
+    daily.load_factors(warehouse, landing, days, funds)
     return warehouse.factors.read()
 
 
 def daily_nav(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net asset values that the daily job writes for all requested trading days."""
     landing = Landing(spark, data_dir)
-    warehouse, days = _daily_rehearsal(landing, landing.nav_pages, "stored_nav")
-    return daily.load_navs(warehouse, landing, days, _snapshot_funds(landing)).rows
+    warehouse, days, funds = _daily_rehearsal(landing, landing.nav_pages, "stored_nav")
+    return daily.load_navs(warehouse, landing, days, funds).rows
 
 
 def daily_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """The premiums of all requested trading days, after their bars and NAVs are loaded."""
     landing = Landing(spark, data_dir)
-    (warehouse, days), nav_days, funds = in_parallel(
-        spark,
-        lambda: _daily_rehearsal(landing, landing.quotes, "stored_bars", "stored_nav"),
-        lambda: TradeDays.among(requested_dates(landing.nav_pages), landing.calendar),
-        lambda: _snapshot_funds(landing),
-    )
+    warehouse, days, funds = _daily_rehearsal(landing, landing.quotes, "stored_bars", "stored_nav")
     in_parallel(
         spark,
         lambda: daily.load_fund_bars(warehouse, landing, days, funds),
-        lambda: daily.load_navs(warehouse, landing, nav_days, funds),
+        lambda: daily.load_navs(warehouse, landing, requested_dates(landing.nav_pages), funds),
     )
     daily.load_premiums(warehouse, days)
     return warehouse.premiums.read()
@@ -111,12 +107,10 @@ def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def scheduled_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the schedule from the first requested trade date to the last, and report per calendar day."""
     landing = Landing(spark, data_dir)
-    warehouse, (first, last) = in_parallel(
-        spark,
-        lambda: rehearsal(landing, "stored_bars", "stored_nav"),
-        requested_dates(landing.quotes).agg(F.min("date"), F.max("date")).first,
+    warehouse, dates = in_parallel(
+        spark, lambda: rehearsal(landing, "stored_bars", "stored_nav"), lambda: requested_dates(landing.quotes)
     )
-    return run_schedule(warehouse, landing, first or date.max, last or date.min).drop("success")
+    return run_schedule(warehouse, landing, min(dates, default=date.max), max(dates, default=date.min)).drop("success")
 
 
 def replay_staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +123,13 @@ def replay_staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive premiums and the dimension, export the warehouse, and describe each exported file."""
     landing = Landing(spark, data_dir)
-    warehouse = rehearsal(landing, "stored_bars", "stored_nav")
-    in_parallel(spark, lambda: history.rebuild_premiums(warehouse), lambda: metadata.load_metadata(warehouse, landing))
+    warehouse = rehearsal(landing)
+    in_parallel(
+        spark,
+        lambda: import_snapshot(warehouse, landing, "stored_bars", "stored_nav"),
+        lambda: store_premiums(warehouse, landing.stored_bars, landing.stored_nav),
+        lambda: metadata.load_metadata(warehouse, landing),
+    )
     export = Export(warehouse, f"{warehouse.root}/export")
     export.write_all()
     return export_inventory(export, warehouse.tables)
@@ -191,7 +190,8 @@ def history_nav(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """The premium table, rebuilt from all stored bars and NAVs."""
-    return history.rebuild_premiums(rehearsal(Landing(spark, data_dir), "stored_bars", "stored_nav")).rows
+    landing = Landing(spark, data_dir)
+    return store_premiums(rehearsal(landing), landing.stored_bars, landing.stored_nav).rows
 
 
 def backfill_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,8 +203,8 @@ def backfill_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_amount_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turnover that is staged for the stored funds that the ledger does not list as staged."""
     landing = Landing(spark, data_dir)
-    warehouse = rehearsal(landing, "stored_bars", "progress_ledger")
-    turnover.stage_amounts(warehouse, landing)
+    warehouse = rehearsal(landing, "progress_ledger")
+    turnover.stage_amounts(warehouse, landing, distinct_codes(landing.stored_bars))
     return warehouse.staged_amounts.read()
 
 
@@ -219,10 +219,10 @@ def amount_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_repair_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar table after the backfill, then the turnover repair, then the daily job for all requested days."""
     landing = Landing(spark, data_dir)
-    warehouse, days = _daily_rehearsal(landing, landing.quotes, "stored_bars", "progress_ledger")
+    warehouse = rehearsal(landing, "stored_bars", "progress_ledger")
     history.backfill_fund_bars(warehouse, landing)
     turnover.run_amount_backfill(warehouse, landing)
-    daily.load_fund_bars(warehouse, landing, days)
+    daily.load_fund_bars(warehouse, landing, requested_dates(landing.quotes))
     return warehouse.bars.read()
 
 
@@ -290,19 +290,15 @@ def decode_kline_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(bars.select("seq", "pos", "code", "fq_type", "date", *PRICES, "volume"))
 
 
-def _daily_rehearsal(landing: Landing, answers: DataFrame, *snapshot: str) -> tuple[Warehouse, TradeDays]:
-    """A throwaway warehouse, and the trading days for which `answers` holds daily requests."""
-    warehouse, days = in_parallel(
+def _daily_rehearsal(landing: Landing, answers: DataFrame, *snapshot: str) -> tuple[Warehouse, TradeDays, DataFrame]:
+    """A throwaway warehouse, the trading days for which `answers` holds daily requests, and the stored funds."""
+    warehouse, days, funds = in_parallel(
         landing.spark,
         lambda: rehearsal(landing, *snapshot),
         lambda: TradeDays.among(requested_dates(answers), landing.calendar),
+        lambda: materialize(fetchable_codes(landing.stored_bars)),
     )
-    return warehouse, days
-
-
-def _snapshot_funds(landing: Landing) -> DataFrame:
-    """The stored funds, for jobs that need nothing else of the bar table."""
-    return materialize(fetchable_codes(landing.stored_bars))
+    return warehouse, days, funds
 
 
 def _winning_staged_bars(landing: Landing) -> DataFrame:

@@ -12,6 +12,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.functions.dates import within
 from fundlake.operators.calendar import TradeDays
 from fundlake.plans.outcome import JobReport, log_run
 from fundlake.plans.scope import DEFAULT_SCOPE, Scope
@@ -40,12 +41,12 @@ def run_schedule(
     """
     spark = warehouse.spark
     span = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
-    nav_requests = requested_dates(landing.nav_pages).where(F.col("date") >= first)
+    nav_requests = landing.nav_pages.where(F.col("start_date") >= first)
     with warehouse.exclusive():
         trading, nav_days, done, _ = in_parallel(
             spark,
             lambda: TradeDays.among(span, landing.calendar),
-            lambda: TradeDays.among(nav_requests, landing.calendar),
+            lambda: TradeDays.among(requested_dates(nav_requests), landing.calendar),
             lambda: {row.date for row in day_outcomes(warehouse, first, last).where("success").collect()},
             warehouse.ensure_tables,
         )
@@ -65,7 +66,7 @@ def day_outcomes(warehouse: Warehouse, first: date, last: date) -> DataFrame:
     added = [f"sum({count}) AS {count}" for count in _ROW_COUNTS[:3]]
     rewritten = [f"max_by({count}, run_at) AS {count}" for count in _ROW_COUNTS[3:]]
     outcome = ["bool_or(ran) AS ran", "max_by(success, run_at) AS success", *added, *rewritten]
-    return warehouse.day_log.read().where(F.col("date").between(first, last)).groupBy("date").agg(*map(F.expr, outcome))
+    return warehouse.day_log.read().where(within("date", first, last)).groupBy("date").agg(*map(F.expr, outcome))
 
 
 def _log_step(warehouse: Warehouse, step: tuple[date, ...], days: TradeDays, reports: list[JobReport]) -> None:

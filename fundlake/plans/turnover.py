@@ -38,14 +38,13 @@ def run_amount_backfill(warehouse: Warehouse, landing: Landing, resume: bool = F
     Every fund is staged afresh, so that newly landed pages count, unless `resume` is set.
     """
     with warehouse.exclusive():
-        stage_amounts(warehouse, landing, resume)
+        stage_amounts(warehouse, landing, distinct_codes(warehouse.bars.read()), resume)
         return repair_amounts(warehouse)
 
 
-def stage_amounts(warehouse: Warehouse, landing: Landing, resume: bool = True) -> None:
-    """Turn the overlapping pages of the stored funds into one staged amount per fund and date."""
+def stage_amounts(warehouse: Warehouse, landing: Landing, codes: DataFrame, resume: bool = True) -> None:
+    """Turn the overlapping pages of the funds with these `codes` into one staged amount per fund and date."""
     staged_before = warehouse.ledger.finished(STAGING_JOB)
-    codes = distinct_codes(warehouse.bars.read())
     with Scratch(warehouse.spark) as scratch:
         due = scratch.save(codes.join(staged_before, "code", "left_anti") if resume else codes)
         amounts = first_seen_amounts(landing.amount_bars).join(due, "code", "left_semi")

@@ -23,7 +23,7 @@ from fundlake.sources.requests import daily_requests, requested_dates
 from fundlake.warehouse.export import Export, ExportResult
 from fundlake.warehouse.staging import Replay
 from fundlake.warehouse.store import Warehouse
-from fundlake.warehouse.tables import Table, dates_of
+from fundlake.warehouse.tables import Table
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,7 @@ def load_fact_tables(
         return in_background(spark, lambda: attempt(table, job))
 
     funds = in_background(spark, lambda: _funds_to_load(warehouse, landing, scope))
-    quoted = in_background(spark, lambda: dates_of(requested_dates(daily_requests(landing.quotes, days))))
+    quoted = in_background(spark, lambda: requested_dates(daily_requests(landing.quotes, days)))
     bars = start(warehouse.bars, lambda: daily.load_fund_bars(warehouse, landing, days, funds.result()))
     indices = start(warehouse.index_bars, lambda: daily.load_index_bars(warehouse, landing, days, scope.tracked_indices))
     factors = start(warehouse.factors, lambda: daily.load_factors(warehouse, landing, days, funds.result()))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,20 +54,24 @@ def amount_ratios(feed: DataFrame, tabular: DataFrame) -> DataFrame:
 def restated_closes(payloads: DataFrame) -> DataFrame:
     """The unadjusted closes that changed between deliveries, and how often.
 
-    One bar may have any number of deliveries, so they are never put in one window. The landing
-    order of n payloads is cut into about sqrt(n) stretches. Changes are counted inside each stretch
-    first, and then between the stretches.
+    One bar may have any number of deliveries, so they are never put in one window. The landing order
+    is cut into stretches of equally many payloads. Changes are counted inside each stretch first,
+    and then between the stretches.
     """
-    payloads = unadjusted(payloads)
-    low, high, count = payloads.agg(F.min("seq"), F.max("seq"), F.count("*")).first()
-    width = (high - low) // math.isqrt(count) + 1 if count else 1
-    bars = decode_bars(payloads).where("date IS NOT NULL AND close IS NOT NULL")
+    bars = decode_bars(_with_stretch(unadjusted(payloads))).where("date IS NOT NULL AND close IS NOT NULL")
     single = {"versions": F.lit(1), "changes": F.lit(0), "first_close": F.col("close"), "last_close": F.col("close")}
-    deliveries = bars.withColumns({"stretch": F.expr(f"seq DIV {width}"), **single})
-    stretches = _chained(deliveries, [*_KEY, "stretch"], ["seq", "pos"])
+    stretches = _chained(bars.withColumns(single), [*_KEY, "stretch"], ["seq", "pos"])
     return _chained(stretches, _KEY, ["stretch"]).where("changes > 0")
 
 
+def _with_stretch(payloads: DataFrame) -> DataFrame:
+    """The cuts are quantiles, because landing numbers come in clumps with wide gaps between them."""
+    count = 4 * payloads.sparkSession.sparkContext.defaultParallelism
+    cuts = payloads.approxQuantile("seq", [cut / count for cut in range(1, count)], 0.25 / count)
+    splits = [-math.inf, *sorted({0.0, *cuts}), math.inf]
+    return Bucketizer(splits=splits, inputCol="seq", outputCol="stretch").transform(payloads)
+
+
 def _chained(pieces: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Join consecutive pieces of a bar's history. It changes at a seam if the closes on both sides differ."""
     seam = F.lag("last_close").over(Window.partitionBy(*keys).orderBy(*order)) != F.col("first_close")

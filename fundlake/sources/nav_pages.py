@@ -7,29 +7,29 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.columns import computed_once
 from fundlake.functions.dates import parse_exact_date
-from fundlake.functions.numbers import parse_number
+from fundlake.functions.numbers import finite
 from fundlake.functions.symbols import fund_symbol
+from fundlake.sources.spreading import spread_if_small
 
 # The vendor's formats: a table row that opens with date, NAV per unit and cumulative NAV, and
 # the number of pages in the whole answer, which stands at the end of each page.
 NAV_ROW = r"<tr>\s*<td>(\d{4}-\d{2}-\d{2})</td>\s*<td[^>]*>([\d.]+)</td>\s*<td[^>]*>([\d.]+)</td>"
 PAGE_COUNT = r"pages:(\d+)"
 
-_CELLS = ("date_text", "nav", "acc_nav")
-
 
 def extract_nav_rows(pages: DataFrame) -> DataFrame:
     """One uncleaned row per NAV row of each page, cut-off pages included, with its place `pos`."""
     matches = F.regexp_extract_all("payload", F.lit(NAV_ROW), 0)
-    rows = pages.select("seq", "code", "start_date", F.posexplode(matches).alias("pos", "html"))
-    cells = {name: F.regexp_extract("html", NAV_ROW, group) for group, name in enumerate(_CELLS, start=1)}
-    typed = {"symbol": fund_symbol("code"), "nav": parse_number("nav"), "acc_nav": parse_number("acc_nav")}
-    return (
-        rows.withColumns(cells)
-        .withColumns(typed)
-        .withColumn("date", computed_once(parse_exact_date("date_text")))
-        .drop("html")
-    )
+    rows = spread_if_small(pages).select("seq", "code", "start_date", F.posexplode(matches).alias("pos", "html"))
+    # The pattern has vouched for the row's shape, so its cells are cut out without matching again.
+    day, nav, acc_nav = (F.expr(f"substring_index(substring_index(html, '</td>', {cell}), '>', -1)") for cell in (1, 2, 3))
+    typed = {
+        "symbol": fund_symbol("code"),
+        "date_text": day,
+        "nav": finite(nav.try_cast("double")),
+        "acc_nav": finite(acc_nav.try_cast("double")),
+    }
+    return rows.withColumns(typed).withColumn("date", computed_once(parse_exact_date("date_text"))).drop("html")
 
 
 def is_whole_page() -> Column:

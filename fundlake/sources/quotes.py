@@ -19,6 +19,7 @@ from fundlake.functions.dates import parse_date
 from fundlake.functions.numbers import parse_number, whole_units
 from fundlake.functions.prices import PRICES
 from fundlake.functions.symbols import compact_code
+from fundlake.sources.spreading import spread_if_small
 
 FQ_TYPES = ("", "qfq", "hfq")
 
@@ -75,7 +76,7 @@ def decode_bars(payloads: DataFrame, fallback: Fallback = Fallback.IF_ABSENT_OR_
 
     A cell that cannot be read becomes null and affects no other cell.
     """
-    bars = with_entry(payloads).select("*", F.posexplode(series(fallback)).alias("pos", "cells"))
+    bars = with_entry(spread_if_small(payloads)).select("*", F.posexplode(series(fallback)).alias("pos", "cells"))
     return _typed_cells(bars).withColumn("date", computed_once(parse_date("date_text")))
 
 

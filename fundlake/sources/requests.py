@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.dates import on_days
 from fundlake.functions.symbols import code_of_dotted, fund_symbol, index_symbol, is_dotted, is_raw_code
+from fundlake.operators.calendar import dates_of
 
 
 def daily_requests(answers: DataFrame, days: Iterable[date] | None = None) -> DataFrame:
@@ -25,9 +26,9 @@ def history_requests(answers: DataFrame) -> DataFrame:
     return answers.where("start_date <> end_date")
 
 
-def requested_dates(answers: DataFrame) -> DataFrame:
-    """The distinct trade dates of the daily requests, as `date`."""
-    return daily_requests(answers).selectExpr("start_date AS date").distinct()
+def requested_dates(answers: DataFrame) -> list[date]:
+    """The distinct trade dates of the daily requests, in order."""
+    return dates_of(daily_requests(answers).selectExpr("start_date AS date"))
 
 
 def for_funds(answers: DataFrame) -> DataFrame:

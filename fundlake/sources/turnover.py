@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from fundlake.functions.columns import computed_once
-from fundlake.functions.dates import parse_date
+from fundlake.functions.dates import may_be_on_days, on_days, parse_date
 from fundlake.functions.numbers import finite
 from fundlake.operators.versions import earliest
 
@@ -19,3 +22,8 @@ def decode_amounts(amount_bars: DataFrame) -> DataFrame:
 def first_seen_amounts(amount_bars: DataFrame) -> DataFrame:
     """One amount per code and date. Pages overlap and land twice; the first delivery counts."""
     return earliest(decode_amounts(amount_bars), ["code", "date"], values=["amount"])
+
+
+def amounts_on(amount_bars: DataFrame, days: Collection[date]) -> DataFrame:
+    """`first_seen_amounts` for a few days, without parsing the rest of the feed's history."""
+    return first_seen_amounts(amount_bars.where(may_be_on_days("datetime", days))).where(on_days("date", days))

@@ -43,7 +43,7 @@ class Stream(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as '5 minutes'; without one, stop after those that have landed."""
-        writer = self.source().writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        writer = self.source().writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
@@ -52,8 +52,21 @@ class Stream(ABC):
         self.start().awaitTermination()
         return self.result()
 
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.apply(batch, batch_id)
+
     def _feed(self, name: str) -> DataFrame:
         return self.landing.stream(name, self._files_per_batch)
 
     def _table(self, spec: TableSpec) -> FactTable:
         return FactTable(self.spark, spec, f"{self.folder}/{spec.name}")
+
+
+class TableStream(Stream):
+    """A stream that writes the warehouse's own tables. Each batch waits its turn among the other runs."""
+
+    wait_seconds = 3600.0
+
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with self.warehouse.exclusive(self.wait_seconds):
+            self.apply(batch, batch_id)

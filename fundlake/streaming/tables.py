@@ -19,7 +19,7 @@ from fundlake.functions.numbers import rounded
 from fundlake.functions.prices import PRICE_PLACES
 from fundlake.operators.amounts import take_feed_amount, with_feed_row
 from fundlake.operators.bars import screen_quoted_day, with_calendar_preclose
-from fundlake.operators.calendar import TradeDays, trading_days_only
+from fundlake.operators.calendar import TradeDays, dates_of, trading_days_only
 from fundlake.operators.premium import premium_rate
 from fundlake.operators.quality import accepted, rejected, screen
 from fundlake.operators.standardize import standard_navs, survivors
@@ -32,16 +32,16 @@ from fundlake.sources.landing import Landing
 from fundlake.sources.nav_pages import extract_nav_rows
 from fundlake.sources.quotes import decode_first_bars, unadjusted
 from fundlake.sources.requests import daily_requests, for_funds
-from fundlake.sources.turnover import decode_amounts, first_seen_amounts
-from fundlake.streaming.runner import Stream
+from fundlake.sources.turnover import amounts_on, decode_amounts
+from fundlake.streaming.runner import TableStream
 from fundlake.warehouse.store import Warehouse
-from fundlake.warehouse.tables import FactTable, dates_of
+from fundlake.warehouse.tables import FactTable
 
 _KEY = ["date", "symbol"]
 _DELIVERY = "date date, symbol string, seq bigint, pos int"
 
 
-class FundBarStream(Stream):
+class FundBarStream(TableStream):
     """The daily bar job for payloads as they land. Unlike that job it applies corrections.
 
     The last delivery of a day counts. It can add, change or withdraw its own bar and, through the
@@ -72,7 +72,7 @@ class FundBarStream(Stream):
             (delivered, touched), trading = in_parallel(
                 self.spark,
                 lambda: _keep_latest(quotes, trading_days_only(batch, calendar), scratch),
-                lambda: TradeDays.among(calendar, calendar),
+                lambda: TradeDays.of(calendar),
             )
             days = trading.affected_by(touched)
             if not days:
@@ -80,7 +80,7 @@ class FundBarStream(Stream):
             needed = days.and_previous()
             quoted = quotes.read_days(needed).join(distinct_symbols(delivered), "symbol", "left_semi")
             bars = with_calendar_preclose(quoted, self._stored(needed), days, prefer_stored=False)
-            feed = first_seen_amounts(self.landing.amount_bars).where(on_days("date", days))
+            feed = amounts_on(self.landing.amount_bars, days)
             screened = scratch.save(with_feed_row(screen_quoted_day(bars), feed))
             in_parallel(
                 self.spark,
@@ -97,7 +97,7 @@ class FundBarStream(Stream):
         return self._earlier_bars.where(on_days("date", days))
 
 
-class NavStream(Stream):
+class NavStream(TableStream):
     """Upserts NAVs from daily and history pages alike. A rejected row replaces nothing."""
 
     name = "nav"
@@ -121,7 +121,7 @@ class NavStream(Stream):
         return self.warehouse.navs.read()
 
 
-class PremiumStream(Stream):
+class PremiumStream(TableStream):
     """Publishes a premium once both its close and its NAV have landed, however far apart.
 
     A correction on either side changes the row, or withdraws it if the rate is no longer believable.
@@ -150,7 +150,7 @@ class PremiumStream(Stream):
         return self.warehouse.premiums.read()
 
 
-class AmountRepairStream(Stream):
+class AmountRepairStream(TableStream):
     """Gives each bar whose amount is 0 the first amount above 0 that the turnover vendor sent for it.
 
     Patches are remembered with their delivery, so an earlier page that arrives late still wins.

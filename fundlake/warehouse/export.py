@@ -35,6 +35,10 @@ class ExportResult:
     file_count: int = 0
     error: str | None = None
 
+    def __str__(self) -> str:
+        outcome = f"FAILED: {self.error}" if self.error else f"{self.record_count} rows in {self.file_count} files"
+        return f"export of {self.table_name}: {outcome}"
+
 
 class Export:
     """A warehouse's export in `folder`."""

@@ -7,12 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fundlake.files import StoragePath
 from fundlake.operators.quality import rejected, rejection_detail
 from fundlake.operators.worklists import finished_items
-from fundlake.session import local_frame
+from fundlake.session import local_frame, parsed_schema
 
 
 class Journal:
@@ -34,7 +33,7 @@ class Journal:
         return self.spark.read.schema(self._schema).option("ignoreCorruptFiles", skip_unreadable).parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
-        conformed = rows.to(StructType.fromDDL(self._schema)).hint("rebalance")
+        conformed = rows.to(parsed_schema(self._schema)).hint("rebalance")
         with self._turn:
             conformed.write.parquet(self.path, "append", self._partitioned_by)
 

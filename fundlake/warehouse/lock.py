@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import threading
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -18,29 +20,42 @@ class WarehouseBusy(RuntimeError):
 
 
 @contextmanager
-def exclusive_run(spark: SparkSession, folder: str, lease_seconds: float = LEASE_SECONDS) -> Iterator[None]:
-    """Hold the warehouse for a `with` block, or raise `WarehouseBusy`.
+def exclusive_run(
+    spark: SparkSession, folder: str, wait_seconds: float = 0.0, lease_seconds: float = LEASE_SECONDS
+) -> Iterator[None]:
+    """Hold the warehouse for a `with` block, or raise `WarehouseBusy` after `wait_seconds`.
 
-    A run first announces itself with a file of its own and then looks for others, so two runs
-    that start together may both back off but never both go on. It renews the file while it works.
-    The file of a run that was killed goes stale after `lease_seconds` and is then ignored.
+    The holder renews a file of its own while it works. The file of a run that was killed goes
+    stale after `lease_seconds` and is then ignored.
     """
-    lease, holder, finished = PrivatePath(spark, folder, "run"), spark.sparkContext.applicationId, threading.Event()
+    holder, finished = spark.sparkContext.applicationId, threading.Event()
+    lease = _acquire(spark, folder, time.monotonic() + wait_seconds, lease_seconds)
 
     def renew() -> None:
         while not finished.wait(lease_seconds / 4):
             lease.write_text(holder)
 
-    lease.write_text(holder)
     renewal = threading.Thread(target=renew, daemon=True)
     renewal.start()
     try:
-        renewed = StoragePath(spark, folder).child_times()
-        now = renewed.pop(lease.name)
-        if active := [name for name, time in renewed.items() if now - time < lease_seconds]:
-            raise WarehouseBusy(f"Another run holds {folder}/{active[0]}.")
         yield
     finally:
         finished.set()
         renewal.join()
         lease.remove()
+
+
+def _acquire(spark: SparkSession, folder: str, deadline: float, lease_seconds: float) -> PrivatePath:
+    """Announce this run, then look for others. Two that start together may both back off, but never both go on."""
+    while True:
+        lease = PrivatePath(spark, folder, "run")
+        lease.write_text(spark.sparkContext.applicationId)
+        renewed = StoragePath(spark, folder).child_times()
+        now = renewed.pop(lease.name)
+        others = [name for name, last_renewed in renewed.items() if now - last_renewed < lease_seconds]
+        if not others:
+            return lease
+        lease.remove()
+        if time.monotonic() >= deadline:
+            raise WarehouseBusy(f"Another run holds {folder}/{others[0]}.")
+        time.sleep(random.uniform(0.5, 2))

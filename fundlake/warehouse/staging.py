@@ -29,6 +29,9 @@ class Replay:
     recovered: int = 0
     failed_batches: int = 0
 
+    def __str__(self) -> str:
+        return f"{self.recovered} staged rows recovered, {self.failed_batches} batches still pending"
+
 
 class Staging:
     """One table's saved batches.

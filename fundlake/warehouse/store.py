@@ -61,9 +61,9 @@ class Warehouse:
         created = in_parallel(self.spark, *(table.create for table in self.tables))
         return [table.name for table, is_new in zip(self.tables, created) if is_new]
 
-    def exclusive(self) -> AbstractContextManager[None]:
-        """Hold the warehouse for a `with` block, or raise `WarehouseBusy` if another run does."""
-        return exclusive_run(self.spark, f"{self.root}/active_runs")
+    def exclusive(self, wait_seconds: float = 0.0) -> AbstractContextManager[None]:
+        """Hold the warehouse for a `with` block, or raise `WarehouseBusy` if another run still does after the wait."""
+        return exclusive_run(self.spark, f"{self.root}/active_runs", wait_seconds)
 
     def staging(self, table: Table) -> Staging:
         return self._staging[table]
@@ -80,7 +80,7 @@ class Warehouse:
         """Upsert the batches that earlier runs failed to write, for all tables."""
         replays = in_parallel(self.spark, *(staging.replay for staging in self._staging.values()))
         replay = Replay(sum(each.recovered for each in replays), sum(each.failed_batches for each in replays))
-        log.info("Recovered %d staged rows; %d batches stay pending.", replay.recovered, replay.failed_batches)
+        log.info("%s", replay)
         return replay
 
     def read_all(self) -> dict[str, DataFrame]:

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundlake.files import StoragePath
-from fundlake.functions.dates import month_key, month_of, on_days
+from fundlake.functions.dates import month_key, month_of, on_days, within
 from fundlake.schemas import TableSpec
-from fundlake.session import local_frame
+from fundlake.session import local_frame, parsed_schema
 
 # Rows written per date. A table without dates has the single key None.
 Written = Counter[date | None]
@@ -97,7 +97,7 @@ class Table(ABC):
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.spec.columns).to(StructType.fromDDL(self.spec.schema))
+        return rows.to(parsed_schema(self.spec.schema))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.spec.schema}, {self.partition} string")
@@ -130,7 +130,7 @@ class FactTable(Table):
         """The rows from `start` up to but not including `end`, so that adjacent ranges fit together."""
         last = end - timedelta(days=1) if end else date.max
         months = {month for month in self._partitions() if month_of(start) <= month <= month_of(last)}
-        return self._read_months(months).where(F.col("date").between(start, last)).select(*columns)
+        return self._read_months(months).where(within("date", start, last)).select(*columns)
 
     def upsert(self, rows: DataFrame) -> Written:
         written = self._count(rows, F.col("date"))
@@ -164,8 +164,9 @@ class FactTable(Table):
         """Rewrite the months of `days`, unless the days are new: an evening's load only adds files."""
         if not days:
             return
-        stored = self._read_months(_months(days))
-        if stored.where(on_days("date", days)).isEmpty():
+        months = _months(days) & self._partitions()
+        stored = self._read_months(months) if months else None
+        if stored is None or stored.where(on_days("date", days)).isEmpty():
             self.insert(rows)
         else:
             self.overwrite(combined(stored, rows))
@@ -197,10 +198,5 @@ class Dimension(Table):
         return F.lit(self.empty_partition)
 
 
-def dates_of(rows: DataFrame) -> list[date]:
-    """The distinct dates of `rows`, for pruning. The calendar bounds their number."""
-    return [day for (day,) in rows.select("date").distinct().collect()]
-
-
 def _months(days: Iterable[date]) -> set[str]:
     return {month_of(day) for day in days}

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from fundlake import Warehouse, build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.feeds import FRI, MON, THU, TUE, WED, Feeds
+from tests.odd_market import OddMarket
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +38,18 @@ def sample(data_root: Path) -> str:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def feeds(spark: SparkSession, tmp_path: Path) -> Feeds:
+    """Empty feeds, and a calendar in which Monday to Friday of one week are trading days."""
+    empty = Feeds(spark, tmp_path / "landing")
+    empty.trade_on([MON, TUE, WED, THU, FRI])
+    return empty
+
+
+@pytest.fixture(scope="session")
+def odd_market(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    landed = Feeds(spark, tmp_path_factory.mktemp("odd_market"))
+    OddMarket(seed=1).land_in(landed)
+    return landed.folder

@@ -8,9 +8,11 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from fundlake.schemas import LANDED
+from fundlake import Warehouse
+from fundlake.schemas import LANDED, TableSpec
+from fundlake.session import local_frame
 
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -18,6 +20,15 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, frame.select(*columns or "*").collect()), key=_sort_key)
 
 
+def table_rows(spark: SparkSession, spec: TableSpec, *records: dict) -> DataFrame:
+    """Rows for a warehouse table. Columns that a record leaves out are null."""
+    return local_frame(spark, [[record.get(name) for name in spec.columns] for record in records], spec.schema)
+
+
+def contents(warehouse: Warehouse) -> dict[str, list[tuple]]:
+    return {name: rows(table) for name, table in warehouse.read_all().items()}
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
