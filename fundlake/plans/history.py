@@ -49,6 +49,10 @@ class Span:
         """A row dated before this is bad data, not merely outside the span."""
         return min(self.start, HISTORY_START)
 
+    def ledger_job(self, table: Table) -> str:
+        """Each span has a ledger of its own, so that loading a part does not count as loading the whole."""
+        return table.name if self == WHOLE_HISTORY else f"{table.name} {self.start}..{self.end or ''}"
+
     def covers(self) -> Column:
         return within("date", self.start, self.end or date.max)
 
@@ -77,6 +81,8 @@ def run_backfill(
 
     with warehouse.exclusive():
         warehouse.ensure_tables()
+        # Left for a later run, a staged batch would overwrite the newer rows that are written now.
+        warehouse.replay_staged()
         bars = start(warehouse.bars, backfill_fund_bars, landing, span, scope)
         indices = start(warehouse.index_bars, backfill_index_bars, landing, span, scope)
         factors = start(warehouse.factors, backfill_factors, landing, span, scope)
@@ -97,7 +103,7 @@ def backfill_fund_bars(
     def load(codes: DataFrame) -> JobReport:
         return load_screened(warehouse, warehouse.bars, "history_etf_bars", _fund_bars(landing, codes, span), survivors)
 
-    return _resume(warehouse, warehouse.bars, listed_codes(landing.listings, scope.fund_prefixes), load)
+    return _resume(warehouse, span.ledger_job(warehouse.bars), listed_codes(landing.listings, scope.fund_prefixes), load)
 
 
 def backfill_factors(
@@ -108,7 +114,7 @@ def backfill_factors(
     def load(codes: DataFrame) -> JobReport:
         return load_rows(warehouse, warehouse.factors, _factors(landing, codes, span))
 
-    return _resume(warehouse, warehouse.factors, listed_codes(landing.listings, scope.fund_prefixes), load)
+    return _resume(warehouse, span.ledger_job(warehouse.factors), listed_codes(landing.listings, scope.fund_prefixes), load)
 
 
 def backfill_navs(
@@ -119,7 +125,7 @@ def backfill_navs(
     def load(codes: DataFrame) -> JobReport:
         return load_screened(warehouse, warehouse.navs, "history_nav", _navs(landing, codes, span), latest_survivors)
 
-    return _resume(warehouse, warehouse.navs, listed_codes(landing.listings, scope.fund_prefixes), load)
+    return _resume(warehouse, span.ledger_job(warehouse.navs), listed_codes(landing.listings, scope.fund_prefixes), load)
 
 
 def backfill_index_bars(
@@ -153,15 +159,13 @@ def preview_backfill(landing: Landing, ledger: DataFrame, span: Span = WHOLE_HIS
     return reduce(DataFrame.unionByName, tallies).withColumn("failed_codes", F.array_join("failed_codes", ","))
 
 
-def _resume(
-    warehouse: Warehouse, table: Table, codes: DataFrame, load: Callable[[DataFrame], JobReport]
-) -> JobReport:
-    funds = materialize(with_membership(codes, warehouse.ledger.finished(table.name), "finished"))
+def _resume(warehouse: Warehouse, job: str, codes: DataFrame, load: Callable[[DataFrame], JobReport]) -> JobReport:
+    funds = materialize(with_membership(codes, warehouse.ledger.finished(job), "finished"))
     report = load(funds.where("NOT finished"))
     loaded = distinct_codes(report.rows)
     tally = in_background(warehouse.spark, lambda: FundTally.of(with_membership(funds, loaded, "loaded")))
     if report.record_count:
-        warehouse.ledger.record(table.name, loaded)
+        warehouse.ledger.record(job, loaded)
     return reported(replace(report, funds=tally.result()))
 
 

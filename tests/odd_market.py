@@ -92,10 +92,9 @@ class OddMarket:
             for day in self.days
             if day >= DAILY_FROM
         ]
-        yearly = [
-            ((date(year, 1, 1), date(year, 12, 31)), [day for day in [*self.sessions, *self.sessions[::9]] if day.year == year])
-            for year in (2025, 2025, 2026, 2026)
-        ]
+        years = [(date(2025, 1, 1), date(2025, 12, 31)), (date(2026, 1, 1), LAST + timedelta(days=2))]
+        repeated = [*self.sessions, *self.sessions[::9]]
+        yearly = [((start, end), [day for day in repeated if start <= day <= end]) for start, end in years * 2]
         return daily + yearly
 
     def _quotes(self) -> list[dict]:

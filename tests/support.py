@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlake import Warehouse
+from fundlake import Warehouse, catalog
 from fundlake.schemas import LANDED, TableSpec
 from fundlake.session import local_frame
 
@@ -29,16 +29,27 @@ def contents(warehouse: Warehouse) -> dict[str, list[tuple]]:
     return {name: rows(table) for name, table in warehouse.read_all().items()}
 
 
-def run_sql(folder: str, statement: str) -> pa.Table:
-    """Run a DuckDB statement over the tables of a data folder."""
+def run_sql(folder: str, statement: str, **replaced: pa.Table) -> pa.Table:
+    """Run a DuckDB statement over the tables of a data folder, with `replaced` ones in their place."""
     with duckdb.connect() as connection:
         for name in LANDED:
             path = Path(folder, f"{name}.parquet")
-            if path.exists():
+            if name in replaced:
+                connection.register(name, replaced[name])
+            elif path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
+def stated(folder: str, name: str, **replaced: pa.Table) -> pa.Table:
+    """The result of one of the library's SQL files."""
+    return run_sql(folder, catalog.plain_sql(name), **replaced)
+
+
+def upserted(table: pa.Table, batch: pa.Table) -> pa.Table:
+    return pa.concat_tables([table.join(batch.select(["date", "symbol"]), ["date", "symbol"], join_type="left anti"), batch])
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order. Doubles may differ by the order of summation."""
     assert _types(actual) == _types(expected)
@@ -52,6 +63,14 @@ def data_files(folder: str) -> set[str]:
     return {str(file.relative_to(folder)) for file in Path(folder).rglob("*.parquet")}
 
 
+def block(path: str) -> Path:
+    """Put a made-up, unreadable Parquet file into a folder."""
+    Path(path).mkdir(parents=True, exist_ok=True)
+    file = Path(path, "part-damaged.parquet")
+    file.write_text("not Parquet")
+    return file
+
+
 def _types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
 

@@ -20,7 +20,7 @@ from fundlake.warehouse import Export, WarehouseBusy, WriteFailed
 from fundlake.warehouse.lock import exclusive_run
 from fundlake.warehouse.staging import Replay
 from tests.feeds import MON, TUE, bar
-from tests.support import data_files, rows, table_rows
+from tests.support import block, data_files, rows, table_rows
 
 JAN, FEB = date(2026, 1, 30), date(2026, 2, 2)
 
@@ -34,14 +34,6 @@ def closes(warehouse: Warehouse) -> list[tuple]:
     return rows(warehouse.bars.read(), "symbol", "date", "close")
 
 
-def block(path: str) -> Path:
-    """Put a made-up, unreadable Parquet file into a folder."""
-    Path(path).mkdir(parents=True, exist_ok=True)
-    file = Path(path, "part-damaged.parquet")
-    file.write_text("not Parquet")
-    return file
-
-
 def test_setup_creates_only_what_is_missing(spark, warehouse, bars):
     warehouse.bars.upsert(bars(bar("a", MON)))
     assert len(warehouse.ensure_tables()) == 5
