@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.operators.bars import since
@@ -34,6 +34,24 @@ def adjusted_closes(bars: DataFrame, ex_dates: DataFrame) -> DataFrame:
     )
 
 
+def yearly_total_return(adjusted: DataFrame) -> DataFrame:
+    """Per symbol and year, the return of `adjusted_closes` with and without splits and distributions, in points.
+
+    A year runs from the last close before it, or in a fund's first year from its first close.
+    """
+    prices = F.struct("close", "hfq_close")
+    years = adjusted.groupBy("symbol", F.expr("year(date) AS year")).agg(
+        F.min_by(prices, "date").alias("opening"), F.max_by(prices, "date").alias("closing")
+    )
+    base = F.coalesce(F.lag("closing").over(Window.partitionBy("symbol").orderBy("year")), "opening")
+    return years.withColumn("base", base).selectExpr(
+        "symbol",
+        "year",
+        "(closing.close / base.close - 1) * 100 AS price_return",
+        "(closing.hfq_close / base.hfq_close - 1) * 100 AS total_return",
+    )
+
+
 def factor_steps(decoded: DataFrame) -> DataFrame:
     """The dates on which the ratio of backward-adjusted to unadjusted close steps and then stays.
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.analytics import adjustments, premiums, prices, tracking
-from fundlake.functions.symbols import fund_symbol
 from fundlake.operators import premium
-from fundlake.operators.factors import ex_date_factors
+from fundlake.operators.factors import factors_by_symbol
 from fundlake.plans.tabular import clean_index_bars
 from fundlake.scratch import Scratch
 from fundlake.sources.landing import Landing
@@ -20,8 +19,12 @@ from fundlake.warehouse.tables import FactTable
 def adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward- and backward-adjusted closes for every stored bar."""
     landing = Landing(spark, data_dir)
-    factors = typed_rows(landing.tabular_factors).withColumn("symbol", fund_symbol("symbol"))
-    return adjustments.adjusted_closes(landing.stored_bars, ex_date_factors(factors, "symbol"))
+    return adjustments.adjusted_closes(landing.stored_bars, factors_by_symbol(typed_rows(landing.tabular_factors)))
+
+
+def total_return_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fund's yearly return with splits and distributions counted, beside that of its bare price."""
+    return adjustments.yearly_total_return(adjusted_prices(spark, data_dir))
 
 
 def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,6 @@
 -- Adjusted closes for every stored bar.
--- uses: factor_rows
-WITH factors AS (
-    SELECT symbol || CASE WHEN symbol LIKE '%.%' THEN '' WHEN regexp_matches(symbol, '^(15|16|0|3)') THEN '.SZ' ELSE '.SH' END AS symbol,
-        date, arg_max(back_adjust, seq) AS factor
-    FROM factor_rows
-    WHERE date IS NOT NULL AND back_adjust > 0
-    GROUP BY 1, 2
-)
-SELECT date, symbol, close, coalesce(factor, 1) / coalesce(newest, 1) AS fore_adjust, coalesce(factor, 1) AS back_adjust,
-    close * fore_adjust AS qfq_close, close * back_adjust AS hfq_close
-FROM stored_bars ASOF LEFT JOIN factors USING (symbol, date)
-LEFT JOIN (SELECT symbol, arg_max(factor, date) AS newest FROM factors GROUP BY symbol) USING (symbol)
+-- uses: ex_dates
+SELECT date, symbol, close, coalesce(factor, 1) / coalesce(newest, 1) AS fore_adjust,
+    coalesce(factor, 1) AS back_adjust, close * fore_adjust AS qfq_close, close * back_adjust AS hfq_close
+FROM stored_bars ASOF LEFT JOIN ex_dates USING (symbol, date)
+LEFT JOIN (SELECT symbol, arg_max(factor, date) AS newest FROM ex_dates GROUP BY symbol) USING (symbol)

@@ -12,19 +12,18 @@ from pyspark.sql import functions as F
 
 from fundlake import catalog
 from fundlake.operators.bars import HISTORY_START
-from fundlake.plans import tabular
 from fundlake.plans.history import Span, run_backfill
 from fundlake.plans.outcome import JobReport, attempt, log_run
 from fundlake.plans.schedule import run_schedule
 from fundlake.plans.scope import Scope
 from fundlake.plans.snapshot import SNAPSHOT_TABLES, import_snapshot
+from fundlake.plans.tabular import run_file_load, run_tabular_loads
 from fundlake.plans.turnover import run_amount_backfill
 from fundlake.plans.update import run_daily_update
 from fundlake.reports.inventory import profile, run_totals
 from fundlake.session import build_session
 from fundlake.sources.landing import Landing
 from fundlake.sources.listings import FUND_CODE_PREFIXES
-from fundlake.sources.tabular import typed_fund_bars, typed_index_bars, typed_rows
 from fundlake.streaming.monitors import FailureBursts, FeedHealth, QualityGate
 from fundlake.streaming.tables import AmountRepairStream, FundBarStream, NavStream, PremiumStream
 from fundlake.warehouse import Export, Warehouse, WarehouseBusy
@@ -88,25 +87,20 @@ def repair_amounts(spark: SparkSession, options: Namespace) -> bool:
 
 def load_tabular(spark: SparkSession, options: Namespace) -> bool:
     """Load the all-text feeds of fund bars, index bars and factors."""
-    warehouse, landing = _warehouse(spark, options), Landing(spark, options.landing)
-    jobs = {
-        warehouse.bars: lambda: tabular.load_fund_table(warehouse, typed_fund_bars(landing.tabular_bars)),
-        warehouse.index_bars: lambda: tabular.load_index_table(warehouse, typed_index_bars(landing.tabular_bars)),
-        warehouse.factors: lambda: tabular.load_factor_table(warehouse, typed_rows(landing.tabular_factors)),
-    }
-    with warehouse.exclusive():
-        reports = [attempt(table, job) for table, job in jobs.items()]
-        log_run(warehouse, "load_tabular", reports)
-    return _print_reports(reports)
+    return _print_reports(run_tabular_loads(_warehouse(spark, options), Landing(spark, options.landing)))
 
 
 def load_files(spark: SparkSession, options: Namespace) -> bool:
     """Load a folder of CSV files of fund bars, with English or Chinese headers."""
+    return _print_reports([run_file_load(_warehouse(spark, options), options.folder)])
+
+
+def compact(spark: SparkSession, options: Namespace) -> bool:
+    """Merge the files that the daily runs have added to some months of the fact tables."""
     warehouse = _warehouse(spark, options)
     with warehouse.exclusive():
-        reports = [attempt(warehouse.bars, lambda: tabular.load_bar_files(warehouse, options.folder))]
-        log_run(warehouse, "load_files", reports)
-    return _print_reports(reports)
+        warehouse.compact(options.months)
+    return True
 
 
 def export(spark: SparkSession, options: Namespace) -> bool:
@@ -178,6 +172,7 @@ def _parser() -> ArgumentParser:
     add(repair_amounts, store, feeds).add_argument("--resume", action="store_true", help="skip funds already staged")
     add(load_tabular, store, feeds)
     add(load_files, store).add_argument("folder")
+    add(compact, store).add_argument("months", nargs="+", metavar="YYYY-MM")
     add(export, store).add_argument("folder")
     command = add(stream, store, feeds)
     command.add_argument("name", choices=STREAMS)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.numbers import finite, rounded
 from fundlake.functions.prices import FACTOR_PLACES
+from fundlake.functions.symbols import fund_symbol
 from fundlake.operators.series import asof_join
 from fundlake.operators.versions import latest
 
@@ -48,6 +49,11 @@ def ex_date_factors(typed_factors: DataFrame, key: str) -> DataFrame:
     return latest(typed_factors.where("date IS NOT NULL AND back_adjust > 0"), [key, "date"], ["seq"], ["back_adjust"])
 
 
+def factors_by_symbol(typed_factors: DataFrame) -> DataFrame:
+    """`ex_date_factors` under the warehouse's fund symbols."""
+    return ex_date_factors(typed_factors.withColumn("symbol", fund_symbol("symbol")), "symbol")
+
+
 def with_factor_in_force(bars: DataFrame, ex_dates: DataFrame, key: str) -> DataFrame:
     """Add the `back_adjust` of the latest ex-date on or before each bar; 1 before the first."""
     return asof_join(bars, ex_dates, key).fillna({"back_adjust": 1.0})

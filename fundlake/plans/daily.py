@@ -44,6 +44,13 @@ def stored_funds(warehouse: Warehouse) -> DataFrame:
     return materialize(fetchable_codes(warehouse.bars.read()))
 
 
+def screen_new_bars(payloads: DataFrame, stored: DataFrame, days: TradeDays, funds: DataFrame) -> DataFrame:
+    """The `funds`' bars of `days` that are not stored yet, screened. `stored` holds `days.and_previous()`."""
+    answers = for_funds(about(unadjusted(daily_requests(payloads, days.and_previous())), funds))
+    quoted = earliest(decode_first_bars(answers), _KEY, values=QUOTED)
+    return screen_quoted_day(with_calendar_preclose(quoted, stored, days).where("NOT is_stored"))
+
+
 def load_fund_bars(
     warehouse: Warehouse, landing: Landing, dates: Iterable[date], funds: DataFrame | None = None
 ) -> JobReport:
@@ -53,17 +60,13 @@ def load_fund_bars(
     """
     days = TradeDays.among(dates, landing.calendar)
     funds = stored_funds(warehouse) if funds is None else funds
-    needed = days.and_previous()
-    payloads = for_funds(about(unadjusted(daily_requests(landing.quotes, needed)), funds))
-    quoted = earliest(decode_first_bars(payloads), _KEY, values=QUOTED)
-    bars = with_calendar_preclose(quoted, warehouse.bars.read_days(needed), days).where("NOT is_stored")
-    feed = amounts_on(landing.amount_bars, days)
+    bars = screen_new_bars(landing.quotes, warehouse.bars.read_days(days.and_previous()), days, funds)
 
     def with_turnover(screened: DataFrame, spec: TableSpec) -> DataFrame:
         """The turnover is taken only now: the rules judge the quote vendor's bar, not the second vendor's figure."""
         return survivors(take_feed_amount(screened), spec)
 
-    screened = with_feed_row(screen_quoted_day(bars), feed)
+    screened = with_feed_row(bars, amounts_on(landing.amount_bars, days))
     report = load_screened(warehouse, warehouse.bars, "daily_etf_bars", screened, with_turnover)
     tally = _coverage(warehouse.bars, days, funds, report.rows)
     return reported(replace(report, funds=tally, failed_days=report.quality.lost_days))

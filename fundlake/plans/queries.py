@@ -11,9 +11,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlake.functions.dates import on_days
 from fundlake.functions.prices import PRICES
 from fundlake.operators.calendar import TradeDays
-from fundlake.operators.quality import screen_fund_bars
+from fundlake.operators.quality import screen_fund_bars, summarize
 from fundlake.operators.versions import latest
 from fundlake.operators.worklists import distinct_codes, fetchable_codes, with_membership
 from fundlake.plans import corrections, daily, history, metadata, tabular, turnover
@@ -26,6 +27,7 @@ from fundlake.schemas import ETF_DAILY
 from fundlake.scratch import materialize
 from fundlake.session import in_parallel
 from fundlake.sources.landing import Landing
+from fundlake.sources.nav_pages import extract_nav_rows
 from fundlake.sources.quotes import decode_bars
 from fundlake.sources.requests import requested_dates
 from fundlake.sources.tabular import typed_bars, typed_fund_bars, typed_index_bars, typed_rows
@@ -54,6 +56,15 @@ def daily_etf_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.load_fund_bars(warehouse, landing, days, funds).rows
 
 
+def daily_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the daily bar job: per trade date, the new bars that each rule would drop."""
+    landing = Landing(spark, data_dir)
+    days = TradeDays.among(requested_dates(landing.quotes), landing.calendar)
+    stored = landing.stored_bars.where(on_days("date", days.and_previous()))
+    counts = summarize(daily.screen_new_bars(landing.quotes, stored, days, fetchable_codes(landing.stored_bars)), ["date"])
+    return counts.select("date", "input_count", "c1", "c2", "c3", "c5", "c7", "v1", "pass_count", "w2")
+
+
 def daily_index_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index bars that the daily job writes for all requested trading days."""
     landing = Landing(spark, data_dir)
@@ -245,6 +256,14 @@ def read_date_range(
     return rehearsal(Landing(spark, data_dir), "stored_bars").bars.read_range(start, end, columns)
 
 
+def tabular_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all three all-text feeds, and return the run log's rows written and dropped per table."""
+    landing = Landing(spark, data_dir)
+    warehouse = rehearsal(landing)
+    tabular.run_tabular_loads(warehouse, landing)
+    return warehouse.run_log.read().select("table_name", "success", "record_count", "drop_count")
+
+
 def load_tabular_etf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar table after loading the all-text feed's fund rows through every rule."""
     landing = Landing(spark, data_dir)
@@ -290,6 +309,12 @@ def decode_kline_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(bars.select("seq", "pos", "code", "fq_type", "date", *PRICES, "volume"))
 
 
+def decode_nav_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every NAV row of every page as a written, typed and uncleaned table, traced to its delivery."""
+    navs = extract_nav_rows(Landing(spark, data_dir).nav_pages)
+    return materialize(navs.select("seq", "pos", "code", "date", "nav", "acc_nav"))
+
+
 def _daily_rehearsal(landing: Landing, answers: DataFrame, *snapshot: str) -> tuple[Warehouse, TradeDays, DataFrame]:
     """A throwaway warehouse, the trading days for which `answers` holds daily requests, and the stored funds."""
     warehouse, days, funds = in_parallel(

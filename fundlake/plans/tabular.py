@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,13 +11,14 @@ from fundlake.operators.premium import premiums
 from fundlake.operators.quality import screen, screen_fund_bars
 from fundlake.operators.standardize import latest_survivors
 from fundlake.plans.loading import load_screened
-from fundlake.plans.outcome import JobReport, reported
+from fundlake.plans.outcome import JobReport, attempt, log_run, reported
 from fundlake.schemas import ETF_DAILY, ETF_NAV, INDEX_DAILY
 from fundlake.scratch import materialize
 from fundlake.session import in_parallel
-from fundlake.sources.bar_files import COLUMNS, read_bar_files
+from fundlake.sources.bar_files import read_bar_files
+from fundlake.sources.landing import Landing
 from fundlake.sources.nav_pages import extract_nav_rows
-from fundlake.sources.tabular import typed_index_bars
+from fundlake.sources.tabular import typed_fund_bars, typed_index_bars, typed_rows
 from fundlake.warehouse.store import Warehouse
 from fundlake.warehouse.tables import Table
 
@@ -27,6 +30,40 @@ class NothingSurvived(RuntimeError):
     """Cleaning left no row, which points to a broken feed rather than to bad rows."""
 
 
+def run_tabular_loads(warehouse: Warehouse, landing: Landing) -> list[JobReport]:
+    """Load the all-text feeds of fund bars, index bars and factors side by side, and log the run."""
+    jobs = {
+        warehouse.bars: lambda: load_fund_table(warehouse, typed_fund_bars(landing.tabular_bars)),
+        warehouse.index_bars: lambda: load_index_table(warehouse, typed_index_bars(landing.tabular_bars)),
+        warehouse.factors: lambda: load_factor_table(warehouse, typed_rows(landing.tabular_factors)),
+    }
+    with warehouse.exclusive():
+        warehouse.replay_staged()
+        reports = in_parallel(warehouse.spark, *(partial(attempt, table, job) for table, job in jobs.items()))
+        log_run(warehouse, "tabular_loads", reports)
+    return reports
+
+
+def run_file_load(warehouse: Warehouse, folder: str) -> JobReport:
+    """Load the fund bars of a folder of CSV files, and log the run.
+
+    Rows without a `seq` have no order. A hash of their content stands in, so that every run
+    chooses the same one of two rows for a key.
+    """
+
+    def load() -> JobReport:
+        bars = read_bar_files(warehouse.spark, folder)
+        # Folders number their rows independently, so the content also tells rejected rows apart.
+        traced = {"seq": F.coalesce("seq", F.xxhash64(*bars.columns)), "pos": F.hash(*bars.columns)}
+        return load_fund_table(warehouse, bars.withColumns(traced), "bar_files")
+
+    with warehouse.exclusive():
+        warehouse.replay_staged()
+        report = attempt(warehouse.bars, load)
+        log_run(warehouse, "file_load", [report])
+    return report
+
+
 def load_fund_table(warehouse: Warehouse, bars: DataFrame, job: str = BAR_FEED) -> JobReport:
     """Upsert fund bars that bring their own previous close, change and ST flag, through every rule."""
     return _load_bars(warehouse, warehouse.bars, job, screen_fund_bars(bars))
@@ -47,16 +84,6 @@ def load_factor_table(warehouse: Warehouse, factors: DataFrame, job: str = "tabu
     return reported(load_screened(warehouse, warehouse.factors, job, screen(factors), latest_survivors))
 
 
-def load_bar_files(warehouse: Warehouse, folder: str) -> JobReport:
-    """Upsert the fund bars of a folder of CSV files.
-
-    Rows without a `seq` have no order. A hash of their content stands in, so that every run
-    chooses the same one of two rows for a key.
-    """
-    bars = read_bar_files(warehouse.spark, folder)
-    return load_fund_table(warehouse, bars.withColumn("seq", F.coalesce("seq", F.xxhash64(*COLUMNS))), "bar_files")
-
-
 def screened_premiums(warehouse: Warehouse, bars: DataFrame, nav_pages: DataFrame) -> DataFrame:
     """Premiums straight from the feeds, from rows that pass every rule. Only the quarantine is written."""
 

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundlake.operators.bars import since
 from fundlake.operators.calendar import TradeDays, with_trading_days
+from fundlake.operators.factors import factors_by_symbol, history_factors
 from fundlake.operators.quality import screen_fund_bars, summarize
 from fundlake.operators.worklists import pending_bars
-from fundlake.reports import cleaning, completeness, fetching, inventory, reconciliation, turnover
+from fundlake.reports import audits, cleaning, completeness, fetching, inventory, reconciliation, restatements, turnover
+from fundlake.schemas import ETF_DAILY, ETF_NAV
 from fundlake.sources.classification import flatten
 from fundlake.sources.landing import Landing
 from fundlake.sources.listings import current_funds
@@ -62,6 +65,11 @@ def retry_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetching.unanswered_requests(Landing(spark, data_dir).quotes)
 
 
+def retry_yield_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trade date, how many quote requests were answered at once, on a retry, or never."""
+    return fetching.retry_yield(Landing(spark, data_dir).quotes)
+
+
 def nav_page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The NAV pages that never arrived whole."""
     return fetching.missing_pages(Landing(spark, data_dir).nav_pages)
@@ -115,7 +123,36 @@ def amount_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closes that the quote vendor changed after first sending them."""
-    return reconciliation.restated_closes(Landing(spark, data_dir).quotes)
+    return restatements.restated_closes(Landing(spark, data_dir).quotes)
+
+
+def nav_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The NAVs that their vendor changed after first sending them, which makes stored premiums stale."""
+    return restatements.restated_navs(Landing(spark, data_dir).nav_pages)
+
+
+def factor_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fund, whether the factors derived from quotes agree with the tabular vendor's."""
+    landing = Landing(spark, data_dir)
+    derived = history_factors(since(decode_bars(for_funds(history_requests(landing.quotes)))))
+    return reconciliation.factor_agreement(derived, factors_by_symbol(typed_rows(landing.tabular_factors)))
+
+
+def stored_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fund, the stored bars that break a quality rule or whose limits do not fit their previous close."""
+    return audits.recheck_by_fund(Landing(spark, data_dir).stored_bars)
+
+
+def frozen_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of two or more stored bars that only repeat the close before them."""
+    return audits.frozen_prices(Landing(spark, data_dir).stored_bars)
+
+
+def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger items of the bar and NAV backfills that are malformed, unlisted or without stored rows."""
+    landing = Landing(spark, data_dir)
+    tables = {ETF_DAILY.name: landing.stored_bars, ETF_NAV.name: landing.stored_nav}
+    return audits.ledger_findings(landing.ledger, landing.listings, tables)
 
 
 def missing_session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,18 @@
-"""Setting one vendor's figures against another's, and a vendor's against its own earlier ones."""
+"""Setting one vendor's figures against another's."""
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.symbols import code_of_symbol
+from fundlake.operators.factors import with_factor_in_force
 from fundlake.operators.versions import latest
-from fundlake.sources.quotes import decode_bars, unadjusted
 
 # Differences up to these are rounding, not disagreement.
 CLOSE_TOLERANCE = 0.0005
 AMOUNT_RATIO_TOLERANCE = 0.001
+FACTOR_RATIO_TOLERANCE = 0.005
 
 _KEY = ["code", "date"]
 
@@ -51,38 +49,23 @@ def amount_ratios(feed: DataFrame, tabular: DataFrame) -> DataFrame:
     )
 
 
-def restated_closes(payloads: DataFrame) -> DataFrame:
-    """The unadjusted closes that changed between deliveries, and how often.
+def factor_agreement(derived: DataFrame, ex_dates: DataFrame) -> DataFrame:
+    """Per fund, how the backward factors derived from quotes relate to the vendor's factors in force.
 
-    One bar may have any number of deliveries, so they are never put in one window. The landing order
-    is cut into stretches of equally many payloads. Changes are counted inside each stretch first,
-    and then between the stretches.
+    The vendors may start counting from different days, so the median ratio need not be 1. A date is
+    off if its ratio strays from that median, as after a distribution that only one of them knows.
     """
-    bars = decode_bars(_with_stretch(unadjusted(payloads))).where("date IS NOT NULL AND close IS NOT NULL")
-    single = {"versions": F.lit(1), "changes": F.lit(0), "first_close": F.col("close"), "last_close": F.col("close")}
-    stretches = _chained(bars.withColumns(single), [*_KEY, "stretch"], ["seq", "pos"])
-    return _chained(stretches, _KEY, ["stretch"]).where("changes > 0")
-
-
-def _with_stretch(payloads: DataFrame) -> DataFrame:
-    """The cuts are quantiles, because landing numbers come in clumps with wide gaps between them."""
-    count = 4 * payloads.sparkSession.sparkContext.defaultParallelism
-    cuts = payloads.approxQuantile("seq", [cut / count for cut in range(1, count)], 0.25 / count)
-    splits = [-math.inf, *sorted({0.0, *cuts}), math.inf]
-    return Bucketizer(splits=splits, inputCol="seq", outputCol="stretch").transform(payloads)
-
-
-def _chained(pieces: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Join consecutive pieces of a bar's history. It changes at a seam if the closes on both sides differ."""
-    seam = F.lag("last_close").over(Window.partitionBy(*keys).orderBy(*order)) != F.col("first_close")
+    quoted = derived.where("back_adjust > 0").selectExpr("symbol", "date", "back_adjust AS derived")
+    ratios = with_factor_in_force(quoted, ex_dates, "symbol").withColumn("ratio", F.expr("derived / back_adjust"))
+    off = f"abs(ratio / usual - 1) > {FACTOR_RATIO_TOLERANCE}D"
     return (
-        pieces.withColumns({"changed": seam, "place": F.struct(*order)})
-        .groupBy(*keys)
+        ratios.withColumn("usual", F.median("ratio").over(Window.partitionBy("symbol")))
+        .groupBy("symbol")
         .agg(
-            F.expr("sum(versions) AS versions"),
-            F.expr("sum(changes) + count_if(changed) AS changes"),
-            F.expr("min_by(first_close, place) AS first_close"),
-            F.expr("max_by(last_close, place) AS last_close"),
+            F.expr("count(*) AS dates"),
+            F.expr("max(usual) AS median_ratio"),
+            F.expr(f"count_if({off}) AS off_dates"),
+            F.expr(f"min(date) FILTER (WHERE {off}) AS first_off_date"),
         )
     )
 

@@ -20,7 +20,7 @@ PAGE_COUNT = r"pages:(\d+)"
 def extract_nav_rows(pages: DataFrame) -> DataFrame:
     """One uncleaned row per NAV row of each page, cut-off pages included, with its place `pos`."""
     matches = F.regexp_extract_all("payload", F.lit(NAV_ROW), 0)
-    rows = spread_if_small(pages).select("seq", "code", "start_date", F.posexplode(matches).alias("pos", "html"))
+    rows = spread_if_small(pages).select("*", F.posexplode(matches).alias("pos", "html")).drop("payload")
     # The pattern has vouched for the row's shape, so its cells are cut out without matching again.
     day, nav, acc_nav = (F.expr(f"substring_index(substring_index(html, '</td>', {cell}), '>', -1)") for cell in (1, 2, 3))
     typed = {

@@ -5,7 +5,7 @@ WITH pattern AS (
     ) AS found
     FROM nav_pages
 ), listed AS (
-    SELECT seq, code, start_date, end_date, generate_subscripts(found, 1) AS pos,
+    SELECT seq, code, start_date, end_date, (generate_subscripts(found, 1) - 1)::INTEGER AS pos,
         regexp_extract_all(unnest(found), '>([\d.-]+)</td>', 1) AS cell
     FROM pattern
 )

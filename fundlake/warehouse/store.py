@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from contextlib import AbstractContextManager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,7 +48,8 @@ class Warehouse:
         self.navs = FactTable(spark, schemas.ETF_NAV, path(schemas.ETF_NAV))
         self.premiums = FactTable(spark, schemas.ETF_PREMIUM, path(schemas.ETF_PREMIUM))
         self.metadata = Dimension(spark, schemas.ETF_METADATA, path(schemas.ETF_METADATA))
-        self.tables = (self.bars, self.index_bars, self.factors, self.navs, self.premiums, self.metadata)
+        self.facts = (self.bars, self.index_bars, self.factors, self.navs, self.premiums)
+        self.tables = (*self.facts, self.metadata)
 
         self.ledger = Ledger(spark, f"{root}/progress_ledger")
         self.quarantine = Quarantine(spark, f"{root}/quarantine")
@@ -83,6 +85,10 @@ class Warehouse:
         log.info("%s", replay)
         return replay
 
+    def compact(self, months: Collection[str]) -> None:
+        """Merge the files of the given months, such as '2026-03', in every fact table."""
+        in_parallel(self.spark, *(partial(table.compact, months) for table in self.facts))
+
     def read_all(self) -> dict[str, DataFrame]:
         """The six tables, as they are now, by name."""
         frames = in_parallel(self.spark, *(table.read for table in self.tables))

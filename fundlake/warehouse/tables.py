@@ -158,6 +158,11 @@ class FactTable(Table):
             self._empty().write.parquet(self._folder(month), "overwrite")
         return written
 
+    def compact(self, months: Iterable[str]) -> None:
+        """Rewrite months that have gathered a set of files per day as one sorted set."""
+        if present := set(months) & self._partitions():
+            self.overwrite(self._read_months(present))
+
     def _combine(
         self, days: Collection[date], rows: DataFrame, combined: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:

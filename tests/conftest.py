@@ -13,6 +13,9 @@ from fundlake import Warehouse, build_session
 from tests.feeds import FRI, MON, THU, TUE, WED, Feeds
 from tests.odd_market import OddMarket
 
+# For a handful of rows, generating and compiling code takes longer than the work itself.
+UNCOMPILED = {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -20,10 +23,22 @@ def spark() -> Iterator[SparkSession]:
     quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = build_session("local[*]", {"spark.driver.memory": "4g", "spark.driver.extraJavaOptions": quick_start})
     session.sparkContext.setLogLevel("ERROR")
+    for name, value in UNCOMPILED.items():
+        session.conf.set(name, value)
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def compiled(spark: SparkSession) -> Iterator[None]:
+    """Code generation as in production, for the length of one test module."""
+    for name in UNCOMPILED:
+        spark.conf.unset(name)
+    yield
+    for name, value in UNCOMPILED.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""

@@ -220,7 +220,8 @@ class OddMarket:
 
     def _stored_bars(self) -> list[dict]:
         self.stored = [self._stored_bar(*key) for key in self._stored_keys()]
-        return list(self.stored)
+        idle = [bar("160002.SZ", day, 1.0 + place // 5, volume=place % 3) for place, day in enumerate(self.sessions[:12])]
+        return self.stored + idle
 
     def _stored_navs(self) -> list[dict]:
         navs = [(symbol, day, self._nav(symbol[:6], day)) for symbol, day in self._stored_keys()]
@@ -234,7 +235,7 @@ class OddMarket:
         items = {
             "etf_daily": ("510002", "510002", "159001.SZ", ""),
             "adjust_factor": (" 510001\r", "#160001"),
-            "etf_nav": ("\t160001",),
+            "etf_nav": ("\t160001", "159901", "600000"),
             "amount_fetch": ("510002 ",),
             "etf_daily.old1": tuple(FUNDS),
         }

@@ -59,12 +59,16 @@ def test_upsert_replaces_whole_rows_and_leaves_other_months_alone(warehouse, bar
     assert data_files(f"{warehouse.bars.path}/month=2026-01") == january
 
 
-def test_a_new_day_is_appended_without_rewriting_its_month(warehouse, bars):
+def test_a_new_day_is_appended_and_can_be_compacted_later(warehouse, bars):
     warehouse.bars.upsert(bars(bar("a", MON)))
     before = data_files(warehouse.bars.path)
     warehouse.bars.upsert(bars(bar("a", TUE)))
     assert data_files(warehouse.bars.path) > before
 
+    warehouse.compact(["2026-02", "2026-03"])
+    assert len(data_files(warehouse.bars.path)) == 1
+    assert closes(warehouse) == [("a", MON, 4.0), ("a", TUE, 4.0)]
+
 
 def test_files_are_sorted_by_symbol_and_date(warehouse, bars):
     warehouse.bars.upsert(bars(bar("b", MON), bar("a", TUE), bar("a", MON)))
