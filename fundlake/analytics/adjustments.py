@@ -22,7 +22,8 @@ def adjusted_closes(bars: DataFrame, ex_dates: DataFrame) -> DataFrame:
     as soon as the fund has another ex-date.
     """
     newest = ex_dates.groupBy("symbol").agg(F.expr("max_by(back_adjust, date) AS newest"))
-    closes = with_factor_in_force(bars.select("date", "symbol", "close"), ex_dates, "symbol").join(newest, "symbol", "left")
+    closes = with_factor_in_force(bars.select("date", "symbol", "close"), ex_dates, "symbol")
+    closes = closes.join(newest, "symbol", "left")
     return closes.withColumn("fore_adjust", F.expr("back_adjust / coalesce(newest, 1)")).selectExpr(
         "date",
         "symbol",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.dates import month_key
@@ -21,7 +21,11 @@ def candles(bars: DataFrame, periods: tuple[str, ...] = ("week", "month")) -> Da
 
     Its amount is null if any bar's was not supplied, since a partial sum would look like a whole one.
     """
-    starts = F.array(*(F.struct(F.lit(period).alias("period"), F.trunc("date", period).alias("period_start")) for period in periods))
+
+    def start_of(period: str) -> Column:
+        return F.struct(F.lit(period).alias("period"), F.trunc("date", period).alias("period_start"))
+
+    starts = F.array(*map(start_of, periods))
     return (
         bars.select("*", F.inline(starts))
         .groupBy("symbol", "period", "period_start")
@@ -98,4 +102,4 @@ def turnover_rollup(bars: DataFrame, classification: DataFrame) -> DataFrame:
             F.expr("sum(bars_with_amount) AS bars_with_amount"),
         )
     )
-    return levels.fillna("all").select("level", "etf_type", "month", "funds", "bars", "volume", "amount", "bars_with_amount")
+    return levels.fillna("all").select("level", *levels.drop("level").columns)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundlake.analytics import adjustments, premiums, prices, tracking
 from fundlake.operators import premium
 from fundlake.operators.factors import factors_by_symbol
-from fundlake.plans.tabular import clean_index_bars
+from fundlake.plans.tabular import index_closes
 from fundlake.scratch import Scratch
 from fundlake.sources.landing import Landing
 from fundlake.sources.quotes import Fallback, decode_bars
@@ -36,7 +36,7 @@ def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 def research_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide table, written by month, of each bar with its NAV, category and index close."""
     landing = Landing(spark, data_dir)
-    index_bars = clean_index_bars(landing.tabular_bars)
+    index_bars = index_closes(landing.tabular_bars)
     table = FactTable(spark, tracking.PANEL, f"{Scratch(spark).path}/{tracking.PANEL.name}")
     table.fill(tracking.panel(landing.stored_bars, landing.stored_nav, landing.classification, index_bars))
     return table.read()
@@ -45,7 +45,7 @@ def research_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def tracking_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each fund's cumulative NAV follows its index, year by year."""
     landing = Landing(spark, data_dir)
-    return tracking.yearly_tracking(landing.stored_nav, landing.classification, clean_index_bars(landing.tabular_bars))
+    return tracking.yearly_tracking(landing.stored_nav, landing.classification, index_closes(landing.tabular_bars))
 
 
 def period_candles(spark: SparkSession, data_dir: str) -> DataFrame:

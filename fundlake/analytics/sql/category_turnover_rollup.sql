@@ -5,7 +5,8 @@ WITH classified AS (
     FROM snapshot_bars LEFT JOIN flatten_classification USING (symbol)
 )
 SELECT ['type_month', 'type', 'month', 'total'][grouping(category, period) + 1] AS level,
-    coalesce(category, 'all') AS etf_type, coalesce(period, 'all') AS month, count(DISTINCT symbol) AS funds, count(*) AS bars,
+    coalesce(category, 'all') AS etf_type, coalesce(period, 'all') AS month, count(DISTINCT symbol) AS funds,
+    count(*) AS bars,
     TRY_CAST(sum(volume) AS BIGINT) AS volume, coalesce(sum(amount) FILTER (amount > 0), 0) AS amount,
     count(*) FILTER (amount > 0) AS bars_with_amount
 FROM classified

@@ -9,8 +9,11 @@ WITH closes AS (
     FROM closes AS raw JOIN closes AS hfq USING (code, date)
     WHERE raw.fq_type = '' AND hfq.fq_type = 'hfq' AND factor <> 0
 ), steps AS (
-    SELECT *, factor / lag(factor) OVER (PARTITION BY code ORDER BY date) AS step, abs(step - 1) > 0.005 AS jumps FROM factors
+    SELECT *, factor / lag(factor) OVER (PARTITION BY code ORDER BY date) AS step, abs(step - 1) > 0.005 AS jumps
+    FROM factors
 )
-SELECT code, date, step, CASE WHEN step >= 1.25 THEN 'split' WHEN step < 1 THEN 'reverse_split' ELSE 'distribution' END AS action
+SELECT code, date, step, CASE WHEN step >= 1.25 THEN 'split' WHEN step < 1 THEN 'reverse_split'
+    ELSE 'distribution' END AS action
 FROM steps
-QUALIFY jumps AND count(*) FILTER (jumps) OVER (PARTITION BY code ORDER BY date ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING) = 1
+WINDOW around AS (PARTITION BY code ORDER BY date ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING)
+QUALIFY jumps AND count(*) FILTER (jumps) OVER around = 1

@@ -7,7 +7,8 @@ WITH sided AS (
 ), numbered AS (
     SELECT *, count(*) FILTER (turned) OVER (PARTITION BY symbol ORDER BY date) AS run FROM turns
 )
-SELECT symbol, min(date) AS start_date, max(date) AS end_date, side, count(*) AS bars, arg_max(close, date) AS last_close
+SELECT symbol, min(date) AS start_date, max(date) AS end_date, side, count(*) AS bars,
+    arg_max(close, date) AS last_close
 FROM numbered
 WHERE side IS NOT NULL
 GROUP BY symbol, side, run

@@ -1,7 +1,8 @@
 -- The runs of three or more premiums beyond one point.
 -- uses: stored_premiums
 WITH sided AS (
-    SELECT *, CASE WHEN premium_rate > 1 THEN 'premium' WHEN premium_rate < -1 THEN 'discount' END AS side FROM stored_premiums
+    SELECT *, CASE WHEN premium_rate > 1 THEN 'premium' WHEN premium_rate < -1 THEN 'discount' END AS side
+    FROM stored_premiums
 ), turns AS (
     SELECT *, side IS DISTINCT FROM lag(side) OVER (PARTITION BY symbol ORDER BY date) AS turned FROM sided
 ), numbered AS (

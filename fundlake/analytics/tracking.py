@@ -28,7 +28,8 @@ PANEL = TableSpec(
 def panel(bars: DataFrame, navs: DataFrame, classification: DataFrame, index_bars: DataFrame) -> DataFrame:
     """Each bar with its latest NAV (never a later one), its category and its index's close that day."""
     marks = navs.selectExpr("symbol", "date", "date AS nav_date", "nav")
-    recent = {name: F.expr(f"if(date_diff(date, nav_date) <= {MAX_NAV_AGE_DAYS}, {name}, NULL)") for name in ("nav_date", "nav")}
+    is_recent = F.date_diff("date", "nav_date") <= MAX_NAV_AGE_DAYS
+    recent = {name: F.when(is_recent, F.col(name)) for name in ("nav_date", "nav")}
     valued = asof_join(bars.select("date", "symbol", "close"), marks, "symbol").withColumns(recent)
     classified = with_category(valued.withColumn("premium_rate", premium_rate()), classification)
     return _with_index_close(classified, index_bars, "left").select(*PANEL.columns)

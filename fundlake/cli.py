@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fundlake import catalog
 from fundlake.operators.bars import HISTORY_START
 from fundlake.plans.history import Span, run_backfill
-from fundlake.plans.outcome import JobReport, attempt, log_run
+from fundlake.plans.outcome import JobReport
 from fundlake.plans.schedule import run_schedule
 from fundlake.plans.scope import Scope
 from fundlake.plans.snapshot import SNAPSHOT_TABLES, import_snapshot

@@ -21,6 +21,10 @@ class StoragePath:
         """The names inside this folder, in order; none if the folder is absent."""
         return sorted(status.getPath().getName() for status in self._statuses())
 
+    def count_children(self, *patterns: str) -> int:
+        """How many names inside this folder match one of the glob `patterns`."""
+        return len(self._storage.globStatus(self._path.suffix(f"/{{{','.join(patterns)}}}")) or ())
+
     def child_times(self) -> dict[str, float]:
         """When each child was last written, in seconds by the file system's own clock."""
         return {status.getPath().getName(): status.getModificationTime() / 1000 for status in self._statuses()}

@@ -1,8 +1,8 @@
 """Ranking the stored rows that break no fixed rule but still look wrong.
 
 Each signal is put on the scale of the fund's own history, by its median and interquartile range.
-It is then compared with the same figure of all funds on that day. A row scores high only if it is
-unusual in both respects, so a crash that moves every fund does not fill the list.
+It is then divided by how large the other funds' figures typically are that day, taken as a geometric
+mean, if that is more than 1. So a crash that moves every fund does not fill the list.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ SIGNALS = {
     "premium": (ETF_NAV.name, 0.003),
 }
 
-# With fewer funds than this on a day, a fund would mostly be compared with itself.
-MIN_PEERS = 5
+# Fewer other funds than this say nothing about the day.
+MIN_PEERS = 4
 
 _QUARTILES = [0.25, 0.5, 0.75]
 _INTERQUARTILE_RANGE_IN_DEVIATIONS = 1.349
@@ -46,12 +46,14 @@ def rank_anomalies(bars: DataFrame, navs: DataFrame) -> DataFrame:
         premium                 the NAV is far from the close
     """
     own = materialize(_against_own_history(_signals(accepted(screen_fund_bars(bars)), accepted(screen(navs)))))
-    peers = own.groupBy("date").agg(
-        *(F.when(F.count(name) >= MIN_PEERS, _quartiles(name)).alias(f"{name}_peers") for name in SIGNALS)
-    )
+    sizes = {name: F.log1p(F.abs(name)) for name in SIGNALS}
+    totals = [F.struct(F.sum(size).alias("sum"), F.count(size).alias("n")) for size in sizes.values()]
+    peers = own.groupBy("date").agg(*(total.alias(f"{name}_day") for name, total in zip(SIGNALS, totals)))
 
     def scored(name: str) -> Column:
-        score = F.least(F.abs(name), F.abs(_deviations(name, F.col(f"{name}_peers"), least_spread=1.0)))
+        others = F.col(f"{name}_day.n") - 1
+        typical = F.when(others >= MIN_PEERS, F.expm1((F.col(f"{name}_day.sum") - sizes[name]) / others))
+        score = F.abs(name) / F.greatest(typical, F.lit(1.0))
         return F.when(score.isNotNull(), F.struct(score.alias("score"), F.lit(name).alias("signal")))
 
     def worst(table: str) -> Column:
@@ -59,8 +61,9 @@ def rank_anomalies(bars: DataFrame, navs: DataFrame) -> DataFrame:
         return F.struct(F.lit(table).alias("table_name"), F.col(table).alias("present"), found.alias("worst"))
 
     # There is one row per date on the broadcast side.
-    rows = own.join(F.broadcast(peers), "date").select("date", "symbol", F.inline(F.array(worst(ETF_DAILY.name), worst(ETF_NAV.name))))
-    scores = rows.where("present").selectExpr("table_name", "date", "symbol", "worst.signal", "coalesce(worst.score, 0) AS score")
+    compared = own.join(F.broadcast(peers), "date")
+    rows = compared.select("date", "symbol", F.inline(F.array(worst(ETF_DAILY.name), worst(ETF_NAV.name))))
+    scores = rows.where("present").select("table_name", "date", "symbol", "worst.signal", "worst.score").fillna(0)
     return numbered(scores, "place", F.desc("score"), "table_name", "date", "symbol")
 
 
@@ -77,7 +80,8 @@ def _signals(bars: DataFrame, navs: DataFrame) -> DataFrame:
         F.expr("ln(volume) AS volume"),
     )
     of_navs = navs.select("symbol", "date", "nav", F.lit(True).alias(ETF_NAV.name), _spike("nav").alias("nav_spike"))
-    return of_bars.join(of_navs, ["symbol", "date"], "full").withColumn("premium", F.expr("ln(close / nav)")).drop("close", "nav")
+    both = of_bars.join(of_navs, ["symbol", "date"], "full")
+    return both.withColumn("premium", F.expr("ln(close / nav)")).drop("close", "nav")
 
 
 def _spike(value: str) -> Column:
@@ -87,15 +91,14 @@ def _spike(value: str) -> Column:
 
 
 def _against_own_history(signals: DataFrame) -> DataFrame:
-    usual = {f"{name}_usual": _quartiles(name).over(Window.partitionBy("symbol")) for name in SIGNALS}
-    scaled = {name: _deviations(name, F.col(f"{name}_usual"), least) for name, (_, least) in SIGNALS.items()}
-    return signals.withColumns(usual).withColumns(scaled).drop(*usual)
-
+    """Replace each signal by its distance from the fund's median, in robust standard deviations."""
 
-def _quartiles(name: str) -> Column:
-    return F.percentile_approx(name, _QUARTILES, 1000)
+    def deviations(name: str, least_spread: float) -> Column:
+        lower, median, upper = (F.col(f"{name}_usual")[place] for place in range(3))
+        spread = F.greatest((upper - lower) / _INTERQUARTILE_RANGE_IN_DEVIATIONS, F.lit(least_spread))
+        return (F.col(name) - median) / spread
 
-
-def _deviations(name: str, quartiles: Column, least_spread: float) -> Column:
-    spread = (quartiles[2] - quartiles[0]) / _INTERQUARTILE_RANGE_IN_DEVIATIONS
-    return (F.col(name) - quartiles[1]) / F.greatest(spread, F.lit(least_spread))
+    history = Window.partitionBy("symbol")
+    usual = {f"{name}_usual": F.percentile_approx(name, _QUARTILES, 1000).over(history) for name in SIGNALS}
+    scaled = {name: deviations(name, least_spread) for name, (_, least_spread) in SIGNALS.items()}
+    return signals.withColumns(usual).withColumns(scaled).drop(*usual)

@@ -40,14 +40,17 @@ def suggest_categories(bars: DataFrame, navs: DataFrame, classification: DataFra
     categories = sorted(category for (category,) in train.select("known_type").distinct().collect())
     if len(categories) < 2:
         only, sure = (categories[0], 1.0) if categories else (None, None)
-        rows = funds.withColumns({"predicted_type": F.lit(only).cast("string"), "confidence": F.lit(sure).cast("double")})
+        rows = funds.withColumns(
+            {"predicted_type": F.lit(only).cast("string"), "confidence": F.lit(sure).cast("double")}
+        )
     else:
         labelled = funds.withColumn("label", F.array_position(F.lit(categories), F.col("known_type")) - 1)
         behaviour = _behaviour(bars, navs, labelled.where("role = 'train'"), len(categories))
         rows = _predicted(materialize(labelled.join(behaviour, "symbol")), categories).select(
             *funds.columns, "predicted_type", "confidence"
         )
-    tested = rows.where("role = 'test'").selectExpr("count(*)", "avg(CAST(predicted_type <=> known_type AS int))").first()
+    hit = F.expr("CAST(predicted_type <=> known_type AS int)")
+    tested = rows.where("role = 'test'").agg(F.count("*"), F.avg(hit)).first()
     log.info("Accuracy on the %d held-out funds: %s", *tested)
     return Suggestions(rows, *tested)
 
@@ -56,8 +59,9 @@ def _with_roles(bars: DataFrame, classification: DataFrame) -> DataFrame:
     """The funds with enough returns, as (symbol, role, known_type)."""
     eligible = bars.groupBy("symbol").agg(F.count("pct_chg").alias("days")).where(F.col("days") >= MIN_DAYS)
     funds = eligible.join(flatten(classification), "symbol", "left").selectExpr("symbol", "etf_type AS known_type")
-    role = f"CASE WHEN known_type IS NULL THEN 'unlabelled' WHEN number % {HELD_OUT_EVERY} = 0 THEN 'test' ELSE 'train' END"
-    return numbered(funds, "number", F.isnull("known_type"), "symbol").selectExpr("symbol", f"{role} AS role", "known_type")
+    unlabelled = F.isnull("known_type")
+    role = F.when(unlabelled, "unlabelled").when(F.col("number") % HELD_OUT_EVERY == 0, "test").otherwise("train")
+    return numbered(funds, "number", unlabelled, "symbol").select("symbol", role.alias("role"), "known_type")
 
 
 def _behaviour(bars: DataFrame, navs: DataFrame, train: DataFrame, categories: int) -> DataFrame:

@@ -38,7 +38,10 @@ class Imputation:
 
 def impute_amounts(bars: DataFrame) -> Imputation:
     """Predict the amounts that are 0 or null, and the held-out ones. No stored amount is changed."""
-    role = f"CASE WHEN amount > 0 THEN if(day(date) % {HELD_OUT_EVERY} = 0, 'test', 'train') WHEN amount < 0 THEN NULL ELSE 'impute' END"
+    role = f"""CASE
+        WHEN amount > 0 THEN if(day(date) % {HELD_OUT_EVERY} = 0, 'test', 'train')
+        WHEN amount = 0 OR amount IS NULL THEN 'impute'
+    END"""
     traded = bars.where("volume > 0").withColumns({"role": F.expr(role), "at_close": F.expr("volume * close")})
     correction = _fit(traded.where("role = 'train'").withColumn("label", F.expr("ln(amount / at_close)")))
     estimate = F.least(F.col("at_close") * F.exp(correction), F.lit(sys.float_info.max))
@@ -47,15 +50,14 @@ def impute_amounts(bars: DataFrame) -> Imputation:
     errors = [f"percentile_approx(abs({guess} / amount - 1), 0.5)" for guess in ("predicted_amount", "at_close")]
     error, naive_error = predicted.where("role = 'test'").selectExpr(*errors).first()
     log.info("Median error on the held-out bars: %s, against %s for volume times close.", error, naive_error)
-    rows = predicted.selectExpr("date", "symbol", "role", "if(role = 'test', amount, NULL) AS amount", "predicted_amount")
+    rows = predicted.selectExpr("date", "symbol", "role", "nullif(amount, 0) AS amount", "predicted_amount")
     return Imputation(rows, error, naive_error)
 
 
 def _fit(train: DataFrame) -> Column:
     """An expression that predicts `label`, the logarithm of the amount over volume times close."""
-    distances = [
-        F.expr(f"greatest(-{_MAX_LOG_DISTANCE}D, least({_MAX_LOG_DISTANCE}D, ln({price} / close)))") for price in _OTHER_PRICES
-    ]
+    lowest, highest = F.lit(-_MAX_LOG_DISTANCE), F.lit(_MAX_LOG_DISTANCE)
+    distances = [F.greatest(lowest, F.least(highest, F.expr(f"ln({price} / close)"))) for price in _OTHER_PRICES]
     unit, count = train.selectExpr("percentile_approx(label, 0.5, 1000)", "count(label)").first()
     if count < 5 * len(distances):
         # With too few bars to fit, the middle of the day's range is the best guess.
@@ -63,4 +65,5 @@ def _fit(train: DataFrame) -> Column:
     sound = train.where(F.abs(F.col("label") - unit) <= _MAX_LOG_DISTANCE)
     examples = sound.select("label", array_to_vector(F.array(*distances)).alias("features"))
     model = LinearRegression(solver="normal", regParam=1e-9).fit(examples)
-    return sum((distance * float(weight) for distance, weight in zip(distances, model.coefficients)), F.lit(model.intercept))
+    terms = [distance * float(weight) for distance, weight in zip(distances, model.coefficients)]
+    return sum(terms, F.lit(model.intercept))

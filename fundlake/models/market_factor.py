@@ -34,12 +34,12 @@ def factor_loadings(bars: DataFrame) -> DataFrame:
     A fund's returns are centred on their mean, and count as 0 on the dates that it lacks. The
     loadings have length 1 and a positive sum.
     """
-    series = packed(bars, "pct_chg").withColumn("mean", F.expr("aggregate(values, 0D, (sum, x) -> sum + x) / size(values)"))
+    mean = F.expr("aggregate(values, 0D, (sum, x) -> sum + x) / size(values)")
     # The mean of equal numbers can be off in its last digit, which must not pass for variation.
-    centre = F.expr("greatest(array_min(values), least(array_max(values), mean))")
-    series = series.withColumn("mean", centre).selectExpr("symbol", "days", "values", "mean")
+    mean = F.greatest(F.array_min("values"), F.least(F.array_max("values"), mean))
+    series = packed(bars, "pct_chg").withColumn("mean", mean)
     cells = series.selectExpr("mean", "inline(arrays_zip(days, values)) AS (day, value)")
-    by_day = cells.groupBy("day").agg(F.expr("sum(value - mean) AS total"), F.expr("sum(pow(value - mean, 2)) AS squares"))
+    by_day = cells.groupBy("day").agg(F.expr("sum(value - mean)"), F.expr("sum(pow(value - mean, 2))"))
     days, totals, squares = (np.asarray(column) for column in by_day.toArrow().sort_by("day").columns)
     if not squares.sum():
         return local_frame(bars.sparkSession, [], _LOADINGS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.models import anomalies, categories, imputation, market_factor, segments, similarity
-from fundlake.plans.tabular import clean_index_bars
+from fundlake.plans.tabular import index_closes
 from fundlake.sources.landing import Landing
 
 
@@ -22,7 +22,7 @@ def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_tracking_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index that each fund's cumulative NAV follows most closely."""
     landing = Landing(spark, data_dir)
-    return similarity.best_matching_index(landing.stored_nav, clean_index_bars(landing.tabular_bars))
+    return similarity.best_matching_index(landing.stored_nav, index_closes(landing.tabular_bars))
 
 
 def market_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:

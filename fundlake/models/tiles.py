@@ -43,7 +43,11 @@ def tiles_within(series: DataFrame, block_size: int = BLOCK_SIZE) -> GroupedData
     blocks = _block_count(series, block_size, at_least=math.isqrt(2 * _cores(series)))
     dealt = series.withColumn("own", _block(blocks)).withColumn("other", _each_block(blocks))
     placed = dealt.selectExpr(
-        *series.columns, "least(own, other) AS row", "greatest(own, other) AS column", "own <= other AS is_left", "own >= other AS is_right"
+        *series.columns,
+        "least(own, other) AS row",
+        "greatest(own, other) AS column",
+        "own <= other AS is_left",
+        "own >= other AS is_right",
     )
     return _by_tile(placed, blocks * (blocks + 1) // 2)
 
@@ -51,8 +55,8 @@ def tiles_within(series: DataFrame, block_size: int = BLOCK_SIZE) -> GroupedData
 def tiles_between(left: DataFrame, right: DataFrame, block_size: int = BLOCK_SIZE) -> GroupedData:
     """Tiles in which every left series faces every right series exactly once."""
     rows, columns = _block_count(left, block_size, at_least=_cores(left)), _block_count(right, block_size)
-    lefts = left.withColumns({"row": _block(rows), "is_left": F.lit(True)}).withColumn("column", _each_block(columns))
-    rights = right.withColumns({"column": _block(columns), "is_left": F.lit(False)}).withColumn("row", _each_block(rows))
+    lefts = left.withColumns({"row": _block(rows), "column": _each_block(columns), "is_left": F.lit(True)})
+    rights = right.withColumns({"row": _each_block(rows), "column": _block(columns), "is_left": F.lit(False)})
     return _by_tile(lefts.unionByName(rights).withColumn("is_right", F.expr("NOT is_left")), rows * columns)
 
 

@@ -65,7 +65,8 @@ class TradeDays(Collection[date]):
         """All trading days, a few hundred for each year of the calendar."""
         days = sorted(trading_dates(calendar).toArrow()["date"].to_pylist())
         reach = timedelta(days=LOOKBACK_DAYS)
-        return cls({day: before if before and day - before <= reach else None for before, day in pairwise([None, *days])})
+        previous = {day: before for before, day in pairwise(days) if day - before <= reach}
+        return cls({day: previous.get(day) for day in days})
 
     @classmethod
     def among(cls, dates: Iterable[date], calendar: DataFrame) -> TradeDays:

@@ -41,7 +41,8 @@ def daily_factors(first_bars: DataFrame) -> DataFrame:
 def history_factors(bars: DataFrame) -> DataFrame:
     """Factors from the last deliveries, for the dates on which all three series have a close."""
     closes = closes_side_by_side(bars, "symbol")
-    return closes.select("date", "symbol", factor("qfq").alias("fore_adjust"), factor("hfq").alias("back_adjust")).dropna()
+    factors = closes.select("date", "symbol", factor("qfq").alias("fore_adjust"), factor("hfq").alias("back_adjust"))
+    return factors.dropna()
 
 
 def ex_date_factors(typed_factors: DataFrame, key: str) -> DataFrame:

@@ -72,12 +72,12 @@ CHECKS = (
 
 
 def screen(rows: DataFrame, history_start: date | None = None) -> DataFrame:
-    """Add `rule`, the first rule that each typed row breaks, or null. All rules share one pass."""
+    """Add `rule`, the first rule that each typed row breaks or null, and its `warning` flags, all in one pass."""
     if history_start:
         rows = rows.withColumn("history_start", F.lit(history_start))
     branches = " ".join(f"WHEN {check.broken_if} THEN '{check.rule}'" for check in _checks_for(rows))
     rule = F.expr(f"CASE {branches} END" if branches else "CAST(NULL AS string)")
-    return rows.withColumn("rule", computed_once(rule))
+    return rows.withColumns({"warning": _warning_flags(rows), "rule": computed_once(rule)})
 
 
 def screen_fund_bars(bars: DataFrame, enforce_limits: bool = True, history_start: date | None = None) -> DataFrame:
@@ -97,17 +97,23 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.where("rule IS NOT NULL")
 
 
-def rejection_detail(screened: DataFrame) -> Column:
-    """The values that a rejected row's rule read, such as `high=3.98, low=3.99`."""
-    reads: dict[str, list[str]] = {}
-    for check in _checks_for(screened):
-        reads.setdefault(check.rule, []).extend([*check.reads, *set(check.also_shows) & set(screened.columns)])
-
-    def shown(names: list[str]) -> str:
-        return ", ".join(f"'{name}=' || coalesce(CAST({name} AS string), 'null')" for name in dict.fromkeys(names))
+def rejection(screened: DataFrame) -> Column:
+    """What the quarantine keeps of a rejected row, as a struct; null for an accepted one.
 
-    branches = " ".join(f"WHEN '{rule}' THEN concat_ws(', ', {shown(names)})" for rule, names in reads.items())
-    return F.expr(f"CASE rule {branches} END")
+    Symbol and date are as delivered. `detail` shows the values that the rule read, such as `high=3.98, low=3.99`.
+    """
+    present = screened.columns
+    fields = {
+        "seq": "seq",
+        "pos": "pos" if "pos" in present else "0",
+        "kind": "kind" if "kind" in present else "CAST(NULL AS string)",
+        "symbol": "symbol",
+        "date": "date_text" if "date_text" in present else "CAST(date AS string)",
+        "rule": "rule",
+        "detail": _detail(screened),
+    }
+    entry = ", ".join(f"{value} AS {name}" for name, value in fields.items())
+    return F.expr(f"CASE WHEN rule IS NOT NULL THEN struct({entry}) END")
 
 
 def summarize(screened: DataFrame, batch: Sequence[str]) -> DataFrame:
@@ -116,19 +122,35 @@ def summarize(screened: DataFrame, batch: Sequence[str]) -> DataFrame:
     Warnings look at the rows that pass C1 to C7. W1 is waived for a batch in which every amount
     is 0, because that is how a vendor without turnover looks.
     """
-    absent = {name: F.lit(None).cast("double") for name in ("volume", "amount") if name not in screened.columns}
-    sound = "FILTER (WHERE rule IS NULL OR rule NOT LIKE 'C_')"
-    mismatched = f"count_if(volume = 0 AND amount > 0 OR volume > 0 AND amount = 0) {sound}"
+    sound = "FILTER (WHERE rule IS NULL OR rule NOT LIKE 'C%')"
     counts = [
         "count(*) AS input_count",
         *(f"count_if(rule = '{rule}') AS {rule.lower()}" for rule in RULES),
         "count_if(rule IS NULL) AS pass_count",
-        f"if(bool_and(amount <=> 0) {sound}, 0, {mismatched}) AS w1",
-        f"count_if(volume = 0) {sound} AS w2",
+        f"if(bool_and(warning.zero_amount) {sound}, 0, count_if(warning.w1) {sound}) AS w1",
+        f"count_if(warning.w2) {sound} AS w2",
     ]
-    return screened.withColumns(absent).groupBy(*batch).agg(*map(F.expr, counts))
+    return screened.groupBy(*batch).agg(*map(F.expr, counts))
 
 
 def _checks_for(rows: DataFrame) -> list[Check]:
     present = set(rows.columns)
     return [check for check in CHECKS if present.issuperset(check.reads)]
+
+
+def _warning_flags(rows: DataFrame) -> Column:
+    volume, amount = (name if name in rows.columns else "NULL" for name in ("volume", "amount"))
+    mismatched = f"{volume} = 0 AND {amount} > 0 OR {volume} > 0 AND {amount} = 0"
+    return F.expr(f"struct({mismatched} AS w1, {volume} = 0 AS w2, {amount} <=> 0 AS zero_amount)")
+
+
+def _detail(screened: DataFrame) -> str:
+    shown: dict[str, list[str]] = {}
+    for check in _checks_for(screened):
+        shown.setdefault(check.rule, []).extend([*check.reads, *set(check.also_shows) & set(screened.columns)])
+
+    def listed(names: list[str]) -> str:
+        return ", ".join(f"'{name}=' || coalesce(CAST({name} AS string), 'null')" for name in dict.fromkeys(names))
+
+    branches = " ".join(f"WHEN '{rule}' THEN concat_ws(', ', {listed(names)})" for rule, names in shown.items())
+    return f"CASE rule {branches} END"

@@ -12,6 +12,7 @@ SELECT *, left(symbol, 2) IN ('15', '58') AS wide, round_even(preclose * 1e4, 0)
         WHEN kind = 'etf' AND preclose > 0 AND abs(pct_chg - (close - preclose) / preclose * 100) > 1 THEN 'C6'
         WHEN open NOT BETWEEN low AND high OR close NOT BETWEEN low AND high THEN 'C7'
         WHEN date IS NULL THEN 'D1'
-        WHEN kind = 'etf' AND round_even(close * 1e4, 0) / 1e4 NOT BETWEEN limit_down - 0.01 AND limit_up + 0.01 THEN 'V1'
+        WHEN kind = 'etf' AND round_even(close * 1e4,
+            0) / 1e4 NOT BETWEEN limit_down - 0.01 AND limit_up + 0.01 THEN 'V1'
     END AS rule
 FROM tabular_rows

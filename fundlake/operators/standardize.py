@@ -1,7 +1,4 @@
-"""Bringing accepted rows into their stored form: suffixed symbols and rounded values.
-
-Columns that are not mentioned, such as the landing order, pass through.
-"""
+"""Bringing screened rows into their stored form: suffixed symbols, rounded values and one row per key."""
 
 from __future__ import annotations
 
@@ -14,7 +11,7 @@ from fundlake.functions.numbers import rounded
 from fundlake.functions.prices import FACTOR_PLACES, NAV_PLACES, PRICE_PLACES, PRICES
 from fundlake.functions.symbols import fund_symbol, index_symbol
 from fundlake.functions.text import trimmed
-from fundlake.operators.quality import accepted
+from fundlake.operators.quality import accepted, rejection
 from fundlake.operators.versions import LANDING_ORDER, latest
 from fundlake.schemas import ADJUST_FACTOR, ETF_DAILY, ETF_NAV, INDEX_DAILY, TableSpec
 
@@ -50,16 +47,24 @@ _STANDARD_FORM = {
 }
 
 
-def survivors(screened: DataFrame, table: TableSpec) -> DataFrame:
-    """The accepted rows as rows of `table`, for input that has each key only once."""
-    return _STANDARD_FORM[table](accepted(screened)).select(*table.columns)
+def as_batch(screened: DataFrame, table: TableSpec, *carried: str) -> DataFrame:
+    """All that a load needs of screened rows: `table`'s columns in stored form, the verdict and the landing order."""
+    standard = _STANDARD_FORM[table](screened.withColumn("rejection", rejection(screened)))
+    return standard.select(*table.columns, "rule", "warning", "rejection", *_order_of(screened), *carried)
+
+
+def without_superseded(batch: DataFrame) -> DataFrame:
+    """Keep each key's last accepted delivery, and every rejected row. A rejected correction replaces nothing."""
+    return latest(batch, ["symbol", "date", "rejection"], _order_of(batch))
+
+
+def survivors(batch: DataFrame, table: TableSpec) -> DataFrame:
+    """A batch's accepted rows as rows of `table`."""
+    return accepted(batch).select(*table.columns)
 
 
-def latest_survivors(screened: DataFrame, table: TableSpec) -> DataFrame:
-    """Each key's last accepted delivery as a row of `table`. A rejected correction replaces nothing."""
-    order = [name for name in LANDING_ORDER if name in screened.columns]
-    values = [name for name in table.columns if name not in table.keys]
-    return latest(_STANDARD_FORM[table](accepted(screened)), table.keys, order, values)
+def _order_of(rows: DataFrame) -> list[str]:
+    return [name for name in LANDING_ORDER if name in rows.columns]
 
 
 def _rounded(names: Iterable[str], places: int) -> dict[str, Column]:

@@ -33,7 +33,8 @@ def correct_bars(warehouse: Warehouse, bars: DataFrame) -> DataFrame:
         stored = warehouse.bars.read_range(first).join(distinct_symbols(bars), "symbol", "left_semi")
         untouched = stored.join(bars, _KEY, "left_anti").withColumn("is_new", F.lit(False))
         relinked = materialize(relinked_successors(untouched.unionByName(bars.withColumn("is_new", F.lit(True)))))
-        warehouse.store(warehouse.bars, bars.join(relinked, _KEY, "left_anti").unionByName(relinked.select(*bars.columns)))
+        as_given = bars.join(relinked, _KEY, "left_anti")
+        warehouse.store(warehouse.bars, as_given.unionByName(relinked.select(*bars.columns)))
     return relinked
 
 
@@ -49,4 +50,5 @@ def upsert_and_export(table: FactTable, rows: DataFrame, export: Export) -> Data
     changed = materialize(differing.withColumn("is_new", F.isnull("stored")).drop("stored"))
     if table.upsert(changed):
         export.refresh(table, distinct_symbols(changed))
-    return changed.groupBy("symbol").agg(F.expr("count_if(is_new) AS inserted"), F.expr("count_if(NOT is_new) AS updated"))
+    counts = [F.expr("count_if(is_new) AS inserted"), F.expr("count_if(NOT is_new) AS updated")]
+    return changed.groupBy("symbol").agg(*counts)

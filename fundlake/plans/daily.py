@@ -16,17 +16,17 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.dates import on_days
 from fundlake.functions.symbols import code_of_symbol
-from fundlake.operators.amounts import take_feed_amount, with_feed_row
+from fundlake.operators.amounts import with_feed_amount
 from fundlake.operators.bars import QUOTED, screen_quoted_day, with_calendar_preclose
 from fundlake.operators.calendar import TradeDays
 from fundlake.operators.factors import daily_factors
-from fundlake.operators.quality import accepted, screen
-from fundlake.operators.standardize import latest_survivors, survivors
+from fundlake.operators.quality import screen
+from fundlake.operators.standardize import as_batch, without_superseded
 from fundlake.operators.versions import earliest
 from fundlake.operators.worklists import about, fetchable_codes
-from fundlake.plans.loading import load_rows, load_screened, store_premiums
+from fundlake.plans.loading import load_batch, load_rows, store_premiums
 from fundlake.plans.outcome import FundTally, JobReport, reported
-from fundlake.schemas import TableSpec
+from fundlake.schemas import ETF_DAILY, ETF_NAV, INDEX_DAILY
 from fundlake.scratch import materialize
 from fundlake.sources.landing import Landing
 from fundlake.sources.nav_pages import extract_nav_rows
@@ -61,13 +61,9 @@ def load_fund_bars(
     days = TradeDays.among(dates, landing.calendar)
     funds = stored_funds(warehouse) if funds is None else funds
     bars = screen_new_bars(landing.quotes, warehouse.bars.read_days(days.and_previous()), days, funds)
-
-    def with_turnover(screened: DataFrame, spec: TableSpec) -> DataFrame:
-        """The turnover is taken only now: the rules judge the quote vendor's bar, not the second vendor's figure."""
-        return survivors(take_feed_amount(screened), spec)
-
-    screened = with_feed_row(bars, amounts_on(landing.amount_bars, days))
-    report = load_screened(warehouse, warehouse.bars, "daily_etf_bars", screened, with_turnover)
+    # The turnover comes last: the rules judge the quote vendor's bar, not the second vendor's figure.
+    batch = with_feed_amount(as_batch(bars, ETF_DAILY), amounts_on(landing.amount_bars, days))
+    report = load_batch(warehouse, warehouse.bars, "daily_etf_bars", batch)
     tally = _coverage(warehouse.bars, days, funds, report.rows)
     return reported(replace(report, funds=tally, failed_days=report.quality.lost_days))
 
@@ -80,7 +76,7 @@ def load_index_bars(
     payloads = for_indices(unadjusted(daily_requests(landing.quotes, days)), tracked)
     quoted = earliest(decode_first_bars(payloads), _KEY, values=QUOTED)
     bars = quoted.join(warehouse.index_bars.read_days(days), _KEY, "left_anti").withColumn("amount", F.lit(0.0))
-    report = load_screened(warehouse, warehouse.index_bars, "daily_index_bars", screen(bars), survivors)
+    report = load_batch(warehouse, warehouse.index_bars, "daily_index_bars", as_batch(screen(bars), INDEX_DAILY))
     return reported(replace(report, failed_days=report.quality.lost_days))
 
 
@@ -109,15 +105,10 @@ def load_navs(
     """
     days = TradeDays.among(dates, landing.calendar)
     funds = stored_funds(warehouse) if funds is None else funds
-    others = set(also_consult) - set(days)
-    due = on_days("start_date", days) | on_days("date", days)
-    navs = screen(extract_nav_rows(about(daily_requests(landing.nav_pages, {*days, *others}), funds)))
-
-    def due_keys(screened: DataFrame, spec: TableSpec) -> DataFrame:
-        winners = latest_survivors(screened, spec)
-        return winners.join(accepted(screened).where(due), list(spec.keys), "left_semi") if others else winners
-
-    return reported(load_screened(warehouse, warehouse.navs, "daily_nav", navs.where(due | F.isnull("rule")), due_keys))
+    navs = screen(extract_nav_rows(about(daily_requests(landing.nav_pages, {*days, *also_consult}), funds)))
+    batch = without_superseded(as_batch(navs, ETF_NAV, "start_date"))
+    due = batch.where(on_days("start_date", days) | on_days("date", days))
+    return reported(load_batch(warehouse, warehouse.navs, "daily_nav", due))
 
 
 def load_premiums(warehouse: Warehouse, dates: Iterable[date]) -> JobReport:

@@ -20,12 +20,13 @@ from fundlake.functions.dates import within
 from fundlake.operators.bars import HISTORY_START, QUOTED, screen_quoted_history
 from fundlake.operators.factors import history_factors
 from fundlake.operators.quality import accepted, screen
-from fundlake.operators.standardize import latest_survivors, survivors
+from fundlake.operators.standardize import as_batch, without_superseded
 from fundlake.operators.worklists import about, distinct_codes, finished_items, tally_funds, with_membership
-from fundlake.plans.loading import load_rows, load_screened, store_premiums
+from fundlake.plans.loading import load_batch, load_rows, store_premiums
 from fundlake.plans.metadata import load_metadata
 from fundlake.plans.outcome import FundTally, JobReport, attempt, log_run, reported
 from fundlake.plans.scope import DEFAULT_SCOPE, Scope
+from fundlake.schemas import ADJUST_FACTOR, ETF_DAILY, ETF_NAV, INDEX_DAILY
 from fundlake.scratch import materialize
 from fundlake.session import in_background
 from fundlake.sources.landing import Landing
@@ -101,9 +102,10 @@ def backfill_fund_bars(
     """Upsert the unfinished funds' bars. Their amount is 0 until the turnover repair has run."""
 
     def load(codes: DataFrame) -> JobReport:
-        return load_screened(warehouse, warehouse.bars, "history_etf_bars", _fund_bars(landing, codes, span), survivors)
+        batch = as_batch(_fund_bars(landing, codes, span), ETF_DAILY)
+        return load_batch(warehouse, warehouse.bars, "history_etf_bars", batch)
 
-    return _resume(warehouse, span.ledger_job(warehouse.bars), listed_codes(landing.listings, scope.fund_prefixes), load)
+    return _resume(warehouse, landing, scope, span.ledger_job(warehouse.bars), load)
 
 
 def backfill_factors(
@@ -114,7 +116,7 @@ def backfill_factors(
     def load(codes: DataFrame) -> JobReport:
         return load_rows(warehouse, warehouse.factors, _factors(landing, codes, span))
 
-    return _resume(warehouse, span.ledger_job(warehouse.factors), listed_codes(landing.listings, scope.fund_prefixes), load)
+    return _resume(warehouse, landing, scope, span.ledger_job(warehouse.factors), load)
 
 
 def backfill_navs(
@@ -123,9 +125,10 @@ def backfill_navs(
     """Upsert the unfinished funds' NAVs from whichever pages arrived."""
 
     def load(codes: DataFrame) -> JobReport:
-        return load_screened(warehouse, warehouse.navs, "history_nav", _navs(landing, codes, span), latest_survivors)
+        batch = without_superseded(as_batch(_navs(landing, codes, span), ETF_NAV))
+        return load_batch(warehouse, warehouse.navs, "history_nav", batch)
 
-    return _resume(warehouse, span.ledger_job(warehouse.navs), listed_codes(landing.listings, scope.fund_prefixes), load)
+    return _resume(warehouse, landing, scope, span.ledger_job(warehouse.navs), load)
 
 
 def backfill_index_bars(
@@ -134,8 +137,8 @@ def backfill_index_bars(
     """Upsert the indices' bars. There are few indices, so this keeps no ledger."""
     decoded = decode_bars(for_indices(unadjusted(span.requests(landing.quotes)), scope.tracked_indices))
     bars = decoded.select("symbol", "date", "date_text", *QUOTED, F.lit(0.0).alias("amount"))
-    screened = span.clip(screen(bars, span.history_start))
-    return reported(load_screened(warehouse, warehouse.index_bars, "history_index_bars", screened, latest_survivors))
+    batch = without_superseded(as_batch(span.clip(screen(bars, span.history_start)), INDEX_DAILY))
+    return reported(load_batch(warehouse, warehouse.index_bars, "history_index_bars", batch))
 
 
 def rebuild_premiums(warehouse: Warehouse) -> JobReport:
@@ -147,9 +150,9 @@ def preview_backfill(landing: Landing, ledger: DataFrame, span: Span = WHOLE_HIS
     """Without writing anything, tally per resumable job the funds that are finished, would load and would fail."""
     codes = listed_codes(landing.listings)
     jobs = {
-        "etf_daily": lambda pending: accepted(_fund_bars(landing, pending, span)),
-        "adjust_factor": lambda pending: _factors(landing, pending, span),
-        "etf_nav": lambda pending: accepted(_navs(landing, pending, span)),
+        ETF_DAILY.name: lambda pending: accepted(_fund_bars(landing, pending, span)),
+        ADJUST_FACTOR.name: lambda pending: _factors(landing, pending, span),
+        ETF_NAV.name: lambda pending: accepted(_navs(landing, pending, span)),
     }
     tallies = []
     for job, rows_of in jobs.items():
@@ -159,7 +162,11 @@ def preview_backfill(landing: Landing, ledger: DataFrame, span: Span = WHOLE_HIS
     return reduce(DataFrame.unionByName, tallies).withColumn("failed_codes", F.array_join("failed_codes", ","))
 
 
-def _resume(warehouse: Warehouse, job: str, codes: DataFrame, load: Callable[[DataFrame], JobReport]) -> JobReport:
+def _resume(
+    warehouse: Warehouse, landing: Landing, scope: Scope, job: str, load: Callable[[DataFrame], JobReport]
+) -> JobReport:
+    """Call `load` with the listed codes that `job` has not finished, then enter those that it wrote in the ledger."""
+    codes = listed_codes(landing.listings, scope.fund_prefixes)
     funds = materialize(with_membership(codes, warehouse.ledger.finished(job), "finished"))
     report = load(funds.where("NOT finished"))
     loaded = distinct_codes(report.rows)

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from fundlake.operators.premium import premiums
+from fundlake.operators.standardize import survivors
 from fundlake.plans.outcome import JobReport, Quality, reported
-from fundlake.schemas import TableSpec
 from fundlake.scratch import materialize
 from fundlake.session import in_parallel
 from fundlake.warehouse.store import Warehouse
@@ -26,25 +24,19 @@ def store_premiums(warehouse: Warehouse, bars: DataFrame, navs: DataFrame) -> Jo
     return reported(load_rows(warehouse, warehouse.premiums, premiums(bars, navs)))
 
 
-def load_screened(
-    warehouse: Warehouse,
-    table: Table,
-    job: str,
-    screened: DataFrame,
-    to_rows: Callable[[DataFrame, TableSpec], DataFrame],
-) -> JobReport:
-    """Upsert what `to_rows` makes of the accepted rows, and quarantine the others under `job`.
+def load_batch(warehouse: Warehouse, table: Table, job: str, batch: DataFrame) -> JobReport:
+    """Upsert a batch's accepted rows, one per key, and quarantine the others under `job`.
 
-    The screened rows are computed once, before the table changes, so payloads are decoded once
-    and the counts, the quarantine and the table all describe the same batch.
+    The batch is computed once, before the table changes, so payloads are decoded once and the
+    counts, the quarantine and the table all describe the same rows.
     """
-    screened = materialize(screened)
-    rows = to_rows(screened, table.spec)
+    batch = materialize(batch)
+    rows = survivors(batch, table.spec)
 
     def review() -> Quality:
-        quality = Quality.of(screened)
+        quality = Quality.of(batch)
         if quality.drop_count:
-            warehouse.quarantine.record(job, screened)
+            warehouse.quarantine.record(job, batch)
         return quality
 
     written, quality = in_parallel(warehouse.spark, lambda: warehouse.store(table, rows), review)

@@ -22,7 +22,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Quality:
-    """What the rules did to a job's input. `lost_days` had rows and lost them all before the limit check."""
+    """What the rules did to a job's input, not counting deliveries that a later one superseded.
+
+    `lost_days` had rows and lost them all before the limit check.
+    """
 
     input_count: int = 0
     drops: Mapping[str, int] = field(default_factory=dict)

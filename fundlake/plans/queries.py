@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fundlake.functions.dates import on_days
 from fundlake.functions.prices import PRICES
 from fundlake.operators.calendar import TradeDays
-from fundlake.operators.quality import screen_fund_bars, summarize
+from fundlake.operators.quality import rejection, screen_fund_bars, summarize
 from fundlake.operators.versions import latest
 from fundlake.operators.worklists import distinct_codes, fetchable_codes, with_membership
 from fundlake.plans import corrections, daily, history, metadata, tabular, turnover
@@ -61,7 +61,8 @@ def daily_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(spark, data_dir)
     days = TradeDays.among(requested_dates(landing.quotes), landing.calendar)
     stored = landing.stored_bars.where(on_days("date", days.and_previous()))
-    counts = summarize(daily.screen_new_bars(landing.quotes, stored, days, fetchable_codes(landing.stored_bars)), ["date"])
+    screened = daily.screen_new_bars(landing.quotes, stored, days, fetchable_codes(landing.stored_bars))
+    counts = summarize(screened, ["date"])
     return counts.select("date", "input_count", "c1", "c2", "c3", "c5", "c7", "v1", "pass_count", "w2")
 
 
@@ -292,7 +293,8 @@ def quarantine_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine's entry for every row of the all-text feed that breaks a rule."""
     landing = Landing(spark, data_dir)
     quarantine = rehearsal(landing).quarantine
-    quarantine.record(tabular.BAR_FEED, screen_fund_bars(typed_bars(landing.tabular_bars)))
+    screened = screen_fund_bars(typed_bars(landing.tabular_bars))
+    quarantine.record(tabular.BAR_FEED, screened.withColumn("rejection", rejection(screened)))
     return quarantine.of(tabular.BAR_FEED).drop("job", "pos")
 
 

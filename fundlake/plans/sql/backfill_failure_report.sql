@@ -5,7 +5,8 @@ WITH written AS (
     UNION SELECT 'adjust_factor', left(symbol, 6) FROM history_adjust_factors
     UNION SELECT 'etf_nav', left(symbol, 6) FROM history_nav
 ), states AS (
-    SELECT job, code, CASE WHEN finished THEN 'finished' WHEN written.code IS NULL THEN 'failed' ELSE 'loaded' END AS state
+    SELECT job, code, CASE WHEN finished THEN 'finished' WHEN written.code IS NULL THEN 'failed'
+        ELSE 'loaded' END AS state
     FROM backfill_funds LEFT JOIN written USING (job, code)
 )
 SELECT job, count(code) AS funds, count(*) FILTER (state = 'finished') AS finished,

@@ -17,6 +17,7 @@ WITH bars AS (
 )
 SELECT table_name, count(*) FILTER (written) AS record_count, count(symbol) AS table_rows,
     count(DISTINCT symbol) AS symbols, min(date) AS first_date, max(date) AS last_date
-FROM (SELECT unnest(['etf_daily', 'index_daily', 'adjust_factor', 'etf_nav', 'etf_premium', 'etf_metadata']) AS table_name)
+FROM (SELECT unnest(['etf_daily', 'index_daily', 'adjust_factor', 'etf_nav', 'etf_premium',
+    'etf_metadata']) AS table_name)
 LEFT JOIN all_rows USING (table_name)
 GROUP BY table_name

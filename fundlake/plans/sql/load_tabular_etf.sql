@@ -1,7 +1,8 @@
 -- The bar table after loading the all-text feed.
 -- uses: screened_tabular_rows
 WITH named AS (
-    SELECT * REPLACE (given || CASE WHEN given LIKE '%.%' THEN '' WHEN regexp_matches(given, '^(15|16|0|3)') THEN '.SZ' ELSE '.SH' END AS symbol)
+    SELECT * REPLACE (given || CASE WHEN given LIKE '%.%' THEN '' WHEN regexp_matches(given, '^(15|16|0|3)') THEN '.SZ'
+        ELSE '.SH' END AS symbol)
     FROM (SELECT *, trim(symbol, E' \t\r\n') AS given FROM screened_tabular_rows)
     WHERE kind = 'etf' AND rule IS NULL
 )

@@ -1,7 +1,8 @@
 -- Rows written and dropped by the three tabular loads.
 -- uses: screened_tabular_rows, factor_rows, load_tabular_etf, load_tabular_index, load_tabular_factors
 SELECT if(kind = 'etf', 'etf_daily', 'index_daily') AS table_name, bool_or(coalesce(rule, 'V1') = 'V1') AS success,
-    if(kind = 'etf', (SELECT count(*) FROM load_tabular_etf), (SELECT count(*) FROM load_tabular_index)) AS record_count,
+    if(kind = 'etf', (SELECT count(*) FROM load_tabular_etf),
+        (SELECT count(*) FROM load_tabular_index)) AS record_count,
     count(rule) AS drop_count
 FROM screened_tabular_rows
 GROUP BY kind

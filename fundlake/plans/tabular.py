@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.operators.premium import premiums
-from fundlake.operators.quality import screen, screen_fund_bars
-from fundlake.operators.standardize import latest_survivors
-from fundlake.plans.loading import load_screened
+from fundlake.operators.quality import accepted, screen, screen_fund_bars
+from fundlake.operators.standardize import as_batch, standard_index_bars, without_superseded
+from fundlake.operators.versions import latest
+from fundlake.plans.loading import load_batch
 from fundlake.plans.outcome import JobReport, attempt, log_run, reported
-from fundlake.schemas import ETF_DAILY, ETF_NAV, INDEX_DAILY
+from fundlake.schemas import ADJUST_FACTOR, ETF_DAILY, ETF_NAV, INDEX_DAILY, TableSpec
 from fundlake.scratch import materialize
 from fundlake.session import in_parallel
 from fundlake.sources.bar_files import read_bar_files
@@ -74,34 +75,37 @@ def load_index_table(warehouse: Warehouse, bars: DataFrame, job: str = BAR_FEED)
     return _load_bars(warehouse, warehouse.index_bars, job, screen(bars))
 
 
-def clean_index_bars(tabular_bars: DataFrame) -> DataFrame:
-    """The rows that loading the all-text feed would put in the index table, without writing anything."""
-    return latest_survivors(screen(typed_index_bars(tabular_bars)), INDEX_DAILY)
+def index_closes(tabular_bars: DataFrame) -> DataFrame:
+    """The closes that loading the all-text feed would put in the index table, without writing anything."""
+    bars = standard_index_bars(accepted(screen(typed_index_bars(tabular_bars))))
+    return latest(bars, INDEX_DAILY.keys, ["seq"], ["close"])
 
 
 def load_factor_table(warehouse: Warehouse, factors: DataFrame, job: str = "tabular_factors") -> JobReport:
     """Upsert a vendor's own factors. Only the symbol and the date are checked."""
-    return reported(load_screened(warehouse, warehouse.factors, job, screen(factors), latest_survivors))
+    batch = without_superseded(as_batch(screen(factors), ADJUST_FACTOR))
+    return reported(load_batch(warehouse, warehouse.factors, job, batch))
 
 
 def screened_premiums(warehouse: Warehouse, bars: DataFrame, nav_pages: DataFrame) -> DataFrame:
     """Premiums straight from the feeds, from rows that pass every rule. Only the quarantine is written."""
 
-    def quarantined(job: str, screened: DataFrame) -> DataFrame:
-        screened = materialize(screened)
-        warehouse.quarantine.record(job, screened)
-        return screened
+    def cleaned(job: str, screened: DataFrame, table: TableSpec, value: str) -> DataFrame:
+        unused = set(table.columns) - {*table.keys, value}
+        batch = materialize(without_superseded(as_batch(screened, table).drop(*unused, "warning")))
+        warehouse.quarantine.record(job, batch)
+        return accepted(batch)
 
-    screened_bars, screened_navs = in_parallel(
+    clean_bars, clean_navs = in_parallel(
         warehouse.spark,
-        lambda: quarantined(BAR_FEED, screen_fund_bars(bars)),
-        lambda: quarantined("nav_pages", screen(extract_nav_rows(nav_pages))),
+        lambda: cleaned(BAR_FEED, screen_fund_bars(bars), ETF_DAILY, "close"),
+        lambda: cleaned("nav_pages", screen(extract_nav_rows(nav_pages)), ETF_NAV, "nav"),
     )
-    return premiums(latest_survivors(screened_bars, ETF_DAILY), latest_survivors(screened_navs, ETF_NAV))
+    return premiums(clean_bars, clean_navs)
 
 
 def _load_bars(warehouse: Warehouse, table: Table, job: str, screened: DataFrame) -> JobReport:
-    report = load_screened(warehouse, table, job, screened, latest_survivors)
+    report = load_batch(warehouse, table, job, without_superseded(as_batch(screened, table.spec)))
     if not report.quality.clean_count:
         raise NothingSurvived(f"None of the {report.quality.input_count} rows passed cleaning. {report}")
     return reported(report)

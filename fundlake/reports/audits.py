@@ -54,7 +54,9 @@ def ledger_findings(ledger: DataFrame, listings: DataFrame, tables: Mapping[str,
     of the fund. A resumed backfill would skip such a fund for ever.
     """
     listed = listed_codes(listings)
-    finding = F.when(~is_raw_code("code"), "malformed").when(~F.col("listed"), "unlisted").when(~F.col("stored"), "no_rows")
+    finding = F.when(~is_raw_code("code"), "malformed").otherwise(
+        F.expr("CASE WHEN NOT listed THEN 'unlisted' WHEN NOT stored THEN 'no_rows' END")
+    )
 
     def of_job(job: str) -> DataFrame:
         items = with_membership(finished_items(ledger, job), listed, "listed")

@@ -26,7 +26,8 @@ def explain_large_moves(decoded: DataFrame, typed_factors: DataFrame) -> DataFra
     closes = latest(since(decoded), ["code", "date"], values=["close"])
     ex_dates = ex_date_factors(typed_factors.withColumn("code", code_of_symbol("symbol")), "code")
     bars = with_factor_in_force(closes, ex_dates, "code").withColumn("adjusted", F.expr("close * back_adjust"))
-    before = {"preclose": F.lag("close").over(by_date("code")), "adjusted_before": F.lag("adjusted").over(by_date("code"))}
+    in_order = by_date("code")
+    before = {"preclose": F.lag("close").over(in_order), "adjusted_before": F.lag("adjusted").over(in_order)}
     moves = (
         bars.withColumns(before)
         .where("close > 0 AND preclose > 0")
@@ -53,11 +54,17 @@ def judge_against_anchor(decoded: DataFrame) -> DataFrame:
     def near(close: ColumnOrName, other: ColumnOrName) -> Column:
         return F.abs(percent_above(close, other)) <= F.col("move_limit")
 
+    def next_anchor(anchor: Column, close: Column) -> Column:
+        return F.when(near(close, anchor), close).otherwise(anchor)
+
     closes = latest(since(decoded).where("close > 0"), ["code", "date"], values=["close"])
     bars = closes.withColumns({"move_limit": move_limit("code"), "before": F.lag("close").over(by_date("code"))})
     bars = bars.withColumn("certain", F.isnull("before") | near("close", "before"))
     stretch = F.count_if("certain").over(by_date("code").rowsBetween(Window.unboundedPreceding, -1))
-    bars = bars.withColumn("stretch", stretch).withColumn("recent", F.collect_list("before").over(so_far("code", "stretch")))
-    anchor = F.aggregate("recent", F.get("recent", 0), lambda held, close: F.when(near(close, held), close).otherwise(held))
-    judged = bars.withColumn("anchor_close", anchor).withColumn("accepted", F.col("certain") | near("close", "anchor_close"))
-    return judged.select("code", "date", "close", "anchor_close", "accepted")
+    return (
+        bars.withColumn("stretch", stretch)
+        .withColumn("recent", F.collect_list("before").over(so_far("code", "stretch")))
+        .withColumn("anchor_close", F.aggregate("recent", F.get("recent", 0), next_anchor))
+        .withColumn("accepted", F.col("certain") | near("close", "anchor_close"))
+        .select("code", "date", "close", "anchor_close", "accepted")
+    )

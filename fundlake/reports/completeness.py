@@ -45,9 +45,8 @@ def preclose_breaks(bars: DataFrame, calendar: DataFrame) -> DataFrame:
         f"lag(close) {in_order} AS row_close",
         f"lag(if(is_trading, struct(date, close), NULL)) IGNORE NULLS {in_order} AS last_traded",
     )
-    compared = linked.selectExpr(
-        "date", "symbol", "preclose", "row_close", "if(last_traded.date = prev_trading_day, last_traded.close, NULL) AS calendar_close"
-    )
+    calendar_close = "if(last_traded.date = prev_trading_day, last_traded.close, NULL) AS calendar_close"
+    compared = linked.selectExpr("date", "symbol", "preclose", "row_close", calendar_close)
     return compared.where("NOT (preclose <=> row_close AND preclose <=> calendar_close)")
 
 
@@ -62,10 +61,14 @@ def coverage_by_day(bars: DataFrame, navs: DataFrame, funds: DataFrame, calendar
     lives = funds.selectExpr("symbol", "list_date", "delist_date", "true AS is_fund")
 
     def per_day(rows: DataFrame, *counts: str) -> DataFrame:
-        return rows.join(lives, "symbol", "left").withColumn("live", F.expr(_IS_LIVE)).groupBy("date").agg(*map(F.expr, counts))
+        marked = rows.join(lives, "symbol", "left").withColumn("live", F.expr(_IS_LIVE))
+        return marked.groupBy("date").agg(*map(F.expr, counts))
 
     of_bars = per_day(
-        bars, "count_if(live) AS with_bar", "count_if(live AND amount > 0) AS with_amount", "count_if(NOT live) AS stray_bars"
+        bars,
+        "count_if(live) AS with_bar",
+        "count_if(live AND amount > 0) AS with_amount",
+        "count_if(NOT live) AS stray_bars",
     )
     of_navs = per_day(navs, "count_if(live) AS with_nav")
     counts = _live_funds(days, funds, first, last).join(of_bars, "date", "left").join(of_navs, "date", "left")
@@ -77,10 +80,11 @@ def _live_funds(days: DataFrame, funds: DataFrame, first: Column, last: Column)
 
     Each day's net change is repeated at the start of every later year, so the years add up independently.
     """
-    lives = funds.withColumn("list_date", F.greatest("list_date", first)).where("coalesce(list_date < delist_date, true)")
+    lives = funds.withColumn("list_date", F.greatest("list_date", first))
+    lives = lives.where("delist_date IS NULL OR list_date < delist_date")
     events = lives.selectExpr("stack(2, list_date, 1, delist_date, -1) AS (day, change)")
     changes = events.groupBy("day").agg(F.expr("sum(change) AS change"))
-    yearly = changes.select("change", F.inline(year_ranges(F.col("day"), last))).selectExpr("start_date AS date", "change")
+    yearly = changes.select("change", F.explode(year_ranges(F.col("day"), last).start_date).alias("date"))
     timeline = days.unionByName(yearly, allowMissingColumns=True).withColumn("year", F.year("date"))
     return timeline.withColumn("live_funds", F.sum("change").over(by_date("year"))).where("change IS NULL")
 

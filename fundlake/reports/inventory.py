@@ -31,21 +31,25 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def column_inventory(warehouse: Warehouse) -> DataFrame:
     """One row per column of the six tables, as their files state it, with the table's size."""
-    tables, *stored = in_parallel(warehouse.spark, warehouse.read_all, *(table.stored_schema for table in warehouse.tables))
+    schemas = [table.stored_schema for table in warehouse.tables]
+    tables, *stored = in_parallel(warehouse.spark, warehouse.read_all, *schemas)
     columns = [
         (name, field.name, position, field.dataType.simpleString())
         for name, schema in zip(tables, stored)
         for position, field in enumerate(schema, start=1)
     ]
-    listed = local_frame(warehouse.spark, columns, "table_name string, column_name string, position int, data_type string")
+    schema = "table_name string, column_name string, position int, data_type string"
+    listed = local_frame(warehouse.spark, columns, schema)
     return listed.join(profile(tables).selectExpr("table_name", "record_count AS table_rows"), "table_name")
 
 
 def export_inventory(export: Export, tables: Iterable[Table]) -> DataFrame:
     """One row per exported file, with the number of rows and the dates that reading it gives."""
-    exported = (_dated(export.read(table)).select(F.lit(table.name).alias("table_name"), "file_key", "file", "date") for table in tables)
-    files = reduce(DataFrame.unionByName, exported).groupBy("table_name", "file_key", "file")
-    return files.agg(*map(F.expr, ["count(*) AS record_count", "min(date) AS first_date", "max(date) AS last_date"])).drop("file")
+    keys = ["table_name", "file_key", "file"]
+    exported = [_dated(export.read(table)).withColumn("table_name", F.lit(table.name)) for table in tables]
+    files = reduce(DataFrame.union, (rows.select(*keys, "date") for rows in exported)).groupBy(*keys)
+    measures = ["count(*) AS record_count", "min(date) AS first_date", "max(date) AS last_date"]
+    return files.agg(*map(F.expr, measures)).drop("file")
 
 
 def run_totals(run_log: DataFrame) -> DataFrame:

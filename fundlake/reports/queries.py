@@ -112,7 +112,8 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_close_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fund closes on which the two price vendors disagree, or which only one of them has."""
     landing = Landing(spark, data_dir)
-    return reconciliation.close_disagreements(decode_bars(for_funds(unadjusted(landing.quotes))), typed_fund_bars(landing.tabular_bars))
+    quoted = decode_bars(for_funds(unadjusted(landing.quotes)))
+    return reconciliation.close_disagreements(quoted, typed_fund_bars(landing.tabular_bars))
 
 
 def amount_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:

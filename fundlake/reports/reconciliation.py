@@ -19,9 +19,8 @@ _KEY = ["code", "date"]
 
 def close_disagreements(quoted: DataFrame, tabular: DataFrame) -> DataFrame:
     """The closes that differ between the vendors or that only one has, over the dates that both cover."""
-    first = latest(quoted.where("date IS NOT NULL AND close > 0"), _KEY, values=["close"])
-    second = _last_tabular(tabular.where("close > 0"), "close")
-    both = first.withColumnRenamed("close", "kline_close").join(second.withColumnRenamed("close", "tabular_close"), _KEY, "full")
+    first = latest(quoted.where("date IS NOT NULL AND close > 0"), _KEY, values=["close"]).toDF(*_KEY, "kline_close")
+    second = _last_tabular(tabular.where("close > 0"), "close").toDF(*_KEY, "tabular_close")
 
     def covered_by(close: str) -> str:
         dates = f"if({close} IS NULL, NULL, date)"
@@ -32,7 +31,8 @@ def close_disagreements(quoted: DataFrame, tabular: DataFrame) -> DataFrame:
         WHEN kline_close IS NULL THEN 'only_tabular'
         WHEN abs(kline_close - tabular_close) > {CLOSE_TOLERANCE}D THEN 'differs'
     END"""
-    compared = both.selectExpr("*", f"{status} AS status", f"{covered_by('kline_close')} AND {covered_by('tabular_close')} AS shared")
+    shared = f"{covered_by('kline_close')} AND {covered_by('tabular_close')}"
+    compared = first.join(second, _KEY, "full").selectExpr("*", f"{status} AS status", f"{shared} AS shared")
     return compared.where("shared AND status IS NOT NULL").drop("shared")
 
 

@@ -1,7 +1,8 @@
 -- The ratios of the two vendors' amounts per fund.
 -- uses: first_amounts, tabular_rows
 WITH tabular AS (
-    SELECT * FROM tabular_rows WHERE kind = 'etf' QUALIFY row_number() OVER (PARTITION BY code, date ORDER BY seq DESC) = 1
+    SELECT * FROM tabular_rows
+    WHERE kind = 'etf' QUALIFY row_number() OVER (PARTITION BY code, date ORDER BY seq DESC) = 1
 ), ratios AS (
     SELECT code, feed.amount / tabular.amount AS ratio
     FROM first_amounts AS feed JOIN tabular USING (code, date)

@@ -4,7 +4,8 @@ WITH dated AS (
     SELECT date, false AS is_bar, NULL AS still_zero, NULL AS repaired FROM first_amounts
     UNION ALL SELECT date, true, amount = 0, repaired FROM amount_backfill
 )
-SELECT strftime(date, '%Y-%m') AS month, date_trunc('month', date)::DATE AS month_start, last_day(date) + 1 AS next_month,
+SELECT strftime(date, '%Y-%m') AS month, date_trunc('month', date)::DATE AS month_start,
+    last_day(date) + 1 AS next_month,
     count(*) FILTER (NOT is_bar) AS feed_rows, count(*) FILTER (is_bar) AS stored_rows,
     count(*) FILTER (still_zero OR repaired) AS zero_before, count(*) FILTER (repaired) AS repairable,
     count(*) FILTER (still_zero) AS zero_after

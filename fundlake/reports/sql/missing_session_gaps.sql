@@ -1,7 +1,8 @@
 -- The runs of sessions that each fund misses, found by listing every missed session.
 -- uses: trading_days
 WITH sessions AS (
-    SELECT date, row_number() OVER (ORDER BY date) AS place FROM trading_days WHERE date IN (SELECT date FROM stored_bars)
+    SELECT date, row_number() OVER (ORDER BY date) AS place FROM trading_days
+    WHERE date IN (SELECT date FROM stored_bars)
 ), expected AS (
     SELECT symbol, date, place
     FROM (SELECT symbol, min(date) AS earliest, max(date) AS latest FROM stored_bars GROUP BY symbol)

@@ -2,7 +2,8 @@
 -- uses: snapshot_bars, trading_days
 WITH linked AS (
     SELECT date, symbol, preclose, lag(close) OVER (PARTITION BY symbol ORDER BY date) AS row_close,
-        (SELECT max(day.date) FROM trading_days AS day WHERE day.date BETWEEN bar.date - 10 AND bar.date - 1) AS prev_date
+        (SELECT max(day.date) FROM trading_days AS day
+            WHERE day.date BETWEEN bar.date - 10 AND bar.date - 1) AS prev_date
     FROM snapshot_bars AS bar
 )
 SELECT bar.date, bar.symbol, bar.preclose, row_close, earlier.close AS calendar_close

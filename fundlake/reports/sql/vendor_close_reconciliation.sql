@@ -14,6 +14,7 @@ WITH kline AS (
     JOIN (SELECT code, min(date) AS earliest, max(date) AS latest FROM tabular GROUP BY code) AS b USING (code)
 )
 SELECT code, date, kline_close, tabular_close,
-    CASE WHEN tabular_close IS NULL THEN 'only_kline' WHEN kline_close IS NULL THEN 'only_tabular' ELSE 'differs' END AS status
+    CASE WHEN tabular_close IS NULL THEN 'only_kline' WHEN kline_close IS NULL THEN 'only_tabular'
+        ELSE 'differs' END AS status
 FROM (SELECT * FROM kline FULL JOIN tabular USING (code, date)) JOIN spans USING (code)
 WHERE date BETWEEN earliest AND latest AND coalesce(abs(kline_close - tabular_close) > 0.0005, true)

@@ -61,5 +61,8 @@ def distinct_estimates(deliveries: DataFrame) -> DataFrame:
         F.theta_sketch_agg(F.xxhash64("code", "date"), _SKETCH_BITS).alias("bars"),
     )
     periods = F.array(month_key("month"), F.date_format("month", "yyyy"), F.lit("all"))
-    estimates = [F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name) for name in ("codes", "bars")]
-    return months.withColumn("period", F.explode(periods)).groupBy("period").agg(F.expr("sum(row_count) AS row_count"), *estimates)
+    estimates = [
+        F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name) for name in ("codes", "bars")
+    ]
+    by_period = months.withColumn("period", F.explode(periods)).groupBy("period")
+    return by_period.agg(F.expr("sum(row_count) AS row_count"), *estimates)

@@ -27,7 +27,8 @@ def read_bar_files(spark: SparkSession, folder: str, multiline: bool = True) ->
     no cell holds a line break, which lets Spark split large files between tasks.
     """
     nothing = local_frame(spark, [], ", ".join(f"{name} string" for name in COLUMNS))
-    layouts = [_read_layout(spark, header, files, multiline) for header, files in _files_by_header(spark, folder).items()]
+    by_header = _files_by_header(spark, folder)
+    layouts = [_read_layout(spark, header, files, multiline) for header, files in by_header.items()]
     text = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), layouts, nothing)
     keys = {"seq": F.expr("try_cast(seq AS bigint)"), "symbol": F.expr("nullif(symbol, '')")}
     return typed_rows(text).withColumns(keys).select(*COLUMNS, "date_text")

@@ -22,7 +22,7 @@ def extract_nav_rows(pages: DataFrame) -> DataFrame:
     matches = F.regexp_extract_all("payload", F.lit(NAV_ROW), 0)
     rows = spread_if_small(pages).select("*", F.posexplode(matches).alias("pos", "html")).drop("payload")
     # The pattern has vouched for the row's shape, so its cells are cut out without matching again.
-    day, nav, acc_nav = (F.expr(f"substring_index(substring_index(html, '</td>', {cell}), '>', -1)") for cell in (1, 2, 3))
+    day, nav, acc_nav = (F.substring_index(F.substring_index("html", "</td>", cell), ">", -1) for cell in (1, 2, 3))
     typed = {
         "symbol": fund_symbol("code"),
         "date_text": day,

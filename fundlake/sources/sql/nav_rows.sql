@@ -10,7 +10,8 @@ WITH pattern AS (
     FROM pattern
 )
 SELECT seq, pos, code, start_date, start_date = end_date AS daily,
-    code || CASE WHEN code LIKE '%.%' THEN '' WHEN regexp_matches(code, '^(15|16|0|3)') THEN '.SZ' ELSE '.SH' END AS symbol,
+    code || CASE WHEN code LIKE '%.%' THEN '' WHEN regexp_matches(code, '^(15|16|0|3)') THEN '.SZ'
+        ELSE '.SH' END AS symbol,
     CASE WHEN cell[1] NOT LIKE '0000%' THEN TRY_CAST(cell[1] AS DATE) END AS date,
     nullif(TRY_CAST(cell[2] AS DOUBLE), 'inf'::DOUBLE) AS nav,
     nullif(TRY_CAST(cell[3] AS DOUBLE), 'inf'::DOUBLE) AS acc_nav

@@ -1,7 +1,8 @@
 -- Each quote payload with whether it has an entry for its code, and the three lists in that entry.
 WITH keyed AS (
     SELECT *,
-        CASE WHEN code LIKE '%.%' THEN replace(code, '.', '') WHEN code[1] IN ('5', '6') THEN 'sh' || code ELSE 'sz' || code END AS compact
+        CASE WHEN code LIKE '%.%' THEN replace(code, '.', '') WHEN code[1] IN ('5', '6') THEN 'sh' || code
+            ELSE 'sz' || code END AS compact
     FROM kline_payloads
 ), opened AS (
     SELECT *, json_extract(CASE WHEN json_valid(payload) THEN payload END, '$.data."' || compact || '"') AS entry

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.dates import utc_date
 from fundlake.functions.symbols import is_dotted
-from fundlake.operators.quality import rejection_detail, screen_fund_bars
+from fundlake.operators.quality import rejection, screen_fund_bars
 from fundlake.schemas import ETF_DAILY, TableSpec
 from fundlake.scratch import Scratch
 from fundlake.sources.quotes import with_entry
@@ -32,15 +32,16 @@ class QualityGate(Stream):
     def source(self) -> DataFrame:
         screened = screen_fund_bars(typed_bars(self._feed("tabular_bars")))
         route = F.expr("if(rule IS NULL, 'accepted', 'quarantine') AS route")
-        detail = rejection_detail(screened).alias("detail")
+        detail = rejection(screened)["detail"].alias("detail")
         return screened.select("seq", "kind", "fetched_at", *ETF_DAILY.columns, "rule", detail, route)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         writer = batch.withColumn("batch", F.lit(batch_id)).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{self.folder}/rows", "overwrite", ["route", "batch"])
-        written = self._read(f"route=accepted/batch={batch_id}").unionByName(self._read(f"route=quarantine/batch={batch_id}"))
-        outcomes = written.groupBy(utc_date("fetched_at").alias("fetch_date"), "kind", F.expr("coalesce(rule, 'OK') AS outcome"))
-        outcomes.agg(F.expr("count(*) AS row_count")).write.parquet(f"{self.folder}/counts/batch={batch_id}", "overwrite")
+        accepted, quarantined = (self._read(f"route={route}/batch={batch_id}") for route in ("accepted", "quarantine"))
+        keys = [utc_date("fetched_at").alias("fetch_date"), "kind", F.expr("coalesce(rule, 'OK') AS outcome")]
+        counts = accepted.union(quarantined).groupBy(*keys).agg(F.expr("count(*) AS row_count"))
+        counts.write.parquet(f"{self.folder}/counts/batch={batch_id}", "overwrite")
 
     def result(self) -> DataFrame:
         """The running number of rows per UTC fetch date, kind and outcome, which is a rule or 'OK'."""
@@ -116,7 +117,8 @@ class FailureBursts(Stream):
         with Scratch(self.spark) as scratch:
             now = bursts(slots).withColumns({"date": utc_date("first_at"), "stands": F.lit(True)})
             before = alerts.read().join(codes, "code", "left_semi").withColumn("stood", F.lit(True))
-            changes = scratch.save(now.join(before, self.ALERTS.columns, "full").where("stands IS NULL OR stood IS NULL"))
+            compared = now.join(before, self.ALERTS.columns, "full")
+            changes = scratch.save(compared.where("stands IS NULL OR stood IS NULL"))
             alerts.revise(changes.where("stands"), changes.where("stood"))
 
     def result(self) -> DataFrame:
@@ -127,7 +129,8 @@ def bursts(spans: DataFrame) -> DataFrame:
     """Chain (code, first_at, last_at, failures) rows, each within one slot, into bursts that are worth an alert."""
     in_order = Window.partitionBy("code").orderBy("first_at")
     slots = _slots(spans).withColumn("last_before", F.lag("last_at").over(in_order))
-    numbered = slots.withColumn("burst", F.count_if(F.expr(f"first_at > last_before + INTERVAL {BURST_GAP}")).over(in_order))
+    after_pause = F.expr(f"first_at > last_before + INTERVAL {BURST_GAP}")
+    numbered = slots.withColumn("burst", F.count_if(after_pause).over(in_order))
     return _merged(numbered, "burst").where(F.col("failures") >= MIN_BURST_FAILURES)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,15 +18,15 @@ from pyspark.sql import functions as F
 from fundlake.functions.dates import on_days
 from fundlake.functions.numbers import rounded
 from fundlake.functions.prices import PRICE_PLACES
-from fundlake.operators.amounts import take_feed_amount, with_feed_row
+from fundlake.operators.amounts import with_feed_amount, with_feed_row
 from fundlake.operators.bars import screen_quoted_day, with_calendar_preclose
 from fundlake.operators.calendar import TradeDays, dates_of, trading_days_only
 from fundlake.operators.premium import premium_rate
 from fundlake.operators.quality import accepted, rejected, screen
-from fundlake.operators.standardize import standard_navs, survivors
+from fundlake.operators.standardize import as_batch, standard_navs, without_superseded
 from fundlake.operators.versions import earliest, latest
 from fundlake.operators.worklists import distinct_symbols
-from fundlake.schemas import ETF_DAILY, TableSpec
+from fundlake.schemas import ETF_DAILY, ETF_NAV, TableSpec
 from fundlake.scratch import Scratch
 from fundlake.session import in_parallel
 from fundlake.sources.landing import Landing
@@ -79,21 +80,22 @@ class FundBarStream(TableStream):
                 return
             needed = days.and_previous()
             quoted = quotes.read_days(needed).join(distinct_symbols(delivered), "symbol", "left_semi")
-            bars = with_calendar_preclose(quoted, self._stored(needed), days, prefer_stored=False)
+            bars = with_calendar_preclose(quoted, self._stored(needed, quoted), days, prefer_stored=False)
             feed = amounts_on(self.landing.amount_bars, days)
-            screened = scratch.save(with_feed_row(screen_quoted_day(bars), feed))
+            judged = scratch.save(with_feed_amount(as_batch(screen_quoted_day(bars), ETF_DAILY), feed))
             in_parallel(
                 self.spark,
-                lambda: self.warehouse.bars.revise(survivors(take_feed_amount(screened), ETF_DAILY), rejected(screened)),
-                lambda: self.warehouse.quarantine.record("stream_etf_bars", screened),
+                lambda: self.warehouse.bars.revise(accepted(judged), withdrawn=rejected(judged)),
+                lambda: self.warehouse.quarantine.record("stream_etf_bars", judged),
             )
 
     def result(self) -> DataFrame:
         return self.warehouse.bars.read()
 
-    def _stored(self, days: Collection[date]) -> DataFrame:
+    def _stored(self, days: Collection[date], quoted: DataFrame) -> DataFrame:
         if self._earlier_bars is None:
-            return self.warehouse.bars.read_days(days)
+            # What this stream wrote itself must not stand in for a close that a correction has blanked.
+            return self.warehouse.bars.read_days(days).join(quoted, _KEY, "left_anti")
         return self._earlier_bars.where(on_days("date", days))
 
 
@@ -104,18 +106,18 @@ class NavStream(TableStream):
     NAVS = TableSpec("navs", f"{_DELIVERY}, nav double, acc_nav double")
 
     def source(self) -> DataFrame:
-        return screen(extract_nav_rows(self._feed("nav_pages")))
+        return as_batch(screen(extract_nav_rows(self._feed("nav_pages"))), ETF_NAV)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         navs = self._table(self.NAVS)
         with Scratch(self.spark) as scratch:
-            screened = scratch.save(batch)
-            (delivered, days), _ = in_parallel(
+            judged = scratch.save(without_superseded(batch))
+            days, _ = in_parallel(
                 self.spark,
-                lambda: _keep_latest(navs, standard_navs(accepted(screened)), scratch),
-                lambda: self.warehouse.quarantine.record("nav_pages", screened),
+                lambda: navs.merge(accepted(judged), partial(latest, keys=_KEY)),
+                lambda: self.warehouse.quarantine.record("nav_pages", judged),
             )
-            self.warehouse.navs.upsert(navs.read_days(days).join(delivered, _KEY, "left_semi"))
+            self.warehouse.navs.upsert(navs.read_days(days).join(accepted(judged), _KEY, "left_semi"))
 
     def result(self) -> DataFrame:
         return self.warehouse.navs.read()
@@ -132,7 +134,9 @@ class PremiumStream(TableStream):
 
     def source(self) -> DataFrame:
         bars = decode_first_bars(for_funds(unadjusted(daily_requests(self._feed("kline_payloads")))))
-        closes = accepted(screen(bars.drop("volume"))).withColumns({"half": F.lit("close"), "value": rounded("close", PRICE_PLACES)})
+        # A close counts whatever its bar's volume, so that column is kept from the rules.
+        sound = accepted(screen(bars.drop("volume")))
+        closes = sound.withColumns({"half": F.lit("close"), "value": rounded("close", PRICE_PLACES)})
         rows = accepted(screen(extract_nav_rows(daily_requests(self._feed("nav_pages")))))
         navs = standard_navs(rows).withColumns({"half": F.lit("nav"), "value": F.col("nav")})
         return closes.select(*self.HALVES.columns).unionByName(navs.select(*self.HALVES.columns))
@@ -168,7 +172,8 @@ class AmountRepairStream(TableStream):
             offers = scratch.save(earliest(batch, ["code", "date"], values=["seq", "pos", "amount"]))
             days = dates_of(offers)
             known = patches.read_days(days).selectExpr(*_KEY, "struct(seq, pos, amount) AS patch")
-            bars = self.warehouse.bars.read_days(days).join(known, _KEY, "left").where("amount = 0 OR patch IS NOT NULL")
+            bars = self.warehouse.bars.read_days(days).join(known, _KEY, "left")
+            bars = bars.where("amount = 0 OR patch IS NOT NULL")
             offered = with_feed_row(bars, offers, "inner").withColumn("best", F.least("feed", "patch"))
             outdated = offered.where("NOT (best <=> patch AND best.amount <=> amount)").drop("amount", "feed", "patch")
             patched = scratch.save(outdated.select("*", "best.*").drop("best"))
@@ -183,9 +188,6 @@ class AmountRepairStream(TableStream):
 
 def _keep_latest(table: FactTable, deliveries: DataFrame, scratch: Scratch) -> tuple[DataFrame, Collection[date]]:
     """Let `table` keep the last delivery of each key. Returns the batch's own last deliveries and their dates."""
-
-    def last(rows: DataFrame) -> DataFrame:
-        return latest(rows, table.spec.keys)
-
+    last = partial(latest, keys=table.spec.keys)
     delivered = scratch.save(last(deliveries.select(*table.spec.columns)))
     return delivered, table.merge(delivered, last)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.files import StoragePath
-from fundlake.operators.quality import rejected, rejection_detail
+from fundlake.operators.quality import rejected
 from fundlake.operators.worklists import finished_items
 from fundlake.session import local_frame, parsed_schema
 
@@ -62,18 +62,8 @@ class Quarantine(Journal):
     def of(self, job: str) -> DataFrame:
         return self.read().where(F.col("job") == job)
 
-    def record(self, job: str, screened: DataFrame) -> None:
-        """Add the rejected rows of `screened`, except those that an earlier run recorded."""
-        present = screened.columns
-        entries = rejected(screened).select(
-            "seq",
-            "symbol",
-            "rule",
-            F.expr("pos" if "pos" in present else "0 AS pos"),
-            F.expr("kind" if "kind" in present else "CAST(NULL AS string) AS kind"),
-            F.expr("date_text AS date" if "date_text" in present else "CAST(date AS string) AS date"),
-            rejection_detail(screened).alias("detail"),
-            F.lit(job).alias("job"),
-        )
+    def record(self, job: str, batch: DataFrame) -> None:
+        """Add each `rejection` in `batch`, except those that an earlier run recorded."""
+        entries = rejected(batch).select("rejection.*", F.lit(job).alias("job"))
         with self._turn:
             self.append(entries.join(self.of(job), ["seq", "pos"], "left_anti"))

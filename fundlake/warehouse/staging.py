@@ -42,7 +42,8 @@ class Staging:
 
     def __init__(self, table: Table, path: str, ledger: Ledger) -> None:
         self._table = table
-        self._saved = Journal(table.spark, path, f"batch_name string, batch_rows bigint, seq bigint, {table.spec.schema}")
+        schema = f"batch_name string, batch_rows bigint, seq bigint, {table.spec.schema}"
+        self._saved = Journal(table.spark, path, schema)
         self._ledger = ledger
         self._job = f"replay_{table.name}"
 
@@ -67,8 +68,8 @@ class Staging:
             return Replay()
         with Scratch(self._table.spark) as scratch:
             saved = self._rows()
-            counted = saved.where("NOT applied").groupBy("batch_name")
-            batches = scratch.save(counted.agg(F.expr("count(*) AS size"), F.expr("count(*) >= max(batch_rows) AS whole")))
+            measures = [F.expr("count(*) AS size"), F.expr("count(*) >= max(batch_rows) AS whole")]
+            batches = scratch.save(saved.where("NOT applied").groupBy("batch_name").agg(*measures))
             size, broken = batches.selectExpr("sum(size) FILTER (WHERE whole)", "count_if(NOT whole)").first()
             if not size:
                 return Replay(0, broken)

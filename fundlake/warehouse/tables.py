@@ -91,8 +91,9 @@ class Table(ABC):
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         order = sorted(self.spec.keys, key=lambda key: key == "date")
+        placed = self._conformed(rows).withColumn(self.partition, self._partition_value())
         # Unlike a repartition, a rebalance splits a large month between tasks and files.
-        spread = self._conformed(rows).withColumn(self.partition, self._partition_value()).hint("rebalance", self.partition)
+        spread = placed.hint("rebalance", self.partition)
         writer = spread.sortWithinPartitions(self.partition, *order).write.partitionBy(self.partition)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode)
 
@@ -111,7 +112,8 @@ class Table(ABC):
 
     def _partitions(self) -> set[str]:
         prefix = f"{self.partition}="
-        return {name.removeprefix(prefix) for name in StoragePath(self.spark, self.path).children() if name.startswith(prefix)}
+        names = StoragePath(self.spark, self.path).children()
+        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
 
 
 class FactTable(Table):

@@ -71,7 +71,9 @@ def history(code: str, closes: dict, fq_type: str = "") -> dict:
 
 
 def nav_html(navs: Iterable[tuple], pages: int = 1) -> str:
-    rows = "".join(f"<tr><td>{day}</td><td class='n'>{nav}</td>\n<td>{acc}</td><td>-</td></tr>" for day, nav, acc in navs)
+    rows = "".join(
+        f"<tr><td>{day}</td><td class='n'>{nav}</td>\n<td>{acc}</td><td>-</td></tr>" for day, nav, acc in navs
+    )
     return f'var sheet={{content:"<table>{rows}</table>",pages:{pages}}};'
 
 

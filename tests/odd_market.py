@@ -18,7 +18,9 @@ CLOSURES = ((date(2025, 12, 27), date(2026, 1, 4)), (date(2026, 2, 14), date(202
 MAKE_UP_SATURDAY = date(2026, 2, 28)
 DAILY_FROM = date(2026, 2, 9)
 
-ODD_NUMBERS = (None, "", "--", "NaN", "inf", "1e999", "0", "-1", "1d", "0x1p3", "1,5", "1.2.3", " 4.5\t", "4e0", ".5", "9" * 400)
+ODD_NUMBERS = (
+    None, "", "--", "NaN", "inf", "1e999", "0", "-1", "1d", "0x1p3", "1,5", "1.2.3", " 4.5\t", "4e0", ".5", "9" * 400
+)
 ODD_DATES = (None, "", "n/a", "2026-02-30", "2026/01/05", "0000-01-01", "1970-01-01", "2026-1-5 15:00", "2026-01")
 ODD_DOUBLES = (None, math.nan, math.inf, 0.0, -5.0)
 
@@ -77,13 +79,19 @@ class OddMarket:
         series = []
         for day in days:
             cells = self._cells(code, day, {"qfq": 0.9, "hfq": 1.5 if day < date(2026, 1, 15) else 1.6}.get(fq_type, 1))
-            series.append(self._mostly(cells, (cells[:3], [*cells, {"event": "x"}], [cells[0], 4, 4.1, 4.2, 3.9, 7], None, "x", [])))
+            series.append(
+                self._mostly(
+                    cells, (cells[:3], [*cells, {"event": "x"}], [cells[0], 4, 4.1, 4.2, 3.9, 7], None, "x", [])
+                )
+            )
         own = {"": "day", "qfq": "qfqday", "hfq": "hfqday"}.get(fq_type, "day")
         good = body(code, **{own: series})
         odd = (None, "", " ", "<html>", good[:-1], good[:40], f"{good} junk", f"{good}}}", f"[{good}]", f" {good}\n")
         misshapen = ('{"data":[]}', good.replace('"', "'"), good.replace('"data": {', '"data": {"other": [], '))
         moved = [body(code, **{own: instead, "day": series}) for instead in ([], None, "x")]
-        return self._mostly(good, (*odd, *misshapen, *moved, body(code, day=series), body(code), body("600000", day=series)), 0.3)
+        return self._mostly(
+            good, (*odd, *misshapen, *moved, body(code, day=series), body(code), body("600000", day=series)), 0.3
+        )
 
     def _requests(self) -> list[tuple[tuple[date, date], list[date]]]:
         """Each request's range, with the days that its answer covers. Some daily answers cover other days too."""
@@ -117,7 +125,8 @@ class OddMarket:
         def page(code: str, days: list[date]) -> str | None:
             numbers = ("", "0", "1.2.3", ".", "0.0000001", "9" * 400)
             navs = [
-                (self._mostly(day, ODD_DATES), *(self._mostly(self._nav(code, day), numbers) for _ in range(2))) for day in days
+                (self._mostly(day, ODD_DATES), *(self._mostly(self._nav(code, day), numbers) for _ in range(2)))
+                for day in days
             ]
             html = nav_html(navs, self._mostly(1, (0, 2, 3), 0.3))
             return self._mostly(html, (None, "", "<html>busy</html>", html[: len(html) // 2], html[:-12]), 0.15)
@@ -131,7 +140,9 @@ class OddMarket:
 
     def _amounts(self) -> list[dict]:
         rows = [
-            amount(code, day, self._mostly(self.random.uniform(1, 1e6), ODD_DOUBLES, 0.2), datetime=self._date_text(day))
+            amount(
+                code, day, self._mostly(self.random.uniform(1, 1e6), ODD_DOUBLES, 0.2), datetime=self._date_text(day)
+            )
             for code in (*list(FUNDS)[:-1], *BAD_CODES[:2])
             for day in self.sessions
             for _ in self._deliveries()
@@ -147,7 +158,9 @@ class OddMarket:
             return {
                 **dict(zip(("date", "open", "close", "high", "low", "volume"), self._cells(code, day))),
                 "kind": "index" if code in INDICES else "etf",
-                "symbol": self._mostly(raw, (None, "", f"{raw}.SH", f"{raw}.SZ\t", f"{raw}.XX", f"{raw}\n", *BAD_CODES), 0.1),
+                "symbol": self._mostly(
+                    raw, (None, "", f"{raw}.SH", f"{raw}.SZ\t", f"{raw}.XX", f"{raw}\n", *BAD_CODES), 0.1
+                ),
                 "amount": "0" if day == self.sessions[5] else self._mostly("1234.56789", ODD_NUMBERS, 0.1),
                 "preclose": self._mostly(str(before), ODD_NUMBERS),
                 "pct_chg": self._mostly(f"{change:.6f}", ODD_NUMBERS),
@@ -155,7 +168,9 @@ class OddMarket:
                 "fetched_at": datetime.combine(day, time(self.random.choice((0, 12, 23))), UTC),
             }
 
-        return [row(code, day) for code in (*FUNDS, *INDICES[:2]) for day in self.sessions[1:] for _ in self._deliveries()]
+        return [
+            row(code, day) for code in (*FUNDS, *INDICES[:2]) for day in self.sessions[1:] for _ in self._deliveries()
+        ]
 
     def _factors(self) -> list[dict]:
         return [
@@ -163,7 +178,9 @@ class OddMarket:
                 "symbol": self._mostly(code, (None, f"{code}.{FUNDS[code]}", f"{code}.XX ", *BAD_CODES), 0.3),
                 "date": self._date_text(day),
                 "fore_adjust": self._mostly("0.12345678", ODD_NUMBERS, 0.2),
-                "back_adjust": self._mostly(str(round(self.closes[code][FIRST] / self.closes[code][day], 7)), ODD_NUMBERS, 0.2),
+                "back_adjust": self._mostly(
+                    str(round(self.closes[code][FIRST] / self.closes[code][day], 7)), ODD_NUMBERS, 0.2
+                ),
             }
             for code in list(FUNDS)[1:]
             for day in self.sessions[10::2]
@@ -172,7 +189,9 @@ class OddMarket:
 
     def _listings(self) -> list[dict]:
         codes = [f"{exchange.lower()}.{code}" for code, exchange in FUNDS.items()]
-        dates = (None, "", "2026-1-5", "20260105", "2026-01-20 ", "2026-02-30", "2026-02-02", "2025-12-01", "2030-01-01")
+        dates = (
+            None, "", "2026-1-5", "20260105", "2026-01-20 ", "2026-02-30", "2026-02-02", "2025-12-01", "2030-01-01"
+        )
         return [
             listing(
                 code,
@@ -193,11 +212,17 @@ class OddMarket:
         mappings = [
             ("broad", [entry("510001.SH", ""), entry("510002.SH", None), None, entry("510001.SH", "sh.000300")]),
             ("nothing", None),
-            ("sector", [entry("159001.SZ", "sh.399006"), entry("", "x"), entry(None, "x"), entry("510002.SH", "000300")]),
+            (
+                "sector",
+                [entry("159001.SZ", "sh.399006"), entry("", "x"), entry(None, "x"), entry("510002.SH", "000300")],
+            ),
             ("empty", []),
             ("broad", [entry("160001.SZ", None), entry("588001.sh", "sh.000300"), entry(" 510003.SH", "sz.399006")]),
         ]
-        return [{"category_pos": place, "etf_type": name, "mapping": entries} for place, (name, entries) in enumerate(mappings)]
+        return [
+            {"category_pos": place, "etf_type": name, "mapping": entries}
+            for place, (name, entries) in enumerate(mappings)
+        ]
 
     def _stored_bar(self, symbol: str, day: date) -> dict:
         closes = self.closes[symbol[:6]]
@@ -210,7 +235,9 @@ class OddMarket:
             "limit_down": self._mostly(round(before * 0.9, 3), (close,), 0.2),
         }
         odd = {name: self._mostly(value, ODD_DOUBLES) for name, value in optional.items()}
-        return bar(symbol, day, close, high=close * 1.01, volume=self._mostly(100, (0, 7), 0.3), is_st=day.day == 9, **odd)
+        return bar(
+            symbol, day, close, high=close * 1.01, volume=self._mostly(100, (0, 7), 0.3), is_st=day.day == 9, **odd
+        )
 
     def _stored_keys(self) -> list[tuple[str, date]]:
         """Most sessions until the daily requests begin, a few after that, and a few closed days."""
@@ -220,12 +247,17 @@ class OddMarket:
 
     def _stored_bars(self) -> list[dict]:
         self.stored = [self._stored_bar(*key) for key in self._stored_keys()]
-        idle = [bar("160002.SZ", day, 1.0 + place // 5, volume=place % 3) for place, day in enumerate(self.sessions[:12])]
+        idle = [
+            bar("160002.SZ", day, 1.0 + place // 5, volume=place % 3) for place, day in enumerate(self.sessions[:12])
+        ]
         return self.stored + idle
 
     def _stored_navs(self) -> list[dict]:
         navs = [(symbol, day, self._nav(symbol[:6], day)) for symbol, day in self._stored_keys()]
-        return [{"date": day, "symbol": symbol, "nav": nav, "acc_nav": self._mostly(nav, ODD_DOUBLES)} for symbol, day, nav in navs]
+        return [
+            {"date": day, "symbol": symbol, "nav": nav, "acc_nav": self._mostly(nav, ODD_DOUBLES)}
+            for symbol, day, nav in navs
+        ]
 
     def _staged_bars(self) -> list[dict]:
         changed = [self._stored_bar(*key) for key in self._stored_keys()[:200:4] for _ in self._deliveries()]

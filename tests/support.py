@@ -47,7 +47,9 @@ def stated(folder: str, name: str, **replaced: pa.Table) -> pa.Table:
 
 
 def upserted(table: pa.Table, batch: pa.Table) -> pa.Table:
-    return pa.concat_tables([table.join(batch.select(["date", "symbol"]), ["date", "symbol"], join_type="left anti"), batch])
+    return pa.concat_tables(
+        [table.join(batch.select(["date", "symbol"]), ["date", "symbol"], join_type="left anti"), batch]
+    )
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
@@ -72,7 +74,9 @@ def block(path: str) -> Path:
 
 
 def _types(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [
+        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema
+    ]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

@@ -29,7 +29,9 @@ def fail(*_):
 def test_an_interrupted_backfill_resumes_to_the_same_tables(spark, warehouse, feeds, tmp_path, monkeypatch):
     closes = {MON: 4.0, TUE: 4.1}
     feeds.land("listings", listing("sh.510001"), listing("sh.510002"))
-    feeds.land("kline_payloads", *(history(A, closes, fq_type) for fq_type in ("", "qfq", "hfq")), answer(B, YEAR, None))
+    feeds.land(
+        "kline_payloads", *(history(A, closes, fq_type) for fq_type in ("", "qfq", "hfq")), answer(B, YEAR, None)
+    )
     feeds.land("kline_payloads", history("sh.000300", {**closes, "1970-01-01": 1}))
     feeds.land("nav_pages", nav_page(A, YEAR, closes))
     uninterrupted = Warehouse(spark, str(tmp_path / "uninterrupted"))
@@ -105,7 +107,9 @@ def test_a_tabular_load_fails_if_cleaning_leaves_nothing(warehouse, feeds):
 
 
 def test_loading_factors_twice_changes_nothing(warehouse, feeds):
-    feeds.land("tabular_factors", {"symbol": A, "date": str(MON), "back_adjust": "2"}, {"symbol": "x", "date": str(MON)})
+    feeds.land(
+        "tabular_factors", {"symbol": A, "date": str(MON), "back_adjust": "2"}, {"symbol": "x", "date": str(MON)}
+    )
     for _ in range(2):
         tabular.load_factor_table(warehouse, typed_rows(feeds.landing.tabular_factors))
         assert rows(warehouse.factors.read()) == [(MON, "510001.SH", None, 2.0)]

@@ -18,7 +18,9 @@ def test_a_warehouse_from_setup_to_export(warehouse, feeds, tmp_path, capsys):
     feeds.land("kline_payloads", history("510001", {MON: 4.0}), quote("510001", TUE, 4.1))
     feeds.land("amount_bars", amount("510001", MON, 400.0))
     (tmp_path / "files").mkdir()
-    (tmp_path / "files" / "bars.csv").write_text(f"symbol,日期,开盘,最高,最低,收盘\n510001,{WED},4,4,4,4\n510001,x,4,4,4,4", "utf-8")
+    (tmp_path / "files" / "bars.csv").write_text(
+        f"symbol,日期,开盘,最高,最低,收盘\n510001,{WED},4,4,4,4\n510001,x,4,4,4,4", "utf-8"
+    )
     store, landing = ["--warehouse", warehouse.root], ["--landing", feeds.folder]
 
     assert main(["init", *store, "--snapshot", feeds.folder]) == 0

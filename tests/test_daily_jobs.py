@@ -48,7 +48,9 @@ def test_fund_bars_are_reported_quarantined_and_not_written_twice(stocked, feeds
     again = daily.load_fund_bars(stocked, feeds.landing, [TUE])
     assert again.funds == FundTally(funds=3, finished=1, loaded=0, failed=2, failed_codes=[B, C])
     assert data_files(stocked.bars.path) == before
-    assert rows(stocked.quarantine.read(), "symbol", "date", "rule") == [("510001.SH", str(WED), "C1"), ("510002.SH", str(TUE), "C5")]
+    assert rows(stocked.quarantine.read(), "symbol", "date", "rule") == [
+        ("510001.SH", str(WED), "C1"), ("510002.SH", str(TUE), "C5")
+    ]
 
 
 def test_losing_every_bar_to_the_price_limit_alone_is_no_failure(stocked, feeds):
@@ -73,7 +75,9 @@ def test_the_evening_update_isolates_a_failed_write_and_recovers_it_next_time(st
         patch.setattr(stocked.index_bars, "upsert", fail)
         first = run_daily_update(stocked, feeds.landing, SAT)
     assert (first.trade_date, first.success) == (FRI, False)
-    assert [(report.success, report.record_count) for report in first.reports] == [(True, 1), (False, 0), *[(True, 1)] * 4]
+    assert [(report.success, report.record_count) for report in first.reports] == [
+        (True, 1), (False, 0), *[(True, 1)] * 4
+    ]
     after_first = contents(stocked)
     assert after_first["etf_premium"] == [(FRI, "510001.SH", 4.04, 4.0, 1.0)]
     assert after_first["adjust_factor"] == [(FRI, "510001.SH", 1.0, 2.0)]
@@ -94,7 +98,9 @@ def test_the_update_stops_if_the_tables_cannot_be_created(warehouse, feeds, monk
 
 
 def test_an_empty_warehouse_can_start_from_the_listings(warehouse, feeds):
-    feeds.land("kline_payloads", quote(A, FRI, 4), quote(B, FRI, 4), quote("sh.000300", FRI, 0), quote("sh.000905", FRI, 1))
+    feeds.land(
+        "kline_payloads", quote(A, FRI, 4), quote(B, FRI, 4), quote("sh.000300", FRI, 0), quote("sh.000905", FRI, 1)
+    )
     feeds.land("listings", listing("sh.510001"))
     scope = Scope(fund_prefixes=["15"], tracked_indices=["sh.000300"], start_from_listings=True)
     outcome = run_daily_update(warehouse, feeds.landing, FRI, scope=scope)

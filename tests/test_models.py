@@ -45,7 +45,12 @@ def changes() -> pd.DataFrame:
 
 def as_bars(spark, changes: pd.DataFrame):
     records = [
-        bar(symbol, day, pct_chg=None if np.isnan(change) else change, volume=200 if symbol in ("copy3", "copy5") else 100)
+        bar(
+            symbol,
+            day,
+            pct_chg=None if np.isnan(change) else change,
+            volume=200 if symbol in ("copy3", "copy5") else 100,
+        )
         for symbol, series in changes.items()
         for day, change in series.items()
     ]
@@ -80,7 +85,10 @@ def expected_peers(changes: pd.DataFrame) -> list[tuple]:
     pairs, expected = all_correlations(changes), []
     for symbol in sorted(changes):
         ranked = sorted((-value, peer, days) for (own, peer), (value, days) in pairs.items() if own == symbol)
-        expected += [(symbol, place, peer, pytest.approx(-value), days) for place, (value, peer, days) in enumerate(ranked[:5], 1)]
+        expected += [
+            (symbol, place, peer, pytest.approx(-value), days)
+            for place, (value, peer, days) in enumerate(ranked[:5], 1)
+        ]
     return expected
 
 
@@ -113,7 +121,9 @@ def test_the_inferred_index_is_the_best_correlated_one(spark, odd_market):
     expected = []
     for symbol, fund in navs.groupby("symbol"):
         shared = {index: fund.merge(bars, on="date").sort_values("date") for index, bars in closes.groupby("symbol")}
-        found = {index: correlation(both.acc_nav.pct_change(), both.close.pct_change()) for index, both in shared.items()}
+        found = {
+            index: correlation(both.acc_nav.pct_change(), both.close.pct_change()) for index, both in shared.items()
+        }
         for value, index, days in sorted((-pair[0], index, pair[1]) for index, pair in found.items() if pair)[:1]:
             expected.append((symbol, index, pytest.approx(-value), days))
     assert rows(queries.infer_tracking_index(spark, odd_market)) == expected != []
@@ -125,7 +135,9 @@ def test_equal_indices_tie_to_the_smaller_symbol_and_flat_ones_never_match(spark
     indices = {"c": levels, "b": levels, "a": np.ones(41)}
     navs = [{"symbol": name, "date": day, "acc_nav": level} for name in funds for day, level in zip(DAYS, funds[name])]
     closes = [bar(name, day, level) for name in indices for day, level in zip(DAYS, indices[name])]
-    found = best_matching_index(table_rows(spark, ETF_NAV, *navs), table_rows(spark, INDEX_DAILY, *closes), block_size=1)
+    found = best_matching_index(
+        table_rows(spark, ETF_NAV, *navs), table_rows(spark, INDEX_DAILY, *closes), block_size=1
+    )
     assert rows(found) == [("follows", "b", 1.0, 40)]
 
 
@@ -156,7 +168,9 @@ def test_categories_beat_naming_the_commonest(spark, data_root, scale):
     landing = Landing(spark, str(data_root / scale))
     suggestions = suggest_categories(landing.stored_bars, landing.stored_nav, landing.classification)
     funds = suggestions.rows.toPandas().sort_values("symbol")
-    labelled, train, test = funds.dropna(subset="known_type"), funds.query("role == 'train'"), funds.query("role == 'test'")
+    labelled, train, test = funds.dropna(
+        subset="known_type"
+    ), funds.query("role == 'train'"), funds.query("role == 'test'")
 
     assert len(funds) == (stored_changes(landing.folder).count() >= 40).sum()
     assert list(test.symbol) == list(labelled.symbol[4::5])
@@ -179,7 +193,9 @@ def test_with_fewer_than_two_categories_there_is_nothing_to_learn(spark, changes
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_segments_are_tight_and_each_fund_is_in_the_nearest(spark, data_root, scale):
     funds = queries.cluster_funds(spark, str(data_root / scale)).toPandas().set_index("symbol").sort_index()
-    bars = stated(str(data_root / scale), "snapshot_bars").to_pandas().eval("value = volume * close\nidle = volume == 0")
+    bars = stated(str(data_root / scale), "snapshot_bars").to_pandas().eval(
+        "value = volume * close\nidle = volume == 0"
+    )
     own = bars.groupby("symbol").filter(lambda fund: fund.pct_chg.count() >= 40).groupby("symbol")
     features = funds[list(FEATURES)]
     assert np.allclose(features, pd.concat([own.pct_chg.std(), np.log1p(own.value.mean()), own.idle.mean()], axis=1))
@@ -200,7 +216,9 @@ def test_few_distinct_funds_give_fewer_segments(spark, changes):
 
 def test_imputation_beats_volume_times_close_on_held_out_bars(spark, sample):
     bars = stated(sample, "snapshot_bars").to_pandas().query("volume > 0")
-    found = queries.impute_missing_amounts(spark, sample).toPandas().merge(bars, on=["date", "symbol"], suffixes=("", "_stored"))
+    found = queries.impute_missing_amounts(spark, sample).toPandas().merge(
+        bars, on=["date", "symbol"], suffixes=("", "_stored")
+    )
     test, imputed = found.query("role == 'test'"), found.query("role == 'impute'")
     assert len(test) == ((bars.amount > 0) & (pd.to_datetime(bars.date).dt.day % 5 == 0)).sum()
     assert len(imputed) == (bars.amount.fillna(0) == 0).sum() == imputed.amount.isna().sum()
@@ -263,14 +281,18 @@ def test_spike_tolerant_cleaning_equals_a_walk_through_each_series(spark, odd_ma
     for code, series in bars[bars.date >= date(2016, 1, 1)].sort_values("date").groupby("code"):
         limit, anchor, before = 20.5 if code[:2] in ("15", "58") else 10.5, None, None
         for day, close in zip(series.date, series.close):
-            fine = anchor is None or any(abs(np.round((close / other - 1) * 100, 4)) <= limit for other in (anchor, before))
+            fine = anchor is None or any(
+                abs(np.round((close / other - 1) * 100, 4)) <= limit for other in (anchor, before)
+            )
             expected.append((code, day, close, anchor, fine))
             anchor, before = close if fine else anchor, close
     assert rows(spike_tolerant_cleaning(spark, odd_market)) == expected
 
 
 def test_premium_quantiles_are_within_their_rank_error(spark, sample):
-    rates = stated(sample, "stored_premiums").to_pandas().merge(stated(sample, "flatten_classification").to_pandas(), how="left")
+    rates = stated(sample, "stored_premiums").to_pandas().merge(
+        stated(sample, "flatten_classification").to_pandas(), how="left"
+    )
     groups = rates.groupby([rates.etf_type.fillna(UNCLASSIFIED), pd.to_datetime(rates.date).dt.year]).premium_rate
     found = rows(premium_quantiles(spark, sample))
     assert [row[:3] for row in found] == [(*key, len(group)) for key, group in groups]

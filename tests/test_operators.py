@@ -31,7 +31,9 @@ def test_a_whole_row_wins_nulls_included(spark):
 
 
 def test_history_links_bars_before_cleaning_them(feeds):
-    feeds.land("kline_payloads", history("510300", {"x": 1, MON: 4.0, TUE: 4.1, WED: 4.05, THU: 2.03, FRI: 2.04, "y": 1}))
+    feeds.land(
+        "kline_payloads", history("510300", {"x": 1, MON: 4.0, TUE: 4.1, WED: 4.05, THU: 2.03, FRI: 2.04, "y": 1})
+    )
     screened = bars.screen_quoted_history(decode_bars(for_funds(feeds.landing.quotes)))
     assert rows(screened, "date", "preclose", "pct_chg", "rule") == [
         (MON, None, None, None),
@@ -45,7 +47,11 @@ def test_history_links_bars_before_cleaning_them(feeds):
 
 
 def test_the_daily_previous_close_never_reaches_past_the_previous_trading_day(spark, feeds):
-    quoted = local_frame(spark, [("a", MON, 1, 1.0), ("a", TUE, 2, 2.0), ("a", THU, 3, 4.0)], "symbol string, date date, seq int, close double")
+    quoted = local_frame(
+        spark,
+        [("a", MON, 1, 1.0), ("a", TUE, 2, 2.0), ("a", THU, 3, 4.0)],
+        "symbol string, date date, seq int, close double",
+    )
     stored = table_rows(spark, ETF_DAILY, bar("a", MON, 1.5))
     days = TradeDays.among([TUE, THU], feeds.landing.calendar)
     assert rows(bars.with_calendar_preclose(quoted, stored, days), "date", "preclose") == [(TUE, 1.5), (THU, None)]
@@ -53,7 +59,11 @@ def test_the_daily_previous_close_never_reaches_past_the_previous_trading_day(sp
 
 
 def test_daily_and_history_factors_treat_a_missing_series_differently(spark):
-    closes = {"all": {"": 3.0, "qfq": 2.9, "hfq": 4.0}, "no qfq": {"": 4.0, "hfq": 5.0}, "zero": {"": 0.0, "qfq": 1.0, "hfq": 1.0}}
+    closes = {
+        "all": {"": 3.0, "qfq": 2.9, "hfq": 4.0},
+        "no qfq": {"": 4.0, "hfq": 5.0},
+        "zero": {"": 0.0, "qfq": 1.0, "hfq": 1.0},
+    }
     records = [(symbol, MON, 1, 0, *close) for symbol, series in closes.items() for close in series.items()]
     frame = local_frame(spark, records, "symbol string, date date, seq int, pos int, fq_type string, close double")
     assert rows(factors.history_factors(frame)) == [(MON, "all", 0.966667, 1.333333)]
@@ -62,16 +72,26 @@ def test_daily_and_history_factors_treat_a_missing_series_differently(spark):
 
 def test_premiums_keep_exactly_fifty_points(spark):
     pairs = [(4.04, 4.0), (3.96, 4.0), (1.5, 1.0), (0.5, 1.0), (1.501, 1.0), (1.0, 0.0), (None, 1.0), (-1.0, -1.0)]
-    frame = local_frame(spark, [(MON, str(n), *pair) for n, pair in enumerate(pairs)], "date date, symbol string, close double, nav double")
-    assert rows(premiums(frame, frame), "symbol", "premium_rate") == [("0", 1.0), ("1", -1.0), ("2", 50.0), ("3", -50.0)]
+    frame = local_frame(
+        spark,
+        [(MON, str(n), *pair) for n, pair in enumerate(pairs)],
+        "date date, symbol string, close double, nav double",
+    )
+    assert rows(premiums(frame, frame), "symbol", "premium_rate") == [
+        ("0", 1.0), ("1", -1.0), ("2", 50.0), ("3", -50.0)
+    ]
 
 
 def test_repair_fills_only_zeros_while_enrichment_overwrites(spark):
     cases = {"1": (0.0, 9.0), "2": (7.0, 9.0), "3": (0.0, -1.0), "4": (None, 9.0), "5": (0.0, None)}
-    stored = table_rows(spark, ETF_DAILY, bar("6.SH", MON), *(bar(f"{code}.SH", MON, amount=own) for code, (own, _) in cases.items()))
-    feed = local_frame(spark, [(code, MON, offered) for code, (_, offered) in cases.items()], "code string, date date, amount double")
+    stored = table_rows(
+        spark, ETF_DAILY, bar("6.SH", MON), *(bar(f"{code}.SH", MON, amount=own) for code, (own, _) in cases.items())
+    )
+    feed = local_frame(
+        spark, [(code, MON, offered) for code, (_, offered) in cases.items()], "code string, date date, amount double"
+    )
     assert rows(amounts.repaired_bars(stored, feed), "symbol", "amount") == [("1.SH", 9.0)]
-    enriched = rows(amounts.take_feed_amount(amounts.with_feed_row(stored, feed)), "symbol", "amount")
+    enriched = rows(amounts.with_feed_amount(stored, feed), "symbol", "amount")
     assert [amount for _, amount in enriched] == [9.0, 9.0, -1.0, 9.0, None, 0.0]
 
 
@@ -102,12 +122,16 @@ def test_trade_days_know_their_previous_day(spark):
 def test_asof_join_against_brute_force(spark):
     chance = random.Random(0)
     keys = [(key, MON + timedelta(days=offset)) for key in "abc" for offset in range(40)]
-    probes, marks = chance.sample(keys, 70), [(*key, chance.choice([None, 1, 2, 3])) for key in chance.sample(keys[:80], 15)]
+    probes, marks = chance.sample(keys, 70), [
+        (*key, chance.choice([None, 1, 2, 3])) for key in chance.sample(keys[:80], 15)
+    ]
 
     def in_force(key, day):
         return max(((when, value) for own, when, value in marks if own == key and when <= day), default=(None, None))[1]
 
-    joined = asof_join(local_frame(spark, probes, "k string, date date"), local_frame(spark, marks, "k string, date date, v int"), "k")
+    joined = asof_join(
+        local_frame(spark, probes, "k string, date date"), local_frame(spark, marks, "k string, date date, v int"), "k"
+    )
     assert rows(joined) == [(*probe, in_force(*probe)) for probe in sorted(probes)]
 
 

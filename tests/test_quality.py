@@ -5,8 +5,8 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from fundlake.operators.quality import rejected, rejection_detail, screen, screen_fund_bars, summarize
-from fundlake.operators.standardize import latest_survivors, survivors
+from fundlake.operators.quality import rejected, rejection, screen, screen_fund_bars, summarize
+from fundlake.operators.standardize import as_batch, survivors, without_superseded
 from fundlake.schemas import ADJUST_FACTOR, ETF_DAILY, INDEX_DAILY
 from fundlake.session import local_frame
 from fundlake.sources.tabular import typed_rows
@@ -65,6 +65,10 @@ def delivered(spark, *changes: dict):
     return typed_rows(local_frame(spark, records, f"seq bigint, {schema}"))
 
 
+def stored_form(screened, table):
+    return survivors(without_superseded(as_batch(screened, table)), table)
+
+
 def test_each_row_is_charged_to_the_first_rule_that_it_breaks(spark):
     screened = screen_fund_bars(delivered(spark, *(change for change, _ in CASES)))
     assert rows(screened, "seq", "rule") == [(seq, rule) for seq, (_, rule) in enumerate(CASES)]
@@ -91,7 +95,7 @@ def test_rules_whose_columns_are_absent_do_not_apply(spark):
 
 def test_the_detail_shows_what_the_rule_read(spark):
     screened = screen_fund_bars(delivered(spark, {"high": 3.98}, {"date": "n/a"}, {}))
-    details = rejected(screened).select("seq", rejection_detail(screened).alias("detail"))
+    details = rejected(screened).select("seq", rejection(screened)["detail"])
     assert rows(details) == [(0, "high=3.98, low=3.99"), (1, "date=null, date_text=n/a")]
 
 
@@ -107,16 +111,20 @@ def test_warnings(spark):
 
 def test_stored_form_of_a_fund_bar(spark):
     screened = screen_fund_bars(delivered(spark, {"open": 4.00004, "volume": None, "amount": 1.23456}))
-    assert rows(survivors(screened, ETF_DAILY)) == [
+    assert rows(stored_form(screened, ETF_DAILY)) == [
         (MON, "510300.SH", 4.0, 4.05, 3.99, 4.04, 0, 1.23456, 4.0, 1.0, False, 4.4, 3.6)
     ]
 
 
 def test_a_rejected_correction_leaves_the_earlier_row_standing(spark):
-    bars = delivered(spark, {"symbol": "000300"}, {"symbol": "000300.SH", "volume": None}, {"symbol": "000300", "low": 0.0})
-    assert rows(latest_survivors(screen(bars), INDEX_DAILY), "symbol", "volume") == [("000300.SH", None)]
+    bars = delivered(
+        spark, {"symbol": "000300"}, {"symbol": "000300.SH", "volume": None}, {"symbol": "000300", "low": 0.0}
+    )
+    assert rows(stored_form(screen(bars), INDEX_DAILY), "symbol", "volume") == [("000300.SH", None)]
 
 
 def test_factors_with_vendor_headers_take_the_trade_date_and_keep_junk_as_null(spark):
-    feed = local_frame(spark, [(1, "159915", "0.96666666", "x")], "seq int, symbol string, foreAdjustFactor string, `后复权因子` string")
-    assert rows(survivors(screen(typed_rows(feed, MON)), ADJUST_FACTOR)) == [(MON, "159915.SZ", 0.966667, None)]
+    feed = local_frame(
+        spark, [(1, "159915", "0.96666666", "x")], "seq int, symbol string, foreAdjustFactor string, `后复权因子` string"
+    )
+    assert rows(stored_form(screen(typed_rows(feed, MON)), ADJUST_FACTOR)) == [(MON, "159915.SZ", 0.966667, None)]

@@ -50,10 +50,15 @@ def test_a_misshapen_part_costs_only_itself(feeds):
 
 
 @pytest.mark.parametrize(
-    ("fallback", "closes"), [(Fallback.NEVER, [1]), (Fallback.IF_ABSENT, [1, 2]), (Fallback.IF_ABSENT_OR_EMPTY, [1, 2, 3])]
+    ("fallback", "closes"),
+    [(Fallback.NEVER, [1]), (Fallback.IF_ABSENT, [1, 2]), (Fallback.IF_ABSENT_OR_EMPTY, [1, 2, 3])],
 )
 def test_adjusted_requests_fall_back_on_the_plain_list(feeds, fallback, closes):
-    entries = [{"qfqday": [cells(MON, 1)], "day": [cells(MON, 9)]}, {"day": [cells(MON, 2)]}, {"qfqday": [], "day": [cells(MON, 3)]}]
+    entries = [
+        {"qfqday": [cells(MON, 1)], "day": [cells(MON, 9)]},
+        {"day": [cells(MON, 2)]},
+        {"qfqday": [], "day": [cells(MON, 3)]},
+    ]
     feeds.land("kline_payloads", *(answer("159915", MON, body("159915", **entry), fq_type="qfq") for entry in entries))
     assert rows(decode_bars(feeds.landing.quotes, fallback), "close") == [(close,) for close in closes]
 
@@ -140,7 +145,9 @@ def test_classification_from_yaml(spark, tmp_path):
         "no list": {"mapping": 3},
         "sector": {"mapping": [{"code": "159915.SZ"}, {"code": "510300.SH", "tracking_index": "sz.399006"}]},
     }
-    (tmp_path / "classification.yaml").write_text(yaml.safe_dump(document, sort_keys=False, allow_unicode=True), "utf-8")
+    (tmp_path / "classification.yaml").write_text(
+        yaml.safe_dump(document, sort_keys=False, allow_unicode=True), "utf-8"
+    )
     assert rows(flatten(Landing(spark, str(tmp_path)).classification)) == [
         ("159915.SZ", "sector", "", None, 1, 1),
         ("510300.SH", "sector", "sz.399006", "399006.SZ", 2, 2),
@@ -149,4 +156,6 @@ def test_classification_from_yaml(spark, tmp_path):
 
 def test_without_a_classification_every_fund_is_unclassified(spark, tmp_path):
     funds = local_frame(spark, [("510300.SH",)], "symbol string")
-    assert rows(with_category(funds, Landing(spark, str(tmp_path)).classification)) == [("510300.SH", UNCLASSIFIED, "", None)]
+    assert rows(with_category(funds, Landing(spark, str(tmp_path)).classification)) == [
+        ("510300.SH", UNCLASSIFIED, "", None)
+    ]

@@ -32,7 +32,9 @@ CASES = {
 }
 
 
-def run_with_a_crash(spark, source: str, folder, kind: type[Stream], streamed: list[str], snapshot: list[str]) -> Stream:
+def run_with_a_crash(
+    spark, source: str, folder, kind: type[Stream], streamed: list[str], snapshot: list[str]
+) -> Stream:
     """Land the feeds in three random thirds. The second batch does its writes, fails, and is repeated."""
     feeds, warehouse = Feeds(spark, folder / "landing"), Warehouse(spark, str(folder / "warehouse"))
     tables = {name: pq.read_table(f"{source}/{name}.parquet") for name in LANDED}
@@ -78,7 +80,9 @@ def test_shuffled_batches_and_a_crash_give_the_result_that_the_sql_states(finish
 def test_each_row_lies_in_exactly_one_of_the_gates_folders(finished, odd_market):
     gate, screened = finished["stream_quality_gate"].result(), stated(odd_market, "screened_tabular_rows").to_pylist()
     assert rows(gate.accepted(), "seq", "rule") == sorted((row["seq"], None) for row in screened if not row["rule"])
-    assert rows(gate.quarantined(), "seq", "rule") == sorted((row["seq"], row["rule"]) for row in screened if row["rule"])
+    assert rows(gate.quarantined(), "seq", "rule") == sorted(
+        (row["seq"], row["rule"]) for row in screened if row["rule"]
+    )
 
 
 def test_patches_reach_the_bar_table_and_change_nothing_else(finished):
@@ -97,12 +101,14 @@ def test_a_restart_without_new_files_does_nothing(finished):
     assert 0 < len(quarantined) == len(set(quarantined))
 
 
-def test_a_late_correction_withdraws_the_next_days_bar(warehouse, feeds):
+def test_late_corrections_withdraw_and_restore_the_next_days_bar(warehouse, feeds):
     stream = FundBarStream(warehouse, feeds.landing)
     feeds.land("kline_payloads", quote("510001", MON, 4.0), quote("510001", TUE, 4.1))
     assert rows(stream.catch_up(), "date", "close", "preclose") == [(MON, 4.0, None), (TUE, 4.1, 4.0)]
     feeds.land("kline_payloads", quote("510001", MON, 2.0))
     assert rows(stream.catch_up(), "date", "close", "preclose") == [(MON, 2.0, None)]
+    feeds.land("kline_payloads", quote("510001", MON, "--"))
+    assert rows(stream.catch_up(), "date", "close", "preclose") == [(TUE, 4.1, None)]
 
 
 def test_a_premium_waits_for_both_halves_and_can_be_withdrawn(warehouse, feeds):

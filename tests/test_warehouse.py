@@ -73,7 +73,9 @@ def test_a_new_day_is_appended_and_can_be_compacted_later(warehouse, bars):
 def test_files_are_sorted_by_symbol_and_date(warehouse, bars):
     warehouse.bars.upsert(bars(bar("b", MON), bar("a", TUE), bar("a", MON)))
     (file,) = Path(warehouse.bars.path).rglob("*.parquet")
-    assert [(row["symbol"], row["date"]) for row in pq.read_table(file).to_pylist()] == [("a", MON), ("a", TUE), ("b", MON)]
+    assert [(row["symbol"], row["date"]) for row in pq.read_table(file).to_pylist()] == [
+        ("a", MON), ("a", TUE), ("b", MON)
+    ]
 
 
 def test_empty_keyless_and_failing_batches_change_nothing(warehouse, bars):
@@ -102,7 +104,9 @@ def test_ranges_are_half_open_and_open_only_their_months(warehouse, bars):
 
 
 def test_the_dimension_keeps_symbols_that_a_batch_lacks(spark, warehouse):
-    warehouse.metadata.upsert(table_rows(spark, ETF_METADATA, {"symbol": "a", "name": "old"}, {"symbol": "b", "name": "old"}))
+    warehouse.metadata.upsert(
+        table_rows(spark, ETF_METADATA, {"symbol": "a", "name": "old"}, {"symbol": "b", "name": "old"})
+    )
     warehouse.metadata.upsert(table_rows(spark, ETF_METADATA, {"symbol": "b", "name": "new"}))
     assert rows(warehouse.metadata.read(), "symbol", "name") == [("a", "old"), ("b", "new")]
 
@@ -209,6 +213,8 @@ def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark):
 
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)) == "hdfs:///shared"
+    assert shared_folder(
+        SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
+    ) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
