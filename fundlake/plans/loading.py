@@ -31,13 +31,9 @@ def load_batch(warehouse: Warehouse, table: Table, job: str, batch: DataFrame) -
     counts, the quarantine and the table all describe the same rows.
     """
     batch = materialize(batch)
-    rows = survivors(batch, table.spec)
-
-    def review() -> Quality:
-        quality = Quality.of(batch)
-        if quality.drop_count:
-            warehouse.quarantine.record(job, batch)
-        return quality
-
-    written, quality = in_parallel(warehouse.spark, lambda: warehouse.store(table, rows), review)
-    return JobReport(table.name, written, rows, quality)
+    rows, quality = survivors(batch, table.spec), Quality.of(batch)
+    writes = [lambda: warehouse.store(table, rows, quality.passed)]
+    if quality.drop_count:
+        writes.append(lambda: warehouse.quarantine.record(job, batch))
+    in_parallel(warehouse.spark, *writes)
+    return JobReport(table.name, quality.passed, rows, quality)

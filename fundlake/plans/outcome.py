@@ -27,7 +27,7 @@ class Quality:
     `lost_days` had rows and lost them all before the limit check.
     """
 
-    input_count: int = 0
+    passed: Written = field(default_factory=Counter)
     drops: Mapping[str, int] = field(default_factory=dict)
     warnings: Mapping[str, int] = field(default_factory=dict)
     lost_days: Sequence[date] = ()
@@ -40,7 +40,7 @@ class Quality:
             return sum(day[column] for day in days)
 
         return cls(
-            input_count=total("input_count"),
+            passed=Counter({day.date: day.pass_count for day in days if day.pass_count}),
             drops={rule: total(rule.lower()) for rule in RULES},
             warnings={warning: total(warning.lower()) for warning in WARNINGS},
             lost_days=sorted(day.date for day in days if day.date and day.pass_count + day.v1 == 0),
@@ -53,7 +53,7 @@ class Quality:
     @property
     def clean_count(self) -> int:
         """The rows that reached the limit check, whether or not they passed it."""
-        return self.input_count - self.drop_count + self.drops.get("V1", 0)
+        return self.passed.total() + self.drops.get("V1", 0)
 
 
 @dataclass(frozen=True)

@@ -107,5 +107,5 @@ def screened_premiums(warehouse: Warehouse, bars: DataFrame, nav_pages: DataFram
 def _load_bars(warehouse: Warehouse, table: Table, job: str, screened: DataFrame) -> JobReport:
     report = load_batch(warehouse, table, job, without_superseded(as_batch(screened, table.spec)))
     if not report.quality.clean_count:
-        raise NothingSurvived(f"None of the {report.quality.input_count} rows passed cleaning. {report}")
+        raise NothingSurvived(f"No row passed cleaning. {report}")
     return reported(report)

@@ -66,11 +66,9 @@ class Export:
 
     def refresh(self, table: Table, symbols: DataFrame) -> ExportResult:
         """Rewrite only the files that hold `symbols`."""
-        key = _file_key(table)
-        stale = table.read().join(symbols.select(key.alias("stale")), key == F.col("stale"), "left_semi")
-        writer = one_file_per_key(stale, key).option("partitionOverwriteMode", "dynamic")
-        write = partial(writer.parquet, self._folder_of(table), "overwrite")
-        result, _ = in_parallel(self._spark, partial(_measure, table, table.read()), write)
+        rows, key = table.read(), _file_key(table)
+        stale = rows.join(symbols.select(key.alias("stale")), key == F.col("stale"), "left_semi")
+        result = self._write(table, stale, "dynamic", rows)
         self._update_manifest([result])
         return result
 
@@ -86,14 +84,18 @@ class Export:
         try:
             self._refuse_foreign_files(table)
             rows = table.read()
-            writer = one_file_per_key(rows, _file_key(table)).option("partitionOverwriteMode", "static")
-            write = partial(writer.parquet, self._folder_of(table), "overwrite")
-            result, _ = in_parallel(self._spark, partial(_measure, table, rows), write)
-            return result
+            return self._write(table, rows, "static", rows)
         except Exception as error:
             log.exception("The export of %s failed.", table.name)
             return ExportResult(table.name, error=str(error))
 
+    def _write(self, table: Table, rows: DataFrame, overwrite_mode: str, whole: DataFrame) -> ExportResult:
+        """Write `rows`, and describe the export afterwards, when it holds `whole`."""
+        folder = self._folder_of(table)
+        writer = one_file_per_key(rows, _file_key(table)).option("partitionOverwriteMode", overwrite_mode)
+        records, _ = in_parallel(self._spark, whole.count, partial(writer.parquet, folder, "overwrite"))
+        return ExportResult(table.name, records, StoragePath(self._spark, folder).count_children("file_key=*"))
+
     def _refuse_foreign_files(self, table: Table) -> None:
         """A mistyped folder must not cost anyone their data, so only an earlier export is replaced."""
         folder = StoragePath(self._spark, self._folder_of(table))
@@ -122,8 +124,3 @@ class Export:
 def _file_key(table: Table) -> Column:
     """The dimension has one row per fund and goes into a single file."""
     return F.lit(table.name) if isinstance(table, Dimension) else file_key("symbol")
-
-
-def _measure(table: Table, rows: DataFrame) -> ExportResult:
-    records, files = rows.agg(F.count("*"), F.count_distinct(_file_key(table))).first()
-    return ExportResult(table.name, records, files)

@@ -70,10 +70,10 @@ class Warehouse:
     def staging(self, table: Table) -> Staging:
         return self._staging[table]
 
-    def store(self, table: Table, rows: DataFrame) -> Written:
+    def store(self, table: Table, rows: DataFrame, counted: Written | None = None) -> Written:
         """Upsert `rows`. If that fails they are staged, and `WriteFailed` is raised."""
         try:
-            return table.upsert(rows)
+            return table.upsert(rows, counted)
         except Exception as error:
             batch = self.staging(table).save(rows.select(*table.spec.columns))
             raise WriteFailed(f"Could not write {table.name}; its rows are staged as {batch}: {error}") from error

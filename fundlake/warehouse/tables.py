@@ -72,16 +72,20 @@ class Table(ABC):
         self._write(rows, "overwrite")
 
     @abstractmethod
-    def upsert(self, rows: DataFrame) -> Written:
-        """Replace whole rows by key and insert new keys. `rows` has each key once and is read more than once."""
+    def upsert(self, rows: DataFrame, counted: Written | None = None) -> Written:
+        """Replace whole rows by key and insert new keys. `rows` has each key once and is read more than once.
+
+        A caller that has checked the keys and `counted` the rows per date already saves one of those reads.
+        """
 
     @abstractmethod
     def _partition_value(self) -> Column:
         """The partition to which a row belongs."""
 
-    def _count(self, rows: DataFrame, day: Column) -> Written:
+    def _count(self, rows: DataFrame) -> Written:
+        dated = F.col("date") if "date" in self.spec.keys else F.lit(None).cast("date")
         keyless = " OR ".join(f"{key} IS NULL" for key in self.spec.keys)
-        counts = rows.groupBy(day).agg(F.count("*"), F.expr(f"bool_or({keyless})")).collect()
+        counts = rows.groupBy(dated).agg(F.count("*"), F.expr(f"bool_or({keyless})")).collect()
         if any(lacks_key for _, _, lacks_key in counts):
             raise ValueError(f"Rows for {self.name} must have a {' and a '.join(self.spec.keys)}.")
         return Counter({day: count for day, count, _ in counts})
@@ -134,26 +138,26 @@ class FactTable(Table):
         months = {month for month in self._partitions() if month_of(start) <= month <= month_of(last)}
         return self._read_months(months).where(within("date", start, last)).select(*columns)
 
-    def upsert(self, rows: DataFrame) -> Written:
-        written = self._count(rows, F.col("date"))
+    def upsert(self, rows: DataFrame, counted: Written | None = None) -> Written:
+        written = self._count(rows) if counted is None else counted
         self._combine(written, rows, self._replacing)
         return written
 
     def merge(self, rows: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> Written:
         """Like `upsert`, but `choose` decides between a key's stored row and its new one."""
-        offered = self._count(rows, F.col("date"))
+        offered = self._count(rows)
         self._combine(offered, rows, lambda stored, new: choose(stored.unionByName(self._conformed(new))))
         return offered
 
     def revise(self, rows: DataFrame, withdrawn: DataFrame) -> Written:
         """Upsert `rows` and take the keys of `withdrawn` out of the table."""
-        written = self._count(rows, F.col("date"))
-        shrinking = _months(self._count(withdrawn, F.col("date"))) & self._partitions()
+        written = self._count(rows)
+        shrinking = _months(self._count(withdrawn)) & self._partitions()
         if not shrinking:
             self._combine(written, rows, self._replacing)
             return written
         kept = self._read_months(shrinking | _months(written)).join(withdrawn, list(self.spec.keys), "left_anti")
-        emptied = shrinking - _months(written) - _months(self._count(kept, F.col("date")))
+        emptied = shrinking - _months(written) - _months(self._count(kept))
         self.overwrite(self._replacing(kept, rows))
         # An overwrite passes over the months for which it has no rows.
         for month in emptied:
@@ -195,8 +199,8 @@ class Dimension(Table):
     partition = "version"
     empty_partition = "current"
 
-    def upsert(self, rows: DataFrame) -> Written:
-        written = self._count(rows, F.lit(None).cast("date"))
+    def upsert(self, rows: DataFrame, counted: Written | None = None) -> Written:
+        written = self._count(rows) if counted is None else counted
         if written:
             self.overwrite(self._replacing(self.read(), rows))
         return written
