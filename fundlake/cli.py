@@ -1,11 +1,17 @@
-"""The command line. The exit code is 0 on success, 1 if a job failed and 3 if another run is active."""
+"""The command line. `@file` stands for the options written in that file.
+
+The exit code is 0 on success, 1 if a job failed and 3 if another run is active.
+"""
 
 from __future__ import annotations
 
 import logging
+import shlex
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +66,8 @@ def init(spark: SparkSession, options: Namespace) -> bool:
 def update(spark: SparkSession, options: Namespace) -> bool:
     """Bring all six tables up to date for the latest trading day."""
     warehouse, landing = _warehouse(spark, options), Landing(spark, options.landing)
-    outcome = run_daily_update(warehouse, landing, options.date, options.export, _scope(options))
+    scope = replace(_scope(options), reload_bars=options.reload)
+    outcome = run_daily_update(warehouse, landing, options.date, options.export, scope)
     print(f"Trade date {outcome.trade_date}", outcome.replay, *outcome.reports, *outcome.exports, sep="\n")
     return outcome.success
 
@@ -139,7 +146,8 @@ def query(spark: SparkSession, options: Namespace) -> bool:
 
 
 def _parser() -> ArgumentParser:
-    parser = ArgumentParser("fundlake", description=__doc__)
+    parser = ArgumentParser("fundlake", description=__doc__, fromfile_prefix_chars="@")
+    parser.convert_arg_line_to_args = partial(shlex.split, comments=True)
     parser.add_argument("--master", help="a Spark master such as local[8]; leave it out under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -162,6 +170,7 @@ def _parser() -> ArgumentParser:
     command = add(update, store, feeds, scope)
     command.add_argument("--date", default=date.today(), help="the run date; by default today", **day)
     command.add_argument("--export", help="a folder to export to afterwards")
+    command.add_argument("--reload", action="store_true", help="replace the day's stored bars by the last delivery")
     command = add(schedule, store, feeds, scope)
     command.add_argument("--first", required=True, **day)
     command.add_argument("--last", default=date.today(), **day)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -17,17 +18,16 @@ class StoragePath:
     def exists(self) -> bool:
         return self._storage.exists(self._path)
 
-    def children(self) -> list[str]:
-        """The names inside this folder, in order; none if the folder is absent."""
-        return sorted(status.getPath().getName() for status in self._statuses())
+    def children(self, pattern: str = "*") -> list[str]:
+        """The names inside this folder that match a glob pattern, in order; none if the folder is absent."""
+        return sorted(status.getPath().getName() for status in self._statuses(pattern))
 
-    def count_children(self, *patterns: str) -> int:
-        """How many names inside this folder match one of the glob `patterns`."""
-        return len(self._storage.globStatus(self._path.suffix(f"/{{{','.join(patterns)}}}")) or ())
+    def count_children(self, pattern: str = "*") -> int:
+        return len(self._statuses(pattern))
 
     def child_times(self) -> dict[str, float]:
         """When each child was last written, in seconds by the file system's own clock."""
-        return {status.getPath().getName(): status.getModificationTime() / 1000 for status in self._statuses()}
+        return {status.getPath().getName(): status.getModificationTime() / 1000 for status in self._statuses("*")}
 
     def read_text(self) -> str:
         stream = self._storage.open(self._path)
@@ -43,8 +43,12 @@ class StoragePath:
         finally:
             stream.close()
 
-    def _statuses(self) -> list:
-        return list(self._storage.listStatus(self._path)) if self.exists() else []
+    def move_to(self, target: StoragePath) -> None:
+        if not self._storage.rename(self._path, target._path):
+            raise OSError(f"Could not move {self._path} to {target._path}.")
+
+    def _statuses(self, pattern: str) -> Sequence:
+        return self._storage.globStatus(self._path.suffix(f"/{pattern}")) or ()
 
 
 class PrivatePath(StoragePath):

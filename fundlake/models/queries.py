@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlake.models import anomalies, categories, imputation, market_factor, segments, similarity
+from fundlake.models import anomalies, categories, imputation, market_factor, peers, segments, similarity
 from fundlake.plans.tabular import index_closes
 from fundlake.sources.landing import Landing
 
@@ -16,7 +16,7 @@ def fund_twin_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fund's five closest substitutes by the correlation of daily changes."""
-    return similarity.closest_peers(Landing(spark, data_dir).stored_bars)
+    return peers.closest_peers(Landing(spark, data_dir).stored_bars)
 
 
 def infer_tracking_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,18 +4,16 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.models.matrices import best_matches, component_roots, correlations, dense, return_correlations
-from fundlake.models.tiles import BLOCK_SIZE, MIN_DAYS, packed, tiles_between, tiles_within
+from fundlake.models.tiles import BLOCK_SIZE, MATCH, MIN_DAYS, best_overall, packed, tiles_between, tiles_within
 from fundlake.operators.components import connected_components
 from fundlake.session import in_parallel
 
 TWIN_CORRELATION = 0.95
 
-_MATCH = "symbol string, match string, correlation double, days bigint"
-
 
 def twin_groups(bars: DataFrame, threshold: float = TWIN_CORRELATION, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Group the funds whose changes correlate by at least `threshold`, directly or through others.
@@ -40,23 +38,6 @@ def twin_groups(bars: DataFrame, threshold: float = TWIN_CORRELATION, block_size
     return members.join(groups, "group_id").select("symbol", "group_id", "group_size", "most_traded")
 
 
-def closest_peers(bars: DataFrame, places: int = 5, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Each fund's most correlated other funds. The best overall are among the best of each tile."""
-
-    def best_of_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("symbol")
-        changes, left, right = dense(tile), np.flatnonzero(tile["is_left"]), np.flatnonzero(tile["is_right"])
-        found, days = correlations(changes[left], changes[right], MIN_DAYS)
-        found[left[:, None] == right] = np.nan
-        best = [best_matches(tile["symbol"].take(left), tile["symbol"].take(right), found, days, places)]
-        if not np.array_equal(left, right):
-            best.append(best_matches(tile["symbol"].take(right), tile["symbol"].take(left), found.T, days.T, places))
-        return pa.concat_tables(best)
-
-    candidates = tiles_within(packed(bars, "pct_chg"), block_size).applyInArrow(best_of_tile, _MATCH)
-    return _best_overall(candidates, places).withColumnRenamed("match", "peer")
-
-
 def best_matching_index(navs: DataFrame, index_bars: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """For each fund, the index whose returns correlate best with those of its cumulative NAV."""
 
@@ -69,11 +50,5 @@ def best_matching_index(navs: DataFrame, index_bars: DataFrame, block_size: int
     fund_levels, index_levels = in_parallel(
         navs.sparkSession, lambda: packed(navs.where("acc_nav > 0"), "acc_nav"), lambda: packed(index_bars, "close")
     )
-    candidates = tiles_between(fund_levels, index_levels, block_size).applyInArrow(best_of_tile, _MATCH)
-    return _best_overall(candidates, 1).drop("place").withColumnRenamed("match", "index_symbol")
-
-
-def _best_overall(candidates: DataFrame, places: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("correlation"), "match"))
-    placed = candidates.select("symbol", place.alias("place"), "match", "correlation", "days")
-    return placed.where(F.col("place") <= places)
+    candidates = tiles_between(fund_levels, index_levels, block_size).applyInArrow(best_of_tile, MATCH)
+    return best_overall(candidates, 1).drop("place").withColumnRenamed("match", "index_symbol")

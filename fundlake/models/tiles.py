@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from fundlake.scratch import materialize
@@ -24,6 +24,9 @@ MIN_DAYS = 40
 # A block of this many ten-year series is a matrix of 20 MB.
 BLOCK_SIZE = 1000
 
+# How a tile reports a series' partners.
+MATCH = "symbol string, match string, correlation double, days bigint"
+
 _MAX_TASKS = 50_000
 
 
@@ -60,6 +63,20 @@ def tiles_between(left: DataFrame, right: DataFrame, block_size: int = BLOCK_SIZ
     return _by_tile(lefts.unionByName(rights).withColumn("is_right", F.expr("NOT is_left")), rows * columns)
 
 
+def tiles_along(series: DataFrame, positions: DataFrame, block_size: int = BLOCK_SIZE) -> GroupedData:
+    """Tiles in which each series faces only its own block, cut from `positions`, a (symbol, position) from 1."""
+    blocks = positions.selectExpr("symbol", f"(position - 1) DIV {block_size} AS row")
+    placed = series.join(blocks, "symbol").selectExpr("*", "row AS column", "true AS is_left", "true AS is_right")
+    return _by_tile(placed, _block_count(series, block_size))
+
+
+def best_overall(matches: DataFrame, places: int) -> DataFrame:
+    """Each symbol's best `MATCH` rows from all tiles, numbered as `place`. Ties go to the smaller symbol."""
+    place = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("correlation"), "match"))
+    placed = matches.select("symbol", place.alias("place"), "match", "correlation", "days")
+    return placed.where(F.col("place") <= places)
+
+
 def _cores(series: DataFrame) -> int:
     return series.sparkSession.sparkContext.defaultParallelism
 

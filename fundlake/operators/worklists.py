@@ -71,8 +71,9 @@ def pending_bars(stored: DataFrame, days: TradeDays) -> DataFrame:
     A fund carries the list of dates that it has and emits only the days that it lacks, so the
     grid of all funds and days is never built.
     """
-    relevant = F.when(on_days("date", days.and_previous()), F.col("date"))
-    funds = stored.groupBy("symbol").agg(F.collect_set(relevant).alias("has"))
+    relevant = F.when(on_days("date", days.and_previous()), F.col("date")).alias("date")
+    # The distinct folds a fund's other bars into one row. Gathering the dates at once would sort the whole table.
+    funds = stored.select("symbol", relevant).distinct().groupBy("symbol").agg(F.collect_list("date").alias("has"))
     lacking = funds.withColumn("date", F.explode(F.array_except(F.lit(list(days)).cast("array<date>"), "has")))
     # There is one row per trade date on the broadcast side.
     return lacking.join(F.broadcast(days.frame(stored.sparkSession)), "date").selectExpr(

@@ -22,7 +22,7 @@ from fundlake.operators.calendar import TradeDays
 from fundlake.operators.factors import daily_factors
 from fundlake.operators.quality import screen
 from fundlake.operators.standardize import as_batch, without_superseded
-from fundlake.operators.versions import earliest
+from fundlake.operators.versions import earliest, latest
 from fundlake.operators.worklists import about, fetchable_codes
 from fundlake.plans.loading import load_batch, load_rows, store_premiums
 from fundlake.plans.outcome import FundTally, JobReport, reported
@@ -44,23 +44,27 @@ def stored_funds(warehouse: Warehouse) -> DataFrame:
     return materialize(fetchable_codes(warehouse.bars.read()))
 
 
-def screen_new_bars(payloads: DataFrame, stored: DataFrame, days: TradeDays, funds: DataFrame) -> DataFrame:
-    """The `funds`' bars of `days` that are not stored yet, screened. `stored` holds `days.and_previous()`."""
+def screen_new_bars(
+    payloads: DataFrame, stored: DataFrame, days: TradeDays, funds: DataFrame, reload: bool = False
+) -> DataFrame:
+    """The `funds`' bars of `days` that are to be written, screened. `stored` holds `days.and_previous()`."""
     answers = for_funds(about(unadjusted(daily_requests(payloads, days.and_previous())), funds))
-    quoted = earliest(decode_first_bars(answers), _KEY, values=QUOTED)
-    return screen_quoted_day(with_calendar_preclose(quoted, stored, days).where("NOT is_stored"))
+    quoted = (latest if reload else earliest)(decode_first_bars(answers), _KEY, values=QUOTED)
+    standing = stored.where(~on_days("date", days)) if reload else stored
+    return screen_quoted_day(with_calendar_preclose(quoted, standing, days).where("NOT is_stored"))
 
 
 def load_fund_bars(
-    warehouse: Warehouse, landing: Landing, dates: Iterable[date], funds: DataFrame | None = None
+    warehouse: Warehouse, landing: Landing, dates: Iterable[date], funds: DataFrame | None = None, reload: bool = False
 ) -> JobReport:
     """Add the fund bars that are not stored yet, with previous close, price limits and turnover.
 
+    With `reload`, stored bars are not skipped but replaced by the last delivery, if that passes the rules.
     A day on which every bar is rejected is reported as failed; the other days are still written.
     """
     days = TradeDays.among(dates, landing.calendar)
     funds = stored_funds(warehouse) if funds is None else funds
-    bars = screen_new_bars(landing.quotes, warehouse.bars.read_days(days.and_previous()), days, funds)
+    bars = screen_new_bars(landing.quotes, warehouse.bars.read_days(days.and_previous()), days, funds, reload)
     # The turnover comes last: the rules judge the quote vendor's bar, not the second vendor's figure.
     batch = with_feed_amount(as_batch(bars, ETF_DAILY), amounts_on(landing.amount_bars, days))
     report = load_batch(warehouse, warehouse.bars, "daily_etf_bars", batch)

@@ -24,6 +24,9 @@ from fundlake.warehouse.store import DAY_LOG, Warehouse
 
 _ROW_COUNTS = ("etf_rows", "index_rows", "factor_rows", "nav_rows", "premium_rows")
 
+# A trading day that gave no row at all was most likely run before its feeds had landed.
+_DONE = f"success AND (NOT ran OR {' + '.join(_ROW_COUNTS)} > 0)"
+
 
 def run_schedule(
     warehouse: Warehouse,
@@ -35,8 +38,8 @@ def run_schedule(
 ) -> DataFrame:
     """Load the five fact tables for the trading days in `first..last` and return `day_outcomes`.
 
-    Days that the log shows as done are passed over, and failed ones are tried again. All remaining
-    days are loaded in one pass, since each pass scans the feeds. `days_per_step` logs progress
+    Days that the log shows as done are passed over, while failed and empty ones are tried again. All
+    remaining days are loaded in one pass, since each pass scans the feeds. `days_per_step` logs progress
     more often, so that a stop loses less work. Raises `WarehouseBusy` while another run is active.
     """
     spark = warehouse.spark
@@ -47,7 +50,7 @@ def run_schedule(
             spark,
             lambda: TradeDays.among(span, landing.calendar),
             lambda: TradeDays.among(requested_dates(nav_requests), landing.calendar),
-            lambda: {row.date for row in day_outcomes(warehouse, first, last).where("success").collect()},
+            lambda: {row.date for row in day_outcomes(warehouse, first, last).where(_DONE).collect()},
             warehouse.ensure_tables,
         )
         warehouse.replay_staged()

@@ -15,11 +15,13 @@ class Scope:
     fund_prefixes: the leading digits that make a listed security a fund.
     tracked_indices: dotted index codes; None takes every index that landed.
     start_from_listings: while the bar table is empty, the daily jobs take the listed funds.
+    reload_bars: the daily job takes the funds that have a bar already too, to pick up corrections.
     """
 
     fund_prefixes: Sequence[str] = FUND_CODE_PREFIXES
     tracked_indices: Sequence[str] | None = None
     start_from_listings: bool = False
+    reload_bars: bool = False
 
 
 DEFAULT_SCOPE = Scope()

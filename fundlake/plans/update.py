@@ -90,14 +90,14 @@ def load_fact_tables(
     They run side by side, except that premiums wait for the bars and the NAVs. Premiums are
     computed for the days on which quotes were requested. `nav_days` is `load_navs`'s `also_consult`.
     """
-    spark, tracked = warehouse.spark, scope.tracked_indices
+    spark, tracked, reload = warehouse.spark, scope.tracked_indices, scope.reload_bars
 
     def start(table: Table, job: Callable[[], JobReport]) -> Future:
         return in_background(spark, lambda: attempt(table, job))
 
     funds = in_background(spark, lambda: _funds_to_load(warehouse, landing, scope))
     quoted = in_background(spark, lambda: requested_dates(daily_requests(landing.quotes, days)))
-    bars = start(warehouse.bars, lambda: daily.load_fund_bars(warehouse, landing, days, funds.result()))
+    bars = start(warehouse.bars, lambda: daily.load_fund_bars(warehouse, landing, days, funds.result(), reload))
     indices = start(warehouse.index_bars, lambda: daily.load_index_bars(warehouse, landing, days, tracked))
     factors = start(warehouse.factors, lambda: daily.load_factors(warehouse, landing, days, funds.result()))
     navs = start(warehouse.navs, lambda: daily.load_navs(warehouse, landing, days, funds.result(), nav_days))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from fundlake.files import StoragePath
 from fundlake.functions.numbers import finite
 from fundlake.schemas import LANDED
+from fundlake.session import local_frame
 from fundlake.sources.classification import read_classification_file
 
+log = logging.getLogger(__name__)
+
 _OPTIONAL_BAR_NUMBERS = ("amount", "preclose", "pct_chg", "limit_up", "limit_down")
 
 
@@ -52,7 +56,11 @@ class Landing:
 
     @property
     def amount_bars(self) -> DataFrame:
-        return self.read("amount_bars")
+        """The turnover feed, which is optional: without it bars are loaded with an amount of 0."""
+        if self.has("amount_bars"):
+            return self.read("amount_bars")
+        log.warning("There is no turnover feed at %s.", self.path("amount_bars"))
+        return local_frame(self.spark, [], LANDED["amount_bars"])
 
     @property
     def tabular_bars(self) -> DataFrame:

@@ -88,7 +88,7 @@ class FeedHealth(Stream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark) as scratch:
-            self._table(self.HOURS).upsert(scratch.save(batch))
+            self._table_to_write(self.HOURS).upsert(scratch.save(batch))
 
     def result(self) -> DataFrame:
         return self._table(self.HOURS).read().drop("date")
@@ -113,7 +113,7 @@ class FailureBursts(Stream):
         _slots(batch).write.parquet(own_slots, "overwrite")
         codes = Journal(self.spark, own_slots, self._SPAN).read().select("code").distinct()
         slots = Journal(self.spark, f"{self.folder}/slots", self._SPAN).read().join(codes, "code", "left_semi")
-        alerts = self._table(self.ALERTS)
+        alerts = self._table_to_write(self.ALERTS)
         with Scratch(self.spark) as scratch:
             now = bursts(slots).withColumns({"date": utc_date("first_at"), "stands": F.lit(True)})
             before = alerts.read().join(codes, "code", "left_semi").withColumn("stood", F.lit(True))

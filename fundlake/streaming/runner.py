@@ -61,6 +61,11 @@ class Stream(ABC):
     def _table(self, spec: TableSpec) -> FactTable:
         return FactTable(self.spark, spec, f"{self.folder}/{spec.name}")
 
+    def _table_to_write(self, spec: TableSpec) -> FactTable:
+        table = self._table(spec)
+        table.recover()
+        return table
+
 
 class TableStream(Stream):
     """A stream that writes the warehouse's own tables. Each batch waits its turn among the other runs."""

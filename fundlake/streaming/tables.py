@@ -68,7 +68,7 @@ class FundBarStream(TableStream):
         return decode_first_bars(payloads).select(*self.QUOTES.columns)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        calendar, quotes = self.landing.calendar, self._table(self.QUOTES)
+        calendar, quotes = self.landing.calendar, self._table_to_write(self.QUOTES)
         with Scratch(self.spark) as scratch:
             (delivered, touched), trading = in_parallel(
                 self.spark,
@@ -109,7 +109,7 @@ class NavStream(TableStream):
         return as_batch(screen(extract_nav_rows(self._feed("nav_pages"))), ETF_NAV)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        navs = self._table(self.NAVS)
+        navs = self._table_to_write(self.NAVS)
         with Scratch(self.spark) as scratch:
             judged = scratch.save(without_superseded(batch))
             days, _ = in_parallel(
@@ -142,7 +142,7 @@ class PremiumStream(TableStream):
         return closes.select(*self.HALVES.columns).unionByName(navs.select(*self.HALVES.columns))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        halves = self._table(self.HALVES)
+        halves = self._table_to_write(self.HALVES)
         with Scratch(self.spark) as scratch:
             delivered, days = _keep_latest(halves, batch, scratch)
             touched = halves.read_days(days).join(delivered, _KEY, "left_semi")
@@ -167,7 +167,7 @@ class AmountRepairStream(TableStream):
         return decode_amounts(self._feed("amount_bars")).where("amount > 0")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        patches = self._table(self.PATCHES)
+        patches = self._table_to_write(self.PATCHES)
         with Scratch(self.spark) as scratch:
             offers = scratch.save(earliest(batch, ["code", "date"], values=["seq", "pos", "amount"]))
             days = dates_of(offers)

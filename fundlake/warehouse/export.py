@@ -28,7 +28,7 @@ from fundlake.warehouse.tables import Dimension, Table
 log = logging.getLogger(__name__)
 
 # What a finished or an interrupted export leaves in a table's folder.
-_EXPORT_PARTS = ("file_key=*", "_SUCCESS", "_temporary", ".spark-staging-*")
+_EXPORT_PARTS = "{file_key=*,_SUCCESS,_temporary,.spark-staging-*}"
 
 
 @dataclass(frozen=True)
@@ -99,7 +99,7 @@ class Export:
     def _refuse_foreign_files(self, table: Table) -> None:
         """A mistyped folder must not cost anyone their data, so only an earlier export is replaced."""
         folder = StoragePath(self._spark, self._folder_of(table))
-        if folder.count_children("*") > folder.count_children(*_EXPORT_PARTS):
+        if folder.count_children() > folder.count_children(_EXPORT_PARTS):
             raise FileExistsError(f"{self._folder_of(table)} holds files that are not part of an export.")
 
     def _update_manifest(self, results: Iterable[ExportResult]) -> None:

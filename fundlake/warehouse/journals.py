@@ -12,6 +12,7 @@ from fundlake.files import StoragePath
 from fundlake.operators.quality import rejected
 from fundlake.operators.worklists import finished_items
 from fundlake.session import local_frame, parsed_schema
+from fundlake.warehouse.layout import appending
 
 
 class Journal:
@@ -35,7 +36,7 @@ class Journal:
     def append(self, rows: DataFrame) -> None:
         conformed = rows.to(parsed_schema(self._schema)).hint("rebalance")
         with self._turn:
-            conformed.write.parquet(self.path, "append", self._partitioned_by)
+            appending(conformed.write).parquet(self.path, partitionBy=self._partitioned_by)
 
 
 class Ledger(Journal):
@@ -66,4 +67,6 @@ class Quarantine(Journal):
         """Add each `rejection` in `batch`, except those that an earlier run recorded."""
         entries = rejected(batch).select("rejection.*", F.lit(job).alias("job"))
         with self._turn:
-            self.append(entries.join(self.of(job), ["seq", "pos"], "left_anti"))
+            # Entries that landed before this batch cannot match, and their files are skipped.
+            recent = self.of(job).where(F.col("seq") >= entries.agg(F.min("seq")).scalar())
+            self.append(entries.join(recent, ["seq", "pos"], "left_anti"))

@@ -1,7 +1,9 @@
-"""The one-file-per-instrument layout of exports and staged amounts."""
+"""Writer settings that several parts of the warehouse share."""
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 
 
@@ -16,3 +18,12 @@ def one_file_per_key(rows: DataFrame, key: Column) -> DataFrameWriter:
     order = [name for name in ("date", "symbol") if name in rows.columns]
     grouped = rows.withColumn("file_key", key).repartition(tasks, "file_key")
     return grouped.sortWithinPartitions("file_key", *order).write.partitionBy("file_key")
+
+
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """An append that commits only its own files.
+
+    By default every append to a folder works in the same `_temporary/0` and commits all that it
+    finds there, including the finished tasks of an earlier run that was killed.
+    """
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))

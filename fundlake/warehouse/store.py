@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
-from contextlib import AbstractContextManager
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,9 +63,13 @@ class Warehouse:
         created = in_parallel(self.spark, *(table.create for table in self.tables))
         return [table.name for table, is_new in zip(self.tables, created) if is_new]
 
-    def exclusive(self, wait_seconds: float = 0.0) -> AbstractContextManager[None]:
+    @contextmanager
+    def exclusive(self, wait_seconds: float = 0.0) -> Iterator[None]:
         """Hold the warehouse for a `with` block, or raise `WarehouseBusy` if another run still does after the wait."""
-        return exclusive_run(self.spark, f"{self.root}/active_runs", wait_seconds)
+        with exclusive_run(self.spark, f"{self.root}/active_runs", wait_seconds):
+            for table in self.tables:
+                table.recover()
+            yield
 
     def staging(self, table: Table) -> Staging:
         return self._staging[table]

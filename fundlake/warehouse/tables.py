@@ -12,7 +12,7 @@ from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,7 @@ from fundlake.files import StoragePath
 from fundlake.functions.dates import month_key, month_of, on_days, within
 from fundlake.schemas import TableSpec
 from fundlake.session import local_frame, parsed_schema
+from fundlake.warehouse.layout import appending
 
 # Rows written per date. A table without dates has the single key None.
 Written = Counter[date | None]
@@ -47,6 +48,18 @@ class Table(ABC):
         self._empty().write.mode("append").parquet(self._folder(self.empty_partition))
         return True
 
+    def recover(self) -> None:
+        """Put back a partition that a killed run had taken out but not yet replaced.
+
+        Spark marks its staging folder with `_SUCCESS` once the new partitions in it are complete.
+        """
+        for staging in StoragePath(self.spark, self.path).children(".spark-staging-*"):
+            finished = StoragePath(self.spark, f"{self.path}/{staging}").children()
+            for name in finished if "_SUCCESS" in finished else ():
+                home = StoragePath(self.spark, f"{self.path}/{name}")
+                if name.startswith(f"{self.partition}=") and not home.exists():
+                    StoragePath(self.spark, f"{self.path}/{staging}/{name}").move_to(home)
+
     def read(self) -> DataFrame:
         if not StoragePath(self.spark, self.path).exists():
             return self._empty()
@@ -58,7 +71,7 @@ class Table(ABC):
 
     def insert(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""
-        self._write(rows, "append")
+        appending(self._writer(rows)).save(self.path)
 
     def fill(self, rows: DataFrame) -> None:
         """Upsert for bulk imports: a table that does not exist yet takes the rows in a single pass."""
@@ -69,7 +82,7 @@ class Table(ABC):
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions in which `rows` fall by those rows."""
-        self._write(rows, "overwrite")
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
 
     @abstractmethod
     def upsert(self, rows: DataFrame, counted: Written | None = None) -> Written:
@@ -93,13 +106,12 @@ class Table(ABC):
     def _replacing(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         return stored.join(rows, list(self.spec.keys), "left_anti").unionByName(self._conformed(rows))
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         order = sorted(self.spec.keys, key=lambda key: key == "date")
         placed = self._conformed(rows).withColumn(self.partition, self._partition_value())
         # Unlike a repartition, a rebalance splits a large month between tasks and files.
         spread = placed.hint("rebalance", self.partition)
-        writer = spread.sortWithinPartitions(self.partition, *order).write.partitionBy(self.partition)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode)
+        return spread.sortWithinPartitions(self.partition, *order).write.format("parquet").partitionBy(self.partition)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.to(parsed_schema(self.spec.schema))
@@ -116,8 +128,7 @@ class Table(ABC):
 
     def _partitions(self) -> set[str]:
         prefix = f"{self.partition}="
-        names = StoragePath(self.spark, self.path).children()
-        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+        return {name.removeprefix(prefix) for name in StoragePath(self.spark, self.path).children(f"{prefix}*")}
 
 
 class FactTable(Table):

@@ -38,8 +38,9 @@ def test_a_warehouse_from_setup_to_export(warehouse, feeds, tmp_path, capsys):
     assert "etf_daily: 1 rows written; dropped D1=1" in capsys.readouterr().out
 
 
-def test_failures_and_a_busy_warehouse_have_their_own_exit_codes(warehouse, feeds):
-    places = ["--warehouse", warehouse.root, "--landing", feeds.folder]
+def test_failures_and_a_busy_warehouse_have_their_own_exit_codes(warehouse, feeds, tmp_path):
+    (tmp_path / "options").write_text(f"# where things are\n--warehouse '{warehouse.root}'\n--landing '{feeds.folder}'")
+    places = [f"@{tmp_path / 'options'}"]
     assert main(["load-tabular", *places]) == 1
     with warehouse.exclusive():
         assert main(["schedule", *places, "--first", str(MON), "--last", str(THU)]) == 3

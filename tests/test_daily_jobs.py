@@ -53,6 +53,12 @@ def test_fund_bars_are_reported_quarantined_and_not_written_twice(stocked, feeds
     ]
 
 
+def test_a_reload_picks_up_the_correction_that_the_skip_would_miss(stocked, feeds):
+    feeds.land("kline_payloads", quote(A, MON, 4), quote(A, MON, 4.2), quote(B, MON, 0))
+    daily.load_fund_bars(stocked, feeds.landing, [MON], reload=True)
+    assert rows(stocked.bars.read(), "symbol", "close") == [("510001.SH", 4.2), ("510002.SH", 4.0), ("510003.SH", 4.0)]
+
+
 def test_losing_every_bar_to_the_price_limit_alone_is_no_failure(stocked, feeds):
     feeds.land("kline_payloads", quote(A, TUE, 4.415))
     report = daily.load_fund_bars(stocked, feeds.landing, [TUE])

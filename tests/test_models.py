@@ -10,13 +10,13 @@ import pytest
 
 from fundlake import Landing
 from fundlake.analytics.queries import premium_quantiles
-from fundlake.models import matrices, queries
+from fundlake.models import matrices, peers, queries
 from fundlake.models.anomalies import rank_anomalies
 from fundlake.models.categories import suggest_categories
 from fundlake.models.imputation import impute_amounts
 from fundlake.models.market_factor import factor_loadings
 from fundlake.models.segments import FEATURES, segment_funds
-from fundlake.models.similarity import best_matching_index, closest_peers, twin_groups
+from fundlake.models.similarity import best_matching_index, twin_groups
 from fundlake.reports.queries import feed_distinct_counts, spike_tolerant_cleaning
 from fundlake.reports.turnover import distinct_estimates
 from fundlake.schemas import ETF_DAILY, ETF_NAV, INDEX_DAILY, LANDED
@@ -99,7 +99,26 @@ def test_twin_groups_follow_chains_across_tiles(spark, changes):
 
 
 def test_peers_are_the_true_top_five_whatever_the_tiles(spark, changes):
-    assert rows(closest_peers(as_bars(spark, changes), block_size=4)) == expected_peers(changes)
+    assert rows(peers.closest_peers(as_bars(spark, changes), block_size=4)) == expected_peers(changes)
+
+
+def test_the_search_among_many_funds_finds_nine_in_ten_peers_without_comparing_all(spark, monkeypatch):
+    chance = np.random.default_rng(0)
+    families = chance.normal(size=(60, 60))[:, np.r_[np.zeros(200, int), chance.integers(1, 60, 400)]]
+    noise = chance.normal(size=families.shape) * np.r_[np.full(200, 0.01), np.full(400, 0.1)]
+    many = pd.DataFrame(families + noise, DAYS[:60]).add_prefix("fund").mask(chance.random(noise.shape) < 0.05)
+    monkeypatch.setattr(peers, "tiles_within", None)
+
+    found = peers.closest_peers(as_bars(spark, many), places=2, block_size=30, sample_size=100).toPandas()
+    true = many.corr(min_periods=40).mask(np.eye(600, dtype=bool))
+    assert len(found) == 1200
+    assert np.allclose(found.correlation, [true.at[pair] for pair in zip(found.symbol, found.peer)])
+    second_best = true.apply(lambda fund: fund.nlargest(2).min())
+    assert (found.correlation >= found.symbol.map(second_best) - 0.001).mean() >= 0.9
+
+
+def test_a_search_that_finds_too_little_gives_way_to_comparing_all(spark, changes):
+    assert rows(peers.closest_peers(as_bars(spark, changes), block_size=1, sample_size=2)) == expected_peers(changes)
 
 
 def test_twins_and_peers_of_the_sample(spark, sample):

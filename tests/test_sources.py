@@ -98,6 +98,10 @@ def test_the_first_delivered_amount_counts_even_if_it_is_missing(feeds):
     assert rows(amounts_on(feeds.landing.amount_bars, [MON])) == [("510300", MON, 1.0)]
 
 
+def test_the_turnover_feed_is_optional(spark, tmp_path):
+    assert rows(amounts_on(Landing(spark, str(tmp_path)).amount_bars, [MON])) == []
+
+
 def test_cells_that_are_typed_already(spark):
     records = [(datetime(2026, 3, 2, 15, tzinfo=UTC), flag, math.nan) for flag in (2.0, 0.0, math.nan)]
     typed = typed_rows(local_frame(spark, records, "`日期` timestamp, isST double, `收盘` double"))

@@ -89,6 +89,22 @@ def test_empty_keyless_and_failing_batches_change_nothing(warehouse, bars):
     assert data_files(warehouse.bars.path) == before
 
 
+def test_an_append_does_not_commit_what_a_killed_run_left_behind(warehouse, bars):
+    warehouse.bars.upsert(bars(bar("a", MON)))
+    bars(bar("a", TUE)).write.parquet(f"{warehouse.bars.path}/_temporary/0/task_0_0000_m_000000/month=2026-03")
+    warehouse.bars.upsert(bars(bar("a", TUE)))
+    assert closes(warehouse) == [("a", MON, 4.0), ("a", TUE, 4.0)]
+
+
+def test_a_month_that_a_killed_run_was_swapping_in_is_recovered(warehouse, bars):
+    warehouse.bars.upsert(bars(bar("a", JAN)))
+    for run, day in (("complete", JAN), ("complete", FEB), ("unfinished", MON)):
+        bars(bar("a", day, 5.0)).write.parquet(f"{warehouse.bars.path}/.spark-staging-{run}/month={day:%Y-%m}")
+    Path(warehouse.bars.path, ".spark-staging-complete", "_SUCCESS").touch()
+    with warehouse.exclusive():
+        assert closes(warehouse) == [("a", JAN, 4.0), ("a", FEB, 5.0)]
+
+
 def test_withdrawing_can_empty_a_month(warehouse, bars):
     warehouse.bars.upsert(bars(bar("a", JAN), bar("a", FEB), bar("b", FEB), bar("a", MON)))
     warehouse.bars.revise(bars(bar("c", MON)), withdrawn=bars(bar("a", JAN), bar("a", FEB), bar("a", MON)))
