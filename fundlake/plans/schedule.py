@@ -6,6 +6,7 @@ from the warehouse's day log.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from itertools import batched
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.dates import within
-from fundlake.operators.calendar import TradeDays
+from fundlake.operators.calendar import TradeDays, dates_of
 from fundlake.plans.outcome import JobReport, log_run
 from fundlake.plans.scope import DEFAULT_SCOPE, Scope
 from fundlake.plans.update import load_fact_tables
@@ -21,6 +22,7 @@ from fundlake.session import in_parallel, local_frame
 from fundlake.sources.landing import Landing
 from fundlake.sources.requests import requested_dates
 from fundlake.warehouse.store import DAY_LOG, Warehouse
+from fundlake.warehouse.tables import FactTable
 
 _ROW_COUNTS = ("etf_rows", "index_rows", "factor_rows", "nav_rows", "premium_rows")
 
@@ -57,7 +59,7 @@ def run_schedule(
         for step in batched((day for day in span if day not in done), days_per_step or max(len(span), 1)):
             days = trading.only(step)
             reports = load_fact_tables(warehouse, landing, days, scope, nav_days) if days else []
-            _log_step(warehouse, step, days, reports)
+            _log_step(warehouse, step, days, list(map(_excusing_stored_days, warehouse.facts, reports)))
     return day_outcomes(warehouse, first, last)
 
 
@@ -72,6 +74,14 @@ def day_outcomes(warehouse: Warehouse, first: date, last: date) -> DataFrame:
     return warehouse.day_log.read().where(within("date", first, last)).groupBy("date").agg(*map(F.expr, outcome))
 
 
+def _excusing_stored_days(table: FactTable, report: JobReport) -> JobReport:
+    """A second attempt sees only the bars that the first rejected. That must not fail a day for ever."""
+    if not report.failed_days:
+        return report
+    stored = dates_of(table.read_days(report.failed_days))
+    return replace(report, failed_days=[day for day in report.failed_days if day not in stored])
+
+
 def _log_step(warehouse: Warehouse, step: tuple[date, ...], days: TradeDays, reports: list[JobReport]) -> None:
     now = datetime.now(UTC)
 

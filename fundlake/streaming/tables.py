@@ -117,7 +117,7 @@ class NavStream(TableStream):
                 lambda: navs.merge(accepted(judged), partial(latest, keys=_KEY)),
                 lambda: self.warehouse.quarantine.record("nav_pages", judged),
             )
-            self.warehouse.navs.upsert(navs.read_days(days).join(accepted(judged), _KEY, "left_semi"))
+            self.warehouse.navs.upsert(navs.read_days(days).join(accepted(judged), _KEY, "left_semi"), counted=days)
 
     def result(self) -> DataFrame:
         return self.warehouse.navs.read()
@@ -178,8 +178,8 @@ class AmountRepairStream(TableStream):
             outdated = offered.where("NOT (best <=> patch AND best.amount <=> amount)").drop("amount", "feed", "patch")
             patched = scratch.save(outdated.select("*", "best.*").drop("best"))
             # In this order a stop between the two writes leaves the bar open to the repeated batch.
-            patches.upsert(patched)
-            self.warehouse.bars.upsert(patched)
+            counted = patches.upsert(patched)
+            self.warehouse.bars.upsert(patched, counted)
 
     def result(self) -> DataFrame:
         """The patched bars, each with the `source_seq` of the page that supplied its amount."""

@@ -141,7 +141,7 @@ def test_a_schedule_that_is_stopped_ends_like_one_that_is_not(spark, stocked, fe
 
 
 def test_a_schedule_tries_a_failed_day_again(stocked, feeds, monkeypatch):
-    feeds.land("kline_payloads", quote(A, TUE, 4))
+    feeds.land("kline_payloads", quote(A, TUE, 4), quote(B, TUE, 0))
     feeds.land("nav_pages", nav_page(A, TUE, {TUE: 4}))
     with monkeypatch.context() as patch:
         patch.setattr(daily, "load_navs", fail)
@@ -175,5 +175,11 @@ def test_the_update_report_equals_the_sql_of_its_steps(spark, odd_market):
         "etf_premium": (len(step("daily_premium")),) * 2,
         "etf_metadata": (len(step("refresh_metadata", any_date=True)),) * 2,
     }
+    fund_rules = set(step("new_daily_bars")["rule"].to_pylist())
+    quoted = stated(odd_market, "quote_bars").to_pandas().query("is_index and daily and fq_type == ''")
+    failed = {
+        "etf_daily": fund_rules and fund_rules.isdisjoint({None, "V1"}),
+        "index_daily": day in set(quoted.start_date) and not len(step("daily_index_bars")),
+    }
     report = queries.daily_update(spark, odd_market).where("elapsed_seconds > 0").drop("elapsed_seconds")
-    assert rows(report) == sorted((name, day, True, *counts) for name, counts in sizes.items())
+    assert rows(report) == sorted((name, day, not failed.get(name), *counts) for name, counts in sizes.items())
