@@ -40,29 +40,14 @@ def rank_anomalies(bars: DataFrame, navs: DataFrame) -> DataFrame:
     `signal` is what stands out most and `score` is by how many robust standard deviations:
 
         close_spike, nav_spike  the value leaves the series and comes back; a split does not come back
-        day_range               the high is far above the low
+        day_range               the high or the low lies far outside the open and the close
         implied_price           amount divided by volume is far from the day's prices
         volume                  far more or fewer units traded than usual
         premium                 the NAV is far from the close
     """
-    own = materialize(_against_own_history(_signals(accepted(screen_fund_bars(bars)), accepted(screen(navs)))))
-    sizes = {name: F.log1p(F.abs(name)) for name in SIGNALS}
-    totals = [F.struct(F.sum(size).alias("sum"), F.count(size).alias("n")) for size in sizes.values()]
-    peers = own.groupBy("date").agg(*(total.alias(f"{name}_day") for name, total in zip(SIGNALS, totals)))
-
-    def scored(name: str) -> Column:
-        others = F.col(f"{name}_day.n") - 1
-        typical = F.when(others >= MIN_PEERS, F.expm1((F.col(f"{name}_day.sum") - sizes[name]) / others))
-        score = F.abs(name) / F.greatest(typical, F.lit(1.0))
-        return F.when(score.isNotNull(), F.struct(score.alias("score"), F.lit(name).alias("signal")))
-
-    def worst(table: str) -> Column:
-        found = F.greatest(*(scored(name) for name, (home, _) in SIGNALS.items() if home == table))
-        return F.struct(F.lit(table).alias("table_name"), F.col(table).alias("present"), found.alias("worst"))
-
-    # There is one row per date on the broadcast side.
-    compared = own.join(F.broadcast(peers), "date")
-    rows = compared.select("date", "symbol", F.inline(F.array(worst(ETF_DAILY.name), worst(ETF_NAV.name))))
+    signals = _signals(accepted(screen_fund_bars(bars)), accepted(screen(navs)))
+    scored = _against_peers(materialize(_against_own_history(signals)))
+    rows = scored.select("date", "symbol", F.inline(F.array(_worst_of(ETF_DAILY.name), _worst_of(ETF_NAV.name))))
     scores = rows.where("present").select("table_name", "date", "symbol", "worst.signal", "worst.score").fillna(0)
     return numbered(scores, "place", F.desc("score"), "table_name", "date", "symbol")
 
@@ -75,7 +60,7 @@ def _signals(bars: DataFrame, navs: DataFrame) -> DataFrame:
         "close",
         F.lit(True).alias(ETF_DAILY.name),
         _spike("close").alias("close_spike"),
-        F.expr("ln(high / low) AS day_range"),
+        F.expr("ln(high / low) - abs(ln(close / open)) AS day_range"),
         F.expr("ln(try_divide(amount, volume) / ((high + low) / 2)) AS implied_price"),
         F.expr("ln(volume) AS volume"),
     )
@@ -85,9 +70,10 @@ def _signals(bars: DataFrame, navs: DataFrame) -> DataFrame:
 
 
 def _spike(value: str) -> Column:
-    """The distance to the nearer of the two neighbouring values, or to the only one at either end of a series."""
+    """How far a value lies above or below both its neighbours, or its only one; null if it lies between them."""
     steps = [F.log(F.col(value) / neighbour(value).over(by_date("symbol"))) for neighbour in (F.lag, F.lead)]
-    return F.when(F.abs(steps[1]) < F.abs(steps[0]), steps[1]).otherwise(F.coalesce(*steps))
+    least, greatest = F.least(*steps), F.greatest(*steps)
+    return F.when(least >= 0, least).when(greatest <= 0, greatest)
 
 
 def _against_own_history(signals: DataFrame) -> DataFrame:
@@ -102,3 +88,30 @@ def _against_own_history(signals: DataFrame) -> DataFrame:
     usual = {f"{name}_usual": F.percentile_approx(name, _QUARTILES, 1000).over(history) for name in SIGNALS}
     scaled = {name: deviations(name, least_spread) for name, (_, least_spread) in SIGNALS.items()}
     return signals.withColumns(usual).withColumns(scaled).drop(*usual)
+
+
+def _against_peers(deviations: DataFrame) -> DataFrame:
+    """Replace each signal by its size, reduced on the days on which the other funds' were large too."""
+    sizes = {name: F.log1p(F.abs(name)) for name in SIGNALS}
+    sums = [F.sum(size).alias(f"{name}_sum") for name, size in sizes.items()]
+    counts = [F.count(name).alias(f"{name}_count") for name in SIGNALS]
+
+    def score(name: str) -> Column:
+        others = F.col(f"{name}_count") - 1
+        typical = F.when(others >= MIN_PEERS, F.expm1((F.col(f"{name}_sum") - sizes[name]) / others))
+        return F.abs(name) / F.greatest(typical, F.lit(1.0))
+
+    # There is one row per date on the broadcast side.
+    compared = deviations.join(F.broadcast(deviations.groupBy("date").agg(*sums, *counts)), "date")
+    return compared.withColumns({name: score(name) for name in SIGNALS})
+
+
+def _worst_of(table: str) -> Column:
+    """Whether `table` has the key, and the highest `score` among its signals with that `signal`'s name."""
+    scores = [
+        F.when(F.isnotnull(name), F.struct(F.col(name).alias("score"), F.lit(name).alias("signal")))
+        for name, (home, _) in SIGNALS.items()
+        if home == table
+    ]
+    worst = F.greatest(*scores).alias("worst")
+    return F.struct(F.lit(table).alias("table_name"), F.col(table).alias("present"), worst)

@@ -48,7 +48,7 @@ def upsert_and_export(table: FactTable, rows: DataFrame, export: Export) -> Data
     stored = table.read_days(dates_of(rows)).select(*_KEY, whole_row.alias("stored"))
     differing = rows.join(stored, _KEY, "left").where(~whole_row.eqNullSafe(F.col("stored")))
     changed = materialize(differing.withColumn("is_new", F.isnull("stored")).drop("stored"))
-    if table.upsert(changed):
-        export.refresh(table, distinct_symbols(changed))
+    with export.following(table, distinct_symbols(changed)):
+        table.upsert(changed)
     counts = [F.expr("count_if(is_new) AS inserted"), F.expr("count_if(NOT is_new) AS updated")]
     return changed.groupBy("symbol").agg(*counts)

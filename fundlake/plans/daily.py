@@ -65,7 +65,7 @@ def load_fund_bars(
     days = TradeDays.among(dates, landing.calendar)
     funds = stored_funds(warehouse) if funds is None else funds
     bars = screen_new_bars(landing.quotes, warehouse.bars.read_days(days.and_previous()), days, funds, reload)
-    # The turnover comes last: the rules judge the quote vendor's bar, not the second vendor's figure.
+    # The turnover comes last: the rules test the quote vendor's bar, not the second vendor's figure.
     batch = with_feed_amount(as_batch(bars, ETF_DAILY), amounts_on(landing.amount_bars, days))
     report = load_batch(warehouse, warehouse.bars, "daily_etf_bars", batch)
     tally = _coverage(warehouse.bars, days, funds, report.rows)

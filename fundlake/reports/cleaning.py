@@ -43,7 +43,7 @@ def explain_large_moves(decoded: DataFrame, typed_factors: DataFrame) -> DataFra
     return moves.where("abs(pct_chg) > move_limit").withColumn("explained", explained).drop("move_limit")
 
 
-def judge_against_anchor(decoded: DataFrame) -> DataFrame:
+def screen_against_anchor(decoded: DataFrame) -> DataFrame:
     """Accept a close that is within the move limit of the bar before, or of the last accepted close.
 
     One bad price then costs only its own bar, and a series still recovers after a split. The last

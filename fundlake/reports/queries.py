@@ -39,8 +39,8 @@ def split_day_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spike_tolerant_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every history close, judged against the last accepted close as well as the one before it."""
-    return cleaning.judge_against_anchor(_fund_history(Landing(spark, data_dir)))
+    """Every history close, checked against the last accepted close as well as the one before it."""
+    return cleaning.screen_against_anchor(_fund_history(Landing(spark, data_dir)))
 
 
 def flatten_classification(spark: SparkSession, data_dir: str) -> DataFrame:

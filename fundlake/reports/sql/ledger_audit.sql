@@ -5,7 +5,7 @@ WITH items AS (
 ), stored AS (
     SELECT 'etf_daily' AS job, split_part(symbol, '.', 1) AS item FROM stored_bars
     UNION SELECT 'etf_nav', split_part(symbol, '.', 1) FROM stored_nav
-), judged AS (
+), findings AS (
     SELECT job, item,
         CASE
             WHEN NOT regexp_full_match(item, '\d{6}') THEN 'malformed'
@@ -14,4 +14,4 @@ WITH items AS (
         END AS finding
     FROM items LEFT JOIN stored USING (job, item)
 )
-SELECT * FROM judged WHERE finding IS NOT NULL
+SELECT * FROM findings WHERE finding IS NOT NULL

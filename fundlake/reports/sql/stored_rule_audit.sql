@@ -5,7 +5,7 @@ WITH checked AS (
         round_even(base * CASE WHEN wide THEN 1.2e0 WHEN is_st THEN 1.05e0 ELSE 1.1e0 END * 1e3, 0) / 1e3 AS up,
         round_even(base * CASE WHEN wide THEN 0.8e0 WHEN is_st THEN 0.95e0 ELSE 0.9e0 END * 1e3, 0) / 1e3 AS down
     FROM snapshot_bars
-), judged AS (
+), findings AS (
     SELECT date, symbol,
         CASE
             WHEN NOT coalesce(open > 0 AND high > 0 AND low > 0 AND close > 0, false) THEN 'C1'
@@ -22,5 +22,5 @@ WITH checked AS (
 )
 SELECT symbol, count(*) AS bars, count(rule) AS rule_breaks, count(*) FILTER (stale_limits) AS stale_limits,
     min(date) FILTER (rule IS NOT NULL OR stale_limits) AS first_finding
-FROM judged
+FROM findings
 GROUP BY symbol

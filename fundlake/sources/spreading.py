@@ -1,4 +1,4 @@
-"""Keeping every core busy while payloads are decoded."""
+"""Keeping every core busy while a feed is decoded."""
 
 from __future__ import annotations
 
@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 _EVEN_SCAN_BYTES_PER_CORE = 4 * 2**20
 
 
-def spread_if_small(payloads: DataFrame) -> DataFrame:
+def spread_if_small(feed: DataFrame) -> DataFrame:
     """Deal a small feed out to all cores. A large one is left where it is read.
 
-    Spark cuts a scan by compressed bytes, and a few megabytes of payloads, which it gives to one
+    Spark cuts a scan by compressed bytes, and a few megabytes of text, which it gives to one
     task, hold seconds of decoding.
     """
-    if payloads.isStreaming:
-        return payloads
-    cores = payloads.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(str(payloads._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return payloads.repartition(cores, "seq") if estimated_bytes < cores * _EVEN_SCAN_BYTES_PER_CORE else payloads
+    if feed.isStreaming:
+        return feed
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = int(str(feed._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return feed.repartition(cores, "seq") if estimated_bytes < cores * _EVEN_SCAN_BYTES_PER_CORE else feed

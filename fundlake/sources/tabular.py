@@ -13,6 +13,7 @@ from fundlake.functions.dates import parse_date
 from fundlake.functions.numbers import finite, parse_number, whole_units
 from fundlake.functions.prices import PRICES
 from fundlake.functions.text import parse_flag
+from fundlake.sources.spreading import spread_if_small
 
 # Headers that vendors use, and the warehouse's column for each.
 HEADERS = {
@@ -65,11 +66,11 @@ def typed_rows(rows: DataFrame, trade_date: date | None = None) -> DataFrame:
 def typed_bars(tabular_bars: DataFrame) -> DataFrame:
     """Type the feed that mixes kinds 'etf' and 'index'. An index has no previous close or change."""
     funds_only = {name: F.expr(f"if(kind = 'etf', {name}, NULL)") for name in ("preclose", "pct_chg")}
-    return typed_rows(tabular_bars.withColumns(funds_only))
+    return typed_rows(spread_if_small(tabular_bars).withColumns(funds_only))
 
 
 def typed_fund_bars(tabular_bars: DataFrame) -> DataFrame:
-    return typed_rows(tabular_bars.where("kind = 'etf'"))
+    return typed_rows(spread_if_small(tabular_bars.where("kind = 'etf'")))
 
 
 def typed_index_bars(tabular_bars: DataFrame) -> DataFrame:

@@ -82,11 +82,11 @@ class FundBarStream(TableStream):
             quoted = quotes.read_days(needed).join(distinct_symbols(delivered), "symbol", "left_semi")
             bars = with_calendar_preclose(quoted, self._stored(needed, quoted), days, prefer_stored=False)
             feed = amounts_on(self.landing.amount_bars, days)
-            judged = scratch.save(with_feed_amount(as_batch(screen_quoted_day(bars), ETF_DAILY), feed))
+            settled = scratch.save(with_feed_amount(as_batch(screen_quoted_day(bars), ETF_DAILY), feed))
             in_parallel(
                 self.spark,
-                lambda: self.warehouse.bars.revise(accepted(judged), withdrawn=rejected(judged)),
-                lambda: self.warehouse.quarantine.record("stream_etf_bars", judged),
+                lambda: self.warehouse.bars.revise(accepted(settled), withdrawn=rejected(settled)),
+                lambda: self.warehouse.quarantine.record("stream_etf_bars", settled),
             )
 
     def result(self) -> DataFrame:
@@ -111,13 +111,13 @@ class NavStream(TableStream):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         navs = self._table_to_write(self.NAVS)
         with Scratch(self.spark) as scratch:
-            judged = scratch.save(without_superseded(batch))
+            settled = scratch.save(without_superseded(batch))
             days, _ = in_parallel(
                 self.spark,
-                lambda: navs.merge(accepted(judged), partial(latest, keys=_KEY)),
-                lambda: self.warehouse.quarantine.record("nav_pages", judged),
+                lambda: navs.merge(accepted(settled), partial(latest, keys=_KEY)),
+                lambda: self.warehouse.quarantine.record("nav_pages", settled),
             )
-            self.warehouse.navs.upsert(navs.read_days(days).join(accepted(judged), _KEY, "left_semi"), counted=days)
+            self.warehouse.navs.upsert(navs.read_days(days).join(accepted(settled), _KEY, "left_semi"), counted=days)
 
     def result(self) -> DataFrame:
         return self.warehouse.navs.read()

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -54,23 +55,28 @@ class Export:
 
     def write_all(self) -> list[ExportResult]:
         """Replace the export of every table. One that fails is reported and left out of the manifest."""
-        results = in_parallel(self._spark, *(partial(self._attempt, table) for table in self._warehouse.tables))
-        self._update_manifest(results)
-        return results
+        return self._replace(self._warehouse.tables)
 
     def write(self, table: Table) -> ExportResult:
         """Replace the export of one table."""
-        result = self._attempt(table)
-        self._update_manifest([result])
-        return result
-
-    def refresh(self, table: Table, symbols: DataFrame) -> ExportResult:
-        """Rewrite only the files that hold `symbols`."""
-        rows, key = table.read(), _file_key(table)
-        stale = rows.join(symbols.select(key.alias("stale")), key == F.col("stale"), "left_semi")
-        result = self._write(table, stale, "dynamic", rows)
-        self._update_manifest([result])
-        return result
+        return self._replace([table])[0]
+
+    @contextmanager
+    def following(self, table: Table, symbols: DataFrame) -> Iterator[None]:
+        """Wrap a change to the rows of `symbols`, and afterwards rewrite only the files that hold them.
+
+        Meanwhile the table is out of the manifest. If a stop leaves it so, or it was never
+        exported, the next call exports it whole.
+        """
+        was_current = table.name in self.manifest()["tables"]
+        self._update_manifest(without=[table])
+        yield
+        if was_current:
+            rows, key = table.read(), _file_key(table)
+            stale = rows.join(symbols.select(key.alias("stale")), key == F.col("stale"), "left_semi")
+            self._update_manifest([self._write(table, stale, "dynamic", rows)])
+        else:
+            self._update_manifest([self._write_whole(table)])
 
     def read(self, table: Table) -> DataFrame:
         """The exported rows of a table, each with the `file` that holds it and its `file_key`."""
@@ -80,15 +86,24 @@ class Export:
     def manifest(self) -> dict[str, Any]:
         return json.loads(self._manifest.read_text()) if self._manifest.exists() else {"tables": {}}
 
+    def _replace(self, tables: Sequence[Table]) -> list[ExportResult]:
+        self._update_manifest(without=tables)
+        results = in_parallel(self._spark, *(partial(self._attempt, table) for table in tables))
+        self._update_manifest(result for result in results if result.error is None)
+        return results
+
     def _attempt(self, table: Table) -> ExportResult:
         try:
-            self._refuse_foreign_files(table)
-            rows = table.read()
-            return self._write(table, rows, "static", rows)
+            return self._write_whole(table)
         except Exception as error:
             log.exception("The export of %s failed.", table.name)
             return ExportResult(table.name, error=str(error))
 
+    def _write_whole(self, table: Table) -> ExportResult:
+        self._refuse_foreign_files(table)
+        rows = table.read()
+        return self._write(table, rows, "static", rows)
+
     def _write(self, table: Table, rows: DataFrame, overwrite_mode: str, whole: DataFrame) -> ExportResult:
         """Write `rows`, and describe the export afterwards, when it holds `whole`."""
         folder = self._folder_of(table)
@@ -102,18 +117,17 @@ class Export:
         if folder.count_children() > folder.count_children(_EXPORT_PARTS):
             raise FileExistsError(f"{self._folder_of(table)} holds files that are not part of an export.")
 
-    def _update_manifest(self, results: Iterable[ExportResult]) -> None:
-        now = datetime.now(UTC).isoformat()
-        tables = self.manifest()["tables"]
+    def _update_manifest(self, results: Iterable[ExportResult] = (), without: Iterable[Table] = ()) -> None:
+        """The manifest lists a table only while its files are complete and current."""
+        now, withdrawn = datetime.now(UTC).isoformat(), {table.name for table in without}
+        tables = {name: entry for name, entry in self.manifest()["tables"].items() if name not in withdrawn}
         for result in results:
-            tables.pop(result.table_name, None)
-            if result.error is None:
-                tables[result.table_name] = {
-                    "record_count": result.record_count,
-                    "file_count": result.file_count,
-                    "output_dir": f"{self.folder}/{result.table_name}",
-                    "last_updated": now,
-                }
+            tables[result.table_name] = {
+                "record_count": result.record_count,
+                "file_count": result.file_count,
+                "output_dir": f"{self.folder}/{result.table_name}",
+                "last_updated": now,
+            }
         manifest = {"generated_at": now, "db_path": self._warehouse.root, "tables": tables}
         self._manifest.write_text(json.dumps(manifest, indent=2))
 

@@ -149,6 +149,19 @@ def test_a_refresh_rewrites_only_the_changed_symbols_files(spark, warehouse, tmp
     assert export.manifest()["tables"]["etf_daily"]["file_count"] == 3
 
 
+def test_a_refresh_that_was_cut_short_is_made_good_by_the_next(spark, warehouse, tmp_path, monkeypatch):
+    warehouse.bars.insert(table_rows(spark, ETF_DAILY, bar("a", MON)))
+    export, batch = Export(warehouse, str(tmp_path / "export")), table_rows(spark, ETF_DAILY, bar("a", MON, 5.0))
+    export.write(warehouse.bars)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
+        patch.setattr("fundlake.warehouse.export.one_file_per_key", fail)
+        corrections.upsert_and_export(warehouse.bars, batch, export)
+    assert export.manifest()["tables"] == {}
+
+    assert rows(corrections.upsert_and_export(warehouse.bars, batch, export)) == []
+    assert rows(export.read(warehouse.bars), "close") == [(5.0,)]
+
+
 def test_setup_reports_the_declared_columns_and_keeps_the_rows(spark, warehouse, odd_market):
     sizes = {"etf_daily": len(stated(odd_market, "snapshot_bars")), "etf_nav": len(stated(odd_market, "snapshot_navs"))}
     expected = [

@@ -264,13 +264,15 @@ def test_imputation_without_any_known_amount(spark):
     assert rows(found.rows) == [(DAYS[0], "a", "impute", None, 400.0)]
 
 
-def test_planted_faults_outrank_a_crash_and_a_split(spark):
+def test_planted_faults_outrank_a_crash_a_split_and_a_rally(spark):
     chance = np.random.default_rng(0)
     market = np.cumprod(1 + chance.normal(0, 0.005, 80))
     market[20] *= 0.91
     bars, navs = {}, {}
     for fund in range(12):
         values = market * (1 + chance.normal(0, 0.001, 80)) * np.where((np.arange(80) >= 60) & (fund == 0), 2, 4)
+        if fund == 6:
+            values *= 1.09 ** np.clip(np.arange(80) - 33, 0, 3)
         for day, value in enumerate(values):
             bars[fund, day] = bar(f"5100{fund:02}.SH", DAYS[day], value, amount=100 * value)
             navs[fund, day] = {"date": DAYS[day], "symbol": f"5100{fund:02}.SH", "nav": value}
