@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fundlake import catalog
 from fundlake.operators.bars import HISTORY_START
+from fundlake.plans.corrections import reconcile_premiums
 from fundlake.plans.history import Span, run_backfill
 from fundlake.plans.outcome import JobReport
 from fundlake.plans.schedule import run_schedule
@@ -46,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     try:
-        return 0 if options.command(build_session(options.master), options) else 1
+        return 0 if options.command(build_session(options.master, dict(options.conf)), options) else 1
     except WarehouseBusy as busy:
         print(busy)
         return 3
@@ -92,6 +93,14 @@ def repair_amounts(spark: SparkSession, options: Namespace) -> bool:
     return True
 
 
+def refresh_premiums(spark: SparkSession, options: Namespace) -> bool:
+    """Bring stored premiums into line with bars and NAVs that were corrected since."""
+    warehouse = _warehouse(spark, options)
+    with warehouse.exclusive():
+        _show(reconcile_premiums(warehouse, options.since).groupBy("change").count())
+    return True
+
+
 def load_tabular(spark: SparkSession, options: Namespace) -> bool:
     """Load the all-text feeds of fund bars, index bars and factors."""
     return _print_reports(run_tabular_loads(_warehouse(spark, options), Landing(spark, options.landing)))
@@ -149,6 +158,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser("fundlake", description=__doc__, fromfile_prefix_chars="@")
     parser.convert_arg_line_to_args = partial(shlex.split, comments=True)
     parser.add_argument("--master", help="a Spark master such as local[8]; leave it out under spark-submit")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable[[SparkSession, Namespace], bool], *shared: ArgumentParser) -> ArgumentParser:
@@ -179,6 +189,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--start", default=HISTORY_START, **day)
     command.add_argument("--end", **day)
     add(repair_amounts, store, feeds).add_argument("--resume", action="store_true", help="skip funds already staged")
+    add(refresh_premiums, store).add_argument("--since", default=date.min, **day)
     add(load_tabular, store, feeds)
     add(load_files, store).add_argument("folder")
     add(compact, store).add_argument("months", nargs="+", metavar="YYYY-MM")
@@ -195,6 +206,11 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, dict(options.table_folder))
 

@@ -1,6 +1,6 @@
-"""Late and corrected bars: what follows from them in the bar table and in the export.
+"""Late and corrected bars: what follows from them in the bar table, the premiums and the export.
 
-Both jobs take whole rows of the table, one per key.
+Corrections are given as whole rows of their table, one per key.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fundlake.operators.bars import relinked_successors
 from fundlake.operators.calendar import dates_of
+from fundlake.operators.premium import premiums
 from fundlake.operators.worklists import distinct_symbols
 from fundlake.scratch import Scratch, materialize
 from fundlake.warehouse.export import Export
@@ -38,6 +39,22 @@ def correct_bars(warehouse: Warehouse, bars: DataFrame) -> DataFrame:
     return relinked
 
 
+def reconcile_premiums(warehouse: Warehouse, since: date = date.min) -> DataFrame:
+    """Make the premiums from `since` on agree with the stored bars and NAVs, writing only what differs.
+
+    The loads only upsert premiums, so one whose close or NAV was corrected to an unbelievable rate
+    would stay for ever. Returns each `change`, 'added', 'changed' or 'withdrawn', with its `old_rate`.
+    """
+    values = F.struct("close", "nav", "premium_rate")
+    due = premiums(warehouse.bars.read_range(since), warehouse.navs.read_range(since))
+    stored = warehouse.premiums.read_range(since).select(*_KEY, values.alias("old"))
+    change = "CASE WHEN old IS NULL THEN 'added' WHEN premium_rate IS NULL THEN 'withdrawn' ELSE 'changed' END"
+    differing = due.join(stored, _KEY, "full").where(~values.eqNullSafe(F.col("old")))
+    changes = materialize(differing.selectExpr(*due.columns, "old.premium_rate AS old_rate", f"{change} AS change"))
+    warehouse.premiums.revise(changes.where("change <> 'withdrawn'"), withdrawn=changes.where("change = 'withdrawn'"))
+    return changes
+
+
 def upsert_and_export(table: FactTable, rows: DataFrame, export: Export) -> DataFrame:
     """Upsert `rows` and rewrite the export's files of the symbols that changed.
 

@@ -164,6 +164,18 @@ def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return relinked.select("date", "symbol", "close", "old_preclose", "preclose", "pct_chg", "limit_up", "limit_down")
 
 
+def refresh_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored premiums that must be added, changed or withdrawn once the staged bars are upserted."""
+    landing = Landing(spark, data_dir)
+    warehouse = rehearsal(landing, "stored_bars", "stored_nav")
+    in_parallel(
+        spark,
+        lambda: store_premiums(warehouse, landing.stored_bars, landing.stored_nav),
+        lambda: warehouse.bars.upsert(_winning_staged_bars(landing)),
+    )
+    return corrections.reconcile_premiums(warehouse).drop("close", "nav")
+
+
 def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume the backfill of all six tables, and report per table."""
     landing = Landing(spark, data_dir)

@@ -11,7 +11,7 @@ from fundlake import Warehouse
 from fundlake.plans import corrections, queries, tabular, turnover
 from fundlake.plans.history import Span, backfill_fund_bars, run_backfill
 from fundlake.plans.outcome import FundTally
-from fundlake.schemas import ETF_DAILY
+from fundlake.schemas import ETF_DAILY, ETF_NAV
 from fundlake.session import in_parallel, local_frame
 from fundlake.sources.tabular import typed_fund_bars, typed_rows
 from fundlake.warehouse import Export
@@ -136,6 +136,17 @@ def test_a_correction_reaches_the_next_bar_and_no_further(spark, warehouse):
     assert data_files(f"{warehouse.bars.path}/month=2026-01") == january
 
 
+def test_premiums_follow_corrected_closes(spark, warehouse):
+    navs = [{"date": MON, "symbol": symbol, "nav": 4.0} for symbol in "abcd"]
+    warehouse.navs.insert(table_rows(spark, ETF_NAV, *navs))
+    warehouse.bars.insert(table_rows(spark, ETF_DAILY, *(bar(symbol, MON) for symbol in "abc")))
+    corrections.reconcile_premiums(warehouse)
+    warehouse.bars.upsert(table_rows(spark, ETF_DAILY, bar("b", MON, 4.04), bar("c", MON, 40.0), bar("d", MON)))
+    changes = rows(corrections.reconcile_premiums(warehouse, since=MON), "symbol", "change")
+    assert changes == [("b", "changed"), ("c", "withdrawn"), ("d", "added")]
+    assert rows(warehouse.premiums.read(), "symbol", "premium_rate") == [("a", 0.0), ("b", 1.0), ("d", 0.0)]
+
+
 def test_a_refresh_rewrites_only_the_changed_symbols_files(spark, warehouse, tmp_path):
     warehouse.bars.insert(table_rows(spark, ETF_DAILY, bar("same", MON), bar("changed", MON)))
     export = Export(warehouse, str(tmp_path / "export"))
