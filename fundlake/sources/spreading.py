@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from fundlake.session import estimated_bytes
+
 # Below this many compressed bytes per core, a scan's row groups cannot be dealt out evenly.
 _EVEN_SCAN_BYTES_PER_CORE = 4 * 2**20
 
@@ -17,5 +19,4 @@ def spread_if_small(feed: DataFrame) -> DataFrame:
     if feed.isStreaming:
         return feed
     cores = feed.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(str(feed._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return feed.repartition(cores, "seq") if estimated_bytes < cores * _EVEN_SCAN_BYTES_PER_CORE else feed
+    return feed.repartition(cores, "seq") if estimated_bytes(feed) < cores * _EVEN_SCAN_BYTES_PER_CORE else feed

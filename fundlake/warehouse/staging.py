@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fundlake.operators.versions import latest
 from fundlake.operators.worklists import with_membership
 from fundlake.scratch import Scratch
+from fundlake.session import in_parallel
 from fundlake.warehouse.journals import Journal, Ledger
 from fundlake.warehouse.tables import Table
 
@@ -36,16 +37,17 @@ class Replay:
 class Staging:
     """One table's saved batches.
 
-    A batch stops being pending by entering the ledger; its files are left alone. Every saved row
-    states the size of its batch, so a batch that has lost a file is noticed and not half applied.
+    The ledger tells which batches were saved and which were replayed; their files are left alone.
+    Every saved row states the size of its batch, so a batch that has lost a file is reported and
+    not half applied.
     """
 
     def __init__(self, table: Table, path: str, ledger: Ledger) -> None:
-        self._table = table
         schema = f"batch_name string, batch_rows bigint, seq bigint, {table.spec.schema}"
+        self._table = table
         self._saved = Journal(table.spark, path, schema)
         self._ledger = ledger
-        self._job = f"replay_{table.name}"
+        self._saving, self._replaying = f"stage_{table.name}", f"replay_{table.name}"
 
     def save(self, rows: DataFrame) -> str:
         """Save `rows` as a batch under a new name that sorts after earlier ones, and return the name."""
@@ -57,48 +59,54 @@ class Staging:
         """Save whole batches whose rows already carry `batch_name` and `seq`."""
         sizes = batches.groupBy("batch_name").agg(F.count("*").alias("batch_rows"))
         self._saved.append(batches.join(sizes, "batch_name"))
+        self._ledger.record(self._saving, sizes.select("batch_name"))
 
     def pending(self) -> DataFrame:
         """The names of the batches that still wait. A batch without rows never does."""
-        return self._rows().where("NOT applied").select("batch_name").distinct()
+        return self._names(self._saving).join(self._names(self._replaying), "batch_name", "left_anti")
 
     def replay(self) -> Replay:
         """Upsert all pending batches at once, or one at a time if that fails."""
-        if not self._saved.exists():
+        waiting = self.pending().count() if self._saved.exists() else 0
+        if not waiting:
             return Replay()
         with Scratch(self._table.spark) as scratch:
-            saved = self._rows()
-            measures = [F.expr("count(*) AS size"), F.expr("count(*) >= max(batch_rows) AS whole")]
-            batches = scratch.save(saved.where("NOT applied").groupBy("batch_name").agg(*measures))
-            size, broken = batches.selectExpr("sum(size) FILTER (WHERE whole)", "count_if(NOT whole)").first()
-            if not size:
-                return Replay(0, broken)
+            # Unreadable files are skipped in this one read, so the rows that are checked are the rows applied.
+            readable = self._saved.read(skip_unreadable=True)
+            saved = scratch.save(with_membership(readable, self._names(self._replaying), "applied"))
+            sizes = saved.where("NOT applied").groupBy("batch_name", "batch_rows").count()
+            whole = sizes.where("count >= batch_rows").drop("count")
             try:
-                self._apply(saved, batches.where("whole"))
-                return Replay(size, broken)
+                batches, rows = self._apply(saved, whole)
             except Exception:
                 log.exception("The saved batches of %s failed together; trying each alone.", self._table.name)
-                alone = self._apply_each(saved, batches.where("whole"))
-                return Replay(alone.recovered, alone.failed_batches + broken)
+                batches, rows = self._apply_each(saved, whole)
+        return Replay(rows, max(waiting - batches, 0))
 
-    def _rows(self) -> DataFrame:
-        applied = self._ledger.read().where(F.col("job") == self._job).selectExpr("item AS batch_name").distinct()
-        return with_membership(self._saved.read(skip_unreadable=True), applied, "applied")
+    def _names(self, job: str) -> DataFrame:
+        return self._ledger.read().where(F.col("job") == job).selectExpr("item AS batch_name").distinct()
 
-    def _apply(self, saved: DataFrame, batches: DataFrame) -> None:
+    def _apply(self, saved: DataFrame, batches: DataFrame) -> tuple[int, int]:
+        """Upsert the named batches, and return their number and that of their rows."""
         names = batches.select("batch_name")
         # Applied batches still compete, so that a batch that was held up cannot undo a later one.
         contenders = with_membership(saved, names, "due").where("due OR applied")
-        self._table.upsert(latest(contenders, self._table.spec.keys, REPLAY_ORDER).where("due"))
-        self._ledger.record(self._job, names)
-
-    def _apply_each(self, saved: DataFrame, batches: DataFrame) -> Replay:
-        recovered = failed = 0
-        for name, size, _ in batches.orderBy("batch_name").toLocalIterator():
+        with Scratch(self._table.spark) as scratch:
+            winners, (count, rows) = in_parallel(
+                self._table.spark,
+                lambda: scratch.save(latest(contenders, self._table.spec.keys, REPLAY_ORDER).where("due")),
+                batches.selectExpr("count(*)", "coalesce(sum(batch_rows), 0)").first,
+            )
+            self._table.upsert(winners)
+        self._ledger.record(self._replaying, names)
+        return count, rows
+
+    def _apply_each(self, saved: DataFrame, batches: DataFrame) -> tuple[int, int]:
+        count = rows = 0
+        for name, size in batches.orderBy("batch_name").toLocalIterator():
             try:
                 self._apply(saved, batches.where(F.col("batch_name") == name))
-                recovered += size
+                count, rows = count + 1, rows + size
             except Exception:
                 log.exception("Batch %s of %s stays pending.", name, self._table.name)
-                failed += 1
-        return Replay(recovered, failed)
+        return count, rows

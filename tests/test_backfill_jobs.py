@@ -43,7 +43,8 @@ def test_an_interrupted_backfill_resumes_to_the_same_tables(spark, warehouse, fe
         )
     assert [report.table_name for report in first if not report.success] == ["etf_nav"]
     assert first[0].funds == FundTally(funds=2, finished=0, loaded=1, failed=1, failed_codes=[B])
-    assert rows(warehouse.ledger.read()) == [("adjust_factor", A), ("etf_daily", A)]
+    ((staged_batch,),) = rows(warehouse.staging(warehouse.navs).pending())
+    assert rows(warehouse.ledger.read()) == [("adjust_factor", A), ("etf_daily", A), ("stage_etf_nav", staged_batch)]
 
     second = run_backfill(warehouse, feeds.landing)
     assert [report.record_count for report in second] == [0, 2, 0, 2, 2, 2]

@@ -145,13 +145,15 @@ def test_failed_writes_are_staged_and_replayed_without_blocking_each_other(wareh
     assert data_files(warehouse.root) == before
 
 
-def test_a_staged_batch_that_lost_rows_is_not_half_applied(warehouse, bars):
+def test_a_staged_batch_that_lost_rows_is_reported_and_not_half_applied(warehouse, bars):
     staging = warehouse.staging(warehouse.bars)
     staging.save(bars(bar("a", MON), bar("b", MON)))
     (file,) = Path(warehouse.root, "staging").rglob("*.parquet")
-    pq.write_table(pq.read_table(file).slice(0, 1), file.with_name("part-survivor.parquet"))
+    survivor = pq.read_table(file).slice(0, 1)
     file.write_text("made-up damage")
     assert staging.replay() == Replay(failed_batches=1)
+    pq.write_table(survivor, file.with_name("part-survivor.parquet"))
+    assert staging.replay() == Replay(failed_batches=1)
     assert closes(warehouse) == []
 
 
