@@ -1,7 +1,7 @@
 """Each fund's closest substitutes, by the correlation of daily changes.
 
-Up to some thousands of funds all are compared. Beyond that the search is approximate, and each of
-its passes is linear in the data:
+Up to tens of thousands of funds all are compared. Beyond that the search is approximate, and each
+of its passes is linear in the data:
 
 1. All funds are compared with a random sample, the *landmarks*, to find the nearest of these.
 2. A pass sorts the funds by a random ordering of their nearest landmarks, which puts similar funds
@@ -45,19 +45,25 @@ SAMPLE_SIZE = 1000
 TARGET_RECALL = 0.95
 CORRELATION_TOLERANCE = 0.001
 
-# With this many blocks or fewer, comparing all funds costs no more than searching.
-_EXACT_BLOCKS = 16
+# Up to about this many funds, comparing all takes no longer than searching.
+EXACT_UP_TO = 32_000
 
 _NEAREST_LANDMARKS = 10
 
 
 def closest_peers(
-    bars: DataFrame, places: int = 5, block_size: int = BLOCK_SIZE, sample_size: int = SAMPLE_SIZE
+    bars: DataFrame,
+    places: int = 5,
+    exact_up_to: int = EXACT_UP_TO,
+    block_size: int = BLOCK_SIZE,
+    sample_size: int = SAMPLE_SIZE,
 ) -> DataFrame:
     """Each fund's most correlated other funds, as (symbol, place, peer, correlation, days)."""
     series = packed(bars, "pct_chg")
-    blocks = math.ceil(series.count() / block_size)
-    found = _search(series, places, block_size, sample_size, blocks // 4) if blocks > _EXACT_BLOCKS else None
+    funds = series.count()
+    # A pass multiplies each block once. Comparing all multiplies each with half the others.
+    max_passes = math.ceil(funds / block_size / 4)
+    found = _search(series, places, block_size, sample_size, max_passes) if funds > exact_up_to else None
     if found is None:
         found = best_overall(_best_per_tile(tiles_within(series, block_size), places), places)
     return found.withColumnRenamed("match", "peer")

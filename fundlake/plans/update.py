@@ -37,7 +37,8 @@ class Update:
 
     @property
     def success(self) -> bool:
-        return all(report.success for report in self.reports) and not any(export.error for export in self.exports)
+        exported = not any(export.error for export in self.exports)
+        return exported and not self.replay.failed_batches and all(report.success for report in self.reports)
 
 
 def run_daily_update(

@@ -109,7 +109,8 @@ def test_the_search_among_many_funds_finds_nine_in_ten_peers_without_comparing_a
     many = pd.DataFrame(families + noise, DAYS[:60]).add_prefix("fund").mask(chance.random(noise.shape) < 0.05)
     monkeypatch.setattr(peers, "tiles_within", None)
 
-    found = peers.closest_peers(as_bars(spark, many), places=2, block_size=30, sample_size=100).toPandas()
+    bars = as_bars(spark, many)
+    found = peers.closest_peers(bars, places=2, exact_up_to=0, block_size=30, sample_size=100).toPandas()
     true = many.corr(min_periods=40).mask(np.eye(600, dtype=bool))
     assert len(found) == 1200
     assert np.allclose(found.correlation, [true.at[pair] for pair in zip(found.symbol, found.peer)])
@@ -118,7 +119,8 @@ def test_the_search_among_many_funds_finds_nine_in_ten_peers_without_comparing_a
 
 
 def test_a_search_that_finds_too_little_gives_way_to_comparing_all(spark, changes):
-    assert rows(peers.closest_peers(as_bars(spark, changes), block_size=1, sample_size=2)) == expected_peers(changes)
+    found = peers.closest_peers(as_bars(spark, changes), exact_up_to=0, block_size=1, sample_size=2)
+    assert rows(found) == expected_peers(changes)
 
 
 def test_twins_and_peers_of_the_sample(spark, sample):

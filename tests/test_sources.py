@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import math
+import random
+import re
+from contextlib import suppress
 from datetime import UTC, datetime
 
 import pytest
@@ -49,6 +53,51 @@ def test_a_misshapen_part_costs_only_itself(feeds):
     ]
 
 
+def damaged_payloads(count: int) -> list[str]:
+    """Payloads in which any part may have another shape, and a character may be lost, added or cut off."""
+    chance = random.Random(0)
+
+    def mostly(value: object) -> object:
+        return chance.choice(
+            [None, "", "份额", 7, 2.5, True, [], {}, [[]], {"day": 1}]
+        ) if chance.random() < 0.06 else value
+
+    def payload() -> str:
+        lists = {
+            name: mostly([mostly([mostly(cell) for cell in cells(MON, 4)]) for _ in "ab"]) for name in ("qfqday", "day")
+        }
+        data = {"before": mostly({}), "sh510300": mostly(lists), "after": mostly({})}
+        text = json.dumps(mostly({"msg": "好", "data": mostly(data)}), ensure_ascii=False)
+        at = chance.randrange(len(text) + 1)
+        typos = [text[:at], text[:at] + text[at + 1 :], text[:at] + chance.choice('{}[],:"\\ x0') + text[at:]]
+        return chance.choice([text] * 4 + typos)
+
+    return [payload() for _ in range(count)]
+
+
+def python_closes(payload: str) -> list[float | None]:
+    def close(bar: object) -> float | None:
+        match bar:
+            case [_, _, str() | int() | float() as cell, *_] if re.fullmatch(r" ?[\d.]+ ?", str(cell)):
+                return float(cell)
+        return None
+
+    with suppress(json.JSONDecodeError):
+        match json.loads(payload):
+            case {"data": {"sh510300": {"day": [*bars]}}}:
+                return [close(bar) for bar in bars]
+    return []
+
+
+def test_damaged_payloads_decode_as_with_pythons_parser(feeds):
+    payloads = damaged_payloads(20_000)
+    feeds.land("kline_payloads", *(answer("510300", YEAR, payload, seq=seq) for seq, payload in enumerate(payloads)))
+    expected = {(seq, *bar) for seq, payload in enumerate(payloads) for bar in enumerate(python_closes(payload))}
+    differing = expected ^ set(rows(decode_bars(feeds.landing.quotes), "seq", "pos", "close"))
+    assert len(expected) > 10_000
+    assert [payloads[seq] for seq, _, _ in differing] == []
+
+
 @pytest.mark.parametrize(
     ("fallback", "closes"),
     [(Fallback.NEVER, [1]), (Fallback.IF_ABSENT, [1, 2]), (Fallback.IF_ABSENT_OR_EMPTY, [1, 2, 3])],
