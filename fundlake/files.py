@@ -18,6 +18,9 @@ class StoragePath:
     def exists(self) -> bool:
         return self._storage.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self.exists() and self._storage.getFileStatus(self._path).isFile()
+
     def children(self, pattern: str = "*") -> list[str]:
         """The names inside this folder that match a glob pattern, in order; none if the folder is absent."""
         return sorted(status.getPath().getName() for status in self._statuses(pattern))

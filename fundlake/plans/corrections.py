@@ -25,8 +25,7 @@ _KEY = ["date", "symbol"]
 def correct_bars(warehouse: Warehouse, bars: DataFrame) -> DataFrame:
     """Upsert `bars`, and bring the previous close, change and limits of the bars after them into line.
 
-    Both go into one write, so the table is never left with only half of a correction. Returns the
-    recomputed bars with their `old_preclose`.
+    Both go into one upsert, so a month is rewritten once. Returns the recomputed bars with their `old_preclose`.
     """
     with Scratch(warehouse.spark) as scratch:
         bars = scratch.save(bars)

@@ -43,8 +43,10 @@ class Landing:
         reader = self.spark.readStream.schema(LANDED[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A stream insists on a folder unless it is given a pattern, so the name is put in braces.
-        return reader.parquet(self.path(f"{{{name}}}"))
+        if StoragePath(self.spark, self.path(name)).is_file():
+            # A stream takes a single file only if it is named by a pattern, which the braces make of it.
+            return reader.parquet(self.path(f"{{{name}}}"))
+        return reader.parquet(self.path(name))
 
     @property
     def quotes(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Rows are replaced through Spark's dynamic partition overwrite: tasks write beside the table, and
 the touched partitions are swapped in when all of them have succeeded. A lost executor or a failed
-job therefore leaves the table as it was. A table must have one writer at a time.
+job therefore never leaves a month half written. A table must have one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ from pyspark.sql.types import StructType
 
 from fundlake.files import StoragePath
 from fundlake.functions.dates import month_key, month_of, on_days, within
+from fundlake.operators.calendar import dates_of
 from fundlake.schemas import TableSpec
-from fundlake.session import local_frame, parsed_schema
+from fundlake.session import in_parallel, local_frame, parsed_schema
 from fundlake.warehouse.layout import appending
 
 # Rows written per date. A table without dates has the single key None.
@@ -183,15 +185,20 @@ class FactTable(Table):
     def _combine(
         self, days: Collection[date], rows: DataFrame, combined: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Rewrite the months of `days`, unless the days are new: an evening's load only adds files."""
-        if not days:
-            return
-        months = _months(days) & self._partitions()
-        stored = self._read_months(months) if months else None
-        if stored is None or stored.where(on_days("date", days)).isEmpty():
-            self.insert(rows)
-        else:
-            self.overwrite(combined(stored, rows))
+        """Rewrite the months in which a key of `rows` is stored already, and only add files to the others.
+
+        Looking at the keys first is what keeps a new day, or a new fund's ten years, from rewriting the table.
+        """
+        months, clashing = _months(days), set()
+        if months & self._partitions():
+            clashing = _months(dates_of(self.read_days(days).join(rows, list(self.spec.keys), "left_semi")))
+        in_clashing = month_key("date").isin(sorted(clashing))
+        writes = []
+        if clashing:
+            writes.append(partial(self.overwrite, combined(self._read_months(clashing), rows.where(in_clashing))))
+        if months - clashing:
+            writes.append(partial(self.insert, rows.where(~in_clashing)))
+        in_parallel(self.spark, *writes)
 
     def _read_months(self, months: set[str]) -> DataFrame:
         present = sorted(months & self._partitions())

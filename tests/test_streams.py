@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fundlake import Warehouse
+from fundlake import Landing, Warehouse
 from fundlake.plans.snapshot import import_snapshot
 from fundlake.schemas import LANDED
 from fundlake.streaming.monitors import FailureBursts, FeedHealth, QualityGate
@@ -111,6 +111,14 @@ def test_late_corrections_withdraw_and_restore_the_next_days_bar(warehouse, feed
     assert rows(stream.catch_up(), "date", "close", "preclose") == [(TUE, 4.1, None)]
 
 
+def test_a_feed_may_be_partitioned_by_trade_date(spark, warehouse, feeds, tmp_path):
+    feeds.land("kline_payloads", quote("510001", MON, 4.0), quote("510001", TUE, 4.1))
+    partitioned = Landing(spark, str(tmp_path / "partitioned"))
+    feeds.landing.quotes.write.parquet(partitioned.path("kline_payloads"), partitionBy="start_date")
+    feeds.landing.calendar.write.parquet(partitioned.path("trade_calendar"))
+    assert rows(FundBarStream(warehouse, partitioned).catch_up(), "date", "preclose") == [(MON, None), (TUE, 4.0)]
+
+
 def test_a_premium_waits_for_both_halves_and_can_be_withdrawn(warehouse, feeds):
     stream = PremiumStream(warehouse, feeds.landing)
     feeds.land("nav_pages", nav_page("510001", MON, {MON: 4.0}))

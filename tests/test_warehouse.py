@@ -70,6 +70,14 @@ def test_a_new_day_is_appended_and_can_be_compacted_later(warehouse, bars):
     assert closes(warehouse) == [("a", MON, 4.0), ("a", TUE, 4.0)]
 
 
+def test_only_months_with_a_replaced_key_are_rewritten(warehouse, bars):
+    warehouse.bars.upsert(bars(bar("a", JAN), bar("a", MON)))
+    january = data_files(f"{warehouse.bars.path}/month=2026-01")
+    warehouse.bars.upsert(bars(bar("new", JAN), bar("new", MON), bar("a", MON, 5.0)))
+    assert closes(warehouse) == [("a", JAN, 4.0), ("a", MON, 5.0), ("new", JAN, 4.0), ("new", MON, 4.0)]
+    assert data_files(f"{warehouse.bars.path}/month=2026-01") > january
+
+
 def test_files_are_sorted_by_symbol_and_date(warehouse, bars):
     warehouse.bars.upsert(bars(bar("b", MON), bar("a", TUE), bar("a", MON)))
     (file,) = Path(warehouse.bars.path).rglob("*.parquet")
