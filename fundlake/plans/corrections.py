@@ -61,7 +61,7 @@ def upsert_and_export(table: FactTable, rows: DataFrame, export: Export) -> Data
     keys `inserted` and `updated` for each changed symbol.
     """
     whole_row = F.struct(*table.spec.columns)
-    stored = table.read_days(dates_of(rows)).select(*_KEY, whole_row.alias("stored"))
+    stored = table.read_around(dates_of(rows)).select(*_KEY, whole_row.alias("stored"))
     differing = rows.join(stored, _KEY, "left").where(~whole_row.eqNullSafe(F.col("stored")))
     changed = materialize(differing.withColumn("is_new", F.isnull("stored")).drop("stored"))
     with export.following(table, distinct_symbols(changed)):

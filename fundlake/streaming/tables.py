@@ -117,7 +117,8 @@ class NavStream(TableStream):
                 lambda: navs.merge(accepted(settled), partial(latest, keys=_KEY)),
                 lambda: self.warehouse.quarantine.record("nav_pages", settled),
             )
-            self.warehouse.navs.upsert(navs.read_days(days).join(accepted(settled), _KEY, "left_semi"), counted=days)
+            winners = navs.read_around(days).join(accepted(settled), _KEY, "left_semi")
+            self.warehouse.navs.upsert(winners, counted=days)
 
     def result(self) -> DataFrame:
         return self.warehouse.navs.read()
@@ -145,7 +146,7 @@ class PremiumStream(TableStream):
         halves = self._table_to_write(self.HALVES)
         with Scratch(self.spark) as scratch:
             delivered, days = _keep_latest(halves, batch, scratch)
-            touched = halves.read_days(days).join(delivered, _KEY, "left_semi")
+            touched = halves.read_around(days).join(delivered, _KEY, "left_semi")
             sides = [F.expr(f"max(value) FILTER (WHERE half = '{half}') AS {half}") for half in ("close", "nav")]
             pairs = scratch.save(touched.groupBy(*_KEY).agg(*sides).dropna().withColumn("premium_rate", premium_rate()))
             self.warehouse.premiums.revise(pairs.where("premium_rate IS NOT NULL"), pairs.where("premium_rate IS NULL"))
@@ -171,8 +172,8 @@ class AmountRepairStream(TableStream):
         with Scratch(self.spark) as scratch:
             offers = scratch.save(earliest(batch, ["code", "date"], values=["seq", "pos", "amount"]))
             days = dates_of(offers)
-            known = patches.read_days(days).selectExpr(*_KEY, "struct(seq, pos, amount) AS patch")
-            bars = self.warehouse.bars.read_days(days).join(known, _KEY, "left")
+            known = patches.read_around(days).selectExpr(*_KEY, "struct(seq, pos, amount) AS patch")
+            bars = self.warehouse.bars.read_around(days).join(known, _KEY, "left")
             bars = bars.where("amount = 0 OR patch IS NOT NULL")
             offered = with_feed_row(bars, offers, "inner").withColumn("best", F.least("feed", "patch"))
             outdated = offered.where("NOT (best <=> patch AND best.amount <=> amount)").drop("amount", "feed", "patch")

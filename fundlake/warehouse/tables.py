@@ -145,6 +145,11 @@ class FactTable(Table):
     def read_days(self, days: Collection[date]) -> DataFrame:
         return self._read_months(_months(days)).where(on_days("date", days))
 
+    def read_around(self, days: Collection[date]) -> DataFrame:
+        """The rows of `days` and perhaps of others in their months. Before a join, that spares a long list of dates."""
+        span = within("date", min(days, default=date.max), max(days, default=date.min))
+        return self._read_months(_months(days)).where(span)
+
     def read_range(self, start: date, end: date | None = None, columns: Sequence[str] = ("*",)) -> DataFrame:
         """The rows from `start` up to but not including `end`, so that adjacent ranges fit together."""
         last = end - timedelta(days=1) if end else date.max
@@ -191,7 +196,7 @@ class FactTable(Table):
         """
         months, clashing = _months(days), set()
         if months & self._partitions():
-            clashing = _months(dates_of(self.read_days(days).join(rows, list(self.spec.keys), "left_semi")))
+            clashing = _months(dates_of(self.read_around(days).join(rows, list(self.spec.keys), "left_semi")))
         in_clashing = month_key("date").isin(sorted(clashing))
         writes = []
         if clashing:

@@ -28,6 +28,11 @@ from tests.support import rows, stated, table_rows
 DAYS = [date(2025, 1, 1) + timedelta(days=offset) for offset in range(150)]
 
 
+@pytest.fixture(params=["sample", "odd_market"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
 def changes() -> pd.DataFrame:
     """Daily changes by date and symbol: copies, a chain of near twins, loners, and series that are flat or short."""
@@ -123,10 +128,10 @@ def test_a_search_that_finds_too_little_gives_way_to_comparing_all(spark, change
     assert rows(found) == expected_peers(changes)
 
 
-def test_twins_and_peers_of_the_sample(spark, sample):
-    stored = stored_changes(sample)
-    assert rows(queries.fund_twin_groups(spark, sample).drop("most_traded")) == expected_groups(stored)
-    assert rows(queries.correlated_peers(spark, sample)) == expected_peers(stored)
+def test_twins_and_peers_of_stored_bars(spark, folder):
+    stored = stored_changes(folder)
+    assert rows(queries.fund_twin_groups(spark, folder).drop("most_traded")) == expected_groups(stored)
+    assert rows(queries.correlated_peers(spark, folder)) == expected_peers(stored)
 
 
 def test_correlation_survives_a_level_far_from_the_shared_days():
@@ -136,9 +141,9 @@ def test_correlation_survives_a_level_far_from_the_shared_days():
     assert matrices.correlations(left, right, 40)[0] == pytest.approx(1, abs=1e-9)
 
 
-def test_the_inferred_index_is_the_best_correlated_one(spark, odd_market):
-    navs = stated(odd_market, "snapshot_navs").to_pandas().query("acc_nav > 0")
-    closes = stated(odd_market, "load_tabular_index").to_pandas()
+def test_the_inferred_index_is_the_best_correlated_one(spark, folder):
+    navs = stated(folder, "snapshot_navs").to_pandas().query("acc_nav > 0")
+    closes = stated(folder, "load_tabular_index").to_pandas()
     expected = []
     for symbol, fund in navs.groupby("symbol"):
         shared = {index: fund.merge(bars, on="date").sort_values("date") for index, bars in closes.groupby("symbol")}
@@ -147,7 +152,7 @@ def test_the_inferred_index_is_the_best_correlated_one(spark, odd_market):
         }
         for value, index, days in sorted((-pair[0], index, pair[1]) for index, pair in found.items() if pair)[:1]:
             expected.append((symbol, index, pytest.approx(-value), days))
-    assert rows(queries.infer_tracking_index(spark, odd_market)) == expected != []
+    assert rows(queries.infer_tracking_index(spark, folder)) == expected != []
 
 
 def test_equal_indices_tie_to_the_smaller_symbol_and_flat_ones_never_match(spark):
@@ -171,8 +176,8 @@ def assert_first_component(found, changes: pd.DataFrame) -> None:
     assert shares == pytest.approx([strengths[0] ** 2 / (strengths**2).sum()] * len(shares))
 
 
-def test_loadings_of_the_sample(spark, sample):
-    assert_first_component(queries.market_factor_loadings(spark, sample), stored_changes(sample))
+def test_loadings_of_stored_bars(spark, folder):
+    assert_first_component(queries.market_factor_loadings(spark, folder), stored_changes(folder))
 
 
 def test_loadings_converge_without_a_dominant_factor(spark):
@@ -204,6 +209,20 @@ def test_categories_beat_naming_the_commonest(spark, data_root, scale):
         assert suggestions.test_accuracy == pytest.approx((test.predicted_type == test.known_type).mean())
 
 
+def test_categories_are_learnt_from_co_movement_and_never_from_held_out_labels(spark):
+    chance = np.random.default_rng(0)
+    factors = chance.normal(size=(60, 3))
+    funds = pd.DataFrame({f"fund{n:02}": factors[:, n % 3] + chance.normal(0, 0.4, 60) for n in range(21)}, DAYS[:60])
+    # The three funds that will be held out carry a label that no other has. The last six carry none.
+    labels = {symbol: "held out" if n % 5 == 4 else f"type{n % 3}" for n, symbol in enumerate(funds.columns[:15])}
+    entries = [(place, label, [{"code": symbol}]) for place, (symbol, label) in enumerate(labels.items())]
+    bars = as_bars(spark, funds.mask(chance.random(funds.shape) < 0.1))
+
+    found = suggest_categories(bars, table_rows(spark, ETF_NAV), local_frame(spark, entries, LANDED["classification"]))
+    assert rows(found.rows, "symbol", "predicted_type") == [(symbol, f"type{n % 3}") for n, symbol in enumerate(funds)]
+    assert (found.test_funds, found.test_accuracy) == (3, 0.0)
+
+
 @pytest.mark.parametrize(("codes", "suggested"), [([], (None, None)), (["copy0"], ("only", 1.0))])
 def test_with_fewer_than_two_categories_there_is_nothing_to_learn(spark, changes, codes, suggested):
     classification = local_frame(spark, [(0, "only", [{"code": code} for code in codes])], LANDED["classification"])
@@ -297,8 +316,17 @@ def test_planted_faults_outrank_a_crash_a_split_and_a_rally(spark):
     assert found[4][-1] < 5 < found[3][-1]
 
 
-def test_spike_tolerant_cleaning_equals_a_walk_through_each_series(spark, odd_market):
-    bars = stated(odd_market, "quote_bars").to_pandas().query("is_fund and not daily and fq_type == '' and close > 0")
+def test_odd_rows_get_finite_scores_and_one_place_each(spark, odd_market):
+    found = queries.bar_anomaly_scores(spark, odd_market).toPandas().sort_values("place")
+    audit = stated(odd_market, "stored_rule_audit").to_pandas()
+    sound_rows = (audit.bars - audit.rule_breaks).sum() + len(stated(odd_market, "snapshot_navs"))
+    assert list(found.place) == list(range(1, sound_rows + 1))
+    assert np.isfinite(found.score).all()
+    assert found.score.is_monotonic_decreasing
+
+
+def test_spike_tolerant_cleaning_equals_a_walk_through_each_series(spark, folder):
+    bars = stated(folder, "quote_bars").to_pandas().query("is_fund and not daily and fq_type == '' and close > 0")
     bars = bars.dropna(subset="date").sort_values(["seq", "pos"]).drop_duplicates(["code", "date"], keep="last")
     expected = []
     for code, series in bars[bars.date >= date(2016, 1, 1)].sort_values("date").groupby("code"):
@@ -309,15 +337,15 @@ def test_spike_tolerant_cleaning_equals_a_walk_through_each_series(spark, odd_ma
             )
             expected.append((code, day, close, anchor, fine))
             anchor, before = close if fine else anchor, close
-    assert rows(spike_tolerant_cleaning(spark, odd_market)) == expected
+    assert rows(spike_tolerant_cleaning(spark, folder)) == expected
 
 
-def test_premium_quantiles_are_within_their_rank_error(spark, sample):
-    rates = stated(sample, "stored_premiums").to_pandas().merge(
-        stated(sample, "flatten_classification").to_pandas(), how="left"
+def test_premium_quantiles_are_within_their_rank_error(spark, folder):
+    rates = stated(folder, "stored_premiums").to_pandas().merge(
+        stated(folder, "flatten_classification").to_pandas(), how="left"
     )
     groups = rates.groupby([rates.etf_type.fillna(UNCLASSIFIED), pd.to_datetime(rates.date).dt.year]).premium_rate
-    found = rows(premium_quantiles(spark, sample))
+    found = rows(premium_quantiles(spark, folder))
     assert [row[:3] for row in found] == [(*key, len(group)) for key, group in groups]
     for row, (_, group) in zip(found, groups):
         slack = 0.001 * len(group) + 1
