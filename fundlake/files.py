@@ -5,7 +5,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from fundlake.session import local_frame
 
 
 class StoragePath:
@@ -70,3 +72,10 @@ class PrivatePath(StoragePath):
     def remove(self) -> None:
         self._storage.delete(self._path, True)
         self._storage.cancelDeleteOnExit(self._path)
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str, **options: str | bool) -> DataFrame:
+    """The Parquet files at `path`, or no rows if nothing was written there yet."""
+    if not StoragePath(spark, path).exists():
+        return local_frame(spark, [], schema)
+    return spark.read.schema(schema).options(**options).parquet(path)

@@ -51,7 +51,7 @@ def _scaled(funds: DataFrame) -> tuple[DataFrame, float]:
 def _best_fit(vectors: DataFrame, segments: int, spread: float) -> KMeansModel:
     fits = {}
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=segments, seed=seed, tol=1e-3, maxIter=300, predictionCol="cluster").fit(vectors)
+        model = KMeans(k=segments, seed=seed, tol=1e-5, maxIter=300, predictionCol="cluster").fit(vectors)
         empty, remaining = segments - sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost
         if not empty and remaining <= _ACCEPTABLE_SPREAD * spread:
             return model

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlake.files import read_if_present
 from fundlake.functions.dates import utc_date
 from fundlake.functions.symbols import is_dotted
 from fundlake.operators.quality import rejection, screen_fund_bars
@@ -13,7 +14,6 @@ from fundlake.scratch import Scratch
 from fundlake.sources.quotes import with_entry
 from fundlake.sources.tabular import typed_bars
 from fundlake.streaming.runner import Stream
-from fundlake.warehouse.journals import Journal
 
 BURST_GAP = "30 minutes"
 MIN_BURST_FAILURES = 3
@@ -45,7 +45,7 @@ class QualityGate(Stream):
 
     def result(self) -> DataFrame:
         """The running number of rows per UTC fetch date, kind and outcome, which is a rule or 'OK'."""
-        counts = Journal(self.spark, f"{self.folder}/counts", self._COUNTS).read()
+        counts = read_if_present(self.spark, f"{self.folder}/counts", self._COUNTS)
         return counts.groupBy("fetch_date", "kind", "outcome").agg(F.expr("sum(row_count) AS row_count"))
 
     def accepted(self) -> DataFrame:
@@ -55,7 +55,7 @@ class QualityGate(Stream):
         return self._read("route=quarantine")
 
     def _read(self, folder: str) -> DataFrame:
-        return Journal(self.spark, f"{self.folder}/rows/{folder}", self._ROWS).read()
+        return read_if_present(self.spark, f"{self.folder}/rows/{folder}", self._ROWS)
 
 
 class FeedHealth(Stream):
@@ -111,8 +111,8 @@ class FailureBursts(Stream):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         own_slots = f"{self.folder}/slots/batch={batch_id}"
         _slots(batch).write.parquet(own_slots, "overwrite")
-        codes = Journal(self.spark, own_slots, self._SPAN).read().select("code").distinct()
-        slots = Journal(self.spark, f"{self.folder}/slots", self._SPAN).read().join(codes, "code", "left_semi")
+        codes = self.spark.read.schema(self._SPAN).parquet(own_slots).select("code").distinct()
+        slots = self.spark.read.schema(self._SPAN).parquet(f"{self.folder}/slots").join(codes, "code", "left_semi")
         alerts = self._table_to_write(self.ALERTS)
         with Scratch(self.spark) as scratch:
             now = bursts(slots).withColumns({"date": utc_date("first_at"), "stands": F.lit(True)})

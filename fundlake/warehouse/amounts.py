@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlake.files import StoragePath
+from fundlake.files import read_if_present
 from fundlake.functions.symbols import file_key
-from fundlake.session import local_frame
 from fundlake.warehouse.layout import one_file_per_key
 
 _SCHEMA = "date date, symbol string, amount double"
@@ -26,7 +25,5 @@ class StagedAmounts:
 
     def read(self) -> DataFrame:
         """All staged amounts. Empty and unreadable files are skipped."""
-        if not StoragePath(self.spark, self.path).exists():
-            return local_frame(self.spark, [], _SCHEMA)
-        reader = self.spark.read.schema(_SCHEMA).option("ignoreCorruptFiles", True)
-        return reader.parquet(self.path, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        options = {"ignoreCorruptFiles": True, "recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
+        return read_if_present(self.spark, self.path, _SCHEMA, **options)

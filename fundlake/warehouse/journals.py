@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.files import StoragePath
+from fundlake.files import StoragePath, read_if_present
 from fundlake.operators.quality import rejected
 from fundlake.operators.worklists import finished_items
-from fundlake.session import local_frame, parsed_schema
+from fundlake.session import parsed_schema
 from fundlake.warehouse.layout import appending
 
 
@@ -29,9 +29,7 @@ class Journal:
         return StoragePath(self.spark, self.path).exists()
 
     def read(self, skip_unreadable: bool = False) -> DataFrame:
-        if not self.exists():
-            return local_frame(self.spark, [], self._schema)
-        return self.spark.read.schema(self._schema).option("ignoreCorruptFiles", skip_unreadable).parquet(self.path)
+        return read_if_present(self.spark, self.path, self._schema, ignoreCorruptFiles=skip_unreadable)
 
     def append(self, rows: DataFrame) -> None:
         conformed = rows.to(parsed_schema(self._schema)).hint("rebalance")

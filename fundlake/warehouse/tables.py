@@ -168,15 +168,19 @@ class FactTable(Table):
         return offered
 
     def revise(self, rows: DataFrame, withdrawn: DataFrame) -> Written:
-        """Upsert `rows` and take the keys of `withdrawn` out of the table."""
-        written = self._count(rows)
-        shrinking = _months(self._count(withdrawn)) & self._partitions()
-        if not shrinking:
-            self._combine(written, rows, self._replacing)
-            return written
-        kept = self._read_months(shrinking | _months(written)).join(withdrawn, list(self.spec.keys), "left_anti")
-        emptied = shrinking - _months(written) - _months(self._count(kept))
-        self.overwrite(self._replacing(kept, rows))
+        """Take the keys of `withdrawn` out of the table and upsert `rows`, rewriting each month at most once."""
+        keys = list(self.spec.keys)
+        written, shrinking = in_parallel(
+            self.spark, lambda: self._count(rows), lambda: self._months_holding(withdrawn, dates_of(withdrawn))
+        )
+
+        def remaining(stored: DataFrame) -> DataFrame:
+            return stored.join(withdrawn, keys, "left_anti")
+
+        emptied = shrinking - _months(written)
+        if emptied:
+            emptied -= _months(dates_of(remaining(self._read_months(emptied))))
+        self._combine(written, rows, lambda stored, new: self._replacing(remaining(stored), new), shrinking)
         # An overwrite passes over the months for which it has no rows.
         for month in emptied:
             self._empty().write.parquet(self._folder(month), "overwrite")
@@ -188,23 +192,31 @@ class FactTable(Table):
             self.overwrite(self._read_months(present))
 
     def _combine(
-        self, days: Collection[date], rows: DataFrame, combined: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        days: Collection[date],
+        rows: DataFrame,
+        combined: Callable[[DataFrame, DataFrame], DataFrame],
+        also_rewrite: Iterable[str] = (),
     ) -> None:
         """Rewrite the months in which a key of `rows` is stored already, and only add files to the others.
 
         Looking at the keys first is what keeps a new day, or a new fund's ten years, from rewriting the table.
         """
-        months, clashing = _months(days), set()
-        if months & self._partitions():
-            clashing = _months(dates_of(self.read_around(days).join(rows, list(self.spec.keys), "left_semi")))
-        in_clashing = month_key("date").isin(sorted(clashing))
+        rewritten = self._months_holding(rows, days).union(also_rewrite)
+        is_rewritten = month_key("date").isin(sorted(rewritten))
         writes = []
-        if clashing:
-            writes.append(partial(self.overwrite, combined(self._read_months(clashing), rows.where(in_clashing))))
-        if months - clashing:
-            writes.append(partial(self.insert, rows.where(~in_clashing)))
+        if rewritten:
+            writes.append(partial(self.overwrite, combined(self._read_months(rewritten), rows.where(is_rewritten))))
+        if _months(days) - rewritten:
+            writes.append(partial(self.insert, rows.where(~is_rewritten)))
         in_parallel(self.spark, *writes)
 
+    def _months_holding(self, rows: DataFrame, days: Collection[date]) -> set[str]:
+        """The months in which a key of `rows`, all of which lie on `days`, is stored."""
+        if _months(days).isdisjoint(self._partitions()):
+            return set()
+        return _months(dates_of(self.read_around(days).join(rows, list(self.spec.keys), "left_semi")))
+
     def _read_months(self, months: set[str]) -> DataFrame:
         present = sorted(months & self._partitions())
         if not present:
