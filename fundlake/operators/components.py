@@ -2,7 +2,7 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of steps
 grows with the logarithm of the longest chain, and no step increases the number of edges. A hub's
-neighbours are only ever reduced to their minimum and joined, never gathered.
+neighbours are only ever reduced to their minimum and joined in several lanes, never gathered.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.operators.skew import Lanes, salted_join
 from fundlake.scratch import Scratch
 
 
@@ -22,20 +23,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     pairs = links.toDF("one", "other").where("one <> other")
     edges = scratch.save(pairs.selectExpr("greatest(one, other) AS node", "least(one, other) AS root").distinct())
     while not _are_stars(edges):
-        edges = scratch.save(_small_star(_large_star(edges)))
+        edges = scratch.save(_small_star(_large_star(edges), Lanes(edges, ["node"])))
     return edges
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its least neighbour."""
     above = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return edges.join(above, "root", "left").selectExpr("node", "coalesce(least, root) AS root").distinct()
+    joined = salted_join(edges, above, ["root"], by="node", how="left")
+    return joined.selectExpr("node", "coalesce(least, root) AS root").distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, node_lanes: Lanes) -> DataFrame:
     """Hand each node, and its other smaller neighbours, to its least neighbour."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
-    return edges.join(least, "node").selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
+    joined = node_lanes.join(edges, least, by="root")
+    return joined.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

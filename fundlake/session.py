@@ -60,6 +60,10 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [action.result() for action in running]
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of a frame's size, which starts from the size of its files. Nothing is run."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
