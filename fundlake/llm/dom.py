@@ -25,11 +25,11 @@ ASIDE = "!"
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Without a name, these elements are told apart only by their position.
-_LAYOUT_TAGS = frozenset("div table tr td".split())
+_LAYOUT_TAGS = frozenset("article div form table tr td".split())
 
 _ASIDE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _BLOCK_TAGS = _HEADINGS | _LAYOUT_TAGS | _ASIDE_TAGS | frozenset(
-    """address article blockquote caption center dd details dl dt fieldset figcaption figure hgroup li main ol p pre
+    """address blockquote caption center dd details dl dt fieldset figcaption figure hgroup li main ol p pre
     section summary th ul""".split()
 )
 _UNSEEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
@@ -78,7 +78,7 @@ class _Node:
     number: int = 0
 
     def child(self, label: str) -> _Node:
-        if label in _LAYOUT_TAGS or label not in self.by_label:
+        if label.removesuffix(ASIDE) in _LAYOUT_TAGS or label not in self.by_label:
             self.by_label[label] = _Node(label)
             self.children.append(self.by_label[label])
         return self.by_label[label]
