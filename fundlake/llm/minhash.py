@@ -43,11 +43,16 @@ class BayesianMinHash:
 
     @cached_property
     def least_agreements(self) -> dict[int, int]:
-        """By the number of values compared, the fewest agreements that keep the posterior at the tolerance."""
+        """By the number of values compared, the fewest agreements that keep a pair in play.
+
+        Every look is a chance to drop a similar pair, so the looks share the tolerance.
+        """
         values = self.bands * BAND_VALUES
+        looks = [*range(VALUES_PER_LOOK, values, VALUES_PER_LOOK), values]
+        floor = self.tolerance / len(looks)
         return {
-            seen: next((m for m in range(seen) if chance_of_reaching(self.threshold, m, seen) >= self.tolerance), seen)
-            for seen in [*range(VALUES_PER_LOOK, values, VALUES_PER_LOOK), values]
+            seen: next((m for m in range(seen) if chance_of_reaching(self.threshold, m, seen) >= floor), seen)
+            for seen in looks
         }
 
     def sign(self, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
