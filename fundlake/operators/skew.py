@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.session import local_frame, shuffle_partitions
+from fundlake.session import shuffle_partitions
 
 LANE = "_lane"
 
@@ -20,37 +21,35 @@ _LEAST_LANE_ROWS = 100
 class Lanes:
     """How many lanes each key of `rows` needs so that none holds more than half a partition's share.
 
-    Keys are counted by hash slot. So the counts that are collected and the table of hot slots that is
-    broadcast are bounded by the number of shuffle partitions, however many keys there are.
+    Keys are counted by hash slot. So the counts that are collected and the hot slots that go into the
+    plan are bounded by the number of shuffle partitions, however many keys there are.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        spark = rows.sparkSession
-        partitions = shuffle_partitions(spark)
+        partitions = shuffle_partitions(rows.sparkSession)
         typed = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
-        self._keys = list(keys)
-        self._slot = F.pmod(F.xxhash64(*typed), F.lit(partitions * _SLOTS_PER_PARTITION))
-        loads = rows.groupBy(self._slot).count().collect()
+        slot = F.pmod(F.xxhash64(*typed), F.lit(partitions * _SLOTS_PER_PARTITION))
+        loads = sorted(rows.groupBy(slot).count().collect())
         share = max(sum(load for _, load in loads) / (partitions * _LANES_PER_PARTITION), _LEAST_LANE_ROWS)
-        hot = [(slot, math.ceil(load / share)) for slot, load in loads if load > share]
-        self._hot = F.broadcast(local_frame(spark, hot, "_slot bigint, _lanes bigint")) if hot else None
+        slots_by_lanes = defaultdict(list)
+        for number, load in loads:
+            if load > share:
+                slots_by_lanes[math.ceil(load / share)].append(number)
+        # A join to a table of hot slots would hide the size of a small side, which Spark then would not broadcast.
+        hot = (F.when(slot.isin(numbers), lanes) for lanes, numbers in slots_by_lanes.items())
+        self._keys, self._lanes = list(keys), F.coalesce(*hot, F.lit(1)).cast("bigint")
 
     def deal(self, rows: DataFrame, by: str) -> DataFrame:
         """Put each row into one lane of its key, chosen by the column `by`."""
-        return self._counted(rows).withColumn(LANE, F.pmod(F.xxhash64(by), "_lanes")).drop("_lanes")
+        return rows.withColumn(LANE, F.pmod(F.xxhash64(by), self._lanes))
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """Put each row into every lane of its key."""
-        return self._counted(rows).withColumn(LANE, F.expr("explode(sequence(0L, _lanes - 1))")).drop("_lanes")
+        return rows.withColumn(LANE, F.explode(F.sequence(F.lit(0), self._lanes - 1)))
 
     def join(self, many: DataFrame, few: DataFrame, by: str, how: str = "inner") -> DataFrame:
         return self.deal(many, by).join(self.copy(few), [*self._keys, LANE], how).drop(LANE)
 
-    def _counted(self, rows: DataFrame) -> DataFrame:
-        if self._hot is None:
-            return rows.withColumn("_lanes", F.lit(1).cast("bigint"))
-        return rows.withColumn("_slot", self._slot).join(self._hot, "_slot", "left").fillna({"_lanes": 1}).drop("_slot")
-
 
 def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], by: str, how: str = "inner") -> DataFrame:
     """An inner or left join in which a key may hold any share of `many`, but only a few rows of `few`.
