@@ -8,13 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.dates import parse_exact_date
-from fundlake.functions.symbols import code_of_dotted, fund_symbol, is_raw_code, starts_with_any
+from fundlake.functions.symbols import (
+    SHANGHAI_VENDOR_PREFIXES,
+    code_of_dotted,
+    fund_symbol,
+    is_raw_code,
+    starts_with_any,
+)
 from fundlake.operators.versions import latest
 
 # What marks a listing as an exchange-traded fund: a word in its name and the start of its code.
 FUND_NAME_MARK = "ETF"
 FUND_CODE_PREFIXES = ("51", "15", "16")
-FUND_DOTTED_PREFIXES = ("sh.51", "sz.15", "sz.16")
 
 
 def fund_listings(listings: DataFrame, prefixes: Sequence[str] = FUND_CODE_PREFIXES) -> DataFrame:
@@ -40,6 +45,7 @@ def listed_codes(listings: DataFrame, prefixes: Sequence[str] = FUND_CODE_PREFIX
     return fund_listings(listings, prefixes).where(is_raw_code("code")).select("code").distinct()
 
 
-def tradable_codes(listings: DataFrame) -> DataFrame:
+def tradable_codes(listings: DataFrame, prefixes: Sequence[str] = FUND_CODE_PREFIXES) -> DataFrame:
     """The distinct codes of the funds that were listed on the exchange to which their code belongs."""
-    return fund_listings(listings).where(starts_with_any("dotted", FUND_DOTTED_PREFIXES)).select("code").distinct()
+    dotted = [f"{'sh' if prefix.startswith(SHANGHAI_VENDOR_PREFIXES) else 'sz'}.{prefix}" for prefix in prefixes]
+    return fund_listings(listings, prefixes).where(starts_with_any("dotted", dotted)).select("code").distinct()

@@ -28,6 +28,7 @@ _CELLS = ("date", "open", "close", "high", "low", "volume")
 
 _SERIES = "array<array<string>>"
 _DATA = f"map<string, struct<day: {_SERIES}, qfqday: {_SERIES}, hfqday: {_SERIES}>>"
+_BODY = f"array<struct<seal: bigint, data: {_DATA}>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
@@ -45,15 +46,21 @@ def unadjusted(payloads: DataFrame) -> DataFrame:
 
 def with_entry(payloads: DataFrame) -> DataFrame:
     """Add `entry`, a struct of the three lists; null if the payload is invalid or has none."""
-    # Spark's parsers stop at the end of the first value. Inside an envelope, text after it is an error.
-    body = F.concat(F.lit('{"body":['), "payload", F.lit("]}"))
-    parsed = F.from_json(body, f"body array<struct<data: {_DATA}>>, misfit string", _STRICT_JSON)
+    # Spark's parsers stop at the end of the first value and ignore the rest. So the payload is set in a
+    # list between two seals, and counts only if it is all that lies between them.
+    seal = F.xxhash64("payload")
+    mark = F.concat(F.lit('{"seal":'), seal.cast("string"), F.lit("}"))
+    envelope = F.concat(F.lit('{"body":['), mark, F.lit(","), "payload", F.lit(","), mark, F.lit("]}"))
+    parsed = F.from_json(envelope, f"body {_BODY}, misfit string", _STRICT_JSON)
     # The typed parser is three times faster, but one misshapen part costs it the whole payload.
     # The variant parser loses only that part, so it gets the payloads that did not fit.
-    salvaged = F.try_variant_get(F.try_parse_json(F.col("parsed.misfit")), "$.body[0].data", _DATA)
-    data = F.when(F.isnull("parsed.misfit"), F.expr("get(parsed.body, 0).data")).otherwise(salvaged)
+    salvaged = F.try_variant_get(F.try_parse_json(F.col("parsed.misfit")), "$.body", _BODY)
+    body = F.when(F.isnull("parsed.misfit"), F.col("parsed.body")).otherwise(salvaged)
+    sealed = F.expr("array_size(body) = 3 AND get(body, 0).seal = get(body, 2).seal")
+    data = F.when(sealed & (F.expr("get(body, 0).seal") == seal), F.expr("get(body, 1).data"))
     entry = F.try_element_at(data, compact_code("code"))
-    return payloads.withColumn("parsed", parsed).withColumn("entry", computed_once(entry)).drop("parsed")
+    opened = payloads.withColumn("parsed", parsed).withColumn("body", body)
+    return opened.withColumn("entry", computed_once(entry)).drop("parsed", "body")
 
 
 def series(fallback: Fallback = Fallback.IF_ABSENT_OR_EMPTY) -> Column:

@@ -42,6 +42,16 @@ def test_unusable_payloads_give_no_bars(feeds):
     assert rows(decode_bars(feeds.landing.quotes)) == []
 
 
+@pytest.mark.parametrize("misshapen", [{}, {"qfqday": {}}])
+def test_a_good_answer_with_more_text_around_it_is_invalid(feeds, misshapen):
+    good = body("510300", day=[cells(MON, 4)], **misshapen)
+    endings = [f",{good}", ",1", "]}", "]}junk", '],"more":[1', ',{"seal":0}]}']
+    invalid = [*(good + ending for ending in endings), f'1],"body":[1,{good}', f"1,{good}"]
+    feeds.land("kline_payloads", *(answer("510300", MON, payload, seq=0) for payload in invalid))
+    feeds.land("kline_payloads", answer("510300", MON, f" {good}\n", seq=1))
+    assert rows(decode_bars(feeds.landing.quotes), "seq") == [(1,)]
+
+
 def test_a_misshapen_part_costs_only_itself(feeds):
     payload = body("510300", day=[cells(MON, "x"), "x", [str(TUE), 1, 2.5], cells("never", 3)], qfqday={})
     feeds.land("kline_payloads", answer("510300", YEAR, payload.replace('"data": {', '"data": {"other": [], ')))
