@@ -11,8 +11,7 @@ import logging
 import sys
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +23,22 @@ HELD_OUT_EVERY = 5
 # No price strays from the close by more than this logarithm in a day. An amount that implies one is wrong.
 _MAX_LOG_DISTANCE = 0.4
 
-_OTHER_PRICES = ("open", "high", "low")
+# Until bars say otherwise, the average price is the middle of the day's range. That counts as about one bar.
+_PRIOR_WEIGHTS = {"open": 0.0, "high": 0.5, "low": 0.5}
+_SHRINKAGE = 1e-4
 
 
 @dataclass(frozen=True)
 class Imputation:
-    """The held-out and the imputed bars, with the held-out median error and that of volume times close."""
+    """The held-out and the imputed bars, with the held-out median error and that of volume times close.
+
+    `left_out` counts the training bars whose amount was too far from their prices to be learned from.
+    """
 
     rows: DataFrame
     median_error: float | None
     naive_median_error: float | None
+    left_out: int
 
 
 def impute_amounts(bars: DataFrame) -> Imputation:
@@ -43,27 +48,32 @@ def impute_amounts(bars: DataFrame) -> Imputation:
         WHEN amount = 0 OR amount IS NULL THEN 'impute'
     END"""
     traded = bars.where("volume > 0").withColumns({"role": F.expr(role), "at_close": F.expr("volume * close")})
-    correction = _fit(traded.where("role = 'train'").withColumn("label", F.expr("ln(amount / at_close)")))
+    correction, left_out = _fit(traded.where("role = 'train'").withColumn("label", F.expr("ln(amount / at_close)")))
     estimate = F.least(F.col("at_close") * F.exp(correction), F.lit(sys.float_info.max))
     predicted = traded.where("role <> 'train'").withColumn("predicted_amount", estimate)
 
     errors = [f"percentile_approx(abs({guess} / amount - 1), 0.5)" for guess in ("predicted_amount", "at_close")]
     error, naive_error = predicted.where("role = 'test'").selectExpr(*errors).first()
     log.info("Median error on the held-out bars: %s, against %s for volume times close.", error, naive_error)
+    log.info("%d training bars were left out as implausible.", left_out)
     rows = predicted.selectExpr("date", "symbol", "role", "nullif(amount, 0) AS amount", "predicted_amount")
-    return Imputation(rows, error, naive_error)
+    return Imputation(rows, error, naive_error, left_out)
+
 
+def _fit(train: DataFrame) -> tuple[Column, int]:
+    """An expression for `label`, the logarithm of the amount over volume times close, and how many bars were left out.
 
-def _fit(train: DataFrame) -> Column:
-    """An expression that predicts `label`, the logarithm of the amount over volume times close."""
+    It is a ridge regression that shrinks toward `_PRIOR_WEIGHTS`, so one bar is enough to learn from.
+    """
     lowest, highest = F.lit(-_MAX_LOG_DISTANCE), F.lit(_MAX_LOG_DISTANCE)
-    distances = [F.greatest(lowest, F.least(highest, F.expr(f"ln({price} / close)"))) for price in _OTHER_PRICES]
-    unit, count = train.selectExpr("percentile_approx(label, 0.5, 1000)", "count(label)").first()
-    if count < 5 * len(distances):
-        # With too few bars to fit, the middle of the day's range is the best guess.
-        return (distances[1] + distances[2]) / 2 + (unit if unit and abs(unit) > _MAX_LOG_DISTANCE else 0.0)
-    sound = train.where(F.abs(F.col("label") - unit) <= _MAX_LOG_DISTANCE)
-    examples = sound.select("label", array_to_vector(F.array(*distances)).alias("features"))
-    model = LinearRegression(solver="normal", regParam=1e-9).fit(examples)
-    terms = [distance * float(weight) for distance, weight in zip(distances, model.coefficients)]
-    return sum(terms, F.lit(model.intercept))
+    distances = (F.greatest(lowest, F.least(highest, F.expr(f"ln({price} / close)"))) for price in _PRIOR_WEIGHTS)
+    terms = [F.lit(1.0), *distances]
+    unit = train.selectExpr("coalesce(percentile_approx(label, 0.5, 1000), 0)").first()[0]
+    is_sound = F.coalesce(F.abs(F.col("label") - unit) <= _MAX_LOG_DISTANCE, F.lit(False))
+    products = [F.sum(F.when(is_sound, one * other)) for one in terms for other in (*terms, F.col("label"))]
+    left_out, *sums = train.agg(F.count_if(~is_sound), *products).first()
+
+    moments = np.array([total or 0.0 for total in sums]).reshape(len(terms), -1)
+    prior = np.array([unit if moments[0, 0] else 0.0, *_PRIOR_WEIGHTS.values()])
+    weights = np.linalg.solve(moments[:, :-1] + _SHRINKAGE * np.eye(len(terms)), moments[:, -1] + _SHRINKAGE * prior)
+    return sum(term * weight for term, weight in zip(terms, weights.tolist())), left_out

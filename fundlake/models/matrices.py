@@ -6,7 +6,7 @@ This module needs only NumPy and Arrow and travels with the task, so executors n
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,40 +39,46 @@ def centred_blocks(
             yield block, np.nan_to_num(dense(block, days) - np.asarray(block["mean"])[:, None])
 
 
+def sides_of_planes(series: pa.RecordBatch, seed: int, planes: int = 48) -> np.ndarray:
+    """One bit per random plane through the origin. The more two series correlate, the more bits they share."""
+    days = np.unique(pc.list_flatten(series["days"]))
+    normals = np.array([np.random.default_rng([seed, day % 2**32]).normal(size=planes) for day in days.tolist()])
+    values = dense(series, days)
+    centred = np.nan_to_num(values - np.nanmean(values, axis=1, keepdims=True))
+    return (centred @ normals > 0) @ (1 << np.arange(planes))
+
+
 def correlations(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
     """The Pearson correlation of each left row with each right row over the days both have, and those days.
 
     It is NaN for fewer than `min_days` days and where either side is constant on them.
     """
-    has_x, has_y = np.isfinite(left).astype(float), np.isfinite(right).astype(float)
-    x, y = (np.nan_to_num(side - np.nanmedian(side, axis=1, keepdims=True)) for side in (left, right))
-    days, sum_x, sum_y = has_x @ has_y.T, x @ has_y.T, has_x @ y.T
-    squares_x, squares_y = (x * x) @ has_y.T, has_x @ (y * y).T
-    with np.errstate(all="ignore"):
-        spread_x, spread_y = squares_x - sum_x**2 / days, squares_y - sum_y**2 / days
-        found = (x @ y.T - sum_x * sum_y / days) / np.sqrt(spread_x * spread_y)
-    usable = (days >= min_days) & (squares_x > 0) & (squares_y > 0)
-    # Where the subtraction cancelled nearly all digits, the pair is worked out again on its own.
-    for row, column in np.argwhere(usable & ((spread_x < 1e-6 * squares_x) | (spread_y < 1e-6 * squares_y))):
+
+    def values_of(row: int, column: int) -> tuple[np.ndarray, np.ndarray]:
         shared = np.isfinite(left[row] + right[column])
-        found[row, column] = _correlation_of_runs(left[row, shared], right[column, shared], np.array([0]))[0]
-    return np.where(usable, found.round(_PLACES).clip(-1, 1), np.nan), days.astype(np.int64)
+        return left[row, shared], right[column, shared]
+
+    sums = _sums(*(side - np.nanmedian(side, axis=1, keepdims=True) for side in (left, right)))
+    return _from_sums(sums, min_days, values_of)
 
 
 def return_correlations(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
-    """Like `correlations`, for rows of levels and their returns from one shared day to the next."""
-    found, days = np.full((len(left), len(right)), np.nan), np.zeros((len(left), len(right)), np.int64)
-    rows, columns = np.nonzero(left > 0)
-    levels = left[rows, columns]
-    for place, other in enumerate(right):
-        shared = (other > 0)[columns]
-        owners = rows[shared]
-        continues = owners[1:] == owners[:-1]
-        days[:, place] = sizes = np.bincount(owners[1:][continues], minlength=len(left))
-        if sizes.any():
-            x, y = ((level[1:] / level[:-1] - 1)[continues] for level in (levels[shared], other[columns[shared]]))
-            found[sizes > 0, place] = _correlation_of_runs(x, y, (np.cumsum(sizes) - sizes)[sizes > 0])
-    return np.where(days >= min_days, found.round(_PLACES).clip(-1, 1), np.nan), days
+    """Like `correlations`, for rows of levels and their returns from one shared day to the next.
+
+    Returns between adjacent days do not depend on the partner, so they are summed by matrix products.
+    Only those that bridge a gap in either series are worked out pair by pair.
+    """
+    left, right = (np.where(side > 0, side, np.nan) for side in (left, right))
+
+    def values_of(row: int, column: int) -> tuple[np.ndarray, np.ndarray]:
+        shared = np.isfinite(left[row] + right[column])
+        return _returns(left[row, shared]), _returns(right[column, shared])
+
+    sums = _sums(_returns(left), _returns(right))
+    for rows, columns, since, until in _bridges(np.isfinite(left), np.isfinite(right)):
+        x, y = left[rows, until] / left[rows, since] - 1, right[columns, until] / right[columns, since] - 1
+        sums[:, rows, columns] += [np.ones_like(x), x, y, x * x, y * y, x * y]
+    return _from_sums(sums, min_days, values_of)
 
 
 def best_matches(
@@ -99,11 +105,49 @@ def component_roots(linked: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _correlation_of_runs(x: np.ndarray, y: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The two-pass correlation within each run that begins at one of `starts`; NaN if a side is constant."""
-    sizes = np.diff(starts, append=len(x))
-    dx, dy = (side - np.repeat(np.add.reduceat(side, starts) / sizes, sizes) for side in (x, y))
-    xy, xx, yy = (np.add.reduceat(product, starts) for product in (dx * dy, dx * dx, dy * dy))
-    varies_x, varies_y = (np.minimum.reduceat(side, starts) < np.maximum.reduceat(side, starts) for side in (x, y))
+def _returns(levels: np.ndarray) -> np.ndarray:
+    return levels[..., 1:] / levels[..., :-1] - 1
+
+
+def _bridges(has_x: np.ndarray, has_y: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
+    """For each day, the pairs of rows that share it again after a gap, and the last day that they shared before."""
+
+    def only_on(day: int, other: int) -> tuple[np.ndarray, np.ndarray]:
+        x, y, x_other, y_other = has_x[:, day], has_y[:, day], has_x[:, other], has_y[:, other]
+        lacking = (x & ~x_other, y), (x & x_other, y & ~y_other)
+        blocks = [np.meshgrid(np.flatnonzero(rows), np.flatnonzero(columns)) for rows, columns in lacking]
+        return tuple(np.concatenate([part.ravel() for part in parts]) for parts in zip(*blocks))
+
+    parted = np.full((len(has_x), len(has_y)), -1)
+    for day in range(1, has_x.shape[1]):
+        parted[only_on(day - 1, day)] = day - 1
+        rows, columns = only_on(day, day - 1)
+        met_before = parted[rows, columns] >= 0
+        yield rows[met_before], columns[met_before], parted[rows, columns][met_before], day
+
+
+def _sums(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each pair of rows, the sums of 1, x, y, xx, yy and xy over the days both have."""
+    has_x, has_y = np.isfinite(left).astype(float), np.isfinite(right).astype(float).T
+    x, y = np.nan_to_num(left), np.nan_to_num(right).T
+    return np.stack([has_x @ has_y, x @ has_y, has_x @ y, (x * x) @ has_y, has_x @ (y * y), x @ y])
+
+
+def _from_sums(
+    sums: np.ndarray, min_days: int, values_of: Callable[[int, int], tuple[np.ndarray, np.ndarray]]
+) -> tuple[np.ndarray, np.ndarray]:
+    days, sum_x, sum_y, squares_x, squares_y, products = sums
     with np.errstate(all="ignore"):
-        return np.where(varies_x & varies_y, xy / np.sqrt(xx * yy), np.nan)
+        spread_x, spread_y = squares_x - sum_x**2 / days, squares_y - sum_y**2 / days
+        found = (products - sum_x * sum_y / days) / np.sqrt(spread_x * spread_y)
+    usable = (days >= min_days) & (squares_x > 0) & (squares_y > 0)
+    # Where the subtraction cancelled nearly all digits, the pair is worked out again on its own.
+    for row, column in np.argwhere(usable & ((spread_x < 1e-6 * squares_x) | (spread_y < 1e-6 * squares_y))):
+        found[row, column] = _two_pass_correlation(*values_of(row, column))
+    return np.where(usable, found.round(_PLACES).clip(-1, 1), np.nan), days.astype(np.int64)
+
+
+def _two_pass_correlation(x: np.ndarray, y: np.ndarray) -> float:
+    """NaN if a side is constant."""
+    dx, dy = x - x.mean(), y - y.mean()
+    return dx @ dy / np.sqrt((dx @ dx) * (dy @ dy)) if np.ptp(x) and np.ptp(y) else np.nan

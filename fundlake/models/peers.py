@@ -1,136 +1,110 @@
 """Each fund's closest substitutes, by the correlation of daily changes.
 
-Up to tens of thousands of funds all are compared. Beyond that the search is approximate, and each
-of its passes is linear in the data:
+The search works in passes, each linear in the data and the same for any number of funds. A pass sorts
+the funds so that similar ones tend to lie side by side, cuts the list into blocks, and works out the true
+correlations within each block. Two orders take turns:
 
-1. All funds are compared with a random sample, the *landmarks*, to find the nearest of these.
-2. A pass sorts the funds by a random ordering of their nearest landmarks, which puts similar funds
-   side by side, cuts the list into blocks and compares within each block.
-3. A second sample's true peers are worked out in full, and passes go on until they have found
-   enough of those. If they are not getting there for half the cost of comparing all funds, all are
-   compared after all.
+- by the side of some random planes on which a series lies, which needs no knowledge of its peers;
+- by the least random lot among its peers so far, their peers and theirs, which brings neighbours of
+  neighbours together.
 
-Either way, a reported correlation is the pair's true one.
+Passes go on until few true peers can still be missing. That is judged by capture and recapture: a pass
+that meets a share of the known peers again has met about that share of the unknown ones too.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.models.matrices import best_matches, correlations, dense
-from fundlake.models.tiles import (
-    BLOCK_SIZE,
-    MATCH,
-    MIN_DAYS,
-    best_overall,
-    packed,
-    tiles_along,
-    tiles_between,
-    tiles_within,
-)
+from fundlake.models.matrices import best_matches, correlations, dense, sides_of_planes
+from fundlake.models.tiles import BLOCK_SIZE, MATCH, MIN_DAYS, best_overall, packed, tiles_along
 from fundlake.operators.ordering import numbered
-from fundlake.scratch import materialize
+from fundlake.operators.skew import Lanes
+from fundlake.scratch import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
-SAMPLE_SIZE = 1000
+# The search ends when by two passes' estimates no more than this share of the true peers is missing.
+# Known peers are met more easily than unknown ones, so the true share is a few times higher.
+MAX_MISSING_SHARE = 0.01
 
-# The share of true peers to find. One whose correlation is within the tolerance of a true one's is as good.
-TARGET_RECALL = 0.95
+# A peer whose correlation is this close to a true one's is as good.
 CORRELATION_TOLERANCE = 0.001
 
-# Up to about this many funds, comparing all takes no longer than searching.
-EXACT_UP_TO = 32_000
+_HOPS = 3
 
-_NEAREST_LANDMARKS = 10
 
+def closest_peers(bars: DataFrame, places: int = 5, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Each fund's most correlated other funds, as (symbol, place, peer, correlation, days).
 
-def closest_peers(
-    bars: DataFrame,
-    places: int = 5,
-    exact_up_to: int = EXACT_UP_TO,
-    block_size: int = BLOCK_SIZE,
-    sample_size: int = SAMPLE_SIZE,
-) -> DataFrame:
-    """Each fund's most correlated other funds, as (symbol, place, peer, correlation, days)."""
-    series = packed(bars, "pct_chg")
-    funds = series.count()
-    # A pass multiplies each block once. Comparing all multiplies each with half the others.
-    max_passes = math.ceil(funds / block_size / 4)
-    found = _search(series, places, block_size, sample_size, max_passes) if funds > exact_up_to else None
-    if found is None:
-        found = best_overall(_best_per_tile(tiles_within(series, block_size), places), places)
-    return found.withColumnRenamed("match", "peer")
-
-
-def _search(series: DataFrame, places: int, block_size: int, sample_size: int, max_passes: int) -> DataFrame | None:
-    """The peers found once `TARGET_RECALL` is reached, or None if `max_passes` will not reach it."""
-
-    def against_sample(seed: int, best: int) -> DataFrame:
-        chosen = series.select("symbol").orderBy(F.xxhash64("symbol", F.lit(seed))).limit(sample_size)
-        sample = materialize(series.join(chosen, "symbol", "left_semi"))
-        return _best_per_tile(tiles_between(series, sample, block_size), best)
-
-    nearest = materialize(best_overall(against_sample(0, _NEAREST_LANDMARKS).where("from_left"), _NEAREST_LANDMARKS))
-    truth = materialize(best_overall(against_sample(1, places).where("NOT from_left"), places))
-    located = nearest.groupBy("symbol").agg(F.expr("collect_list(struct(match, correlation)) AS landmarks"))
-    funds = materialize(series.select("symbol").join(located, "symbol", "left"))
-
-    found, recall = nearest, 0.0
-    for seed in range(max_passes):
-        positions = numbered(funds, "position", _shuffled_landmarks(seed), F.hash("symbol", F.lit(seed)), "symbol")
-        nearby = _best_per_tile(tiles_along(series, positions, block_size), places)
-        candidates = found.drop("place").union(nearby.drop("from_left")).dropDuplicates(["symbol", "match"])
-        found = materialize(best_overall(candidates, places))
-        before, recall = recall, _recall(found, truth)
-        log.info("Pass %d has found %.1f%% of the sample's true peers.", seed + 1, 100 * recall)
-        if recall >= TARGET_RECALL:
-            return found
-        if recall + (recall - before) * (max_passes - seed - 1) < TARGET_RECALL:
-            break
-    return None
-
-
-def _shuffled_landmarks(seed: int) -> Column:
-    """A fund's `landmarks` in a random order that all funds share, but in which nearer ones tend to lead.
-
-    This is a weighted min-hash: the more alike two funds' landmarks are, the longer their lists start alike.
+    A few true peers may be missed, but a reported correlation is the pair's true one.
     """
-
-    def drawn(landmark: Column) -> Column:
-        lot = (F.hash(landmark["match"], F.lit(seed)) + (2**31 + 0.5)) / 2**32
-        return F.struct((-F.log(lot) * (1 + CORRELATION_TOLERANCE - landmark["correlation"])), lot.alias("lot"))
-
-    return F.sort_array(F.transform("landmarks", drawn))["lot"]
-
-
-def _recall(found: DataFrame, truth: DataFrame) -> float:
-    wanted = truth.groupBy("symbol").agg(F.expr("count(*) AS wanted"), F.expr("min(correlation) AS weakest"))
-    good = F.count_if(F.col("correlation") >= F.col("weakest") - CORRELATION_TOLERANCE).alias("good")
-    per_fund = wanted.join(found, "symbol", "left").groupBy("symbol", "wanted").agg(good)
-    return per_fund.selectExpr("coalesce(sum(good) / sum(wanted), 1)").first()[0]
-
-
-def _best_per_tile(tiles: GroupedData, places: int) -> DataFrame:
-    """Each series' best matches on the other side of its tile. The best overall are among these."""
-
-    def best_of(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("symbol")
-        changes, left, right = dense(tile), np.flatnonzero(tile["is_left"]), np.flatnonzero(tile["is_right"])
-        found, days = correlations(changes[left], changes[right], MIN_DAYS)
-        identity = np.unique(tile["symbol"], return_inverse=True)[1]
-        found[identity[left, None] == identity[right]] = np.nan
-        lefts, rights = tile["symbol"].take(left), tile["symbol"].take(right)
-        sides = {True: best_matches(lefts, rights, found, days, places)}
-        if not np.array_equal(left, right):
-            sides[False] = best_matches(rights, lefts, found.T, days.T, places)
-        marked = [best.append_column("from_left", pa.repeat(side, len(best))) for side, best in sides.items()]
-        return pa.concat_tables(marked)
-
-    return tiles.applyInArrow(best_of, f"{MATCH}, from_left boolean")
+    if block_size <= places:
+        raise ValueError("A block must have room for a fund and all its peers.")
+    series = packed(bars, "pct_chg")
+    found = materialize(_compare_in_order(series, _by_planes(series, 0), places, block_size))
+    estimates = []
+    for seed in count(1):
+        keys = _by_neighbours(series, found, seed) if seed % 2 else _by_planes(series, seed)
+        with Scratch(bars.sparkSession) as scratch:
+            met = scratch.save(_compare_in_order(series, keys, places, block_size))
+            estimates.append(_missing_share(found, met, places))
+            both = found.union(met).dropDuplicates(["symbol", "match"])
+            found = materialize(best_overall(both, places).drop("place"))
+        log.info("After pass %d, about %.1f%% of the peers are missing.", seed + 1, 100 * estimates[-1])
+        if max(estimates[-2:]) <= MAX_MISSING_SHARE:
+            return best_overall(found, places).withColumnRenamed("match", "peer")
+
+
+def _by_planes(series: DataFrame, seed: int) -> DataFrame:
+    def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in (batch[start : start + BLOCK_SIZE] for start in range(0, len(batch), BLOCK_SIZE)):
+                yield pa.record_batch({"symbol": block["symbol"], "key": sides_of_planes(block, seed)})
+
+    return series.mapInArrow(locate, "symbol string, key bigint")
+
+
+def _by_neighbours(series: DataFrame, found: DataFrame, seed: int) -> DataFrame:
+    """The key lists the least lot within three steps from a fund, then within two, then one, then its own."""
+    keys = series.select("symbol", F.array(F.xxhash64("symbol", F.lit(seed))).alias("key"))
+    hubs = Lanes(found, ["match"])
+    for _ in range(_HOPS):
+        lots = hubs.join(found, keys.selectExpr("symbol AS match", "key[0] AS lot"), by="symbol")
+        reached = keys.join(lots.groupBy("symbol").agg(F.min("lot").alias("lot")), "symbol", "left")
+        keys = materialize(reached.selectExpr("symbol", "array_prepend(key, least(key[0], lot)) AS key"))
+    return keys
+
+
+def _compare_in_order(series: DataFrame, keys: DataFrame, places: int, block_size: int) -> DataFrame:
+    """Each series' best matches within its block of the order given by `keys`."""
+
+    def best_of(block: pa.Table) -> pa.Table:
+        block = block.sort_by("symbol")
+        changes = dense(block)
+        found, days = correlations(changes, changes, MIN_DAYS)
+        np.fill_diagonal(found, np.nan)
+        return best_matches(block["symbol"], block["symbol"], found, days, places)
+
+    return tiles_along(series, numbered(keys, "position", "key", "symbol"), block_size).applyInArrow(best_of, MATCH)
+
+
+def _missing_share(known: DataFrame, met: DataFrame, places: int) -> float:
+    """Estimate the share of true peers that neither the `known` matches nor those just `met` include."""
+    bar = F.expr(f"if(count(*) = {places}, min(correlation) + {CORRELATION_TOLERANCE}, NULL) AS to_beat")
+    before = known.groupBy("symbol").agg(F.collect_list("match").alias("peers"), bar)
+    is_known = "coalesce(array_contains(peers, match), false)"
+    again, better = met.join(before, "symbol", "left").selectExpr(
+        f"count_if({is_known})", f"count_if(NOT {is_known} AND coalesce(correlation > to_beat, true))"
+    ).first()
+    if not better:
+        return 0.0
+    return better * (1 / again - 1 / known.count()) if again else math.inf

@@ -20,7 +20,11 @@ FEATURES = {
 # k-means can settle badly. It is started again if a segment is empty, or if more than this share
 # of the funds' spread remains inside the segments.
 _ACCEPTABLE_SPREAD = 0.6
-_MAX_STARTS = 10
+_MAX_STARTS = 30
+
+
+class NoTightSegments(RuntimeError):
+    """No start of k-means gave segments that are all filled and tight enough to be of use."""
 
 
 def segment_funds(bars: DataFrame, segments: int = 4) -> DataFrame:
@@ -49,11 +53,11 @@ def _scaled(funds: DataFrame) -> tuple[DataFrame, float]:
 
 
 def _best_fit(vectors: DataFrame, segments: int, spread: float) -> KMeansModel:
-    fits = {}
     for seed in range(_MAX_STARTS):
         model = KMeans(k=segments, seed=seed, tol=1e-5, maxIter=300, predictionCol="cluster").fit(vectors)
         empty, remaining = segments - sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost
         if not empty and remaining <= _ACCEPTABLE_SPREAD * spread:
             return model
-        fits[empty, remaining] = model
-    return fits[min(fits)]
+    raise NoTightSegments(
+        f"None of {_MAX_STARTS} starts left {_ACCEPTABLE_SPREAD:.0%} of the spread or less inside {segments} segments."
+    )

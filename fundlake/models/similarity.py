@@ -8,8 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.models.matrices import best_matches, component_roots, correlations, dense, return_correlations
-from fundlake.models.tiles import BLOCK_SIZE, MATCH, MIN_DAYS, best_overall, packed, tiles_between, tiles_within
+from fundlake.models.tiles import (
+    BLOCK_SIZE,
+    MATCH,
+    MIN_DAYS,
+    best_overall,
+    packed,
+    tiles_between,
+    tiles_within,
+    without_copies,
+)
 from fundlake.operators.components import connected_components
+from fundlake.operators.skew import salted_join
+from fundlake.scratch import materialize
 from fundlake.session import in_parallel
 
 TWIN_CORRELATION = 0.95
@@ -19,7 +30,7 @@ def twin_groups(bars: DataFrame, threshold: float = TWIN_CORRELATION, block_size
     """Group the funds whose changes correlate by at least `threshold`, directly or through others.
 
     A tile reports one link per fund, to the first fund that it reaches there. That connects the same
-    funds as all links would, but a thousand identical funds give a thousand rows, not half a million.
+    funds as all links would, but a thousand twins give a thousand rows, not half a million.
     """
 
     def spanning_links(tile: pa.Table) -> pa.Table:
@@ -28,14 +39,16 @@ def twin_groups(bars: DataFrame, threshold: float = TWIN_CORRELATION, block_size
         linked[np.ix_(left, right)] = correlations(changes[left], changes[right], MIN_DAYS)[0] >= threshold
         return pa.table({"symbol": tile["symbol"], "twin": tile["symbol"].take(component_roots(linked | linked.T))})
 
-    links = tiles_within(packed(bars, "pct_chg"), block_size).applyInArrow(spanning_links, "symbol string, twin string")
-    roots = connected_components(links).withColumnRenamed("node", "symbol")
+    series, copies = without_copies(packed(bars, "pct_chg"))
+    links = tiles_within(series, block_size).applyInArrow(spanning_links, "symbol string, twin string")
+    roots = connected_components(links.union(copies)).withColumnRenamed("node", "symbol")
     funds = bars.groupBy("symbol").agg(F.expr("sum(CAST(volume AS decimal(19))) AS volume"))
-    members = funds.join(roots, "symbol", "left").withColumn("group_id", F.coalesce("root", "symbol"))
+    members = materialize(funds.join(roots, "symbol", "left").withColumn("group_id", F.coalesce("root", "symbol")))
     groups = members.groupBy("group_id").agg(
         F.expr("count(*) AS group_size"), F.expr("min_by(symbol, struct(-volume, symbol)) AS most_traded")
     )
-    return members.join(groups, "group_id").select("symbol", "group_id", "group_size", "most_traded")
+    described = salted_join(members, groups, ["group_id"], by="symbol")
+    return described.select("symbol", "group_id", "group_size", "most_traded")
 
 
 def best_matching_index(navs: DataFrame, index_bars: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -48,7 +61,9 @@ def best_matching_index(navs: DataFrame, index_bars: DataFrame, block_size: int
         return best_matches(tile["symbol"].take(funds), tile["symbol"].take(indices), found, days, 1)
 
     fund_levels, index_levels = in_parallel(
-        navs.sparkSession, lambda: packed(navs.where("acc_nav > 0"), "acc_nav"), lambda: packed(index_bars, "close")
+        navs.sparkSession,
+        lambda: packed(navs.where("acc_nav > 0"), "acc_nav"),
+        lambda: without_copies(packed(index_bars, "close"))[0],
     )
     candidates = tiles_between(fund_levels, index_levels, block_size).applyInArrow(best_of_tile, MATCH)
     return best_overall(candidates, 1).drop("place").withColumnRenamed("match", "index_symbol")

@@ -2,21 +2,27 @@
 
 Two funds are compared over the dates that both have, and those differ from pair to pair. No hash
 or index can rule a pair out under that measure, and a join on date would emit a row for every pair
-and day. So series are hashed into blocks of bounded size, and a task multiplies two blocks, a
+and day. So series are cut into blocks of bounded size, and a task multiplies two blocks, a
 *tile*, and reduces the product to a few rows per series before anything is shuffled again.
 
 The arithmetic grows with the product of the two sides, the shuffle with that product divided by
-the block size. Blocks are cut by symbol, not by content, so a crowd of identical funds is no hot spot.
+the block size. Identical series are compared once, and a series is not sent to a block whose dates
+lie too far from its own. What remains is quadratic in the different series that live at the same time.
 """
 
 from __future__ import annotations
 
+import json
 import math
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from fundlake.operators.ordering import numbered
+from fundlake.operators.skew import salted_join
 from fundlake.scratch import materialize
+from fundlake.session import in_parallel
 
 # Fewer shared days than this say too little about how two series move together.
 MIN_DAYS = 40
@@ -36,38 +42,46 @@ def packed(rows: DataFrame, value: str, min_days: int = MIN_DAYS) -> DataFrame:
     `rows` has one row per symbol and date, so the calendar bounds the arrays.
     """
     points = F.collect_list(F.struct(F.unix_date("date").alias("day"), F.col(value).alias("value")))
-    series = rows.where(F.isnotnull(value)).groupBy("symbol").agg(points.alias("points"))
+    series = rows.where(F.isnotnull(value)).groupBy("symbol").agg(F.sort_array(points).alias("points"))
     long_enough = series.where(F.size("points") >= min_days)
     return materialize(long_enough.selectExpr("symbol", "points.day AS days", "points.value AS values"))
 
 
+def without_copies(series: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The different `packed` series that vary, each under its least symbol, and (symbol, original) for their copies."""
+    digest = F.expr("sha2(to_json(struct(days, values)), 256) AS digest")
+    digests = materialize(series.where("array_min(values) < array_max(values)").select("symbol", digest))
+    firsts = digests.groupBy("digest").agg(F.min("symbol").alias("original"))
+    copies = salted_join(digests, firsts, ["digest"], by="symbol").where("symbol <> original").drop("digest")
+    return series.join(firsts.selectExpr("original AS symbol"), "symbol", "left_semi"), copies
+
+
 def tiles_within(series: DataFrame, block_size: int = BLOCK_SIZE) -> GroupedData:
-    """Tiles in which every two series face each other exactly once, marked `is_left` and `is_right`."""
-    blocks = _block_count(series, block_size, at_least=math.isqrt(2 * _cores(series)))
-    dealt = series.withColumn("own", _block(blocks)).withColumn("other", _each_block(blocks))
-    placed = dealt.selectExpr(
+    """Tiles in which every two comparable series face each other exactly once, marked `is_left` and `is_right`."""
+    blocks = _Blocks(series, block_size)
+    placed = blocks.facing(blocks).selectExpr(
         *series.columns,
         "least(own, other) AS row",
         "greatest(own, other) AS column",
         "own <= other AS is_left",
         "own >= other AS is_right",
     )
-    return _by_tile(placed, blocks * (blocks + 1) // 2)
+    return _by_tile(placed, len(blocks) * (len(blocks) + 1) // 2)
 
 
 def tiles_between(left: DataFrame, right: DataFrame, block_size: int = BLOCK_SIZE) -> GroupedData:
-    """Tiles in which every left series faces every right series exactly once."""
-    rows, columns = _block_count(left, block_size, at_least=_cores(left)), _block_count(right, block_size)
-    lefts = left.withColumns({"row": _block(rows), "column": _each_block(columns), "is_left": F.lit(True)})
-    rights = right.withColumns({"row": _each_block(rows), "column": _block(columns), "is_left": F.lit(False)})
-    return _by_tile(lefts.unionByName(rights).withColumn("is_right", F.expr("NOT is_left")), rows * columns)
+    """Tiles in which every left series faces every comparable right series exactly once."""
+    rows, columns = in_parallel(left.sparkSession, *(partial(_Blocks, side, block_size) for side in (left, right)))
+    lefts = rows.facing(columns).selectExpr(*left.columns, "own AS row", "other AS column", "true AS is_left")
+    rights = columns.facing(rows).selectExpr(*left.columns, "other AS row", "own AS column", "false AS is_left")
+    return _by_tile(lefts.union(rights).withColumn("is_right", F.expr("NOT is_left")), len(rows) * len(columns))
 
 
 def tiles_along(series: DataFrame, positions: DataFrame, block_size: int = BLOCK_SIZE) -> GroupedData:
     """Tiles in which each series faces only its own block, cut from `positions`, a (symbol, position) from 1."""
     blocks = positions.selectExpr("symbol", f"(position - 1) DIV {block_size} AS row")
     placed = series.join(blocks, "symbol").selectExpr("*", "row AS column", "true AS is_left", "true AS is_right")
-    return _by_tile(placed, _block_count(series, block_size))
+    return _by_tile(placed, math.ceil(positions.count() / block_size))
 
 
 def best_overall(matches: DataFrame, places: int) -> DataFrame:
@@ -77,22 +91,27 @@ def best_overall(matches: DataFrame, places: int) -> DataFrame:
     return placed.where(F.col("place") <= places)
 
 
-def _cores(series: DataFrame) -> int:
-    return series.sparkSession.sparkContext.defaultParallelism
-
-
-def _block_count(series: DataFrame, block_size: int, at_least: int = 1) -> int:
-    return max(math.ceil(series.count() / block_size), at_least)
-
+class _Blocks:
+    """Series cut into blocks in the order of their last and first days, and the span of days that each block covers."""
 
-def _block(blocks: int) -> Column:
-    return F.pmod(F.hash("symbol"), F.lit(blocks))
+    def __init__(self, series: DataFrame, block_size: int) -> None:
+        spans = series.selectExpr("symbol", "array_min(days) AS first", "array_max(days) AS last")
+        placed = numbered(spans, "place", "last", "first", "symbol")
+        placed = placed.withColumn("own", F.expr(f"(place - 1) DIV {block_size}"))
+        self._series = series.join(placed, "symbol")
+        self._spans = placed.groupBy("own").agg(F.min("first").alias("first"), F.max("last").alias("last")).collect()
 
+    def __len__(self) -> int:
+        return len(self._spans)
 
-def _each_block(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    def facing(self, others: _Blocks) -> DataFrame:
+        """Each series, with its `own` block, once for each `other` block with which it can share enough days."""
+        listed = F.lit(json.dumps([span.asDict() for span in others._spans]))
+        spans = F.from_json(listed, "array<struct<own: bigint, first: int, last: int>>")
+        near = f"filter(spans, span -> least(last, span.last) - greatest(first, span.first) + 1 >= {MIN_DAYS})"
+        return self._series.withColumn("spans", spans).withColumn("other", F.expr(f"explode({near}.own)"))
 
 
 def _by_tile(placed: DataFrame, tiles: int) -> GroupedData:
     """A tile is little data but much work, so the number of tasks is set by tiles rather than by bytes."""
-    return placed.repartition(min(tiles, _MAX_TASKS), "row", "column").groupBy("row", "column")
+    return placed.repartition(min(max(tiles, 1), _MAX_TASKS), "row", "column").groupBy("row", "column")

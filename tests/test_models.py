@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from fundlake import Landing
@@ -15,8 +16,9 @@ from fundlake.models.anomalies import rank_anomalies
 from fundlake.models.categories import suggest_categories
 from fundlake.models.imputation import impute_amounts
 from fundlake.models.market_factor import factor_loadings
-from fundlake.models.segments import FEATURES, segment_funds
+from fundlake.models.segments import FEATURES, NoTightSegments, segment_funds
 from fundlake.models.similarity import best_matching_index, twin_groups
+from fundlake.models.tiles import BLOCK_SIZE, packed, tiles_within, without_copies
 from fundlake.reports.queries import feed_distinct_counts, spike_tolerant_cleaning
 from fundlake.reports.turnover import distinct_estimates
 from fundlake.schemas import ETF_DAILY, ETF_NAV, INDEX_DAILY, LANDED
@@ -103,29 +105,46 @@ def test_twin_groups_follow_chains_across_tiles(spark, changes):
     assert {("chain0", 7, "chain0"), ("copy0", 9, "copy3")} <= {row[1:] for row in groups}
 
 
-def test_peers_are_the_true_top_five_whatever_the_tiles(spark, changes):
-    assert rows(peers.closest_peers(as_bars(spark, changes), block_size=4)) == expected_peers(changes)
+def test_identical_funds_are_twins_and_funds_of_different_years_never_meet(spark, changes):
+    lone = changes.lone0.fillna(0)
+    funds = pd.DataFrame({"a": lone, "b": lone, "flat a": changes.flat, "flat b": changes.flat})
+    funds["early"], funds["late"] = changes.lone1[:60], changes.lone2[90:]
+    assert [row[:3] for row in rows(twin_groups(as_bars(spark, funds), block_size=1))] == expected_groups(funds)
 
+    series, _ = without_copies(packed(as_bars(spark, funds), "pct_chg"))
+    meetings = tiles_within(series, block_size=1).agg({"symbol": "collect_list"}).collect()
+    assert sorted(sorted(tile[-1]) for tile in meetings if len(tile[-1]) > 1) == [["a", "early"], ["a", "late"]]
 
-def test_the_search_among_many_funds_finds_nine_in_ten_peers_without_comparing_all(spark, monkeypatch):
-    chance = np.random.default_rng(0)
-    families = chance.normal(size=(60, 60))[:, np.r_[np.zeros(200, int), chance.integers(1, 60, 400)]]
-    noise = chance.normal(size=families.shape) * np.r_[np.full(200, 0.01), np.full(400, 0.1)]
-    many = pd.DataFrame(families + noise, DAYS[:60]).add_prefix("fund").mask(chance.random(noise.shape) < 0.05)
-    monkeypatch.setattr(peers, "tiles_within", None)
-
-    bars = as_bars(spark, many)
-    found = peers.closest_peers(bars, places=2, exact_up_to=0, block_size=30, sample_size=100).toPandas()
-    true = many.corr(min_periods=40).mask(np.eye(600, dtype=bool))
-    assert len(found) == 1200
+
+def test_peers_among_copies_flat_and_short_series(spark, changes):
+    assert rows(peers.closest_peers(as_bars(spark, changes))) == expected_peers(changes)
+
+
+@pytest.mark.parametrize(("funds", "noise", "places", "block_size"), [(600, 0.1, 2, 30), (3000, 1.0, 5, BLOCK_SIZE)])
+def test_the_search_among_many_funds_finds_nine_in_ten_peers(spark, funds, noise, places, block_size):
+    """A third of the funds are near copies of one. The others are in families of about seven."""
+    chance, crowd = np.random.default_rng(0), np.arange(funds) < funds // 3
+    families = chance.normal(size=(60, funds // 10))[:, np.where(crowd, 0, chance.integers(1, funds // 10, funds))]
+    values = families + chance.normal(size=families.shape) * np.where(crowd, 0.01, noise)
+    many = pd.DataFrame(values, DAYS[:60]).add_prefix("fund").mask(chance.random(values.shape) < 0.05)
+    bars = spark.createDataFrame(pa.table(many.stack().rename_axis(["date", "symbol"]).reset_index(name="pct_chg")))
+
+    found = peers.closest_peers(bars, places, block_size).toPandas()
+    true = many.corr(min_periods=40).mask(np.eye(funds, dtype=bool))
+    assert len(found) == funds * places
     assert np.allclose(found.correlation, [true.at[pair] for pair in zip(found.symbol, found.peer)])
-    second_best = true.apply(lambda fund: fund.nlargest(2).min())
-    assert (found.correlation >= found.symbol.map(second_best) - 0.001).mean() >= 0.9
+    weakest = true.apply(lambda fund: fund.nlargest(places).min())
+    assert (found.correlation >= found.symbol.map(weakest) - 0.001).mean() >= 0.9
 
 
-def test_a_search_that_finds_too_little_gives_way_to_comparing_all(spark, changes):
-    found = peers.closest_peers(as_bars(spark, changes), exact_up_to=0, block_size=1, sample_size=2)
-    assert rows(found) == expected_peers(changes)
+def test_returns_are_taken_across_the_gaps_of_either_side():
+    chance = np.random.default_rng(0)
+    levels = pd.DataFrame(1 + chance.random((150, 9))).mask(chance.random((150, 9)) < np.arange(9) / 16)
+    found, days = matrices.return_correlations(levels.T.to_numpy()[::2], levels.T.to_numpy()[1::2], 40)
+    for (row, column), value in np.ndenumerate(found):
+        returns = levels[[2 * row, 2 * column + 1]].dropna().pct_change()
+        assert days[row, column] == len(returns) - 1
+        assert value == pytest.approx(returns.corr(min_periods=40).iat[0, 1], nan_ok=True)
 
 
 def test_twins_and_peers_of_stored_bars(spark, folder):
@@ -254,6 +273,13 @@ def test_few_distinct_funds_give_fewer_segments(spark, changes):
     assert rows(segment_funds(as_bars(spark, alike)), "symbol", "cluster") == [("a", 0), ("b", 0), ("c", 1)]
 
 
+def test_segments_that_stay_loose_are_reported(spark, changes, monkeypatch):
+    monkeypatch.setattr("fundlake.models.segments._ACCEPTABLE_SPREAD", 0.0)
+    monkeypatch.setattr("fundlake.models.segments._MAX_STARTS", 1)
+    with pytest.raises(NoTightSegments):
+        segment_funds(as_bars(spark, changes))
+
+
 def test_imputation_beats_volume_times_close_on_held_out_bars(spark, sample):
     bars = stated(sample, "snapshot_bars").to_pandas().query("volume > 0")
     found = queries.impute_missing_amounts(spark, sample).toPandas().merge(
@@ -280,6 +306,12 @@ def test_imputation_learns_the_unit_ignores_outliers_and_never_sees_held_out_amo
     assert predictions(1.2) == found
 
 
+def test_imputation_learns_from_two_bars_and_counts_the_one_left_out(spark):
+    known = [bar("a", day, amount=value) for day, value in zip(DAYS, (440.0, 440.0, 44_000.0))]
+    found = impute_amounts(table_rows(spark, ETF_DAILY, *known, bar("b", DAYS[0])))
+    assert (rows(found.rows, "predicted_amount"), found.left_out) == ([(pytest.approx(440),)], 1)
+
+
 def test_imputation_without_any_known_amount(spark):
     found = impute_amounts(table_rows(spark, ETF_DAILY, bar("a", DAYS[0]), bar("a", DAYS[1], volume=0)))
     assert rows(found.rows) == [(DAYS[0], "a", "impute", None, 400.0)]
