@@ -17,28 +17,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake import catalog
+from fundlake.analytics.queries import research_panel
+from fundlake.functions.prices import WIDE_BAND_PREFIXES
 from fundlake.operators.bars import HISTORY_START
-from fundlake.plans.corrections import reconcile_premiums
+from fundlake.plans.corrections import correct_bars, reconcile_premiums, upsert_and_export
 from fundlake.plans.history import Span, run_backfill
 from fundlake.plans.outcome import JobReport
+from fundlake.plans.progress import Batching
+from fundlake.plans.restore import run_restore
 from fundlake.plans.schedule import run_schedule
 from fundlake.plans.scope import Scope
 from fundlake.plans.snapshot import SNAPSHOT_TABLES, import_snapshot
 from fundlake.plans.tabular import run_file_load, run_tabular_loads
 from fundlake.plans.turnover import run_amount_backfill
 from fundlake.plans.update import run_daily_update
-from fundlake.reports.inventory import profile, run_totals
+from fundlake.reports.inventory import profile, totals_by_run
 from fundlake.session import build_session
 from fundlake.sources.landing import Landing
 from fundlake.sources.listings import FUND_CODE_PREFIXES
 from fundlake.streaming.monitors import FailureBursts, FeedHealth, QualityGate
-from fundlake.streaming.tables import AmountRepairStream, FundBarStream, NavStream, PremiumStream
+from fundlake.streaming.tables import AmountRepairStream, FundBarStream, IndexBarStream, NavStream, PremiumStream
 from fundlake.warehouse import Export, Warehouse, WarehouseBusy
 
-STREAMS = {
-    stream.name: stream
-    for stream in (FundBarStream, NavStream, PremiumStream, AmountRepairStream, QualityGate, FeedHealth, FailureBursts)
-}
+_TABLE_STREAMS = (FundBarStream, IndexBarStream, NavStream, PremiumStream, AmountRepairStream)
+STREAMS = {stream.name: stream for stream in (*_TABLE_STREAMS, QualityGate, FeedHealth, FailureBursts)}
 
 _SHOWN_ROWS = 50
 
@@ -84,7 +86,8 @@ def schedule(spark: SparkSession, options: Namespace) -> bool:
 def backfill(spark: SparkSession, options: Namespace) -> bool:
     """Load the history of all six tables, resuming from the ledger."""
     warehouse, landing = _warehouse(spark, options), Landing(spark, options.landing)
-    return _print_reports(run_backfill(warehouse, landing, Span(options.start, options.end), _scope(options)))
+    span, scope = Span(options.start, options.end), replace(_scope(options), validate_history=options.validate)
+    return _print_reports(run_backfill(warehouse, landing, span, scope, Batching(options.batch_size)))
 
 
 def repair_amounts(spark: SparkSession, options: Namespace) -> bool:
@@ -95,20 +98,36 @@ def repair_amounts(spark: SparkSession, options: Namespace) -> bool:
 
 def refresh_premiums(spark: SparkSession, options: Namespace) -> bool:
     """Bring stored premiums into line with bars and NAVs that were corrected since."""
+    _show(reconcile_premiums(_warehouse(spark, options), options.since).groupBy("change").count())
+    return True
+
+
+def correct(spark: SparkSession, options: Namespace) -> bool:
+    """Upsert corrected fund bars from Parquet, and recompute the bars that follow them."""
     warehouse = _warehouse(spark, options)
-    with warehouse.exclusive():
-        _show(reconcile_premiums(warehouse, options.since).groupBy("change").count())
+    _show(correct_bars(warehouse, spark.read.schema(warehouse.bars.spec.schema).parquet(options.rows)))
+    return True
+
+
+def upsert(spark: SparkSession, options: Namespace) -> bool:
+    """Upsert rows from Parquet into a fact table, and rewrite the exported files of the symbols that change."""
+    warehouse = _warehouse(spark, options)
+    table = {table.name: table for table in warehouse.facts}[options.table]
+    rows = spark.read.schema(table.spec.schema).parquet(options.rows)
+    _show(upsert_and_export(warehouse, table, rows, Export(warehouse, options.export)))
     return True
 
 
 def load_tabular(spark: SparkSession, options: Namespace) -> bool:
     """Load the all-text feeds of fund bars, index bars and factors."""
-    return _print_reports(run_tabular_loads(_warehouse(spark, options), Landing(spark, options.landing)))
+    warehouse, landing = _warehouse(spark, options), Landing(spark, options.landing)
+    return _print_reports(run_tabular_loads(warehouse, landing, Scope(wide_band_prefixes=options.wide_prefixes)))
 
 
 def load_files(spark: SparkSession, options: Namespace) -> bool:
     """Load a folder of CSV files of fund bars, with English or Chinese headers."""
-    return _print_reports([run_file_load(_warehouse(spark, options), options.folder)])
+    scope = Scope(wide_band_prefixes=options.wide_prefixes)
+    return _print_reports([run_file_load(_warehouse(spark, options), options.folder, not options.split, scope)])
 
 
 def compact(spark: SparkSession, options: Namespace) -> bool:
@@ -128,6 +147,17 @@ def export(spark: SparkSession, options: Namespace) -> bool:
     return not any(result.error for result in results)
 
 
+def restore(spark: SparkSession, options: Namespace) -> bool:
+    """Fill the tables from an export, each only if its files match the manifest."""
+    return _print_reports(run_restore(_warehouse(spark, options), options.folder))
+
+
+def panel(spark: SparkSession, options: Namespace) -> bool:
+    """Write or update the research panel, a wide table stored by month."""
+    print(f"The panel has {research_panel(spark, options.data, options.folder).count()} rows.")
+    return True
+
+
 def stream(spark: SparkSession, options: Namespace) -> bool:
     """Run one of the streams over the files that it has not seen yet."""
     warehouse, landing = _warehouse(spark, options), Landing(spark, options.landing)
@@ -139,7 +169,7 @@ def status(spark: SparkSession, options: Namespace) -> bool:
     """Show the size of each table and the latest runs."""
     warehouse = _warehouse(spark, options)
     _show(profile(warehouse.read_all()).drop("column_list"))
-    _show(run_totals(warehouse.run_log.read()).orderBy(F.desc("run_at")))
+    _show(totals_by_run(warehouse.run_log.read()).orderBy(F.desc("run_at")))
     return True
 
 
@@ -167,42 +197,54 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    store, feeds, scope, result = (ArgumentParser(add_help=False) for _ in range(4))
+    store, feeds, scope, bands, result, data = (ArgumentParser(add_help=False) for _ in range(6))
     store.add_argument("--warehouse", required=True, help="the warehouse's root folder")
     store.add_argument("--table-folder", nargs=2, action="append", default=[], metavar=("TABLE", "FOLDER"))
     feeds.add_argument("--landing", required=True, help="the folder of landed feeds")
     scope.add_argument("--fund-prefixes", nargs="+", default=FUND_CODE_PREFIXES, metavar="DIGITS")
     scope.add_argument("--indices", nargs="+", metavar="CODE", help="dotted index codes; by default all that landed")
+    bands.add_argument("--wide-prefixes", nargs="+", default=WIDE_BAND_PREFIXES, help="the codes of the 20%% band")
+    data.add_argument("--data", required=True, help="a folder of landed feeds and snapshot tables")
     result.add_argument("--output", help="a new folder to write the whole result to as Parquet")
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
     add(init, store).add_argument("--snapshot", help="a folder with stored_bars.parquet and the like")
-    command = add(update, store, feeds, scope)
+    command = add(update, store, feeds, scope, bands)
     command.add_argument("--date", default=date.today(), help="the run date; by default today", **day)
     command.add_argument("--export", help="a folder to export to afterwards")
     command.add_argument("--reload", action="store_true", help="replace the day's stored bars by the last delivery")
-    command = add(schedule, store, feeds, scope)
+    command = add(schedule, store, feeds, scope, bands)
     command.add_argument("--first", required=True, **day)
     command.add_argument("--last", default=date.today(), **day)
     command.add_argument("--days-per-step", type=int)
-    command = add(backfill, store, feeds, scope)
+    command = add(backfill, store, feeds, scope, bands)
     command.add_argument("--start", default=HISTORY_START, **day)
     command.add_argument("--end", **day)
+    command.add_argument("--batch-size", type=int, default=Batching.size, help="funds to a batch")
+    command.add_argument("--validate", action="store_true", help="drop bars that close outside their price limits")
     add(repair_amounts, store, feeds).add_argument("--resume", action="store_true", help="skip funds already staged")
     add(refresh_premiums, store).add_argument("--since", default=date.min, **day)
-    add(load_tabular, store, feeds)
-    add(load_files, store).add_argument("folder")
+    add(correct, store).add_argument("rows")
+    command = add(upsert, store)
+    command.add_argument("table")
+    command.add_argument("rows")
+    command.add_argument("--export", required=True, help="the folder of the export to keep current")
+    add(load_tabular, store, feeds, bands)
+    command = add(load_files, store, bands)
+    command.add_argument("folder")
+    command.add_argument("--split", action="store_true", help="no cell holds a line break, so files may be split")
     add(compact, store).add_argument("months", nargs="+", metavar="YYYY-MM")
     add(export, store).add_argument("folder")
+    add(restore, store).add_argument("folder")
+    add(panel, data).add_argument("folder")
     command = add(stream, store, feeds)
     command.add_argument("name", choices=STREAMS)
     command.add_argument("--every", help="keep running at an interval such as '5 minutes'")
     command.add_argument("--files-per-batch", type=int)
     add(status, store)
     add(sql, store, result).add_argument("statement")
-    command = add(query, result)
+    command = add(query, data, result)
     command.add_argument("name", choices=sorted(catalog.queries()), metavar="name", help="one of: %(choices)s")
-    command.add_argument("--data", required=True, help="a folder of landed feeds and snapshot tables")
     return parser
 
 

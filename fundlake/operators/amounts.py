@@ -15,12 +15,12 @@ def with_feed_row(bars: DataFrame, feed: DataFrame, how: str = "left") -> DataFr
     return bars.withColumn("code", code_of_symbol("symbol")).join(packed, ["code", "date"], how).drop("code")
 
 
-def with_feed_amount(bars: DataFrame, feed: DataFrame, how: str = "left") -> DataFrame:
+def with_feed_amount(bars: DataFrame, feed: DataFrame) -> DataFrame:
     """Overwrite `amount` wherever the feed has a row, even with a missing or negative figure."""
-    paired = with_feed_row(bars, feed, how)
+    paired = with_feed_row(bars, feed)
     return paired.withColumn("amount", F.expr("if(feed IS NULL, amount, feed.amount)")).drop("feed")
 
 
-def repaired_bars(bars: DataFrame, feed: DataFrame) -> DataFrame:
-    """The bars whose amount is exactly 0 and for which the feed has one above 0, with that amount."""
-    return with_feed_amount(bars.where("amount = 0"), feed.where("amount > 0"), "inner")
+def zero_amounts_filled(bars: DataFrame, feed: DataFrame) -> DataFrame:
+    """The bars whose amount is exactly 0, with the feed's amount wherever that is above 0."""
+    return with_feed_amount(bars.where("amount = 0"), feed.where("amount > 0"))

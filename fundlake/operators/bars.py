@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.numbers import rounded
-from fundlake.functions.prices import PRICE_PLACES, PRICES, pct_change, price_limits
+from fundlake.functions.prices import PRICE_PLACES, PRICES, WIDE_BAND_PREFIXES, pct_change, price_limits
 from fundlake.operators.calendar import TradeDays
 from fundlake.operators.quality import screen_fund_bars
 from fundlake.operators.series import by_date
-from fundlake.operators.versions import latest
+from fundlake.operators.versions import LANDING_ORDER, latest_with_totals
 
 HISTORY_START = date(2016, 1, 1)
 
@@ -57,21 +57,27 @@ def with_calendar_preclose(
     return _with_change(bars)
 
 
-def screen_quoted_day(bars: DataFrame) -> DataFrame:
+def screen_quoted_day(bars: DataFrame, wide_prefixes: Sequence[str] = WIDE_BAND_PREFIXES) -> DataFrame:
     """Screen daily bars that have their previous close, with every rule."""
-    return screen_fund_bars(_with_unquoted_columns(bars))
+    return screen_fund_bars(_with_unquoted_columns(bars), wide_prefixes=wide_prefixes)
 
 
-def screen_quoted_history(decoded: DataFrame, start: date = HISTORY_START) -> DataFrame:
+def screen_quoted_history(
+    decoded: DataFrame,
+    start: date = HISTORY_START,
+    enforce_limits: bool = False,
+    wide_prefixes: Sequence[str] = WIDE_BAND_PREFIXES,
+) -> DataFrame:
     """Take each date's last delivery, link it to the bar before, and only then apply the rules.
 
-    The price limits are derived but drop nothing. Bars with an invalid date, or one before
+    The price limits are derived, but by default drop nothing. Bars with an invalid date, or one before
     `start`, are no part of a fund's series: each stands alone, as `stray`, on its way to quarantine.
     """
-    stray = F.when(F.col("date") >= start, None).otherwise(F.struct("seq", "pos"))
-    bars = latest(decoded.withColumn("stray", stray), ["symbol", "stray", "date"], values=[*QUOTED, "date_text"])
+    marked = decoded.withColumn("stray", F.when(F.col("date") >= start, None).otherwise(F.struct("seq", "pos")))
+    keys, deliveries = ["symbol", "stray", "date"], F.count("*").alias("deliveries")
+    bars = latest_with_totals(marked, keys, LANDING_ORDER, [*QUOTED, "date_text"], deliveries)
     linked = with_row_preclose(bars, ["symbol", "stray"])
-    return screen_fund_bars(_with_unquoted_columns(linked), enforce_limits=False, history_start=start)
+    return screen_fund_bars(_with_unquoted_columns(linked), enforce_limits, start, wide_prefixes)
 
 
 def relinked_successors(bars: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.columns import computed_once
 from fundlake.functions.numbers import rounded
-from fundlake.functions.prices import PRICE_PLACES, PRICES, move_limit, price_limits
+from fundlake.functions.prices import PRICE_PLACES, PRICES, WIDE_BAND_PREFIXES, move_limit, price_limits
 
 RULES = ("C1", "C2", "C3", "C4", "C5", "C6", "C7", "D1", "D2", "V1")
 WARNINGS = ("W1", "W2")
@@ -72,18 +72,23 @@ CHECKS = (
 
 
 def screen(rows: DataFrame, history_start: date | None = None) -> DataFrame:
-    """Add `rule`, the first rule that each typed row breaks or null, and its `warning` flags, all in one pass."""
+    """Add `rule`, the first rule that each typed row breaks or null, and its `tally` of warnings, all in one pass."""
     if history_start:
         rows = rows.withColumn("history_start", F.lit(history_start))
     branches = " ".join(f"WHEN {check.broken_if} THEN '{check.rule}'" for check in _checks_for(rows))
     rule = F.expr(f"CASE {branches} END" if branches else "CAST(NULL AS string)")
-    return rows.withColumns({"warning": _warning_flags(rows), "rule": computed_once(rule)})
+    return rows.withColumns({"tally": _tally(rows), "rule": computed_once(rule)})
 
 
-def screen_fund_bars(bars: DataFrame, enforce_limits: bool = True, history_start: date | None = None) -> DataFrame:
+def screen_fund_bars(
+    bars: DataFrame,
+    enforce_limits: bool = True,
+    history_start: date | None = None,
+    wide_prefixes: Sequence[str] = WIDE_BAND_PREFIXES,
+) -> DataFrame:
     """Derive the day's price limits, then `screen` with the rules that hold only for funds (C5, C6, V1)."""
-    derived = price_limits("symbol", rounded("preclose", PRICE_PLACES), "is_st")
-    derived["move_limit"] = move_limit("symbol")
+    derived = price_limits("symbol", rounded("preclose", PRICE_PLACES), "is_st", wide_prefixes)
+    derived["move_limit"] = move_limit("symbol", wide_prefixes)
     if enforce_limits:
         derived["rounded_close"] = rounded("close", PRICE_PLACES)
     return screen(bars.withColumns(derived), history_start)
@@ -116,21 +121,28 @@ def rejection(screened: DataFrame) -> Column:
     return F.expr(f"CASE WHEN rule IS NOT NULL THEN struct({entry}) END")
 
 
-def summarize(screened: DataFrame, batch: Sequence[str]) -> DataFrame:
-    """Per batch: `input_count`, one count per rule, `pass_count`, and the warnings `w1` and `w2`.
+def summarize(screened: DataFrame, batch: Sequence[str], *more: Column) -> DataFrame:
+    """Per batch: `input_count`, one count per rule, `pass_count`, the warnings `w1` and `w2`, and any `more`.
 
-    Warnings look at the rows that pass C1 to C7. W1 is waived for a batch in which every amount
-    is 0, because that is how a vendor without turnover looks.
+    The input and the warnings include the deliveries that a row has superseded. Warnings look at the rows
+    that pass C1 to C7. W1 is waived for a batch in which every amount is 0, because that is how a vendor
+    without turnover looks.
     """
     sound = "FILTER (WHERE rule IS NULL OR rule NOT LIKE 'C%')"
     counts = [
-        "count(*) AS input_count",
+        "coalesce(sum(tally.deliveries), 0) AS input_count",
         *(f"count_if(rule = '{rule}') AS {rule.lower()}" for rule in RULES),
         "count_if(rule IS NULL) AS pass_count",
-        f"if(bool_and(warning.zero_amount) {sound}, 0, count_if(warning.w1) {sound}) AS w1",
-        f"count_if(warning.w2) {sound} AS w2",
+        f"if(bool_and(tally.zero_amount) {sound}, 0, coalesce(sum(tally.w1) {sound}, 0)) AS w1",
+        f"coalesce(sum(tally.w2) {sound}, 0) AS w2",
     ]
-    return screened.groupBy(*batch).agg(*map(F.expr, counts))
+    return screened.groupBy(*batch).agg(*map(F.expr, counts), *more)
+
+
+def merged_tally() -> Column:
+    """The aggregate by which one row takes over the `tally` of the deliveries that it supersedes."""
+    sums = ", ".join(f"sum(tally.{name}) AS {name}" for name in ("deliveries", "w1", "w2"))
+    return F.expr(f"struct({sums}, bool_and(tally.zero_amount) AS zero_amount) AS tally")
 
 
 def _checks_for(rows: DataFrame) -> list[Check]:
@@ -138,10 +150,13 @@ def _checks_for(rows: DataFrame) -> list[Check]:
     return [check for check in CHECKS if present.issuperset(check.reads)]
 
 
-def _warning_flags(rows: DataFrame) -> Column:
+def _tally(rows: DataFrame) -> Column:
+    """A row stands for one delivery, unless it was chosen from several `deliveries` before the rules saw it."""
+    deliveries = "deliveries" if "deliveries" in rows.columns else "1L"
     volume, amount = (name if name in rows.columns else "NULL" for name in ("volume", "amount"))
     mismatched = f"{volume} = 0 AND {amount} > 0 OR {volume} > 0 AND {amount} = 0"
-    return F.expr(f"struct({mismatched} AS w1, {volume} = 0 AS w2, {amount} <=> 0 AS zero_amount)")
+    warnings = f"bigint({mismatched}) AS w1, bigint({volume} = 0) AS w2, {amount} <=> 0 AS zero_amount"
+    return F.expr(f"struct({deliveries} AS deliveries, {warnings})")
 
 
 def _detail(screened: DataFrame) -> str:

@@ -7,12 +7,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.functions.numbers import rounded
+from fundlake.functions.numbers import finite, rounded
 from fundlake.functions.prices import FACTOR_PLACES, NAV_PLACES, PRICE_PLACES, PRICES
 from fundlake.functions.symbols import fund_symbol, index_symbol
 from fundlake.functions.text import trimmed
-from fundlake.operators.quality import accepted, rejection
-from fundlake.operators.versions import LANDING_ORDER, latest
+from fundlake.operators.quality import accepted, merged_tally, rejection
+from fundlake.operators.versions import LANDING_ORDER, latest_with_totals
 from fundlake.schemas import ADJUST_FACTOR, ETF_DAILY, ETF_NAV, INDEX_DAILY, TableSpec
 
 
@@ -50,12 +50,13 @@ _STANDARD_FORM = {
 def as_batch(screened: DataFrame, table: TableSpec, *carried: str) -> DataFrame:
     """All that a load needs of screened rows: `table`'s columns in stored form, the verdict and the landing order."""
     standard = _STANDARD_FORM[table](screened.withColumn("rejection", rejection(screened)))
-    return standard.select(*table.columns, "rule", "warning", "rejection", *_order_of(screened), *carried)
+    return standard.select(*table.columns, "rule", "tally", "rejection", *_order_of(screened), *carried)
 
 
 def without_superseded(batch: DataFrame) -> DataFrame:
     """Keep each key's last accepted delivery, and every rejected row. A rejected correction replaces nothing."""
-    return latest(batch, ["symbol", "date", "rejection"], _order_of(batch))
+    keys = ["symbol", "date", "rejection"]
+    return latest_with_totals(batch, keys, _order_of(batch), batch.drop(*keys, "tally").columns, merged_tally())
 
 
 def survivors(batch: DataFrame, table: TableSpec) -> DataFrame:
@@ -68,4 +69,5 @@ def _order_of(rows: DataFrame) -> list[str]:
 
 
 def _rounded(names: Iterable[str], places: int) -> dict[str, Column]:
-    return {name: rounded(name, places) for name in names}
+    """A value so large that scaling it overflows is stored as missing, not as infinity."""
+    return {name: finite(rounded(name, places)) for name in names}

@@ -21,6 +21,13 @@ def latest(
     return _choose(F.max_by, rows, keys, order, values)
 
 
+def latest_with_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], *totals: Column
+) -> DataFrame:
+    """`latest`, and beside it some aggregates over all deliveries of the key."""
+    return _choose(F.max_by, rows, keys, order, values, totals)
+
+
 def earliest(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = LANDING_ORDER, values: Sequence[str] | None = None
 ) -> DataFrame:
@@ -34,8 +41,10 @@ def _choose(
     keys: Sequence[str],
     order: Sequence[str],
     values: Sequence[str] | None,
+    totals: Sequence[Column] = (),
 ) -> DataFrame:
     if values is None:
         values = [name for name in rows.columns if name not in keys]
     chosen = by(F.struct(*values), F.struct(*order)).alias("chosen")
-    return rows.groupBy(*keys).agg(chosen).select(*keys, "chosen.*")
+    grouped = rows.groupBy(*keys).agg(chosen, *totals)
+    return grouped.select(*keys, "chosen.*", *grouped.columns[len(keys) + 1 :])

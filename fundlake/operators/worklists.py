@@ -33,11 +33,11 @@ def fetchable_codes(stored: DataFrame) -> DataFrame:
 
 
 def about(answers: DataFrame, codes: DataFrame) -> DataFrame:
-    """The answers about `codes`, a frame of distinct six-digit codes.
+    """The answers about those of `codes` that have six digits.
 
     There are at most a million of those, so they are broadcast and the payloads are never shuffled.
     """
-    return answers.join(F.broadcast(codes.select("code")), "code", "left_semi")
+    return answers.join(F.broadcast(codes.select("code").where(is_raw_code("code")).distinct()), "code", "left_semi")
 
 
 def finished_items(ledger: DataFrame, job: str) -> DataFrame:
@@ -53,16 +53,20 @@ def with_membership(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame
 def tally_funds(funds: DataFrame) -> DataFrame:
     """Count (code, finished, loaded) rows as `funds`, `finished`, `loaded` and `failed`, and name the first failures.
 
-    The codes are distinct and have six digits, so the list that is sorted here stays within a few megabytes.
+    Six-digit codes that begin with the same three are tallied first, so no list that is sorted here is long.
     """
     failed = "NOT finished AND NOT loaded"
-    return funds.selectExpr(
-        "count(*) AS funds",
-        "count_if(finished) AS finished",
-        "count_if(loaded AND NOT finished) AS loaded",
-        f"count_if({failed}) AS failed",
-        f"slice(sort_array(collect_list(code) FILTER (WHERE {failed})), 1, {NAMED_FAILURES}) AS failed_codes",
+    counts = {"funds": "true", "finished": "finished", "loaded": "loaded AND NOT finished", "failed": failed}
+
+    def first_of(codes: str) -> str:
+        return f"slice(sort_array({codes}), 1, {NAMED_FAILURES}) AS failed_codes"
+
+    thousands = funds.groupBy(F.substring("code", 1, 3)).agg(
+        *(F.expr(f"count_if({test}) AS {name}") for name, test in counts.items()),
+        F.expr(first_of(f"collect_list(code) FILTER (WHERE {failed})")),
     )
+    totals = (f"coalesce(sum({name}), 0) AS {name}" for name in counts)
+    return thousands.selectExpr(*totals, first_of("flatten(collect_list(failed_codes))"))
 
 
 def pending_bars(stored: DataFrame, days: TradeDays) -> DataFrame:

@@ -1,6 +1,6 @@
 """Late and corrected bars: what follows from them in the bar table, the premiums and the export.
 
-Corrections are given as whole rows of their table, one per key.
+Corrections are given as whole rows of their table, one per key. Each job holds the warehouse while it works.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ def correct_bars(warehouse: Warehouse, bars: DataFrame) -> DataFrame:
 
     Both go into one upsert, so a month is rewritten once. Returns the recomputed bars with their `old_preclose`.
     """
-    with Scratch(warehouse.spark) as scratch:
+    with warehouse.exclusive(), Scratch(warehouse.spark) as scratch:
         bars = scratch.save(bars)
         first = bars.agg(F.min("date")).first()[0] or date.max
         stored = warehouse.bars.read_range(first).join(distinct_symbols(bars), "symbol", "left_semi")
@@ -45,26 +45,28 @@ def reconcile_premiums(warehouse: Warehouse, since: date = date.min) -> DataFram
     would stay for ever. Returns each `change`, 'added', 'changed' or 'withdrawn', with its `old_rate`.
     """
     values = F.struct("close", "nav", "premium_rate")
-    due = premiums(warehouse.bars.read_range(since), warehouse.navs.read_range(since))
-    stored = warehouse.premiums.read_range(since).select(*_KEY, values.alias("old"))
-    change = "CASE WHEN old IS NULL THEN 'added' WHEN premium_rate IS NULL THEN 'withdrawn' ELSE 'changed' END"
-    differing = due.join(stored, _KEY, "full").where(~values.eqNullSafe(F.col("old")))
-    changes = materialize(differing.selectExpr(*due.columns, "old.premium_rate AS old_rate", f"{change} AS change"))
-    warehouse.premiums.revise(changes.where("change <> 'withdrawn'"), withdrawn=changes.where("change = 'withdrawn'"))
+    change = "if(old IS NULL, 'added', if(premium_rate IS NULL, 'withdrawn', 'changed')) AS change"
+    with warehouse.exclusive():
+        due = premiums(warehouse.bars.read_range(since), warehouse.navs.read_range(since))
+        stored = warehouse.premiums.read_range(since).select(*_KEY, values.alias("old"))
+        differing = due.join(stored, _KEY, "full").where(~values.eqNullSafe(F.col("old")))
+        changes = materialize(differing.selectExpr(*due.columns, "old.premium_rate AS old_rate", change))
+        warehouse.premiums.revise(changes.where("change <> 'withdrawn'"), changes.where("change = 'withdrawn'"))
     return changes
 
 
-def upsert_and_export(table: FactTable, rows: DataFrame, export: Export) -> DataFrame:
+def upsert_and_export(warehouse: Warehouse, table: FactTable, rows: DataFrame, export: Export) -> DataFrame:
     """Upsert `rows` and rewrite the export's files of the symbols that changed.
 
     Rows that equal the stored ones touch neither the table nor the export. Returns the number of
     keys `inserted` and `updated` for each changed symbol.
     """
     whole_row = F.struct(*table.spec.columns)
-    stored = table.read_around(dates_of(rows)).select(*_KEY, whole_row.alias("stored"))
-    differing = rows.join(stored, _KEY, "left").where(~whole_row.eqNullSafe(F.col("stored")))
-    changed = materialize(differing.withColumn("is_new", F.isnull("stored")).drop("stored"))
-    with export.following(table, distinct_symbols(changed)):
-        table.upsert(changed)
+    with warehouse.exclusive():
+        stored = table.read_around(dates_of(rows)).select(*_KEY, whole_row.alias("stored"))
+        differing = rows.join(stored, _KEY, "left").where(~whole_row.eqNullSafe(F.col("stored")))
+        changed = materialize(differing.withColumn("is_new", F.isnull("stored")).drop("stored"))
+        with export.following(table, distinct_symbols(changed)):
+            table.upsert(changed)
     counts = [F.expr("count_if(is_new) AS inserted"), F.expr("count_if(NOT is_new) AS updated")]
     return changed.groupBy("symbol").agg(*counts)

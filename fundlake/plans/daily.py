@@ -7,7 +7,7 @@ makes up for a failure while a repeat changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -15,19 +15,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.dates import on_days
-from fundlake.functions.symbols import code_of_symbol
+from fundlake.functions.symbols import code_of_dotted, code_of_symbol
 from fundlake.operators.amounts import with_feed_amount
 from fundlake.operators.bars import QUOTED, screen_quoted_day, with_calendar_preclose
-from fundlake.operators.calendar import TradeDays
+from fundlake.operators.calendar import TradeDays, dates_of
 from fundlake.operators.factors import daily_factors
 from fundlake.operators.quality import screen
-from fundlake.operators.standardize import as_batch, without_superseded
+from fundlake.operators.standardize import as_batch, survivors, without_superseded
 from fundlake.operators.versions import earliest, latest
-from fundlake.operators.worklists import about, fetchable_codes
-from fundlake.plans.loading import load_batch, load_rows, store_premiums
-from fundlake.plans.outcome import FundTally, JobReport, reported
+from fundlake.operators.worklists import about, distinct_codes, fetchable_codes
+from fundlake.plans.loading import load_batch, load_rows, store_batch, store_premiums
+from fundlake.plans.outcome import FundTally, JobReport, Quality, reported
+from fundlake.plans.scope import DEFAULT_SCOPE, Scope
 from fundlake.schemas import ETF_DAILY, ETF_NAV, INDEX_DAILY
 from fundlake.scratch import materialize
+from fundlake.session import in_parallel, local_frame
 from fundlake.sources.landing import Landing
 from fundlake.sources.nav_pages import extract_nav_rows
 from fundlake.sources.quotes import decode_first_bars, unadjusted
@@ -45,43 +47,63 @@ def stored_funds(warehouse: Warehouse) -> DataFrame:
 
 
 def screen_new_bars(
-    payloads: DataFrame, stored: DataFrame, days: TradeDays, funds: DataFrame, reload: bool = False
+    payloads: DataFrame, stored: DataFrame, days: TradeDays, funds: DataFrame, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """The `funds`' bars of `days` that are to be written, screened. `stored` holds `days.and_previous()`."""
     answers = for_funds(about(unadjusted(daily_requests(payloads, days.and_previous())), funds))
-    quoted = (latest if reload else earliest)(decode_first_bars(answers), _KEY, values=QUOTED)
-    standing = stored.where(~on_days("date", days)) if reload else stored
-    return screen_quoted_day(with_calendar_preclose(quoted, standing, days).where("NOT is_stored"))
+    quoted = (latest if scope.reload_bars else earliest)(decode_first_bars(answers), _KEY, values=QUOTED)
+    standing = stored.where(~on_days("date", days)) if scope.reload_bars else stored
+    new_bars = with_calendar_preclose(quoted, standing, days).where("NOT is_stored")
+    return screen_quoted_day(new_bars, scope.wide_band_prefixes)
+
+
+def screen_index_bars(payloads: DataFrame, days: TradeDays, tracked: Iterable[str] | None = None) -> DataFrame:
+    """The first delivered bar of each index and day, screened."""
+    answers = for_indices(unadjusted(daily_requests(payloads, days)), tracked)
+    return screen(earliest(decode_first_bars(answers), _KEY, values=QUOTED).withColumn("amount", F.lit(0.0)))
 
 
 def load_fund_bars(
-    warehouse: Warehouse, landing: Landing, dates: Iterable[date], funds: DataFrame | None = None, reload: bool = False
+    warehouse: Warehouse,
+    landing: Landing,
+    dates: Iterable[date],
+    funds: DataFrame | None = None,
+    scope: Scope = DEFAULT_SCOPE,
 ) -> JobReport:
     """Add the fund bars that are not stored yet, with previous close, price limits and turnover.
 
-    With `reload`, stored bars are not skipped but replaced by the last delivery, if that passes the rules.
-    A day on which every bar is rejected is reported as failed; the other days are still written.
+    With `scope.reload_bars`, stored bars are replaced by the last delivery, if that passes the rules.
+    A day on which every new bar is rejected is reported as failed; the other days are still written.
     """
-    days = TradeDays.among(dates, landing.calendar)
+    job, days = "daily_etf_bars", TradeDays.among(dates, landing.calendar)
     funds = stored_funds(warehouse) if funds is None else funds
-    bars = screen_new_bars(landing.quotes, warehouse.bars.read_days(days.and_previous()), days, funds, reload)
+    bars = screen_new_bars(landing.quotes, warehouse.bars.read_days(days.and_previous()), days, funds, scope)
     # The turnover comes last: the rules test the quote vendor's bar, not the second vendor's figure.
-    batch = with_feed_amount(as_batch(bars, ETF_DAILY), amounts_on(landing.amount_bars, days))
-    report = load_batch(warehouse, warehouse.bars, "daily_etf_bars", batch)
-    tally = _coverage(warehouse.bars, days, funds, report.rows)
-    return reported(replace(report, funds=tally, failed_days=report.quality.lost_days))
+    batch = materialize(with_feed_amount(as_batch(bars, ETF_DAILY), amounts_on(landing.amount_bars, days)))
+    quality = Quality.of(batch)
+    failed_days = _failed_days(warehouse, job, batch, quality.lost_days)
+    report = store_batch(warehouse, warehouse.bars, job, batch, quality)
+    return reported(replace(report, funds=_coverage(warehouse.bars, days, funds, report.rows), failed_days=failed_days))
 
 
 def load_index_bars(
-    warehouse: Warehouse, landing: Landing, dates: Iterable[date], tracked: Iterable[str] | None = None
+    warehouse: Warehouse, landing: Landing, dates: Iterable[date], tracked: Sequence[str] | None = None
 ) -> JobReport:
-    """Add the bars, not stored yet, of the `tracked` dotted index codes, or of all that landed."""
-    days = TradeDays.among(dates, landing.calendar)
-    payloads = for_indices(unadjusted(daily_requests(landing.quotes, days)), tracked)
-    quoted = earliest(decode_first_bars(payloads), _KEY, values=QUOTED)
-    bars = quoted.join(warehouse.index_bars.read_days(days), _KEY, "left_anti").withColumn("amount", F.lit(0.0))
-    report = load_batch(warehouse, warehouse.index_bars, "daily_index_bars", as_batch(screen(bars), INDEX_DAILY))
-    return reported(replace(report, failed_days=report.quality.lost_days))
+    """Add the bars, not stored yet, of the `tracked` dotted index codes, or of all that landed.
+
+    Bars of stored keys are judged too, so a second run reports the same outcome for each day.
+    """
+    table, days = warehouse.index_bars, TradeDays.among(dates, landing.calendar)
+    batch = materialize(as_batch(screen_index_bars(landing.quotes, days, tracked), INDEX_DAILY))
+    new_bars = survivors(batch, INDEX_DAILY).join(table.read_days(days), _KEY, "left_anti")
+    quality, report, _ = in_parallel(
+        warehouse.spark,
+        lambda: Quality.of(batch),
+        lambda: load_rows(warehouse, table, new_bars),
+        lambda: warehouse.quarantine.record("daily_index_bars", batch),
+    )
+    tally = _coverage(table, days, _expected_indices(table, landing, days, tracked), report.rows)
+    return reported(replace(report, quality=quality, funds=tally, failed_days=quality.lost_days))
 
 
 def load_factors(
@@ -112,7 +134,8 @@ def load_navs(
     navs = screen(extract_nav_rows(about(daily_requests(landing.nav_pages, {*days, *also_consult}), funds)))
     batch = without_superseded(as_batch(navs, ETF_NAV, "start_date"))
     due = batch.where(on_days("start_date", days) | on_days("date", days))
-    return reported(load_batch(warehouse, warehouse.navs, "daily_nav", due))
+    report = load_batch(warehouse, warehouse.navs, "daily_nav", due)
+    return reported(replace(report, funds=_coverage(warehouse.navs, days, funds, report.rows)))
 
 
 def load_premiums(warehouse: Warehouse, dates: Iterable[date]) -> JobReport:
@@ -121,8 +144,25 @@ def load_premiums(warehouse: Warehouse, dates: Iterable[date]) -> JobReport:
     return store_premiums(warehouse, warehouse.bars.read_days(days), warehouse.navs.read_days(days))
 
 
+def _failed_days(warehouse: Warehouse, job: str, batch: DataFrame, lost_days: Sequence[date]) -> list[date]:
+    """A second run sees only the bars that the first rejected. That does not fail a day that has stored bars."""
+    if not lost_days:
+        return []
+    stored = dates_of(warehouse.bars.read_days(lost_days))
+    newly_rejected = dates_of(warehouse.quarantine.unrecorded(job, batch).selectExpr("date(date) AS date"))
+    return [day for day in lost_days if day in newly_rejected or day not in stored]
+
+
+def _expected_indices(table: FactTable, landing: Landing, days: TradeDays, tracked: Sequence[str] | None) -> DataFrame:
+    """The raw codes of the tracked indices, or else of those that were asked for or had a bar the day before."""
+    if tracked is not None:
+        return local_frame(table.spark, zip(tracked), "code string").select(code_of_dotted("code").alias("code"))
+    asked = for_indices(daily_requests(landing.quotes, days)).select("symbol")
+    return distinct_codes(asked.union(table.read_days(days.and_previous()).select("symbol")))
+
+
 def _coverage(table: FactTable, days: TradeDays, funds: DataFrame, written: DataFrame) -> FundTally:
-    """A fund counts as failed if it still lacks a row on any of the days."""
+    """An instrument counts as failed if it still lacks a row on any of the days."""
     if not days:
         return FundTally()
     code = code_of_symbol("symbol").alias("code")

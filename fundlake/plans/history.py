@@ -1,17 +1,18 @@
 """The backfill: all six tables from the answers to history requests.
 
 Fund bars, factors and NAVs are resumable. A fund enters the ledger, under the table's name, once
-its rows are written, and a restart leaves it out. A fund that gives no row is reported and stays
+its batch is written, and a restart leaves it out. A fund that gives no row is reported and stays
 out of the ledger, so that the next run tries it again.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from concurrent.futures import Future, wait
 from dataclasses import dataclass, replace
-from datetime import date, timedelta
-from functools import reduce
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,22 +21,23 @@ from fundlake.functions.dates import within
 from fundlake.operators.bars import HISTORY_START, QUOTED, screen_quoted_history
 from fundlake.operators.factors import history_factors
 from fundlake.operators.quality import accepted, screen
-from fundlake.operators.standardize import as_batch, without_superseded
+from fundlake.operators.standardize import as_batch, survivors, without_superseded
 from fundlake.operators.worklists import about, distinct_codes, finished_items, tally_funds, with_membership
-from fundlake.plans.loading import load_batch, load_rows, store_premiums
+from fundlake.plans.loading import load_batch, store_premiums
 from fundlake.plans.metadata import load_metadata
-from fundlake.plans.outcome import FundTally, JobReport, attempt, log_run, reported
+from fundlake.plans.outcome import JobReport, Quality, attempt, log_run, reported
+from fundlake.plans.progress import Batching, commit_in_batches
 from fundlake.plans.scope import DEFAULT_SCOPE, Scope
 from fundlake.schemas import ADJUST_FACTOR, ETF_DAILY, ETF_NAV, INDEX_DAILY
 from fundlake.scratch import materialize
-from fundlake.session import in_background
+from fundlake.session import in_background, in_parallel
 from fundlake.sources.landing import Landing
 from fundlake.sources.listings import listed_codes
 from fundlake.sources.nav_pages import extract_nav_rows
 from fundlake.sources.quotes import decode_bars, unadjusted
 from fundlake.sources.requests import for_funds, for_indices, history_requests
 from fundlake.warehouse.store import Warehouse
-from fundlake.warehouse.tables import Table
+from fundlake.warehouse.tables import FactTable, Table
 
 
 @dataclass(frozen=True)
@@ -57,11 +59,11 @@ class Span:
     def covers(self) -> Column:
         return within("date", self.start, self.end or date.max)
 
-    def requests(self, answers: DataFrame) -> DataFrame:
-        """The history answers worth decoding. The year before a late start supplies the first previous close."""
+    def requests(self, answers: DataFrame, with_past: bool = False) -> DataFrame:
+        """The history answers worth decoding. `with_past` adds all earlier ones, for the first previous close."""
         answers = history_requests(answers)
-        if self.start > HISTORY_START:
-            answers = answers.where(F.col("end_date") >= self.start - timedelta(days=366))
+        if self.start > HISTORY_START and not with_past:
+            answers = answers.where(F.col("end_date") >= self.start)
         return answers.where(F.col("start_date") <= self.end) if self.end else answers
 
     def clip(self, screened: DataFrame) -> DataFrame:
@@ -73,9 +75,14 @@ WHOLE_HISTORY = Span()
 
 
 def run_backfill(
-    warehouse: Warehouse, landing: Landing, span: Span = WHOLE_HISTORY, scope: Scope = DEFAULT_SCOPE
+    warehouse: Warehouse,
+    landing: Landing,
+    span: Span = WHOLE_HISTORY,
+    scope: Scope = DEFAULT_SCOPE,
+    batching: Batching = Batching(),
 ) -> list[JobReport]:
     """Load all six tables and report on each. It may be stopped after any write and started again."""
+    started = time.monotonic()
 
     def start(table: Table, job: Callable[..., JobReport], *arguments: object) -> Future:
         return in_background(warehouse.spark, lambda: attempt(table, lambda: job(warehouse, *arguments)))
@@ -84,60 +91,59 @@ def run_backfill(
         warehouse.ensure_tables()
         # Left for a later run, a staged batch would overwrite the newer rows that are written now.
         warehouse.replay_staged()
-        bars = start(warehouse.bars, backfill_fund_bars, landing, span, scope)
+        bars = start(warehouse.bars, backfill_fund_bars, landing, span, scope, batching)
         indices = start(warehouse.index_bars, backfill_index_bars, landing, span, scope)
-        factors = start(warehouse.factors, backfill_factors, landing, span, scope)
-        navs = start(warehouse.navs, backfill_navs, landing, span, scope)
-        metadata = start(warehouse.metadata, load_metadata, landing, scope.fund_prefixes)
+        factors = start(warehouse.factors, backfill_factors, landing, span, scope, batching)
+        navs = start(warehouse.navs, backfill_navs, landing, span, scope, batching)
+        metadata = start(warehouse.metadata, partial(load_metadata, required=False), landing, scope.fund_prefixes)
         wait([bars, navs])
         rates = start(warehouse.premiums, rebuild_premiums)
         reports = [job.result() for job in (bars, indices, factors, navs, rates, metadata)]
-        log_run(warehouse, "backfill", reports)
+        log_run(warehouse, "history_backfill", started, reports)
     return reports
 
 
 def backfill_fund_bars(
-    warehouse: Warehouse, landing: Landing, span: Span = WHOLE_HISTORY, scope: Scope = DEFAULT_SCOPE
+    warehouse: Warehouse,
+    landing: Landing,
+    span: Span = WHOLE_HISTORY,
+    scope: Scope = DEFAULT_SCOPE,
+    batching: Batching = Batching(),
 ) -> JobReport:
     """Upsert the unfinished funds' bars. Their amount is 0 until the turnover repair has run."""
-
-    def load(codes: DataFrame) -> JobReport:
-        batch = as_batch(_fund_bars(landing, codes, span), ETF_DAILY)
-        return load_batch(warehouse, warehouse.bars, "history_etf_bars", batch)
-
-    return _resume(warehouse, landing, scope, span.ledger_job(warehouse.bars), load)
+    job = _Resumable(warehouse, warehouse.bars, landing, span, scope, batching)
+    return job.load_batch("history_etf_bars", fund_bar_batch(landing, job.pending, span, scope))
 
 
 def backfill_factors(
-    warehouse: Warehouse, landing: Landing, span: Span = WHOLE_HISTORY, scope: Scope = DEFAULT_SCOPE
+    warehouse: Warehouse,
+    landing: Landing,
+    span: Span = WHOLE_HISTORY,
+    scope: Scope = DEFAULT_SCOPE,
+    batching: Batching = Batching(),
 ) -> JobReport:
     """Upsert the unfinished funds' adjustment factors."""
-
-    def load(codes: DataFrame) -> JobReport:
-        return load_rows(warehouse, warehouse.factors, _factors(landing, codes, span))
-
-    return _resume(warehouse, landing, scope, span.ledger_job(warehouse.factors), load)
+    job = _Resumable(warehouse, warehouse.factors, landing, span, scope, batching)
+    return reported(job.commit(materialize(_factors(landing, job.pending, span))))
 
 
 def backfill_navs(
-    warehouse: Warehouse, landing: Landing, span: Span = WHOLE_HISTORY, scope: Scope = DEFAULT_SCOPE
+    warehouse: Warehouse,
+    landing: Landing,
+    span: Span = WHOLE_HISTORY,
+    scope: Scope = DEFAULT_SCOPE,
+    batching: Batching = Batching(),
 ) -> JobReport:
     """Upsert the unfinished funds' NAVs from whichever pages arrived."""
-
-    def load(codes: DataFrame) -> JobReport:
-        batch = without_superseded(as_batch(_navs(landing, codes, span), ETF_NAV))
-        return load_batch(warehouse, warehouse.navs, "history_nav", batch)
-
-    return _resume(warehouse, landing, scope, span.ledger_job(warehouse.navs), load)
+    job = _Resumable(warehouse, warehouse.navs, landing, span, scope, batching)
+    return job.load_batch("history_nav", nav_batch(landing, job.pending, span))
 
 
 def backfill_index_bars(
     warehouse: Warehouse, landing: Landing, span: Span = WHOLE_HISTORY, scope: Scope = DEFAULT_SCOPE
 ) -> JobReport:
     """Upsert the indices' bars. There are few indices, so this keeps no ledger."""
-    decoded = decode_bars(for_indices(unadjusted(span.requests(landing.quotes)), scope.tracked_indices))
-    bars = decoded.select("symbol", "date", "date_text", *QUOTED, F.lit(0.0).alias("amount"))
-    batch = without_superseded(as_batch(span.clip(screen(bars, span.history_start)), INDEX_DAILY))
+    batch = index_bar_batch(landing, span, scope)
     return reported(load_batch(warehouse, warehouse.index_bars, "history_index_bars", batch))
 
 
@@ -150,9 +156,9 @@ def preview_backfill(landing: Landing, ledger: DataFrame, span: Span = WHOLE_HIS
     """Without writing anything, tally per resumable job the funds that are finished, would load and would fail."""
     codes = listed_codes(landing.listings)
     jobs = {
-        ETF_DAILY.name: lambda pending: accepted(_fund_bars(landing, pending, span)),
+        ETF_DAILY.name: lambda pending: accepted(fund_bar_batch(landing, pending, span)),
         ADJUST_FACTOR.name: lambda pending: _factors(landing, pending, span),
-        ETF_NAV.name: lambda pending: accepted(_navs(landing, pending, span)),
+        ETF_NAV.name: lambda pending: accepted(nav_batch(landing, pending, span)),
     }
     tallies = []
     for job, rows_of in jobs.items():
@@ -162,28 +168,46 @@ def preview_backfill(landing: Landing, ledger: DataFrame, span: Span = WHOLE_HIS
     return reduce(DataFrame.unionByName, tallies).withColumn("failed_codes", F.array_join("failed_codes", ","))
 
 
-def _resume(
-    warehouse: Warehouse, landing: Landing, scope: Scope, job: str, load: Callable[[DataFrame], JobReport]
-) -> JobReport:
-    """Call `load` with the listed codes that `job` has not finished, then enter those that it wrote in the ledger."""
-    codes = listed_codes(landing.listings, scope.fund_prefixes)
-    funds = materialize(with_membership(codes, warehouse.ledger.finished(job), "finished"))
-    report = load(funds.where("NOT finished"))
-    loaded = distinct_codes(report.rows)
-    tally = in_background(warehouse.spark, lambda: FundTally.of(with_membership(funds, loaded, "loaded")))
-    if report.record_count:
-        warehouse.ledger.record(job, loaded)
-    return reported(replace(report, funds=tally.result()))
+def fund_bar_batch(
+    landing: Landing, codes: DataFrame, span: Span = WHOLE_HISTORY, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    decoded = decode_bars(for_funds(about(unadjusted(span.requests(landing.quotes, with_past=True)), codes)))
+    screened = screen_quoted_history(decoded, span.history_start, scope.validate_history, scope.wide_band_prefixes)
+    return as_batch(span.clip(screened), ETF_DAILY)
+
+
+def index_bar_batch(landing: Landing, span: Span = WHOLE_HISTORY, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    decoded = decode_bars(for_indices(unadjusted(span.requests(landing.quotes)), scope.tracked_indices))
+    bars = decoded.select("symbol", "date", "date_text", *QUOTED, F.lit(0.0).alias("amount"))
+    return without_superseded(as_batch(span.clip(screen(bars, span.history_start)), INDEX_DAILY))
 
 
-def _fund_bars(landing: Landing, codes: DataFrame, span: Span) -> DataFrame:
-    decoded = decode_bars(for_funds(about(unadjusted(span.requests(landing.quotes)), codes)))
-    return span.clip(screen_quoted_history(decoded, span.history_start))
+def nav_batch(landing: Landing, codes: DataFrame, span: Span = WHOLE_HISTORY) -> DataFrame:
+    navs = extract_nav_rows(about(span.requests(landing.nav_pages), codes))
+    return without_superseded(as_batch(span.clip(screen(navs, span.history_start)), ETF_NAV))
 
 
 def _factors(landing: Landing, codes: DataFrame, span: Span) -> DataFrame:
     return history_factors(decode_bars(for_funds(about(span.requests(landing.quotes), codes))).where(span.covers()))
 
 
-def _navs(landing: Landing, codes: DataFrame, span: Span) -> DataFrame:
-    return span.clip(screen(extract_nav_rows(about(span.requests(landing.nav_pages), codes)), span.history_start))
+class _Resumable:
+    """The backfill of one table for the listed funds that are still `pending`."""
+
+    def __init__(
+        self, warehouse: Warehouse, table: FactTable, landing: Landing, span: Span, scope: Scope, batching: Batching
+    ) -> None:
+        self._warehouse, self._table, self._job, self._batching = warehouse, table, span.ledger_job(table), batching
+        codes = listed_codes(landing.listings, scope.fund_prefixes)
+        self._funds = materialize(with_membership(codes, warehouse.ledger.finished(self._job), "finished"))
+        self.pending = self._funds.where("NOT finished")
+
+    def commit(self, rows: DataFrame) -> JobReport:
+        return commit_in_batches(self._warehouse, self._table, self._job, self._funds, rows, self._batching)
+
+    def load_batch(self, quarantine_job: str, batch: DataFrame) -> JobReport:
+        """The rejects are quarantined first, because a fund that is finished is not looked at again."""
+        warehouse, batch = self._warehouse, materialize(batch)
+        quarantine = partial(warehouse.quarantine.record, quarantine_job, batch)
+        quality, _ = in_parallel(warehouse.spark, partial(Quality.of, batch), quarantine)
+        return reported(replace(self.commit(survivors(batch, self._table.spec)), quality=quality))

@@ -16,7 +16,8 @@ from fundlake.warehouse.tables import Table
 def load_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> JobReport:
     """Upsert rows to which no quality rule applies."""
     rows = materialize(rows.select(*table.spec.columns))
-    return JobReport(table.name, warehouse.store(table, rows), rows)
+    written = warehouse.store(table, rows)
+    return JobReport(table.name, written, rows, Quality(written.total(), written))
 
 
 def store_premiums(warehouse: Warehouse, bars: DataFrame, navs: DataFrame) -> JobReport:
@@ -31,7 +32,12 @@ def load_batch(warehouse: Warehouse, table: Table, job: str, batch: DataFrame) -
     counts, the quarantine and the table all describe the same rows.
     """
     batch = materialize(batch)
-    rows, quality = survivors(batch, table.spec), Quality.of(batch)
+    return store_batch(warehouse, table, job, batch, Quality.of(batch))
+
+
+def store_batch(warehouse: Warehouse, table: Table, job: str, batch: DataFrame, quality: Quality) -> JobReport:
+    """The writes of `load_batch`, for a batch that is computed and counted already."""
+    rows = survivors(batch, table.spec)
     writes = [lambda: warehouse.store(table, rows, quality.passed)]
     if quality.drop_count:
         writes.append(lambda: warehouse.quarantine.record(job, batch))

@@ -25,11 +25,15 @@ LISTING_HISTORY = TableSpec(
 )
 
 
-def load_metadata(warehouse: Warehouse, landing: Landing, prefixes: Sequence[str] = FUND_CODE_PREFIXES) -> JobReport:
-    """Upsert every listed fund with its category. Finding no fund at all is a failure."""
+def load_metadata(
+    warehouse: Warehouse, landing: Landing, prefixes: Sequence[str] = FUND_CODE_PREFIXES, required: bool = True
+) -> JobReport:
+    """Upsert every listed fund with its category. If funds are `required`, finding none at all is a failure."""
     funds = with_category(current_funds(landing.listings, prefixes), landing.classification)
     report = load_rows(warehouse, warehouse.metadata, funds)
-    return reported(report if report.record_count else replace(report, error="The listings hold no fund."))
+    if required and not report.record_count:
+        report = replace(report, error="The listings hold no fund.")
+    return reported(report)
 
 
 def listing_versions(listings: DataFrame) -> DataFrame:

@@ -22,11 +22,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Quality:
-    """What the rules did to a job's input, not counting deliveries that a later one superseded.
+    """What became of a job's input: every delivered row passed, was dropped or was superseded.
 
     `lost_days` had rows and lost them all before the limit check.
     """
 
+    input_count: int = 0
     passed: Written = field(default_factory=Counter)
     drops: Mapping[str, int] = field(default_factory=dict)
     warnings: Mapping[str, int] = field(default_factory=dict)
@@ -40,6 +41,7 @@ class Quality:
             return sum(day[column] for day in days)
 
         return cls(
+            input_count=total("input_count"),
             passed=Counter({day.date: day.pass_count for day in days if day.pass_count}),
             drops={rule: total(rule.lower()) for rule in RULES},
             warnings={warning: total(warning.lower()) for warning in WARNINGS},
@@ -50,6 +52,11 @@ class Quality:
     def drop_count(self) -> int:
         return sum(self.drops.values())
 
+    @property
+    def superseded(self) -> int:
+        """The rows that lost to a later delivery of their key."""
+        return self.input_count - self.passed.total() - self.drop_count
+
     @property
     def clean_count(self) -> int:
         """The rows that reached the limit check, whether or not they passed it."""
@@ -106,8 +113,10 @@ class JobReport:
         for label, counts in (("dropped", self.quality.drops), ("warnings", self.quality.warnings)):
             if listed := " ".join(f"{rule}={count}" for rule, count in counts.items() if count):
                 parts.append(f"{label} {listed}")
+        if self.quality.superseded:
+            parts.append(f"{self.quality.superseded} of {self.quality.input_count} delivered rows superseded")
         if self.funds.failed:
-            parts.append(f"{self.funds.failed} funds lack rows, first {' '.join(self.funds.failed_codes)}")
+            parts.append(f"{self.funds.failed} instruments lack rows, first {' '.join(self.funds.failed_codes)}")
         if not self.success:
             parts.append(f"FAILED: {self.failure}")
         return "; ".join(parts)
@@ -131,10 +140,10 @@ def attempt(table: Table, job: Callable[[], JobReport]) -> JobReport:
 
 
 def log_run(
-    warehouse: Warehouse, entry_point: str, reports: Iterable[JobReport], trade_date: date | None = None
+    warehouse: Warehouse, entry_point: str, started: float, reports: Iterable[JobReport], trade_date: date | None = None
 ) -> None:
-    """Add one row per report to the warehouse's run log."""
-    run = (datetime.now(UTC), entry_point, trade_date)
+    """Add one row per report to the warehouse's run log. The run `started` at that `time.monotonic()`."""
+    run, run_seconds = (datetime.now(UTC), entry_point, trade_date), time.monotonic() - started
     rows = [
         (
             *run,
@@ -146,6 +155,8 @@ def log_run(
             report.funds.failed,
             report.failure,
             report.elapsed_seconds,
+            report.quality.input_count,
+            run_seconds,
         )
         for report in reports
     ]

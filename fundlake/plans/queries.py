@@ -6,7 +6,10 @@ job needs them, and returns what the job wrote or reported. The folder itself is
 
 from __future__ import annotations
 
+import logging
+from contextlib import suppress
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,15 +20,18 @@ from fundlake.operators.calendar import TradeDays
 from fundlake.operators.quality import rejection, screen_fund_bars, summarize
 from fundlake.operators.versions import latest
 from fundlake.operators.worklists import distinct_codes, fetchable_codes, with_membership
-from fundlake.plans import corrections, daily, history, metadata, tabular, turnover
+from fundlake.plans import corrections, daily, dry_runs, history, metadata, tabular, turnover
 from fundlake.plans.loading import store_premiums
+from fundlake.plans.progress import read_progress
+from fundlake.plans.restore import run_restore
 from fundlake.plans.schedule import run_schedule
+from fundlake.plans.scope import Scope
 from fundlake.plans.snapshot import import_snapshot, rehearsal
 from fundlake.plans.update import run_daily_update
-from fundlake.reports.inventory import column_inventory, export_inventory, profile
+from fundlake.reports.inventory import column_inventory, export_inventory, month_checksums, profile, totals_by_run
 from fundlake.schemas import ETF_DAILY
 from fundlake.scratch import materialize
-from fundlake.session import in_parallel
+from fundlake.session import in_parallel, local_frame
 from fundlake.sources.landing import Landing
 from fundlake.sources.nav_pages import extract_nav_rows
 from fundlake.sources.quotes import decode_bars
@@ -34,21 +40,54 @@ from fundlake.sources.tabular import typed_bars, typed_fund_bars, typed_index_ba
 from fundlake.warehouse import Export, Warehouse
 from fundlake.warehouse.staging import REPLAY_ORDER
 
+log = logging.getLogger(__name__)
+
 
 def daily_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the evening update as of the newest quote request, and report per table."""
     landing = Landing(spark, data_dir)
-    warehouse, (run_date,) = in_parallel(
-        spark,
-        lambda: rehearsal(landing, "stored_bars", "stored_nav", "staged_bars"),
-        landing.quotes.agg(F.max("end_date")).first,
-    )
-    run_daily_update(warehouse, landing, run_date or date.today(), export_to=f"{warehouse.root}/export")
+    warehouse = rehearsal(landing, "stored_bars", "stored_nav", "staged_bars")
+    _run_last_evening(warehouse, landing)
     return _run_log_with_sizes(warehouse).select(
         "table_name", "trade_date", "success", "record_count", "table_rows", "elapsed_seconds"
     )
 
 
+def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take one warehouse through the backfill, the turnover repair and an evening update, and total each run."""
+    landing = Landing(spark, data_dir)
+    warehouse, sizes = rehearsal(landing, "stored_bars", "stored_nav", "progress_ledger"), []
+
+    def measure(run: str) -> None:
+        sizes.append((run, sum(in_parallel(spark, *(rows.count for rows in warehouse.read_all().values())))))
+
+    history.run_backfill(warehouse, landing)
+    measure("history_backfill")
+    with suppress(turnover.RepairFailed):
+        turnover.run_amount_backfill(warehouse, landing)
+    measure("amount_backfill")
+    # The saved batches are the evening's to replay, so they come in only now.
+    import_snapshot(warehouse, landing, "staged_bars")
+    _run_last_evening(warehouse, landing)
+    measure("daily_update")
+    totals = totals_by_run(warehouse.run_log.read()).withColumnRenamed("entry_point", "run")
+    return totals.join(local_frame(spark, sizes, "run string, warehouse_rows bigint"), "run").select(
+        "run", "jobs", "succeeded", "failed", "record_count", "warehouse_rows", "elapsed_seconds"
+    )
+
+
+def daily_missing_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funds and indices that gave no bar, factor or NAV on each trading day of the requested span, and why."""
+    landing = Landing(spark, data_dir)
+    asked = requested_dates(landing.quotes) + requested_dates(landing.nav_pages)
+    first, last, trading = min(asked, default=date.max), max(asked, default=date.min), TradeDays.of(landing.calendar)
+    days = trading.only(day for day in trading if first <= day <= last)
+    missing = materialize(dry_runs.missing_instruments(landing, landing.stored_bars, days))
+    for day, table_name, count in sorted(missing.groupBy("date", "table_name").count().collect()):
+        log.info("On %s, %s lacks %d instruments.", day, table_name, count)
+    return missing
+
+
 def daily_etf_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fund bars that the daily job adds for all requested trading days."""
     landing = Landing(spark, data_dir)
@@ -134,19 +173,18 @@ def replay_staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive premiums and the dimension, export the warehouse, and describe each exported file."""
-    landing = Landing(spark, data_dir)
-    warehouse = rehearsal(landing)
-    in_parallel(
-        spark,
-        lambda: import_snapshot(warehouse, landing, "stored_bars", "stored_nav"),
-        lambda: store_premiums(warehouse, landing.stored_bars, landing.stored_nav),
-        lambda: metadata.load_metadata(warehouse, landing),
-    )
-    export = Export(warehouse, f"{warehouse.root}/export")
-    export.write_all()
+    warehouse, export = _exported_rehearsal(Landing(spark, data_dir))
     return export_inventory(export, warehouse.tables)
 
 
+def restore_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export a warehouse, fill a new one from the export alone, and give check sums of each restored month."""
+    landing = Landing(spark, data_dir)
+    (_, export), restored = _exported_rehearsal(landing), rehearsal(landing)
+    run_restore(restored, export.folder)
+    return month_checksums(restored.read_all())
+
+
 def export_changed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the bar table, upsert the staged bars, and refresh the files of the symbols that changed."""
     landing = Landing(spark, data_dir)
@@ -186,6 +224,15 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backfill_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resume the backfill of bars, factors and NAVs in batches, and return what the progress log says of each fund."""
+    landing = Landing(spark, data_dir)
+    warehouse = rehearsal(landing, "stored_bars", "stored_nav", "progress_ledger")
+    jobs = history.backfill_fund_bars, history.backfill_factors, history.backfill_navs
+    in_parallel(spark, *(partial(job, warehouse, landing) for job in jobs))
+    return read_progress(warehouse)
+
+
 def history_etf_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that the backfill writes for the funds that the ledger does not list as finished."""
     landing = Landing(spark, data_dir)
@@ -277,6 +324,12 @@ def tabular_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.run_log.read().select("table_name", "success", "record_count", "drop_count")
 
 
+def load_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each bulk load, every delivered row accounted for as kept, dropped or superseded."""
+    landing = Landing(spark, data_dir)
+    return dry_runs.row_accounts(landing, landing.ledger)
+
+
 def load_tabular_etf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar table after loading the all-text feed's fund rows through every rule."""
     landing = Landing(spark, data_dir)
@@ -329,6 +382,25 @@ def decode_nav_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(navs.select("seq", "pos", "code", "date", "nav", "acc_nav"))
 
 
+def _run_last_evening(warehouse: Warehouse, landing: Landing) -> None:
+    run_date = landing.quotes.agg(F.max("end_date")).first()[0] or date.today()
+    run_daily_update(warehouse, landing, run_date, f"{warehouse.root}/export", Scope(start_from_listings=True))
+
+
+def _exported_rehearsal(landing: Landing) -> tuple[Warehouse, Export]:
+    """A throwaway warehouse with the stored bars and NAVs, their premiums and the dimension, and its export."""
+    warehouse = rehearsal(landing)
+    in_parallel(
+        landing.spark,
+        lambda: import_snapshot(warehouse, landing, "stored_bars", "stored_nav"),
+        lambda: store_premiums(warehouse, landing.stored_bars, landing.stored_nav),
+        lambda: metadata.load_metadata(warehouse, landing),
+    )
+    export = Export(warehouse, f"{warehouse.root}/export")
+    export.write_all()
+    return warehouse, export
+
+
 def _daily_rehearsal(landing: Landing, answers: DataFrame, *snapshot: str) -> tuple[Warehouse, TradeDays, DataFrame]:
     """A throwaway warehouse, the trading days for which `answers` holds daily requests, and the stored funds."""
     warehouse, days, funds = in_parallel(

@@ -6,28 +6,32 @@ from the warehouse's day log.
 
 from __future__ import annotations
 
-from dataclasses import replace
+import time
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.functions.dates import within
-from fundlake.operators.calendar import TradeDays, dates_of
+from fundlake.functions.dates import on_days, within
+from fundlake.operators.calendar import TradeDays
+from fundlake.operators.versions import latest
 from fundlake.plans.outcome import JobReport, log_run
 from fundlake.plans.scope import DEFAULT_SCOPE, Scope
 from fundlake.plans.update import load_fact_tables
 from fundlake.session import in_parallel, local_frame
 from fundlake.sources.landing import Landing
-from fundlake.sources.requests import requested_dates
-from fundlake.warehouse.store import DAY_LOG, Warehouse
+from fundlake.sources.requests import daily_requests, requested_dates
+from fundlake.warehouse.store import DAY_LOG, DAY_STARTS, Warehouse
 from fundlake.warehouse.tables import FactTable
 
-_ROW_COUNTS = ("etf_rows", "index_rows", "factor_rows", "nav_rows", "premium_rows")
+_OUTCOME = ("ran", "success", "etf_rows", "index_rows", "factor_rows", "nav_rows", "premium_rows")
 
-# A trading day that gave no row at all was most likely run before its feeds had landed.
-_DONE = f"success AND (NOT ran OR {' + '.join(_ROW_COUNTS)} > 0)"
+# Rows by date and table name.
+_Sizes = Counter[tuple[date, str]]
 
 
 def run_schedule(
@@ -40,60 +44,85 @@ def run_schedule(
 ) -> DataFrame:
     """Load the five fact tables for the trading days in `first..last` and return `day_outcomes`.
 
-    Days that the log shows as done are passed over, while failed and empty ones are tried again. All
-    remaining days are loaded in one pass, since each pass scans the feeds. `days_per_step` logs progress
-    more often, so that a stop loses less work. Raises `WarehouseBusy` while another run is active.
+    A day is passed over if it succeeded and no answer has landed for it since. All remaining days are
+    loaded in one pass, since each pass scans the feeds. `days_per_step` logs progress more often, so
+    that a stop loses less work. Raises `WarehouseBusy` while another run is active.
     """
     spark = warehouse.spark
     span = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
     nav_requests = landing.nav_pages.where(F.col("start_date") >= first)
     with warehouse.exclusive():
-        trading, nav_days, done, _ = in_parallel(
+        trading, nav_days, answers, succeeded, _ = in_parallel(
             spark,
             lambda: TradeDays.among(span, landing.calendar),
             lambda: TradeDays.among(requested_dates(nav_requests), landing.calendar),
-            lambda: {row.date for row in day_outcomes(warehouse, first, last).where(_DONE).collect()},
+            lambda: _landed_answers(landing, first, last),
+            lambda: _last_entries(warehouse, first, last).where("success").collect(),
             warehouse.ensure_tables,
         )
+        done = {day.date for day in succeeded if day.date not in trading or day.answers == answers[day.date]}
         warehouse.replay_staged()
         for step in batched((day for day in span if day not in done), days_per_step or max(len(span), 1)):
-            days = trading.only(step)
+            started, days = time.monotonic(), trading.only(step)
+            at_start = _sizes_at_first_attempt(warehouse, days)
             reports = load_fact_tables(warehouse, landing, days, scope, nav_days) if days else []
-            _log_step(warehouse, step, days, list(map(_excusing_stored_days, warehouse.facts, reports)))
+            log_run(warehouse, "schedule", started, reports, max(days, default=None))
+            _log_days(warehouse, step, days, reports, _sizes(warehouse, days) - at_start, answers)
     return day_outcomes(warehouse, first, last)
 
 
 def day_outcomes(warehouse: Warehouse, first: date, last: date) -> DataFrame:
-    """Per logged day: whether it `ran`, its latest `success`, and the rows of that date in each table.
+    """Per logged day: whether it `ran`, its latest `success`, and the rows of that date loaded into each table."""
+    return _last_entries(warehouse, first, last).select("date", *_OUTCOME)
+
+
+def _last_entries(warehouse: Warehouse, first: date, last: date) -> DataFrame:
+    return latest(warehouse.day_log.read().where(within("date", first, last)), ["date"], ["run_at"])
+
+
+def _landed_answers(landing: Landing, first: date, last: date) -> Counter[date]:
+    quotes, navs = (daily_requests(feed).select("start_date") for feed in (landing.quotes, landing.nav_pages))
+    counts = quotes.union(navs).where(within("start_date", first, last)).groupBy("start_date").count()
+    return Counter(dict(counts.collect()))
 
-    A second attempt only adds to the bars and factors of the first, but writes NAVs and premiums anew.
-    """
-    added = [f"sum({count}) AS {count}" for count in _ROW_COUNTS[:3]]
-    rewritten = [f"max_by({count}, run_at) AS {count}" for count in _ROW_COUNTS[3:]]
-    outcome = ["bool_or(ran) AS ran", "max_by(success, run_at) AS success", *added, *rewritten]
-    return warehouse.day_log.read().where(within("date", first, last)).groupBy("date").agg(*map(F.expr, outcome))
 
+def _skipping_tables(warehouse: Warehouse) -> tuple[FactTable, ...]:
+    """Their jobs skip stored keys, so an attempt does not see what an earlier one loaded. The others write anew."""
+    return warehouse.bars, warehouse.index_bars, warehouse.factors
 
-def _excusing_stored_days(table: FactTable, report: JobReport) -> JobReport:
-    """A second attempt sees only the bars that the first rejected. That must not fail a day for ever."""
-    if not report.failed_days:
-        return report
-    stored = dates_of(table.read_days(report.failed_days))
-    return replace(report, failed_days=[day for day in report.failed_days if day not in stored])
 
+def _sizes(warehouse: Warehouse, days: TradeDays) -> _Sizes:
+    tables = _skipping_tables(warehouse)
+    rows = (table.read_days(days).select("date", F.lit(table.name).alias("name")) for table in tables)
+    counts = reduce(DataFrame.union, rows).groupBy("date", "name").count().collect()
+    return Counter({(day, name): count for day, name, count in counts})
 
-def _log_step(warehouse: Warehouse, step: tuple[date, ...], days: TradeDays, reports: list[JobReport]) -> None:
-    now = datetime.now(UTC)
+
+def _sizes_at_first_attempt(warehouse: Warehouse, days: TradeDays) -> _Sizes:
+    """They are saved before anything is loaded, so the counts come out the same wherever a run was stopped."""
+    saved = warehouse.day_starts.read().where(on_days("date", days))
+    earlier, now = in_parallel(warehouse.spark, saved.collect, lambda: _sizes(warehouse, days))
+    known = {(day, name): count for day, name, count in earlier}
+    keys = [(day, table.name) for day in days for table in _skipping_tables(warehouse)]
+    if unsaved := [(*key, now[key]) for key in keys if key not in known]:
+        warehouse.day_starts.append(local_frame(warehouse.spark, unsaved, DAY_STARTS))
+    return Counter({key: known.get(key, now[key]) for key in keys})
+
+
+def _log_days(
+    warehouse: Warehouse,
+    step: Sequence[date],
+    days: TradeDays,
+    reports: Sequence[JobReport],
+    added: _Sizes,
+    answers: Mapping[date, int],
+) -> None:
+    now, skipping = datetime.now(UTC), {table.name for table in _skipping_tables(warehouse)}
 
     def entry(day: date) -> tuple:
         if day not in days:
-            return now, day, False, True, *(0 for _ in _ROW_COUNTS)
-        success = all(report.succeeded_on(day) for report in reports)
-        return now, day, True, success, *(report.written[day] for report in reports)
-
-    entries = local_frame(warehouse.spark, map(entry, step), DAY_LOG)
-    in_parallel(
-        warehouse.spark,
-        lambda: warehouse.day_log.append(entries),
-        lambda: log_run(warehouse, "schedule", reports, max(days, default=None)),
-    )
+            return now, day, False, True, *(0 for _ in warehouse.facts), None
+        counts = (added[day, job.table_name] if job.table_name in skipping else job.written[day] for job in reports)
+        return now, day, True, all(job.succeeded_on(day) for job in reports), *counts, answers[day]
+
+    warehouse.day_log.append(local_frame(warehouse.spark, map(entry, step), DAY_LOG))

@@ -5,23 +5,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from fundlake.functions.prices import WIDE_BAND_PREFIXES
 from fundlake.sources.listings import FUND_CODE_PREFIXES
 
 
 @dataclass(frozen=True)
 class Scope:
-    """The instruments to load.
+    """The instruments to load, and the rules to load them by.
 
     fund_prefixes: the leading digits that make a listed security a fund.
     tracked_indices: dotted index codes; None takes every index that landed.
     start_from_listings: while the bar table is empty, the daily jobs take the listed funds.
     reload_bars: the daily job takes the funds that have a bar already too, to pick up corrections.
+    wide_band_prefixes: the leading digits of the funds whose price may move by 20% a day.
+    validate_history: the backfill too drops the bars that close outside their price limits.
     """
 
     fund_prefixes: Sequence[str] = FUND_CODE_PREFIXES
     tracked_indices: Sequence[str] | None = None
     start_from_listings: bool = False
     reload_bars: bool = False
+    wide_band_prefixes: Sequence[str] = WIDE_BAND_PREFIXES
+    validate_history: bool = False
 
 
 DEFAULT_SCOPE = Scope()

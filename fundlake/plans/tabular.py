@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from fundlake.operators.standardize import as_batch, standard_index_bars, withou
 from fundlake.operators.versions import latest
 from fundlake.plans.loading import load_batch
 from fundlake.plans.outcome import JobReport, attempt, log_run, reported
+from fundlake.plans.scope import DEFAULT_SCOPE, Scope
 from fundlake.schemas import ADJUST_FACTOR, ETF_DAILY, ETF_NAV, INDEX_DAILY, TableSpec
 from fundlake.scratch import materialize
 from fundlake.session import in_parallel
@@ -31,43 +33,47 @@ class NothingSurvived(RuntimeError):
     """Cleaning left no row, which points to a broken feed rather than to bad rows."""
 
 
-def run_tabular_loads(warehouse: Warehouse, landing: Landing) -> list[JobReport]:
+def run_tabular_loads(warehouse: Warehouse, landing: Landing, scope: Scope = DEFAULT_SCOPE) -> list[JobReport]:
     """Load the all-text feeds of fund bars, index bars and factors side by side, and log the run."""
+    started = time.monotonic()
     jobs = {
-        warehouse.bars: lambda: load_fund_table(warehouse, typed_fund_bars(landing.tabular_bars)),
+        warehouse.bars: lambda: load_fund_table(warehouse, typed_fund_bars(landing.tabular_bars), scope=scope),
         warehouse.index_bars: lambda: load_index_table(warehouse, typed_index_bars(landing.tabular_bars)),
         warehouse.factors: lambda: load_factor_table(warehouse, typed_rows(landing.tabular_factors)),
     }
     with warehouse.exclusive():
         warehouse.replay_staged()
         reports = in_parallel(warehouse.spark, *(partial(attempt, table, job) for table, job in jobs.items()))
-        log_run(warehouse, "tabular_loads", reports)
+        log_run(warehouse, "tabular_loads", started, reports)
     return reports
 
 
-def run_file_load(warehouse: Warehouse, folder: str) -> JobReport:
+def run_file_load(warehouse: Warehouse, folder: str, multiline: bool = True, scope: Scope = DEFAULT_SCOPE) -> JobReport:
     """Load the fund bars of a folder of CSV files, and log the run.
 
     Rows without a `seq` have no order. A hash of their content stands in, so that every run
-    chooses the same one of two rows for a key.
+    chooses the same one of two rows for a key. Without `multiline` cells, a large file is read by many tasks.
     """
+    started = time.monotonic()
 
     def load() -> JobReport:
-        bars = read_bar_files(warehouse.spark, folder)
+        bars = read_bar_files(warehouse.spark, folder, multiline)
         # Folders number their rows independently, so the content also tells rejected rows apart.
         traced = {"seq": F.coalesce("seq", F.xxhash64(*bars.columns)), "pos": F.hash(*bars.columns)}
-        return load_fund_table(warehouse, bars.withColumns(traced), "bar_files")
+        return load_fund_table(warehouse, bars.withColumns(traced), "bar_files", scope)
 
     with warehouse.exclusive():
         warehouse.replay_staged()
         report = attempt(warehouse.bars, load)
-        log_run(warehouse, "file_load", [report])
+        log_run(warehouse, "file_load", started, [report])
     return report
 
 
-def load_fund_table(warehouse: Warehouse, bars: DataFrame, job: str = BAR_FEED) -> JobReport:
+def load_fund_table(
+    warehouse: Warehouse, bars: DataFrame, job: str = BAR_FEED, scope: Scope = DEFAULT_SCOPE
+) -> JobReport:
     """Upsert fund bars that bring their own previous close, change and ST flag, through every rule."""
-    return _load_bars(warehouse, warehouse.bars, job, screen_fund_bars(bars))
+    return _load_bars(warehouse, warehouse.bars, job, screen_fund_bars(bars, wide_prefixes=scope.wide_band_prefixes))
 
 
 def load_index_table(warehouse: Warehouse, bars: DataFrame, job: str = BAR_FEED) -> JobReport:
@@ -92,7 +98,7 @@ def screened_premiums(warehouse: Warehouse, bars: DataFrame, nav_pages: DataFram
 
     def cleaned(job: str, screened: DataFrame, table: TableSpec, value: str) -> DataFrame:
         unused = set(table.columns) - {*table.keys, value}
-        batch = materialize(without_superseded(as_batch(screened, table).drop(*unused, "warning")))
+        batch = materialize(without_superseded(as_batch(screened, table).drop(*unused)).drop("tally"))
         warehouse.quarantine.record(job, batch)
         return accepted(batch)
 

@@ -3,31 +3,42 @@
 from __future__ import annotations
 
 import logging
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from fundlake.functions.symbols import code_of_symbol, fund_symbol
-from fundlake.operators.amounts import repaired_bars
+from fundlake.operators.amounts import zero_amounts_filled
 from fundlake.operators.worklists import distinct_codes
+from fundlake.plans.outcome import JobReport, log_run
 from fundlake.scratch import Scratch, materialize
 from fundlake.sources.landing import Landing
 from fundlake.sources.turnover import first_seen_amounts
 from fundlake.warehouse.store import Warehouse
+from fundlake.warehouse.tables import Written
 
 log = logging.getLogger(__name__)
 
 STAGING_JOB = "amount_fetch"
 
 
+class RepairFailed(RuntimeError):
+    """The repair ended in an error, which the run log has too."""
+
+
 @dataclass(frozen=True)
 class Repair:
-    """The bars that got an amount, their number, and the number of amounts that are still 0."""
+    """The bars that got an amount, their number per date, and the number of amounts that are still 0."""
 
     rows: DataFrame
-    repaired: int
+    written: Written
     zero_amounts_left: int
 
+    @property
+    def repaired(self) -> int:
+        return self.written.total()
+
     def __str__(self) -> str:
         return f"{self.repaired} amounts repaired, {self.zero_amounts_left} still 0"
 
@@ -37,10 +48,22 @@ def run_amount_backfill(warehouse: Warehouse, landing: Landing, resume: bool = F
 
     Every fund is staged afresh, so that newly landed pages count, unless `resume` is set.
     """
+    started = time.monotonic()
+
+    def log_outcome(**outcome: object) -> None:
+        report = JobReport(warehouse.bars.name, elapsed_seconds=time.monotonic() - started, **outcome)
+        log_run(warehouse, "amount_backfill", started, [report])
+
     with warehouse.exclusive():
-        warehouse.replay_staged()
-        stage_amounts(warehouse, landing, distinct_codes(warehouse.bars.read()), resume)
-        return repair_amounts(warehouse)
+        try:
+            warehouse.replay_staged()
+            stage_amounts(warehouse, landing, distinct_codes(warehouse.bars.read()), resume)
+            repair = repair_amounts(warehouse)
+        except Exception as error:
+            log_outcome(error=f"{type(error).__name__}: {error}")
+            raise RepairFailed(str(error)) from error
+        log_outcome(written=repair.written)
+    return repair
 
 
 def stage_amounts(warehouse: Warehouse, landing: Landing, codes: DataFrame, resume: bool = True) -> None:
@@ -50,7 +73,8 @@ def stage_amounts(warehouse: Warehouse, landing: Landing, codes: DataFrame, resu
         due = scratch.save(codes.join(staged_before, "code", "left_anti") if resume else codes)
         amounts = first_seen_amounts(landing.amount_bars).join(due, "code", "left_semi")
         warehouse.staged_amounts.write(amounts.withColumn("symbol", fund_symbol("code")))
-        warehouse.ledger.record(STAGING_JOB, amounts.select("code").distinct().join(staged_before, "code", "left_anti"))
+        staged = distinct_codes(warehouse.staged_amounts.read()).join(due, "code", "left_semi")
+        warehouse.ledger.record(STAGING_JOB, staged.join(staged_before, "code", "left_anti"))
 
 
 def repair_amounts(warehouse: Warehouse) -> Repair:
@@ -60,8 +84,8 @@ def repair_amounts(warehouse: Warehouse) -> Repair:
     is kept: reloading history resets amounts to 0, and a ledger would then block their repair.
     """
     feed = warehouse.staged_amounts.read().select(code_of_symbol("symbol").alias("code"), "date", "amount")
-    rows = materialize(repaired_bars(warehouse.bars.read(), feed))
-    written = warehouse.bars.upsert(rows)
-    repair = Repair(rows, written.total(), warehouse.bars.read().where("amount = 0").count())
+    were_zero = materialize(zero_amounts_filled(warehouse.bars.read(), feed))
+    rows = were_zero.where("amount > 0")
+    repair = Repair(rows, warehouse.bars.upsert(rows), were_zero.where("amount = 0").count())
     log.info("%s", repair)
     return repair

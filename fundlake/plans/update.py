@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, wait
 from dataclasses import dataclass
@@ -51,9 +52,10 @@ def run_daily_update(
     """Load the latest trading day on or shortly before `run_date`. Running it again changes no table.
 
     Missing tables are created first, and the run stops if that fails. Then the batches that earlier
-    runs could not write are replayed. After that no table's failure stops another's job.
+    runs could not write are replayed. After that no table's failure stops another's job. Of an earlier
+    export, only the files of the symbols that this run writes are replaced.
     """
-    spark = warehouse.spark
+    spark, started, export = warehouse.spark, time.monotonic(), export_to and Export(warehouse, export_to)
 
     def prepare() -> Replay:
         warehouse.ensure_tables()
@@ -65,16 +67,18 @@ def run_daily_update(
 
     with warehouse.exclusive():
         replay, (trade_date, days) = in_parallel(spark, prepare, choose_day)
+        exported = export.current_tables() if export else []
         facts, metadata = in_parallel(
             spark,
             lambda: load_fact_tables(warehouse, landing, days, scope),
             lambda: attempt(warehouse.metadata, lambda: load_metadata(warehouse, landing, scope.fund_prefixes)),
         )
         reports = [*facts, metadata]
+        changes = {table: report.rows for table, report in zip(warehouse.tables, reports) if table in exported}
         exports, _ = in_parallel(
             spark,
-            lambda: Export(warehouse, export_to).write_all() if export_to else [],
-            lambda: log_run(warehouse, "daily_update", reports, trade_date),
+            lambda: export.refresh(changes) if export else [],
+            lambda: log_run(warehouse, "daily_update", started, reports, trade_date),
         )
     return Update(trade_date, replay, reports, exports)
 
@@ -91,14 +95,14 @@ def load_fact_tables(
     They run side by side, except that premiums wait for the bars and the NAVs. Premiums are
     computed for the days on which quotes were requested. `nav_days` is `load_navs`'s `also_consult`.
     """
-    spark, tracked, reload = warehouse.spark, scope.tracked_indices, scope.reload_bars
+    spark, tracked = warehouse.spark, scope.tracked_indices
 
     def start(table: Table, job: Callable[[], JobReport]) -> Future:
         return in_background(spark, lambda: attempt(table, job))
 
     funds = in_background(spark, lambda: _funds_to_load(warehouse, landing, scope))
     quoted = in_background(spark, lambda: requested_dates(daily_requests(landing.quotes, days)))
-    bars = start(warehouse.bars, lambda: daily.load_fund_bars(warehouse, landing, days, funds.result(), reload))
+    bars = start(warehouse.bars, lambda: daily.load_fund_bars(warehouse, landing, days, funds.result(), scope))
     indices = start(warehouse.index_bars, lambda: daily.load_index_bars(warehouse, landing, days, tracked))
     factors = start(warehouse.factors, lambda: daily.load_factors(warehouse, landing, days, funds.result()))
     navs = start(warehouse.navs, lambda: daily.load_navs(warehouse, landing, days, funds.result(), nav_days))
@@ -108,7 +112,6 @@ def load_fact_tables(
 
 
 def _funds_to_load(warehouse: Warehouse, landing: Landing, scope: Scope) -> DataFrame:
-    funds = daily.stored_funds(warehouse)
-    if scope.start_from_listings and funds.isEmpty():
-        return materialize(tradable_codes(landing.listings).where(is_raw_code("code")))
-    return funds
+    if scope.start_from_listings and warehouse.bars.read().isEmpty():
+        return materialize(tradable_codes(landing.listings, scope.fund_prefixes).where(is_raw_code("code")))
+    return daily.stored_funds(warehouse)

@@ -14,6 +14,10 @@ from fundlake.operators.series import by_date, runs
 from fundlake.operators.worklists import distinct_codes, finished_items, with_membership
 from fundlake.sources.listings import listed_codes
 
+# The jobs whose ledger items are fund codes, and the one whose items are months.
+_FUND_JOBS = ("etf_daily", "adjust_factor", "etf_nav", "amount_fetch")
+_MONTH_JOB = "amount_upsert"
+
 
 def recheck(bars: DataFrame) -> DataFrame:
     """Each stored bar with the `rule` that it breaks, if any, and whether its price limits are stale.
@@ -48,19 +52,22 @@ def frozen_prices(bars: DataFrame, min_bars: int = 2) -> DataFrame:
 
 
 def ledger_findings(ledger: DataFrame, listings: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The ledger items that cannot be right, for the jobs that fill `tables`.
+    """The items that cannot be right in the ledgers of all resumable jobs.
 
-    An item is 'malformed', names an 'unlisted' fund, or says finished while its table has 'no_rows'
-    of the fund. A resumed backfill would skip such a fund for ever.
+    An item is 'malformed', or names an 'unlisted' fund. Where the job's table is among `tables`, it may
+    also say finished while that has 'no_rows' of the fund, which a resumed backfill would skip for ever.
     """
     listed = listed_codes(listings)
-    finding = F.when(~is_raw_code("code"), "malformed").otherwise(
-        F.expr("CASE WHEN NOT listed THEN 'unlisted' WHEN NOT stored THEN 'no_rows' END")
-    )
 
-    def of_job(job: str) -> DataFrame:
+    def of_funds(job: str) -> DataFrame:
         items = with_membership(finished_items(ledger, job), listed, "listed")
-        checked = with_membership(items, distinct_codes(tables[job]), "stored")
-        return checked.select(F.lit(job).alias("job"), F.col("code").alias("item"), finding.alias("finding"))
-
-    return reduce(DataFrame.unionByName, map(of_job, tables)).where("finding IS NOT NULL")
+        finding = F.when(~is_raw_code("code"), "malformed").when(~F.col("listed"), "unlisted")
+        if job in tables:
+            items = with_membership(items, distinct_codes(tables[job]), "stored")
+            finding = finding.when(~F.col("stored"), "no_rows")
+        return items.select(F.lit(job), "code", finding)
+
+    bad_month = F.when(~F.col("code").rlike(r"^\d{4}-(0[1-9]|1[0-2])\z"), "malformed")
+    months = finished_items(ledger, _MONTH_JOB).select(F.lit(_MONTH_JOB), "code", bad_month)
+    findings = reduce(DataFrame.union, map(of_funds, _FUND_JOBS), months).toDF("job", "item", "finding")
+    return findings.where("finding IS NOT NULL")

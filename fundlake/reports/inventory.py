@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.functions.dates import month_key
 from fundlake.session import in_parallel, local_frame
 from fundlake.warehouse import Export, Warehouse
 from fundlake.warehouse.tables import Table
@@ -52,16 +53,37 @@ def export_inventory(export: Export, tables: Iterable[Table]) -> DataFrame:
     return files.agg(*map(F.expr, measures)).drop("file")
 
 
-def run_totals(run_log: DataFrame) -> DataFrame:
-    """Per logged run: how many of its jobs succeeded, what they wrote and dropped, and the slowest one's time."""
+def month_checksums(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and month ('all' without dates), figures by which two copies of a warehouse can be compared.
+
+    `value_sum` adds up the absolute premium rates, or else the closes, or else the NAVs.
+    """
+
+    def describe(name: str, rows: DataFrame) -> DataFrame:
+        value = next((column for column in ("premium_rate", "close", "nav") if column in rows.columns), "double(NULL)")
+        nulls = " + ".join(f"count_if({column} IS NULL)" for column in rows.columns)
+        month = F.coalesce(month_key("date"), F.lit("all")).alias("month")
+        return _dated(rows).groupBy(F.lit(name).alias("table_name"), month).agg(
+            F.expr("count(*) AS record_count"),
+            F.expr("count(DISTINCT symbol) AS symbols"),
+            F.expr(f"{nulls} AS null_cells"),
+            F.expr(f"sum(abs({value})) AS value_sum"),
+        )
+
+    return reduce(DataFrame.union, (describe(name, rows) for name, rows in tables.items()))
+
+
+def totals_by_run(run_log: DataFrame) -> DataFrame:
+    """Per logged run: how many of its jobs succeeded and failed, what they wrote and dropped, and how long it took."""
     return run_log.groupBy("run_at", "entry_point", "trade_date").agg(
         F.expr("count(*) AS jobs"),
         F.expr("count_if(success) AS succeeded"),
+        F.expr("count_if(NOT success) AS failed"),
         F.expr("sum(record_count) AS record_count"),
         F.expr("sum(drop_count) AS drop_count"),
         F.expr("sum(skipped_funds) AS skipped_funds"),
         F.expr("sum(failed_funds) AS failed_funds"),
-        F.expr("max(elapsed_seconds) AS longest_job_seconds"),
+        F.expr("max(run_seconds) AS elapsed_seconds"),
     )
 
 

@@ -150,7 +150,7 @@ def frozen_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger items of the bar and NAV backfills that are malformed, unlisted or without stored rows."""
+    """The ledger items of all resumable jobs that are malformed, unlisted or without stored rows."""
     landing = Landing(spark, data_dir)
     tables = {ETF_DAILY.name: landing.stored_bars, ETF_NAV.name: landing.stored_nav}
     return audits.ledger_findings(landing.ledger, landing.listings, tables)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.files import read_if_present
-from fundlake.functions.dates import utc_date
+from fundlake.functions.dates import month_key, month_of, utc_date
 from fundlake.functions.symbols import is_dotted
 from fundlake.operators.quality import rejection, screen_fund_bars
 from fundlake.schemas import ETF_DAILY, TableSpec
@@ -14,6 +14,7 @@ from fundlake.scratch import Scratch
 from fundlake.sources.quotes import with_entry
 from fundlake.sources.tabular import typed_bars
 from fundlake.streaming.runner import Stream
+from fundlake.warehouse.tables import FactTable
 
 BURST_GAP = "30 minutes"
 MIN_BURST_FAILURES = 3
@@ -97,11 +98,13 @@ class FeedHealth(Stream):
 class FailureBursts(Stream):
     """Keeps an alert for each run of an instrument's failed quote requests that follow closely on each other.
 
-    A late failure can extend a burst or join two, so the alerts of the codes in a batch are derived again.
+    A late failure can extend a burst or join two, so the alerts of the codes in a batch are derived again,
+    in the months that its failures and their bursts reach.
     """
 
     name = "failure_bursts"
     _SPAN = "code string, first_at timestamp, last_at timestamp, failures bigint"
+    SLOTS = TableSpec("slots", f"date date, batch bigint, {_SPAN}", keys=("date", "code", "first_at", "batch"))
     ALERTS = TableSpec("alerts", f"date date, {_SPAN}", keys=("date", "code", "first_at"))
 
     def source(self) -> DataFrame:
@@ -109,14 +112,14 @@ class FailureBursts(Stream):
         return failed.selectExpr("code", "fetched_at AS first_at", "fetched_at AS last_at", "1 AS failures")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        own_slots = f"{self.folder}/slots/batch={batch_id}"
-        _slots(batch).write.parquet(own_slots, "overwrite")
-        codes = self.spark.read.schema(self._SPAN).parquet(own_slots).select("code").distinct()
-        slots = self.spark.read.schema(self._SPAN).parquet(f"{self.folder}/slots").join(codes, "code", "left_semi")
-        alerts = self._table_to_write(self.ALERTS)
+        slots, alerts = self._table_to_write(self.SLOTS), self._table_to_write(self.ALERTS)
         with Scratch(self.spark) as scratch:
-            now = bursts(slots).withColumns({"date": utc_date("first_at"), "stands": F.lit(True)})
-            before = alerts.read().join(codes, "code", "left_semi").withColumn("stood", F.lit(True))
+            own = scratch.save(_slots(batch).withColumns({"date": utc_date("first_at"), "batch": F.lit(batch_id)}))
+            codes = own.select("code").distinct()
+            months = _months_of_bursts(slots, codes, {month_of(day) for day in slots.upsert(own)})
+            near = slots.read_months(months).join(codes, "code", "left_semi")
+            now = bursts(near).withColumns({"date": utc_date("first_at"), "stands": F.lit(True)})
+            before = alerts.read_months(months).join(codes, "code", "left_semi").withColumn("stood", F.lit(True))
             compared = now.join(before, self.ALERTS.columns, "full")
             changes = scratch.save(compared.where("stands IS NULL OR stood IS NULL"))
             alerts.revise(changes.where("stands"), changes.where("stood"))
@@ -134,6 +137,17 @@ def bursts(spans: DataFrame) -> DataFrame:
     return _merged(numbered, "burst").where(F.col("failures") >= MIN_BURST_FAILURES)
 
 
+def _months_of_bursts(slots: FactTable, codes: DataFrame, months: set[str]) -> set[str]:
+    """Add neighbouring months for as long as a failure of one of `codes` lies close enough to them to be chained."""
+    edges = F.array(F.expr(f"first_at - INTERVAL {BURST_GAP}"), F.expr(f"last_at + INTERVAL {BURST_GAP}"))
+    unread = months
+    while unread:
+        near = slots.read_months(unread).join(codes, "code", "left_semi").select(F.explode(edges).alias("edge"))
+        unread = {month for (month,) in near.select(month_key(utc_date("edge"))).distinct().collect()} - months
+        months = months | unread
+    return months
+
+
 def _slots(spans: DataFrame) -> DataFrame:
     """Failures in one slot of the gap's length belong to one burst, so a slot shrinks to one row however full it is."""
     return _merged(spans.withColumn("slot", F.window("first_at", BURST_GAP).start), "slot")

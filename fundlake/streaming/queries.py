@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundlake.plans.snapshot import rehearsal
 from fundlake.sources.landing import Landing
 from fundlake.streaming.monitors import FailureBursts, FeedHealth, QualityGate
-from fundlake.streaming.tables import AmountRepairStream, FundBarStream, NavStream, PremiumStream
+from fundlake.streaming.tables import AmountRepairStream, FundBarStream, IndexBarStream, NavStream, PremiumStream
 
 
 def stream_etf_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +16,12 @@ def stream_etf_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return FundBarStream(rehearsal(landing), landing, earlier_bars=landing.stored_bars).catch_up()
 
 
+def stream_index_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An index table built from the daily payloads as they land, with late bars and corrections applied."""
+    landing = Landing(spark, data_dir)
+    return IndexBarStream(rehearsal(landing), landing).catch_up()
+
+
 def stream_nav_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored NAV table, kept current from all pages as they land."""
     landing = Landing(spark, data_dir)

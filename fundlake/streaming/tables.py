@@ -19,20 +19,20 @@ from fundlake.functions.dates import on_days
 from fundlake.functions.numbers import rounded
 from fundlake.functions.prices import PRICE_PLACES
 from fundlake.operators.amounts import with_feed_amount, with_feed_row
-from fundlake.operators.bars import screen_quoted_day, with_calendar_preclose
+from fundlake.operators.bars import QUOTED, screen_quoted_day, with_calendar_preclose
 from fundlake.operators.calendar import TradeDays, dates_of, trading_days_only
 from fundlake.operators.premium import premium_rate
 from fundlake.operators.quality import accepted, rejected, screen
 from fundlake.operators.standardize import as_batch, standard_navs, without_superseded
 from fundlake.operators.versions import earliest, latest
 from fundlake.operators.worklists import distinct_symbols
-from fundlake.schemas import ETF_DAILY, ETF_NAV, TableSpec
+from fundlake.schemas import ETF_DAILY, ETF_NAV, INDEX_DAILY, TableSpec
 from fundlake.scratch import Scratch
 from fundlake.session import in_parallel
 from fundlake.sources.landing import Landing
 from fundlake.sources.nav_pages import extract_nav_rows
 from fundlake.sources.quotes import decode_first_bars, unadjusted
-from fundlake.sources.requests import daily_requests, for_funds
+from fundlake.sources.requests import daily_requests, for_funds, for_indices
 from fundlake.sources.turnover import amounts_on, decode_amounts
 from fundlake.streaming.runner import TableStream
 from fundlake.warehouse.store import Warehouse
@@ -99,6 +99,24 @@ class FundBarStream(TableStream):
         return self._earlier_bars.where(on_days("date", days))
 
 
+class IndexBarStream(TableStream):
+    """The daily index job for payloads as they land. A day's last sound delivery counts, however late it comes."""
+
+    name = "index_bars"
+    BARS = TableSpec("bars", f"{INDEX_DAILY.schema}, seq bigint, pos int")
+
+    def source(self) -> DataFrame:
+        bars = decode_first_bars(for_indices(unadjusted(daily_requests(self._feed("kline_payloads")))))
+        return as_batch(screen(bars.select(*_KEY, *QUOTED, F.lit(0.0).alias("amount"))), INDEX_DAILY)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        due, deliveries = trading_days_only(batch, self.landing.calendar), self._table_to_write(self.BARS)
+        _upsert_last_accepted(self.warehouse, self.warehouse.index_bars, deliveries, "stream_index_bars", due)
+
+    def result(self) -> DataFrame:
+        return self.warehouse.index_bars.read()
+
+
 class NavStream(TableStream):
     """Upserts NAVs from daily and history pages alike. A rejected row replaces nothing."""
 
@@ -109,16 +127,7 @@ class NavStream(TableStream):
         return as_batch(screen(extract_nav_rows(self._feed("nav_pages"))), ETF_NAV)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        navs = self._table_to_write(self.NAVS)
-        with Scratch(self.spark) as scratch:
-            settled = scratch.save(without_superseded(batch))
-            days, _ = in_parallel(
-                self.spark,
-                lambda: navs.merge(accepted(settled), partial(latest, keys=_KEY)),
-                lambda: self.warehouse.quarantine.record("nav_pages", settled),
-            )
-            winners = navs.read_around(days).join(accepted(settled), _KEY, "left_semi")
-            self.warehouse.navs.upsert(winners, counted=days)
+        _upsert_last_accepted(self.warehouse, self.warehouse.navs, self._table_to_write(self.NAVS), "nav_pages", batch)
 
     def result(self) -> DataFrame:
         return self.warehouse.navs.read()
@@ -158,11 +167,12 @@ class PremiumStream(TableStream):
 class AmountRepairStream(TableStream):
     """Gives each bar whose amount is 0 the first amount above 0 that the turnover vendor sent for it.
 
-    Patches are remembered with their delivery, so an earlier page that arrives late still wins.
+    Patches are remembered with their delivery, so an earlier page that arrives late still wins. A patched
+    amount that another job has changed since is left alone.
     """
 
     name = "amount_repair"
-    PATCHES = TableSpec("patches", f"{_DELIVERY}, amount double")
+    PATCHES = TableSpec("patches", f"{_DELIVERY}, amount double, replaced double")
 
     def source(self) -> DataFrame:
         return decode_amounts(self._feed("amount_bars")).where("amount > 0")
@@ -172,13 +182,13 @@ class AmountRepairStream(TableStream):
         with Scratch(self.spark) as scratch:
             offers = scratch.save(earliest(batch, ["code", "date"], values=["seq", "pos", "amount"]))
             days = dates_of(offers)
-            known = patches.read_around(days).selectExpr(*_KEY, "struct(seq, pos, amount) AS patch")
+            known = patches.read_around(days).selectExpr(*_KEY, "struct(seq, pos, amount) AS patch", "replaced")
             bars = self.warehouse.bars.read_around(days).join(known, _KEY, "left")
-            bars = bars.where("amount = 0 OR patch IS NOT NULL")
+            bars = bars.where("amount IN (0, patch.amount, replaced)").withColumn("replaced", F.col("amount"))
             offered = with_feed_row(bars, offers, "inner").withColumn("best", F.least("feed", "patch"))
             outdated = offered.where("NOT (best <=> patch AND best.amount <=> amount)").drop("amount", "feed", "patch")
             patched = scratch.save(outdated.select("*", "best.*").drop("best"))
-            # In this order a stop between the two writes leaves the bar open to the repeated batch.
+            # After a stop between the two writes the bar still has the `replaced` amount, and so stays open.
             counted = patches.upsert(patched)
             self.warehouse.bars.upsert(patched, counted)
 
@@ -187,6 +197,20 @@ class AmountRepairStream(TableStream):
         return self._table(self.PATCHES).read().selectExpr(*_KEY, "amount", "seq AS source_seq")
 
 
+def _upsert_last_accepted(
+    warehouse: Warehouse, table: FactTable, deliveries: FactTable, job: str, batch: DataFrame
+) -> None:
+    """Let a batch's accepted rows compete with the earlier `deliveries`, and quarantine its rejects."""
+    with Scratch(warehouse.spark) as scratch:
+        settled = scratch.save(without_superseded(batch))
+        days, _ = in_parallel(
+            warehouse.spark,
+            lambda: deliveries.merge(accepted(settled), partial(latest, keys=_KEY)),
+            lambda: warehouse.quarantine.record(job, settled),
+        )
+        table.upsert(deliveries.read_around(days).join(accepted(settled), _KEY, "left_semi"), counted=days)
+
+
 def _keep_latest(table: FactTable, deliveries: DataFrame, scratch: Scratch) -> tuple[DataFrame, Collection[date]]:
     """Let `table` keep the last delivery of each key. Returns the batch's own last deliveries and their dates."""
     last = partial(latest, keys=table.spec.keys)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -38,6 +38,7 @@ class ExportResult:
     record_count: int = 0
     file_count: int = 0
     error: str | None = None
+    version: str | None = None
 
     def __str__(self) -> str:
         outcome = f"FAILED: {self.error}" if self.error else f"{self.record_count} rows in {self.file_count} files"
@@ -55,11 +56,31 @@ class Export:
 
     def write_all(self) -> list[ExportResult]:
         """Replace the export of every table. One that fails is reported and left out of the manifest."""
-        return self._replace(self._warehouse.tables)
+        return self._replace(self._warehouse.tables, {})
 
     def write(self, table: Table) -> ExportResult:
         """Replace the export of one table."""
-        return self._replace([table])[0]
+        return self._replace([table], {})[0]
+
+    def current_tables(self) -> list[Table]:
+        """The tables that have not been written since they were exported."""
+        listed = self.manifest()["tables"]
+        exported = [table for table in self._warehouse.tables if table.name in listed]
+        return [table for table in exported if listed[table.name].get("version") == table.version()]
+
+    def refresh(self, changes: Mapping[Table, DataFrame | None]) -> list[ExportResult]:
+        """Bring the export up to date with as little writing as will do, and report on every table.
+
+        A current table is left alone. For one that was current until the rows in `changes` were
+        upserted, only the files of their symbols are rewritten. Any other is exported whole.
+        """
+        listed, current = self.manifest()["tables"], self.current_tables()
+        stale = [table for table in self._warehouse.tables if table not in current]
+        results = dict(zip(stale, self._replace(stale, changes)))
+        for table in current:
+            figures = {name: listed[table.name][name] for name in ("record_count", "file_count", "version")}
+            results[table] = ExportResult(table.name, **figures)
+        return [results[table] for table in self._warehouse.tables]
 
     @contextmanager
     def following(self, table: Table, symbols: DataFrame) -> Iterator[None]:
@@ -68,15 +89,10 @@ class Export:
         Meanwhile the table is out of the manifest. If a stop leaves it so, or it was never
         exported, the next call exports it whole.
         """
-        was_current = table.name in self.manifest()["tables"]
+        was_current = table in self.current_tables()
         self._update_manifest(without=[table])
         yield
-        if was_current:
-            rows, key = table.read(), _file_key(table)
-            stale = rows.join(symbols.select(key.alias("stale")), key == F.col("stale"), "left_semi")
-            self._update_manifest([self._write(table, stale, "dynamic", rows)])
-        else:
-            self._update_manifest([self._write_whole(table)])
+        self._update_manifest([self._write_symbols(table, symbols) if was_current else self._write_whole(table)])
 
     def read(self, table: Table) -> DataFrame:
         """The exported rows of a table, each with the `file` that holds it and its `file_key`."""
@@ -86,30 +102,36 @@ class Export:
     def manifest(self) -> dict[str, Any]:
         return json.loads(self._manifest.read_text()) if self._manifest.exists() else {"tables": {}}
 
-    def _replace(self, tables: Sequence[Table]) -> list[ExportResult]:
+    def _replace(self, tables: Sequence[Table], changes: Mapping[Table, DataFrame | None]) -> list[ExportResult]:
         self._update_manifest(without=tables)
-        results = in_parallel(self._spark, *(partial(self._attempt, table) for table in tables))
+        results = in_parallel(self._spark, *(partial(self._attempt, table, changes.get(table)) for table in tables))
         self._update_manifest(result for result in results if result.error is None)
         return results
 
-    def _attempt(self, table: Table) -> ExportResult:
+    def _attempt(self, table: Table, symbols: DataFrame | None) -> ExportResult:
         try:
-            return self._write_whole(table)
+            return self._write_whole(table) if symbols is None else self._write_symbols(table, symbols)
         except Exception as error:
             log.exception("The export of %s failed.", table.name)
             return ExportResult(table.name, error=str(error))
 
     def _write_whole(self, table: Table) -> ExportResult:
         self._refuse_foreign_files(table)
-        rows = table.read()
-        return self._write(table, rows, "static", rows)
+        return self._write(table, table.read(), "static")
+
+    def _write_symbols(self, table: Table, symbols: DataFrame) -> ExportResult:
+        key = _file_key(table)
+        stale = symbols.select(key.alias("stale")).distinct()
+        return self._write(table, table.read().join(stale, key == F.col("stale"), "left_semi"), "dynamic")
 
-    def _write(self, table: Table, rows: DataFrame, overwrite_mode: str, whole: DataFrame) -> ExportResult:
-        """Write `rows`, and describe the export afterwards, when it holds `whole`."""
+    def _write(self, table: Table, rows: DataFrame, overwrite_mode: str) -> ExportResult:
+        """Write `rows`, and describe the export afterwards, when it holds the whole table."""
         folder = self._folder_of(table)
         writer = one_file_per_key(rows, _file_key(table)).option("partitionOverwriteMode", overwrite_mode)
-        records, _ = in_parallel(self._spark, whole.count, partial(writer.parquet, folder, "overwrite"))
-        return ExportResult(table.name, records, StoragePath(self._spark, folder).count_children("file_key=*"))
+        write = partial(writer.parquet, folder, "overwrite")
+        records, version, _ = in_parallel(self._spark, table.read().count, table.version, write)
+        files = StoragePath(self._spark, folder).count_children("file_key=*")
+        return ExportResult(table.name, records, files, version=version)
 
     def _refuse_foreign_files(self, table: Table) -> None:
         """A mistyped folder must not cost anyone their data, so only an earlier export is replaced."""
@@ -127,6 +149,7 @@ class Export:
                 "file_count": result.file_count,
                 "output_dir": f"{self.folder}/{result.table_name}",
                 "last_updated": now,
+                "version": result.version,
             }
         manifest = {"generated_at": now, "db_path": self._warehouse.root, "tables": tables}
         self._manifest.write_text(json.dumps(manifest, indent=2))

@@ -61,10 +61,13 @@ class Quarantine(Journal):
     def of(self, job: str) -> DataFrame:
         return self.read().where(F.col("job") == job)
 
-    def record(self, job: str, batch: DataFrame) -> None:
-        """Add each `rejection` in `batch`, except those that an earlier run recorded."""
+    def unrecorded(self, job: str, batch: DataFrame) -> DataFrame:
+        """An entry for each `rejection` in `batch` that no earlier run has recorded."""
         entries = rejected(batch).select("rejection.*", F.lit(job).alias("job"))
+        # Entries that landed before this batch cannot match, and their files are skipped.
+        recent = self.of(job).where(F.col("seq") >= entries.agg(F.min("seq")).scalar())
+        return entries.join(recent, ["seq", "pos"], "left_anti")
+
+    def record(self, job: str, batch: DataFrame) -> None:
         with self._turn:
-            # Entries that landed before this batch cannot match, and their files are skipped.
-            recent = self.of(job).where(F.col("seq") >= entries.agg(F.min("seq")).scalar())
-            self.append(entries.join(recent, ["seq", "pos"], "left_anti"))
+            self.append(self.unrecorded(job, batch))

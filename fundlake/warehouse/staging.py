@@ -10,10 +10,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.operators.ordering import numbered
 from fundlake.operators.versions import latest
-from fundlake.operators.worklists import with_membership
 from fundlake.scratch import Scratch
 from fundlake.session import in_parallel
+from fundlake.warehouse.isolation import write_isolating_failures
 from fundlake.warehouse.journals import Journal, Ledger
 from fundlake.warehouse.tables import Table
 
@@ -66,47 +67,50 @@ class Staging:
         return self._names(self._saving).join(self._names(self._replaying), "batch_name", "left_anti")
 
     def replay(self) -> Replay:
-        """Upsert all pending batches at once, or one at a time if that fails."""
+        """Upsert all pending batches at once. If that fails, they are halved until the bad ones are found."""
         waiting = self.pending().count() if self._saved.exists() else 0
         if not waiting:
             return Replay()
         with Scratch(self._table.spark) as scratch:
             # Unreadable files are skipped in this one read, so the rows that are checked are the rows applied.
             readable = self._saved.read(skip_unreadable=True)
-            saved = scratch.save(with_membership(readable, self._names(self._replaying), "applied"))
-            sizes = saved.where("NOT applied").groupBy("batch_name", "batch_rows").count()
-            whole = sizes.where("count >= batch_rows").drop("count")
+            pending = scratch.save(readable.join(self._names(self._replaying), "batch_name", "left_anti"))
+            whole = pending.groupBy("batch_name", "batch_rows").count().where("count >= batch_rows").drop("count")
             try:
-                batches, rows = self._apply(saved, whole)
+                applied = [self._apply(pending, whole)]
             except Exception:
-                log.exception("The saved batches of %s failed together; trying each alone.", self._table.name)
-                batches, rows = self._apply_each(saved, whole)
-        return Replay(rows, max(waiting - batches, 0))
+                log.exception("The saved batches of %s failed together.", self._table.name)
+                applied = self._apply_in_parts(pending, whole)
+        return Replay(sum(rows for _, rows in applied), max(waiting - sum(batches for batches, _ in applied), 0))
 
     def _names(self, job: str) -> DataFrame:
         return self._ledger.read().where(F.col("job") == job).selectExpr("item AS batch_name").distinct()
 
-    def _apply(self, saved: DataFrame, batches: DataFrame) -> tuple[int, int]:
+    def _apply(self, pending: DataFrame, batches: DataFrame) -> tuple[int, int]:
         """Upsert the named batches, and return their number and that of their rows."""
-        names = batches.select("batch_name")
-        # Applied batches still compete, so that a batch that was held up cannot undo a later one.
-        contenders = with_membership(saved, names, "due").where("due OR applied")
+        names, keys = batches.select("batch_name"), list(self._table.spec.keys)
+        due = pending.join(names, "batch_name", "left_semi")
+        # Applied batches still compete for these keys, so that a batch that was held up cannot undo a later one.
+        first = names.agg(F.min("batch_name")).scalar()
+        later = self._saved.read(skip_unreadable=True).where(F.col("batch_name") > first)
+        rivals = later.join(self._names(self._replaying), "batch_name", "left_semi").join(due, keys, "left_semi")
+        contenders = due.withColumn("due", F.lit(True)).unionByName(rivals.withColumn("due", F.lit(False)))
         with Scratch(self._table.spark) as scratch:
             winners, (count, rows) = in_parallel(
                 self._table.spark,
-                lambda: scratch.save(latest(contenders, self._table.spec.keys, REPLAY_ORDER).where("due")),
+                lambda: scratch.save(latest(contenders, keys, REPLAY_ORDER).where("due")),
                 batches.selectExpr("count(*)", "coalesce(sum(batch_rows), 0)").first,
             )
             self._table.upsert(winners)
         self._ledger.record(self._replaying, names)
         return count, rows
 
-    def _apply_each(self, saved: DataFrame, batches: DataFrame) -> tuple[int, int]:
-        count = rows = 0
-        for name, size in batches.orderBy("batch_name").toLocalIterator():
-            try:
-                self._apply(saved, batches.where(F.col("batch_name") == name))
-                count, rows = count + 1, rows + size
-            except Exception:
-                log.exception("Batch %s of %s stays pending.", name, self._table.name)
-        return count, rows
+    def _apply_in_parts(self, pending: DataFrame, batches: DataFrame) -> list[tuple[int, int]]:
+        in_order, applied = numbered(batches, "place", "batch_name"), []
+
+        def apply(places: range) -> None:
+            applied.append(self._apply(pending, in_order.where(F.col("place").between(places[0], places[-1]))))
+
+        places = range(1, in_order.count() + 1)
+        write_isolating_failures([places[: len(places) // 2], places[len(places) // 2 :]], apply)
+        return applied

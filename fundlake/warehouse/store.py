@@ -21,11 +21,16 @@ log = logging.getLogger(__name__)
 
 RUN_LOG = (
     "run_at timestamp, entry_point string, trade_date date, table_name string, success boolean, record_count bigint, "
-    "drop_count bigint, skipped_funds bigint, failed_funds bigint, error string, elapsed_seconds double"
+    "drop_count bigint, skipped_funds bigint, failed_funds bigint, error string, elapsed_seconds double, "
+    "input_count bigint, run_seconds double"
 )
 DAY_LOG = (
     "run_at timestamp, date date, ran boolean, success boolean, etf_rows bigint, index_rows bigint, "
-    "factor_rows bigint, nav_rows bigint, premium_rows bigint"
+    "factor_rows bigint, nav_rows bigint, premium_rows bigint, answers bigint"
+)
+DAY_STARTS = "date date, table_name string, row_count bigint"
+PROGRESS_LOG = (
+    "run_at timestamp, job string, code string, batch int, record_count bigint, first_date date, last_date date"
 )
 
 
@@ -55,6 +60,8 @@ class Warehouse:
         self.quarantine = Quarantine(spark, f"{root}/quarantine")
         self.run_log = Journal(spark, f"{root}/run_log", RUN_LOG)
         self.day_log = Journal(spark, f"{root}/day_log", DAY_LOG)
+        self.day_starts = Journal(spark, f"{root}/day_starts", DAY_STARTS)
+        self.progress_log = Journal(spark, f"{root}/progress_log", PROGRESS_LOG)
         self.staged_amounts = StagedAmounts(spark, f"{root}/staged_amounts")
         self._staging = {table: Staging(table, f"{root}/staging/{table.name}", self.ledger) for table in self.tables}
 

@@ -7,11 +7,13 @@ job therefore never leaves a month half written. A table must have one writer at
 
 from __future__ import annotations
 
+import hashlib
 from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date, timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,14 @@ from fundlake.warehouse.layout import appending
 Written = Counter[date | None]
 
 
+class _Effect(NamedTuple):
+    """Whether a batch has, in some month, new keys, stored keys, and stored keys with other values."""
+
+    adds: bool
+    repeats: bool
+    changes: bool
+
+
 class Table(ABC):
     """What the fact tables and the dimension share. Readers never see the partition column."""
 
@@ -71,6 +81,10 @@ class Table(ABC):
         """The schema that the files themselves state."""
         return self.spark.read.parquet(self.path).drop(self.partition).schema
 
+    def version(self) -> str:
+        """A digest of the names of the table's files. Every write makes new names, so it tells whether one happened."""
+        return hashlib.sha256("\n".join(sorted(self.read().inputFiles())).encode()).hexdigest()
+
     def insert(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""
         appending(self._writer(rows)).save(self.path)
@@ -105,6 +119,12 @@ class Table(ABC):
             raise ValueError(f"Rows for {self.name} must have a {' and a '.join(self.spec.keys)}.")
         return Counter({day: count for day, count, _ in counts})
 
+    def _compared(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """`rows`, each with whether its key `is_new` and whether it `differs` from the stored row of its key."""
+        keys, whole = list(self.spec.keys), F.struct(*self.spec.columns)
+        paired = self._conformed(rows).join(stored.select(*keys, whole.alias("stored")), keys, "left")
+        return paired.withColumns({"is_new": F.isnull("stored"), "differs": whole != F.col("stored")})
+
     def _replacing(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         return stored.join(rows, list(self.spec.keys), "left_anti").unionByName(self._conformed(rows))
 
@@ -142,19 +162,26 @@ class FactTable(Table):
     partition = "month"
     empty_partition = "0000-00"
 
+    def read_months(self, months: set[str]) -> DataFrame:
+        present = sorted(months & self._partitions())
+        if not present:
+            return self._empty()
+        scan = self._scan([self._folder(month) for month in present])
+        return scan.where(f"month BETWEEN '{present[0]}' AND '{present[-1]}'").drop("month")
+
     def read_days(self, days: Collection[date]) -> DataFrame:
-        return self._read_months(_months(days)).where(on_days("date", days))
+        return self.read_months(_months(days)).where(on_days("date", days))
 
     def read_around(self, days: Collection[date]) -> DataFrame:
         """The rows of `days` and perhaps of others in their months. Before a join, that spares a long list of dates."""
         span = within("date", min(days, default=date.max), max(days, default=date.min))
-        return self._read_months(_months(days)).where(span)
+        return self.read_months(_months(days)).where(span)
 
     def read_range(self, start: date, end: date | None = None, columns: Sequence[str] = ("*",)) -> DataFrame:
         """The rows from `start` up to but not including `end`, so that adjacent ranges fit together."""
         last = end - timedelta(days=1) if end else date.max
         months = {month for month in self._partitions() if month_of(start) <= month <= month_of(last)}
-        return self._read_months(months).where(within("date", start, last)).select(*columns)
+        return self.read_months(months).where(within("date", start, last)).select(*columns)
 
     def upsert(self, rows: DataFrame, counted: Written | None = None) -> Written:
         written = self._count(rows) if counted is None else counted
@@ -179,7 +206,7 @@ class FactTable(Table):
 
         emptied = shrinking - _months(written)
         if emptied:
-            emptied -= _months(dates_of(remaining(self._read_months(emptied))))
+            emptied -= _months(dates_of(remaining(self.read_months(emptied))))
         self._combine(written, rows, lambda stored, new: self._replacing(remaining(stored), new), shrinking)
         # An overwrite passes over the months for which it has no rows.
         for month in emptied:
@@ -189,7 +216,7 @@ class FactTable(Table):
     def compact(self, months: Iterable[str]) -> None:
         """Rewrite months that have gathered a set of files per day as one sorted set."""
         if present := set(months) & self._partitions():
-            self.overwrite(self._read_months(present))
+            self.overwrite(self.read_months(present))
 
     def _combine(
         self,
@@ -198,32 +225,34 @@ class FactTable(Table):
         combined: Callable[[DataFrame, DataFrame], DataFrame],
         also_rewrite: Iterable[str] = (),
     ) -> None:
-        """Rewrite the months in which a key of `rows` is stored already, and only add files to the others.
+        """Rewrite the months in which `rows` change a stored row, and only add files with new keys to the others.
 
-        Looking at the keys first is what keeps a new day, or a new fund's ten years, from rewriting the table.
+        Comparing first is what keeps a new day, a new fund's ten years or a repeated load from rewriting the table.
         """
-        rewritten = self._months_holding(rows, days).union(also_rewrite)
-        is_rewritten = month_key("date").isin(sorted(rewritten))
+        months = self._effects(rows, days)
+        rewritten = {month for month, effect in months.items() if effect.changes}.union(also_rewrite)
+        grown = {month for month, effect in months.items() if effect.adds} - rewritten
         writes = []
         if rewritten:
-            writes.append(partial(self.overwrite, combined(self._read_months(rewritten), rows.where(is_rewritten))))
-        if _months(days) - rewritten:
-            writes.append(partial(self.insert, rows.where(~is_rewritten)))
+            writes.append(partial(self.overwrite, combined(self.read_months(rewritten), _in_months(rows, rewritten))))
+        if grown:
+            known = self.read_months({month for month in grown if months[month].repeats})
+            writes.append(partial(self.insert, _in_months(rows, grown).join(known, list(self.spec.keys), "left_anti")))
         in_parallel(self.spark, *writes)
 
+    def _effects(self, rows: DataFrame, days: Collection[date]) -> dict[str, _Effect]:
+        if _months(days).isdisjoint(self._partitions()):
+            return dict.fromkeys(_months(days), _Effect(adds=True, repeats=False, changes=False))
+        by_month = self._compared(self.read_around(days), rows).groupBy(month_key("date"))
+        found = by_month.agg(F.bool_or("is_new"), F.bool_or(~F.col("is_new")), F.count_if("differs") > 0)
+        return {month: _Effect(*effect) for month, *effect in found.collect()}
+
     def _months_holding(self, rows: DataFrame, days: Collection[date]) -> set[str]:
         """The months in which a key of `rows`, all of which lie on `days`, is stored."""
         if _months(days).isdisjoint(self._partitions()):
             return set()
         return _months(dates_of(self.read_around(days).join(rows, list(self.spec.keys), "left_semi")))
 
-    def _read_months(self, months: set[str]) -> DataFrame:
-        present = sorted(months & self._partitions())
-        if not present:
-            return self._empty()
-        scan = self._scan([self._folder(month) for month in present])
-        return scan.where(f"month BETWEEN '{present[0]}' AND '{present[-1]}'").drop("month")
-
     def _partition_value(self) -> Column:
         return month_key("date")
 
@@ -236,7 +265,7 @@ class Dimension(Table):
 
     def upsert(self, rows: DataFrame, counted: Written | None = None) -> Written:
         written = self._count(rows) if counted is None else counted
-        if written:
+        if written and not self._compared(self.read(), rows).where("is_new OR differs").isEmpty():
             self.overwrite(self._replacing(self.read(), rows))
         return written
 
@@ -246,3 +275,7 @@ class Dimension(Table):
 
 def _months(days: Iterable[date]) -> set[str]:
     return {month_of(day) for day in days}
+
+
+def _in_months(rows: DataFrame, months: set[str]) -> DataFrame:
+    return rows.where(month_key("date").isin(sorted(months)))

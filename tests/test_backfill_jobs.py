@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from fundlake import Warehouse
 from fundlake.plans import corrections, queries, tabular, turnover
-from fundlake.plans.history import Span, backfill_fund_bars, run_backfill
+from fundlake.plans.history import Span, backfill_fund_bars, backfill_navs, run_backfill
 from fundlake.plans.outcome import FundTally
+from fundlake.plans.progress import Batching, read_progress
+from fundlake.plans.restore import run_restore
+from fundlake.plans.scope import Scope
 from fundlake.schemas import ETF_DAILY, ETF_NAV
 from fundlake.session import in_parallel, local_frame
 from fundlake.sources.tabular import typed_fund_bars, typed_rows
 from fundlake.warehouse import Export
-from tests.feeds import MON, THU, TUE, WED, YEAR, amount, answer, bar, history, listing, nav_page
+from tests.feeds import MON, THU, TUE, WED, YEAR, amount, answer, bar, body, cells, history, listing, nav_page
 from tests.support import assert_same_table, contents, data_files, rows, stated, table_rows, upserted
 
 A, B = "510001", "510002"
@@ -52,6 +57,74 @@ def test_an_interrupted_backfill_resumes_to_the_same_tables(spark, warehouse, fe
     assert rows(warehouse.quarantine.read(), "job", "rule") == [("history_index_bars", "D2")]
     assert warehouse.staging(warehouse.navs).pending().isEmpty()
 
+    before = [data_files(table.path) for table in warehouse.tables]
+    assert [report.record_count for report in run_backfill(warehouse, feeds.landing)] == [0, 2, 0, 0, 2, 2]
+    assert [data_files(table.path) for table in warehouse.tables] == before
+
+
+@pytest.fixture
+def five_funds(feeds) -> list[tuple]:
+    """Five funds with a bar each and one without, and the progress log that batches of two give."""
+    codes = [f"51000{number}" for number in range(6)]
+    feeds.land("listings", *(listing(f"sh.{code}") for code in codes))
+    feeds.land("kline_payloads", *(history(code, {MON: 4.0}) for code in codes if code != A))
+    entries = [(batch, 1, MON, MON) if batch else (None, 0, None, None) for batch in (1, None, 1, 2, 2, 3)]
+    return [("etf_daily", code, *entry) for code, entry in zip(codes, entries)]
+
+
+def failing_for(table, symbol: str, error: type[BaseException]):
+    upsert = table.upsert
+
+    def guarded(batch):
+        if (symbol,) in rows(batch, "symbol"):
+            raise error("made-up outage")
+        return upsert(batch)
+
+    return guarded
+
+
+def test_a_stop_in_mid_table_keeps_the_finished_batches(warehouse, feeds, five_funds, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(warehouse.bars, "upsert", failing_for(warehouse.bars, "510003.SH", SystemExit))
+        backfill_fund_bars(warehouse, feeds.landing, batching=Batching(size=2))
+    assert rows(warehouse.ledger.read(), "item") == [("510000",), (B,)]
+    assert backfill_fund_bars(warehouse, feeds.landing, batching=Batching(size=2)).record_count == 3
+    assert rows(read_progress(warehouse)) == five_funds and warehouse.bars.read().count() == 5
+
+
+def test_a_failing_batch_holds_up_no_other_even_in_a_shared_commit(warehouse, feeds, five_funds, monkeypatch):
+    batching = Batching(size=2, max_commits=2)
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse.bars, "upsert", failing_for(warehouse.bars, "510000.SH", OSError))
+        report = backfill_fund_bars(warehouse, feeds.landing, batching=batching)
+    assert (report.success, report.record_count, report.rows.count()) == (False, 3, 3)
+    assert backfill_fund_bars(warehouse, feeds.landing, batching=batching).record_count == 2
+    assert rows(read_progress(warehouse)) == five_funds
+
+
+def test_a_late_start_finds_a_previous_close_of_any_age(warehouse, feeds):
+    long_ago = date(2023, 6, 1)
+    feeds.land("listings", listing("sh.510001"))
+    feeds.land("kline_payloads", answer(A, (date(2023, 1, 1), long_ago), body(A, day=[cells(long_ago, 4.0)])))
+    feeds.land("kline_payloads", history(A, {MON: 4.1}))
+    backfill_fund_bars(warehouse, feeds.landing, Span(date(2026, 1, 1)))
+    assert rows(warehouse.bars.read(), "date", "preclose", "limit_up") == [(MON, 4.0, 4.4)]
+
+
+def test_the_backfills_quarantine_what_they_drop(warehouse, feeds):
+    feeds.land("listings", listing("sh.510001"))
+    feeds.land("kline_payloads", history(A, {"never": 4.0, MON: 4.0, TUE: 4.415, WED: 40.0}))
+    feeds.land("nav_pages", nav_page(A, YEAR, {MON: 0, date(1970, 1, 1): 1}))
+    backfill_fund_bars(warehouse, feeds.landing, scope=Scope(validate_history=True))
+    backfill_navs(warehouse, feeds.landing)
+    assert rows(warehouse.quarantine.read(), "job", "date", "rule") == [
+        ("history_etf_bars", str(TUE), "V1"),
+        ("history_etf_bars", str(WED), "C5"),
+        ("history_etf_bars", "never", "D1"),
+        ("history_nav", "1970-01-01", "D2"),
+        ("history_nav", str(MON), "C3"),
+    ]
+
 
 def test_a_partial_span_still_finds_its_first_previous_close(warehouse, feeds):
     feeds.land("listings", listing("sh.510001"))
@@ -107,6 +180,26 @@ def test_a_tabular_load_fails_if_cleaning_leaves_nothing(warehouse, feeds):
     assert rows(warehouse.quarantine.read(), "kind", "rule") == [("etf", "C1")]
 
 
+def text_bar(close: str, volume: str = "1") -> dict:
+    prices = dict.fromkeys(("open", "high", "low", "close"), close)
+    return {"kind": "etf", "symbol": A, "date": str(MON), **prices, "volume": volume, "amount": "4"}
+
+
+def test_a_tabular_load_accounts_for_every_row_and_warns_about_superseded_ones(warehouse, feeds):
+    feeds.land("tabular_bars", text_bar("4", "0"), text_bar("4", "0"), text_bar("4"), text_bar("junk"))
+    quality = tabular.load_fund_table(warehouse, typed_fund_bars(feeds.landing.tabular_bars)).quality
+    assert (quality.input_count, quality.passed.total(), quality.drop_count, quality.superseded) == (4, 1, 1, 2)
+    assert quality.warnings == {"W1": 2, "W2": 2}
+
+
+def test_premiums_from_the_feeds_quarantine_the_rejects_of_both(warehouse, feeds):
+    feeds.land("tabular_bars", text_bar("4.04"), text_bar("0"))
+    feeds.land("nav_pages", nav_page(A, MON, {MON: 4}), nav_page(A, MON, {MON: 0}))
+    found = tabular.screened_premiums(warehouse, typed_fund_bars(feeds.landing.tabular_bars), feeds.landing.nav_pages)
+    assert rows(found, "premium_rate") == [(1.0,)]
+    assert rows(warehouse.quarantine.read(), "job", "rule") == [("nav_pages", "C3"), ("tabular_bars", "C1")]
+
+
 def test_loading_factors_twice_changes_nothing(warehouse, feeds):
     feeds.land(
         "tabular_factors", {"symbol": A, "date": str(MON), "back_adjust": "2"}, {"symbol": "x", "date": str(MON)}
@@ -155,7 +248,8 @@ def test_a_refresh_rewrites_only_the_changed_symbols_files(spark, warehouse, tmp
     before = data_files(export.folder)
 
     batch = table_rows(spark, ETF_DAILY, bar("same", MON), bar("changed", MON, amount=None), bar("new", TUE))
-    assert rows(corrections.upsert_and_export(warehouse.bars, batch, export)) == [("changed", 0, 1), ("new", 1, 0)]
+    changes = corrections.upsert_and_export(warehouse, warehouse.bars, batch, export)
+    assert rows(changes) == [("changed", 0, 1), ("new", 1, 0)]
     assert [file.split("/")[1] for file in data_files(export.folder) & before] == ["file_key=same"]
     assert rows(export.read(warehouse.bars), *ETF_DAILY.columns) == rows(warehouse.bars.read())
     assert export.manifest()["tables"]["etf_daily"]["file_count"] == 3
@@ -167,13 +261,35 @@ def test_a_refresh_that_was_cut_short_is_made_good_by_the_next(spark, warehouse,
     export.write(warehouse.bars)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
         patch.setattr("fundlake.warehouse.export.one_file_per_key", fail)
-        corrections.upsert_and_export(warehouse.bars, batch, export)
+        corrections.upsert_and_export(warehouse, warehouse.bars, batch, export)
     assert export.manifest()["tables"] == {}
 
-    assert rows(corrections.upsert_and_export(warehouse.bars, batch, export)) == []
+    assert rows(corrections.upsert_and_export(warehouse, warehouse.bars, batch, export)) == []
     assert rows(export.read(warehouse.bars), "close") == [(5.0,)]
 
 
+def test_a_restore_takes_only_the_tables_whose_files_match_the_manifest(spark, warehouse, tmp_path):
+    for table in warehouse.tables:
+        days = (JAN, MON) if table in warehouse.facts else (MON,)
+        table.insert(table_rows(spark, table.spec, *(bar(symbol, day) for symbol in "ab" for day in days)))
+    export, restored = Export(warehouse, str(tmp_path / "export")), Warehouse(spark, str(tmp_path / "restored"))
+    export.write_all()
+    # Made-up damage: a lost file, an unreadable one, a lost row and a repeated key.
+    folders = (Path(export.folder, table.name) for table in warehouse.facts[1:])
+    lost, broken, short, doubled = (next(folder.rglob("*.parquet")) for folder in folders)
+    for file, kept in ((short, [0]), (doubled, [0, 0])):
+        pq.write_table(pq.ParquetFile(file).read().take(kept), file.with_name("edited.parquet"))
+    for file in (lost, short, doubled):
+        file.unlink()
+    broken.write_text("not Parquet")
+
+    assert [report.success for report in run_restore(restored, export.folder)] == [True, *[False] * 4, True]
+    assert contents(restored) == contents(warehouse) | {table.name: [] for table in warehouse.facts[1:]}
+    before = [data_files(table.path) for table in restored.tables]
+    run_restore(restored, export.folder)
+    assert [data_files(table.path) for table in restored.tables] == before
+
+
 def test_setup_reports_the_declared_columns_and_keeps_the_rows(spark, warehouse, odd_market):
     sizes = {"etf_daily": len(stated(odd_market, "snapshot_bars")), "etf_nav": len(stated(odd_market, "snapshot_navs"))}
     expected = [

@@ -13,11 +13,11 @@ from fundlake.plans.outcome import FundTally
 from fundlake.plans.schedule import run_schedule
 from fundlake.plans.scope import Scope
 from fundlake.plans.update import run_daily_update
-from fundlake.reports.inventory import run_totals
+from fundlake.reports.inventory import totals_by_run
 from fundlake.schemas import ETF_DAILY
 from fundlake.session import in_parallel
 from fundlake.warehouse import Export, WarehouseBusy
-from tests.feeds import FRI, MON, SAT, THU, TUE, WED, amount, answer, bar, listing, nav_page, quote
+from tests.feeds import FRI, MON, SAT, THU, TUE, WED, amount, answer, bar, body, cells, listing, nav_page, quote
 from tests.support import contents, data_files, rows, run_sql, stated, table_rows, upserted
 
 A, B, C = "510001", "510002", "510003"
@@ -55,7 +55,7 @@ def test_fund_bars_are_reported_quarantined_and_not_written_twice(stocked, feeds
 
 def test_a_reload_picks_up_the_correction_that_the_skip_would_miss(stocked, feeds):
     feeds.land("kline_payloads", quote(A, MON, 4), quote(A, MON, 4.2), quote(B, MON, 0))
-    daily.load_fund_bars(stocked, feeds.landing, [MON], reload=True)
+    daily.load_fund_bars(stocked, feeds.landing, [MON], scope=Scope(reload_bars=True))
     assert rows(stocked.bars.read(), "symbol", "close") == [("510001.SH", 4.2), ("510002.SH", 4.0), ("510003.SH", 4.0)]
 
 
@@ -93,7 +93,7 @@ def test_the_evening_update_isolates_a_failed_write_and_recovers_it_next_time(st
     assert (second.success, second.replay.recovered) == (True, 1)
     assert contents(stocked) == {**after_first, "index_daily": [(FRI, "000300.SH", *[3000.0] * 4, 100, 0.0)]}
     assert [entry["record_count"] for entry in export.manifest()["tables"].values()] == [4, 1, 1, 1, 1, 1]
-    assert rows(run_totals(stocked.run_log.read()), "succeeded", "record_count") == [(5, 5), (6, 3)]
+    assert rows(totals_by_run(stocked.run_log.read()), "succeeded", "record_count") == [(5, 5), (6, 3)]
 
 
 def test_the_update_stops_if_the_tables_cannot_be_created(warehouse, feeds, monkeypatch):
@@ -107,11 +107,65 @@ def test_an_empty_warehouse_can_start_from_the_listings(warehouse, feeds):
     feeds.land(
         "kline_payloads", quote(A, FRI, 4), quote(B, FRI, 4), quote("sh.000300", FRI, 0), quote("sh.000905", FRI, 1)
     )
-    feeds.land("listings", listing("sh.510001"))
-    scope = Scope(fund_prefixes=["15"], tracked_indices=["sh.000300"], start_from_listings=True)
+    feeds.land("kline_payloads", quote("588000", FRI, 4))
+    feeds.land("listings", listing("sh.510001"), listing("sh.588000"))
+    scope = Scope(fund_prefixes=["58"], tracked_indices=["sh.000300"], start_from_listings=True)
     outcome = run_daily_update(warehouse, feeds.landing, FRI, scope=scope)
-    assert rows(warehouse.bars.read(), "symbol") == [("510001.SH",)]
-    assert [report.table_name for report in outcome.reports if not report.success] == ["index_daily", "etf_metadata"]
+    assert rows(warehouse.bars.read(), "symbol") == [("588000.SH",)]
+    assert [report.table_name for report in outcome.reports if not report.success] == ["index_daily"]
+
+
+def test_a_second_update_succeeds_again_and_rewrites_no_file(stocked, feeds, tmp_path):
+    feeds.land("kline_payloads", quote(A, TUE, 4), quote(B, TUE, 0))
+    feeds.land("kline_payloads", quote("sh.000300", TUE, 9), quote("sh.000905", TUE, 0))
+    feeds.land("nav_pages", nav_page(A, TUE, {TUE: 4}))
+    feeds.land("listings", listing("sh.510001"))
+    export = Export(stocked, str(tmp_path / "export"))
+    export.write(stocked.bars)
+    at_first = data_files(export.folder)
+
+    def files_after_update() -> list[set[str]]:
+        outcome = run_daily_update(stocked, feeds.landing, TUE, export.folder)
+        assert outcome.success
+        assert [job.funds.failed_codes for job in outcome.reports[:4]] == [[B, C], ["000905"], [B, C], [B, C]]
+        return [data_files(folder) for folder in (export.folder, *(table.path for table in stocked.tables))]
+
+    assert files_after_update() == files_after_update()
+    assert [file.split("/")[1] for file in at_first - data_files(export.folder)] == ["file_key=510001_SH"]
+    assert rows(export.read(stocked.bars), *ETF_DAILY.columns) == rows(stocked.bars.read())
+
+
+def test_a_day_of_only_bad_bars_fails_every_time(stocked, feeds):
+    feeds.land("kline_payloads", quote(A, TUE, 0), quote("sh.000300", TUE, 0))
+    for _ in range(2):
+        failed = [job.table_name for job in run_daily_update(stocked, feeds.landing, TUE).reports if not job.success]
+        assert failed == ["etf_daily", "index_daily", "etf_metadata"]
+    assert rows(stocked.quarantine.of("daily_index_bars"), "symbol", "rule") == [("000300.SH", "C1")]
+
+
+def test_losing_all_new_bars_fails_a_day_that_has_stored_ones(spark, stocked, feeds):
+    stocked.bars.insert(table_rows(spark, ETF_DAILY, bar("510001.SH", TUE)))
+    feeds.land("kline_payloads", quote(B, TUE, 0))
+    assert daily.load_fund_bars(stocked, feeds.landing, [TUE]).failed_days == [TUE]
+
+
+def test_the_wide_band_can_be_given_to_other_codes(stocked, feeds):
+    feeds.land("kline_payloads", quote(A, TUE, 4.6), quote(B, TUE, 4.6))
+    report = daily.load_fund_bars(stocked, feeds.landing, [TUE], scope=Scope(wide_band_prefixes=[A]))
+    assert rows(report.rows, "symbol", "limit_up") == [("510001.SH", 4.8)]
+
+
+def test_missing_instruments_are_named_with_the_reason(spark, feeds):
+    feeds.land("stored_bars", *(bar(f"{code}.SH", MON) for code in (A, B, C)), bar("510003.SH", TUE))
+    feeds.land("kline_payloads", answer(A, TUE, ""), answer(A, TUE, None))
+    feeds.land("kline_payloads", quote(B, TUE, 40), quote("sh.000300", TUE, 9))
+    assert rows(queries.daily_missing_instruments(spark, feeds.folder).drop("date")) == [
+        ("adjust_factor", "510001.SH", 2, "no_data"),
+        ("adjust_factor", "510003.SH", 0, "no_answer"),
+        ("etf_daily", "510001.SH", 2, "no_data"),
+        ("etf_daily", "510002.SH", 1, "rejected"),
+        *(("etf_nav", f"{code}.SH", 0, "no_answer") for code in (A, B, C)),
+    ]
 
 
 def test_a_schedule_that_is_stopped_ends_like_one_that_is_not(spark, stocked, feeds, tmp_path):
@@ -149,6 +203,37 @@ def test_a_schedule_tries_a_failed_day_again(stocked, feeds, monkeypatch):
     assert rows(run_schedule(stocked, feeds.landing, TUE, TUE)) == [(TUE, True, True, 1, 0, 1, 1, 1)]
 
 
+def test_a_stop_between_the_writes_and_the_log_loses_no_count(stocked, feeds, monkeypatch):
+    feeds.land("kline_payloads", quote(A, MON, 4), quote(A, TUE, 4), quote("sh.000300", TUE, 9))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
+        patch.setattr(stocked.day_log, "append", fail)
+        run_schedule(stocked, feeds.landing, MON, TUE)
+    restarted = rows(run_schedule(stocked, feeds.landing, MON, TUE))
+    assert restarted == [(MON, True, True, 0, 0, 1, 0, 0), (TUE, True, True, 1, 1, 1, 0, 0)]
+
+
+def test_quotes_that_land_after_the_navs_are_loaded_and_a_closed_days_nav_is_counted_nowhere(stocked, feeds):
+    feeds.land("nav_pages", nav_page(A, FRI, {FRI: 4, SAT: 4}))
+    closed = (SAT, False, True, 0, 0, 0, 0, 0)
+    assert rows(run_schedule(stocked, feeds.landing, FRI, SAT)) == [(FRI, True, True, 0, 0, 0, 1, 0), closed]
+    feeds.land("kline_payloads", quote(A, FRI, 4))
+    assert rows(run_schedule(stocked, feeds.landing, FRI, SAT)) == [(FRI, True, True, 1, 0, 1, 1, 1), closed]
+    assert rows(stocked.navs.read(), "date") == [(FRI,), (SAT,)]
+
+
+def test_three_runs_on_one_warehouse_are_totalled_with_their_failures(spark, feeds, monkeypatch):
+    feeds.land("listings", listing("sh.510001"))
+    feeds.land("kline_payloads", answer(A, (MON, THU), body(A, day=[cells(WED, 4), cells(THU, 4)])), quote(A, FRI, 4))
+    feeds.land("amount_bars", amount(A, THU, 9.0))
+    feeds.land("staged_bars", {"batch_name": "saved", **bar("510002.SH", MON)})
+    monkeypatch.setattr(daily, "load_navs", fail)
+    assert rows(queries.run_totals(spark, feeds.folder).where("elapsed_seconds > 0").drop("elapsed_seconds")) == [
+        ("amount_backfill", 1, 1, 0, 1, 3),
+        ("daily_update", 6, 5, 1, 3, 6),
+        ("history_backfill", 6, 6, 0, 3, 3),
+    ]
+
+
 def test_entry_points_refuse_to_run_beside_another(warehouse, feeds):
     with warehouse.exclusive():
         with pytest.raises(WarehouseBusy):

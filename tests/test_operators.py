@@ -90,7 +90,7 @@ def test_repair_fills_only_zeros_while_enrichment_overwrites(spark):
     feed = local_frame(
         spark, [(code, MON, offered) for code, (_, offered) in cases.items()], "code string, date date, amount double"
     )
-    assert rows(amounts.repaired_bars(stored, feed), "symbol", "amount") == [("1.SH", 9.0)]
+    assert rows(amounts.zero_amounts_filled(stored, feed).where("amount <> 0"), "symbol", "amount") == [("1.SH", 9.0)]
     enriched = rows(amounts.with_feed_amount(stored, feed), "symbol", "amount")
     assert [amount for _, amount in enriched] == [9.0, 9.0, -1.0, 9.0, None, 0.0]
 

@@ -13,16 +13,17 @@ from pyspark.errors import StreamingQueryException
 
 from fundlake import Landing, Warehouse
 from fundlake.plans.snapshot import import_snapshot
-from fundlake.schemas import LANDED
+from fundlake.schemas import ETF_DAILY, LANDED
 from fundlake.streaming.monitors import FailureBursts, FeedHealth, QualityGate
 from fundlake.streaming.runner import Stream
-from fundlake.streaming.tables import AmountRepairStream, FundBarStream, NavStream, PremiumStream
-from tests.feeds import MON, TUE, Feeds, answer, nav_page, quote
-from tests.support import assert_same_table, data_files, rows, stated
+from fundlake.streaming.tables import AmountRepairStream, FundBarStream, IndexBarStream, NavStream, PremiumStream
+from tests.feeds import MON, TUE, Feeds, amount, answer, bar, nav_page, quote
+from tests.support import assert_same_table, block, data_files, rows, stated, table_rows
 
 # Each stream's SQL, class, streamed feeds and the snapshot tables that it starts from.
 CASES = {
     "stream_etf_bars": (FundBarStream, ["kline_payloads"], []),
+    "stream_index_bars": (IndexBarStream, ["kline_payloads"], []),
     "stream_nav_upsert": (NavStream, ["nav_pages"], ["stored_nav"]),
     "stream_premium": (PremiumStream, ["kline_payloads", "nav_pages"], []),
     "stream_amount_repair": (AmountRepairStream, ["amount_bars"], ["stored_bars"]),
@@ -129,7 +130,16 @@ def test_a_premium_waits_for_both_halves_and_can_be_withdrawn(warehouse, feeds):
     assert rows(stream.catch_up()) == []
 
 
-def test_a_late_failure_joins_two_bursts(warehouse, feeds):
+def test_a_repeated_page_does_not_undo_a_correction(spark, warehouse, feeds):
+    stream = AmountRepairStream(warehouse, feeds.landing)
+    for stored, expected in ((0.0, 400.0), (777.0, 777.0)):
+        warehouse.bars.upsert(table_rows(spark, ETF_DAILY, bar("510001.SH", MON, amount=stored)))
+        feeds.land("amount_bars", amount("510001", MON, 400.0))
+        stream.catch_up()
+        assert rows(warehouse.bars.read(), "amount") == [(expected,)]
+
+
+def test_a_late_failure_joins_two_bursts_and_opens_no_distant_month(warehouse, feeds):
     def failures(*minutes: int) -> list[dict]:
         start = datetime(2026, 2, 28, 23, 15, tzinfo=UTC)
         return [answer("510001", MON, None, fetched_at=start + timedelta(minutes=minute)) for minute in minutes]
@@ -138,4 +148,8 @@ def test_a_late_failure_joins_two_bursts(warehouse, feeds):
     feeds.land("kline_payloads", *failures(0, 0, 10, 70, 71, 72, 103))
     assert rows(stream.catch_up(), "failures") == [(3,), (3,)]
     feeds.land("kline_payloads", *failures(40))
+    for table in ("slots", "alerts"):
+        block(f"{stream.folder}/{table}/month=2026-01")
+    stream.start().awaitTermination()
+    block(f"{stream.folder}/alerts/month=2026-01").unlink()
     assert rows(stream.catch_up(), "failures") == [(7,)]

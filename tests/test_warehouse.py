@@ -17,6 +17,7 @@ from fundlake import Warehouse
 from fundlake.schemas import ETF_DAILY, ETF_METADATA
 from fundlake.scratch import Scratch, shared_folder
 from fundlake.warehouse import Export, WarehouseBusy, WriteFailed
+from fundlake.warehouse.isolation import write_isolating_failures
 from fundlake.warehouse.lock import exclusive_run
 from fundlake.warehouse.staging import Replay
 from tests.feeds import MON, TUE, bar
@@ -78,6 +79,27 @@ def test_only_months_with_a_replaced_key_are_rewritten(warehouse, bars):
     assert data_files(f"{warehouse.bars.path}/month=2026-01") > january
 
 
+def test_rows_that_equal_the_stored_ones_rewrite_nothing(warehouse, bars):
+    warehouse.bars.upsert(bars(bar("a", JAN), bar("a", MON)))
+    before = data_files(warehouse.bars.path)
+    assert warehouse.bars.upsert(bars(bar("a", JAN), bar("a", MON), bar("new", MON))).total() == 3
+    assert len(data_files(warehouse.bars.path) ^ before) == 1
+    warehouse.bars.upsert(bars(bar("a", JAN, amount=None)))
+    assert rows(warehouse.bars.read(), "symbol", "amount") == [("a", 0.0), ("a", None), ("new", 0.0)]
+
+
+def test_a_bad_batch_is_found_by_halving():
+    attempts = []
+
+    def write(batches: range) -> None:
+        attempts.append(batches)
+        if 700 in batches:
+            raise OSError("made-up fault")
+
+    assert list(write_isolating_failures([range(1024)], write)) == [range(700, 701)]
+    assert len(attempts) == 21 and sum(len(group) for group in attempts if 700 not in group) == 1023
+
+
 def test_files_are_sorted_by_symbol_and_date(warehouse, bars):
     warehouse.bars.upsert(bars(bar("b", MON), bar("a", TUE), bar("a", MON)))
     (file,) = Path(warehouse.bars.path).rglob("*.parquet")
