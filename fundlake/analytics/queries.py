@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlake.analytics import adjustments, premiums, prices, tracking
+from fundlake.analytics import adjustments, momentum, premiums, prices, tracking
 from fundlake.operators import premium
 from fundlake.operators.factors import factors_by_symbol
 from fundlake.plans.tabular import index_closes
@@ -27,17 +27,23 @@ def total_return_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjustments.yearly_total_return(adjusted_prices(spark, data_dir))
 
 
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each fifth of the funds, sorted monthly by momentum, would have grown."""
+    landing = Landing(spark, data_dir)
+    return momentum.momentum_quintiles(landing.stored_bars, factors_by_symbol(typed_rows(landing.tabular_factors)))
+
+
 def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distributions and splits that the quote vendor's adjusted histories imply."""
     payloads = for_funds(history_requests(Landing(spark, data_dir).quotes)).where("fq_type IN ('', 'hfq')")
     return adjustments.factor_steps(decode_bars(payloads, Fallback.NEVER))
 
 
-def research_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One wide table, written by month, of each bar with its NAV, category and index close."""
+def research_panel(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """One wide table of each bar with its NAV, category and index close, kept by month in `destination` if given."""
     landing = Landing(spark, data_dir)
     index_bars = index_closes(landing.tabular_bars)
-    table = FactTable(spark, tracking.PANEL, f"{Scratch(spark).path}/{tracking.PANEL.name}")
+    table = FactTable(spark, tracking.PANEL, destination or f"{Scratch(spark).path}/{tracking.PANEL.name}")
     table.fill(tracking.panel(landing.stored_bars, landing.stored_nav, landing.classification, index_bars))
     return table.read()
 
