@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 from collections import defaultdict
 from collections.abc import Callable, Mapping
-from functools import cached_property, lru_cache, partial
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import count
 from pathlib import Path
@@ -19,10 +19,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.llm.arrays import binaries_at, byte_view, hashes_of, lists_at, offsets_of, run_sums, strings_at
+from fundlake.llm.arrays import binaries_at, byte_view, hashes_of, lists_at, offsets_of, record, run_sums, strings_at
 from fundlake.llm.tasks import per_text
 
 # How the GPT-2 family of tokenizers splits a text into pre-tokens.
@@ -94,6 +94,23 @@ def merge_bytes(rank_of: Callable[[bytes], int | None], piece: bytes) -> bytes:
     return b"".join(ids)
 
 
+class _Merges(dict):
+    """The packed ids of short pre-tokens met so far. When full it drops the newer half: common words come early."""
+
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        super().__init__()
+        self._rank_of = ranks.get
+
+    def __missing__(self, piece: bytes) -> bytes:
+        ids = merge_bytes(self._rank_of, piece)
+        if len(self) == _REMEMBERED:
+            for _ in range(_REMEMBERED // 2):
+                self.popitem()
+        if len(piece) <= _LONGEST_REMEMBERED:
+            self[piece] = ids
+        return ids
+
+
 class BytePairCodec:
     """Turns arrays of texts into packed ids and back. A token's rank is its id."""
 
@@ -126,19 +143,16 @@ class BytePairCodec:
     def _look_up(self, pre_tokens: pa.BinaryArray) -> pa.BinaryArray:
         ids = self._id_in_slot[self._index.slots(hashes_of(pre_tokens))]
         missed = pc.not_equal(self._tokens.take(ids), pre_tokens)
-        remembering, plain = self._merge, self._merge.__wrapped__
-        misses = pre_tokens.filter(missed).to_numpy(zero_copy_only=False)
-        merged = [remembering(piece) if len(piece) <= _LONGEST_REMEMBERED else plain(piece) for piece in misses]
+        merged = map(self._merges.__getitem__, pre_tokens.filter(missed).to_numpy(zero_copy_only=False))
         whole = binaries_at(np.arange(len(ids) + 1) * _PACKED.itemsize, ids)
         return pc.replace_with_mask(whole, missed, pa.array(merged, pa.binary()))
 
     @cached_property
-    def _merge(self) -> Callable[[bytes], bytes]:
-        ranks = dict(zip(self._tokens.to_numpy(zero_copy_only=False), count()))
-        return lru_cache(_REMEMBERED)(partial(merge_bytes, ranks.get))
+    def _merges(self) -> _Merges:
+        return _Merges(dict(zip(self._tokens.to_numpy(zero_copy_only=False), count())))
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_merge"}
+        return {name: value for name, value in vars(self).items() if name != "_merges"}
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -159,8 +173,7 @@ def encode(docs: DataFrame, codec: BytePairCodec, packed: bool = False) -> DataF
         return lists_at(offsets, ids.astype(np.int32))
 
     ids = per_text(codec.encode, "binary") if packed else per_text(as_arrays, "array<int>")
-    tokens = F.length("ids") / _PACKED.itemsize if packed else F.size("ids")
-    return docs.select("doc_id", ids.alias("ids")).select("doc_id", tokens.cast("bigint").alias("n_tokens"), "ids")
+    return docs.select("doc_id", ids.alias("ids")).select("doc_id", _token_count(packed), "ids")
 
 
 def decode(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -182,6 +195,21 @@ def decode(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
     return encoded.withColumn("decoded", per_text(kernel, "binary", F.col("ids")))
 
 
+def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """The result of `decode(encode(docs, codec, packed=True), codec)`, with one Python process per task, not two."""
+
+    def both_ways(texts: pa.Array) -> pa.StructArray:
+        ids = codec.encode(texts)
+        return record(ids=ids, decoded=codec.decode(*_unpacked(ids)))
+
+    coded = docs.select("doc_id", per_text(both_ways, "ids binary, decoded binary").alias("coded"))
+    return coded.select("doc_id", "coded.*").select("doc_id", _token_count(packed=True), "ids", "decoded")
+
+
+def _token_count(packed: bool) -> Column:
+    return (F.length("ids") / _PACKED.itemsize if packed else F.size("ids")).cast("bigint").alias("n_tokens")
+
+
 def _stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut the texts where a space or line feed follows something other than white space.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm.byte_pairs import BytePairCodec, decode, encode, read_ranks
+from fundlake.llm.byte_pairs import BytePairCodec, read_ranks, round_trip
 from fundlake.llm.decontamination import find_overlap
 from fundlake.llm.entities import KINDS
 from fundlake.llm.extraction import extract_main_text
@@ -83,9 +83,7 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again, and give the digests of the ids and of the decoded bytes."""
-    codec = multilingual_codec()
-    both_ways = decode(encode(read_table(spark, folder, "documents"), codec, packed=True), codec)
-    return both_ways.selectExpr(
+    return round_trip(read_table(spark, folder, "documents"), multilingual_codec()).selectExpr(
         "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 

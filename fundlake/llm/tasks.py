@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.llm.arrays import slabs
@@ -16,6 +16,9 @@ from fundlake.llm.arrays import slabs
 # The working arrays of a chunk take some thirty times its bytes.
 CHUNK_BYTES = 2 * 2**20
 
+# A batch on its way to Python is held several times outside the JVM's heap, so Spark's 64 MB are too many.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+
 
 def text_of(name: str = "text") -> Column:
     """The column as valid UTF-8, and empty where it is null."""
@@ -59,6 +62,7 @@ def per_text(
             for chunk in slabs(_sizes(large), chunk_bytes):
                 yield kernel(batch[chunk])
 
+    _bound_batches(SparkSession.active())
     # The mark keeps Spark from copying the call into each filter and field that uses its result.
     return F.arrow_udf(run, returns).asNondeterministic()(text_of() if values is None else values)
 
@@ -73,6 +77,7 @@ def map_chunks(
             for chunk in slabs(_sizes(batch.column(0)), chunk_bytes):
                 yield pa.RecordBatch.from_struct_array(kernel(batch[chunk]))
 
+    _bound_batches(rows.sparkSession)
     return rows.mapInArrow(run, returns)
 
 
@@ -104,9 +109,16 @@ def map_groups(
         for groups, offsets in whole_groups(batches):
             yield pa.RecordBatch.from_struct_array(kernel(groups, offsets))
 
+    _bound_batches(rows.sparkSession)
     return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, returns)
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """A limit that the session has set itself is left alone."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _sizes(values: pa.Array) -> np.ndarray:
     """Roughly the bytes of each value."""
     if values.type in (pa.string(), pa.binary(), pa.large_string(), pa.large_binary()):

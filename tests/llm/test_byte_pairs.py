@@ -9,14 +9,14 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fundlake.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, PerfectHash, decode, encode, read_ranks
+from fundlake.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, PerfectHash, decode, encode, read_ranks, round_trip
 from fundlake.llm.queries import RANKS_FILE, multilingual_codec
 from fundlake.llm.tasks import tokenizer_file
 from fundlake.session import local_frame
 from tests.llm.corpus import documents, in_order, with_odd_rows
 
 WHITE_SPACE = " \t\n\v\f\r\x1c\x85\u00a0\u1680\u2003\u2028\u2029\u202f\u205f\u3000"
-FRAGMENTS = [*WHITE_SPACE, *"    \n\n", "'s", "'LL", "'", "the", "é", "à", "漢", "😀", "’", "12", "½", "..", "\x00", "aaaa"]
+FRAGMENTS = [*WHITE_SPACE, *"    \n\n'éà漢😀’½\x00", "'s", "'LL", "the", "12", "..", "aaaa"]
 
 
 @pytest.fixture(scope="module")
@@ -49,10 +49,11 @@ def test_a_vocabulary_must_hold_every_byte():
         BytePairCodec({b"a": 0})
 
 
-@pytest.mark.parametrize("packed", [False, True])
-def test_round_trip_of_odd_rows(spark, codec, library, packed):
+@pytest.mark.parametrize(("packed", "in_one_pass"), [(False, False), (True, False), (True, True)])
+def test_round_trip_of_odd_rows(spark, codec, library, packed, in_one_pass):
     records = with_odd_rows(["It's <|endoftext|> here.", "word " * 500_000])
-    both_ways = decode(encode(documents(spark, records), codec, packed), codec)
+    docs = documents(spark, records)
+    both_ways = round_trip(docs, codec) if in_one_pass else decode(encode(docs, codec, packed), codec)
     for (_, count, ids, decoded), (_, text) in zip(in_order(both_ways.collect()), in_order(records), strict=True):
         expected = library.encode_ordinary(text or "")
         assert (count, np.frombuffer(ids, "<u4").tolist() if packed else ids) == (len(expected), expected)

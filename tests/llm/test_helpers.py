@@ -59,3 +59,9 @@ def test_groups_arrive_whole_across_batches(spark):
 def test_bytes_that_are_not_utf8_read_as_the_replacement_character(spark):
     broken = spark.sql("SELECT CAST(X'61FF62' AS string) AS text")
     assert broken.select(per_text(lambda texts: texts, "string")).first()[0] == "a\ufffdb"
+
+
+def test_long_texts_reach_python_in_batches_of_bounded_size(spark):
+    texts = spark.range(0, 40, 1, 1).selectExpr(f"repeat(string(id % 10), {2**20}) AS text")
+    batch_rows = per_text(lambda batch: pa.repeat(len(batch), len(batch)), "bigint", chunk_bytes=2**30)
+    assert max(texts.select(batch_rows).collect())[0] <= 9
