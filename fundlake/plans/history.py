@@ -26,7 +26,7 @@ from fundlake.operators.worklists import about, distinct_codes, finished_items,
 from fundlake.plans.loading import load_batch, store_premiums
 from fundlake.plans.metadata import load_metadata
 from fundlake.plans.outcome import JobReport, Quality, attempt, log_run, reported
-from fundlake.plans.progress import Batching, commit_in_batches
+from fundlake.plans.progress import Batching, BatchPlan
 from fundlake.plans.scope import DEFAULT_SCOPE, Scope
 from fundlake.schemas import ADJUST_FACTOR, ETF_DAILY, ETF_NAV, INDEX_DAILY
 from fundlake.scratch import materialize
@@ -124,7 +124,7 @@ def backfill_factors(
 ) -> JobReport:
     """Upsert the unfinished funds' adjustment factors."""
     job = _Resumable(warehouse, warehouse.factors, landing, span, scope, batching)
-    return reported(job.commit(materialize(_factors(landing, job.pending, span))))
+    return job.load_rows(_factors(landing, job.pending, span))
 
 
 def backfill_navs(
@@ -202,12 +202,19 @@ class _Resumable:
         self._funds = materialize(with_membership(codes, warehouse.ledger.finished(self._job), "finished"))
         self.pending = self._funds.where("NOT finished")
 
-    def commit(self, rows: DataFrame) -> JobReport:
-        return commit_in_batches(self._warehouse, self._table, self._job, self._funds, rows, self._batching)
+    def load_rows(self, rows: DataFrame) -> JobReport:
+        return reported(self._plan(materialize(rows)).commit(self._table))
 
     def load_batch(self, quarantine_job: str, batch: DataFrame) -> JobReport:
         """The rejects are quarantined first, because a fund that is finished is not looked at again."""
-        warehouse, batch = self._warehouse, materialize(batch)
-        quarantine = partial(warehouse.quarantine.record, quarantine_job, batch)
-        quality, _ = in_parallel(warehouse.spark, partial(Quality.of, batch), quarantine)
-        return reported(replace(self.commit(survivors(batch, self._table.spec)), quality=quality))
+        batch = materialize(batch)
+        plan, quality, _ = in_parallel(
+            batch.sparkSession,
+            lambda: self._plan(survivors(batch, self._table.spec)),
+            lambda: Quality.of(batch),
+            lambda: self._warehouse.quarantine.record(quarantine_job, batch),
+        )
+        return reported(replace(plan.commit(self._table), quality=quality))
+
+    def _plan(self, rows: DataFrame) -> BatchPlan:
+        return BatchPlan(self._warehouse, self._job, self._funds, rows, self._batching)

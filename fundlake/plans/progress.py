@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -37,43 +37,52 @@ class Batching:
     max_commits: int = 16
 
 
-def commit_in_batches(
-    warehouse: Warehouse, table: FactTable, job: str, funds: DataFrame, rows: DataFrame, batching: Batching
-) -> JobReport:
-    """Upsert the computed `rows` of those `funds` (code, finished) that are not finished.
-
-    A batch that cannot be written is staged and stays unfinished, and the others go on.
-    """
-    plan = _plan(warehouse, job, funds, rows, batching.size)
-    due = plan.where("NOT finished")
-    # There is a row per batch here, and six-digit codes allow no more than a million funds.
-    bounds, tally, _ = in_parallel(
-        warehouse.spark,
-        due.where("loaded").groupBy("batch").agg(F.min("code").alias("low"), F.max("code").alias("high")).collect,
-        lambda: FundTally.of(plan),
-        lambda: _log(warehouse, job, due.where("NOT loaded")),
-    )
-    bounds, written = sorted(bounds), Counter()
-
-    def holds(batches: range, column: str) -> Column:
+class BatchPlan:
+    """The batches into which the computed `rows` of the unfinished `funds` (code, finished) fall."""
+
+    def __init__(self, warehouse: Warehouse, job: str, funds: DataFrame, rows: DataFrame, batching: Batching) -> None:
+        self._warehouse, self._job, self._rows, self._batching = warehouse, job, rows, batching
+        self._funds = _numbered_funds(warehouse, job, funds, rows, batching.size)
+        self._due = self._funds.where("loaded AND NOT finished")
+        # There is a row per batch here, and six-digit codes allow no more than a million funds.
+        bounds = self._due.groupBy("batch").agg(F.min("code").alias("low"), F.max("code").alias("high"))
+        self._bounds = sorted(bounds.collect())
+
+    def commit(self, table: FactTable) -> JobReport:
+        """Upsert all batches. One that cannot be written is staged and stays unfinished, and the others go on."""
+        report, tally, _ = in_parallel(
+            table.spark,
+            lambda: self._commit_all(table),
+            lambda: FundTally.of(self._funds),
+            lambda: self._log(self._funds.where("NOT loaded AND NOT finished")),
+        )
+        return replace(report, funds=tally)
+
+    def _commit_all(self, table: FactTable) -> JobReport:
+        places, written, rows, errors = range(len(self._bounds)), Counter(), self._rows, []
+
+        def commit(batches: range) -> None:
+            stored = table.upsert(self._rows.where(self._holds(batches, "symbol")))
+            funds = self._due.where(self._holds(batches, "code"))
+            self._log(funds)
+            self._warehouse.ledger.record(self._job, funds.select("code"))
+            written.update(stored)
+
+        step = max(math.ceil(len(places) / self._batching.max_commits), 1)
+        commits = (places[start : start + step] for start in places[::step])
+        for batches, error in write_isolating_failures(commits, commit).items():
+            name = self._warehouse.staging(table).save(rows.where(self._holds(batches, "symbol")))
+            rows = rows.where(~self._holds(batches, "symbol"))
+            errors.append(f"Could not write batch {self._bounds[batches[0]].batch}; it is staged as {name}: {error}")
+        return JobReport(table.name, written, rows, error="\n".join(errors) or None)
+
+    def _holds(self, batches: range, column: str) -> Column:
         """A test on a code or symbol that reaches the scan. A dot sorts before a slash, and that before all digits."""
-        return F.col(column).between(bounds[batches[0]].low, f"{bounds[batches[-1]].high}/")
+        return F.col(column).between(self._bounds[batches[0]].low, f"{self._bounds[batches[-1]].high}/")
 
-    def commit(batches: range) -> None:
-        stored = table.upsert(rows.where(holds(batches, "symbol")))
-        committed = due.where("loaded").where(holds(batches, "code"))
-        _log(warehouse, job, committed)
-        warehouse.ledger.record(job, committed.select("code"))
-        written.update(stored)
-
-    step = max(math.ceil(len(bounds) / batching.max_commits), 1)
-    commits = (range(len(bounds))[start : start + step] for start in range(0, len(bounds), step))
-    errors = []
-    for batches, error in write_isolating_failures(commits, commit).items():
-        name = warehouse.staging(table).save(rows.where(holds(batches, "symbol")))
-        rows = rows.where(~holds(batches, "symbol"))
-        errors.append(f"Could not write batch {bounds[batches[0]].batch} of {job}; it is staged as {name}: {error}")
-    return JobReport(table.name, written, rows, funds=tally, error="\n".join(errors) or None)
+    def _log(self, funds: DataFrame) -> None:
+        stamp = {"run_at": F.lit(datetime.now(UTC)), "job": F.lit(self._job)}
+        self._warehouse.progress_log.append(funds.withColumns(stamp))
 
 
 def read_progress(warehouse: Warehouse) -> DataFrame:
@@ -81,7 +90,7 @@ def read_progress(warehouse: Warehouse) -> DataFrame:
     return latest(warehouse.progress_log.read(), ["job", "code"], ["run_at"]).drop("run_at")
 
 
-def _plan(warehouse: Warehouse, job: str, funds: DataFrame, rows: DataFrame, size: int) -> DataFrame:
+def _numbered_funds(warehouse: Warehouse, job: str, funds: DataFrame, rows: DataFrame, size: int) -> DataFrame:
     """Per fund, whether it is `loaded`, and its entry for the log.
 
     The funds that earlier runs committed keep their places, so a restart numbers the batches as before.
@@ -94,7 +103,3 @@ def _plan(warehouse: Warehouse, job: str, funds: DataFrame, rows: DataFrame, siz
     marked = materialize(known.withColumn("loaded", F.expr("if(finished, batch IS NOT NULL, record_count > 0)")))
     placed = numbered(marked, "place", F.desc("loaded"), "code")
     return placed.withColumn("batch", F.expr(f"if(loaded, int((place - 1) DIV {size} + 1), NULL)"))
-
-
-def _log(warehouse: Warehouse, job: str, entries: DataFrame) -> None:
-    warehouse.progress_log.append(entries.withColumns({"run_at": F.lit(datetime.now(UTC)), "job": F.lit(job)}))

@@ -191,7 +191,7 @@ def export_changed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = rehearsal(landing, "stored_bars")
     export = Export(warehouse, f"{warehouse.root}/export")
     export.write(warehouse.bars)
-    changes = corrections.upsert_and_export(warehouse.bars, _winning_staged_bars(landing), export)
+    changes = corrections.upsert_and_export(warehouse, warehouse.bars, _winning_staged_bars(landing), export)
     return changes.join(export.read(warehouse.bars).groupBy("symbol").agg(F.expr("count(*) AS record_count")), "symbol")
 
 

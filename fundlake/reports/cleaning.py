@@ -16,9 +16,9 @@ from fundlake.operators.versions import latest
 
 
 def quality_by_fund(decoded: DataFrame) -> DataFrame:
-    """How many bars of each fund's history the backfill's rules would drop and keep."""
-    counts = summarize(screen_quoted_history(since(decoded)), ["symbol"])
-    return counts.withColumn("code", code_of_symbol("symbol"))
+    """How many of each fund's last delivered bars the backfill's rules would drop and keep."""
+    counts = summarize(screen_quoted_history(since(decoded)), ["symbol"], F.count("*").alias("judged"))
+    return counts.withColumns({"code": code_of_symbol("symbol"), "input_count": F.col("judged")}).drop("judged")
 
 
 def explain_large_moves(decoded: DataFrame, typed_factors: DataFrame) -> DataFrame:
