@@ -8,7 +8,8 @@
 4. The texts of the surviving nodes, and no others, are sent to their tiles and compared exactly.
 
 Pairs exist only inside tasks, as arrays: a tile reports one row per node. For n different texts that are
-all alike, the comparisons still number n squared, as exact link counts demand, but spread over all tasks.
+all alike, exact link counts still take n squared comparisons, spread over all tasks. Dropping duplicates
+needs only the classes, so it passes over the pairs that are connected already, and stays linear in such a crowd.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.llm.arrays import lists_at, lists_by_owner, offsets_of, owners_of, ranges, record, slabs
@@ -31,7 +32,8 @@ from fundlake.operators.components import connected_components
 from fundlake.operators.skew import salted_join
 from fundlake.scratch import Scratch, materialize
 
-_TILE = ("band", "bucket", "low", "high")
+_BUCKET = ("band", "bucket")
+_TILE = (*_BUCKET, "low", "high")
 _PAIRS_AT_ONCE = 2**17
 _SKETCH_CHUNK_BYTES = 2**20
 
@@ -66,17 +68,30 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     to its copies. A row whose text or id is null is linked to nothing and has its own id as its class.
     Repeated rows are copies, other columns are ignored, and no rows give no rows.
     """
-    return _classes(docs, similarity).select("key.doc_id", "class_id", "n_links", "n_copies", "n_linked_texts")
+    with Scratch(docs.sparkSession) as scratch:
+        join = _Join(docs, similarity, scratch)
+        reports = join.spanning_links(join.facing_all_blocks())
+        degrees = reports.groupBy("node").agg(F.sum("links").alias("links"), F.sum("texts").alias("texts"))
+        counted = join.per_row(join.classes(reports).join(degrees, "node", "left")).fillna(0, ["links", "texts"])
+        counts = "copies - 1 + links AS n_links", "copies - 1 AS n_copies", "texts AS n_linked_texts"
+        return materialize(counted.selectExpr("key.doc_id", "class_id", *counts))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each of the `similarity_classes`, that with the least id, with all its columns."""
     name = unused_name(docs, "duplicate")
-    linked = _classes(docs, similarity).where("n_links > 0")
-    fates = linked.groupBy(F.col("key").alias(name)).agg(
-        F.expr("bool_and(key.doc_id = class_id) AS leads"), F.expr("count(*) AS repeats")
-    )
-    fates = materialize(fates.where("NOT leads OR repeats > 1"))
+    with Scratch(docs.sparkSession) as scratch:
+        join = _Join(docs, similarity, scratch)
+        reports = join.spanning_links(join.facing_own_block())
+        classes = join.classes(reports)
+        unsettled = join.facing_other_classes(classes)
+        if unsettled is not None:
+            classes = join.classes(reports.union(join.spanning_links(unsettled)))
+        compared = join.per_row(classes).where("copies > 1 OR key.doc_id <> class_id")
+        fates = compared.groupBy(F.col("key").alias(name)).agg(
+            F.expr("bool_and(key.doc_id = class_id) AS leads"), F.expr("count(*) AS repeats")
+        )
+        fates = materialize(fates.where("NOT leads OR repeats > 1"))
     same = document_key() == F.col(name)
     single, repeated = docs.join(fates.select(name), same, "left_anti"), fates.where("leads").select(name)
     if repeated.isEmpty():
@@ -92,36 +107,100 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     """
 
     def pairs(tiles: pa.RecordBatch, left: np.ndarray, right: np.ndarray, jaccard: np.ndarray) -> pa.StructArray:
-        return record(one=tiles["doc_id"].take(left), other=tiles["doc_id"].take(right), jaccard=jaccard)
+        return record(one=tiles["key"].take(left), other=tiles["key"].take(right), jaccard=jaccard)
 
-    id_type = dict(docs.dtypes)["doc_id"]
     with Scratch(docs.sparkSession) as scratch:
-        nodes = scratch.save(_nodes(_sketches(docs, similarity)))
-        found = _links(docs, nodes, similarity, scratch, pairs, f"one {id_type}, other {id_type}, jaccard double")
-        ordered = found.selectExpr("least(one, other) AS doc_id", "greatest(one, other) AS other_id", "jaccard")
-        return materialize(ordered)
+        join = _Join(docs, similarity, scratch)
+        found = join.links(join.facing_all_blocks(), pairs, "one {key}, other {key}, jaccard double")
+        ids = "least(one, other).doc_id AS doc_id", "greatest(one, other).doc_id AS other_id"
+        return materialize(found.selectExpr(*ids, "jaccard"))
 
 
-def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    id_type = dict(docs.dtypes)["doc_id"]
-    returns = f"node bigint, doc_id {id_type}, root {id_type}, links bigint, texts bigint"
-    with Scratch(docs.sparkSession) as scratch:
-        sketches = scratch.save(_sketches(docs, similarity))
-        nodes = scratch.save(_nodes(sketches))
-        reports = scratch.save(_links(docs, nodes, similarity, scratch, _spanning_report, returns))
-        roots = connected_components(reports.select("doc_id", "root")).toDF("first_id", "root")
-        degrees = reports.groupBy("node").agg(F.sum("links").alias("links"), F.sum("texts").alias("texts"))
-        judged = nodes.selectExpr("node", "digest", "copies", "key.doc_id AS first_id")
-        judged = judged.join(degrees, "node", "left").join(roots, "first_id", "left")
-        members = salted_join(sketches.select("row", "key", "digest"), judged, ["digest"], by="row", how="left")
-        classes = members.fillna({"copies": 1, "links": 0, "texts": 0}).selectExpr(
-            "key",
-            "coalesce(root, first_id, key.doc_id) AS class_id",
-            "copies - 1 + links AS n_links",
-            "copies - 1 AS n_copies",
-            "texts AS n_linked_texts",
+class _Join:
+    """The tables of one join, and the steps that work on them.
+
+    A *placement* says who is compared with whom: a row (band, bucket, node, block, facing) sends a node of
+    some `block` to the tiles that this block forms with each of the blocks in `facing`.
+    """
+
+    def __init__(self, docs: DataFrame, similarity: Similarity, scratch: Scratch) -> None:
+        self._docs, self._similarity, self._scratch = docs, similarity, scratch
+        self._sketches = scratch.save(_sketches(docs, similarity))
+        self._nodes = scratch.save(_nodes(self._sketches))
+        self._members = scratch.save(self._bucket_members())
+
+    def facing_all_blocks(self) -> DataFrame:
+        return self._members.withColumn("facing", F.expr("sequence(0, blocks - 1)"))
+
+    def facing_own_block(self) -> DataFrame:
+        return self._members.withColumn("facing", F.array("block"))
+
+    def facing_other_classes(self, classes: DataFrame) -> DataFrame | None:
+        """All pairs of the crowded buckets but those inside a bucket's largest class; None if there are none.
+
+        The other nodes come first, in blocks of their own. The largest class faces only those blocks.
+        """
+        crowded = self._scratch.save(self._members.where("blocks > 1").join(classes.select("node", "class_id"), "node"))
+        loads = crowded.groupBy(*_BUCKET, "class_id").agg(F.sum("load").alias("load"))
+        largest = F.expr("max(struct(load, class_id)) AS main")
+        buckets = loads.groupBy(*_BUCKET).agg(largest, F.expr("sum(load) AS total"))
+        mixed = buckets.where("total > main.load").select(
+            *_BUCKET,
+            F.col("main.class_id").alias("main_id"),
+            self._blocks_for("main.load").alias("main_blocks"),
+            self._blocks_for("total - main.load").alias("rest_blocks"),
+        )
+        if mixed.isEmpty():
+            return None
+        members = salted_join(crowded, mixed, _BUCKET, by="node").withColumn("is_main", F.expr("class_id = main_id"))
+        return members.selectExpr(
+            *_BUCKET,
+            "node",
+            "if(is_main, rest_blocks + pmod(hash(node), main_blocks), pmod(hash(node), rest_blocks)) AS block",
+            "sequence(0, rest_blocks - 1 + if(is_main, 0, main_blocks)) AS facing",
+        )
+
+    def links(self, placement: DataFrame, report: Report, returns: str) -> DataFrame:
+        """Prune the placement's pairs, compare the rest exactly, and hand the links to `report`.
+
+        In the schema `returns`, `{key}` stands for the type of the documents' keys.
+        """
+        signed = placement.join(self._nodes.select("node", "signature"), "node")
+        tiles = signed.withColumn("other", F.explode("facing")).selectExpr(
+            *_BUCKET, "least(block, other) AS low", "greatest(block, other) AS high", "block", "node", "signature"
         )
-        return materialize(classes)
+        candidates = _candidates(tiles, self._similarity).join(self._nodes.select("node", "key", "copies"), "node")
+        filled = _with_texts(self._scratch.save(candidates), self._docs)
+        return _verified(filled, self._similarity, report, returns.format(key=dict(filled.dtypes)["key"]))
+
+    def spanning_links(self, placement: DataFrame) -> DataFrame:
+        returns = "node bigint, key {key}, root {key}, links bigint, texts bigint"
+        return self._scratch.save(self.links(placement, _spanning_report, returns))
+
+    def classes(self, spanning_links: DataFrame) -> DataFrame:
+        """Every node with its `class_id`."""
+        roots = connected_components(spanning_links.select("key", "root")).toDF("key", "root")
+        nodes = self._nodes.select("node", "digest", "copies", "key").join(roots, "key", "left")
+        return nodes.selectExpr("node", "digest", "copies", "coalesce(root, key).doc_id AS class_id")
+
+    def per_row(self, classes: DataFrame) -> DataFrame:
+        """The `key` of every row, with what is known of its node."""
+        rows = salted_join(self._sketches.select("row", "key", "digest"), classes, ["digest"], by="row", how="left")
+        return rows.fillna({"copies": 1}).withColumn("class_id", F.coalesce("class_id", "key.doc_id"))
+
+    def _bucket_members(self) -> DataFrame:
+        """Each node's `block` in each bucket that it shares. Buckets of one node, nearly all, are left out."""
+        least_load = self._similarity.block_shingles // self._similarity.block_texts
+        load = F.greatest("shingles", F.lit(least_load)).alias("load")
+        entries = self._nodes.select("node", load, F.posexplode("signature").alias(*_BUCKET))
+        blocks = self._blocks_for("sum(load)").alias("blocks")
+        buckets = entries.groupBy(*_BUCKET).agg(F.count("*").alias("size"), blocks)
+        members = salted_join(entries, buckets.where("size > 1").drop("size"), _BUCKET, by="node")
+        # The blocks differ from band to band, so links within blocks alone are enough to connect a crowd.
+        return members.withColumn("block", F.expr("pmod(hash(node, band), blocks)"))
+
+    def _blocks_for(self, load: str) -> Column:
+        return F.expr(f"int(ceil(({load}) / {self._similarity.block_shingles}))")
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -150,21 +229,6 @@ def _nodes(sketches: DataFrame) -> DataFrame:
     return groups.agg(F.min("key").alias("key"), F.count("*").alias("copies"), *same).withColumn("node", row_number())
 
 
-def _tiles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row for each node in each of its tiles. Buckets of one node, which are nearly all, have no tile."""
-    load = F.greatest(F.col("shingles") / similarity.block_shingles, F.lit(1 / similarity.block_texts))
-    entries = nodes.select("node", load.alias("load"), F.posexplode("signature").alias("band", "bucket"))
-    buckets = entries.groupBy("band", "bucket").agg(F.expr("count(*) AS size"), F.expr("ceil(sum(load)) AS blocks"))
-    # The lanes of a hot bucket must all see the same sum, so it is worked out only once.
-    shared = materialize(buckets.where("size > 1").selectExpr("band", "bucket", "int(least(blocks, size)) AS blocks"))
-    members = salted_join(entries.drop("load"), shared, ["band", "bucket"], by="node")
-    signed = members.join(nodes.select("node", "signature"), "node")
-    dealt = signed.selectExpr("*", "pmod(hash(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
-    return dealt.selectExpr(
-        "band", "bucket", "least(block, other) AS low", "greatest(block, other) AS high", "block", "node", "signature"
-    )
-
-
 def _candidates(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes of each tile that are in a surviving pair, by `place`, with the places of their later `partners`."""
     minhash = BayesianMinHash(similarity.threshold, similarity.tolerance)
@@ -211,11 +275,14 @@ def _first_met(
     return left, right
 
 
-def _links(
-    docs: DataFrame, nodes: DataFrame, similarity: Similarity, scratch: Scratch, report: Report, returns: str
-) -> DataFrame:
-    """Compare the candidates' texts exactly, and hand the links to `report`."""
+def _with_texts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
+    wanted = bloom_filter(candidates.select(F.xxhash64("key")))
+    keyed = docs.select(document_key().alias("key"), "text").where(admitted_by(wanted, F.xxhash64("key")))
+    filled = candidates.join(keyed.dropDuplicates(["key"]), "key")
+    return filled.select(*_TILE, "place", "partners", "node", "key", "copies", text_of())
+
 
+def _verified(candidates: DataFrame, similarity: Similarity, report: Report, returns: str) -> DataFrame:
     def verify(rows: pa.RecordBatch, offsets: np.ndarray) -> pa.StructArray:
         left = np.repeat(np.arange(len(rows)), rows["partners"].value_lengths().to_numpy())
         right = offsets[owners_of(offsets)][left] + rows["partners"].flatten().to_numpy()
@@ -223,24 +290,18 @@ def _links(
         linked = jaccard >= similarity.threshold
         return report(rows, left[linked], right[linked], jaccard[linked])
 
-    candidates = _candidates(_tiles(nodes, similarity), similarity)
-    candidates = scratch.save(candidates.join(nodes.select("node", "key", "copies"), "node"))
-    wanted = bloom_filter(candidates.select(F.xxhash64("key")))
-    keyed = docs.select(document_key().alias("key"), "text").where(admitted_by(wanted, F.xxhash64("key")))
-    filled = candidates.join(keyed.dropDuplicates(["key"]), "key")
-    filled = filled.select(*_TILE, "place", "partners", "node", "key.doc_id", "copies", text_of())
-    return map_groups(filled, _TILE, ["place"], verify, returns)
+    return map_groups(candidates, _TILE, ["place"], verify, returns)
 
 
 def _spanning_report(rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray, _: np.ndarray) -> pa.StructArray:
-    """Per linked node and tile, how many rows and texts it is linked to, and the least id that it reaches there."""
+    """Per linked node and tile, how many rows and texts it is linked to, and the least key that it reaches there."""
     ends, others = np.concatenate([left, right]), np.concatenate([right, left])
     texts = np.bincount(ends, minlength=len(rows))
     links = np.bincount(ends, rows["copies"].to_numpy()[others], len(rows)).astype(np.int64)
-    by_id = pc.sort_indices(rows["doc_id"]).to_numpy()
+    by_id = pc.sort_indices(rows["key"].field("doc_id")).to_numpy()
     ranks = np.argsort(by_id)
-    roots = rows["doc_id"].take(by_id[_least_reachable(len(rows), ranks[left], ranks[right])[ranks]])
-    return record(node=rows["node"], doc_id=rows["doc_id"], root=roots, links=links, texts=texts).filter(texts > 0)
+    roots = rows["key"].take(by_id[_least_reachable(len(rows), ranks[left], ranks[right])[ranks]])
+    return record(node=rows["node"], key=rows["key"], root=roots, links=links, texts=texts).filter(texts > 0)
 
 
 def _least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

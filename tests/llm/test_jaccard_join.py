@@ -53,6 +53,17 @@ def truth(records):
     return {min(own): own for own in ids.values()}, [pair for pair in pairs if pair[2] >= 0.8]
 
 
+def partners_of(texts, pairs):
+    return {text: [a + b - text for a, b, _ in pairs if text in (a, b)] for text in texts}
+
+
+def roots_of(texts, pairs):
+    partners, roots = partners_of(texts, pairs), dict(zip(texts, texts))
+    for _ in range(40):
+        roots = {text: min(roots[other] for other in [text, *partners[text]]) for text in texts}
+    return roots
+
+
 def test_pairs_are_all_those_at_the_threshold_or_above(spark, records, truth):
     assert 0.8 in {jaccard for _, _, jaccard in truth[1]}
     assert sorted(similar_pairs(documents(spark, records)).collect()) == truth[1]
@@ -61,11 +72,7 @@ def test_pairs_are_all_those_at_the_threshold_or_above(spark, records, truth):
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(block_texts=8, block_shingles=2000)])
 def test_classes_and_link_counts_however_buckets_are_cut(spark, records, truth, similarity):
     members, pairs = truth
-    partners = {text: [a + b - text for a, b, _ in pairs if text in (a, b)] for text in members}
-    roots = dict(zip(members, members))
-    for _ in range(40):
-        roots = {text: min(roots[other] for other in [text, *partners[text]]) for text in members}
-    expected = {}
+    partners, roots, expected = partners_of(members, pairs), roots_of(members, pairs), {}
     for text, own in members.items():
         links = len(own) - 1 + sum(len(members[other]) for other in partners[text])
         expected |= dict.fromkeys(own, (roots[text], links, len(own) - 1, len(partners[text])))
@@ -73,6 +80,13 @@ def test_classes_and_link_counts_however_buckets_are_cut(spark, records, truth,
     assert in_order(found) == in_order((doc_id, *expected.get(doc_id, (doc_id, 0, 0, 0))) for doc_id, _ in records)
 
 
+def test_dropping_finds_the_links_that_no_block_holds(spark):
+    """Two chains. With blocks this small nearly every text is alone in its own, so most links lie between classes."""
+    texts = [" ".join(words(160, seed)[start : start + 100]) for seed in (1, 2) for start in range(0, 60, 10)]
+    kept = drop_near_duplicates(documents(spark, enumerate(texts)), Similarity(block_texts=1, block_shingles=5))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 6]
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     text, other = prose(100, 1), prose(100, 2)
     records = [(1, text), (1, text), (2, f"{text} more"), (2, other), (3, None), (4, None), (None, text)]
