@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fundlake.llm.arrays import lists_by_owner, record, run_sums
 from fundlake.llm.crf import LanguageModel, train
-from fundlake.llm.tasks import CHUNK_BYTES, per_text, text_of, unused_name
+from fundlake.llm.tasks import CHUNK_BYTES, lot_of, per_text, text_of, unused_name
 from fundlake.llm.words import NOT_ALPHANUMERIC, Words
 
 UNDETERMINED = "und"
@@ -55,7 +55,7 @@ def fit_languages(
     languages, counts = ([row[field] for row in sizes] for field in range(2))
     size = F.map_from_arrays(F.lit(languages).cast("array<string>"), F.lit(counts).cast("array<bigint>"))[F.col("lang")]
     # A text's lot estimates its place among those of its language in a random order.
-    drawn = labelled.withColumn("lot", F.expr("shiftrightunsigned(xxhash64(text), 11) / pow(2, 53)") * size)
+    drawn = labelled.withColumn("lot", lot_of("text") * size)
     start = F.expr(f"1 + pmod(hash(text), greatest(length(text) - {excerpt_characters}, 0) + 1)")
     excerpt = F.substring("text", start, excerpt_characters)
     excerpts = drawn.where(F.col("lot") < max_documents).withColumn("text", excerpt)
@@ -85,8 +85,11 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, with all their columns, of which `min_score` or more is in one of `languages`, or of all learned.
 
-    The prediction fills the column `lang` where that is null or absent.
+    The prediction fills the column `lang` where that is null or absent. A model that has learned nothing
+    has no ground to reject a text, and unless `languages` are named keeps every one that has a letter.
     """
+    if not model.languages and languages is None:
+        return docs.where(text_of().rlike(r"\p{L}"))
     name = unused_name(docs, "identified")
     found, given = F.col(name), F.col("lang") if "lang" in docs.columns else F.lit(None)
     wanted = found["lang_pred"].isin(sorted(set(model.languages if languages is None else languages) - {UNDETERMINED}))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fundlake.llm.arrays import byte_view, dense_ids, record, run_sums
 from fundlake.llm.decision_list import DecisionList, learn_decision_list
-from fundlake.llm.tasks import per_text
+from fundlake.llm.tasks import lot_of, per_text
 from fundlake.llm.words import Words, gram_ids
 from fundlake.scratch import materialize
 
@@ -72,8 +72,10 @@ def learn_rules(statistics: DataFrame, labels: DataFrame, max_training_rows: int
     higher counts. Without labels there are no rules, and the list keeps everything.
     """
     verdicts = labels.groupBy("doc_id").agg(F.expr("max(int(quality)) > 0 AS good")).where("good IS NOT NULL")
-    labelled = statistics.join(verdicts, "doc_id").select(F.xxhash64("doc_id").alias("lot"), "good", *FEATURES)
-    sample = labelled.orderBy(*labelled.columns).limit(max_training_rows).toArrow()
+    labelled = statistics.join(verdicts, "doc_id").select(lot_of("doc_id").alias("lot"), "good", *FEATURES)
+    # Every task would send its own first rows to one place, so most are ruled out by their lot beforehand.
+    share = (2 * max_training_rows + 100) / max(labelled.count(), 1)
+    sample = labelled.where(F.col("lot") < share).orderBy(*labelled.columns).limit(max_training_rows).toArrow()
     features = {name: sample[name].to_numpy().astype(float) for name in FEATURES}
     return learn_decision_list(features, sample["good"].to_numpy().astype(bool))
 

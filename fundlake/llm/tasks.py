@@ -35,6 +35,11 @@ def row_number() -> Column:
     return F.monotonically_increasing_id().alias("row")
 
 
+def lot_of(name: str) -> Column:
+    """A number from 0 up to 1 that looks random but depends only on the column's value."""
+    return F.shiftrightunsigned(F.xxhash64(name), 11) / 2**53
+
+
 def unused_name(rows: DataFrame, wanted: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}

@@ -73,7 +73,8 @@ def test_gradients_are_the_slopes_of_the_log_likelihood():
 def test_unseen_texts_and_the_place_of_a_switch(spark, model):
     languages = [*SYLLABLES] * 20
     first, second = prose(30, 5000, "south"), prose(10, 5001, "north")
-    texts = [*(prose(6, 2000 + seed, language) for seed, language in enumerate(languages)), f"{first}. {second.upper()}"]
+    texts = [prose(6, 2000 + seed, language) for seed, language in enumerate(languages)]
+    texts.append(f"{first}. {second.upper()}")
     *plain, mixed = sorted(identify_languages(documents(spark, enumerate(texts)), model).collect())
     assert model.languages == sorted(SYLLABLES) and (model.transitions.argmax(axis=1) == range(3)).all()
     assert [row.lang_pred for row in plain] == languages
@@ -105,3 +106,8 @@ def test_learning_from_one_language_or_none(spark):
     assert answers([("only", "word")], ["other"]) == [("only", 1.0)]
     assert answers([], ["other"]) == [("und", 0.0)]
     assert answers([], []) == []
+
+
+def test_without_any_label_only_texts_without_letters_are_rejected(spark):
+    docs = labelled(spark, [(None, "wörd"), (None, "1 2"), (None, None)])
+    assert [row.text for row in keep_identified(docs, fit_languages(docs)).collect()] == ["wörd"]

@@ -46,7 +46,8 @@ def test_planted_conjunctions_are_recovered_through_noisy_labels(spark):
     learned = learn_decision_list({name: values[:6000] for name, values in table.items()}, noisy[:6000])
     unseen = spark.createDataFrame(pa.table({**table, "good": good})[6000:])
     assert unseen.where(learned.keeps() == unseen.good).count() > 0.98 * 2000
-    assert learned.keeps_rest and {"a", "b", "c"} <= {test.feature for rule in learned.rules for test in rule.conditions}
+    assert learned.keeps_rest
+    assert {"a", "b", "c"} <= {test.feature for rule in learned.rules for test in rule.conditions}
 
 
 def test_noise_and_ties_teach_no_rule():
