@@ -2,6 +2,11 @@
 
 Each stage is written as Parquet and read again by the next, so a lost executor costs one stage's tasks at most.
 
+Every stage takes any rows. Null and empty texts are dropped by the first; given to a later one, they pass
+unchanged, except that empty texts are copies of each other, and encode to no tokens. Repeated rows become one in
+the second. A null id, language or source drops nothing, texts are read whole, and no rows give no rows. Further
+columns, whatever their names, are carried along up to the last stage.
+
     python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 

@@ -126,8 +126,9 @@ class _TreeBuilder:
             self._in_link = "href" in attributes.lower()
         elif tag not in _IGNORED_TAGS and not attributes.endswith("/"):
             _, is_aside, is_hidden = _describe(attributes)
+            # Inline elements are tracked only if unseen, or if their end tag would close an unseen one too early.
             if tag in _UNSEEN_TAGS or is_aside or is_hidden or tag == self._stack[-1].tag:
-                self._push(_Open(tag, self._stack[-1].node, False))
+                self._stack.append(_Open(tag, self._parent().node, False))
 
     def end(self, tag: str) -> None:
         if tag == "a":
@@ -159,12 +160,12 @@ class _TreeBuilder:
         label = f"{tag}.{name}" if name else tag
         heads_article = "header" in label and any(element.tag == "article" for element in self._stack)
         label += ASIDE if (is_aside or tag in _ASIDE_TAGS) and not heads_article else ""
-        del self._stack[_MAX_DEPTH:]
-        self._push(_Open(tag, self._stack[-1].node.child(label), self._stack[-1].seen and not is_hidden))
+        parent = self._parent()
+        self._stack.append(_Open(tag, parent.node.child(label), parent.seen and not is_hidden))
 
-    def _push(self, element: _Open) -> None:
-        self._stack[_MAX_DEPTH:] = []
-        self._stack.append(element)
+    def _parent(self) -> _Open:
+        del self._stack[_MAX_DEPTH:]
+        return self._stack[-1]
 
     def _close(self, tags: Container[str], within: Container[str]) -> None:
         """Close the innermost open element among `tags`, unless one of `within` lies nearer."""

@@ -40,7 +40,7 @@ def score_documents(
     docs: DataFrame,
     vocabulary: PieceVocabulary,
     held_out: Column | None = None,
-    rounds: int = 2,
+    iterations: int = 2,
     frequent_words: int = FREQUENT_WORDS,
 ) -> DataFrame:
     """Score every document, learning from all for which `held_out` is not true.
@@ -52,7 +52,7 @@ def score_documents(
     - `base_score`, for comparison, that under add-one smoothed counts of whole tokens;
     - `n_tokens`, `n_known` (those seen in training) and `train_tokens`.
 
-    With `rounds=0` or nothing to learn from, the vocabulary's scores stand as they are. `frequent_words`
+    With `iterations=0` or nothing to learn from, the vocabulary's scores stand as they are. `frequent_words`
     bounds the table sent to tasks and has no effect on the result. A null or empty text is just the end.
     Repeated rows are learned from and scored each; other columns are ignored; no rows give no rows.
     """
@@ -65,7 +65,7 @@ def score_documents(
             F.expr("count(*) AS words"), F.expr("count_if(trained > 0) AS known"), F.expr("sum(trained) AS tokens")
         )
         octaves = sorted(octaves.collect(), reverse=True)
-        log_pieces, log_end = fit_pieces(counts, ends, vocabulary, rounds)
+        log_pieces, log_end = fit_pieces(counts, ends, vocabulary, iterations)
         table = scratch.save(_scored_words(counts, vocabulary, log_pieces))
         sums = materialize(_sum_over_words(docs, table, _frequent(table, octaves, frequent_words), scratch))
 
@@ -98,10 +98,10 @@ def count_words(docs: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("trained").alias("trained"))
 
 
-def fit_pieces(counts: DataFrame, ends: int, vocabulary: PieceVocabulary, rounds: int) -> tuple[np.ndarray, float]:
+def fit_pieces(counts: DataFrame, ends: int, vocabulary: PieceVocabulary, iterations: int) -> tuple[np.ndarray, float]:
     """The natural log probabilities of the pieces and of the end, which together add up to one."""
     uses, end_uses = PRIOR_PIECES * vocabulary.prior, PRIOR_ENDS
-    for _ in range(rounds):
+    for _ in range(iterations):
         expected = _expected_uses(counts, vocabulary, np.log(uses / (uses.sum() + end_uses)))
         uses, end_uses = PRIOR_PIECES * vocabulary.prior + expected, PRIOR_ENDS + ends
     total = uses.sum() + end_uses

@@ -48,7 +48,8 @@ def test_every_run_of_the_guaranteed_length_holds_one_of_few_fingerprints():
 @pytest.mark.parametrize("window", [13, 6])
 def test_passages_of_every_length_and_odd_rows(spark, window):
     draw = random.Random(window)
-    passages = [words(size, seed=1000 + size) for size in [*range(1, 18), 40]] + [draw.choices("ab", k=30), ["same"] * 20]
+    passages = [words(size, seed=1000 + size) for size in [*range(1, 18), 40]]
+    passages += [draw.choices("ab", k=30), ["same"] * 20]
     items = list(enumerate(map(" ".join, passages)))
     items += [items[15], (3, items[16][1]), (None, prose(13, 7)), (50, None), (51, " ?! ")]
 

@@ -12,6 +12,8 @@ from fundlake.llm.wrappers import Wrapper
 from fundlake.session import local_frame
 from tests.llm.corpus import in_order, prose, with_clashing_columns
 
+MARKUP = '<p> </p> <div> </div> <li> <td> <h1> <article> <nav> <svg> </svg> <a <!-- " > x'.split()
+
 
 def pages(spark, records):
     return with_clashing_columns(local_frame(spark, records, "page_id bigint, url string, html string"))
@@ -63,7 +65,7 @@ def test_a_page_on_its_own(html, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <h1> <article> <nav> <svg> </svg> <a <!-- \" > x".split())))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_any_markup_is_read(parts):
     assert all(line == line.strip() != "" for line in Wrapper(None).extract("".join(parts)).splitlines())
 
@@ -79,7 +81,7 @@ def test_matching_keeps_order_and_prefers_the_larger_overlap():
 
 
 def test_templates_are_induced_per_host(spark):
-    hosts = [("hot.example", unmarked_page, 400), ("small.example", unmarked_page, 6), ("marked.example", marked_page, 5)]
+    hosts = [("hot.example", unmarked_page, 400), ("a.example", unmarked_page, 6), ("b.example", marked_page, 5)]
     made = [(host, page, seed) for host, page, count in hosts for seed in range(1, count + 1)]
     records = [(number, f"http://{host}/{seed}", page(seed)) for number, (host, page, seed) in enumerate(made)]
     found = sorted(extract_main_text(pages(spark, records)).collect())

@@ -17,7 +17,9 @@ from fundlake.llm.queries import PIECES_FILE
 from fundlake.llm.tasks import tokenizer_file
 from tests.llm.corpus import documents, in_order, prose, with_odd_rows
 
-SMALL = PieceVocabulary({b" ": 3, b" a": 5, b"a": 4, b"b": 2, b"ab": 6, b"aba": 1, b"bb": 2, "é".encode(): 3, b"b a": 9})
+SMALL = PieceVocabulary(
+    {b" ": 3, b" a": 5, b"a": 4, b"b": 2, b"ab": 6, b"aba": 1, b"bb": 2, "é".encode(): 3, b"b a": 9}
+)
 
 
 @pytest.fixture(scope="module")
@@ -70,9 +72,9 @@ def test_scores_of_odd_rows_whichever_words_are_sent_to_tasks(spark, pieces, fre
 
 
 def test_learning_favours_unseen_prose_and_ignores_what_is_held_out(spark, pieces):
-    def scores(others, rounds):
+    def scores(others, iterations):
         records = [*enumerate(prose(300, seed) for seed in range(30)), (100, prose(100, 99)), *others]
-        found = score_documents(documents(spark, records), pieces, F.col("doc_id") >= 100, rounds)
+        found = score_documents(documents(spark, records), pieces, F.col("doc_id") >= 100, iterations)
         return {row.doc_id: row.score for row in found.collect()}
 
     untrained, trained, with_junk = scores([], 0), scores([], 2), scores([(101, prose(100, 99)[::-1])], 2)

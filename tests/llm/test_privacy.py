@@ -24,7 +24,7 @@ PLAIN = {
     "card": (r"[0-9]([ -]?[0-9])+", lambda _, digits: 14 <= len(digits) <= 19 and passes_luhn(digits)),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda _, digits: 10 <= len(digits) <= 15),
 }
-FRAGMENTS = [*"@.-+ _(é0", "a", "b.c", "@x.y", "1.2", "255", "256", "0001", "4111 1111", "11111111", "0000000", "+1 555"]
+FRAGMENTS = [*"@.-+ _(é0a", "b.c", "@x.y", "1.2", "255", "256", "0001", "4111 1111", "11111111", "0000000", "+1 555"]
 
 
 def by_plain_patterns(text):

@@ -79,7 +79,8 @@ def test_either_table_may_be_empty(spark):
 
 def test_the_stack_holds_the_open_prefixes_and_needs_no_python(spark):
     points = local_frame(spark, [(1, 0, "abc"), (2, 0, "ac"), (3, 1, "abc")], "row int, section int, key string")
-    prefixes = local_frame(spark, [(0, key, key) for key in ("ab", "a", "abc", "b")], "section int, key string, entry string")
+    entries = [(0, key, key) for key in ("ab", "a", "abc", "b")]
+    prefixes = local_frame(spark, entries, "section int, key string, entry string")
     swept = sweep_prefixes(points, prefixes)
     assert in_order(swept.select("row", "stack").collect()) == [(1, ["a", "ab", "abc"]), (2, ["a"]), (3, [])]
     assert not re.search("Python|Arrow|NestedLoop|Cartesian", swept._jdf.queryExecution().executedPlan().toString())
