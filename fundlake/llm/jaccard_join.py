@@ -35,7 +35,6 @@ from fundlake.scratch import Scratch, materialize
 _BUCKET = ("band", "bucket")
 _TILE = (*_BUCKET, "low", "high")
 _PAIRS_AT_ONCE = 2**17
-_SKETCH_CHUNK_BYTES = 2**20
 
 # From a chunk of tiles and its links (left row, right row, similarity) to result rows.
 Report = Callable[[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray], pa.StructArray]
@@ -217,7 +216,7 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketched = docs.select(
         document_key().alias("key"),
         F.expr("doc_id IS NOT NULL AND text IS NOT NULL AS takes_part"),
-        per_text(sketch, returns, chunk_bytes=_SKETCH_CHUNK_BYTES).alias("sketch"),
+        per_text(sketch, returns).alias("sketch"),
     )
     digest = F.expr("if(takes_part, sketch.digest, NULL) AS digest")
     return sketched.select(row_number(), "key", digest, "sketch.shingles", "sketch.signature")

@@ -32,7 +32,7 @@ _LONGEST_FREQUENT_WORD = 64
 PRIOR_PIECES = 10_000
 PRIOR_ENDS = 10
 
-_TEXT_CHUNK_BYTES = 8 * 2**20
+_TEXT_CHUNK_BYTES = 4 * 2**20
 _LATTICE_CHUNK_BYTES = 256 * 2**10
 
 

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from fundlake.llm.arrays import slabs
 
 # The working arrays of a chunk take some thirty times its bytes.
-CHUNK_BYTES = 2 * 2**20
+CHUNK_BYTES = 2**20
 
 # A batch on its way to Python is held several times outside the JVM's heap, so Spark's 64 MB are too many.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 
 
 def text_of(name: str = "text") -> Column:
@@ -62,7 +62,7 @@ def per_text(
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in _releasing(batches):
             large = batch.field(0) if pa.types.is_struct(batch.type) else batch
             for chunk in slabs(_sizes(large), chunk_bytes):
                 yield kernel(batch[chunk])
@@ -78,7 +78,7 @@ def map_chunks(
     """Turn each chunk of rows, measured by their first column, into any number of result rows."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _releasing(batches):
             for chunk in slabs(_sizes(batch.column(0)), chunk_bytes):
                 yield pa.RecordBatch.from_struct_array(kernel(batch[chunk]))
 
@@ -100,7 +100,7 @@ def map_groups(
 
     def whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         open_group = []
-        for batch in batches:
+        for batch in _releasing(batches):
             for chunk in slabs(sum(map(_sizes, batch.columns)), CHUNK_BYTES):
                 held = pa.concat_batches([*open_group, batch[chunk]])
                 changes = np.any([np.diff(held[key].to_numpy()) for key in keys], axis=0)
@@ -124,6 +124,12 @@ def _bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+def _releasing(batches: Iterable) -> Iterator:
+    """A worker outlives its task. What Arrow keeps for reuse would add to whatever the next task needs."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
+
 def _sizes(values: pa.Array) -> np.ndarray:
     """Roughly the bytes of each value."""
     if values.type in (pa.string(), pa.binary(), pa.large_string(), pa.large_binary()):

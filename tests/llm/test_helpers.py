@@ -64,4 +64,4 @@ def test_bytes_that_are_not_utf8_read_as_the_replacement_character(spark):
 def test_long_texts_reach_python_in_batches_of_bounded_size(spark):
     texts = spark.range(0, 40, 1, 1).selectExpr(f"repeat(string(id % 10), {2**20}) AS text")
     batch_rows = per_text(lambda batch: pa.repeat(len(batch), len(batch)), "bigint", chunk_bytes=2**30)
-    assert max(texts.select(batch_rows).collect())[0] <= 9
+    assert max(texts.select(batch_rows).collect())[0] <= 5
