@@ -31,6 +31,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Packed ids are little-endian unsigned 32-bit integers, the form that training code maps into memory.
 _PACKED = np.dtype("<u4")
 
+# Repeats within a chunk are encoded once, so larger chunks than usual pay off.
+_CHUNK_BYTES = 2 * 2**20
+
 # A task remembers the merges of so many pre-tokens of at most so many bytes.
 _REMEMBERED = 2**18
 _LONGEST_REMEMBERED = 64
@@ -172,7 +175,8 @@ def encode(docs: DataFrame, codec: BytePairCodec, packed: bool = False) -> DataF
         ids, offsets = _unpacked(codec.encode(texts))
         return lists_at(offsets, ids.astype(np.int32))
 
-    ids = per_text(codec.encode, "binary") if packed else per_text(as_arrays, "array<int>")
+    kernel, returns = (codec.encode, "binary") if packed else (as_arrays, "array<int>")
+    ids = per_text(kernel, returns, chunk_bytes=_CHUNK_BYTES)
     return docs.select("doc_id", ids.alias("ids")).select("doc_id", _token_count(packed), "ids")
 
 
@@ -202,7 +206,8 @@ def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
         ids = codec.encode(texts)
         return record(ids=ids, decoded=codec.decode(*_unpacked(ids)))
 
-    coded = docs.select("doc_id", per_text(both_ways, "ids binary, decoded binary").alias("coded"))
+    both = per_text(both_ways, "ids binary, decoded binary", chunk_bytes=_CHUNK_BYTES)
+    coded = docs.select("doc_id", both.alias("coded"))
     return coded.select("doc_id", "coded.*").select("doc_id", _token_count(packed=True), "ids", "decoded")
 
 
