@@ -29,7 +29,7 @@ from fundlake.plans.outcome import JobReport, Quality, attempt, log_run, reporte
 from fundlake.plans.progress import Batching, BatchPlan
 from fundlake.plans.scope import DEFAULT_SCOPE, Scope
 from fundlake.schemas import ADJUST_FACTOR, ETF_DAILY, ETF_NAV, INDEX_DAILY
-from fundlake.scratch import materialize
+from fundlake.scratch import Scratch, materialize
 from fundlake.session import in_background, in_parallel
 from fundlake.sources.landing import Landing
 from fundlake.sources.listings import listed_codes
@@ -73,6 +73,9 @@ class Span:
 
 WHOLE_HISTORY = Span()
 
+# From a frame of fund codes to all the unadjusted bars that were delivered for them.
+Decoder = Callable[[DataFrame], DataFrame]
+
 
 def run_backfill(
     warehouse: Warehouse,
@@ -87,13 +90,14 @@ def run_backfill(
     def start(table: Table, job: Callable[..., JobReport], *arguments: object) -> Future:
         return in_background(warehouse.spark, lambda: attempt(table, lambda: job(warehouse, *arguments)))
 
-    with warehouse.exclusive():
+    with warehouse.exclusive(), Scratch(warehouse.spark) as scratch:
         warehouse.ensure_tables()
         # Left for a later run, a staged batch would overwrite the newer rows that are written now.
         warehouse.replay_staged()
-        bars = start(warehouse.bars, backfill_fund_bars, landing, span, scope, batching)
+        decode = _shared_decoder(warehouse, landing, span, scope, scratch)
+        bars = start(warehouse.bars, backfill_fund_bars, landing, span, scope, batching, decode)
         indices = start(warehouse.index_bars, backfill_index_bars, landing, span, scope)
-        factors = start(warehouse.factors, backfill_factors, landing, span, scope, batching)
+        factors = start(warehouse.factors, backfill_factors, landing, span, scope, batching, decode)
         navs = start(warehouse.navs, backfill_navs, landing, span, scope, batching)
         metadata = start(warehouse.metadata, partial(load_metadata, required=False), landing, scope.fund_prefixes)
         wait([bars, navs])
@@ -109,10 +113,11 @@ def backfill_fund_bars(
     span: Span = WHOLE_HISTORY,
     scope: Scope = DEFAULT_SCOPE,
     batching: Batching = Batching(),
+    decode: Decoder | None = None,
 ) -> JobReport:
     """Upsert the unfinished funds' bars. Their amount is 0 until the turnover repair has run."""
     job = _Resumable(warehouse, warehouse.bars, landing, span, scope, batching)
-    return job.load_batch("history_etf_bars", fund_bar_batch(landing, job.pending, span, scope))
+    return job.load_batch("history_etf_bars", fund_bar_batch(landing, job.pending, span, scope, decode))
 
 
 def backfill_factors(
@@ -121,10 +126,11 @@ def backfill_factors(
     span: Span = WHOLE_HISTORY,
     scope: Scope = DEFAULT_SCOPE,
     batching: Batching = Batching(),
+    decode: Decoder | None = None,
 ) -> JobReport:
     """Upsert the unfinished funds' adjustment factors."""
     job = _Resumable(warehouse, warehouse.factors, landing, span, scope, batching)
-    return job.load_rows(_factors(landing, job.pending, span))
+    return job.load_rows(_factors(landing, job.pending, span, decode))
 
 
 def backfill_navs(
@@ -169,9 +175,13 @@ def preview_backfill(landing: Landing, ledger: DataFrame, span: Span = WHOLE_HIS
 
 
 def fund_bar_batch(
-    landing: Landing, codes: DataFrame, span: Span = WHOLE_HISTORY, scope: Scope = DEFAULT_SCOPE
+    landing: Landing,
+    codes: DataFrame,
+    span: Span = WHOLE_HISTORY,
+    scope: Scope = DEFAULT_SCOPE,
+    decode: Decoder | None = None,
 ) -> DataFrame:
-    decoded = decode_bars(for_funds(about(unadjusted(span.requests(landing.quotes, with_past=True)), codes)))
+    decoded = decode(codes) if decode else _unadjusted_bars(landing, codes, span)
     screened = screen_quoted_history(decoded, span.history_start, scope.validate_history, scope.wide_band_prefixes)
     return as_batch(span.clip(screened), ETF_DAILY)
 
@@ -187,8 +197,30 @@ def nav_batch(landing: Landing, codes: DataFrame, span: Span = WHOLE_HISTORY) ->
     return without_superseded(as_batch(span.clip(screen(navs, span.history_start)), ETF_NAV))
 
 
-def _factors(landing: Landing, codes: DataFrame, span: Span) -> DataFrame:
-    return history_factors(decode_bars(for_funds(about(span.requests(landing.quotes), codes))).where(span.covers()))
+def _factors(landing: Landing, codes: DataFrame, span: Span, decode: Decoder | None = None) -> DataFrame:
+    answers = for_funds(about(span.requests(landing.quotes), codes))
+    if decode:
+        bars = decode_bars(answers.where("fq_type <> ''")).unionByName(span.requests(decode(codes)))
+    else:
+        bars = decode_bars(answers)
+    return history_factors(bars.where(span.covers()))
+
+
+def _unadjusted_bars(landing: Landing, codes: DataFrame, span: Span) -> DataFrame:
+    return decode_bars(for_funds(about(unadjusted(span.requests(landing.quotes, with_past=True)), codes)))
+
+
+def _shared_decoder(warehouse: Warehouse, landing: Landing, span: Span, scope: Scope, scratch: Scratch) -> Decoder:
+    """Bars and factors both need the unadjusted series. It is parsed once, for the funds that either still lacks."""
+
+    def decode_all() -> DataFrame:
+        tables = warehouse.bars, warehouse.factors
+        with_bars, with_factors = (warehouse.ledger.finished(span.ledger_job(table)) for table in tables)
+        codes = listed_codes(landing.listings, scope.fund_prefixes).subtract(with_bars.intersect(with_factors))
+        return scratch.save(_unadjusted_bars(landing, codes, span))
+
+    decoded = in_background(warehouse.spark, decode_all)
+    return lambda codes: about(decoded.result(), codes)
 
 
 class _Resumable:

@@ -18,6 +18,7 @@ from fundlake.plans.restore import run_restore
 from fundlake.plans.scope import Scope
 from fundlake.schemas import ETF_DAILY, ETF_NAV
 from fundlake.session import in_parallel, local_frame
+from fundlake.sources.quotes import decode_bars
 from fundlake.sources.tabular import typed_fund_bars, typed_rows
 from fundlake.warehouse import Export
 from tests.feeds import MON, THU, TUE, WED, YEAR, amount, answer, bar, body, cells, history, listing, nav_page
@@ -62,6 +63,25 @@ def test_an_interrupted_backfill_resumes_to_the_same_tables(spark, warehouse, fe
     assert [data_files(table.path) for table in warehouse.tables] == before
 
 
+def test_bars_and_factors_share_one_decoding_though_their_ledgers_differ(spark, warehouse, feeds, monkeypatch):
+    feeds.land("listings", listing("sh.510001"), listing("sh.510002"), listing("sh.510003"))
+    closes, parsed = {"": 4.0, "qfq": 2.0, "hfq": 8.0}, []
+    for code in (A, B, "510003"):
+        feeds.land("kline_payloads", *(history(code, {MON: close}, fq_type) for fq_type, close in closes.items()))
+    for job, code in (("etf_daily", A), ("adjust_factor", B)):
+        warehouse.ledger.record(job, local_frame(spark, [(code,), ("510003",)], "code string"))
+
+    def noting(answers):
+        parsed.extend(rows(answers, "code", "fq_type"))
+        return decode_bars(answers)
+
+    monkeypatch.setattr("fundlake.plans.history.decode_bars", noting)
+    assert all(report.success for report in run_backfill(warehouse, feeds.landing))
+    assert sorted(parsed) == [(A, ""), (A, "hfq"), (A, "qfq"), (B, "")]
+    assert rows(warehouse.bars.read(), "symbol", "close") == [("510002.SH", 4.0)]
+    assert rows(warehouse.factors.read()) == [(MON, "510001.SH", 0.5, 2.0)]
+
+
 @pytest.fixture
 def five_funds(feeds) -> list[tuple]:
     """Five funds with a bar each and one without, and the progress log that batches of two give."""
