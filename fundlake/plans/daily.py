@@ -34,7 +34,6 @@ from fundlake.sources.landing import Landing
 from fundlake.sources.nav_pages import extract_nav_rows
 from fundlake.sources.quotes import decode_first_bars, unadjusted
 from fundlake.sources.requests import daily_requests, for_funds, for_indices
-from fundlake.sources.turnover import amounts_on
 from fundlake.warehouse.store import Warehouse
 from fundlake.warehouse.tables import FactTable
 
@@ -43,7 +42,7 @@ _KEY = ["symbol", "date"]
 
 def stored_funds(warehouse: Warehouse) -> DataFrame:
     """The codes that the daily jobs load unless told otherwise: those of the funds in the bar table."""
-    return materialize(fetchable_codes(warehouse.bars.read()))
+    return fetchable_codes(warehouse.roster.symbols())
 
 
 def screen_new_bars(
@@ -75,11 +74,16 @@ def load_fund_bars(
     With `scope.reload_bars`, stored bars are replaced by the last delivery, if that passes the rules.
     A day on which every new bar is rejected is reported as failed; the other days are still written.
     """
-    job, days = "daily_etf_bars", TradeDays.among(dates, landing.calendar)
-    funds = stored_funds(warehouse) if funds is None else funds
+    job = "daily_etf_bars"
+    days, funds, _ = in_parallel(
+        warehouse.spark,
+        lambda: TradeDays.among(dates, landing.calendar),
+        lambda: stored_funds(warehouse) if funds is None else funds,
+        lambda: warehouse.feed_amounts.catch_up(landing),
+    )
     bars = screen_new_bars(landing.quotes, warehouse.bars.read_days(days.and_previous()), days, funds, scope)
     # The turnover comes last: the rules test the quote vendor's bar, not the second vendor's figure.
-    batch = materialize(with_feed_amount(as_batch(bars, ETF_DAILY), amounts_on(landing.amount_bars, days)))
+    batch = materialize(with_feed_amount(as_batch(bars, ETF_DAILY), warehouse.feed_amounts.on(days)))
     quality = Quality.of(batch)
     failed_days = _failed_days(warehouse, job, batch, quality.lost_days)
     report = store_batch(warehouse, warehouse.bars, job, batch, quality)

@@ -38,6 +38,14 @@ class Landing:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(LANDED[name]).parquet(self.path(name))
 
+    def files(self, name: str) -> DataFrame:
+        """Each file's `path` and `length`, and when it was `modified` in microseconds. No file is opened."""
+        if not self.has(name):
+            log.warning("Nothing has landed at %s.", self.path(name))
+            return local_frame(self.spark, [], "path string, length bigint, modified bigint")
+        listed = self.spark.read.format("binaryFile").load(self.path(name))
+        return listed.selectExpr("path", "length", "unix_micros(modificationTime) AS modified")
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream in which each batch holds only files not seen before."""
         reader = self.spark.readStream.schema(LANDED[name])

@@ -33,7 +33,7 @@ from fundlake.sources.landing import Landing
 from fundlake.sources.nav_pages import extract_nav_rows
 from fundlake.sources.quotes import decode_first_bars, unadjusted
 from fundlake.sources.requests import daily_requests, for_funds, for_indices
-from fundlake.sources.turnover import amounts_on, decode_amounts
+from fundlake.sources.turnover import decode_amounts
 from fundlake.streaming.runner import TableStream
 from fundlake.warehouse.store import Warehouse
 from fundlake.warehouse.tables import FactTable
@@ -70,10 +70,11 @@ class FundBarStream(TableStream):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         calendar, quotes = self.landing.calendar, self._table_to_write(self.QUOTES)
         with Scratch(self.spark) as scratch:
-            (delivered, touched), trading = in_parallel(
+            (delivered, touched), trading, _ = in_parallel(
                 self.spark,
                 lambda: _keep_latest(quotes, trading_days_only(batch, calendar), scratch),
                 lambda: TradeDays.of(calendar),
+                lambda: self.warehouse.feed_amounts.catch_up(self.landing),
             )
             days = trading.affected_by(touched)
             if not days:
@@ -81,7 +82,7 @@ class FundBarStream(TableStream):
             needed = days.and_previous()
             quoted = quotes.read_days(needed).join(distinct_symbols(delivered), "symbol", "left_semi")
             bars = with_calendar_preclose(quoted, self._stored(needed, quoted), days, prefer_stored=False)
-            feed = amounts_on(self.landing.amount_bars, days)
+            feed = self.warehouse.feed_amounts.on(days)
             settled = scratch.save(with_feed_amount(as_batch(screen_quoted_day(bars), ETF_DAILY), feed))
             in_parallel(
                 self.spark,

@@ -14,6 +14,7 @@ from fundlake.session import in_parallel
 from fundlake.warehouse.amounts import StagedAmounts
 from fundlake.warehouse.journals import Journal, Ledger, Quarantine
 from fundlake.warehouse.lock import exclusive_run
+from fundlake.warehouse.lookups import FeedAmounts, Roster
 from fundlake.warehouse.staging import Replay, Staging
 from fundlake.warehouse.tables import Dimension, FactTable, Table, Written
 
@@ -63,6 +64,8 @@ class Warehouse:
         self.day_starts = Journal(spark, f"{root}/day_starts", DAY_STARTS)
         self.progress_log = Journal(spark, f"{root}/progress_log", PROGRESS_LOG)
         self.staged_amounts = StagedAmounts(spark, f"{root}/staged_amounts")
+        self.roster = Roster(self.bars, f"{root}/lookups/roster")
+        self.feed_amounts = FeedAmounts(spark, f"{root}/lookups/turnover")
         self._staging = {table: Staging(table, f"{root}/staging/{table.name}", self.ledger) for table in self.tables}
 
     def ensure_tables(self) -> list[str]:

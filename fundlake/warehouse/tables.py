@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 from abc import ABC, abstractmethod
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date, timedelta
 from functools import partial
@@ -83,7 +83,7 @@ class Table(ABC):
 
     def version(self) -> str:
         """A digest of the names of the table's files. Every write makes new names, so it tells whether one happened."""
-        return hashlib.sha256("\n".join(sorted(self.read().inputFiles())).encode()).hexdigest()
+        return _digest(self.read().inputFiles())
 
     def insert(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""
@@ -162,6 +162,13 @@ class FactTable(Table):
     partition = "month"
     empty_partition = "0000-00"
 
+    def month_versions(self) -> dict[str, str]:
+        """A `version` for each month on its own."""
+        files = defaultdict(list)
+        for file in self.read().inputFiles():
+            files[file.split("/")[-2].removeprefix(f"{self.partition}=")].append(file)
+        return {month: _digest(names) for month, names in files.items()}
+
     def read_months(self, months: set[str]) -> DataFrame:
         present = sorted(months & self._partitions())
         if not present:
@@ -273,6 +280,10 @@ class Dimension(Table):
         return F.lit(self.empty_partition)
 
 
+def _digest(names: Iterable[str]) -> str:
+    return hashlib.sha256("\n".join(sorted(names)).encode()).hexdigest()
+
+
 def _months(days: Iterable[date]) -> set[str]:
     return {month_of(day) for day in days}
 

@@ -104,13 +104,6 @@ def test_exact_dates_allow_nothing_around_them(spark):
     assert_maps(spark, dates.parse_exact_date, {"2026-1-5": date(2026, 1, 5), **dict.fromkeys(junk)})
 
 
-def test_the_text_filter_never_loses_a_wanted_date(spark):
-    for days in ([date(2024, 2, 9)], [date(2024, 1, 1), date(2024, 1, 19)], [date(2024, 11, 29), date(2025, 1, 9)]):
-        kept = evaluate(spark, lambda column, days=days: dates.may_be_on_days(column, days), DATE_TEXTS)
-        assert all(keep for keep, value in zip(kept, DATE_TEXTS) if python_date(value) in days)
-        assert not all(kept)
-
-
 def test_utc_date(spark):
     instants = [datetime(2026, 1, 5, 23, 59, 59, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, 59, 500, tzinfo=UTC)]
     assert_maps(spark, dates.utc_date, {instant: instant.date() for instant in instants}, "timestamp")

@@ -15,7 +15,6 @@ from fundlake.operators.calendar import TradeDays
 from fundlake.operators.quality import accepted
 from fundlake.operators.worklists import fetchable_codes
 from fundlake.plans.daily import screen_new_bars
-from fundlake.sources.turnover import amounts_on
 from tests.feeds import MON, TUE
 from tests.support import data_files
 
@@ -48,9 +47,9 @@ def test_the_daily_job_filters_at_the_scan_decodes_once_and_reduces_before_shuff
     assert not re.search(r"\) Exchange\nInput .*payload", text)
 
 
-def test_the_daily_turnover_lookup_can_skip_files(spark, sample):
-    text = plan(amounts_on(Landing(spark, sample).amount_bars, [TUE]))
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(datetime,2026-03-03\)", text)
+def test_the_daily_turnover_lookup_opens_one_month(spark, warehouse, sample):
+    warehouse.feed_amounts.catch_up(Landing(spark, sample))
+    assert {file.split("/")[-2] for file in warehouse.feed_amounts.on([TUE]).inputFiles()} == {"month=2026-03"}
 
 
 def test_a_large_month_is_written_by_several_tasks(spark, warehouse):

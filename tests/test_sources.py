@@ -21,7 +21,7 @@ from fundlake.sources.listings import listed_codes, tradable_codes
 from fundlake.sources.nav_pages import extract_nav_rows
 from fundlake.sources.quotes import Fallback, decode_bars, decode_first_bars
 from fundlake.sources.tabular import typed_rows
-from fundlake.sources.turnover import amounts_on, first_seen_amounts
+from fundlake.sources.turnover import first_seen_amounts
 from tests.feeds import MON, TUE, WED, YEAR, amount, answer, body, cells, listing, nav_html, quote
 from tests.support import rows
 
@@ -144,7 +144,7 @@ def test_nav_rows(feeds):
     ]
 
 
-def test_the_first_delivered_amount_counts_even_if_it_is_missing(feeds):
+def test_the_first_delivered_amount_counts_even_if_it_is_missing(warehouse, feeds):
     feeds.land(
         "amount_bars",
         amount("510300", MON, 2.0, seq=1, pos=1),
@@ -154,11 +154,12 @@ def test_the_first_delivered_amount_counts_even_if_it_is_missing(feeds):
         amount("510300", "never", 4.0, seq=0),
     )
     assert rows(first_seen_amounts(feeds.landing.amount_bars)) == [("510300", MON, 1.0), ("510300", TUE, None)]
-    assert rows(amounts_on(feeds.landing.amount_bars, [MON])) == [("510300", MON, 1.0)]
+    warehouse.feed_amounts.catch_up(feeds.landing)
+    assert rows(warehouse.feed_amounts.on([MON])) == [("510300", MON, 1.0)]
 
 
 def test_the_turnover_feed_is_optional(spark, tmp_path):
-    assert rows(amounts_on(Landing(spark, str(tmp_path)).amount_bars, [MON])) == []
+    assert rows(first_seen_amounts(Landing(spark, str(tmp_path)).amount_bars)) == []
 
 
 def test_cells_that_are_typed_already(spark):
