@@ -8,17 +8,19 @@ linked list of their bytes, so even a huge pre-token takes n log n steps. Nothin
 from __future__ import annotations
 
 import base64
+import sys
 from collections import defaultdict
 from collections.abc import Callable, Mapping
 from functools import cached_property
 from heapq import heapify, heappop, heappush
-from itertools import count
+from itertools import count, groupby
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -123,6 +125,7 @@ class BytePairCodec:
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
         keys = hashes_of(pa.array(list(ranks), pa.binary()))
+        self._pattern = _aligned_split_pattern()
         self._index = PerfectHash(keys)
         self._id_in_slot = np.zeros(len(ranks), _PACKED)
         self._id_in_slot[self._index.slots(keys)] = list(ranks.values())
@@ -130,7 +133,7 @@ class BytePairCodec:
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """Each different stretch of the texts is split once, and each different pre-token looked up once."""
         stretches, stretch_offsets = _stretches(texts)
-        split = regex.compile(SPLIT_PATTERN).findall
+        split = regex.compile(self._pattern, regex.VERSION1).findall
         pre_tokens = pa.array(map(split, stretches.dictionary.to_numpy(zero_copy_only=False)), pa.list_(pa.string()))
         distinct = pre_tokens.values.cast(pa.binary()).dictionary_encode()
         of_stretches = _concatenated(self._look_up(distinct.dictionary), distinct.indices, pre_tokens.offsets)
@@ -215,6 +218,24 @@ def _token_count(packed: bool) -> Column:
     return (F.length("ids") / _PACKED.itemsize if packed else F.size("ids")).cast("bigint").alias("n_tokens")
 
 
+def _aligned_split_pattern() -> str:
+    """`SPLIT_PATTERN` with only those letters and numbers that tiktoken knows.
+
+    The two libraries follow different versions of Unicode, and to the older one a new letter is punctuation.
+    """
+    alphanumeric = r"[\p{L}\p{N}]"
+    ours = "".join(regex.findall(alphanumeric, "".join(map(chr, range(sys.maxunicode + 1)))))
+    single_bytes = {bytes([code]): code for code in range(256)}
+    sieve = tiktoken.Encoding("sieve", pat_str=alphanumeric, mergeable_ranks=single_bytes, special_tokens={})
+    newer = sorted(map(ord, set(ours) - set(sieve.decode(sieve.encode_ordinary(ours)))))
+    runs = ([chr(code) for _, code in run] for _, run in groupby(enumerate(newer), lambda pair: pair[1] - pair[0]))
+    excluded = "".join(f"{run[0]}-{run[-1]}" for run in runs)
+    if not excluded:
+        return SPLIT_PATTERN
+    # Nearly all characters lie below the first new one, and are spared the walk through the ranges.
+    return regex.sub(r"\\p\{[LN]\}", rf"[\g<0>--[[{excluded[0]}-{excluded[-1]}]&&[{excluded}]]]", SPLIT_PATTERN)
+
+
 def _stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut the texts where a space or line feed follows something other than white space.
 

@@ -37,6 +37,13 @@ def test_ids_are_those_of_the_library(codec, library, texts):
     assert found == [library.encode_ordinary(text) for text in texts]
 
 
+def test_every_character_is_split_as_the_library_splits_it(codec, library):
+    # The apostrophe joins a character that is punctuation, and stays with the s after any other.
+    text = "".join(f"{chr(code)}'s " for code in range(0x40000) if not 0xD800 <= code < 0xE000)
+    (packed,) = codec.encode(pa.array([text])).to_pylist()
+    assert np.array_equal(np.frombuffer(packed, "<u4"), library.encode_ordinary(text))
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 64, 5000])
 def test_the_hash_is_perfect_and_minimal(size):
     keys = np.random.PCG64(size).random_raw(size)
