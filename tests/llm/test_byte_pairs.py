@@ -9,11 +9,20 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fundlake.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, PerfectHash, decode, encode, read_ranks, round_trip
+from fundlake.llm.byte_pairs import (
+    SPLIT_PATTERN,
+    BytePairCodec,
+    PerfectHash,
+    decode,
+    encode,
+    merge_bytes,
+    read_ranks,
+    round_trip,
+)
 from fundlake.llm.queries import RANKS_FILE, multilingual_codec
 from fundlake.llm.tasks import tokenizer_file
 from fundlake.session import local_frame
-from tests.llm.corpus import documents, in_order, with_odd_rows
+from tests.llm.corpus import documents, in_order, prose, with_odd_rows
 
 WHITE_SPACE = " \t\n\v\f\r\x1c\x85\u00a0\u1680\u2003\u2028\u2029\u202f\u205f\u3000"
 FRAGMENTS = [*WHITE_SPACE, *"    \n\n'éà漢😀’½\x00", "'s", "'LL", "the", "12", "..", "aaaa"]
@@ -44,6 +53,26 @@ def test_every_character_is_split_as_the_library_splits_it(codec, library):
     assert np.array_equal(np.frombuffer(packed, "<u4"), library.encode_ordinary(text))
 
 
+@settings(deadline=None, max_examples=200)
+@given(
+    tokens=st.lists(st.text("abc", min_size=2, max_size=4), unique=True, max_size=30),
+    words=st.lists(st.text("abc", min_size=5, max_size=30), min_size=1, max_size=5),
+)
+def test_merges_are_those_of_the_library_for_any_order_of_ranks(tokens, words):
+    vocabulary = [*(bytes([code]) for code in range(256)), *map(str.encode, tokens)]
+    ranks = {token: rank for rank, token in enumerate(vocabulary)}
+    plain = tiktoken.Encoding("test", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+    merged = [merge_bytes(ranks.get, word.encode()) for word in words]
+    assert [np.frombuffer(packed, "<u4").tolist() for packed in merged] == list(map(plain.encode_ordinary, words))
+
+
+def test_huge_pre_tokens_and_a_full_memory_give_the_ids_of_the_library(codec, library, monkeypatch):
+    monkeypatch.setattr("fundlake.llm.byte_pairs._REMEMBERED", 4)
+    for text in [prose(50, 1), "ab" * 20_000, prose(50, 2), "=" * 30_001, prose(50, 1)]:
+        (packed,) = codec.encode(pa.array([text])).to_pylist()
+        assert np.frombuffer(packed, "<u4").tolist() == library.encode_ordinary(text)
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 64, 5000])
 def test_the_hash_is_perfect_and_minimal(size):
     keys = np.random.PCG64(size).random_raw(size)
