@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
+from math import exp, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,10 @@ from fundlake.llm.arrays import byte_view, owners_of
 # How SentencePiece spells the space that begins a word.
 _WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
+# Beyond this many bytes a word is worked out on its own, a stretch at a time. The result is the same either way.
+_LONG_WORD_BYTES = 2**11
+_STRETCH_BYTES = 2**14
+
 
 class PieceVocabulary:
     """Pieces as bytes, their `prior` probabilities, and a trie that finds them. Every single byte is a piece."""
@@ -27,6 +32,7 @@ class PieceVocabulary:
         weights = dict.fromkeys((bytes([code]) for code in range(256)), min(weights.values())) | dict(weights)
         self.prior = np.array(list(weights.values())) / sum(weights.values())
         self.pieces = pa.array(list(weights), pa.binary())
+        self.longest = max(map(len, weights))
         numbers = {piece: number for number, piece in enumerate(weights)}
         prefixes = sorted({piece[:size] for piece in weights for size in range(len(piece) + 1)})
         nodes = {prefix: node for node, prefix in enumerate(prefixes)}
@@ -111,3 +117,53 @@ class Lattice:
         for depth in depths:
             nodes = self._longest_first[: self._reaching[depth]] + depth
             yield nodes, nodes[:, None] - lengths[:depth]
+
+
+class LongLattice:
+    """The `Lattice` of one very long word, such as encoded data or a text without spaces.
+
+    Arcs are found a stretch at a time and not kept, so a byte of the word costs two numbers of memory.
+    """
+
+    def __init__(self, word: str, vocabulary: PieceVocabulary, log_probabilities: np.ndarray) -> None:
+        self._data = np.frombuffer(f" {word}".encode(), np.uint8)
+        self._vocabulary, self._log_probabilities = vocabulary, log_probabilities
+        self._starts = range(0, len(self._data), _STRETCH_BYTES)
+        self._forward = np.append(0.0, np.full(len(self._data), -np.inf))
+        forward = memoryview(self._forward)
+        for sources, targets, pieces in map(self._arcs, self._starts):
+            for source, target, weight in zip(sources.tolist(), targets.tolist(), log_probabilities[pieces].tolist()):
+                arriving, so_far = forward[source] + weight, forward[target]
+                forward[target] = max(arriving, so_far) + log1p(exp(-abs(arriving - so_far)))
+
+    def log_marginals(self) -> np.ndarray:
+        return self._forward[-1:]
+
+    def expected_uses(self, word_counts: np.ndarray) -> np.ndarray:
+        uses, flows = np.zeros(len(self._vocabulary)), np.append(np.zeros(len(self._data)), word_counts)
+        flow = memoryview(flows)
+        for sources, targets, pieces in map(self._arcs, reversed(self._starts)):
+            shares = np.exp(self._forward[sources] + self._log_probabilities[pieces] - self._forward[targets])
+            for source, target, share in zip(*(values[::-1].tolist() for values in (sources, targets, shares))):
+                flow[source] += share * flow[target]
+            uses += np.bincount(pieces, shares * flows[targets], len(uses))
+        return uses
+
+    def _arcs(self, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The source, target and piece of each arc that ends in the stretch from `start`, in the order of targets."""
+        lead = min(start, self._vocabulary.longest - 1)
+        data = self._data[start - lead : start + _STRETCH_BYTES]
+        endings = self._vocabulary.endings(data, np.full(len(data), len(data)))[lead:]
+        lasts, further = np.nonzero(endings < len(self._vocabulary))
+        return start + lasts - further, start + lasts + 1, endings[lasts, further]
+
+
+def lattices_of(
+    words: pa.Array, vocabulary: PieceVocabulary, log_probabilities: np.ndarray
+) -> Iterator[tuple[np.ndarray, Lattice | LongLattice]]:
+    """Lattices that together hold all `words`, each after the places of its own."""
+    is_short = pc.binary_length(words).to_numpy() <= _LONG_WORD_BYTES
+    if is_short.any():
+        yield np.flatnonzero(is_short), Lattice(words.filter(is_short), vocabulary, log_probabilities)
+    for place in np.flatnonzero(~is_short).tolist():
+        yield np.array([place]), LongLattice(words[place].as_py(), vocabulary, log_probabilities)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fundlake.llm.arrays import lists_by_owner, record, run_sums
-from fundlake.llm.lattice import Lattice, PieceVocabulary
+from fundlake.llm.lattice import PieceVocabulary, lattices_of
 from fundlake.llm.tasks import map_chunks, per_text, row_number, text_of
 from fundlake.llm.words import Words
 from fundlake.operators.skew import salted_join
@@ -110,7 +110,8 @@ def fit_pieces(counts: DataFrame, ends: int, vocabulary: PieceVocabulary, iterat
 
 def _expected_uses(counts: DataFrame, vocabulary: PieceVocabulary, log_pieces: np.ndarray) -> np.ndarray:
     def expect(chunk: pa.RecordBatch) -> pa.StructArray:
-        uses = Lattice(chunk["word"], vocabulary, log_pieces).expected_uses(chunk["trained"].to_numpy())
+        lattices, occurrences = lattices_of(chunk["word"], vocabulary, log_pieces), chunk["trained"].to_numpy()
+        uses = sum(lattice.expected_uses(occurrences[places]) for places, lattice in lattices)
         return record(piece=np.flatnonzero(uses), uses=uses[uses > 0])
 
     trained = counts.where("trained > 0").select("word", "trained")
@@ -121,7 +122,10 @@ def _expected_uses(counts: DataFrame, vocabulary: PieceVocabulary, log_pieces: n
 
 def _scored_words(counts: DataFrame, vocabulary: PieceVocabulary, log_pieces: np.ndarray) -> DataFrame:
     def marginals(words: pa.Array) -> pa.Array:
-        return pa.array(Lattice(words, vocabulary, log_pieces).log_marginals() / math.log(10))
+        found = np.empty(len(words))
+        for places, lattice in lattices_of(words, vocabulary, log_pieces):
+            found[places] = lattice.log_marginals()
+        return pa.array(found / math.log(10))
 
     return counts.withColumn("log_marginal", per_text(marginals, "double", F.col("word"), _LATTICE_CHUNK_BYTES))
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fundlake.llm.lattice import Lattice, PieceVocabulary, read_pieces
+from fundlake.llm.lattice import Lattice, LongLattice, PieceVocabulary, read_pieces
 from fundlake.llm.likelihood import PRIOR_ENDS, PRIOR_PIECES, score_documents
 from fundlake.llm.queries import PIECES_FILE
 from fundlake.llm.tasks import tokenizer_file
@@ -54,9 +54,18 @@ def test_a_very_long_word_does_not_underflow():
     assert found == pytest.approx(math.log(SMALL.prior[ord(" ")]) + 5000 * math.log(SMALL.prior[ord("z")]))
 
 
+@pytest.mark.parametrize("stretch", [1, 7, 1000])
+def test_a_word_taken_in_stretches_has_the_same_lattice(monkeypatch, stretch):
+    monkeypatch.setattr("fundlake.llm.lattice._STRETCH_BYTES", stretch)
+    word, counts, log_pieces = "ababbbéabaz" * 20, np.array([3]), np.log(SMALL.prior)
+    whole, in_stretches = Lattice(pa.array([word]), SMALL, log_pieces), LongLattice(word, SMALL, log_pieces)
+    assert in_stretches.log_marginals() == pytest.approx(whole.log_marginals())
+    assert in_stretches.expected_uses(counts) == pytest.approx(whole.expected_uses(counts))
+
+
 @pytest.mark.parametrize("frequent_words", [0, 100_000])
 def test_scores_of_odd_rows_whichever_words_are_sent_to_tasks(spark, pieces, frequent_words):
-    records = with_odd_rows([*(prose(40, seed) for seed in range(12)), "THE The the " * 300])
+    records = with_odd_rows([*(prose(40, seed) for seed in range(12)), "THE The the " * 300, "é=ab" * 600])
     found = score_documents(documents(spark, records), pieces, F.col("doc_id") % 3 == 1, 0, frequent_words)
     held = {doc_id: doc_id is not None and doc_id % 3 == 1 for doc_id, _ in records}
     counts = Counter(token for doc_id, text in records if not held[doc_id] for token in tokens(text))
