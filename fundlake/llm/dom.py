@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from itertools import groupby
 from typing import NamedTuple
 
+import numpy as np
 import xxhash
 
 # A label and the shapes of the children. A label is a tag, perhaps with `.name`, perhaps with `ASIDE` after it.
@@ -218,22 +219,38 @@ def match_trees(one: Shape, other: Shape) -> tuple[int, dict[int, int]]:
         return 0, {}
     if one == other:
         return 1 + sum(match_trees(child, child)[0] for child in one[1]), {at: at for at in range(len(one[1]))}
-    best = [[0] * (len(other[1]) + 1)]
-    for child in one[1]:
-        above, row = best[-1], [0]
-        for column, opposite in enumerate(other[1]):
-            row.append(max(row[-1], above[column + 1], above[column] + match_trees(child, opposite)[0]))
-        best.append(row)
-    pairs, row, column = {}, len(one[1]), len(other[1])
-    while row and column:
-        if best[row][column] == best[row - 1][column]:
+    paired, pairs = _match_children(one[1], other[1])
+    return paired + 1, pairs
+
+
+def _match_children(ours: tuple[Shape, ...], theirs: tuple[Shape, ...]) -> tuple[int, dict[int, int]]:
+    """A long table has thousands of rows but few kinds of them, so each two kinds are matched once.
+
+    The table of best scores is filled a row at a time. Of each cell only two bits are kept for the way back.
+    """
+    kinds = {shape: kind for kind, shape in enumerate(dict.fromkeys(theirs))}
+    columns = np.array([kinds[shape] for shape in theirs], int)
+    gains = {shape: np.array([match_trees(shape, kind)[0] for kind in kinds], int) for shape in set(ours)}
+    best, beats_above, beats_left = np.zeros(len(theirs) + 1, int), [], []
+    for shape in ours:
+        above = best.copy()
+        np.maximum.accumulate(np.maximum(above[1:], above[:-1] + gains[shape][columns]), out=best[1:])
+        beats_above.append(_as_bits(best[1:] > above[1:]))
+        beats_left.append(_as_bits(best[1:] > best[:-1]))
+    pairs, row, column = {}, len(ours) - 1, len(theirs) - 1
+    while row >= 0 and column >= 0:
+        if not beats_above[row] >> column & 1:
             row -= 1
-        elif best[row][column] == best[row][column - 1]:
+        elif not beats_left[row] >> column & 1:
             column -= 1
         else:
-            row, column = row - 1, column - 1
             pairs[row] = column
-    return best[-1][-1] + 1, pairs
+            row, column = row - 1, column - 1
+    return int(best[-1]), pairs
+
+
+def _as_bits(flags: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
 
 
 def slots_of(shape: Shape, pattern: Shape | None, slot: int = 0) -> list[int]:

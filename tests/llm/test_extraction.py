@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +15,9 @@ from fundlake.session import local_frame
 from tests.llm.corpus import in_order, prose, with_clashing_columns
 
 MARKUP = '<p> </p> <div> </div> <li> <td> <h1> <article> <nav> <svg> </svg> <a <!-- " > x'.split()
+SIBLINGS = st.recursive(
+    st.just(()), lambda children: st.lists(st.tuples(st.sampled_from("ab"), children), max_size=4).map(tuple)
+)
 
 
 def pages(spark, records):
@@ -80,6 +85,29 @@ def test_matching_keeps_order_and_prefers_the_larger_overlap():
     assert slots_of(page, pattern)[3:] == slots_of(pattern, pattern)[1:]
 
 
+@cache
+def most_paired(ours, theirs):
+    """By trying every way to pair two rows of siblings."""
+    if not ours or not theirs:
+        return 0
+    firsts = 1 + most_paired(ours[0][1], theirs[0][1]) if ours[0][0] == theirs[0][0] else 0
+    return max(most_paired(ours[1:], theirs), most_paired(ours, theirs[1:]), firsts + most_paired(ours[1:], theirs[1:]))
+
+
+@settings(deadline=None, max_examples=200)
+@given(SIBLINGS, SIBLINGS)
+def test_matching_pairs_as_many_nodes_as_can_be(ours, theirs):
+    paired, pairs = match_trees(("page", ours), ("page", theirs))
+    assert paired - 1 == most_paired(ours, theirs)
+    assert paired - 1 == sum(most_paired((ours[row],), (theirs[column],)) for row, column in pairs.items())
+    assert [pairs[row] for row in sorted(pairs)] == sorted(set(pairs.values()))
+
+
+def test_tables_of_thousands_of_rows_are_matched():
+    rows = (("tr.odd", ()), ("tr.even", ())) * 2500
+    assert match_trees(("table", rows[1:]), ("table", rows[:-1]))[0] == len(rows) - 1
+
+
 def test_templates_are_induced_per_host(spark):
     hosts = [("hot.example", unmarked_page, 400), ("a.example", unmarked_page, 6), ("b.example", marked_page, 5)]
     made = [(host, page, seed) for host, page, count in hosts for seed in range(1, count + 1)]
