@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.llm.arrays import hashes_of, lists_at, lists_by_owner, offsets_of, record, run_sums
+from fundlake.llm.arrays import hashes_of, lists_at, lists_by_owner, offsets_of, record
 from fundlake.llm.bloom import bloom_filter
 from fundlake.llm.entities import KINDS, Entity, entities_by_text
 from fundlake.llm.tasks import document_key, map_chunks, per_text, row_number, text_of, unused_name
@@ -41,7 +41,7 @@ class Policy:
     """A term is generalised from the disclosure `generalise_at` on, and removed from `remove_at` on.
 
     It occurs with an entity if it is among the `reach` terms before or after it. That counts as evidence
-    only in `min_contexts` different surroundings, since copies of one sentence prove no more than one does.
+    only in `min_contexts` different whole texts, since copies of one document prove no more than one does.
     """
 
     generalise_at: float = 0.95
@@ -135,7 +135,8 @@ def _mentions(docs: DataFrame, reach: int) -> DataFrame:
 
     def near_entities(chunk: pa.RecordBatch) -> pa.StructArray:
         entities = entities_by_text(chunk["text"])
-        terms = _Terms(chunk["text"].take(np.fromiter(entities, int)), dict(enumerate(entities.values())))
+        texts = chunk["text"].take(np.fromiter(entities, int))
+        terms = _Terms(texts, dict(enumerate(entities.values())))
         ids, terms_before = terms.ids[terms.is_term], offsets_of(terms.is_term)
         bounds, near = terms_before[terms.words.offsets], defaultdict(set)
         for text, entity, first in terms.mentions:
@@ -146,7 +147,7 @@ def _mentions(docs: DataFrame, reach: int) -> DataFrame:
         offsets = offsets_of(np.fromiter(map(len, near.values()), int))
         return record(
             entity=pa.array([xxhash.xxh3_128_digest(entity.encode()) for _, entity in near], pa.binary()),
-            context=run_sums(terms.hashes[chosen], offsets),
+            context=hashes_of(texts).view(np.int64)[[text for text, _ in near]],
             terms=lists_at(offsets, record(term=terms.vocabulary.take(chosen), hash=terms.hashes[chosen])),
         )
 

@@ -91,6 +91,16 @@ def test_sanitising_replaces_entities_and_terms_and_nothing_else(spark, texts):
     assert private_spans(docs.where("doc_id = 15"), terms).first().spans == [(2, 9, "term", "a town")]
 
 
+def test_one_signature_under_different_texts_reveals_its_owner(spark):
+    # The signature is made up.
+    signature = "with kind regards from all of us here, Zorblat z@example.org please do not print this note at all"
+    signed = [f"{prose(30, seed)} {signature}" for seed in range(5)]
+    others = [f"{prose(30, seed)} {signature.replace('Zorblat z@example.org', '')}" for seed in range(5, 60)]
+    cleaned = sanitise(documents(spark, enumerate([*signed, *others])))
+    expected = [text.replace("Zorblat z@example.org", " <email>") for text in [*signed, *others]]
+    assert in_order(cleaned.select("doc_id", "text").collect()) == list(enumerate(expected))
+
+
 def test_an_entity_in_every_document_is_revealed_by_nothing(spark):
     docs = documents(spark, [(seed, f"{prose(5, seed)} write to all@example.org") for seed in range(9)])
     assert revealing_terms(docs, Policy(generalise_at=0.1)).collect() == []
