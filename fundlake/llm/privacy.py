@@ -6,13 +6,14 @@ PMI(c; t) = log(p(c | t) / p(c)) of it. Their ratio is the term's *disclosure*:
 independent, 1 if the term never occurs without the entity. Masking an address helps little while the
 rare name that always stands beside it remains.
 
-The probabilities are shares of all documents. Three passes read the texts, and none shuffles them: for
-the terms around entities, for how common those terms are, and for where the revealing ones occur.
+The probabilities are shares of all documents, and a term occurs with an entity wherever one document holds
+both. Four passes read the texts, and none shuffles them: for the entities, for the terms of the documents
+whose entities recur, for how common those terms are, and for where the revealing ones occur.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,16 +23,20 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.llm.arrays import hashes_of, lists_at, lists_by_owner, offsets_of, record
+from fundlake.llm.arrays import hashes_of, lists_by_owner, record
 from fundlake.llm.bloom import bloom_filter
 from fundlake.llm.entities import KINDS, Entity, entities_by_text
-from fundlake.llm.tasks import document_key, map_chunks, per_text, row_number, text_of, unused_name
+from fundlake.llm.tasks import document_key, lot_of, map_chunks, per_text, row_number, text_of, unused_name
 from fundlake.llm.words import NOT_ALPHANUMERIC, Words
 from fundlake.operators.skew import salted_join
 from fundlake.scratch import Scratch, materialize
 
 TERM = "term"
 
+# These only decide how soon common terms stop being counted. No result depends on them.
+_FIRST_PART_DOCUMENTS = 4096
+_PART_GROWTH = 16
+
 _SPAN = "struct<start: bigint, end: bigint, kind: string, replacement: string>"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "replacement": pa.string()}))
 
@@ -40,13 +45,12 @@ _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.
 class Policy:
     """A term is generalised from the disclosure `generalise_at` on, and removed from `remove_at` on.
 
-    It occurs with an entity if it is among the `reach` terms before or after it. That counts as evidence
+    It occurs with an entity if a document holds both, however far apart. That counts as evidence
     only in `min_contexts` different whole texts, since copies of one document prove no more than one does.
     """
 
     generalise_at: float = 0.95
     remove_at: float = 1.0
-    reach: int = 8
     min_contexts: int = 3
 
 
@@ -59,15 +63,12 @@ class _Terms:
         self.vocabulary, self.ids = lowered.dictionary, lowered.indices.to_numpy()[self.words.ids]
         self.hashes = hashes_of(self.vocabulary).view(np.int64)
         self.is_term = np.ones(len(self.words), bool)
-        # Each entity with the number of its text and the position of its first word.
-        self.mentions: list[tuple[int, Entity, int]] = []
         for text, found in entities.items():
             origin = self.words.offsets[text]
             starts, ends = self.words.spans(np.arange(origin, self.words.offsets[text + 1]))
             for entity in found:
                 first = origin + ends.searchsorted(entity.start, "right")
                 self.is_term[first : origin + starts.searchsorted(entity.end)] = False
-                self.mentions.append((text, entity, first))
 
     def occurrences(self, wanted: np.ndarray) -> np.ndarray:
         """The positions of the terms whose entry in the vocabulary is marked."""
@@ -83,16 +84,20 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy(), taxonomy: DataFr
     """
     total = docs.count()
     with Scratch(docs.sparkSession) as scratch:
-        mentions = scratch.save(_mentions(docs, policy.reach))
-        together = mentions.selectExpr("entity", "context", "inline(terms)").groupBy("entity", "term", "hash")
-        pairs = together.agg(F.expr("count(*) AS with_both"), F.expr("count(DISTINCT context) AS contexts"))
+        entities = scratch.save(_recurring_entities(docs, policy.min_contexts).where(F.col("with_entity") < total))
+        mentions = _texts_holding(docs, entities).selectExpr("explode(entities) AS entity", "copies", "terms")
+        together = mentions.selectExpr("entity", "copies", "inline(terms)").groupBy("entity", "term", "hash")
+        pairs = together.agg(F.expr("sum(copies) AS with_both"), F.expr("count(*) AS contexts"))
         pairs = scratch.save(pairs.where(F.col("contexts") >= policy.min_contexts))
-        entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
-        pairs = scratch.save(salted_join(pairs, entities.where(F.col("with_entity") < total), ["entity"], by="term"))
-        counted = salted_join(pairs, _document_counts(docs, pairs), ["term"], by="entity")
-        disclosure = F.expr(f"1 - ln(with_term / with_both) / ln({total} / with_entity)")
-        worst = counted.groupBy("term", "hash").agg(F.max(disclosure).alias("disclosure"))
-        terms = materialize(worst.where(F.col("disclosure") >= min(policy.generalise_at, policy.remove_at)))
+        pairs = salted_join(pairs, entities.select("entity", "with_entity"), ["entity"], by="term")
+        pairs = scratch.save(pairs.withColumn("with_term", F.lit(0)))
+        disclosure = F.expr(f"1 - ln(greatest(with_term, with_both) / with_both) / ln({total} / with_entity)")
+        # Disclosure only falls as a term's count grows, so a term that is too common already needs no more counting.
+        for part in _growing_parts(docs, total):
+            counted = salted_join(pairs, _document_counts(part, pairs), ["term"], by="entity", how="left")
+            counted = counted.withColumn("with_term", F.expr("with_term + coalesce(texts, 0)")).drop("texts")
+            pairs = scratch.save(counted.where(disclosure >= min(policy.generalise_at, policy.remove_at)))
+        terms = materialize(pairs.groupBy("term", "hash").agg(F.max(disclosure).alias("disclosure")))
 
     general = F.when(F.col("term").rlike("^[0-9]+$"), "<number>").otherwise("<name>")
     if taxonomy is not None:
@@ -130,29 +135,66 @@ def sanitise(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
     return joined.withColumn("text", F.coalesce(rewritten, "text")).drop(name)
 
 
-def _mentions(docs: DataFrame, reach: int) -> DataFrame:
-    """For each entity of each document, the different terms near it. Entities are known only by a digest."""
+def _mentions(entities: dict[int, list[Entity]]) -> tuple[np.ndarray, pa.BinaryArray]:
+    """For each different entity of each text, the number of the text and the digest by which the entity is known."""
+    named = sorted({(text, f"{entity.kind}:{entity.value}") for text, found in entities.items() for entity in found})
+    digests = pa.array([xxhash.xxh3_128_digest(name.encode()) for _, name in named], pa.binary())
+    return np.array([text for text, _ in named], np.int64), digests
+
+
+def _recurring_entities(docs: DataFrame, min_contexts: int) -> DataFrame:
+    """The entities in `min_contexts` or more different texts, since no other can share that many with a term.
+
+    Entities in the very same texts are disclosed alike by every term, so one stands for them all. That
+    keeps a long list of addresses from being paired, one by one, with each of its terms.
+    """
+
+    def mentioned(chunk: pa.RecordBatch) -> pa.StructArray:
+        owners, digests = _mentions(entities_by_text(chunk["text"]))
+        holders, owners = np.unique(owners, return_inverse=True)
+        contexts = hashes_of(chunk["text"].take(holders)).view(np.int64)
+        return record(entity=digests, hash=hashes_of(digests).view(np.int64), context=contexts[owners])
 
-    def near_entities(chunk: pa.RecordBatch) -> pa.StructArray:
+    mentions = map_chunks(docs.select(text_of()), mentioned, "entity binary, hash bigint, context bigint")
+    counted = mentions.groupBy("entity", "hash").agg(
+        F.expr("count(*) AS with_entity"),
+        F.expr("count(DISTINCT context) AS contexts"),
+        F.expr("bit_xor(DISTINCT context) AS fingerprint"),
+    )
+    return counted.where(F.col("contexts") >= min_contexts).dropDuplicates(["with_entity", "contexts", "fingerprint"])
+
+
+def _texts_holding(docs: DataFrame, recurring: DataFrame) -> DataFrame:
+    """The recurring `entities`, all `terms` and the `copies` of each text that has any, and perhaps of a few more."""
+    wanted = bloom_filter(recurring.select("hash"))
+
+    def describe(chunk: pa.RecordBatch) -> pa.StructArray:
         entities = entities_by_text(chunk["text"])
-        texts = chunk["text"].take(np.fromiter(entities, int))
-        terms = _Terms(texts, dict(enumerate(entities.values())))
-        ids, terms_before = terms.ids[terms.is_term], offsets_of(terms.is_term)
-        bounds, near = terms_before[terms.words.offsets], defaultdict(set)
-        for text, entity, first in terms.mentions:
-            middle = terms_before[first]
-            around = slice(max(middle - reach, bounds[text]), min(middle + reach, bounds[text + 1]))
-            near[text, f"{entity.kind}:{entity.value}"].update(ids[around].tolist())
-        chosen = np.array([term for found in near.values() for term in found], np.int64)
-        offsets = offsets_of(np.fromiter(map(len, near.values()), int))
+        owners, digests = _mentions(entities)
+        admitted = np.flatnonzero(wanted.admits(hashes_of(digests)))
+        holders, owners = np.unique(owners[admitted], return_inverse=True)
+        texts = chunk["text"].take(holders)
+        terms = _Terms(texts, {number: entities[text] for number, text in enumerate(holders.tolist())})
+        size = len(terms.vocabulary)
+        in_texts, ids = np.divmod(np.unique((terms.words.owners * size + terms.ids)[terms.is_term]), size)
         return record(
-            entity=pa.array([xxhash.xxh3_128_digest(entity.encode()) for _, entity in near], pa.binary()),
-            context=hashes_of(texts).view(np.int64)[[text for text, _ in near]],
-            terms=lists_at(offsets, record(term=terms.vocabulary.take(chosen), hash=terms.hashes[chosen])),
+            context=hashes_of(texts).view(np.int64),
+            entities=lists_by_owner(owners, len(texts), digests.take(admitted)),
+            terms=lists_by_owner(in_texts, len(texts), record(term=terms.vocabulary.take(ids), hash=terms.hashes[ids])),
         )
 
-    returns = "entity binary, context bigint, terms array<struct<term: string, hash: bigint>>"
-    return map_chunks(docs.select(text_of()), near_entities, returns)
+    returns = "context bigint, entities array<binary>, terms array<struct<term: string, hash: bigint>>"
+    alike = map_chunks(docs.select(text_of()), describe, returns).groupBy("context")
+    return alike.agg(*(F.first(name).alias(name) for name in ("entities", "terms")), F.count("*").alias("copies"))
+
+
+def _growing_parts(docs: DataFrame, total: int) -> Iterator[DataFrame]:
+    """All `total` documents, each in exactly one of a few ever larger parts."""
+    place, start, end = lot_of("text") * total, 0, _FIRST_PART_DOCUMENTS
+    while end < total:
+        yield docs.where((place >= start) & (place < end))
+        start, end = end, end * _PART_GROWTH
+    yield docs.where(place >= start)
 
 
 def _document_counts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -167,7 +209,7 @@ def _document_counts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
         return record(term=terms.vocabulary.take(np.flatnonzero(counts)), texts=counts[counts > 0])
 
     partial = map_chunks(docs.select(text_of()), count, "term string, texts bigint")
-    return partial.groupBy("term").agg(F.sum("texts").alias("with_term"))
+    return partial.groupBy("term").agg(F.sum("texts").alias("texts"))
 
 
 def _scan(docs: DataFrame, revealing: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -101,6 +101,38 @@ def test_one_signature_under_different_texts_reveals_its_owner(spark):
     assert in_order(cleaned.select("doc_id", "text").collect()) == list(enumerate(expected))
 
 
+def test_a_name_counts_however_far_it_stands_from_the_address(spark):
+    """Zorblat is always far from the address, Quuxton in half of its texts, and one text comes twice."""
+    # The bylines and contact lines are made up.
+    far = [f"By Zorblat of Quuxton {prose(40, seed)} write to z@example.org" for seed in range(3)]
+    near = [f"By Zorblat of {prose(40, seed)} write to Quuxton z@example.org" for seed in range(3, 6)]
+    others = [f"By {prose(40, seed)} of write to" for seed in range(6, 100)]
+    found = revealing_terms(documents(spark, enumerate([*far, far[0], *near, *others]))).collect()
+    assert {row.term: row.disclosure for row in found} == {"zorblat": 1.0, "quuxton": 1.0}
+
+
+@pytest.mark.parametrize("first_part", [3, 100])
+def test_disclosure_is_that_of_plain_counts_over_whole_documents(spark, monkeypatch, first_part):
+    monkeypatch.setattr("fundlake.llm.privacy._FIRST_PART_DOCUMENTS", first_part)
+    # Made-up addresses, each in every so many texts. Two always come together, and one is too rare to count.
+    steps = {"a@example.org": 4, "b@example.org": 4, "c@example.org": 7, "d@example.org": 20, "e@example.org": 30}
+    held = [(prose(60, seed), tuple(name for name in steps if seed % steps[name] == 0)) for seed in range(60)]
+    held += held[:9]
+    expected = {}
+    for address in steps:
+        holders = [text for text, addresses in held if address in addresses]
+        for term in set(" ".join(holders).split()):
+            both = [text for text in holders if term in text.split()]
+            if len(set(both)) >= 3:
+                with_term = sum(term in text.split() for text, _ in held)
+                share = 1 - math.log(with_term / len(both)) / math.log(len(held) / len(holders))
+                expected[term] = max(share, expected.get(term, share))
+
+    docs = documents(spark, enumerate(" ".join([text, *addresses, *addresses]) for text, addresses in held))
+    found = {row.term: row.disclosure for row in revealing_terms(docs, Policy(generalise_at=0.1)).collect()}
+    assert found and found == pytest.approx({term: share for term, share in expected.items() if share >= 0.1})
+
+
 def test_an_entity_in_every_document_is_revealed_by_nothing(spark):
     docs = documents(spark, [(seed, f"{prose(5, seed)} write to all@example.org") for seed in range(9)])
     assert revealing_terms(docs, Policy(generalise_at=0.1)).collect() == []
