@@ -60,7 +60,8 @@ def closest_peers(bars: DataFrame, places: int = 5, block_size: int = BLOCK_SIZE
             both = found.union(met).dropDuplicates(["symbol", "match"])
             found = materialize(best_overall(both, places).drop("place"))
         log.info("After pass %d, about %.1f%% of the peers are missing.", seed + 1, 100 * estimates[-1])
-        if max(estimates[-2:]) <= MAX_MISSING_SHARE:
+        # The order by neighbours follows the known peers and meets few others, so random planes must confirm it.
+        if len(estimates) >= 2 and max(estimates[-2:]) <= MAX_MISSING_SHARE:
             return best_overall(found, places).withColumnRenamed("match", "peer")
 
 

@@ -137,6 +137,22 @@ def test_the_search_among_many_funds_finds_nine_in_ten_peers(spark, funds, noise
     assert (found.correlation >= found.symbol.map(weakest) - 0.001).mean() >= 0.9
 
 
+def test_the_search_finds_peers_in_large_families_that_its_first_order_splits(spark):
+    """Each part of a split family has enough peers of its own to look complete."""
+    funds, days, chance = 1000, len(DAYS), np.random.default_rng(0)
+    families = chance.normal(size=(funds // 25, days))[chance.integers(funds // 25, size=funds)]
+    values = families + 0.2 * chance.normal(size=families.shape)
+    symbols, dates = np.arange(funds).astype(str), np.datetime64(DAYS[0]) + np.arange(days)
+    bars = pa.table({"symbol": symbols.repeat(days), "date": np.tile(dates, funds), "pct_chg": values.ravel()})
+
+    found = peers.closest_peers(spark.createDataFrame(bars), block_size=100).toPandas()
+    scaled = (values - values.mean(axis=1, keepdims=True)) / values.std(axis=1, keepdims=True)
+    # A fund's best match is itself, so its fifth peer comes sixth.
+    weakest = np.concatenate([np.sort(part @ scaled.T)[:, -6] / days for part in np.split(scaled, 20)])
+    assert len(found) == funds * 5
+    assert (found.correlation >= weakest[found.symbol.astype(int)] - 0.001).mean() >= 0.9
+
+
 def test_returns_are_taken_across_the_gaps_of_either_side():
     chance = np.random.default_rng(0)
     levels = pd.DataFrame(1 + chance.random((150, 9))).mask(chance.random((150, 9)) < np.arange(9) / 16)
