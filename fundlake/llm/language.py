@@ -8,17 +8,20 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.llm.arrays import lists_by_owner, record, run_sums
+from fundlake.llm.arrays import lists_by_owner, offsets_of, record, run_sums
 from fundlake.llm.crf import LanguageModel, train
 from fundlake.llm.tasks import CHUNK_BYTES, lot_of, per_text, text_of, unused_name
 from fundlake.llm.words import NOT_ALPHANUMERIC, Words
+from fundlake.session import local_frame
 
 UNDETERMINED = "und"
 
 MAX_TRAINING_DOCUMENTS = 8000
+MAX_TRAINING_CHARACTERS = 4_000_000
 MAX_LANGUAGES = 256
 EXCERPT_CHARACTERS = 400
 
@@ -40,13 +43,20 @@ class _LetterWords:
 
 
 def fit_languages(
-    docs: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS, excerpt_characters: int = EXCERPT_CHARACTERS
+    docs: DataFrame,
+    max_documents: int = MAX_TRAINING_DOCUMENTS,
+    excerpt_characters: int = EXCERPT_CHARACTERS,
+    max_characters: int = MAX_TRAINING_CHARACTERS,
 ) -> LanguageModel:
     """Learn from `text` and `lang`. Rows without a language or without a letter teach nothing.
 
-    The sample has at most `max_documents` different texts, about as many of each language, and from each
-    an excerpt of `excerpt_characters`. Texts and excerpts are chosen by a hash of the text, so the model
-    depends neither on ids nor on partitioning. More than `MAX_LANGUAGES` labels are refused.
+    The sample has at most `max_documents` different texts, about as many of each language. They are read
+    whole if they fit into `max_characters`. Otherwise each language gets an equal share of those, and each
+    text an equal share of its language's; what one does not need goes to the others. A text longer than
+    its share fills it with evenly spread excerpts of about `excerpt_characters`.
+
+    Texts and excerpts are chosen by a hash of the text, so the model depends neither on ids nor on
+    partitioning. More than `MAX_LANGUAGES` labels are refused.
     """
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select(text_of("lang"), text_of())
     sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
@@ -55,11 +65,8 @@ def fit_languages(
     languages, counts = ([row[field] for row in sizes] for field in range(2))
     size = F.map_from_arrays(F.lit(languages).cast("array<string>"), F.lit(counts).cast("array<bigint>"))[F.col("lang")]
     # A text's lot estimates its place among those of its language in a random order.
-    drawn = labelled.withColumn("lot", lot_of("text") * size)
-    start = F.expr(f"1 + pmod(hash(text), greatest(length(text) - {excerpt_characters}, 0) + 1)")
-    excerpt = F.substring("text", start, excerpt_characters)
-    excerpts = drawn.where(F.col("lot") < max_documents).withColumn("text", excerpt)
-    sample = excerpts.distinct().orderBy("lot", "lang", "text").limit(max_documents).toArrow()
+    drawn = labelled.withColumn("lot", lot_of("text") * size).where(F.col("lot") < max_documents)
+    sample = _sample(drawn, max_documents, max_characters, excerpt_characters)
 
     words = _LetterWords(sample["text"].combine_chunks())
     taught = np.diff(words.offsets) > 0
@@ -97,6 +104,43 @@ def keep_identified(
     return kept.withColumn("lang", F.coalesce(given, found["lang_pred"])).drop(name)
 
 
+def _sample(drawn: DataFrame, max_documents: int, max_characters: int, excerpt_characters: int) -> pa.Table:
+    """The different texts with the least lots. Shares are set from lengths alone, before any text is moved."""
+    lengths = drawn.select("lot", "lang", F.length("text").cast("bigint").alias("length")).distinct()
+    chosen = lengths.orderBy(*lengths.columns).limit(max_documents).toArrow()
+    languages, labels = np.unique(chosen["lang"].to_numpy(), return_inverse=True)
+    shares = chosen["length"].to_numpy().copy()
+    totals = np.array([shares[labels == label].sum() for label in range(len(languages))], np.int64)
+    for label, budget in enumerate(_fair_shares(totals, max_characters)):
+        shares[labels == label] = _fair_shares(shares[labels == label], budget)
+
+    def fill(rows: pa.StructArray) -> pa.StringArray:
+        texts = [_excerpts(row["text"], row["share"], excerpt_characters) for row in rows.to_pylist()]
+        return pa.array(texts, pa.string())
+
+    granted = zip(chosen["lot"].to_pylist(), chosen["lang"].to_pylist(), shares.tolist())
+    granted = local_frame(drawn.sparkSession, granted, "lot double, lang string, share bigint")
+    filled = per_text(fill, "string", F.struct("text", "share")).alias("text")
+    sample = drawn.join(F.broadcast(granted), ["lot", "lang"]).select("lot", "lang", filled).distinct()
+    return sample.toArrow().sort_by([(name, "ascending") for name in sample.columns])
+
+
+def _fair_shares(sizes: np.ndarray, budget: int) -> np.ndarray:
+    """The sizes, lowered to the highest common level at which their sum stays within `budget`."""
+    levels = (budget - offsets_of(np.sort(sizes))[:-1]) // np.arange(len(sizes), 0, -1)
+    return np.minimum(sizes, levels.max(initial=0))
+
+
+def _excerpts(text: str, share: int, excerpt_characters: int) -> str:
+    """The whole text if it has at most `share` characters, or else that many from all over it."""
+    if len(text) <= share:
+        return text
+    count = max(share // excerpt_characters, 1)
+    size, stride = share // count, len(text) // count
+    first = xxhash.xxh3_64_intdigest(text.encode()) % (stride - size + 1)
+    return " ".join(text[start : start + size] for start in range(first, first + count * stride, stride))
+
+
 def _identified(model: LanguageModel) -> Column:
     names = pa.array([*model.languages, UNDETERMINED], pa.string())
 

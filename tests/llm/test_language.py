@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
@@ -98,6 +99,25 @@ def test_the_filter_wants_a_majority_and_fills_in_missing_languages(spark, model
     assert [row.lang for row in keep_identified(docs, model, languages=["east"]).collect()] == ["east"]
 
 
+def frequent_words(text):
+    return {word for word, count in Counter(text.split()).items() if count > 2}
+
+
+def test_a_few_long_texts_are_learned_whole(spark):
+    texts = {language: prose(3000, 1, language) for language in sorted(SYLLABLES)}
+    learned = fit_languages(labelled(spark, [*texts.items()] * 2))
+    assert [set(lexicon.to_pylist()) for lexicon in learned.lexicons] == [*map(frequent_words, texts.values())]
+
+
+def test_characters_that_one_language_leaves_go_to_excerpts_from_all_over_another(spark):
+    short, long = prose(500, 1, "east"), "".join(f"w{number:03} " * 40 for number in range(1000))
+    docs = labelled(spark, [("east", short), ("north", long)])
+    east, north = fit_languages(docs, max_characters=len(short) + 8000).lexicons
+    assert set(east.to_pylist()) == frequent_words(short)
+    # Twenty excerpts, each of which meets two or three runs of a word.
+    assert 40 <= len(north) <= 60 and {word[1] for word in north.to_pylist()} == set("0123456789")
+
+
 def test_learning_from_one_language_or_none(spark):
     def answers(records, texts):
         found = identify_languages(documents(spark, enumerate(texts)), fit_languages(labelled(spark, records)))
