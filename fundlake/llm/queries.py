@@ -9,6 +9,7 @@ from fundlake.llm.byte_pairs import BytePairCodec, read_ranks, round_trip
 from fundlake.llm.decontamination import find_overlap
 from fundlake.llm.entities import KINDS
 from fundlake.llm.extraction import extract_main_text
+from fundlake.llm.filter_audit import audit_filters
 from fundlake.llm.jaccard_join import similarity_classes
 from fundlake.llm.language import fit_languages, identify_languages
 from fundlake.llm.lattice import read_pieces
@@ -16,6 +17,7 @@ from fundlake.llm.licenses import scan_licenses
 from fundlake.llm.likelihood import score_documents
 from fundlake.llm.privacy import private_spans
 from fundlake.llm.quality import judge_quality
+from fundlake.llm.sharding import Sharding, assign_shards
 from fundlake.llm.tasks import tokenizer_file
 from fundlake.llm.url_filter import RULE_SCHEMA, judge_urls
 from fundlake.session import local_frame
@@ -119,6 +121,22 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     return similarity_classes(read_table(spark, folder, "documents")).select("doc_id", "class_id", "n_links")
 
 
+def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in eight shards of near equal bytes, cut by language, source and order of length.
+
+    The shards follow the `law` of equal bytes. All cuts move with their number, so there is no `grown_shard`.
+    """
+    sharding = Sharding(("lang", "source", F.log1p("n_chars")), shards=8)
+    return assign_shards(read_table(spark, folder, "documents"), sharding).selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, what each of five filters removes at each step of all their 120 orders."""
+    return audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """A stable split by id. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
