@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlake.analytics import adjustments, momentum, premiums, prices, tracking
+from fundlake.analytics import adjustments, momentum, point_in_time, premiums, prices, tracking
 from fundlake.operators import premium
 from fundlake.operators.factors import factors_by_symbol
 from fundlake.plans.tabular import index_closes
@@ -48,6 +48,14 @@ def research_panel(spark: SparkSession, data_dir: str, destination: str | None =
     return table.read()
 
 
+def point_in_time_panel(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Each fund's latest close and NAV as known on each trading day, kept by month in `destination` if given."""
+    landing = Landing(spark, data_dir)
+    table = FactTable(spark, point_in_time.PANEL, destination or f"{Scratch(spark).path}/{point_in_time.PANEL.name}")
+    table.fill(point_in_time.as_known(landing.quotes, landing.nav_pages, landing.calendar))
+    return table.read()
+
+
 def tracking_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each fund's cumulative NAV follows its index, year by year."""
     landing = Landing(spark, data_dir)

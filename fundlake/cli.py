@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake import catalog
-from fundlake.analytics.queries import research_panel
+from fundlake.analytics.queries import point_in_time_panel, research_panel
 from fundlake.functions.prices import WIDE_BAND_PREFIXES
 from fundlake.operators.bars import HISTORY_START
 from fundlake.plans.corrections import correct_bars, reconcile_premiums, upsert_and_export
+from fundlake.plans.gaps import run_gap_fill
 from fundlake.plans.history import Span, run_backfill
 from fundlake.plans.outcome import JobReport
 from fundlake.plans.progress import Batching
-from fundlake.plans.restore import run_restore
+from fundlake.plans.restore import faults, run_restore
 from fundlake.plans.schedule import run_schedule
 from fundlake.plans.scope import Scope
 from fundlake.plans.snapshot import SNAPSHOT_TABLES, import_snapshot
@@ -32,15 +33,15 @@ from fundlake.plans.tabular import run_file_load, run_tabular_loads
 from fundlake.plans.turnover import run_amount_backfill
 from fundlake.plans.update import run_daily_update
 from fundlake.reports.inventory import profile, totals_by_run
+from fundlake.schemas import TABLES
 from fundlake.session import build_session
 from fundlake.sources.landing import Landing
 from fundlake.sources.listings import FUND_CODE_PREFIXES
 from fundlake.streaming.monitors import FailureBursts, FeedHealth, QualityGate
-from fundlake.streaming.tables import AmountRepairStream, FundBarStream, IndexBarStream, NavStream, PremiumStream
-from fundlake.warehouse import Export, Warehouse, WarehouseBusy
+from fundlake.streaming.tables import TABLE_STREAMS
+from fundlake.warehouse import Export, ExportFolder, Layout, Warehouse, WarehouseBusy
 
-_TABLE_STREAMS = (FundBarStream, IndexBarStream, NavStream, PremiumStream, AmountRepairStream)
-STREAMS = {stream.name: stream for stream in (*_TABLE_STREAMS, QualityGate, FeedHealth, FailureBursts)}
+STREAMS = {stream.name: stream for stream in (*TABLE_STREAMS, QualityGate, FeedHealth, FailureBursts)}
 
 _SHOWN_ROWS = 50
 
@@ -59,10 +60,18 @@ def init(spark: SparkSession, options: Namespace) -> bool:
     """Create the tables that are missing, optionally from a snapshot of another warehouse."""
     warehouse = _warehouse(spark, options)
     with warehouse.exclusive():
+        if options.cuts or options.buckets:
+            layout = Layout(tuple(options.cuts), options.buckets)
+            warehouse.plan_layout(lambda: layout)
+            if warehouse.bars.folder.layout != layout:
+                print("The tables have another layout already. Export them, and restore into a new warehouse.")
+                return False
         if options.snapshot:
             snapshot = Landing(spark, options.snapshot)
             import_snapshot(warehouse, snapshot, *filter(snapshot.has, SNAPSHOT_TABLES))
         print("Created empty:", ", ".join(warehouse.ensure_tables()) or "nothing")
+        if options.database:
+            print("Named:", ", ".join(warehouse.name_tables(options.database, dict(options.table_name)).values()))
     return True
 
 
@@ -86,7 +95,8 @@ def schedule(spark: SparkSession, options: Namespace) -> bool:
 def backfill(spark: SparkSession, options: Namespace) -> bool:
     """Load the history of all six tables, resuming from the ledger."""
     warehouse, landing = _warehouse(spark, options), Landing(spark, options.landing)
-    span, scope = Span(options.start, options.end), replace(_scope(options), validate_history=options.validate)
+    span = Span(options.start, options.end, options.edition)
+    scope = replace(_scope(options), validate_history=options.validate)
     return _print_reports(run_backfill(warehouse, landing, span, scope, Batching(options.batch_size)))
 
 
@@ -96,6 +106,13 @@ def repair_amounts(spark: SparkSession, options: Namespace) -> bool:
     return True
 
 
+def fill_gaps(spark: SparkSession, options: Namespace) -> bool:
+    """Fill the sessions that stored funds miss, from whichever price vendor has them."""
+    scope = Scope(wide_band_prefixes=options.wide_prefixes)
+    print(run_gap_fill(_warehouse(spark, options), Landing(spark, options.landing), scope))
+    return True
+
+
 def refresh_premiums(spark: SparkSession, options: Namespace) -> bool:
     """Bring stored premiums into line with bars and NAVs that were corrected since."""
     _show(reconcile_premiums(_warehouse(spark, options), options.since).groupBy("change").count())
@@ -147,14 +164,22 @@ def export(spark: SparkSession, options: Namespace) -> bool:
     return not any(result.error for result in results)
 
 
+def verify(spark: SparkSession, options: Namespace) -> bool:
+    """Check every file of an export against the rows and the digest that its manifest lists."""
+    found = {table.name: faults(ExportFolder(spark, options.folder), table.name) for table in TABLES}
+    print(*(f"{name}: {'; '.join(listed) or 'ok'}" for name, listed in found.items()), sep="\n")
+    return not any(found.values())
+
+
 def restore(spark: SparkSession, options: Namespace) -> bool:
     """Fill the tables from an export, each only if its files match the manifest."""
     return _print_reports(run_restore(_warehouse(spark, options), options.folder))
 
 
 def panel(spark: SparkSession, options: Namespace) -> bool:
-    """Write or update the research panel, a wide table stored by month."""
-    print(f"The panel has {research_panel(spark, options.data, options.folder).count()} rows.")
+    """Write or update the research panel, or the panel of what was known on each day, stored by month."""
+    write = point_in_time_panel if options.as_known else research_panel
+    print(f"The panel has {write(spark, options.data, options.folder).count()} rows.")
     return True
 
 
@@ -208,7 +233,12 @@ def _parser() -> ArgumentParser:
     result.add_argument("--output", help="a new folder to write the whole result to as Parquet")
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
-    add(init, store).add_argument("--snapshot", help="a folder with stored_bars.parquet and the like")
+    command = add(init, store)
+    command.add_argument("--snapshot", help="a folder with stored_bars.parquet and the like")
+    command.add_argument("--cuts", nargs="+", default=(), metavar="CODE", help="the codes that begin a code range")
+    command.add_argument("--buckets", type=int, default=0, help="the buckets of each month and code range")
+    command.add_argument("--database", help="name the tables in this database of Spark's catalog")
+    command.add_argument("--table-name", nargs=2, action="append", default=[], metavar=("TABLE", "NAME"))
     command = add(update, store, feeds, scope, bands)
     command.add_argument("--date", default=date.today(), help="the run date; by default today", **day)
     command.add_argument("--export", help="a folder to export to afterwards")
@@ -220,9 +250,11 @@ def _parser() -> ArgumentParser:
     command = add(backfill, store, feeds, scope, bands)
     command.add_argument("--start", default=HISTORY_START, **day)
     command.add_argument("--end", **day)
+    command.add_argument("--edition", default="", help="a new name, under which finished funds are loaded again")
     command.add_argument("--batch-size", type=int, default=Batching.size, help="funds to a batch")
     command.add_argument("--validate", action="store_true", help="drop bars that close outside their price limits")
     add(repair_amounts, store, feeds).add_argument("--resume", action="store_true", help="skip funds already staged")
+    add(fill_gaps, store, feeds, bands)
     add(refresh_premiums, store).add_argument("--since", default=date.min, **day)
     add(correct, store).add_argument("rows")
     command = add(upsert, store)
@@ -235,8 +267,11 @@ def _parser() -> ArgumentParser:
     command.add_argument("--split", action="store_true", help="no cell holds a line break, so files may be split")
     add(compact, store).add_argument("months", nargs="+", metavar="YYYY-MM")
     add(export, store).add_argument("folder")
+    add(verify).add_argument("folder")
     add(restore, store).add_argument("folder")
-    add(panel, data).add_argument("folder")
+    command = add(panel, data)
+    command.add_argument("folder")
+    command.add_argument("--as-known", action="store_true", help="closes and NAVs without later corrections")
     command = add(stream, store, feeds)
     command.add_argument("name", choices=STREAMS)
     command.add_argument("--every", help="keep running at an interval such as '5 minutes'")
@@ -258,7 +293,8 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
 
 
 def _scope(options: Namespace) -> Scope:
-    return Scope(options.fund_prefixes, options.indices, start_from_listings=True)
+    wide = options.wide_prefixes
+    return Scope(options.fund_prefixes, options.indices, start_from_listings=True, wide_band_prefixes=wide)
 
 
 def _print_reports(reports: Sequence[JobReport]) -> bool:

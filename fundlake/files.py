@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,18 +15,28 @@ class StoragePath:
     """The few folder and small-file operations that Spark's readers and writers do not offer."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._java("org.apache.hadoop.fs.Path")(path)
         self._storage = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         return self._storage.exists(self._path)
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme."""
+        return self._storage.makeQualified(self._path).toString()
+
     def is_file(self) -> bool:
         return self.exists() and self._storage.getFileStatus(self._path).isFile()
 
     def children(self, pattern: str = "*") -> list[str]:
-        """The names inside this folder that match a glob pattern, in order; none if the folder is absent."""
-        return sorted(status.getPath().getName() for status in self._statuses(pattern))
+        """The relative paths that match a glob pattern of any depth, in order; none if the folder is absent."""
+        if not (statuses := self._statuses(pattern)):
+            return []
+        # The names cross over from the JVM as one text, not in three calls each.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listed, depth = self._java("scala.Predef").genericWrapArray(paths).mkString("\0"), pattern.count("/") + 1
+        return sorted("/".join(path.split("/")[-depth:]) for path in listed.split("\0"))
 
     def count_children(self, pattern: str = "*") -> int:
         return len(self._statuses(pattern))
@@ -49,12 +60,16 @@ class StoragePath:
             stream.close()
 
     def move_to(self, target: StoragePath) -> None:
+        self._storage.mkdirs(target._path.getParent())
         if not self._storage.rename(self._path, target._path):
             raise OSError(f"Could not move {self._path} to {target._path}.")
 
     def _statuses(self, pattern: str) -> Sequence:
         return self._storage.globStatus(self._path.suffix(f"/{pattern}")) or ()
 
+    def _java(self, class_name: str) -> Any:
+        return getattr(self._jvm, class_name)
+
 
 class PrivatePath(StoragePath):
     """A path with a random name that this run invents. No other kind of path can be removed."""

@@ -40,9 +40,13 @@ def about(answers: DataFrame, codes: DataFrame) -> DataFrame:
     return answers.join(F.broadcast(codes.select("code").where(is_raw_code("code")).distinct()), "code", "left_semi")
 
 
+def ledger_items(ledger: DataFrame, job: str) -> DataFrame:
+    """A job's ledger items as `code`. They are trimmed, because ledgers get edited by hand."""
+    return ledger.where(F.col("job") == job).select(trimmed("item").alias("code"))
+
+
 def finished_items(ledger: DataFrame, job: str) -> DataFrame:
-    """A job's distinct ledger items as `code`. They are trimmed, because ledgers get edited by hand."""
-    return ledger.where(F.col("job") == job).select(trimmed("item").alias("code")).distinct()
+    return ledger_items(ledger, job).distinct()
 
 
 def with_membership(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from fundlake.operators.bars import relinked_successors
 from fundlake.operators.calendar import dates_of
-from fundlake.operators.premium import premiums
 from fundlake.operators.worklists import distinct_symbols
+from fundlake.plans.loading import stored_premiums
 from fundlake.scratch import Scratch, materialize
 from fundlake.warehouse.export import Export
 from fundlake.warehouse.store import Warehouse
@@ -46,8 +46,7 @@ def reconcile_premiums(warehouse: Warehouse, since: date = date.min) -> DataFram
     """
     values = F.struct("close", "nav", "premium_rate")
     change = "if(old IS NULL, 'added', if(premium_rate IS NULL, 'withdrawn', 'changed')) AS change"
-    with warehouse.exclusive():
-        due = premiums(warehouse.bars.read_range(since), warehouse.navs.read_range(since))
+    with warehouse.exclusive(), stored_premiums(warehouse, since) as due:
         stored = warehouse.premiums.read_range(since).select(*_KEY, values.alias("old"))
         differing = due.join(stored, _KEY, "full").where(~values.eqNullSafe(F.col("old")))
         changes = materialize(differing.selectExpr(*due.columns, "old.premium_rate AS old_rate", change))

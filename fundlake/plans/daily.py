@@ -20,12 +20,12 @@ from fundlake.operators.amounts import with_feed_amount
 from fundlake.operators.bars import QUOTED, screen_quoted_day, with_calendar_preclose
 from fundlake.operators.calendar import TradeDays, dates_of
 from fundlake.operators.factors import daily_factors
-from fundlake.operators.quality import screen
+from fundlake.operators.quality import accepted, screen
 from fundlake.operators.standardize import as_batch, survivors, without_superseded
 from fundlake.operators.versions import earliest, latest
 from fundlake.operators.worklists import about, distinct_codes, fetchable_codes
-from fundlake.plans.loading import load_batch, load_rows, store_batch, store_premiums
-from fundlake.plans.outcome import FundTally, JobReport, Quality, reported
+from fundlake.plans.loading import load_batch, load_rows, quarantine_rejects, store_batch, store_premiums
+from fundlake.plans.outcome import FundTally, JobReport, reported, save_screened
 from fundlake.plans.scope import DEFAULT_SCOPE, Scope
 from fundlake.schemas import ETF_DAILY, ETF_NAV, INDEX_DAILY
 from fundlake.scratch import materialize
@@ -35,7 +35,7 @@ from fundlake.sources.nav_pages import extract_nav_rows
 from fundlake.sources.quotes import decode_first_bars, unadjusted
 from fundlake.sources.requests import daily_requests, for_funds, for_indices
 from fundlake.warehouse.store import Warehouse
-from fundlake.warehouse.tables import FactTable
+from fundlake.warehouse.tables import ANY_SYMBOL, FactTable
 
 _KEY = ["symbol", "date"]
 
@@ -74,20 +74,26 @@ def load_fund_bars(
     With `scope.reload_bars`, stored bars are replaced by the last delivery, if that passes the rules.
     A day on which every new bar is rejected is reported as failed; the other days are still written.
     """
-    job = "daily_etf_bars"
-    days, funds, _ = in_parallel(
+    job, table, days = "daily_etf_bars", warehouse.bars, TradeDays.among(dates, landing.calendar)
+
+    def prepare(funds: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        stored = materialize(table.read_days(days.and_previous()).select(*_KEY, "close"))
+        return funds, stored, as_batch(screen_new_bars(landing.quotes, stored, days, funds, scope), ETF_DAILY)
+
+    (funds, stored, bars), _ = in_parallel(
         warehouse.spark,
-        lambda: TradeDays.among(dates, landing.calendar),
-        lambda: stored_funds(warehouse) if funds is None else funds,
-        lambda: warehouse.feed_amounts.catch_up(landing),
+        lambda: prepare(stored_funds(warehouse) if funds is None else funds),
+        lambda: warehouse.feed_amounts.catch_up(landing, min(days, default=date.max)),
     )
-    bars = screen_new_bars(landing.quotes, warehouse.bars.read_days(days.and_previous()), days, funds, scope)
     # The turnover comes last: the rules test the quote vendor's bar, not the second vendor's figure.
-    batch = materialize(with_feed_amount(as_batch(bars, ETF_DAILY), warehouse.feed_amounts.on(days)))
-    quality = Quality.of(batch)
+    batch, quality = save_screened(with_feed_amount(bars, warehouse.feed_amounts.on(days)))
     failed_days = _failed_days(warehouse, job, batch, quality.lost_days)
-    report = store_batch(warehouse, warehouse.bars, job, batch, quality)
-    return reported(replace(report, funds=_coverage(warehouse.bars, days, funds, report.rows), failed_days=failed_days))
+    report, tally = in_parallel(
+        warehouse.spark,
+        lambda: store_batch(warehouse, table, job, batch, quality, ANY_SYMBOL if scope.reload_bars else None),
+        lambda: _coverage(stored, days, funds, accepted(batch)),
+    )
+    return reported(replace(report, funds=tally, failed_days=failed_days))
 
 
 def load_index_bars(
@@ -98,15 +104,15 @@ def load_index_bars(
     Bars of stored keys are judged too, so a second run reports the same outcome for each day.
     """
     table, days = warehouse.index_bars, TradeDays.among(dates, landing.calendar)
-    batch = materialize(as_batch(screen_index_bars(landing.quotes, days, tracked), INDEX_DAILY))
-    new_bars = survivors(batch, INDEX_DAILY).join(table.read_days(days), _KEY, "left_anti")
-    quality, report, _ = in_parallel(
+    batch, quality = save_screened(as_batch(screen_index_bars(landing.quotes, days, tracked), INDEX_DAILY))
+    stored, expected = table.read_days(days), _expected_indices(table, landing, days, tracked)
+    new_bars = survivors(batch, INDEX_DAILY).join(stored, _KEY, "left_anti")
+    report, tally, _ = in_parallel(
         warehouse.spark,
-        lambda: Quality.of(batch),
-        lambda: load_rows(warehouse, table, new_bars),
-        lambda: warehouse.quarantine.record("daily_index_bars", batch),
+        lambda: load_rows(warehouse, table, new_bars, overlap=None),
+        lambda: _coverage(stored, days, expected, new_bars),
+        lambda: quarantine_rejects(warehouse, "daily_index_bars", batch, quality),
     )
-    tally = _coverage(table, days, _expected_indices(table, landing, days, tracked), report.rows)
     return reported(replace(report, quality=quality, funds=tally, failed_days=quality.lost_days))
 
 
@@ -117,8 +123,9 @@ def load_factors(
     days = TradeDays.among(dates, landing.calendar)
     funds = stored_funds(warehouse) if funds is None else funds
     factors = daily_factors(decode_first_bars(for_funds(about(daily_requests(landing.quotes, days), funds))))
-    report = load_rows(warehouse, warehouse.factors, factors.join(warehouse.factors.read_days(days), _KEY, "left_anti"))
-    return reported(replace(report, funds=_coverage(warehouse.factors, days, funds, report.rows)))
+    stored = warehouse.factors.read_days(days)
+    report = load_rows(warehouse, warehouse.factors, factors.join(stored, _KEY, "left_anti"), overlap=None)
+    return reported(replace(report, funds=_coverage(stored, days, funds, report.rows)))
 
 
 def load_navs(
@@ -139,7 +146,7 @@ def load_navs(
     batch = without_superseded(as_batch(navs, ETF_NAV, "start_date"))
     due = batch.where(on_days("start_date", days) | on_days("date", days))
     report = load_batch(warehouse, warehouse.navs, "daily_nav", due)
-    return reported(replace(report, funds=_coverage(warehouse.navs, days, funds, report.rows)))
+    return reported(replace(report, funds=_coverage(warehouse.navs.read_days(days), days, funds, report.rows)))
 
 
 def load_premiums(warehouse: Warehouse, dates: Iterable[date]) -> JobReport:
@@ -165,19 +172,16 @@ def _expected_indices(table: FactTable, landing: Landing, days: TradeDays, track
     return distinct_codes(asked.union(table.read_days(days.and_previous()).select("symbol")))
 
 
-def _coverage(table: FactTable, days: TradeDays, funds: DataFrame, written: DataFrame) -> FundTally:
-    """An instrument counts as failed if it still lacks a row on any of the days."""
+def _coverage(stored: DataFrame, days: TradeDays, funds: DataFrame, written: DataFrame) -> FundTally:
+    """An instrument counts as failed if on any of the days it has neither a `stored` nor a `written` row."""
     if not days:
         return FundTally()
-    code = code_of_symbol("symbol").alias("code")
-    sightings = (
-        funds.select("code", F.lit("wanted").alias("seen"))
-        .union(table.read_days(days).select(code, F.lit("stored")))
-        .union(written.select(code, F.lit("written")))
-    )
-    per_fund = sightings.groupBy("code").agg(
-        F.expr("bool_or(seen = 'wanted') AS wanted"),
-        F.expr("bool_or(seen = 'written') AS new"),
-        F.expr(f"count_if(seen = 'stored') >= {len(days)} AS loaded"),
+    rows = stored.select(*_KEY, F.lit(False).alias("new")).union(written.select(*_KEY, F.lit(True)))
+    day = F.when(on_days("date", days), F.col("date")).alias("date")
+    sightings = rows.select(code_of_symbol("symbol").alias("code"), day, "new", F.lit(False).alias("wanted"))
+    per_fund = sightings.union(funds.selectExpr("code", "NULL", "false", "true")).groupBy("code").agg(
+        F.expr("bool_or(wanted) AS wanted"),
+        F.expr("bool_or(new) AS new"),
+        F.expr(f"size(collect_set(date)) = {len(days)} AS loaded"),
     )
     return FundTally.of(per_fund.where("wanted").withColumn("finished", F.expr("loaded AND NOT new")))

@@ -23,29 +23,34 @@ from fundlake.operators.factors import history_factors
 from fundlake.operators.quality import accepted, screen
 from fundlake.operators.standardize import as_batch, survivors, without_superseded
 from fundlake.operators.worklists import about, distinct_codes, finished_items, tally_funds, with_membership
-from fundlake.plans.loading import load_batch, store_premiums
+from fundlake.plans.loading import load_batch, load_rows, quarantine_rejects, stored_premiums
 from fundlake.plans.metadata import load_metadata
-from fundlake.plans.outcome import JobReport, Quality, attempt, log_run, reported
-from fundlake.plans.progress import Batching, BatchPlan
+from fundlake.plans.outcome import JobReport, attempt, log_run, reported, save_screened
+from fundlake.plans.progress import Batching, BatchPlan, Worklist
 from fundlake.plans.scope import DEFAULT_SCOPE, Scope
 from fundlake.schemas import ADJUST_FACTOR, ETF_DAILY, ETF_NAV, INDEX_DAILY
-from fundlake.scratch import Scratch, materialize
-from fundlake.session import in_background, in_parallel
+from fundlake.scratch import Scratch
+from fundlake.session import estimated_bytes, in_background, in_parallel
 from fundlake.sources.landing import Landing
 from fundlake.sources.listings import listed_codes
 from fundlake.sources.nav_pages import extract_nav_rows
 from fundlake.sources.quotes import decode_bars, unadjusted
 from fundlake.sources.requests import for_funds, for_indices, history_requests
+from fundlake.warehouse.layout import Layout
 from fundlake.warehouse.store import Warehouse
 from fundlake.warehouse.tables import FactTable, Table
 
 
 @dataclass(frozen=True)
 class Span:
-    """The dates to load, both ends included. Without an `end` everything from `start` on is loaded."""
+    """The dates to load, both ends included. Without an `end` everything from `start` on is loaded.
+
+    To load finished funds again, name a new `edition`. It is resumable like the first load.
+    """
 
     start: date = HISTORY_START
     end: date | None = None
+    edition: str = ""
 
     @property
     def history_start(self) -> date:
@@ -54,7 +59,9 @@ class Span:
 
     def ledger_job(self, table: Table) -> str:
         """Each span has a ledger of its own, so that loading a part does not count as loading the whole."""
-        return table.name if self == WHOLE_HISTORY else f"{table.name} {self.start}..{self.end or ''}"
+        if self == WHOLE_HISTORY:
+            return table.name
+        return f"{table.name} {self.start}..{self.end or ''} {self.edition}".strip()
 
     def covers(self) -> Column:
         return within("date", self.start, self.end or date.max)
@@ -91,10 +98,11 @@ def run_backfill(
         return in_background(warehouse.spark, lambda: attempt(table, lambda: job(warehouse, *arguments)))
 
     with warehouse.exclusive(), Scratch(warehouse.spark) as scratch:
+        decode = _shared_decoder(warehouse, landing, span, scope, scratch)
+        _plan_layout(warehouse, landing, scope, batching)
         warehouse.ensure_tables()
         # Left for a later run, a staged batch would overwrite the newer rows that are written now.
         warehouse.replay_staged()
-        decode = _shared_decoder(warehouse, landing, span, scope, scratch)
         bars = start(warehouse.bars, backfill_fund_bars, landing, span, scope, batching, decode)
         indices = start(warehouse.index_bars, backfill_index_bars, landing, span, scope)
         factors = start(warehouse.factors, backfill_factors, landing, span, scope, batching, decode)
@@ -155,7 +163,8 @@ def backfill_index_bars(
 
 def rebuild_premiums(warehouse: Warehouse) -> JobReport:
     """Upsert the premium of every stored bar that has a NAV."""
-    return store_premiums(warehouse, warehouse.bars.read(), warehouse.navs.read())
+    with stored_premiums(warehouse) as rows:
+        return reported(load_rows(warehouse, warehouse.premiums, rows))
 
 
 def preview_backfill(landing: Landing, ledger: DataFrame, span: Span = WHOLE_HISTORY) -> DataFrame:
@@ -210,6 +219,17 @@ def _unadjusted_bars(landing: Landing, codes: DataFrame, span: Span) -> DataFram
     return decode_bars(for_funds(about(unadjusted(span.requests(landing.quotes, with_past=True)), codes)))
 
 
+def _plan_layout(warehouse: Warehouse, landing: Landing, scope: Scope, batching: Batching) -> None:
+    """A warehouse without rows is laid out for this backfill. Bars take about half the bytes of all quote payloads."""
+
+    def fit() -> Layout:
+        codes = listed_codes(landing.listings, scope.fund_prefixes)
+        return batching.layout(codes, estimated_bytes(landing.quotes) // 2 if landing.has("kline_payloads") else 0)
+
+    if landing.has("listings"):
+        warehouse.plan_layout(fit)
+
+
 def _shared_decoder(warehouse: Warehouse, landing: Landing, span: Span, scope: Scope, scratch: Scratch) -> Decoder:
     """Bars and factors both need the unadjusted series. It is parsed once, for the funds that either still lacks."""
 
@@ -229,24 +249,24 @@ class _Resumable:
     def __init__(
         self, warehouse: Warehouse, table: FactTable, landing: Landing, span: Span, scope: Scope, batching: Batching
     ) -> None:
-        self._warehouse, self._table, self._job, self._batching = warehouse, table, span.ledger_job(table), batching
-        codes = listed_codes(landing.listings, scope.fund_prefixes)
-        self._funds = materialize(with_membership(codes, warehouse.ledger.finished(self._job), "finished"))
-        self.pending = self._funds.where("NOT finished")
+        self._warehouse, self._table, self._batching = warehouse, table, batching
+        _plan_layout(warehouse, landing, scope, batching)
+        self._funds = Worklist(warehouse, span.ledger_job(table), listed_codes(landing.listings, scope.fund_prefixes))
+        self.pending = self._funds.pending
 
     def load_rows(self, rows: DataFrame) -> JobReport:
-        return reported(self._plan(materialize(rows)).commit(self._table))
+        rows, counted = self._table.save_batch(rows, Scratch(rows.sparkSession))
+        return reported(self._plan(rows).commit(self._table, counted))
 
     def load_batch(self, quarantine_job: str, batch: DataFrame) -> JobReport:
         """The rejects are quarantined first, because a fund that is finished is not looked at again."""
-        batch = materialize(batch)
-        plan, quality, _ = in_parallel(
+        batch, quality = save_screened(batch)
+        plan, _ = in_parallel(
             batch.sparkSession,
             lambda: self._plan(survivors(batch, self._table.spec)),
-            lambda: Quality.of(batch),
-            lambda: self._warehouse.quarantine.record(quarantine_job, batch),
+            lambda: quarantine_rejects(self._warehouse, quarantine_job, batch, quality),
         )
-        return reported(replace(plan.commit(self._table), quality=quality))
+        return reported(replace(plan.commit(self._table, quality.passed), quality=quality))
 
     def _plan(self, rows: DataFrame) -> BatchPlan:
-        return BatchPlan(self._warehouse, self._job, self._funds, rows, self._batching)
+        return BatchPlan(self._warehouse, self._funds, rows, self._batching)

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from fundlake.operators.premium import premiums
 from fundlake.operators.standardize import survivors
-from fundlake.plans.outcome import JobReport, Quality, reported
-from fundlake.scratch import materialize
+from fundlake.plans.outcome import JobReport, Quality, reported, save_screened
+from fundlake.scratch import Scratch
 from fundlake.session import in_parallel
 from fundlake.warehouse.store import Warehouse
-from fundlake.warehouse.tables import Table
+from fundlake.warehouse.tables import ANY_SYMBOL, Overlap, Table
 
 
-def load_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> JobReport:
+def load_rows(warehouse: Warehouse, table: Table, rows: DataFrame, overlap: Overlap = ANY_SYMBOL) -> JobReport:
     """Upsert rows to which no quality rule applies."""
-    rows = materialize(rows.select(*table.spec.columns))
-    written = warehouse.store(table, rows)
-    return JobReport(table.name, written, rows, Quality(written.total(), written))
+    rows, counted = table.save_batch(rows.select(*table.spec.columns), Scratch(warehouse.spark))
+    warehouse.store(table, rows, counted, overlap)
+    return JobReport(table.name, counted, rows, Quality(counted.total(), counted))
 
 
 def store_premiums(warehouse: Warehouse, bars: DataFrame, navs: DataFrame) -> JobReport:
@@ -25,21 +30,35 @@ def store_premiums(warehouse: Warehouse, bars: DataFrame, navs: DataFrame) -> Jo
     return reported(load_rows(warehouse, warehouse.premiums, premiums(bars, navs)))
 
 
+@contextmanager
+def stored_premiums(warehouse: Warehouse, since: date = date.min) -> Iterator[DataFrame]:
+    """The premiums that the stored bars and NAVs give, valid in the `with` block. Bucketed tables need no shuffle."""
+    with warehouse.bars.read_beside(warehouse.navs, since) as slices:
+        yield reduce(DataFrame.union, (premiums(bars, navs) for bars, navs in slices))
+
+
 def load_batch(warehouse: Warehouse, table: Table, job: str, batch: DataFrame) -> JobReport:
     """Upsert a batch's accepted rows, one per key, and quarantine the others under `job`.
 
     The batch is computed once, before the table changes, so payloads are decoded once and the
     counts, the quarantine and the table all describe the same rows.
     """
-    batch = materialize(batch)
-    return store_batch(warehouse, table, job, batch, Quality.of(batch))
+    return store_batch(warehouse, table, job, *save_screened(batch))
 
 
-def store_batch(warehouse: Warehouse, table: Table, job: str, batch: DataFrame, quality: Quality) -> JobReport:
+def store_batch(
+    warehouse: Warehouse, table: Table, job: str, batch: DataFrame, quality: Quality, overlap: Overlap = ANY_SYMBOL
+) -> JobReport:
     """The writes of `load_batch`, for a batch that is computed and counted already."""
     rows = survivors(batch, table.spec)
-    writes = [lambda: warehouse.store(table, rows, quality.passed)]
-    if quality.drop_count:
-        writes.append(lambda: warehouse.quarantine.record(job, batch))
-    in_parallel(warehouse.spark, *writes)
+    in_parallel(
+        warehouse.spark,
+        lambda: warehouse.store(table, rows, quality.passed, overlap),
+        lambda: quarantine_rejects(warehouse, job, batch, quality),
+    )
     return JobReport(table.name, quality.passed, rows, quality)
+
+
+def quarantine_rejects(warehouse: Warehouse, job: str, batch: DataFrame, quality: Quality) -> None:
+    if quality.drop_count:
+        warehouse.quarantine.record(job, batch)

@@ -52,5 +52,5 @@ def listing_versions(listings: DataFrame) -> DataFrame:
 def write_listing_history(warehouse: Warehouse, landing: Landing) -> Dimension:
     """Rebuild the table `listing_history` from all snapshots."""
     table = Dimension(warehouse.spark, LISTING_HISTORY, f"{warehouse.root}/{LISTING_HISTORY.name}")
-    table.overwrite(listing_versions(landing.listings))
+    table.folder.overwrite(listing_versions(landing.listings))
     return table

@@ -10,11 +10,13 @@ from dataclasses import dataclass, field, replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fundlake.operators.quality import RULES, WARNINGS, summarize
+from fundlake.counting import save_counted
+from fundlake.operators.quality import RULES, WARNINGS
 from fundlake.operators.worklists import tally_funds
-from fundlake.session import local_frame
-from fundlake.warehouse.store import RUN_LOG, Warehouse
+from fundlake.scratch import Scratch
+from fundlake.warehouse.store import Warehouse
 from fundlake.warehouse.tables import Table, Written
 
 log = logging.getLogger(__name__)
@@ -33,21 +35,6 @@ class Quality:
     warnings: Mapping[str, int] = field(default_factory=dict)
     lost_days: Sequence[date] = ()
 
-    @classmethod
-    def of(cls, screened: DataFrame) -> Quality:
-        days = summarize(screened, ["date"]).collect()
-
-        def total(column: str) -> int:
-            return sum(day[column] for day in days)
-
-        return cls(
-            input_count=total("input_count"),
-            passed=Counter({day.date: day.pass_count for day in days if day.pass_count}),
-            drops={rule: total(rule.lower()) for rule in RULES},
-            warnings={warning: total(warning.lower()) for warning in WARNINGS},
-            lost_days=sorted(day.date for day in days if day.date and day.pass_count + day.v1 == 0),
-        )
-
     @property
     def drop_count(self) -> int:
         return sum(self.drops.values())
@@ -63,6 +50,27 @@ class Quality:
         return self.passed.total() + self.drops.get("V1", 0)
 
 
+def save_screened(batch: DataFrame) -> tuple[DataFrame, Quality]:
+    """Compute a screened batch once. Its totals, those of `summarize` by date, are observed as it is written."""
+    sums = "sum(tally.deliveries) AS deliveries", "sum(if(rule LIKE 'C%', 0, tally.w2)) AS w2"
+    by = [F.col(name) for name in ("date", "rule", "tally.zero_amount", "tally.w1")]
+    saved, counts, totals = save_counted(batch, Scratch(batch.sparkSession), by, *map(F.expr, sums))
+    passed, drops, mismatches, with_amounts, cleaned = Counter(), dict.fromkeys(RULES, 0), Counter(), set(), set()
+    for (day, rule, zero_amount, w1), count in counts.items():
+        if rule is None:
+            passed[day] += count
+        else:
+            drops[rule] += count
+        if rule in (None, "V1"):
+            cleaned.add(day)
+        if rule is None or not rule.startswith("C"):
+            mismatches[day] += count * (w1 or 0)
+            with_amounts.update(() if zero_amount else (day,))
+    warnings = dict(zip(WARNINGS, (sum(mismatches[day] for day in with_amounts), totals["w2"] or 0)))
+    lost_days = sorted({day for day, *_ in counts if day} - cleaned)
+    return saved, Quality(totals["deliveries"] or 0, passed, drops, warnings, lost_days)
+
+
 @dataclass(frozen=True)
 class FundTally:
     """Of a job's funds, how many needed no work, were loaded and gave no row, with the first of those."""
@@ -160,4 +168,4 @@ def log_run(
         )
         for report in reports
     ]
-    warehouse.run_log.append(local_frame(warehouse.spark, rows, RUN_LOG))
+    warehouse.run_log.add(rows)

@@ -2,87 +2,140 @@
 
 A batch is committed once its rows are stored and then its funds are in the ledger. The progress log
 tells what each fund gave, and in which batch.
+
+The list of funds is held on the driver, which orders the commits. Six-digit codes bound it at a million
+entries. The funds' rows stay on the executors.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from dataclasses import dataclass, replace
-from datetime import UTC, datetime
+from dataclasses import dataclass
+from datetime import UTC, date, datetime
+from functools import reduce
+from itertools import groupby
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.symbols import code_of_symbol
-from fundlake.operators.ordering import numbered
 from fundlake.operators.versions import latest
+from fundlake.operators.worklists import NAMED_FAILURES, ledger_items
 from fundlake.plans.outcome import FundTally, JobReport
-from fundlake.scratch import materialize
-from fundlake.session import in_parallel
+from fundlake.session import in_parallel, local_frame
 from fundlake.warehouse.isolation import write_isolating_failures
+from fundlake.warehouse.layout import FUNDS_PER_BATCH, MAX_RANGES, Layout
 from fundlake.warehouse.store import Warehouse
-from fundlake.warehouse.tables import FactTable
+from fundlake.warehouse.tables import FactTable, Written
 
 
 @dataclass(frozen=True)
 class Batching:
     """Funds are taken `size` at a time in the order of their codes.
 
-    A commit adds files to every month of the history, or rewrites it. So where there are more than
-    `max_commits` batches, neighbours share a commit, and a stop loses that share of the writing at most.
+    A commit writes to every month of the history. So where there are more than `max_commits` batches,
+    neighbours share a commit, and a stop loses that share of the writing at most.
     """
 
-    size: int = 50
-    max_commits: int = 16
+    size: int = FUNDS_PER_BATCH
+    max_commits: int = MAX_RANGES
+
+    def layout(self, codes: DataFrame, table_bytes: int) -> Layout:
+        """A code range for each commit, which then reads and rewrites its own funds' files and no others."""
+        return Layout.fitted(codes, table_bytes, self.size, self.max_commits)
+
+
+class _Entry(NamedTuple):
+    """A fund's line in the progress log."""
+
+    code: str
+    batch: int | None = None
+    record_count: int = 0
+    first_date: date | None = None
+    last_date: date | None = None
+
+
+class Worklist:
+    """One job's funds: the `finished` ones, those of them that have a batch in the log, and the `unfinished`."""
+
+    def __init__(self, warehouse: Warehouse, job: str, codes: DataFrame) -> None:
+        logged = warehouse.progress_log.read().where((F.col("job") == job) & F.col("batch").isNotNull())
+        sources = codes, ledger_items(warehouse.ledger.read(), job), logged
+        marks = (rows.selectExpr("code", f"{number} AS source") for number, rows in enumerate(sources))
+        seen = (F.expr(f"bool_or(source = {number}) AS in{number}") for number in range(len(sources)))
+        funds = _records(reduce(DataFrame.union, marks).groupBy("code").agg(*seen).where("in0").drop("in0"))
+        self.job = job
+        self.finished = {code for code, is_finished, _ in funds if is_finished}
+        self.committed = {code for code, is_finished, is_logged in funds if is_finished and is_logged}
+        self.unfinished = sorted(code for code, is_finished, _ in funds if not is_finished)
+        self.pending = local_frame(warehouse.spark, zip(self.unfinished), "code string")
 
 
 class BatchPlan:
-    """The batches into which the computed `rows` of the unfinished `funds` (code, finished) fall."""
-
-    def __init__(self, warehouse: Warehouse, job: str, funds: DataFrame, rows: DataFrame, batching: Batching) -> None:
-        self._warehouse, self._job, self._rows, self._batching = warehouse, job, rows, batching
-        self._funds = _numbered_funds(warehouse, job, funds, rows, batching.size)
-        self._due = self._funds.where("loaded AND NOT finished")
-        # There is a row per batch here, and six-digit codes allow no more than a million funds.
-        bounds = self._due.groupBy("batch").agg(F.min("code").alias("low"), F.max("code").alias("high"))
-        self._bounds = sorted(bounds.collect())
-
-    def commit(self, table: FactTable) -> JobReport:
-        """Upsert all batches. One that cannot be written is staged and stays unfinished, and the others go on."""
-        report, tally, _ = in_parallel(
-            table.spark,
-            lambda: self._commit_all(table),
-            lambda: FundTally.of(self._funds),
-            lambda: self._log(self._funds.where("NOT loaded AND NOT finished")),
-        )
-        return replace(report, funds=tally)
+    """The batches into which the computed `rows` of a worklist's unfinished funds fall.
 
-    def _commit_all(self, table: FactTable) -> JobReport:
-        places, written, rows, errors = range(len(self._bounds)), Counter(), self._rows, []
+    The funds that earlier runs committed keep their places, so a restart numbers the batches as before.
+    """
 
+    def __init__(self, warehouse: Warehouse, funds: Worklist, rows: DataFrame, batching: Batching) -> None:
+        self._warehouse, self._funds, self._rows, self._batching = warehouse, funds, rows, batching
+        figures = rows.groupBy(code_of_symbol("symbol")).agg(*map(F.expr, ("count(*)", "min(date)", "max(date)")))
+        given = {code: rest for code, *rest in _records(figures)}
+        places = enumerate(sorted(funds.committed | given.keys()))
+        entries = [_Entry(code, place // batching.size + 1, *given[code]) for place, code in places if code in given]
+        self._batches = [list(batch) for _, batch in groupby(entries, lambda entry: entry.batch)]
+        self._without_rows = [code for code in funds.unfinished if code not in given]
+
+    def commit(self, table: FactTable, counted: Written) -> JobReport:
+        """Upsert all batches. One that cannot be written is staged and stays unfinished, and the others go on.
+
+        `counted` are the rows of all batches by date.
+        """
+        failed, _ = in_parallel(
+            table.spark,
+            lambda: self._commit_all(table, counted),
+            lambda: self._log([_Entry(code) for code in self._without_rows]),
+        )
+        errors, rows = [self._stage(table, *failure) for failure in failed.items()], self._rows
+        if failed:
+            is_lost = reduce(or_, map(self._holds, failed))
+            counted = counted - Counter(dict(rows.where(is_lost).groupBy("date").count().collect()))
+            rows = rows.where(~is_lost)
+        return JobReport(table.name, counted, rows, funds=self._tally(), error="\n".join(errors) or None)
+
+    def _commit_all(self, table: FactTable, counted: Written) -> dict[range, Exception]:
         def commit(batches: range) -> None:
-            stored = table.upsert(self._rows.where(self._holds(batches, "symbol")))
-            funds = self._due.where(self._holds(batches, "code"))
-            self._log(funds)
-            self._warehouse.ledger.record(self._job, funds.select("code"))
-            written.update(stored)
+            entries = [entry for place in batches for entry in self._batches[place]]
+            table.upsert(self._rows.where(self._holds(batches)), counted, self._bounds(batches))
+            self._log(entries)
+            self._warehouse.ledger.add((self._funds.job, entry.code) for entry in entries)
 
+        places = range(len(self._batches))
         step = max(math.ceil(len(places) / self._batching.max_commits), 1)
         commits = (places[start : start + step] for start in places[::step])
-        for batches, error in write_isolating_failures(commits, commit).items():
-            name = self._warehouse.staging(table).save(rows.where(self._holds(batches, "symbol")))
-            rows = rows.where(~self._holds(batches, "symbol"))
-            errors.append(f"Could not write batch {self._bounds[batches[0]].batch}; it is staged as {name}: {error}")
-        return JobReport(table.name, written, rows, error="\n".join(errors) or None)
+        return write_isolating_failures(commits, commit, table.folder.is_writable)
+
+    def _stage(self, table: FactTable, batches: range, error: Exception) -> str:
+        name = self._warehouse.staging(table).save(self._rows.where(self._holds(batches)))
+        return f"Could not write batch {self._batches[batches[0]][0].batch}; it is staged as {name}: {error}"
 
-    def _holds(self, batches: range, column: str) -> Column:
-        """A test on a code or symbol that reaches the scan. A dot sorts before a slash, and that before all digits."""
-        return F.col(column).between(self._bounds[batches[0]].low, f"{self._bounds[batches[-1]].high}/")
+    def _bounds(self, batches: range) -> tuple[str, str]:
+        """Bounds on the batches' symbols. A dot sorts before a slash, and that before all digits."""
+        return self._batches[batches[0]][0].code, f"{self._batches[batches[-1]][-1].code}/"
 
-    def _log(self, funds: DataFrame) -> None:
-        stamp = {"run_at": F.lit(datetime.now(UTC)), "job": F.lit(self._job)}
-        self._warehouse.progress_log.append(funds.withColumns(stamp))
+    def _holds(self, batches: range) -> Column:
+        return F.col("symbol").between(*self._bounds(batches))
+
+    def _log(self, entries: list[_Entry]) -> None:
+        now = datetime.now(UTC)
+        self._warehouse.progress_log.add((now, self._funds.job, *entry) for entry in entries)
+
+    def _tally(self) -> FundTally:
+        finished, due, failed = len(self._funds.finished), len(self._funds.unfinished), self._without_rows
+        return FundTally(finished + due, finished, due - len(failed), len(failed), failed[:NAMED_FAILURES])
 
 
 def read_progress(warehouse: Warehouse) -> DataFrame:
@@ -90,16 +143,5 @@ def read_progress(warehouse: Warehouse) -> DataFrame:
     return latest(warehouse.progress_log.read(), ["job", "code"], ["run_at"]).drop("run_at")
 
 
-def _numbered_funds(warehouse: Warehouse, job: str, funds: DataFrame, rows: DataFrame, size: int) -> DataFrame:
-    """Per fund, whether it is `loaded`, and its entry for the log.
-
-    The funds that earlier runs committed keep their places, so a restart numbers the batches as before.
-    """
-    given = rows.groupBy(code_of_symbol("symbol").alias("code")).agg(
-        F.expr("count(*) AS record_count"), F.expr("min(date) AS first_date"), F.expr("max(date) AS last_date")
-    )
-    logged = warehouse.progress_log.read().where(F.col("job") == job).groupBy("code").agg(F.max("batch").alias("batch"))
-    known = funds.join(given, "code", "left").join(logged, "code", "left").fillna({"record_count": 0})
-    marked = materialize(known.withColumn("loaded", F.expr("if(finished, batch IS NOT NULL, record_count > 0)")))
-    placed = numbered(marked, "place", F.desc("loaded"), "code")
-    return placed.withColumn("batch", F.expr(f"if(loaded, int((place - 1) DIV {size} + 1), NULL)"))
+def _records(funds: DataFrame) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in funds.toArrow().columns)))

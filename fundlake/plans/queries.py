@@ -7,6 +7,7 @@ job needs them, and returns what the job wrote or reported. The folder itself is
 from __future__ import annotations
 
 import logging
+import uuid
 from contextlib import suppress
 from datetime import date
 from functools import partial
@@ -20,15 +21,22 @@ from fundlake.operators.calendar import TradeDays
 from fundlake.operators.quality import rejection, screen_fund_bars, summarize
 from fundlake.operators.versions import latest
 from fundlake.operators.worklists import distinct_codes, fetchable_codes, with_membership
-from fundlake.plans import corrections, daily, dry_runs, history, metadata, tabular, turnover
+from fundlake.plans import corrections, daily, dry_runs, gaps, history, metadata, tabular, turnover
 from fundlake.plans.loading import store_premiums
-from fundlake.plans.progress import read_progress
+from fundlake.plans.progress import Batching, read_progress
 from fundlake.plans.restore import run_restore
 from fundlake.plans.schedule import run_schedule
 from fundlake.plans.scope import Scope
-from fundlake.plans.snapshot import import_snapshot, rehearsal
+from fundlake.plans.snapshot import exported_rehearsal, import_snapshot, ranged_rehearsal, rehearsal
 from fundlake.plans.update import run_daily_update
-from fundlake.reports.inventory import column_inventory, export_inventory, month_checksums, profile, totals_by_run
+from fundlake.reports.inventory import (
+    column_inventory,
+    export_inventory,
+    month_checksums,
+    partition_inventory,
+    profile,
+    totals_by_run,
+)
 from fundlake.schemas import ETF_DAILY
 from fundlake.scratch import materialize
 from fundlake.session import in_parallel, local_frame
@@ -173,14 +181,14 @@ def replay_staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive premiums and the dimension, export the warehouse, and describe each exported file."""
-    warehouse, export = _exported_rehearsal(Landing(spark, data_dir))
+    warehouse, export = exported_rehearsal(Landing(spark, data_dir))
     return export_inventory(export, warehouse.tables)
 
 
 def restore_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a warehouse, fill a new one from the export alone, and give check sums of each restored month."""
     landing = Landing(spark, data_dir)
-    (_, export), restored = _exported_rehearsal(landing), rehearsal(landing)
+    (_, export), restored = exported_rehearsal(landing), rehearsal(landing)
     run_restore(restored, export.folder)
     return month_checksums(restored.read_all())
 
@@ -188,7 +196,7 @@ def restore_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_changed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the bar table, upsert the staged bars, and refresh the files of the symbols that changed."""
     landing = Landing(spark, data_dir)
-    warehouse = rehearsal(landing, "stored_bars")
+    warehouse = ranged_rehearsal(landing, "stored_bars")
     export = Export(warehouse, f"{warehouse.root}/export")
     export.write(warehouse.bars)
     changes = corrections.upsert_and_export(warehouse, warehouse.bars, _winning_staged_bars(landing), export)
@@ -260,9 +268,29 @@ def history_nav(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_premium(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The premium table, rebuilt from all stored bars and NAVs."""
+    """The premium table, rebuilt bucket by bucket from all stored bars and NAVs."""
+    return history.rebuild_premiums(ranged_rehearsal(Landing(spark, data_dir), "stored_bars", "stored_nav")).rows
+
+
+def reload_fund_history(spark: SparkSession, data_dir: str, batching: Batching = Batching(5, 4)) -> DataFrame:
+    """Backfill the bars of a new warehouse, repair their turnover, reload them, and describe each partition.
+
+    The reload sets every amount to 0 again, and each of its commits rewrites the folders of its own code range.
+    """
+    landing = Landing(spark, data_dir)
+    warehouse = rehearsal(landing)
+    history.backfill_fund_bars(warehouse, landing, batching=batching)
+    turnover.run_amount_backfill(warehouse, landing)
+    history.backfill_fund_bars(warehouse, landing, history.Span(edition="reload"), batching=batching)
+    return partition_inventory(warehouse.bars, F.expr("count_if(amount = 0) AS zero_amounts")).drop("files")
+
+
+def fill_session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session that a stored fund misses, with the bar that now fills it and the vendor that had it."""
     landing = Landing(spark, data_dir)
-    return store_premiums(rehearsal(landing), landing.stored_bars, landing.stored_nav).rows
+    warehouse = rehearsal(landing, "stored_bars")
+    holes = gaps.run_gap_fill(warehouse, landing).holes
+    return holes.join(warehouse.bars.read(), list(ETF_DAILY.keys), "left")
 
 
 def backfill_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,6 +333,36 @@ def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_inventory(warehouse)
 
 
+def query_tables_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the six tables once, write all of them, and total each month through those names before and after."""
+    landing = Landing(spark, data_dir)
+    warehouse = rehearsal(landing, "stored_bars", "stored_nav", "staged_bars", "progress_ledger")
+    names = warehouse.name_tables(names={table.name: f"{table.name}_{uuid.uuid4().hex}" for table in warehouse.tables})
+
+    def totals(stage: str) -> DataFrame:
+        tables = {table: spark.sql(f"SELECT * FROM {name}") for table, name in names.items()}
+        return materialize(month_checksums(tables).select(F.lit(stage).alias("stage"), "*").drop("null_cells"))
+
+    def load_indices() -> None:
+        with suppress(tabular.NothingSurvived):
+            tabular.load_index_table(warehouse, typed_index_bars(landing.tabular_bars))
+
+    try:
+        before = totals("before")
+        warehouse.replay_staged()
+        in_parallel(
+            spark,
+            lambda: history.backfill_navs(warehouse, landing),
+            load_indices,
+            lambda: tabular.load_factor_table(warehouse, typed_rows(landing.tabular_factors)),
+            lambda: metadata.load_metadata(warehouse, landing),
+        )
+        history.rebuild_premiums(warehouse)
+        return before.union(totals("after"))
+    finally:
+        warehouse.drop_names()
+
+
 def read_date_range(
     spark: SparkSession,
     data_dir: str,
@@ -387,20 +445,6 @@ def _run_last_evening(warehouse: Warehouse, landing: Landing) -> None:
     run_daily_update(warehouse, landing, run_date, f"{warehouse.root}/export", Scope(start_from_listings=True))
 
 
-def _exported_rehearsal(landing: Landing) -> tuple[Warehouse, Export]:
-    """A throwaway warehouse with the stored bars and NAVs, their premiums and the dimension, and its export."""
-    warehouse = rehearsal(landing)
-    in_parallel(
-        landing.spark,
-        lambda: import_snapshot(warehouse, landing, "stored_bars", "stored_nav"),
-        lambda: store_premiums(warehouse, landing.stored_bars, landing.stored_nav),
-        lambda: metadata.load_metadata(warehouse, landing),
-    )
-    export = Export(warehouse, f"{warehouse.root}/export")
-    export.write_all()
-    return warehouse, export
-
-
 def _daily_rehearsal(landing: Landing, answers: DataFrame, *snapshot: str) -> tuple[Warehouse, TradeDays, DataFrame]:
     """A throwaway warehouse, the trading days for which `answers` holds daily requests, and the stored funds."""
     warehouse, days, funds = in_parallel(

@@ -1,19 +1,17 @@
-"""Loading an export back into a warehouse, to move it or to recover it."""
+"""Checking an export, and loading it back into a warehouse to move it, recover it or give it another layout."""
 
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping
 from functools import partial
-from typing import Any
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.plans.outcome import JobReport, attempt, log_run, reported
 from fundlake.scratch import Scratch
 from fundlake.session import in_parallel
-from fundlake.warehouse.export import Export
+from fundlake.warehouse.export import ExportFolder
+from fundlake.warehouse.layout import Layout
 from fundlake.warehouse.store import Warehouse
 from fundlake.warehouse.tables import Table
 
@@ -25,38 +23,41 @@ class DamagedExport(RuntimeError):
 def run_restore(warehouse: Warehouse, folder: str) -> list[JobReport]:
     """Create the six tables and fill them from the export in `folder`, which is only read.
 
-    A table is restored only if the manifest lists it, all its files can be read, their number and their
-    rows match the manifest, and no key repeats. Otherwise it is reported and left as it is, and the other
-    tables go on. A second run changes no table.
+    A table is restored only if it has no `faults` and no key repeats. Otherwise it is reported and left as it is,
+    and the other tables go on. A second run changes no table.
     """
-    started, export = time.monotonic(), Export(warehouse, folder)
-    listed = export.manifest()["tables"]
+    started, export = time.monotonic(), ExportFolder(warehouse.spark, folder)
     with warehouse.exclusive():
+        warehouse.plan_layout(lambda: _layout_for(export, warehouse.bars.name))
         warehouse.ensure_tables()
-        jobs = {table: partial(_restore, export, table, listed.get(table.name)) for table in warehouse.tables}
-        reports = in_parallel(warehouse.spark, *(partial(attempt, table, job) for table, job in jobs.items()))
+        jobs = (partial(attempt, table, partial(_restore, export, table)) for table in warehouse.tables)
+        reports = in_parallel(warehouse.spark, *jobs)
         log_run(warehouse, "restore", started, reports)
     return reports
 
 
-def _restore(export: Export, table: Table, entry: Mapping[str, Any] | None) -> JobReport:
-    if entry is None:
-        raise DamagedExport(f"The manifest does not list {table.name}.")
-    exported = export.read(table).select(*table.spec.columns)
-    _expect(table, "files", len(exported.inputFiles()), entry["file_count"])
-    with Scratch(table.spark) as scratch:
-        # The many small files are opened once, and the rows that are checked are the rows that are stored.
-        rows = scratch.save(exported)
-        _check_rows(table, rows, entry["record_count"])
-        return reported(JobReport(table.name, table.upsert(rows)))
+def faults(export: ExportFolder, table_name: str) -> list[str]:
+    """What is wrong with an exported table: files that fail their check, and totals that the entries do not reach."""
+    listed = export.manifest()["tables"].get(table_name)
+    if listed is None:
+        return ["the manifest does not list it"]
+    figures = F.count("*"), F.min("file_key"), F.count("listed_rows"), F.expr("coalesce(sum(listed_rows), 0)")
+    kinds = sorted(export.check(table_name).groupBy("status").agg(*figures).collect())
+    found = [f"{files} files are {status}, first {first}" for status, files, first, *_ in kinds if status != "ok"]
+    totals = {"file_count": sum(kind[3] for kind in kinds), "record_count": sum(kind[4] for kind in kinds)}
+    return found + [f"{name} is {total}, not {listed[name]}" for name, total in totals.items() if total != listed[name]]
 
 
-def _check_rows(table: Table, rows: DataFrame, record_count: int) -> None:
-    found, keys = rows.agg(F.count("*"), F.count_distinct(*table.spec.keys)).first()
-    _expect(table, "rows", found, record_count)
-    _expect(table, "different keys", keys, record_count)
+def _restore(export: ExportFolder, table: Table) -> JobReport:
+    if found := faults(export, table.name):
+        raise DamagedExport(f"The export of {table.name} is damaged: {'; '.join(found)}.")
+    with Scratch(table.spark) as scratch:
+        rows, counted = table.save_batch(export.read(table).select(*table.spec.columns), scratch)
+        if rows.select(*table.spec.keys).distinct().count() != counted.total():
+            raise DamagedExport(f"The export of {table.name} repeats a key.")
+        return reported(JobReport(table.name, table.upsert(rows, counted)))
 
 
-def _expect(table: Table, what: str, found: int, listed: int) -> None:
-    if found != listed:
-        raise DamagedExport(f"The export of {table.name} has {found} {what} instead of {listed}.")
+def _layout_for(export: ExportFolder, table_name: str) -> Layout:
+    codes = export.index(table_name).entries().selectExpr("substring_index(file_key, '_', 1) AS code")
+    return Layout.for_import(codes, export.manifest()["tables"].get(table_name, {}).get("bytes", 0))

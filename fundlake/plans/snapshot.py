@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+from fundlake.operators.worklists import distinct_codes
+from fundlake.plans.loading import store_premiums
+from fundlake.plans.metadata import load_metadata
 from fundlake.scratch import Scratch
-from fundlake.session import in_parallel
+from fundlake.session import estimated_bytes, in_parallel
 from fundlake.sources.landing import Landing
+from fundlake.warehouse.export import Export
+from fundlake.warehouse.layout import Layout
 from fundlake.warehouse.store import Warehouse
 
 SNAPSHOT_TABLES = ("stored_bars", "stored_nav", "staged_bars", "progress_ledger")
 
 
 def import_snapshot(warehouse: Warehouse, landing: Landing, *names: str) -> None:
-    """Take over the named `SNAPSHOT_TABLES` as they are, without cleaning them again."""
+    """Take over the named `SNAPSHOT_TABLES` as they are, without cleaning them again.
+
+    A warehouse that has no layout yet gets one that fits the snapshot's bars.
+    """
+    if "stored_bars" in names:
+        _plan_layout(warehouse, landing)
     imports = {
         "stored_bars": lambda: warehouse.bars.fill(landing.stored_bars),
         "stored_nav": lambda: warehouse.navs.fill(landing.stored_nav),
@@ -26,3 +36,32 @@ def rehearsal(landing: Landing, *names: str) -> Warehouse:
     warehouse = Warehouse(landing.spark, Scratch(landing.spark).path)
     import_snapshot(warehouse, landing, *names)
     return warehouse
+
+
+def ranged_rehearsal(landing: Landing, *names: str) -> Warehouse:
+    """A `rehearsal` with the code ranges and buckets of a backfilled warehouse, however small the snapshot is."""
+    warehouse, bars = rehearsal(landing), landing.read("stored_bars")
+    layout = Layout.fitted(distinct_codes(bars), estimated_bytes(bars))
+    warehouse.plan_layout(lambda: Layout(layout.cuts, max(layout.buckets, 1)))
+    import_snapshot(warehouse, landing, *names)
+    return warehouse
+
+
+def exported_rehearsal(landing: Landing) -> tuple[Warehouse, Export]:
+    """A throwaway warehouse with the stored bars and NAVs, their premiums and the dimension, and its export."""
+    warehouse = rehearsal(landing)
+    _plan_layout(warehouse, landing)
+    in_parallel(
+        landing.spark,
+        lambda: import_snapshot(warehouse, landing, "stored_bars", "stored_nav"),
+        lambda: store_premiums(warehouse, landing.stored_bars, landing.stored_nav),
+        lambda: load_metadata(warehouse, landing),
+    )
+    export = Export(warehouse, f"{warehouse.root}/export")
+    export.write_all()
+    return warehouse, export
+
+
+def _plan_layout(warehouse: Warehouse, landing: Landing) -> None:
+    bars = landing.read("stored_bars")
+    warehouse.plan_layout(lambda: Layout.for_import(distinct_codes(bars), estimated_bytes(bars)))

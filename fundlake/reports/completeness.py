@@ -22,18 +22,15 @@ def session_gaps(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     A session is a trading day on which any fund has a bar. Gaps are found from the number of
     sessions between neighbouring bars, so the missing days themselves are never generated.
     """
-    # There is one row per date on the broadcast side.
-    placed = bars.select("symbol", "date").join(F.broadcast(_session_places(bars, calendar)), "date")
-    inner = F.lag("date").over(by_date("symbol")).isNotNull() & F.lead("date").over(by_date("symbol")).isNotNull()
-    # A bar on a closed day can open or close a history, but does not split a gap.
-    bounds = placed.withColumn("is_inner", inner).where("is_session OR NOT is_inner")
-    pairs = bounds.withColumn("earlier", F.lag(F.struct("sessions_through", "next_session")).over(by_date("symbol")))
-    return pairs.selectExpr(
-        "symbol",
-        "earlier.next_session AS gap_start",
-        "previous_session AS gap_end",
-        "sessions_before - earlier.sessions_through AS sessions",
-    ).where("sessions > 0")
+    return _gaps(bars, _session_places(bars, calendar))
+
+
+def missed_sessions(bars: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The `session_gaps` as one (date, symbol) for each session."""
+    places = _session_places(bars, calendar)
+    days = "explode(transform(sequence(0, datediff(gap_end, gap_start)), step -> date_add(gap_start, step))) AS date"
+    sessions = F.broadcast(places.where("is_session"))
+    return _gaps(bars, places).selectExpr(days, "symbol").join(sessions, "date", "left_semi")
 
 
 def preclose_breaks(bars: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -89,6 +86,21 @@ def _live_funds(days: DataFrame, funds: DataFrame, first: Column, last: Column)
     return timeline.withColumn("live_funds", F.sum("change").over(by_date("year"))).where("change IS NULL")
 
 
+def _gaps(bars: DataFrame, places: DataFrame) -> DataFrame:
+    # There is one row per date on the broadcast side.
+    placed = bars.select("symbol", "date").join(F.broadcast(places), "date")
+    inner = F.lag("date").over(by_date("symbol")).isNotNull() & F.lead("date").over(by_date("symbol")).isNotNull()
+    # A bar on a closed day can open or close a history, but does not split a gap.
+    bounds = placed.withColumn("is_inner", inner).where("is_session OR NOT is_inner")
+    pairs = bounds.withColumn("earlier", F.lag(F.struct("sessions_through", "next_session")).over(by_date("symbol")))
+    return pairs.selectExpr(
+        "symbol",
+        "earlier.next_session AS gap_start",
+        "previous_session AS gap_end",
+        "sessions_before - earlier.sessions_through AS sessions",
+    ).where("sessions > 0")
+
+
 def _session_places(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     """Where each date of the bar table stands among the sessions. The calendar bounds the number of dates."""
     dates = with_membership(bars.select("date").distinct(), trading_dates(calendar), "is_session").collect()

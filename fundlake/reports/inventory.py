@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.dates import month_key
 from fundlake.session import in_parallel, local_frame
 from fundlake.warehouse import Export, Warehouse
-from fundlake.warehouse.tables import Table
+from fundlake.warehouse.tables import FactTable, Table
+
+_SUMMED = {"premium_rate": "abs(premium_rate)", "close": "close", "nav": "nav", "back_adjust": "back_adjust"}
 
 
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -53,21 +55,31 @@ def export_inventory(export: Export, tables: Iterable[Table]) -> DataFrame:
     return files.agg(*map(F.expr, measures)).drop("file")
 
 
+def partition_inventory(table: FactTable, *more: Column) -> DataFrame:
+    """Per `month` and range of `codes`, by the folders in which the rows really lie: rows, symbols and files."""
+    folder = r"/month=([^/]+)/(?:codes=([^/]+)/)?[^/]+$"
+    month, codes = (F.nullif(F.regexp_extract(F.input_file_name(), folder, level), F.lit("")) for level in (1, 2))
+    placed = table.read().withColumns({"month": month, "codes": codes, "file": F.input_file_name()})
+    counts = "count(*) AS record_count", "count(DISTINCT symbol) AS symbols", "count(DISTINCT file) AS files"
+    grouped = placed.fillna({"codes": table.folder.layout.ranges[0]}).groupBy("month", "codes")
+    return grouped.agg(*map(F.expr, counts), *more)
+
+
 def month_checksums(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and month ('all' without dates), figures by which two copies of a warehouse can be compared.
 
-    `value_sum` adds up the absolute premium rates, or else the closes, or else the NAVs.
+    `value_sum` adds up the absolute premium rates, or else the closes, the NAVs or the backward factors.
     """
 
     def describe(name: str, rows: DataFrame) -> DataFrame:
-        value = next((column for column in ("premium_rate", "close", "nav") if column in rows.columns), "double(NULL)")
+        value = next((value for column, value in _SUMMED.items() if column in rows.columns), "double(NULL)")
         nulls = " + ".join(f"count_if({column} IS NULL)" for column in rows.columns)
         month = F.coalesce(month_key("date"), F.lit("all")).alias("month")
         return _dated(rows).groupBy(F.lit(name).alias("table_name"), month).agg(
             F.expr("count(*) AS record_count"),
             F.expr("count(DISTINCT symbol) AS symbols"),
             F.expr(f"{nulls} AS null_cells"),
-            F.expr(f"sum(abs({value})) AS value_sum"),
+            F.expr(f"sum({value}) AS value_sum"),
         )
 
     return reduce(DataFrame.union, (describe(name, rows) for name, rows in tables.items()))

@@ -32,6 +32,7 @@ ETF_METADATA = TableSpec(
     "symbol string, name string, etf_type string, tracking_index string, list_date date, delist_date date",
     keys=("symbol",),
 )
+TABLES = (ETF_DAILY, INDEX_DAILY, ADJUST_FACTOR, ETF_NAV, ETF_PREMIUM, ETF_METADATA)
 
 # In every feed `seq` is the landing order: higher is later.
 LANDED = {

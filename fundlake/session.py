@@ -13,6 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Lets tables that are bucketed by symbol join on date and symbol without a shuffle.
+CO_PARTITIONING = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
+# A batch on its way to Python is held several times outside the JVM's heap, so Spark's 64 MB are too many.
+ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20)}
+
 # These only make the jobs faster or easier to read. No result depends on them.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -42,6 +48,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def set_unless_set(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply settings that only concern speed or memory, unless the session has chosen its own."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def in_background(spark: SparkSession, action: Callable[[], Any]) -> Future:
     """Submit a Spark action from a thread of its own, which keeps the caller's job group and pool."""
     pool = ThreadPoolExecutor(1)

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from fundlake.functions.columns import computed_once
-from fundlake.functions.dates import parse_date
+from fundlake.functions.dates import parse_date, within
 from fundlake.functions.numbers import finite
 from fundlake.operators.versions import earliest
 
 
-def decode_amounts(amount_bars: DataFrame) -> DataFrame:
-    """Every delivered row that has a valid date, as (code, date, amount, seq, pos)."""
-    dated = amount_bars.withColumn("date", computed_once(parse_date("datetime"))).where("date IS NOT NULL")
+def decode_amounts(amount_bars: DataFrame, since: date = date.min) -> DataFrame:
+    """Every delivered row that has a valid date from `since` on, as (code, date, amount, seq, pos)."""
+    # A date opens with its year. So this test, which reaches the scan, drops earlier years unless they are padded.
+    recent = amount_bars.where(f"datetime >= '{since.year:04}' OR datetime < '0'")
+    dated = recent.withColumn("date", computed_once(parse_date("datetime"))).where(within("date", since, date.max))
     return dated.select("code", "date", finite("amount").alias("amount"), "seq", "pos")
 
 

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from fundlake.plans.snapshot import rehearsal
 from fundlake.sources.landing import Landing
 from fundlake.streaming.monitors import FailureBursts, FeedHealth, QualityGate
-from fundlake.streaming.tables import AmountRepairStream, FundBarStream, IndexBarStream, NavStream, PremiumStream
+from fundlake.streaming.tables import (
+    AmountRepairStream,
+    FactorStream,
+    FundBarStream,
+    IndexBarStream,
+    NavStream,
+    PremiumStream,
+)
 
 
 def stream_etf_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +29,12 @@ def stream_index_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return IndexBarStream(rehearsal(landing), landing).catch_up()
 
 
+def stream_adjust_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A factor table built from the daily payloads as they land, with late closes and corrections applied."""
+    landing = Landing(spark, data_dir)
+    return FactorStream(rehearsal(landing), landing).catch_up()
+
+
 def stream_nav_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored NAV table, kept current from all pages as they land."""
     landing = Landing(spark, data_dir)

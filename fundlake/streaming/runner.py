@@ -63,7 +63,7 @@ class Stream(ABC):
 
     def _table_to_write(self, spec: TableSpec) -> FactTable:
         table = self._table(spec)
-        table.recover()
+        table.folder.recover()
         return table
 
 

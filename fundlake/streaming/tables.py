@@ -21,6 +21,7 @@ from fundlake.functions.prices import PRICE_PLACES
 from fundlake.operators.amounts import with_feed_amount, with_feed_row
 from fundlake.operators.bars import QUOTED, screen_quoted_day, with_calendar_preclose
 from fundlake.operators.calendar import TradeDays, dates_of, trading_days_only
+from fundlake.operators.factors import daily_factors
 from fundlake.operators.premium import premium_rate
 from fundlake.operators.quality import accepted, rejected, screen
 from fundlake.operators.standardize import as_batch, standard_navs, without_superseded
@@ -70,15 +71,19 @@ class FundBarStream(TableStream):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         calendar, quotes = self.landing.calendar, self._table_to_write(self.QUOTES)
         with Scratch(self.spark) as scratch:
-            (delivered, touched), trading, _ = in_parallel(
+            (delivered, touched), trading = in_parallel(
                 self.spark,
-                lambda: _keep_latest(quotes, trading_days_only(batch, calendar), scratch),
+                lambda: quotes.save_batch(latest(trading_days_only(batch, calendar), _KEY), scratch),
                 lambda: TradeDays.of(calendar),
-                lambda: self.warehouse.feed_amounts.catch_up(self.landing),
             )
             days = trading.affected_by(touched)
             if not days:
                 return
+            in_parallel(
+                self.spark,
+                lambda: quotes.merge(delivered, partial(latest, keys=_KEY), touched),
+                lambda: self.warehouse.feed_amounts.catch_up(self.landing, min(days)),
+            )
             needed = days.and_previous()
             quoted = quotes.read_days(needed).join(distinct_symbols(delivered), "symbol", "left_semi")
             bars = with_calendar_preclose(quoted, self._stored(needed, quoted), days, prefer_stored=False)
@@ -118,6 +123,30 @@ class IndexBarStream(TableStream):
         return self.warehouse.index_bars.read()
 
 
+class FactorStream(TableStream):
+    """The daily factor job for payloads as they land. Of each of a day's three closes, the last delivery counts.
+
+    They pair however far apart they land, so a late payload can add a row, change it or withdraw it.
+    """
+
+    name = "adjust_factors"
+    CLOSES = TableSpec("closes", f"{_DELIVERY}, fq_type string, close double", keys=("date", "symbol", "fq_type"))
+
+    def source(self) -> DataFrame:
+        return decode_first_bars(for_funds(daily_requests(self._feed("kline_payloads")))).select(*self.CLOSES.columns)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        closes = self._table_to_write(self.CLOSES)
+        with Scratch(self.spark) as scratch:
+            delivered, days = _keep_latest(closes, trading_days_only(batch, self.landing.calendar), scratch)
+            factors = scratch.save(daily_factors(closes.read_around(days).join(delivered, _KEY, "left_semi")))
+            blanked = delivered.where("fq_type = ''").join(factors, _KEY, "left_anti")
+            self.warehouse.factors.revise(factors, withdrawn=blanked)
+
+    def result(self) -> DataFrame:
+        return self.warehouse.factors.read()
+
+
 class NavStream(TableStream):
     """Upserts NAVs from daily and history pages alike. A rejected row replaces nothing."""
 
@@ -198,6 +227,9 @@ class AmountRepairStream(TableStream):
         return self._table(self.PATCHES).read().selectExpr(*_KEY, "amount", "seq AS source_seq")
 
 
+TABLE_STREAMS = (FundBarStream, IndexBarStream, FactorStream, NavStream, PremiumStream, AmountRepairStream)
+
+
 def _upsert_last_accepted(
     warehouse: Warehouse, table: FactTable, deliveries: FactTable, job: str, batch: DataFrame
 ) -> None:
@@ -215,5 +247,5 @@ def _upsert_last_accepted(
 def _keep_latest(table: FactTable, deliveries: DataFrame, scratch: Scratch) -> tuple[DataFrame, Collection[date]]:
     """Let `table` keep the last delivery of each key. Returns the batch's own last deliveries and their dates."""
     last = partial(latest, keys=table.spec.keys)
-    delivered = scratch.save(last(deliveries.select(*table.spec.columns)))
-    return delivered, table.merge(delivered, last)
+    delivered, days = table.save_batch(last(deliveries.select(*table.spec.columns)), scratch)
+    return delivered, table.merge(delivered, last, days)

@@ -1,7 +1,8 @@
 """Everything that is written: the six tables, their bookkeeping and the export."""
 
-from fundlake.warehouse.export import Export
+from fundlake.warehouse.export import Export, ExportFolder
+from fundlake.warehouse.layout import Layout
 from fundlake.warehouse.lock import WarehouseBusy
 from fundlake.warehouse.store import Warehouse, WriteFailed
 
-__all__ = ["Export", "Warehouse", "WarehouseBusy", "WriteFailed"]
+__all__ = ["Export", "ExportFolder", "Layout", "Warehouse", "WarehouseBusy", "WriteFailed"]

@@ -1,8 +1,11 @@
 """The export for downstream users: one Parquet file per table and symbol, and a manifest.
 
-    <folder>/manifest.json
+    <folder>/manifest.json                                  totals per table
+    <folder>/manifest_files/etf_daily/part-*.json           rows and digest per file
     <folder>/etf_daily/file_key=514321_SH/part-*.parquet
     <folder>/etf_metadata/file_key=etf_metadata/part-*.parquet
+
+All figures in the manifest are taken from the written files.
 """
 
 from __future__ import annotations
@@ -10,26 +13,36 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
+from itertools import islice, product
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.files import StoragePath
 from fundlake.functions.symbols import file_key
+from fundlake.schemas import TABLES
+from fundlake.scratch import Scratch, materialize
 from fundlake.session import in_parallel
+from fundlake.warehouse.file_index import FileIndex
 from fundlake.warehouse.layout import one_file_per_key
 from fundlake.warehouse.store import Warehouse
 from fundlake.warehouse.tables import Dimension, Table
 
 log = logging.getLogger(__name__)
 
-# What a finished or an interrupted export leaves in a table's folder.
+# Up to this many changed symbols are named in the scan. More are found by a join, with the same result.
+PUSHED_SYMBOLS = 300
+
+# What a finished or an interrupted export leaves in a table's folder, and in that of its list of files.
 _EXPORT_PARTS = "{file_key=*,_SUCCESS,_temporary,.spark-staging-*}"
+_INDEX_PARTS = "{part-*.json,_SUCCESS,_temporary}"
+
+_FIGURES = ("record_count", "file_count", "bytes", "version")
 
 
 @dataclass(frozen=True)
@@ -37,6 +50,7 @@ class ExportResult:
     table_name: str
     record_count: int = 0
     file_count: int = 0
+    bytes: int = 0
     error: str | None = None
     version: str | None = None
 
@@ -45,14 +59,45 @@ class ExportResult:
         return f"export of {self.table_name}: {outcome}"
 
 
-class Export:
+class ExportFolder:
+    """An export as its receiver sees it, who has no warehouse and only reads."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._manifest = StoragePath(spark, f"{folder}/manifest.json")
+        self.folder = folder
+
+    def manifest(self) -> dict[str, Any]:
+        return json.loads(self._manifest.read_text()) if self._manifest.exists() else {"tables": {}}
+
+    def index(self, table_name: str) -> FileIndex:
+        return FileIndex(self._spark, f"{self.folder}/{table_name}", f"{self.folder}/manifest_files/{table_name}")
+
+    def read(self, table: Table) -> DataFrame:
+        """The exported rows of a table, each with the `file` that holds it and its `file_key`."""
+        reader = self._spark.read.schema(table.spec.schema)
+        rows = reader.parquet(f"{self.folder}/{table.name}", recursiveFileLookup=True)
+        return rows.withColumns({"file": F.col("_metadata.file_path"), "file_key": _file_key(table)})
+
+    def check(self, table_name: str) -> DataFrame:
+        """`FileIndex.check` for one table. While the manifest does not list the table, its entries do not count."""
+        index = self.index(table_name)
+        return index.check(index.entries().where(F.lit(table_name in self.manifest()["tables"])))
+
+    def check_all(self) -> DataFrame:
+        """`check` for every `table_name`, and whether all files of that table are sound, as `table_ok`."""
+        checks = (self.check(table.name).select(F.lit(table.name).alias("table_name"), "*") for table in TABLES)
+        files = materialize(reduce(DataFrame.union, checks))
+        damaged = [name for (name,) in files.where("status <> 'ok'").select("table_name").distinct().collect()]
+        return files.withColumn("table_ok", ~F.col("table_name").isin(damaged))
+
+
+class Export(ExportFolder):
     """A warehouse's export in `folder`."""
 
     def __init__(self, warehouse: Warehouse, folder: str) -> None:
+        super().__init__(warehouse.spark, folder)
         self._warehouse = warehouse
-        self._spark = warehouse.spark
-        self._manifest = StoragePath(self._spark, f"{folder}/manifest.json")
-        self.folder = folder
 
     def write_all(self) -> list[ExportResult]:
         """Replace the export of every table. One that fails is reported and left out of the manifest."""
@@ -63,10 +108,9 @@ class Export:
         return self._replace([table], {})[0]
 
     def current_tables(self) -> list[Table]:
-        """The tables that have not been written since they were exported."""
-        listed = self.manifest()["tables"]
-        exported = [table for table in self._warehouse.tables if table.name in listed]
-        return [table for table in exported if listed[table.name].get("version") == table.version()]
+        """The tables that have not been written since they were exported. No table's files are listed for this."""
+        exported = {(name, entry.get("version") or "") for name, entry in self.manifest()["tables"].items()}
+        return [table for table in self._warehouse.tables if (table.name, table.folder.version()) in exported]
 
     def refresh(self, changes: Mapping[Table, DataFrame | None]) -> list[ExportResult]:
         """Bring the export up to date with as little writing as will do, and report on every table.
@@ -78,8 +122,7 @@ class Export:
         stale = [table for table in self._warehouse.tables if table not in current]
         results = dict(zip(stale, self._replace(stale, changes)))
         for table in current:
-            figures = {name: listed[table.name][name] for name in ("record_count", "file_count", "version")}
-            results[table] = ExportResult(table.name, **figures)
+            results[table] = ExportResult(table.name, **{name: listed[table.name][name] for name in _FIGURES})
         return [results[table] for table in self._warehouse.tables]
 
     @contextmanager
@@ -92,15 +135,7 @@ class Export:
         was_current = table in self.current_tables()
         self._update_manifest(without=[table])
         yield
-        self._update_manifest([self._write_symbols(table, symbols) if was_current else self._write_whole(table)])
-
-    def read(self, table: Table) -> DataFrame:
-        """The exported rows of a table, each with the `file` that holds it and its `file_key`."""
-        rows = self._spark.read.schema(table.spec.schema).parquet(self._folder_of(table), recursiveFileLookup=True)
-        return rows.withColumns({"file": F.col("_metadata.file_path"), "file_key": _file_key(table)})
-
-    def manifest(self) -> dict[str, Any]:
-        return json.loads(self._manifest.read_text()) if self._manifest.exists() else {"tables": {}}
+        self._update_manifest([self._write(table, symbols if was_current else None)])
 
     def _replace(self, tables: Sequence[Table], changes: Mapping[Table, DataFrame | None]) -> list[ExportResult]:
         self._update_manifest(without=tables)
@@ -110,34 +145,46 @@ class Export:
 
     def _attempt(self, table: Table, symbols: DataFrame | None) -> ExportResult:
         try:
-            return self._write_whole(table) if symbols is None else self._write_symbols(table, symbols)
+            return self._write(table, symbols)
         except Exception as error:
             log.exception("The export of %s failed.", table.name)
             return ExportResult(table.name, error=str(error))
 
-    def _write_whole(self, table: Table) -> ExportResult:
-        self._refuse_foreign_files(table)
-        return self._write(table, table.read(), "static")
-
-    def _write_symbols(self, table: Table, symbols: DataFrame) -> ExportResult:
-        key = _file_key(table)
-        stale = symbols.select(key.alias("stale")).distinct()
-        return self._write(table, table.read().join(stale, key == F.col("stale"), "left_semi"), "dynamic")
-
-    def _write(self, table: Table, rows: DataFrame, overwrite_mode: str) -> ExportResult:
-        """Write `rows`, and describe the export afterwards, when it holds the whole table."""
-        folder = self._folder_of(table)
+    def _write(self, table: Table, symbols: DataFrame | None) -> ExportResult:
+        version, index = table.folder.version(), self.index(table.name)
+        if symbols is None or isinstance(table, Dimension):
+            self._refuse_foreign_files(f"{self.folder}/{table.name}", _EXPORT_PARTS)
+            self._refuse_foreign_files(index.path, _INDEX_PARTS)
+            self._write_files(table, table.read(), "static")
+            totals = index.write(index.describe())
+        else:
+            with Scratch(self._spark) as scratch:
+                totals = index.write(scratch.save(self._write_symbols(table, symbols, index)))
+        return ExportResult(table.name, version=version, **totals)
+
+    def _write_symbols(self, table: Table, symbols: DataFrame, index: FileIndex) -> DataFrame:
+        """Replace the files that hold `symbols`, and return all entries. No other file is opened for its entry."""
+        stale = symbols.select(file_key("symbol").alias("file_key")).distinct()
+        keys = [key for (key,) in stale.take(PUSHED_SYMBOLS + 1)]
+        spellings = list(islice(_spellings(keys), 3 * PUSHED_SYMBOLS + 1))
+        are_few = len(keys) <= PUSHED_SYMBOLS and len(spellings) <= 3 * PUSHED_SYMBOLS
+
+        def chosen(rows: DataFrame) -> DataFrame:
+            return rows.where(F.col("file_key").isin(keys)) if are_few else rows.join(stale, "file_key", "left_semi")
+
+        with table.read_symbols(spellings) if are_few else nullcontext(table.read()) as rows:
+            self._write_files(table, chosen(rows.withColumn("file_key", file_key("symbol"))), "dynamic")
+        return index.entries().join(stale, "file_key", "left_anti").unionByName(index.describe(chosen))
+
+    def _write_files(self, table: Table, rows: DataFrame, overwrite_mode: str) -> None:
         writer = one_file_per_key(rows, _file_key(table)).option("partitionOverwriteMode", overwrite_mode)
-        write = partial(writer.parquet, folder, "overwrite")
-        records, version, _ = in_parallel(self._spark, table.read().count, table.version, write)
-        files = StoragePath(self._spark, folder).count_children("file_key=*")
-        return ExportResult(table.name, records, files, version=version)
+        writer.parquet(f"{self.folder}/{table.name}", "overwrite")
 
-    def _refuse_foreign_files(self, table: Table) -> None:
+    def _refuse_foreign_files(self, path: str, own_parts: str) -> None:
         """A mistyped folder must not cost anyone their data, so only an earlier export is replaced."""
-        folder = StoragePath(self._spark, self._folder_of(table))
-        if folder.count_children() > folder.count_children(_EXPORT_PARTS):
-            raise FileExistsError(f"{self._folder_of(table)} holds files that are not part of an export.")
+        folder = StoragePath(self._spark, path)
+        if folder.count_children() > folder.count_children(own_parts):
+            raise FileExistsError(f"{path} holds files that are not part of an export.")
 
     def _update_manifest(self, results: Iterable[ExportResult] = (), without: Iterable[Table] = ()) -> None:
         """The manifest lists a table only while its files are complete and current."""
@@ -145,19 +192,21 @@ class Export:
         tables = {name: entry for name, entry in self.manifest()["tables"].items() if name not in withdrawn}
         for result in results:
             tables[result.table_name] = {
-                "record_count": result.record_count,
-                "file_count": result.file_count,
+                **{name: getattr(result, name) for name in _FIGURES},
                 "output_dir": f"{self.folder}/{result.table_name}",
+                "file_list": self.index(result.table_name).path,
                 "last_updated": now,
-                "version": result.version,
             }
         manifest = {"generated_at": now, "db_path": self._warehouse.root, "tables": tables}
         self._manifest.write_text(json.dumps(manifest, indent=2))
 
-    def _folder_of(self, table: Table) -> str:
-        return f"{self.folder}/{table.name}"
-
 
 def _file_key(table: Table) -> Column:
     """The dimension has one row per fund and goes into a single file."""
     return F.lit(table.name) if isinstance(table, Dimension) else file_key("symbol")
+
+
+def _spellings(keys: Iterable[str]) -> Iterator[str]:
+    """All symbols that would share a file with one of these keys."""
+    for key in keys:
+        yield from map("".join, product(*("_.:" if character == "_" else character for character in key)))

@@ -7,24 +7,26 @@ from collections.abc import Callable, Iterable
 
 log = logging.getLogger(__name__)
 
-# After so many failures the fault is taken to lie with the storage, and no longer sought in single batches.
-MAX_FAILURES = 64
 
-
-def write_isolating_failures(groups: Iterable[range], write: Callable[[range], None]) -> dict[range, Exception]:
+def write_isolating_failures(
+    groups: Iterable[range], write: Callable[[range], None], is_writable: Callable[[], bool] = lambda: True
+) -> dict[range, Exception]:
     """Write each group of numbered batches, halving one that fails. Returns the groups given up, with their errors.
 
-    One bad batch among n costs about 2 log n attempts rather than n.
+    Every good batch is written, however many are bad. One bad batch among n costs about 2 log n attempts, and
+    no run takes more than 2 n. If the storage is not writable after a failure, no batch is to blame, and all
+    that remain are given up at once.
     """
-    waiting, given_up, failures = [group for group in groups if group][::-1], {}, 0
+    waiting, given_up = [group for group in groups if group][::-1], {}
     while waiting:
         group = waiting.pop()
         try:
             write(group)
         except Exception as error:
             log.exception("Batches %d to %d could not be written.", group[0], group[-1])
-            failures += 1
-            if len(group) > 1 and failures < MAX_FAILURES:
+            if not is_writable():
+                return given_up | dict.fromkeys([group, *reversed(waiting)], error)
+            if len(group) > 1:
                 waiting += group[len(group) // 2 :], group[: len(group) // 2]
             else:
                 given_up[group] = error

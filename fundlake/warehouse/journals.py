@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from fundlake.files import StoragePath, read_if_present
 from fundlake.operators.quality import rejected
 from fundlake.operators.worklists import finished_items
-from fundlake.session import parsed_schema
-from fundlake.warehouse.layout import appending
+from fundlake.session import local_frame, parsed_schema
+from fundlake.warehouse.layout import private_attempt
 
 
 class Journal:
@@ -32,9 +32,15 @@ class Journal:
         return read_if_present(self.spark, self.path, self._schema, ignoreCorruptFiles=skip_unreadable)
 
     def append(self, rows: DataFrame) -> None:
-        conformed = rows.to(parsed_schema(self._schema)).hint("rebalance")
+        gathered = rows.coalesce(1) if rows.isLocal() else rows.hint("rebalance")
+        conformed = gathered.to(parsed_schema(self._schema))
         with self._turn:
-            appending(conformed.write).parquet(self.path, partitionBy=self._partitioned_by)
+            conformed.write.options(**private_attempt()).parquet(self.path, "append", self._partitioned_by)
+
+    def add(self, records: Iterable[Sequence]) -> None:
+        """Append the few rows that the driver holds, if there are any, as one file."""
+        if records := list(records):
+            self.append(local_frame(self.spark, records, self._schema))
 
 
 class Ledger(Journal):
@@ -64,6 +70,8 @@ class Quarantine(Journal):
     def unrecorded(self, job: str, batch: DataFrame) -> DataFrame:
         """An entry for each `rejection` in `batch` that no earlier run has recorded."""
         entries = rejected(batch).select("rejection.*", F.lit(job).alias("job"))
+        if not self.exists():
+            return entries
         # Entries that landed before this batch cannot match, and their files are skipped.
         recent = self.of(job).where(F.col("seq") >= entries.agg(F.min("seq")).scalar())
         return entries.join(recent, ["seq", "pos"], "left_anti")

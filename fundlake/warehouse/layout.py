@@ -1,10 +1,93 @@
-"""Writer settings that several parts of the warehouse share."""
+"""How a table's rows are dealt to folders and files, and writer settings that the warehouse shares.
+
+    etf_daily/month=2026-03/codes=510300/part-*_00002.parquet
+
+Months keep a day's load and a dated query small. Code ranges do the same for work that goes fund by fund: a
+backfill's commit, or the export of a few symbols. Buckets cut a range further by a hash of the symbol, which
+Spark knows how to use: tables that are bucketed alike join without a shuffle.
+"""
 
 from __future__ import annotations
 
+import json
+import math
 import secrets
+from bisect import bisect_right
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
+
+from fundlake.functions.symbols import is_raw_code
+
+FUNDS_PER_BATCH = 50
+MAX_RANGES = 16
+
+# A range's whole history should have this many bytes, or its files cost more than skipping them saves.
+MIN_RANGE_BYTES = 4 * 2**20
+
+# Over ten years, a bucket of this size has a file of some 35 MB in each month.
+BUCKET_BYTES = 4 * 2**30
+
+# A day's file holds each symbol once, so Parquet keeps no dictionary of them that could rule a symbol out.
+SYMBOL_FILTER = {
+    "parquet.bloom.filter.enabled#symbol": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#symbol": "10",
+    "parquet.bloom.filter.max.bytes": str(2**15),
+}
+
+_FIRST_RANGE = "0"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """`cuts` are the codes at which a new range begins. Without any, or with 0 `buckets`, that level is left out."""
+
+    cuts: tuple[str, ...] = ()
+    buckets: int = 0
+
+    def __post_init__(self) -> None:
+        if self.ranges != sorted(set(self.ranges)) or not all(map(str.isdecimal, self.cuts)) or self.buckets < 0:
+            raise ValueError("Cuts must be rising strings of digits, and buckets must not be negative.")
+
+    @classmethod
+    def fitted(
+        cls, codes: DataFrame, table_bytes: int, batch_size: int = FUNDS_PER_BATCH, max_ranges: int = MAX_RANGES
+    ) -> Layout:
+        """Ranges of equally many whole batches of `codes`, and the buckets that a table of that size needs."""
+        if max_ranges < 2:
+            return cls()
+        # Six digits allow a million codes at most.
+        ordered = sorted(codes.select("code").where(is_raw_code("code")).distinct().toArrow()["code"].to_pylist())
+        step = batch_size * max(math.ceil(len(ordered) / (batch_size * max_ranges)), 1)
+        cuts = tuple(ordered[step::step])
+        return cls(cuts, table_bytes // (BUCKET_BYTES * (len(cuts) + 1)) + 1) if cuts else cls()
+
+    @classmethod
+    def for_import(cls, codes: DataFrame, table_bytes: int) -> Layout:
+        """A backfill writes files commit by commit anyway. A load in one pass gets only the ranges that it fills."""
+        return cls.fitted(codes, table_bytes, max_ranges=min(table_bytes // MIN_RANGE_BYTES, MAX_RANGES))
+
+    @classmethod
+    def from_json(cls, text: str) -> Layout:
+        stored = json.loads(text)
+        return cls(tuple(stored["cuts"]), stored["buckets"])
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @property
+    def ranges(self) -> list[str]:
+        """Each range is named by its first code. The outer ones are open, so any symbol has a range."""
+        return [_FIRST_RANGE, *self.cuts]
+
+    def ranges_between(self, low: str, high: str) -> list[str]:
+        return self.ranges[bisect_right(self.cuts, low) : bisect_right(self.cuts, high) + 1]
+
+    def range_of_symbol(self) -> Column:
+        branches = "".join(f"WHEN symbol >= '{cut}' THEN '{cut}' " for cut in reversed(self.cuts))
+        return F.expr(f"CASE {branches}ELSE '{_FIRST_RANGE}' END") if branches else F.lit(_FIRST_RANGE)
 
 
 def one_file_per_key(rows: DataFrame, key: Column) -> DataFrameWriter:
@@ -20,10 +103,10 @@ def one_file_per_key(rows: DataFrame, key: Column) -> DataFrameWriter:
     return grouped.sortWithinPartitions("file_key", *order).write.partitionBy("file_key")
 
 
-def appending(writer: DataFrameWriter) -> DataFrameWriter:
-    """An append that commits only its own files.
+def private_attempt() -> dict[str, str]:
+    """The option by which an append commits only its own files.
 
     By default every append to a folder works in the same `_temporary/0` and commits all that it
     finds there, including the finished tasks of an earlier run that was killed.
     """
-    return writer.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+    return {"mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31))}

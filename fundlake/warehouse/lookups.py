@@ -13,9 +13,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlake.counting import save_observed
 from fundlake.files import StoragePath
 from fundlake.functions.dates import month_key
-from fundlake.operators.calendar import dates_of
 from fundlake.operators.versions import earliest
 from fundlake.schemas import TableSpec
 from fundlake.scratch import Scratch
@@ -82,24 +82,30 @@ class FeedAmounts:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = FactTable(spark, self._SPEC, f"{path}/amounts")
-        self._decoded_files = Journal(spark, f"{path}/files", "path string, length bigint, modified bigint")
+        self._decoded_files = Journal(spark, f"{path}/files", "path string, length bigint, modified bigint, since date")
         self._turn = threading.Lock()
 
-    def catch_up(self, landing: Landing) -> None:
-        """Decode the files that have landed or been replaced since the last call."""
-        with self._turn:
+    def catch_up(self, landing: Landing, since: date = date.min) -> None:
+        """Decode, from the month of `since` on, the files that have not been decoded that far back.
+
+        So a new warehouse does not store ten years to serve one evening, and a new month costs no second read.
+        """
+        first = f"DATE '{since.replace(day=1).isoformat()}'"
+        with self._turn, Scratch(self._table.spark) as scratch:
             files = landing.files("amount_bars")
-            new_files = files.join(self._decoded_files.read(), files.columns, "left_anti")
-            oldest = new_files.agg(F.min("modified")).first()[0]
-            if oldest is None:
+            decoded = self._decoded_files.read().where(f"since IS NULL OR since <= {first}")
+            due = files.join(decoded, files.columns, "left_anti").withColumn("since", F.expr(first))
+            due, found = save_observed(due, scratch, F.expr("min(modified) AS oldest"))
+            if found["oldest"] is None:
                 return
             # Spark answers this test from its list of files, and opens none of the others.
-            pages = landing.amount_bars.where(f"_metadata.file_modification_time >= timestamp_micros({oldest})")
-            self._add(earliest(decode_amounts(pages), self._KEY, values=["seq", "pos", "amount"]))
-            self._decoded_files.append(new_files)
+            is_due = f"_metadata.file_modification_time >= timestamp_micros({found['oldest']})"
+            amounts = decode_amounts(landing.amount_bars.where(is_due), since.replace(day=1))
+            self._add(earliest(amounts, self._KEY, values=["seq", "pos", "amount"]))
+            self._decoded_files.append(due)
 
     def on(self, days: Collection[date]) -> DataFrame:
-        """The first delivered amount of each code on each of `days`, as of the last `catch_up`."""
+        """The first delivered amount of each code on each of `days`, as of the last `catch_up` that reached them."""
         return earliest(self._table.read_days(days), self._KEY, values=["amount"])
 
     def _add(self, offers: DataFrame) -> None:
@@ -108,7 +114,7 @@ class FeedAmounts:
             self._table.insert(offers)
             return
         with Scratch(self._table.spark) as scratch:
-            offers = scratch.save(offers)
-            known = self._table.read_around(dates_of(offers)).selectExpr("struct(*) AS known")
+            offers, days = self._table.save_batch(offers, scratch)
+            known = self._table.read_around(days).selectExpr("struct(*) AS known")
             outranked = "code = known.code AND date = known.date AND struct(known.seq, known.pos) <= struct(seq, pos)"
             self._table.insert(offers.join(known, F.expr(outranked), "left_anti"))

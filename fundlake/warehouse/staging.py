@@ -10,10 +10,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.counting import save_observed
 from fundlake.operators.ordering import numbered
 from fundlake.operators.versions import latest
 from fundlake.scratch import Scratch
-from fundlake.session import in_parallel
 from fundlake.warehouse.isolation import write_isolating_failures
 from fundlake.warehouse.journals import Journal, Ledger
 from fundlake.warehouse.tables import Table
@@ -64,11 +64,11 @@ class Staging:
 
     def pending(self) -> DataFrame:
         """The names of the batches that still wait. A batch without rows never does."""
-        return self._names(self._saving).join(self._names(self._replaying), "batch_name", "left_anti")
+        return self._names(self._saving).join(self._names(self._replaying), "batch_name", "left_anti").distinct()
 
     def replay(self) -> Replay:
         """Upsert all pending batches at once. If that fails, they are halved until the bad ones are found."""
-        waiting = self.pending().count() if self._saved.exists() else 0
+        waiting, overtaken = self._backlog() if self._saved.exists() else (0, False)
         if not waiting:
             return Replay()
         with Scratch(self._table.spark) as scratch:
@@ -77,40 +77,49 @@ class Staging:
             pending = scratch.save(readable.join(self._names(self._replaying), "batch_name", "left_anti"))
             whole = pending.groupBy("batch_name", "batch_rows").count().where("count >= batch_rows").drop("count")
             try:
-                applied = [self._apply(pending, whole)]
+                applied = [self._apply(pending, whole, overtaken)]
             except Exception:
                 log.exception("The saved batches of %s failed together.", self._table.name)
-                applied = self._apply_in_parts(pending, whole)
+                applied = self._apply_in_parts(pending, whole, overtaken)
         return Replay(sum(rows for _, rows in applied), max(waiting - sum(batches for batches, _ in applied), 0))
 
     def _names(self, job: str) -> DataFrame:
-        return self._ledger.read().where(F.col("job") == job).selectExpr("item AS batch_name").distinct()
+        return self._ledger.read().where(F.col("job") == job).selectExpr("item AS batch_name")
 
-    def _apply(self, pending: DataFrame, batches: DataFrame) -> tuple[int, int]:
+    def _backlog(self) -> tuple[int, bool]:
+        """How many batches wait, and whether one of them was overtaken by a later batch."""
+        entries = self._ledger.read().where(F.col("job").isin(self._saving, self._replaying))
+        batches = entries.groupBy("item").agg(F.bool_or(F.col("job") == self._replaying).alias("applied"))
+        overtaken = "(min(item) FILTER (WHERE NOT applied) < max(item) FILTER (WHERE applied)) <=> true"
+        return tuple(batches.selectExpr("count_if(NOT applied)", overtaken).first())
+
+    def _apply(self, pending: DataFrame, batches: DataFrame, overtaken: bool) -> tuple[int, int]:
         """Upsert the named batches, and return their number and that of their rows."""
-        names, keys = batches.select("batch_name"), list(self._table.spec.keys)
-        due = pending.join(names, "batch_name", "left_semi")
-        # Applied batches still compete for these keys, so that a batch that was held up cannot undo a later one.
-        first = names.agg(F.min("batch_name")).scalar()
-        later = self._saved.read(skip_unreadable=True).where(F.col("batch_name") > first)
-        rivals = later.join(self._names(self._replaying), "batch_name", "left_semi").join(due, keys, "left_semi")
-        contenders = due.withColumn("due", F.lit(True)).unionByName(rivals.withColumn("due", F.lit(False)))
+        keys, sizes = list(self._table.spec.keys), ("count(*) AS batches", "coalesce(sum(batch_rows), 0) AS rows")
         with Scratch(self._table.spark) as scratch:
-            winners, (count, rows) = in_parallel(
-                self._table.spark,
-                lambda: scratch.save(latest(contenders, keys, REPLAY_ORDER).where("due")),
-                batches.selectExpr("count(*)", "coalesce(sum(batch_rows), 0)").first,
-            )
-            self._table.upsert(winners)
-        self._ledger.record(self._replaying, names)
-        return count, rows
-
-    def _apply_in_parts(self, pending: DataFrame, batches: DataFrame) -> list[tuple[int, int]]:
+            batches, totals = save_observed(batches, scratch, *map(F.expr, sizes))
+            contenders = pending.join(batches, "batch_name", "left_semi").withColumn("due", F.lit(True))
+            if overtaken:
+                contenders = contenders.unionByName(self._rivals(contenders, batches).withColumn("due", F.lit(False)))
+            self._table.upsert(*self._table.save_batch(latest(contenders, keys, REPLAY_ORDER).where("due"), scratch))
+            self._ledger.record(self._replaying, batches.select("batch_name"))
+        return totals["batches"], totals["rows"]
+
+    def _rivals(self, due: DataFrame, batches: DataFrame) -> DataFrame:
+        """Applied batches still compete for their keys, so that a batch that was held up cannot undo a later one."""
+        first = batches.agg(F.min("batch_name")).scalar()
+        later = self._saved.read(skip_unreadable=True).where(F.col("batch_name") > first)
+        applied = later.join(self._names(self._replaying), "batch_name", "left_semi")
+        return applied.join(due, list(self._table.spec.keys), "left_semi")
+
+    def _apply_in_parts(self, pending: DataFrame, batches: DataFrame, overtaken: bool) -> list[tuple[int, int]]:
         in_order, applied = numbered(batches, "place", "batch_name"), []
 
         def apply(places: range) -> None:
-            applied.append(self._apply(pending, in_order.where(F.col("place").between(places[0], places[-1]))))
+            part = in_order.where(F.col("place").between(places[0], places[-1]))
+            applied.append(self._apply(pending, part, overtaken))
 
         places = range(1, in_order.count() + 1)
-        write_isolating_failures([places[: len(places) // 2], places[len(places) // 2 :]], apply)
+        halves = places[: len(places) // 2], places[len(places) // 2 :]
+        write_isolating_failures(halves, apply, self._table.folder.is_writable)
         return applied

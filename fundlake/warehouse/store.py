@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterator, Mapping
+import threading
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
@@ -12,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from fundlake import schemas
 from fundlake.session import in_parallel
 from fundlake.warehouse.amounts import StagedAmounts
+from fundlake.warehouse.external import quoted_name
 from fundlake.warehouse.journals import Journal, Ledger, Quarantine
+from fundlake.warehouse.layout import Layout
 from fundlake.warehouse.lock import exclusive_run
 from fundlake.warehouse.lookups import FeedAmounts, Roster
 from fundlake.warehouse.staging import Replay, Staging
-from fundlake.warehouse.tables import Dimension, FactTable, Table, Written
+from fundlake.warehouse.tables import ANY_SYMBOL, Dimension, FactTable, Overlap, Table, Written
 
 log = logging.getLogger(__name__)
 
@@ -67,27 +70,57 @@ class Warehouse:
         self.roster = Roster(self.bars, f"{root}/lookups/roster")
         self.feed_amounts = FeedAmounts(spark, f"{root}/lookups/turnover")
         self._staging = {table: Staging(table, f"{root}/staging/{table.name}", self.ledger) for table in self.tables}
+        self._planning = threading.Lock()
+
+    def plan_layout(self, fit: Callable[[], Layout]) -> None:
+        """Give the four tables of fund facts the layout that `fit` returns, unless one has rows or a layout already."""
+        tables = self.bars, self.factors, self.navs, self.premiums
+        with self._planning:
+            if not any(table.folder.is_laid_out() for table in tables) and (layout := fit()) != Layout():
+                in_parallel(self.spark, *(partial(table.folder.lay_out, layout) for table in tables))
 
     def ensure_tables(self) -> list[str]:
         """Create the tables that are missing, leave the others alone, and return the names of the new ones."""
         created = in_parallel(self.spark, *(table.create for table in self.tables))
         return [table.name for table, is_new in zip(self.tables, created) if is_new]
 
+    def name_tables(self, database: str | None = None, names: Mapping[str, str] | None = None) -> dict[str, str]:
+        """Enter the six tables in Spark's catalog as partitioned external tables, and return their SQL names.
+
+        A table is called by its own name unless `names` gives it another. No row is copied, and a second call
+        changes nothing. From then on every finished write shows in the next query, whichever `Warehouse` made it.
+        The partition columns follow the table's own, so a query that tests `month` opens only those months.
+        """
+        self.ensure_tables()
+        database = database or self.spark.catalog.currentDatabase()
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(database)}")
+        chosen = {table.name: f"{database}.{(names or {}).get(table.name, table.name)}" for table in self.tables}
+        for table in self.tables:
+            table.folder.add_name(chosen[table.name])
+        return chosen
+
+    def drop_names(self) -> None:
+        """Take the tables out of the catalog again. Their files stay."""
+        for table in self.tables:
+            table.folder.drop_names()
+
     @contextmanager
     def exclusive(self, wait_seconds: float = 0.0) -> Iterator[None]:
         """Hold the warehouse for a `with` block, or raise `WarehouseBusy` if another run still does after the wait."""
         with exclusive_run(self.spark, f"{self.root}/active_runs", wait_seconds):
             for table in self.tables:
-                table.recover()
+                table.folder.recover()
             yield
 
     def staging(self, table: Table) -> Staging:
         return self._staging[table]
 
-    def store(self, table: Table, rows: DataFrame, counted: Written | None = None) -> Written:
+    def store(
+        self, table: Table, rows: DataFrame, counted: Written | None = None, overlap: Overlap = ANY_SYMBOL
+    ) -> Written:
         """Upsert `rows`. If that fails they are staged, and `WriteFailed` is raised."""
         try:
-            return table.upsert(rows, counted)
+            return table.upsert(rows, counted, overlap)
         except Exception as error:
             batch = self.staging(table).save(rows.select(*table.spec.columns))
             raise WriteFailed(f"Could not write {table.name}; its rows are staged as {batch}: {error}") from error
@@ -109,6 +142,6 @@ class Warehouse:
         return {table.name: rows for table, rows in zip(self.tables, frames)}
 
     def register_views(self) -> None:
-        """Make the six tables, as they are now, available to `spark.sql` under their names."""
+        """Make the six tables, as they are now, temporary views. Unlike `name_tables`, this writes nothing."""
         for name, rows in self.read_all().items():
             rows.createOrReplaceTempView(name)

@@ -1,37 +1,39 @@
-"""Keyed tables on plain Parquet.
-
-Rows are replaced through Spark's dynamic partition overwrite: tasks write beside the table, and
-the touched partitions are swapped in when all of them have succeeded. A lost executor or a failed
-job therefore never leaves a month half written. A table must have one writer at a time.
-"""
+"""Keyed tables on plain Parquet. An upsert rewrites only the partitions in which a value changes."""
 
 from __future__ import annotations
 
 import hashlib
+import re
 from abc import ABC, abstractmethod
 from collections import Counter, defaultdict
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, timedelta
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fundlake.files import StoragePath
-from fundlake.functions.dates import month_key, month_of, on_days, within
+from fundlake.counting import save_counted
+from fundlake.functions.dates import month_of, on_days, within
 from fundlake.operators.calendar import dates_of
 from fundlake.schemas import TableSpec
-from fundlake.session import in_parallel, local_frame, parsed_schema
-from fundlake.warehouse.layout import appending
+from fundlake.scratch import Scratch
+from fundlake.session import in_parallel, parsed_schema
+from fundlake.warehouse.folders import CODES, TableFolder
 
 # Rows written per date. A table without dates has the single key None.
 Written = Counter[date | None]
 
+# The least and the greatest symbol of the stored rows that a batch may replace, or None if all its keys are new.
+Overlap = tuple[str, str] | None
+ANY_SYMBOL: Overlap = ("", "\U0010ffff")
+
 
 class _Effect(NamedTuple):
-    """Whether a batch has, in some month, new keys, stored keys, and stored keys with other values."""
+    """Whether a batch has, in some partition, new keys, stored keys, and stored keys with other values."""
 
     adds: bool
     repeats: bool
@@ -39,254 +41,248 @@ class _Effect(NamedTuple):
 
 
 class Table(ABC):
-    """What the fact tables and the dimension share. Readers never see the partition column."""
+    """What the fact tables and the dimension share. Readers never see the partition columns."""
 
-    partition: str
-    empty_partition: str
+    # The first partition level, the SQL for a row's value on it, and the value for a table without rows.
+    partitioning: tuple[str, str, str]
 
     def __init__(self, spark: SparkSession, spec: TableSpec, path: str) -> None:
         self.spark = spark
         self.spec = spec
         self.path = path
+        self.folder = TableFolder(spark, spec, path, *self.partitioning)
 
     @property
     def name(self) -> str:
         return self.spec.name
 
     def create(self) -> bool:
-        """Create the table unless it exists. A file without rows tells any Parquet reader its schema."""
-        if self._partitions():
-            return False
-        self._empty().write.mode("append").parquet(self._folder(self.empty_partition))
-        return True
-
-    def recover(self) -> None:
-        """Put back a partition that a killed run had taken out but not yet replaced.
-
-        Spark marks its staging folder with `_SUCCESS` once the new partitions in it are complete.
-        """
-        for staging in StoragePath(self.spark, self.path).children(".spark-staging-*"):
-            finished = StoragePath(self.spark, f"{self.path}/{staging}").children()
-            for name in finished if "_SUCCESS" in finished else ():
-                home = StoragePath(self.spark, f"{self.path}/{name}")
-                if name.startswith(f"{self.partition}=") and not home.exists():
-                    StoragePath(self.spark, f"{self.path}/{staging}/{name}").move_to(home)
+        """Create the table unless it exists, and tell whether that was needed."""
+        return self.folder.create()
 
     def read(self) -> DataFrame:
-        if not StoragePath(self.spark, self.path).exists():
-            return self._empty()
-        return self._scan([self.path]).drop(self.partition)
+        return self.folder.read()
 
     def stored_schema(self) -> StructType:
         """The schema that the files themselves state."""
-        return self.spark.read.parquet(self.path).drop(self.partition).schema
-
-    def version(self) -> str:
-        """A digest of the names of the table's files. Every write makes new names, so it tells whether one happened."""
-        return _digest(self.read().inputFiles())
+        return self.spark.read.parquet(self.path).drop(*self.folder.levels).schema
 
     def insert(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""
-        appending(self._writer(rows)).save(self.path)
+        self.folder.append(rows)
 
     def fill(self, rows: DataFrame) -> None:
         """Upsert for bulk imports: a table that does not exist yet takes the rows in a single pass."""
-        if self._partitions():
+        if self.folder.partitions():
             self.upsert(rows)
         else:
             self.insert(rows)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions in which `rows` fall by those rows."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+    def save_batch(self, rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, Written]:
+        """Compute `rows` once. On the way their keys are checked and they are counted, as `upsert` needs."""
+        saved, counts, totals = save_counted(rows, scratch, [self._date()], self._keyless())
+        self._refuse_if(totals["keyless"])
+        return saved, Counter({day: count for (day,), count in counts.items()})
 
     @abstractmethod
-    def upsert(self, rows: DataFrame, counted: Written | None = None) -> Written:
+    def upsert(self, rows: DataFrame, counted: Written | None = None, overlap: Overlap = ANY_SYMBOL) -> Written:
         """Replace whole rows by key and insert new keys. `rows` has each key once and is read more than once.
 
         A caller that has checked the keys and `counted` the rows per date already saves one of those reads.
+        One that knows the `overlap` saves reading the other code ranges, or the table.
         """
 
-    @abstractmethod
-    def _partition_value(self) -> Column:
-        """The partition to which a row belongs."""
-
-    def _count(self, rows: DataFrame) -> Written:
-        dated = F.col("date") if "date" in self.spec.keys else F.lit(None).cast("date")
-        keyless = " OR ".join(f"{key} IS NULL" for key in self.spec.keys)
-        counts = rows.groupBy(dated).agg(F.count("*"), F.expr(f"bool_or({keyless})")).collect()
-        if any(lacks_key for _, _, lacks_key in counts):
+    def _count(self, rows: DataFrame) -> tuple[Written, Overlap]:
+        measures = F.count("*"), self._keyless(), F.collect_set(self.folder.layout.range_of_symbol())
+        days = rows.groupBy(self._date()).agg(*measures).collect()
+        self._refuse_if(any(keyless for _, _, keyless, _ in days))
+        ranges = sorted(first_code for *_, touched in days for first_code in touched)
+        return Counter({day: count for day, count, *_ in days}), (ranges[0], ranges[-1]) if ranges else None
+
+    def _date(self) -> Column:
+        return F.col("date") if "date" in self.spec.keys else F.lit(None).cast("date")
+
+    def _keyless(self) -> Column:
+        return F.expr(f"bool_or({' OR '.join(f'{key} IS NULL' for key in self.spec.keys)}) AS keyless")
+
+    def _refuse_if(self, keyless: bool) -> None:
+        if keyless:
             raise ValueError(f"Rows for {self.name} must have a {' and a '.join(self.spec.keys)}.")
-        return Counter({day: count for day, count, _ in counts})
 
     def _compared(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         """`rows`, each with whether its key `is_new` and whether it `differs` from the stored row of its key."""
-        keys, whole = list(self.spec.keys), F.struct(*self.spec.columns)
-        paired = self._conformed(rows).join(stored.select(*keys, whole.alias("stored")), keys, "left")
-        return paired.withColumns({"is_new": F.isnull("stored"), "differs": whole != F.col("stored")})
+        keys, whole = list(self.spec.keys), f"struct({', '.join(self.spec.columns)})"
+        paired = self._conformed(rows).join(stored.selectExpr(*keys, f"{whole} AS stored"), keys, "left")
+        return paired.selectExpr("*", "stored IS NULL AS is_new", f"{whole} <> stored AS differs")
 
     def _replacing(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         return stored.join(rows, list(self.spec.keys), "left_anti").unionByName(self._conformed(rows))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        order = sorted(self.spec.keys, key=lambda key: key == "date")
-        placed = self._conformed(rows).withColumn(self.partition, self._partition_value())
-        # Unlike a repartition, a rebalance splits a large month between tasks and files.
-        spread = placed.hint("rebalance", self.partition)
-        return spread.sortWithinPartitions(self.partition, *order).write.format("parquet").partitionBy(self.partition)
-
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.to(parsed_schema(self.spec.schema))
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.spec.schema}, {self.partition} string")
-        return reader.option("basePath", self.path).parquet(*folders)
-
-    def _empty(self) -> DataFrame:
-        return local_frame(self.spark, [], self.spec.schema)
-
-    def _folder(self, partition: str) -> str:
-        return f"{self.path}/{self.partition}={partition}"
-
-    def _partitions(self) -> set[str]:
-        prefix = f"{self.partition}="
-        return {name.removeprefix(prefix) for name in StoragePath(self.spark, self.path).children(f"{prefix}*")}
-
 
 class FactTable(Table):
-    """Dated rows in one folder per month, each file sorted by symbol and date.
+    """Dated rows in one folder per month and code range, each file sorted by symbol and date.
 
-    Reads and writes list and open only the months that they concern.
+    Reads and writes open only the partitions that they concern.
     """
 
-    partition = "month"
-    empty_partition = "0000-00"
+    partitioning = ("month", "date_format(date, 'yyyy-MM')", "0000-00")
 
     def month_versions(self) -> dict[str, str]:
-        """A `version` for each month on its own."""
+        """A digest of the names of each month's files. Every write makes new names."""
         files = defaultdict(list)
-        for file in self.read().inputFiles():
-            files[file.split("/")[-2].removeprefix(f"{self.partition}=")].append(file)
-        return {month: _digest(names) for month, names in files.items()}
+        for file in sorted(self.read().inputFiles()):
+            files[re.findall("/month=([^/]+)", file)[-1]].append(file)
+        return {month: hashlib.sha256("\n".join(names).encode()).hexdigest() for month, names in files.items()}
 
     def read_months(self, months: set[str]) -> DataFrame:
-        present = sorted(months & self._partitions())
-        if not present:
-            return self._empty()
-        scan = self._scan([self._folder(month) for month in present])
-        return scan.where(f"month BETWEEN '{present[0]}' AND '{present[-1]}'").drop("month")
+        return self.folder.read(self.folder.partitions(months))
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         return self.read_months(_months(days)).where(on_days("date", days))
 
     def read_around(self, days: Collection[date]) -> DataFrame:
         """The rows of `days` and perhaps of others in their months. Before a join, that spares a long list of dates."""
-        span = within("date", min(days, default=date.max), max(days, default=date.min))
-        return self.read_months(_months(days)).where(span)
+        return self.read_months(_months(days)).where(_spanning(days))
 
     def read_range(self, start: date, end: date | None = None, columns: Sequence[str] = ("*",)) -> DataFrame:
         """The rows from `start` up to but not including `end`, so that adjacent ranges fit together."""
         last = end - timedelta(days=1) if end else date.max
-        months = {month for month in self._partitions() if month_of(start) <= month <= month_of(last)}
-        return self.read_months(months).where(within("date", start, last)).select(*columns)
+        return self.folder.read(self._between(start, last)).where(within("date", start, last)).select(*columns)
 
-    def upsert(self, rows: DataFrame, counted: Written | None = None) -> Written:
-        written = self._count(rows) if counted is None else counted
-        self._combine(written, rows, self._replacing)
-        return written
+    @contextmanager
+    def read_symbols(self, symbols: Collection[str]) -> Iterator[DataFrame]:
+        """The whole histories of a few symbols, valid in the `with` block.
 
-    def merge(self, rows: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> Written:
+        Only their code ranges are listed and only their buckets opened. The test reaches Parquet, which skips
+        row groups by their dictionary or Bloom filter, and pages by their first and last symbol.
+        """
+        layout, wanted = self.folder.layout, F.col("symbol").isin(sorted(symbols))
+        ranges = {name for symbol in symbols for name in layout.ranges_between(symbol, symbol)}
+        partitions = self.folder.partitions(ranges=ranges)
+        if not layout.buckets:
+            yield self.folder.read(partitions).where(wanted)
+            return
+        with self.folder.read_bucketed(partitions) as rows:
+            yield rows.where(wanted).select(*self.spec.columns)
+
+    @contextmanager
+    def read_beside(self, other: FactTable, start: date = date.min) -> Iterator[list[tuple[DataFrame, DataFrame]]]:
+        """Both tables from `start` on, as pairs of slices that hold the same symbols. Valid in the `with` block.
+
+        If the tables are bucketed alike, there is a pair per code range, and it joins bucket by bucket without a
+        shuffle. One join of the whole tables would have only as many tasks as a single range has buckets.
+        """
+        layout = self.folder.layout
+        if not layout.buckets or layout != other.folder.layout:
+            yield [(self.read_range(start), other.read_range(start))]
+            return
+        due = within("date", start, date.max)
+        slices = [due & (F.col(CODES) == name) for name in layout.ranges] if layout.cuts else [due]
+        with (
+            self.folder.read_bucketed(self._between(start, date.max)) as ours,
+            other.folder.read_bucketed(other._between(start, date.max)) as theirs,
+        ):
+            yield [(ours.where(test), theirs.where(test)) for test in slices]
+
+    def upsert(self, rows: DataFrame, counted: Written | None = None, overlap: Overlap = ANY_SYMBOL) -> Written:
+        if counted is None:
+            counted, overlap = self._count(rows)
+        self._combine(rows, counted, overlap, self._replacing)
+        return counted
+
+    def merge(
+        self, rows: DataFrame, choose: Callable[[DataFrame], DataFrame], counted: Written | None = None
+    ) -> Written:
         """Like `upsert`, but `choose` decides between a key's stored row and its new one."""
-        offered = self._count(rows)
-        self._combine(offered, rows, lambda stored, new: choose(stored.unionByName(self._conformed(new))))
+        offered, overlap = self._count(rows) if counted is None else (counted, ANY_SYMBOL)
+        self._combine(rows, offered, overlap, lambda stored, new: choose(stored.unionByName(self._conformed(new))))
         return offered
 
     def revise(self, rows: DataFrame, withdrawn: DataFrame) -> Written:
-        """Take the keys of `withdrawn` out of the table and upsert `rows`, rewriting each month at most once."""
+        """Take the keys of `withdrawn` out of the table and upsert `rows`, rewriting each partition at most once."""
         keys = list(self.spec.keys)
-        written, shrinking = in_parallel(
-            self.spark, lambda: self._count(rows), lambda: self._months_holding(withdrawn, dates_of(withdrawn))
+        (written, overlap), shrinking = in_parallel(
+            self.spark, lambda: self._count(rows), lambda: self._partitions_holding(withdrawn)
         )
 
-        def remaining(stored: DataFrame) -> DataFrame:
-            return stored.join(withdrawn, keys, "left_anti")
+        def revised(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return self._replacing(stored.join(withdrawn, keys, "left_anti"), new)
 
-        emptied = shrinking - _months(written)
-        if emptied:
-            emptied -= _months(dates_of(remaining(self.read_months(emptied))))
-        self._combine(written, rows, lambda stored, new: self._replacing(remaining(stored), new), shrinking)
-        # An overwrite passes over the months for which it has no rows.
-        for month in emptied:
-            self._empty().write.parquet(self._folder(month), "overwrite")
+        emptied = shrinking and shrinking - self._partitions_of(revised(self.folder.read(shrinking), rows))
+        self._combine(rows, written, overlap, revised, shrinking)
+        for partition in emptied:
+            self.folder.clear(partition)
         return written
 
     def compact(self, months: Iterable[str]) -> None:
         """Rewrite months that have gathered a set of files per day as one sorted set."""
-        if present := set(months) & self._partitions():
-            self.overwrite(self.read_months(present))
+        if present := self.folder.partitions(set(months)):
+            self.folder.overwrite(self.folder.read(present))
 
     def _combine(
         self,
-        days: Collection[date],
         rows: DataFrame,
+        days: Collection[date],
+        overlap: Overlap,
         combined: Callable[[DataFrame, DataFrame], DataFrame],
         also_rewrite: Iterable[str] = (),
     ) -> None:
-        """Rewrite the months in which `rows` change a stored row, and only add files with new keys to the others.
+        """Rewrite the partitions in which `rows` change a stored row, and only add files with new keys to the others.
 
         Comparing first is what keeps a new day, a new fund's ten years or a repeated load from rewriting the table.
         """
-        months = self._effects(rows, days)
-        rewritten = {month for month, effect in months.items() if effect.changes}.union(also_rewrite)
-        grown = {month for month, effect in months.items() if effect.adds} - rewritten
-        writes = []
+        folder, writes = self.folder, []
+        rivals = folder.partitions(_months(days), folder.layout.ranges_between(*overlap)) if overlap else set()
+        effects = self._effects(folder.read(rivals).where(_spanning(days)), rows) if rivals else {}
+        rewritten = {name for name, effect in effects.items() if effect.changes}.union(also_rewrite)
         if rewritten:
-            writes.append(partial(self.overwrite, combined(self.read_months(rewritten), _in_months(rows, rewritten))))
-        if grown:
-            known = self.read_months({month for month in grown if months[month].repeats})
-            writes.append(partial(self.insert, _in_months(rows, grown).join(known, list(self.spec.keys), "left_anti")))
+            writes.append(partial(folder.overwrite, combined(folder.read(rewritten), self._inside(rows, rewritten))))
+        if grown := {name for name, effect in effects.items() if effect.adds} - rewritten:
+            known = folder.read({name for name in grown if effects[name].repeats})
+            writes.append(partial(self.insert, self._inside(rows, grown).join(known, [*self.spec.keys], "left_anti")))
+        elif days and not rivals:
+            writes.append(partial(self.insert, rows))
         in_parallel(self.spark, *writes)
 
-    def _effects(self, rows: DataFrame, days: Collection[date]) -> dict[str, _Effect]:
-        if _months(days).isdisjoint(self._partitions()):
-            return dict.fromkeys(_months(days), _Effect(adds=True, repeats=False, changes=False))
-        by_month = self._compared(self.read_around(days), rows).groupBy(month_key("date"))
-        found = by_month.agg(F.bool_or("is_new"), F.bool_or(~F.col("is_new")), F.count_if("differs") > 0)
-        return {month: _Effect(*effect) for month, *effect in found.collect()}
+    def _effects(self, stored: DataFrame, rows: DataFrame) -> dict[str, _Effect]:
+        by_partition = self._compared(stored, rows).groupBy(self.folder.partition_of_row())
+        found = by_partition.agg(*map(F.expr, ("bool_or(is_new)", "bool_or(NOT is_new)", "count_if(differs) > 0")))
+        return {name: _Effect(*effect) for name, *effect in found.collect()}
+
+    def _partitions_holding(self, rows: DataFrame) -> set[str]:
+        """The partitions in which a key of `rows` is stored."""
+        nearby = self.folder.partitions() and self.folder.partitions(_months(dates_of(rows)))
+        return nearby and self._partitions_of(self.folder.read(nearby).join(rows, list(self.spec.keys), "left_semi"))
+
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        return {name for (name,) in rows.select(self.folder.partition_of_row()).distinct().collect()}
 
-    def _months_holding(self, rows: DataFrame, days: Collection[date]) -> set[str]:
-        """The months in which a key of `rows`, all of which lie on `days`, is stored."""
-        if _months(days).isdisjoint(self._partitions()):
-            return set()
-        return _months(dates_of(self.read_around(days).join(rows, list(self.spec.keys), "left_semi")))
+    def _inside(self, rows: DataFrame, partitions: set[str]) -> DataFrame:
+        return rows.where(self.folder.partition_of_row().isin(sorted(partitions)))
 
-    def _partition_value(self) -> Column:
-        return month_key("date")
+    def _between(self, first: date, last: date) -> set[str]:
+        low, high = (f"month={month_of(day)}" for day in (first, last))
+        return {name for name in self.folder.partitions() if low <= name.split("/")[0] <= high}
 
 
 class Dimension(Table):
     """One row per fund. It has a single partition, so that it too is swapped in only when complete."""
 
-    partition = "version"
-    empty_partition = "current"
+    partitioning = ("version", "'current'", "current")
 
-    def upsert(self, rows: DataFrame, counted: Written | None = None) -> Written:
-        written = self._count(rows) if counted is None else counted
+    def upsert(self, rows: DataFrame, counted: Written | None = None, overlap: Overlap = ANY_SYMBOL) -> Written:
+        written = self._count(rows)[0] if counted is None else counted
         if written and not self._compared(self.read(), rows).where("is_new OR differs").isEmpty():
-            self.overwrite(self._replacing(self.read(), rows))
+            self.folder.overwrite(self._replacing(self.read(), rows))
         return written
 
-    def _partition_value(self) -> Column:
-        return F.lit(self.empty_partition)
-
-
-def _digest(names: Iterable[str]) -> str:
-    return hashlib.sha256("\n".join(sorted(names)).encode()).hexdigest()
-
 
 def _months(days: Iterable[date]) -> set[str]:
     return {month_of(day) for day in days}
 
 
-def _in_months(rows: DataFrame, months: set[str]) -> DataFrame:
-    return rows.where(month_key("date").isin(sorted(months)))
+def _spanning(days: Collection[date]) -> Column:
+    return within("date", min(days, default=date.max), max(days, default=date.min))

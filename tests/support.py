@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -20,6 +23,22 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, frame.select(*columns or "*").collect()), key=_sort_key)
 
 
+def plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of Spark's defaults for a `with` block."""
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def table_rows(spark: SparkSession, spec: TableSpec, *records: dict) -> DataFrame:
     """Rows for a warehouse table. Columns that a record leaves out are null."""
     return local_frame(spark, [[record.get(name) for name in spec.columns] for record in records], spec.schema)

@@ -11,6 +11,7 @@ import pytest
 
 from fundlake import Warehouse
 from fundlake.plans import corrections, queries, tabular, turnover
+from fundlake.plans.gaps import run_gap_fill
 from fundlake.plans.history import Span, backfill_fund_bars, backfill_navs, run_backfill
 from fundlake.plans.outcome import FundTally
 from fundlake.plans.progress import Batching, read_progress
@@ -21,7 +22,7 @@ from fundlake.session import in_parallel, local_frame
 from fundlake.sources.quotes import decode_bars
 from fundlake.sources.tabular import typed_fund_bars, typed_rows
 from fundlake.warehouse import Export
-from tests.feeds import MON, THU, TUE, WED, YEAR, amount, answer, bar, body, cells, history, listing, nav_page
+from tests.feeds import FRI, MON, THU, TUE, WED, YEAR, amount, answer, bar, body, cells, history, listing, nav_page
 from tests.support import assert_same_table, contents, data_files, rows, stated, table_rows, upserted
 
 A, B = "510001", "510002"
@@ -95,10 +96,10 @@ def five_funds(feeds) -> list[tuple]:
 def failing_for(table, symbol: str, error: type[BaseException]):
     upsert = table.upsert
 
-    def guarded(batch):
+    def guarded(batch, *known):
         if (symbol,) in rows(batch, "symbol"):
             raise error("made-up outage")
-        return upsert(batch)
+        return upsert(batch, *known)
 
     return guarded
 
@@ -212,6 +213,24 @@ def test_a_tabular_load_accounts_for_every_row_and_warns_about_superseded_ones(w
     assert quality.warnings == {"W1": 2, "W2": 2}
 
 
+def test_holes_are_filled_from_either_vendor_and_no_stored_file_changes(spark, warehouse, feeds):
+    stored = [bar("510001.SH", MON), bar("510001.SH", FRI), *(bar("510002.SH", day) for day in (TUE, WED, THU))]
+    warehouse.bars.insert(table_rows(spark, ETF_DAILY, *stored))
+    feeds.land("kline_payloads", history(A, {MON: 3.9, TUE: 4.1, WED: 40.0}))
+    feeds.land("tabular_bars", *(text_bar("4.2") | {"date": str(day)} for day in (TUE, WED)))
+    feeds.land("amount_bars", *(amount(A, day, 9.0) for day in (MON, TUE, WED)))
+    before = data_files(warehouse.bars.path)
+
+    assert rows(run_gap_fill(warehouse, feeds.landing).holes.drop("symbol")) == [
+        (TUE, "kline"), (WED, "tabular"), (THU, "none")
+    ]
+    filled = rows(warehouse.bars.read().where("symbol = '510001.SH'"), "date", "close", "preclose", "amount")
+    assert filled == [(MON, 4.0, None, 0.0), (TUE, 4.1, 3.9, 9.0), (WED, 4.2, None, 4.0), (FRI, 4.0, None, 0.0)]
+    after = data_files(warehouse.bars.path)
+    assert str(run_gap_fill(warehouse, feeds.landing)) == "0 holes filled from quotes, 0 from the tabular feed, 1 left"
+    assert before < after == data_files(warehouse.bars.path)
+
+
 def test_premiums_from_the_feeds_quarantine_the_rejects_of_both(warehouse, feeds):
     feeds.land("tabular_bars", text_bar("4.04"), text_bar("0"))
     feeds.land("nav_pages", nav_page(A, MON, {MON: 4}), nav_page(A, MON, {MON: 0}))

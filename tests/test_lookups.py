@@ -59,3 +59,13 @@ def test_an_earlier_page_wins_however_late_it_lands(spark, warehouse, feeds, tmp
         feeds.land("amount_bars", amount(A, MON, float(seq), seq=seq))
         warehouse.feed_amounts.catch_up(feeds.landing)
     assert rows(warehouse.feed_amounts.on([MON])) == [(A, MON, 10.0)]
+
+
+def test_earlier_months_are_decoded_only_when_they_are_asked_for(warehouse, feeds):
+    feeds.land("amount_bars", amount(A, "2025-12-31", 1.0), amount(A, JAN, 2.0), amount(A, f" {MON}", 3.0))
+    warehouse.feed_amounts.catch_up(feeds.landing, since=FEB)
+    assert {file[:13] for file in data_files(f"{warehouse.root}/lookups/turnover/amounts")} == {"month=2026-03"}
+    warehouse.feed_amounts.catch_up(feeds.landing, since=JAN)
+    spoil(feeds.landing.path("amount_bars"))
+    warehouse.feed_amounts.catch_up(feeds.landing, since=TUE)
+    assert rows(warehouse.feed_amounts.on([JAN, MON])) == [(A, JAN, 2.0), (A, MON, 3.0)]

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import io
 import re
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import redirect_stdout
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake import Landing, catalog
@@ -16,13 +13,7 @@ from fundlake.operators.quality import accepted
 from fundlake.operators.worklists import fetchable_codes
 from fundlake.plans.daily import screen_new_bars
 from tests.feeds import MON, TUE
-from tests.support import data_files
-
-
-def plan(frame: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+from tests.support import data_files, plan
 
 
 def test_no_report_pairs_all_rows_runs_python_per_row_or_windows_a_whole_table(spark, odd_market):

@@ -16,7 +16,15 @@ from fundlake.plans.snapshot import import_snapshot
 from fundlake.schemas import ETF_DAILY, LANDED
 from fundlake.streaming.monitors import FailureBursts, FeedHealth, QualityGate
 from fundlake.streaming.runner import Stream
-from fundlake.streaming.tables import AmountRepairStream, FundBarStream, IndexBarStream, NavStream, PremiumStream
+from fundlake.streaming.tables import (
+    AmountRepairStream,
+    FactorStream,
+    FundBarStream,
+    IndexBarStream,
+    NavStream,
+    PremiumStream,
+)
+from fundlake.warehouse import Layout
 from tests.feeds import MON, TUE, Feeds, amount, answer, bar, nav_page, quote
 from tests.support import assert_same_table, block, data_files, rows, stated, table_rows
 
@@ -24,6 +32,7 @@ from tests.support import assert_same_table, block, data_files, rows, stated, ta
 CASES = {
     "stream_etf_bars": (FundBarStream, ["kline_payloads"], []),
     "stream_index_bars": (IndexBarStream, ["kline_payloads"], []),
+    "stream_adjust_factors": (FactorStream, ["kline_payloads"], []),
     "stream_nav_upsert": (NavStream, ["nav_pages"], ["stored_nav"]),
     "stream_premium": (PremiumStream, ["kline_payloads", "nav_pages"], []),
     "stream_amount_repair": (AmountRepairStream, ["amount_bars"], ["stored_bars"]),
@@ -130,6 +139,15 @@ def test_a_premium_waits_for_both_halves_and_can_be_withdrawn(warehouse, feeds):
     assert rows(stream.catch_up()) == []
 
 
+def test_late_closes_add_change_and_withdraw_a_factor(warehouse, feeds):
+    stream = FactorStream(warehouse, feeds.landing)
+    warehouse.plan_layout(lambda: Layout(("510000",), buckets=2))
+    feeds.land("kline_payloads", quote("510001", MON, 2.0, "qfq"), quote("510001", TUE, 4.0), quote("159915", TUE, 4.0))
+    assert rows(stream.catch_up()) == [(TUE, "159915.SZ", 1.0, 1.0), (TUE, "510001.SH", 1.0, 1.0)]
+    feeds.land("kline_payloads", quote("510001", MON, 4.0), quote("510001", TUE, 8.0, "hfq"), quote("159915", TUE, 0))
+    assert rows(stream.catch_up()) == [(MON, "510001.SH", 0.5, 1.0), (TUE, "510001.SH", 1.0, 2.0)]
+
+
 def test_a_repeated_page_does_not_undo_a_correction(spark, warehouse, feeds):
     stream = AmountRepairStream(warehouse, feeds.landing)
     for stored, expected in ((0.0, 400.0), (777.0, 777.0)):

@@ -100,6 +100,33 @@ def test_a_bad_batch_is_found_by_halving():
     assert len(attempts) == 21 and sum(len(group) for group in attempts if 700 not in group) == 1023
 
 
+def test_every_good_batch_is_written_however_many_are_bad(caplog):
+    written = []
+
+    def write(batches: range) -> None:
+        if any(batch % 20 == 0 for batch in batches):
+            raise OSError("made-up fault")
+        written.extend(batches)
+
+    with caplog.at_level("CRITICAL"):
+        assert len(write_isolating_failures([range(1000)], write)) == 50
+    assert written == [batch for batch in range(1000) if batch % 20]
+
+
+def test_an_outage_of_the_storage_is_not_sought_in_single_batches(warehouse):
+    attempts = []
+
+    def write(batches: range) -> None:
+        attempts.append(batches)
+        raise OSError("made-up outage")
+
+    assert warehouse.navs.folder.is_writable() and list(Path(warehouse.navs.path).iterdir()) == []
+    Path(warehouse.bars.path).write_text("a file where the table's folder belongs")
+    groups = [range(500), range(500, 1000)]
+    assert list(write_isolating_failures(groups, write, warehouse.bars.folder.is_writable)) == groups
+    assert attempts == groups[:1]
+
+
 def test_files_are_sorted_by_symbol_and_date(warehouse, bars):
     warehouse.bars.upsert(bars(bar("b", MON), bar("a", TUE), bar("a", MON)))
     (file,) = Path(warehouse.bars.path).rglob("*.parquet")

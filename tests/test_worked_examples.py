@@ -3,14 +3,31 @@
 from __future__ import annotations
 
 import math
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pytest import approx
 
 from fundlake.analytics import queries as analytics
 from fundlake.reports import queries as reports
 from fundlake.sources.classification import UNCLASSIFIED
-from tests.feeds import FRI, MON, THU, TUE, WED, YEAR, answer, bar, history, listing, nav_html, nav_page, quote
+from tests.feeds import (
+    FRI,
+    MON,
+    THU,
+    TUE,
+    WED,
+    YEAR,
+    amount,
+    answer,
+    bar,
+    body,
+    cells,
+    history,
+    listing,
+    nav_html,
+    nav_page,
+    quote,
+)
 from tests.support import data_files, rows
 
 CODE, A, B = "510001", "510001.SH", "510002.SH"
@@ -164,3 +181,79 @@ def test_every_missing_page_of_a_huge_page_count_is_listed(spark, feeds):
     feeds.land("nav_pages", answer(CODE, YEAR, nav_html([], pages=25_001)), answer(CODE, YEAR, "cut", page=20_001))
     found = rows(reports.nav_page_gaps(spark, feeds.folder), "page", "attempts")
     assert found == [(page, int(page == 20_001)) for page in range(2, 25_002)]
+
+
+def test_requests_that_never_gave_a_bar_are_listed_with_their_last_reason(spark, feeds):
+    empty, plain = body(CODE, day=[]), body(CODE, qfqday=[], day=[cells(THU, "junk")])
+    feeds.land(
+        "kline_payloads",
+        answer(CODE, MON, empty, seq=1),
+        answer(CODE, MON, "", seq=2),
+        answer(CODE, TUE, empty, seq=9),
+        answer(CODE, TUE, None, seq=3),
+        answer(CODE, WED, body("510002", day=[cells(WED, 4)]), seq=4),
+        answer(CODE, THU, plain, fq_type="qfq", seq=5),
+        answer(CODE, THU, None, fq_type="qfq", seq=6),
+        answer(CODE, THU, "<html>", fq_type="hfq", seq=7),
+        answer(CODE, FRI, None, fq_type="unknown", seq=8),
+    )
+    assert rows(reports.retry_candidates(spark, feeds.folder)) == [
+        (CODE, "", MON, MON, 2, 2, "no_body"),
+        (CODE, "", TUE, TUE, 2, 9, "no_bars"),
+        (CODE, "", WED, WED, 1, 4, "no_entry"),
+        (CODE, "hfq", THU, THU, 1, 7, "no_entry"),
+    ]
+
+
+def test_the_months_of_the_feed_and_of_the_table_are_audited_together(spark, feeds):
+    december, february = date(2025, 12, 31), date(2026, 2, 27)
+    stored = [bar(A, MON), bar(A, TUE), bar(A, WED), bar(A, THU, amount=None), bar(B, MON, amount=5.0)]
+    feeds.land("stored_bars", *stored, bar(A, february))
+    feeds.land("amount_bars", amount(CODE, MON, 7.0), amount(CODE, TUE, math.nan), amount(CODE, TUE, 7.0))
+    feeds.land("amount_bars", amount(CODE, THU, 7.0), amount(CODE, december, 7.0), amount(CODE, "2026-02-30", 7.0))
+    assert rows(reports.amount_month_audit(spark, feeds.folder)) == [
+        ("2025-12", date(2025, 12, 1), date(2026, 1, 1), 1, 0, 0, 0, 0),
+        ("2026-02", date(2026, 2, 1), date(2026, 3, 1), 0, 1, 1, 0, 1),
+        ("2026-03", date(2026, 3, 1), date(2026, 4, 1), 3, 5, 3, 1, 2),
+    ]
+
+
+def test_tables_are_profiled_with_repeated_keys_and_when_empty(spark, feeds):
+    feeds.land("stored_bars", bar(A, TUE), bar(A, MON), bar(B, FRI))
+    feeds.land("staged_bars", *({"batch_name": name, **bar(A, WED)} for name in ("one", "two")))
+    columns = "date,symbol,open,high,low,close,volume,amount,preclose,pct_chg,is_st,limit_up,limit_down"
+    assert rows(reports.table_profile(spark, feeds.folder)) == [
+        ("staged_bars", 2, 1, WED, WED, f"seq,batch_name,{columns}"),
+        ("stored_bars", 3, 2, MON, FRI, columns),
+        ("stored_nav", 0, 0, None, None, "date,symbol,nav,acc_nav"),
+    ]
+
+
+def test_the_five_latest_turnover_figures_skip_repeats_and_bad_dates(spark, feeds):
+    figures = {date(2026, 2, 27): 1.0, MON: 2.0, TUE: 0.0, WED: -3.0, THU: math.nan, "2026-03-32": 9.0}
+    feeds.land("amount_bars", *(amount(CODE, day, value) for day, value in figures.items()), amount(CODE, MON, 9.0))
+    feeds.land("amount_bars", amount(CODE, FRI, 9.0, seq=1, pos=1), amount(CODE, FRI, 5.0, seq=1), amount("x", MON, 8))
+    assert rows(reports.latest_amount_bars(spark, feeds.folder)) == [
+        (CODE, 1, FRI, 5.0),
+        (CODE, 2, THU, None),
+        (CODE, 3, WED, -3.0),
+        (CODE, 4, TUE, 0.0),
+        (CODE, 5, MON, 2.0),
+        ("x", 1, MON, 8.0),
+    ]
+
+
+def test_the_point_in_time_panel_sees_no_correction_before_it_was_fetched(spark, feeds):
+    def fetched(day: date) -> dict:
+        return {"fetched_at": datetime(day.year, day.month, day.day, 23, 59, tzinfo=UTC)}
+
+    feeds.land("kline_payloads", quote(CODE, MON, 4.0), quote(CODE, MON, 4.5, **fetched(WED)), quote(CODE, TUE, 0))
+    feeds.land("kline_payloads", quote(CODE, THU, 5.0, **fetched(MON)), quote(CODE, WED, 4.8, **fetched(FRI)))
+    feeds.land("nav_pages", nav_page(CODE, MON, {MON: 3.9}, **fetched(TUE)))
+    assert rows(analytics.point_in_time_panel(spark, feeds.folder)) == [
+        (MON, A, MON, 4.0, None, None),
+        (TUE, A, MON, 4.0, MON, 3.9),
+        (WED, A, MON, 4.5, MON, 3.9),
+        (THU, A, THU, 5.0, MON, 3.9),
+        (FRI, A, THU, 5.0, MON, 3.9),
+    ]
