@@ -1,52 +1,85 @@
-"""Folders of CSV bar files whose headers differ in language, order and number of columns."""
+"""Folders of CSV bar files whose headers differ in language, order and number of columns.
+
+Executors match each file's cells to its own header. The plan is the same however many files and headers there are.
+"""
 
 from __future__ import annotations
 
-import csv
-from collections import defaultdict
-from functools import reduce
-from urllib.parse import unquote
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from fundlake.functions.columns import computed_once
 from fundlake.functions.prices import PRICES
-from fundlake.session import local_frame
-from fundlake.sources.tabular import normalize_headers, typed_rows
+from fundlake.session import ARROW_BATCHES, set_unless_set
+from fundlake.sources.tabular import HEADERS, typed_rows
 
 COLUMNS = ("seq", "symbol", "date", *PRICES, "volume", "amount", "preclose", "pct_chg", "is_st")
 
-_PATTERN_CHARACTERS = str.maketrans({character: f"\\{character}" for character in "\\*?[]{}"})
+# A comma and the cell after it, in quotes or not.
+_CELL = r',("(?:[^"]++|"")*+"|[^,]*)'
 
 
 def read_bar_files(spark: SparkSession, folder: str, multiline: bool = True) -> DataFrame:
     """Read every UTF-8 `*.csv` below `folder` as one typed, uncleaned table of `COLUMNS` and `date_text`.
 
-    Each file's header tells its columns; those that it lacks are null. Pass `multiline=False` if
-    no cell holds a line break, which lets Spark split large files between tasks.
+    A file's header is its first line that is not blank. Columns that it lacks are null, of two for the same
+    name the first counts, and a row may have more or fewer cells. Each file is read once, by one task.
+
+    Pass `multiline=False` if no cell holds a line break and some files are too large for one task. Spark
+    then splits them, at the price of a scan for the headers.
     """
-    nothing = local_frame(spark, [], ", ".join(f"{name} string" for name in COLUMNS))
-    by_header = _files_by_header(spark, folder)
-    layouts = [_read_layout(spark, header, files, multiline) for header, files in by_header.items()]
-    text = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), layouts, nothing)
+    files = spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
+    text = _read_whole_files(spark, files, folder) if multiline else _read_split_files(files, folder)
     keys = {"seq": F.expr("try_cast(seq AS bigint)"), "symbol": F.expr("nullif(symbol, '')")}
     return typed_rows(text).withColumns(keys).select(*COLUMNS, "date_text")
 
 
-def _files_by_header(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    """Executors find each file's first line. What comes back is no larger than Spark's own file list."""
-    lines = spark.read.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    opening = lines.where("_metadata.file_block_start = 0 AND trim(value) <> ''")
-    numbered = opening.selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS line")
-    files = defaultdict(list)
-    for file, header in numbered.groupBy("file").agg(F.min_by("value", "line")).collect():
-        files[header].append(unquote(file).translate(_PATTERN_CHARACTERS))
-    return files
+def _read_whole_files(spark: SparkSession, files: DataFrameReader, folder: str) -> DataFrame:
+    """A task meets a file's records in order, so it only has to remember the last header."""
+    columns, synonyms = list(COLUMNS), dict(HEADERS)
+
+    def by_header(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, places = None, {}
+        for batch in batches:
+            starts = np.flatnonzero(np.diff(batch["file"].to_numpy())) + 1
+            for start, end in pairwise([0, *starts.tolist(), len(batch)]):
+                while start < end and batch["file"][start] != file:
+                    header = [(place, (name or "").strip()) for place, name in batch["cells"][start].as_py()]
+                    in_reverse = sorted(header, key=lambda cell: -int(cell[0].removeprefix("_c")))
+                    places = {synonyms.get(name, name): place for place, name in in_reverse if name}
+                    file, start = batch["file"][start] if places else None, start + 1
+                if cells := batch["cells"][start:end]:
+                    found = [pc.map_lookup(cells, places.get(name, ""), "first") for name in columns]
+                    yield pa.record_batch(found, columns)
+
+    # As a variant a record has any width. Read as data, the header keeps its columns from being taken for numbers.
+    records = files.options(singleVariantColumn="record").csv(folder, "record variant", escape='"', multiLine=True)
+    set_unless_set(spark, ARROW_BATCHES)
+    placed = records.selectExpr("xxhash64(_metadata.file_path) AS file", "CAST(record AS map<string, string>) AS cells")
+    return placed.mapInArrow(by_header, ", ".join(f"{name} string" for name in columns))
+
+
+def _read_split_files(files: DataFrameReader, folder: str) -> DataFrame:
+    """A later split never sees its file's header, so the places of the columns come to it by a join."""
+    lines = files.text(folder).where("trim(value) <> ''").withColumn("file", F.col("_metadata.file_path"))
+    opening = lines.where("_metadata.file_block_start = 0").withColumn("line", F.monotonically_increasing_id())
+    synonyms = F.map_from_arrays(F.lit(list(HEADERS)), F.lit(list(HEADERS.values())))
+    names = F.transform(_cells("header"), lambda name: F.coalesce(synonyms[F.trim(name)], F.trim(name)))
+    places = F.transform(F.lit(list(COLUMNS)), lambda name: F.array_position(names, name).cast("int") - 1)
+    headers = opening.groupBy("file").agg(F.min_by("value", "line").alias("header")).withColumn("places", places)
+    rows = lines.join(headers, "file").where("value <> header").withColumn("cells", computed_once(_cells("value")))
+    return rows.selectExpr(*(f"nullif(get(cells, places[{at}]), '') AS {name}" for at, name in enumerate(COLUMNS)))
+
 
+def _cells(line: str) -> Column:
+    def unquoted(cell: Column) -> Column:
+        inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.like('"%"'), inner).otherwise(cell)
 
-def _read_layout(spark: SparkSession, header: str, files: list[str], multiline: bool) -> DataFrame:
-    names = [name.strip() or f"unnamed_{place}" for place, name in enumerate(next(csv.reader([header])))]
-    schema = StructType([StructField(name, StringType()) for name in names])
-    rows = normalize_headers(spark.read.csv(files, schema, header=True, multiLine=multiline, escape='"'))
-    return rows.select(*[name for name in COLUMNS if name in rows.columns])
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1), unquoted)

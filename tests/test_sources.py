@@ -23,7 +23,7 @@ from fundlake.sources.quotes import Fallback, decode_bars, decode_first_bars
 from fundlake.sources.tabular import typed_rows
 from fundlake.sources.turnover import first_seen_amounts
 from tests.feeds import MON, TUE, WED, YEAR, amount, answer, body, cells, listing, nav_html, quote
-from tests.support import rows
+from tests.support import plan, rows, setting
 
 
 def test_cells_come_in_the_order_date_open_close_high_low_volume(feeds):
@@ -190,6 +190,24 @@ def test_each_bar_file_is_read_by_its_own_header(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_any_number_of_headers_is_read_by_the_same_plan(spark, tmp_path, multiline):
+    for number in range(40):
+        names = [*(f"other{place}" for place in range(number * 3)), " 收盘 ", "symbol", "seq", "close"]
+        cells = [*["x"] * (number * 3), '"1.50"', f"{number:06}", str(number), "9"]
+        lines = ["", "  ", ",".join(names), *[",".join(cells)] * 3, ",".join([*cells, "surplus"]), ",".join(cells[:-1])]
+        (tmp_path / f"{number}.csv").write_text("\r\n".join(lines), "utf-8")
+    (tmp_path / "header only.csv").write_text("seq,symbol")
+    with (
+        setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "4"),
+        setting(spark, "spark.sql.files.maxPartitionBytes", "1g" if multiline else "1000"),
+    ):
+        found = read_bar_files(spark, str(tmp_path), multiline)
+        assert rows(found, "seq", "symbol", "close") == [(n, f"{n:06}", 1.5) for n in range(40) for _ in range(5)]
+    assert "Union" not in plan(found)
+    assert (plan(found).count(") Scan "), "Exchange" in plan(found)) == ((1, False) if multiline else (2, True))
+
+
 def test_a_folder_without_bar_files_is_an_empty_table(spark, tmp_path):
     assert rows(read_bar_files(spark, str(tmp_path))) == []
 
