@@ -55,7 +55,7 @@ def as_batch(screened: DataFrame, table: TableSpec, *carried: str) -> DataFrame:
 
 def without_superseded(batch: DataFrame) -> DataFrame:
     """Keep each key's last accepted delivery, and every rejected row. A rejected correction replaces nothing."""
-    keys = ["symbol", "date", "rejection"]
+    keys = ["symbol", "date", "rejection", "rule"]
     return latest_with_totals(batch, keys, _order_of(batch), batch.drop(*keys, "tally").columns, merged_tally())
 
 

@@ -2,6 +2,10 @@
 
 A single key may have been delivered millions of times. These are aggregates rather than windows,
 so each task reduces its own rows first and sends at most one row per key through the shuffle.
+
+Spark aggregates by hashing only if all that it keeps per key has a fixed width, and otherwise sorts. So where
+the order is one whole number and no value is text, each value is chosen by that number on its own. Two order
+columns would need a 96-bit decimal, which is slower than the sort.
 """
 
 from __future__ import annotations
@@ -13,6 +17,9 @@ from pyspark.sql import functions as F
 
 LANDING_ORDER = ("seq", "pos")
 
+_WHOLE_NUMBERS = {"int", "bigint"}
+_FIXED_WIDTH = _WHOLE_NUMBERS | {"double", "boolean", "date", "timestamp"}
+
 
 def latest(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = LANDING_ORDER, values: Sequence[str] | None = None
@@ -36,7 +43,7 @@ def earliest(
 
 
 def _choose(
-    by: Callable[[Column, Column], Column],
+    by: Callable[[Column | str, Column], Column],
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
@@ -45,6 +52,11 @@ def _choose(
 ) -> DataFrame:
     if values is None:
         values = [name for name in rows.columns if name not in keys]
+    kinds = dict(rows.dtypes)
+    if len(order) == 1 and kinds.get(order[0]) in _WHOLE_NUMBERS and _FIXED_WIDTH.issuperset(map(kinds.get, values)):
+        # All values face the same comparisons, so on a tie too they come from one row. As in a struct, null is least.
+        place = F.expr(f"coalesce({order[0]}, {-(2**63)}L)")
+        return rows.groupBy(*keys).agg(*(by(name, place).alias(name) for name in values), *totals)
     chosen = by(F.struct(*values), F.struct(*order)).alias("chosen")
     grouped = rows.groupBy(*keys).agg(chosen, *totals)
     return grouped.select(*keys, "chosen.*", *grouped.columns[len(keys) + 1 :])
