@@ -22,7 +22,14 @@ from fundlake.operators.bars import HISTORY_START, QUOTED, screen_quoted_history
 from fundlake.operators.factors import history_factors
 from fundlake.operators.quality import accepted, screen
 from fundlake.operators.standardize import as_batch, survivors, without_superseded
-from fundlake.operators.worklists import about, distinct_codes, finished_items, tally_funds, with_membership
+from fundlake.operators.worklists import (
+    about,
+    distinct_codes,
+    finished_items,
+    ledger_items,
+    tally_funds,
+    with_membership,
+)
 from fundlake.plans.loading import load_batch, load_rows, quarantine_rejects, stored_premiums
 from fundlake.plans.metadata import load_metadata
 from fundlake.plans.outcome import JobReport, attempt, log_run, reported, save_screened
@@ -251,8 +258,9 @@ class _Resumable:
     ) -> None:
         self._warehouse, self._table, self._batching = warehouse, table, batching
         _plan_layout(warehouse, landing, scope, batching)
-        self._funds = Worklist(warehouse, span.ledger_job(table), listed_codes(landing.listings, scope.fund_prefixes))
-        self.pending = self._funds.pending
+        job, codes = span.ledger_job(table), listed_codes(landing.listings, scope.fund_prefixes)
+        self._funds = in_background(warehouse.spark, lambda: Worklist(warehouse, job, codes))
+        self.pending = codes.join(ledger_items(warehouse.ledger.read(), job), "code", "left_anti")
 
     def load_rows(self, rows: DataFrame) -> JobReport:
         rows, counted = self._table.save_batch(rows, Scratch(rows.sparkSession))
@@ -269,4 +277,4 @@ class _Resumable:
         return reported(replace(plan.commit(self._table, quality.passed), quality=quality))
 
     def _plan(self, rows: DataFrame) -> BatchPlan:
-        return BatchPlan(self._warehouse, self._funds, rows, self._batching)
+        return BatchPlan(self._warehouse, self._funds.result(), rows, self._batching)
