@@ -1,8 +1,7 @@
-"""Reading a page as a tree of block elements, and aligning such trees by simple tree matching.
+"""Reading a page as a tree of block elements, however deep.
 
-See Yang, "Identifying Syntactic Differences Between Two Programs" (1991), and Zhai and Liu, "Web Data
-Extraction Based on Partial Tree Alignment" (WWW 2005). Repeated siblings, such as an article's paragraphs,
-are folded into one node first, so pages of one template have the same small shape whatever their length.
+Repeated siblings, such as an article's paragraphs, are folded into one node, so pages of one template have the
+same small shape whatever their length.
 """
 
 from __future__ import annotations
@@ -10,26 +9,28 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Container
+from collections.abc import Collection, Container, Iterable
 from dataclasses import dataclass, field
 from itertools import groupby
 from typing import NamedTuple
 
-import numpy as np
 import xxhash
 
-# A label and the shapes of the children. A label is a tag, perhaps with `.name`, perhaps with `ASIDE` after it.
-Shape = tuple[str, tuple["Shape", ...]]
+# A tree's nodes in preorder, each as its label and the number of its parent, which is -1 for the root.
+# A label is a tag, perhaps with `.name`, perhaps with one of the two marks after it.
+Shape = tuple[tuple[str, int], ...]
 
-# Marks an element that says of itself that it is not the article.
+# The element says of itself that it is not the article, as `<nav>` and `class="comment-list"` do.
 ASIDE = "!"
+# Its name only has a word of that kind, as `id="social-history"` does.
+HINT = "?"
 
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Without a name, these elements are told apart only by their position.
 _LAYOUT_TAGS = frozenset("article div form table tr td".split())
 
 _ASIDE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_BLOCK_TAGS = _HEADINGS | _LAYOUT_TAGS | _ASIDE_TAGS | frozenset(
+_BLOCK_TAGS = HEADINGS | _LAYOUT_TAGS | _ASIDE_TAGS | frozenset(
     """address blockquote caption center dd details dl dt fieldset figcaption figure hgroup li main ol p pre
     section summary th ul""".split()
 )
@@ -44,12 +45,15 @@ _ASIDE_WORDS = frozenset(
     contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice
     pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
 )
+# Words that go with those in such a name, and say only where the part is or what it is made of.
+_LAYOUT_WORDS = frozenset(
+    """area article articles bar block body bottom box button buttons container entry form icons inline inner item
+    items left link links list main outer page panel post posts primary reader right section signup site slot text
+    thread top unit user wrap wrapper""".split()
+)
 # Class names that start like this describe an element's state or topic, not its role.
 _DESCRIPTIVE = ("has-", "no-", "with-", "without-", "tag-", "category-")
 
-# As in browsers, elements nested deeper than this become siblings. Their text is kept.
-_MAX_DEPTH = 100
-
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-z]))[^>]*>?"
@@ -70,31 +74,48 @@ class Block(NamedTuple):
     linked: int
 
 
-@dataclass(slots=True)
+class Kinds:
+    """Numbers for the different subtrees, each with its label, the kinds of its children and its size in nodes."""
+
+    def __init__(self) -> None:
+        self.labels: list[str] = []
+        self.children: list[tuple[int, ...]] = []
+        self.sizes: list[int] = []
+        self._numbers: dict[tuple[str, tuple[int, ...]], int] = {}
+
+    def of(self, label: str, children: Iterable[int]) -> int:
+        children = tuple(children)
+        kind = self._numbers.setdefault((label, children), len(self.labels))
+        if kind == len(self.labels):
+            self.labels.append(label)
+            self.children.append(children)
+            self.sizes.append(1 + sum(self.sizes[child] for child in children))
+        return kind
+
+    def of_shape(self, shape: Shape) -> int:
+        below = [[] for _ in range(len(shape) + 1)]
+        for number in reversed(range(len(shape))):
+            label, parent = shape[number]
+            below[parent].append(self.of(label, reversed(below[number])))
+        return below[-1][0]
+
+    def shape_of(self, kind: int) -> Shape:
+        nodes, waiting = [], [(kind, -1)]
+        while waiting:
+            kind, parent = waiting.pop()
+            waiting += [(child, len(nodes)) for child in reversed(self.children[kind])]
+            nodes.append((self.labels[kind], parent))
+        return tuple(nodes)
+
+
+@dataclass(slots=True, eq=False, repr=False)
 class _Node:
     label: str
     children: list[_Node] = field(default_factory=list)
     by_label: dict[str, _Node] = field(default_factory=dict)
-    shape: Shape = ("", ())
+    kind: int = 0
     number: int = 0
 
-    def child(self, label: str) -> _Node:
-        if label.removesuffix(ASIDE) in _LAYOUT_TAGS or label not in self.by_label:
-            self.by_label[label] = _Node(label)
-            self.children.append(self.by_label[label])
-        return self.by_label[label]
-
-    def fold(self) -> Shape:
-        self.shape = self.label, tuple(shape for shape, _ in groupby([child.fold() for child in self.children]))
-        return self.shape
-
-    def number_from(self, number: int) -> int:
-        """Number the folded tree in preorder, and return the next free number."""
-        self.number, number = number, number + 1
-        for _, alike in groupby(self.children, lambda child: child.shape):
-            number = max([child.number_from(number) for child in alike])
-        return number
-
 
 class _Open(NamedTuple):
     """An open element, the node that its text goes to, and whether a reader would see that text."""
@@ -106,9 +127,9 @@ class _Open(NamedTuple):
 
 class _TreeBuilder:
     def __init__(self) -> None:
-        self.root = _Node("page")
         self.blocks: list[tuple[_Node, str, int]] = []
-        self._stack = [_Open("", self.root, True)]
+        self._nodes = [_Node("page")]
+        self._stack, self._open_tags = [_Open("", self._nodes[0], True)], Counter()
         self._parts: list[str] = []
         self._linked, self._in_link = 0, False
 
@@ -126,10 +147,12 @@ class _TreeBuilder:
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
         elif tag not in _IGNORED_TAGS and not attributes.endswith("/"):
-            _, is_aside, is_hidden = _describe(attributes)
+            _, mark, is_hidden = _describe(attributes)
+            # Whatever it is called, an element that continues a sentence is part of it.
+            stands_apart = mark == ASIDE and self._stack[-1].tag != "p" and not any(map(str.strip, self._parts))
             # Inline elements are tracked only if unseen, or if their end tag would close an unseen one too early.
-            if tag in _UNSEEN_TAGS or is_aside or is_hidden or tag == self._stack[-1].tag:
-                self._stack.append(_Open(tag, self._parent().node, False))
+            if tag in _UNSEEN_TAGS or stands_apart or is_hidden or tag == self._stack[-1].tag:
+                self._push(_Open(tag, self._stack[-1].node, False))
 
     def end(self, tag: str) -> None:
         if tag == "a":
@@ -137,7 +160,7 @@ class _TreeBuilder:
             return
         if tag in _BLOCK_TAGS:
             self.end_block()
-        self._close(_HEADINGS if tag in _HEADINGS else {tag}, within=())
+        self._close(HEADINGS if tag in HEADINGS else {tag}, within=())
 
     def end_block(self) -> None:
         if self._parts and self._stack[-1].seen:
@@ -146,38 +169,56 @@ class _TreeBuilder:
                 self._in_link = False
             self._parts, self._linked = [], 0
 
-    def finish(self) -> None:
+    def finish(self) -> Shape:
+        """Fold the tree from the leaves up, and number its nodes by their place in the folded one."""
         while not self._stack[-1].seen:
-            self._stack.pop()
+            self._pop()
         self.end_block()
+        kinds = Kinds()
+        for node in reversed(self._nodes):
+            node.kind = kinds.of(node.label, (kind for kind, _ in groupby(child.kind for child in node.children)))
+        for node in self._nodes:
+            number = node.number + 1
+            for kind, alike in groupby(node.children, lambda child: child.kind):
+                for child in alike:
+                    child.number = number
+                number += kinds.sizes[kind]
+        return kinds.shape_of(self._nodes[0].kind)
 
     def _start_block(self, tag: str, attributes: str) -> None:
         self.end_block()
-        if self._stack[-1].tag == "p" or self._stack[-1].tag in _HEADINGS:
-            self._stack.pop()
+        if self._stack[-1].tag == "p" or self._stack[-1].tag in HEADINGS:
+            self._pop()
         if tag in _CLOSED_BY:
             self._close(_CLOSED_BY[tag], within=_SCOPES)
-        name, is_aside, is_hidden = _describe(attributes)
-        label = f"{tag}.{name}" if name else tag
-        heads_article = "header" in label and any(element.tag == "article" for element in self._stack)
-        label += ASIDE if (is_aside or tag in _ASIDE_TAGS) and not heads_article else ""
-        parent = self._parent()
-        self._stack.append(_Open(tag, parent.node.child(label), parent.seen and not is_hidden))
-
-    def _parent(self) -> _Open:
-        del self._stack[_MAX_DEPTH:]
-        return self._stack[-1]
-
-    def _close(self, tags: Container[str], within: Container[str]) -> None:
+        name, mark, is_hidden = _describe(attributes)
+        label, parent = f"{tag}.{name}" if name else tag, self._stack[-1]
+        is_positional = label in _LAYOUT_TAGS
+        if not ("header" in label and self._open_tags["article"]):
+            label += ASIDE if tag in _ASIDE_TAGS else mark
+        if is_positional or label not in parent.node.by_label:
+            self._nodes.append(_Node(label))
+            parent.node.children.append(self._nodes[-1])
+            parent.node.by_label[label] = self._nodes[-1]
+        self._push(_Open(tag, parent.node.by_label[label], parent.seen and not is_hidden))
+
+    def _close(self, tags: Collection[str], within: Container[str]) -> None:
         """Close the innermost open element among `tags`, unless one of `within` lies nearer."""
-        for depth in range(len(self._stack) - 1, 0, -1):
-            if self._stack[depth].tag in tags:
-                del self._stack[depth + 1 :]
-                self.end_block()
-                self._stack.pop()
-                return
-            if self._stack[depth].tag in within:
-                return
+        if not any(map(self._open_tags.get, tags)):
+            return
+        nearest = next(element for element in reversed(self._stack) if element.tag in tags or element.tag in within)
+        if nearest.tag in tags:
+            while self._stack[-1] is not nearest:
+                self._pop()
+            self.end_block()
+            self._pop()
+
+    def _push(self, element: _Open) -> None:
+        self._stack.append(element)
+        self._open_tags[element.tag] += 1
+
+    def _pop(self) -> None:
+        self._open_tags[self._stack.pop().tag] -= 1
 
 
 def parse(page: str) -> tuple[Shape, list[Block]]:
@@ -192,80 +233,29 @@ def parse(page: str) -> tuple[Shape, list[Block]]:
             builder.start(tag.lower(), attributes)
         if text:
             builder.text(text)
-    builder.finish()
-    shape = builder.root.fold()
-    builder.root.number_from(0)
+    shape = builder.finish()
     return shape, [Block(node.number, text, linked) for node, text, linked in builder.blocks]
 
 
-def _describe(attributes: str) -> tuple[str, bool, bool]:
-    """An element's name without serial numbers, whether it calls itself an aside, and whether it is hidden."""
+def _describe(attributes: str) -> tuple[str, str, bool]:
+    """An element's name without serial numbers, the mark that its names give it if any, and whether it is hidden."""
     if not attributes:
-        return "", False, False
+        return "", "", False
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    roles = " ".join(name for name in names if not name.startswith(_DESCRIPTIVE))
+    roles = [name for name in names if not name.startswith(_DESCRIPTIVE)]
+    suspects = [words for role in roles if (words := set(re.findall("[a-z]+", role))) & _ASIDE_WORDS]
+    mark = ASIDE if any(words - _ASIDE_WORDS <= _LAYOUT_WORDS for words in suspects) else HINT * bool(suspects)
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    return re.match("[a-z_-]*", roles)[0], not _ASIDE_WORDS.isdisjoint(re.findall("[a-z]+", roles)), is_hidden
+    return re.match("[a-z_-]*", " ".join(roles))[0], mark, is_hidden
 
 
 def tag_of(label: str) -> str:
-    return label.removesuffix(ASIDE).partition(".")[0]
-
-
-def match_trees(one: Shape, other: Shape) -> tuple[int, dict[int, int]]:
-    """The most nodes that can be paired while keeping labels, parents and order, and the pairs of children."""
-    if one[0] != other[0]:
-        return 0, {}
-    if one == other:
-        return 1 + sum(match_trees(child, child)[0] for child in one[1]), {at: at for at in range(len(one[1]))}
-    paired, pairs = _match_children(one[1], other[1])
-    return paired + 1, pairs
-
-
-def _match_children(ours: tuple[Shape, ...], theirs: tuple[Shape, ...]) -> tuple[int, dict[int, int]]:
-    """A long table has thousands of rows but few kinds of them, so each two kinds are matched once.
-
-    The table of best scores is filled a row at a time. Of each cell only two bits are kept for the way back.
-    """
-    kinds = {shape: kind for kind, shape in enumerate(dict.fromkeys(theirs))}
-    columns = np.array([kinds[shape] for shape in theirs], int)
-    gains = {shape: np.array([match_trees(shape, kind)[0] for kind in kinds], int) for shape in set(ours)}
-    best, beats_above, beats_left = np.zeros(len(theirs) + 1, int), [], []
-    for shape in ours:
-        above = best.copy()
-        np.maximum.accumulate(np.maximum(above[1:], above[:-1] + gains[shape][columns]), out=best[1:])
-        beats_above.append(_as_bits(best[1:] > above[1:]))
-        beats_left.append(_as_bits(best[1:] > best[:-1]))
-    pairs, row, column = {}, len(ours) - 1, len(theirs) - 1
-    while row >= 0 and column >= 0:
-        if not beats_above[row] >> column & 1:
-            row -= 1
-        elif not beats_left[row] >> column & 1:
-            column -= 1
-        else:
-            pairs[row] = column
-            row, column = row - 1, column - 1
-    return int(best[-1]), pairs
-
-
-def _as_bits(flags: np.ndarray) -> int:
-    return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
-
-
-def slots_of(shape: Shape, pattern: Shape | None, slot: int = 0) -> list[int]:
-    """For each node in preorder, a number that it shares with the nodes of other pages that play the same part.
-
-    A node that matches one of `pattern` is known by that. Any other is known by its parent, its label
-    and how many unmatched siblings with that label come before it.
-    """
-    slots, unmatched = [slot], Counter()
-    pairs = match_trees(shape, pattern)[1] if pattern else {}
-    for at, child in enumerate(shape[1]):
-        unmatched[child[0]] += at not in pairs
-        place, opposite = (pairs[at], pattern[1][pairs[at]]) if at in pairs else (-unmatched[child[0]], None)
-        slots += slots_of(child, opposite, short_hash(f"{slot} {place} {child[0]}"))
-    return slots
+    return label.rstrip(ASIDE + HINT).partition(".")[0]
+
+
+def mark_of(label: str) -> str:
+    return label[-1] if label[-1] in (ASIDE, HINT) else ""
 
 
 def short_hash(text: str) -> int:

@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.llm.dom import parse, short_hash, slots_of
+from fundlake.llm.dom import parse, short_hash
 from fundlake.llm.tasks import per_text, text_of
+from fundlake.llm.tree_matching import slots_of
 from fundlake.llm.url_filter import host_of
 from fundlake.llm.wrappers import Wrapper, read_shape
 from fundlake.operators.skew import salted_join
@@ -39,8 +40,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined
     by line feeds; `<br>` ends a block. A page whose host has no wrapper, or whose URL is null, is judged by
-    its own tree. Null or empty HTML gives an empty text, and broken HTML is read as far as it goes.
-    Repeated rows are answered each, other columns are ignored, and no rows give no rows.
+    its own tree. Null or empty HTML gives an empty text, and broken HTML is read as far as it goes,
+    to any depth. Repeated rows are answered each, other columns are ignored, and no rows give no rows.
     """
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers
     hosted = pages.select("page_id", "url", "html", _host())

@@ -1,15 +1,21 @@
-"""A host's wrapper: which parts of its pages are template, and which slots hold the article."""
+"""A host's wrapper: which parts of its pages are template, and which slots hold the article.
+
+The *main slot* is the one that usually holds the most varying text. What the markup calls a part lowers the
+credit of the text inside it, but the main slot and all that holds it stay, whatever they are called.
+"""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
-from fundlake.llm.dom import ASIDE, Block, Shape, parse, short_hash, slots_of, tag_of
+from fundlake.llm.dom import ASIDE, HEADINGS, HINT, Block, Shape, mark_of, parse, short_hash, tag_of
+from fundlake.llm.tree_matching import slots_of
 
 # Elements that arrange a page. All others are the prose inside it.
 _CONTAINERS = frozenset("article center div form main section table td tr".split())
+_LANDMARKS = frozenset("article h1 h2 main".split())
 
 # The article lies in a part that has this share of the varying text, unless the prose beside it has that share.
 _DOMINANT_SHARE = 0.5
@@ -18,26 +24,34 @@ _PROSE_SHARE = 0.15
 # A slot is a menu if more than this share of its text is in links.
 _MENU_SHARE = 0.5
 
+# How much the text of a marked part counts, by the number of signs that it holds the article all the same.
+_CREDIT = (0.0, 0.02, 1.0)
+
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False, repr=False)
 class _Part:
     """A node of one page. `own` is the varying text that its slot usually holds, `weight` that of all below too."""
 
     number: int
-    label: str
+    parent: int
     tag: str
+    mark: str
     own: float
-    is_menu: bool
+    is_linked: bool
     children: list[_Part] = field(default_factory=list)
+    landmarks: frozenset[str] = frozenset()
     weight: float = 0.0
 
-    def walk(self) -> Iterator[_Part]:
-        yield self
-        for child in self.children:
-            yield from child.walk()
+    @property
+    def is_doubtful(self) -> bool:
+        """A box whose name might be that of a page part. Only its position can speak for it."""
+        return self.mark == HINT and self.tag == "div"
 
-    def holds(self, *tags: str) -> bool:
-        return any(part.tag in tags for part in self.walk())
+    def walk(self, into_doubtful: bool = True) -> Iterator[_Part]:
+        waiting = [self]
+        while waiting:
+            yield (part := waiting.pop())
+            waiting += (child for child in reversed(part.children) if into_doubtful or not child.is_doubtful)
 
 
 class Wrapper:
@@ -61,9 +75,12 @@ class Wrapper:
         for block in varying:
             sizes[block.node][0] += len(block.text)
             sizes[block.node][1] += block.linked
-        root = _parts(shape, enumerate(self._usual.get(slot, own) for slot, own in zip(slots, sizes)))
-        _drop_asides(root, sum(part.own for part in root.walk()))
-        wanted = _content(root)
+        parts = _parts(shape, (self._usual.get(slot, own) for slot, own in zip(slots, sizes)))
+        _clear_way_to_main_slot(parts)
+        for part in parts:
+            part.children = [child for child in part.children if child.mark != ASIDE]
+        _weigh(parts)
+        wanted = _content(parts)
         return "\n".join(block.text for block in varying if block.node in wanted)
 
     def _is_template(self, slot: int, block: Block) -> bool:
@@ -71,40 +88,54 @@ class Wrapper:
 
 
 def read_shape(stored: str) -> Shape | None:
-    def frozen(shape: list) -> Shape:
-        return shape[0], tuple([frozen(child) for child in shape[1]])
-
-    return (shape := json.loads(stored)) and frozen(shape)
-
-
-def _parts(shape: Shape, sizes: Iterator[tuple[int, tuple[float, float]]]) -> _Part:
-    number, (size, linked) = next(sizes)
-    tag = tag_of(shape[0])
-    is_menu = linked > _MENU_SHARE * size and tag not in ("h1", "p")
-    children = [_parts(child, sizes) for child in shape[1]]
-    return _Part(number, shape[0], tag, 0 if is_menu else size - linked, is_menu, children)
-
-
-def _drop_asides(part: _Part, total: float) -> None:
-    """Remove what calls itself an aside, and weigh the rest."""
-    part.children = [child for child in part.children if not child.label.endswith(ASIDE) or _wraps_page(child, total)]
-    for child in part.children:
-        _drop_asides(child, total)
-    part.weight = part.own + sum(child.weight for child in part.children)
-
-
-def _wraps_page(part: _Part, total: float) -> bool:
-    """Some sites put the whole page, title and all, into a form or an element with a misleading name."""
-    could = part.tag in _CONTAINERS and part.holds("h1", "main")
-    return could and sum(inner.own for inner in part.walk()) > _DOMINANT_SHARE * total
-
-
-def _content(root: _Part) -> set[int]:
+    return (shape := json.loads(stored)) and tuple(map(tuple, shape))
+
+
+def _parts(shape: Shape, sizes: Iterable[tuple[float, float]]) -> list[_Part]:
+    parts = []
+    for (label, parent), (size, linked) in zip(shape, sizes):
+        tag = tag_of(label)
+        is_linked = linked > _MENU_SHARE * size and tag not in ("h1", "p")
+        parts.append(_Part(len(parts), parent, tag, mark_of(label), 0 if is_linked else size - linked, is_linked))
+        if parent >= 0:
+            parts[parent].children.append(parts[-1])
+    _weigh(parts)
+    return parts
+
+
+def _weigh(parts: list[_Part]) -> None:
+    for part in reversed(parts):
+        is_landmark = part.tag in _LANDMARKS and (part.tag != "h2" or part.own or part.is_linked)
+        part.weight, part.landmarks = part.own, frozenset([part.tag] if is_landmark else ())
+        for child in part.children:
+            part.weight += 0 if child.is_doubtful else child.weight
+            part.landmarks |= child.landmarks
+
+
+def _clear_way_to_main_slot(parts: list[_Part]) -> None:
+    """Some sites put the whole page into a form, or into an element that is named after the sidebar beside it."""
+    credits = [1.0]
+    for part in parts[1:]:
+        signs = 2 if part.landmarks & {"h1", "main"} else ("h2" in part.landmarks) + (part.mark == HINT)
+        credits.append(credits[part.parent] * (_CREDIT[signs * (part.tag in _CONTAINERS)] if part.mark else 1))
+    score, number = max((part.own * credit, part.number) for part, credit in zip(parts, credits))
+    while score and number >= 0:
+        parts[number].mark, number = "", parts[number].parent
+
+
+def _content(parts: list[_Part]) -> set[int]:
     """The nodes of the article, and of the title before it if it has none of its own."""
-    article = [part for top in _article(root) for part in top.walk() if not part.is_menu]
+    tops = _article(parts[0])
+    article = [part for top in tops for part in top.walk(into_doubtful=top.tag == "article")]
+    if tops[0].tag != "article":
+        texts = [part.number for part in article if part.own] or [0]
+        doubtful = [child for part in article for child in part.children if child.is_doubtful]
+        article += [part for box in doubtful if texts[0] < box.number < texts[-1] for part in box.walk()]
+    # A linked heading stays if it heads some prose. Without any it is one of a list of teasers.
+    article = [part for part in article if not part.is_linked or part.tag in HEADINGS and parts[part.parent].weight]
     if not any(part.tag == "h1" for part in article):
         start = min((part.number for part in article), default=0)
-        article += [part for part in root.walk() if part.tag == "h1" and part.own and part.number < start][-1:]
+        article += [part for part in parts[0].walk() if part.tag == "h1" and part.own and part.number < start][-1:]
     return {part.number for part in article}
 
 
@@ -113,16 +144,18 @@ def _article(part: _Part) -> list[_Part]:
 
     Sections side by side are taken together.
     """
-    containers = [child for child in part.children if child.tag in _CONTAINERS and child.weight]
-    declared = [child for child in containers if child.holds("main") or child.holds("article") and child.holds("h1")]
-    candidates = declared or [child for child in containers if child.children or child.tag == "article"]
-    if part.tag == "article" or not candidates:
-        return [part]
-    heaviest = max(candidates, key=lambda child: child.weight)
-    if declared:
-        return _article(heaviest)
-    chosen = [child for child in containers if child is heaviest or child.tag == heaviest.tag == "section"]
-    prose = part.weight - sum(child.weight for child in containers)
-    if sum(child.weight for child in chosen) <= _DOMINANT_SHARE * part.weight or prose > _PROSE_SHARE * part.weight:
-        return [part]
-    return chosen if len(chosen) > 1 else _article(heaviest)
+    while part.tag != "article":
+        boxes = [box for box in part.children if box.tag in _CONTAINERS and box.weight and not box.is_doubtful]
+        declared = [box for box in boxes if "main" in box.landmarks or box.landmarks >= {"article", "h1"}]
+        if not (candidates := declared or [box for box in boxes if box.children or box.tag == "article"]):
+            break
+        heaviest = max(candidates, key=lambda box: box.weight)
+        if not declared:
+            chosen = [box for box in boxes if box is heaviest or box.tag == heaviest.tag == "section"]
+            prose = part.weight - sum(box.weight for box in boxes)
+            if sum(box.weight for box in chosen) <= _DOMINANT_SHARE * part.weight or prose > _PROSE_SHARE * part.weight:
+                break
+            if len(chosen) > 1:
+                return chosen
+        part = heaviest
+    return [part]

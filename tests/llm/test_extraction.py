@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from fundlake.llm.dom import match_trees, parse, slots_of
+from fundlake.llm.dom import parse, short_hash
 from fundlake.llm.extraction import extract_main_text, induce_wrappers
+from fundlake.llm.tree_matching import match_trees, slots_of
 from fundlake.llm.wrappers import Wrapper
 from fundlake.session import local_frame
 from tests.llm.corpus import in_order, prose, with_clashing_columns
@@ -85,6 +89,13 @@ def test_matching_keeps_order_and_prefers_the_larger_overlap():
     assert slots_of(page, pattern)[3:] == slots_of(pattern, pattern)[1:]
 
 
+def flat(tree, parent=-1, number=0):
+    nodes = [(tree[0], parent)]
+    for child in tree[1]:
+        nodes += flat(child, number, number + len(nodes))
+    return tuple(nodes)
+
+
 @cache
 def most_paired(ours, theirs):
     """By trying every way to pair two rows of siblings."""
@@ -97,7 +108,7 @@ def most_paired(ours, theirs):
 @settings(deadline=None, max_examples=200)
 @given(SIBLINGS, SIBLINGS)
 def test_matching_pairs_as_many_nodes_as_can_be(ours, theirs):
-    paired, pairs = match_trees(("page", ours), ("page", theirs))
+    paired, pairs = match_trees(flat(("page", ours)), flat(("page", theirs)))
     assert paired - 1 == most_paired(ours, theirs)
     assert paired - 1 == sum(most_paired((ours[row],), (theirs[column],)) for row, column in pairs.items())
     assert [pairs[row] for row in sorted(pairs)] == sorted(set(pairs.values()))
@@ -105,7 +116,61 @@ def test_matching_pairs_as_many_nodes_as_can_be(ours, theirs):
 
 def test_tables_of_thousands_of_rows_are_matched():
     rows = (("tr.odd", ()), ("tr.even", ())) * 2500
-    assert match_trees(("table", rows[1:]), ("table", rows[:-1]))[0] == len(rows) - 1
+    assert match_trees(flat(("table", rows[1:])), flat(("table", rows[:-1])))[0] == len(rows) - 1
+
+
+def test_thousands_of_different_siblings_and_of_levels_are_matched():
+    rows = tuple((f"p.name{number}", ()) for number in range(6000))
+    assert match_trees(flat(("div", rows[1:])), flat(("div", rows[:-1])))[0] == len(rows) - 1
+    one, other = (parse("<div>" * 3000 + innermost)[0] for innermost in ("<h2></h2><p>", "<p>"))
+    assert slots_of(one, other)[-1] == slots_of(other, other)[-1]
+
+
+def test_names_and_links_cost_an_article_nothing_and_depth_hides_no_aside(spark):
+    around = "<nav><ul><li>{0}</ul></nav>%s<div class='comments'><p>{0} {0} {0}</div><footer>{0}</footer>"
+    sites = [
+        around % "<article><h1>{1}</h1><p>{2}<p>closed at <span class='share-price'>{3}</span> today</article>",
+        around % "<article><h1>{1}</h1><p>{2}<section id='social-history'><p>closed at {3} today</section></article>",
+        around % "<div><h1>{1}</h1><div id='related-work'><p>{2}</div><p>closed at {3} today</div>",
+        around % "<div class='content-sidebar-wrap'><div><h2>{1}</h2><p>{2}<p>closed at {3} today</div></div>",
+        around % "<article><h1>{1}</h1><h3><a href='#more'>{2}</a></h3><p>closed at {3} today</article>",
+        around % "<div><h1>{1}</h1><p>{2}<p>closed at {3} today<div class='acme-comments'><p>{0}</div></div>",
+        "<div>" * 3000 + around % "<div><h1>{1}</h1><p>{2}<p>closed at {3} today</div>",
+    ]
+    fillings = [(prose(60, -seed), prose(4, seed), prose(30, seed + 50), f"3.2{seed}") for seed in range(1, 7)]
+    made = [(host, site.format(*texts), texts) for host, site in enumerate(sites) for texts in fillings]
+    records = [(number, f"http://{host}.example", page) for number, (host, page, _) in enumerate(made)]
+    found = sorted(extract_main_text(pages(spark, records)).collect())
+    assert [row.text for row in found] == ["{1}\n{2}\nclosed at {3} today".format(*texts) for *_, texts in made]
+
+
+def test_the_sample_gives_the_same_texts_without_its_semantic_tags_and_classes(spark, data_root):
+    given = spark.read.parquet(str(data_root / "sf0.1" / "pages.parquet"))
+    stripped = given.withColumn("html", F.regexp_replace("html", "<(/?)(?:nav|article|footer|div)[^>]*>", "<$1div>"))
+    expected = {row.page_id: Wrapper(None).extract(row.html) for row in given.collect()}
+    assert {row.page_id: row.text for row in extract_main_text(stripped).collect()} == expected
+    assert any(Wrapper(None).extract(row.html) != expected[row.page_id] for row in stripped.collect())
+
+
+def test_a_wrapper_equals_plain_counts_over_its_hosts_pages(spark):
+    htmls = [unmarked_page(seed) for seed in range(1, 11)]
+    parsed = [parse(page) for page in htmls]
+    # Half the pages have a banner, so the two trees tie and the larger is the pattern.
+    pattern, texts, sizes = max((shape for shape, _ in parsed), key=len), defaultdict(Counter), defaultdict(Counter)
+    placed = [(n, slots_of(shape, pattern)[b.node], b.text) for n, (shape, blocks) in enumerate(parsed) for b in blocks]
+    for _, slot, text in set(placed):
+        texts[slot][text] += 1
+    filled = Counter(slot for _, slot in {entry[:2] for entry in placed})
+    constants = {slot: {text for text, n in texts[slot].items() if n >= max(4, 0.8 * filled[slot])} for slot in filled}
+    for _, slot, text in placed:
+        sizes[slot][text in constants[slot]] += len(text)
+
+    (row,) = induce_wrappers(pages(spark, [(1, "http://a.example", page) for page in htmls + htmls[:3]])).collect()
+    wrapper = json.loads(row.wrapper)
+    assert (row.pages, tuple(map(tuple, json.loads(wrapper["pattern"])))) == (10, pattern)
+    assert {slot["slot"]: (slot["size"], set(slot["constants"])) for slot in wrapper["slots"]} == {
+        slot: (round(sizes[slot][False] / filled[slot], 1), set(map(short_hash, constants[slot]))) for slot in filled
+    }
 
 
 def test_templates_are_induced_per_host(spark):
