@@ -5,7 +5,7 @@ Operators on documents read the columns `doc_id` and `text`, those on pages `pag
 
 - it returns one row per input row, so a repeated row is answered as often as it occurs;
 - a null text is an empty one, and bytes that are not UTF-8 read as U+FFFD;
-- a text is processed whole, however long it is;
+- a text is processed whole, however long it is, in some thirty times its size of memory;
 - an empty table gives an empty result with the usual columns;
 - other columns are ignored, whatever they are called.
 """

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
+# The category of a licence that a tag names, but that is not listed here.
+UNKNOWN = "unknown"
+
 # From the fewest restrictions on reuse to the most.
-CATEGORIES = ("public-domain", "permissive", "copyleft", "no-derivatives", "non-commercial", "proprietary")
+CATEGORIES = ("public-domain", "permissive", "copyleft", "no-derivatives", "non-commercial", UNKNOWN, "proprietary")
 
 
 class Template(NamedTuple):
@@ -20,26 +25,40 @@ class Template(NamedTuple):
 _NAMES = {
     "CC0-1.0": ("public-domain", "[CC0] 1.0", "[Creative Commons Zero]"),
     "Unlicense": ("public-domain", "the [Unlicense]"),
-    "MIT": ("permissive", "the [MIT] License"),
-    "ISC": ("permissive", "the [ISC] License"),
+    "MIT": ("permissive", "the [MIT License]", "the terms of the [MIT License]", "the [MIT Licence]"),
+    "MIT-0": ("permissive", "the [MIT-0 License]", "the [MIT No Attribution] License"),
+    "0BSD": ("permissive",),
+    "ISC": ("permissive", "the [ISC License]"),
+    "Zlib": ("permissive", "the [zlib License]"),
     "BSD-2-Clause": ("permissive", "the [BSD 2-Clause] License"),
     "BSD-3-Clause": ("permissive", "the [BSD 3-Clause] License"),
-    "Apache-2.0": ("permissive", "the [Apache] License, Version [2].0", "the [Apache 2].0 License"),
-    "CC-BY-4.0": ("permissive", "[CC BY 4].0", "a [Creative Commons Attribution 4].0 International License"),
+    "Apache-2.0": ("permissive", "the [Apache License], Version [2].0", "the [Apache 2].0 License"),
     "MPL-2.0": ("copyleft", "the [Mozilla Public License], version [2].0"),
     "LGPL-2.1": ("copyleft", "the GNU [Lesser General Public License], version [2.1]"),
     "LGPL-3.0": ("copyleft", "the GNU [Lesser General Public License], version [3]"),
     "GPL-2.0": ("copyleft", "the [GNU General Public License], version [2]", "the [GPLv2]"),
     "GPL-3.0": ("copyleft", "the [GNU General Public License], version [3]", "the [GPLv3]"),
     "AGPL-3.0": ("copyleft", "the GNU [Affero General Public License], version [3]"),
-    "CC-BY-SA-4.0": ("copyleft", "[CC BY-SA 4].0", "a [Creative Commons Attribution-ShareAlike 4].0 License"),
-    "CC-BY-ND-4.0": ("no-derivatives", "[CC BY-ND 4].0", "a [Creative Commons Attribution-NoDerivatives 4].0 License"),
-    "CC-BY-NC-4.0": ("non-commercial", "[CC BY-NC 4].0", "a [Creative Commons Attribution-NonCommercial 4].0 License"),
-    "CC-BY-NC-SA-4.0": ("non-commercial", "[CC BY-NC-SA 4].0"),
-    "CC-BY-NC-ND-4.0": ("non-commercial", "[CC BY-NC-ND 4].0"),
     "LicenseRef-Proprietary": ("proprietary",),
 }
 
+# The Creative Commons licences: their conditions with the category, how each is spelt out, and the versions.
+_COMMONS = {
+    "BY": "permissive",
+    "BY-SA": "copyleft",
+    "BY-ND": "no-derivatives",
+    "BY-NC": "non-commercial",
+    "BY-NC-SA": "non-commercial",
+    "BY-NC-ND": "non-commercial",
+}
+_CONDITIONS = {
+    "BY": ["Attribution"],
+    "SA": ["ShareAlike", "Share Alike"],
+    "ND": ["NoDerivatives", "NoDerivs", "No Derivative Works"],
+    "NC": ["NonCommercial", "Non-Commercial"],
+}
+_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the
     [GNU {}General Public License] as published by the Free Software Foundation, either [version {}] of the License,
     or (at your option) any later version."""
@@ -80,8 +99,31 @@ _HEADERS = {
     "LicenseRef-Proprietary": "[All rights reserved].",
 }
 
+# How the full texts of the long licences begin.
+_OPENINGS = {
+    "CC0-1.0": "Creative Commons Legal Code [CC0 1.0 Universal]",
+    "Apache-2.0": "[Apache License Version 2.0, January 2004]",
+    "MPL-2.0": "[Mozilla Public License Version 2.0 1. Definitions]",
+    "LGPL-2.1": "[GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999]",
+    "LGPL-3.0": "[GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007]",
+    "GPL-2.0": "[GNU GENERAL PUBLIC LICENSE Version 2, June 1991]",
+    "GPL-3.0": "[GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007]",
+    "AGPL-3.0": "[GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007]",
+}
+
+
+def _commons_templates() -> Iterator[Template]:
+    for (conditions, category), version in product(_COMMONS.items(), _COMMONS_VERSIONS):
+        key = f"CC-{conditions}-{version}"
+        yield Template(key, category, f"[CC {conditions} {version}]")
+        for spelt in product(*(_CONDITIONS[condition] for condition in conditions.split("-"))):
+            yield Template(key, category, f"under a [Creative Commons {'-'.join(spelt)} {version}] License")
+
+
+CATEGORY_OF = {key: kind for key, (kind, *_) in _NAMES.items()} | {key: kind for key, kind, _ in _commons_templates()}
+
 TEMPLATES = (
     *(Template(key, kind, f"Licensed under {name}") for key, (kind, *names) in _NAMES.items() for name in names),
-    *(Template(key, kind, f"[SPDX-License-Identifier: {key}]") for key, (kind, *_) in _NAMES.items()),
-    *(Template(key, _NAMES[key][0], text) for key, text in _HEADERS.items()),
+    *_commons_templates(),
+    *(Template(key, CATEGORY_OF[key], text) for key, text in (*_HEADERS.items(), *_OPENINGS.items())),
 )

@@ -17,17 +17,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.llm.arrays import lists_by_owner, record
+from fundlake.llm.license_tags import ANY_TAG, tagged_licenses
 from fundlake.llm.license_templates import CATEGORIES, TEMPLATES, Template
 from fundlake.llm.patience import align
 from fundlake.llm.tasks import per_text
-from fundlake.llm.words import NOT_ALPHANUMERIC, Words
+from fundlake.llm.words import Words, unicode_words
 
 MIN_COVERAGE = 0.75
 
 # With names and dates put in, a notice may have this many times the words of its template.
 _STRETCH = 1.5
 
+_NOTICE = pa.struct(
+    {"license": pa.string(), "category": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()}
+)
+
 
 class _Match(NamedTuple):
     """The first and last word of a notice, and how many words of which template it has."""
@@ -44,7 +48,7 @@ class _Pattern:
 
     def __init__(self, template: Template, numbers: dict[str, int], min_coverage: float) -> None:
         parts = _words_of(pa.array(re.split(r"[\[\]]", template.text)))
-        self.template = template
+        self.template, self._min_coverage = template, min_coverage
         self.words = [numbers.setdefault(word, len(numbers)) for word in parts.strings.to_pylist()]
         self.phrases = [range(*parts.offsets[part : part + 2]) for part in range(1, len(parts.counts), 2)]
         if not self.words or not all(self.phrases):
@@ -66,10 +70,18 @@ class _Pattern:
             places = starts[codes[starts] == word]
             possible &= np.searchsorted(places, ends) > np.searchsorted(places, starts)
         for start, end in zip(starts[possible].tolist(), ends[possible].tolist()):
-            found = dict(align(self.words, codes[start:end].tolist()))
-            if len(found) >= self.needed and all(_is_unbroken(phrase, found) for phrase in self.phrases):
-                first, last = start + min(found.values()), start + max(found.values())
-                yield _Match(first, last, len(found), len(found) / len(self.words), self.template)
+            if match := self.aligned_with(codes[start:end].tolist(), start):
+                yield match
+
+    def aligned_with(self, window: list[int], start: int) -> _Match | None:
+        """Words put in between count against the coverage like words left out, which short templates feel most."""
+        found = dict(align(self.words, window))
+        if len(found) < self.needed or not all(_is_unbroken(phrase, found) for phrase in self.phrases):
+            return None
+        first, last = min(found), max(found)
+        coverage = len(found) / (len(self.words) + max(found[last] - found[first] - (last - first), 0))
+        match = _Match(start + found[first], start + found[last], len(found), coverage, self.template)
+        return match if coverage >= self._min_coverage - 1e-9 else None
 
 
 def scan_licenses(
@@ -77,14 +89,14 @@ def scan_licenses(
 ) -> DataFrame:
     """Find the notices that have at least `min_coverage` of a template's words, in order and close together.
 
-    Case and ASCII punctuation are ignored. Returns per row `doc_id`, all `notices` (license, category,
+    Case and all punctuation are ignored. Returns per row `doc_id`, all `notices` (license, category,
     coverage, start, end) in code points and text order, and the `license`, `category` and `coverage` of the
     governing one. That is the most restrictive licence, then the best covered, then the first; a bare "all
     rights reserved" governs only where no licence is granted. Without a notice these are null, null and 0.
 
     Of overlapping notices, the one with more aligned words stands, then the better covered, the tighter,
-    and that of the earlier template. A null text is empty. Repeated rows are answered each, other columns
-    are ignored, and no rows give no rows.
+    and that of the earlier template. A tag (`license_tags`) is a notice too, and stands against any other.
+    A null text is empty. Repeated rows are answered each, other columns are ignored, and no rows give no rows.
     """
     numbers: dict[str, int] = {}
     patterns = [_Pattern(template, numbers, min_coverage) for template in templates]
@@ -95,8 +107,10 @@ def scan_licenses(
         codes = pc.index_in(words.strings, listed).fill_null(-1).to_numpy()
         known = _near_required_words(codes, patterns, len(listed))
         text_ends = words.offsets[words.owners[known] + 1]
-        found = [match for pattern in patterns for match in pattern.matches(codes, known, text_ends)]
-        return _as_notices(_strongest(found, len(words)), words)
+        present = set(np.unique(codes[known]).tolist())
+        possible = [pattern for pattern in patterns if pattern.required <= present]
+        found = [match for pattern in possible for match in pattern.matches(codes, known, text_ends)]
+        return _as_notices(_strongest(found, len(words)), words, texts)
 
     returns = "array<struct<license: string, category: string, coverage: double, start: bigint, end: bigint>>"
     scanned = docs.select("doc_id", per_text(scan, returns).alias("notices"))
@@ -112,7 +126,7 @@ def scan_licenses(
 
 
 def _words_of(texts: pa.Array) -> Words:
-    return Words(pc.ascii_lower(texts), NOT_ALPHANUMERIC)
+    return unicode_words(pc.ascii_lower(texts))
 
 
 def _near_required_words(codes: np.ndarray, patterns: Sequence[_Pattern], word_count: int) -> np.ndarray:
@@ -140,13 +154,19 @@ def _strongest(matches: list[_Match], word_count: int) -> list[_Match]:
     return sorted(kept)
 
 
-def _as_notices(matches: list[_Match], words: Words) -> pa.ListArray:
-    firsts = np.array([match.first for match in matches], np.int64)
-    notices = record(
-        license=pa.array([match.template.license for match in matches], pa.string()),
-        category=pa.array([match.template.category for match in matches], pa.string()),
-        coverage=pa.array([match.coverage for match in matches], pa.float64()),
-        start=words.spans(firsts)[0],
-        end=words.spans(np.array([match.last for match in matches], np.int64))[1],
-    )
-    return lists_by_owner(words.owners[firsts], len(words.counts), notices)
+def _as_notices(matches: list[_Match], words: Words, texts: pa.Array) -> pa.ListArray:
+    """Each text's tags, and its aligned notices that no tag overlaps."""
+    firsts, lasts = (np.array([match[end] for match in matches], np.int64) for end in (0, 1))
+    spans = zip(words.owners[firsts].tolist(), words.spans(firsts)[0].tolist(), words.spans(lasts)[1].tolist())
+    notices = [[] for _ in range(len(texts))]
+    for match, (owner, start, end) in zip(matches, spans):
+        notices[owner].append((match.template.license, match.template.category, match.coverage, start, end))
+    for owner in np.flatnonzero(pc.match_substring_regex(texts, ANY_TAG).to_numpy(zero_copy_only=False)).tolist():
+        text = texts[owner].as_py()
+        tags = [(*named, 1.0, start, end) for *named, start, end in tagged_licenses(text)]
+        taken = np.zeros(len(text), bool)
+        for *_, start, end in tags:
+            taken[start:end] = True
+        apart = [notice for notice in notices[owner] if not taken[notice[3] : notice[4]].any()]
+        notices[owner] = sorted(tags + apart, key=lambda notice: notice[3])
+    return pa.array(notices, pa.list_(_NOTICE))

@@ -78,6 +78,12 @@ class Words:
         return self.strings.dictionary_encode()
 
 
+def unicode_words(texts: pa.Array) -> Words:
+    """Runs of letters, numbers, marks and joiners of any script, so that quotes and dashes of all kinds part words."""
+    # One space stands for one character, which keeps all positions.
+    return Words(pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pN\pM\x{200c}\x{200d}]", " "), NOT_ALPHANUMERIC)
+
+
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash for every run of `size` consecutive hashes."""
     count = max(len(hashes) - size + 1, 0)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import re
 from itertools import combinations, pairwise
 
 from hypothesis import given
@@ -67,6 +69,63 @@ def test_edited_competing_and_false_notices(spark):
     assert [(row.license, len(row.notices)) for row in scanned(spark, expected)] == list(expected.values())
 
 
+def test_notices_and_tags_as_they_are_really_written(spark):
+    commons = "This work is licensed under a Creative Commons Attribution-NonCommercial-{} 4.0 International License."
+    tag = "// SPDX-License-Identifier: {}\nint main;"
+    expected = {
+        commons.format("ShareAlike"): "CC-BY-NC-SA-4.0",
+        commons.format("NoDerivatives"): "CC-BY-NC-ND-4.0",
+        "Photo: CC BY-SA 3.0": "CC-BY-SA-3.0",
+        "(CC BY-NC 3.0)": "CC-BY-NC-3.0",
+        "License: MIT": "MIT",
+        '{"license": "Apache-2.0"}': "Apache-2.0",
+        "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007": "GPL-3.0",
+        "“All rights reserved”": "LicenseRef-Proprietary",
+        "All\u00a0rights reserved": "LicenseRef-Proprietary",
+        tag.format("MIT AND GPL-3.0"): "GPL-3.0",
+        tag.format("MIT-0"): "MIT-0",
+        tag.format("GPL-2.0-or-later WITH Linux-syscall-note OR MIT"): "MIT",
+        tag.format("(MIT OR CC-BY-NC-4.0) AND LGPL-2.1+"): "LGPL-2.1",
+        tag.format("MIT AND EPL-2.0"): "EPL-2.0",
+        "She studied under the MIT professor; license fees rose.": None,
+        "They lost the license. MIT appealed. Driving license: suspended": None,
+    }
+    assert [row.license for row in scanned(spark, expected)] == list(expected.values())
+
+
+def aligned_everywhere(words, templates):
+    """The licences, in text order, that aligning every template at every word finds."""
+    matches = []
+    for template in templates:
+        parts = [re.findall("[a-z0-9]+", part) for part in re.split(r"[\[\]]", template.text.lower())]
+        own, ends = sum(parts, []), [sum(map(len, parts[: count + 1])) for count in range(len(parts))]
+        for start in (at for at, word in enumerate(words) if word in own):
+            found = dict(align(own, words[start : start - (-3 * len(own) // 2)]))
+            phrases = ([found.get(place) for place in range(*ends[at : at + 2])] for at in range(0, len(ends) - 1, 2))
+            span = found[max(found)] - found[min(found)]
+            coverage = len(found) / (len(own) + max(span - max(found) + min(found), 0))
+            if coverage >= 0.75 and all(None not in at and at[-1] - at[0] == len(at) - 1 for at in phrases):
+                matches.append((-len(found), -coverage, span, start + found[min(found)], template.license))
+    taken, kept = set(), []
+    for *_, span, first, name in sorted(matches, key=lambda match: match[:3]):
+        if taken.isdisjoint(range(first, first + span + 1)):
+            taken.update(range(first, first + span + 1))
+            kept.append((first, name))
+    return [name for _, name in sorted(kept)]
+
+
+def test_the_scan_equals_aligning_every_template_at_every_word(spark):
+    draw = random.Random(1)
+
+    def damaged():
+        words = re.findall("[a-z0-9]+", draw.choice(TEMPLATES[:25] + TEMPLATES[-30:]).text.lower())
+        return [new for word in words for new in draw.choices([[word], [], ["x"], [word, "the"]], [20, 1, 1, 1])[0]]
+
+    texts = [damaged() + ["x"] * draw.choice([0, 200]) + damaged() for _ in range(30)]
+    found = [[notice.license for notice in row.notices] for row in scanned(spark, map(" ".join, texts))]
+    assert found == [aligned_everywhere(words, TEMPLATES) for words in texts] and 20 < len(sum(found, [])) < 60
+
+
 def test_a_template_of_the_callers_own(spark):
     own = [Template("House", "permissive", "one two three four five")]
     found = scanned(spark, ["one two x four five", "one two three"], templates=own, min_coverage=0.8)
