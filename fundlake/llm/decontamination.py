@@ -2,8 +2,9 @@
 
 See Schleimer, Wilkerson and Aiken, "Winnowing" (SIGMOD 2003). Of the k-grams inside every run of t
 words, the one with the least hash is a fingerprint. Two texts that share t words therefore share a
-fingerprint among them. Fingerprints are joined by their words, and each hit is extended word by word
-to both sides, so the result is exact.
+fingerprint among them. Fingerprints are joined by their words. Each hit is extended to both sides, as far as
+some item's window reaches around that fingerprint, and counts if it then is a window. So the result is exact, and
+a stem that a thousand items share costs a document no more than one item would.
 
 A fingerprint carries the few words around it that extension can need, and a Bloom filter of the
 benchmark's fingerprints drops nearly all others where the text is read. No text is shuffled.
@@ -16,7 +17,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.llm.arrays import lists_by_owner, record
@@ -108,8 +109,8 @@ def _printed(words: Words, chosen: dict[int, tuple[np.ndarray, np.ndarray]], win
     return record(n_words=words.counts, prints=lists_by_owner(owners, len(words.counts), prints))
 
 
-def _item_prints(benchmark: DataFrame, window: int) -> DataFrame:
-    """An item shorter than the window is winnowed for the greatest power of two that it reaches."""
+def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """Each fingerprint with each window that holds it. A short item is winnowed for the power of two below it."""
 
     def fingerprint(texts: pa.Array) -> pa.StructArray:
         words, chosen = _words_of(texts), {}
@@ -122,7 +123,8 @@ def _item_prints(benchmark: DataFrame, window: int) -> DataFrame:
 
     printed = benchmark.select("item_id", per_text(fingerprint, _PRINTED, text_of()).alias("found"))
     prints = printed.selectExpr("item_id", f"least(found.n_words, {window}) AS needed", "inline(found.prints)")
-    return prints.drop("position").distinct().withColumnsRenamed({"before": "item_before", "after": "item_after"})
+    leads = prints.withColumn("lead", F.expr("explode(sequence(0, needed - size(split(gram, ' '))))"))
+    return _extended(leads).select("item_id", "guarantee", "hash", "gram", "lead", "needed", "passage").distinct()
 
 
 def _document_prints(docs: DataFrame, window: int, guarantees: Sequence[int], wanted: BloomFilter) -> DataFrame:
@@ -140,13 +142,17 @@ def _document_prints(docs: DataFrame, window: int, guarantees: Sequence[int], wa
 
 def _overlap(docs: DataFrame, benchmark: DataFrame, window: int, percent: int) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
-        items = scratch.save(_item_prints(benchmark, window))
+        items = scratch.save(_item_windows(benchmark, window))
         guarantees = items.agg(F.collect_set("guarantee")).first()[0] or [window]
         printed = materialize(_document_prints(docs, window, guarantees, bloom_filter(items.select("hash"))))
         prints = printed.selectExpr("row", "inline(prints)").drop("hash")
-        hits = _extended(salted_join(prints, items, ["guarantee", "gram"], by="row"))
-        found = hits.groupBy("row").agg(
-            F.expr("array_sort(collect_set(item_id)) AS item_ids"), F.expr("collect_set(struct(start, end)) AS spans")
+        reaches = items.select("guarantee", "gram", "lead", "needed").distinct()
+        hits = _extended(salted_join(prints, reaches, ["guarantee", "gram"], by="row"))
+        hits = scratch.save(hits.selectExpr("row", "position - lead AS start", "needed", "passage"))
+        windows = items.groupBy("passage").agg(F.collect_set("item_id").alias("item_ids"))
+        found = salted_join(hits, windows, ["passage"], by="row").groupBy("row").agg(
+            F.expr("array_sort(array_distinct(flatten(collect_set(item_ids)))) AS item_ids"),
+            F.expr("collect_set(struct(start, start + needed AS end)) AS spans"),
         )
         found = materialize(_merge_spans(found))
     joined = printed.join(found, "row", "left").selectExpr(
@@ -156,21 +162,12 @@ def _overlap(docs: DataFrame, benchmark: DataFrame, window: int, percent: int) -
     return counted.withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {percent} * n_words"))
 
 
-def _extended(hits: DataFrame) -> DataFrame:
-    """Grow each shared k-gram while the words agree, and keep it if it then holds a window of its item."""
-    before, after = (
-        [F.split(F.nullif(name, F.lit("")), " ") for name in (side, f"item_{side}")] for side in ("before", "after")
-    )
-    start = F.col("position") - _agreeing(*map(F.reverse, before))
-    end = F.col("position") + F.size(F.split("gram", " ")) + _agreeing(*after)
-    grown = hits.select("row", "item_id", "needed", start.alias("start"), end.alias("end"))
-    return grown.where("end - start >= needed")
-
-
-def _agreeing(ours: Column, theirs: Column) -> Column:
-    """How many leading words two arrays share."""
-    same = F.zip_with(ours, theirs, lambda one, other: one.eqNullSafe(other))
-    return F.coalesce(F.array_position(F.array_append(same, False), False) - 1, F.lit(0))
+def _extended(prints: DataFrame) -> DataFrame:
+    """Add the `passage` of `needed` words that starts `lead` words before the k-gram, where the text has so many."""
+    before, gram, after = (f"array_remove(split({name}, ' '), '')" for name in ("before", "gram", "after"))
+    fitting = prints.where(f"lead <= size({before}) AND needed - lead <= size({gram}) + size({after})")
+    words = f"slice(concat({before}, {gram}, {after}), int(size({before}) - lead + 1), int(needed))"
+    return fitting.withColumn("passage", F.expr(f"array_join({words}, ' ')"))
 
 
 def _merge_spans(found: DataFrame) -> DataFrame:

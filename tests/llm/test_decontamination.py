@@ -12,6 +12,7 @@ import pytest
 
 from fundlake.llm.decontamination import drop_contaminated, find_overlap, winnow
 from fundlake.llm.words import Words
+from fundlake.operators.skew import salted_join
 from fundlake.session import local_frame
 from tests.llm.corpus import documents, in_order, prose, with_clashing_columns, with_odd_rows, words
 
@@ -64,6 +65,23 @@ def test_passages_of_every_length_and_odd_rows(spark, window):
     assert in_order(found) == in_order((doc_id, *by_all_windows(text, items, window)) for doc_id, text in records)
 
 
+def test_a_stem_that_all_items_share_is_not_joined_to_each_of_them(spark, monkeypatch):
+    stem, joined = prose(11, 0), []
+
+    def counting(*arguments, **options):
+        joined[-1] += (rows := salted_join(*arguments, **options)).count()
+        return rows
+
+    monkeypatch.setattr("fundlake.llm.decontamination.salted_join", counting)
+    for size in (200, 400):
+        joined.append(0)
+        items = [(seed, f"{stem} {prose(9, 5000 + seed)}") for seed in range(size)]
+        texts = [*(f"{prose(9, seed)} {stem} {prose(9, 1000 + seed)}" for seed in range(1, size)), items[7][1]]
+        found = find_overlap(documents(spark, enumerate(texts)), benchmark(spark, items)).where("n_hit > 0").collect()
+        assert in_order(found) == [(size - 1, *by_all_windows(texts[-1], items, 13))]
+    assert 0 < joined[1] < min(2.3 * joined[0], 20 * 400)
+
+
 def test_dropping_keeps_whole_rows_below_the_threshold(spark):
     item = prose(13, 1)
     records = [(1, f"{prose(247, 2)} {item}"), (1, f"{prose(248, 2)} {item}"), (None, item), (None, None), (None, None)]
