@@ -268,8 +268,16 @@ def history_nav(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_premium(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The premium table, rebuilt bucket by bucket from all stored bars and NAVs."""
-    return history.rebuild_premiums(ranged_rehearsal(Landing(spark, data_dir), "stored_bars", "stored_nav")).rows
+    """The premium table, rebuilt from all stored bars and NAVs."""
+    landing = Landing(spark, data_dir)
+    return store_premiums(rehearsal(landing), landing.stored_bars, landing.stored_nav).rows
+
+
+def rebuild_bucketed_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The premium table of a warehouse whose bars and NAVs are bucketed alike, and so join without a shuffle."""
+    warehouse = ranged_rehearsal(Landing(spark, data_dir), "stored_bars", "stored_nav")
+    history.rebuild_premiums(warehouse)
+    return warehouse.premiums.read()
 
 
 def reload_fund_history(spark: SparkSession, data_dir: str, batching: Batching = Batching(5, 4)) -> DataFrame:
