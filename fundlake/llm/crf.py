@@ -49,22 +49,32 @@ class WordFeatures:
                 self._of_bytes.append(features)
             if size - 1 in _AFFIX_SIZES:
                 self._of_words += features[starts], features[np.maximum(ends - size, starts)]
-        for number, lexicon in enumerate(lexicons, 2**_FEATURE_BITS):
-            self._of_words.append(pc.is_in(words, lexicon).to_numpy(zero_copy_only=False) * number)
+        listed = [pc.is_in(words, lexicon).to_numpy(zero_copy_only=False) for lexicon in lexicons]
+        self._listed = np.array(listed, np.float32).reshape(len(lexicons), len(words))
+
+    @property
+    def hashed(self) -> np.ndarray:
+        """The different hashed features of all the words, in order."""
+        found = np.zeros(2**_FEATURE_BITS, bool)
+        for features in (*self._of_bytes, *self._of_words):
+            found[features] = True
+        return np.flatnonzero(found)
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """Per word and label, the sum of its features' weights."""
         of_bytes = sum(weights.take(features, axis=0) for features in self._of_bytes)
         of_words = sum(weights.take(features, axis=0) for features in self._of_words)
-        return np.add.reduceat(of_bytes, self._offsets[:-1], axis=0) + of_words
+        of_lexicons = self._listed.T @ weights[2**_FEATURE_BITS :]
+        return np.add.reduceat(of_bytes, self._offsets[:-1], axis=0) + of_words + of_lexicons
 
     def gradient(self, errors: np.ndarray, feature_count: int) -> np.ndarray:
         """Per feature and label, the sum of the errors of the words that have it."""
         features = np.concatenate([*self._of_bytes, *self._of_words])
         owners = np.concatenate([self._owners] * len(self._of_bytes) + [np.arange(len(errors))] * len(self._of_words))
-        gradient = np.stack([np.bincount(features, column[owners], feature_count) for column in errors.T], axis=1)
-        gradient[0] = 0
-        return gradient.astype(np.float32)
+        used, gradient = self.hashed, np.zeros((feature_count, errors.shape[1]), np.float32)
+        gradient[used] = np.stack([np.bincount(features, column[owners])[used] for column in errors.T], axis=1)
+        gradient[0], gradient[2**_FEATURE_BITS :] = 0, self._listed @ errors
+        return gradient
 
 
 @dataclass(frozen=True)
@@ -136,15 +146,17 @@ def train(vocabulary: pa.Array, ids: np.ndarray, labels: np.ndarray, languages:
     runs, runs_per_step = len(bounds) - 1, min(len(bounds) - 1, _RUNS_PER_STEP)
     steps = max(runs // runs_per_step, _LEAST_STEPS)
     order = np.concatenate([random.permutation(runs) for _ in range(-(-steps * runs_per_step // runs))])
-    parameters = [(model.weights, _LEARNING_RATE), (model.transitions, _TRANSITION_RATE)]
-    squares = [np.ones_like(values) for values, _ in parameters]
+    # The weights of features that no word has would stay 0, and with many labels they are most of the work.
+    occurring = np.append(WordFeatures(vocabulary, []).hashed, np.arange(2**_FEATURE_BITS, len(weights)))
+    parameters = [(model.weights, occurring, _LEARNING_RATE), (model.transitions, slice(None), _TRANSITION_RATE)]
+    squares = [np.ones_like(values[rows]) for values, rows, _ in parameters]
     for chosen in order[: steps * runs_per_step].reshape(steps, -1):
         spliced = ranges(bounds[chosen], np.diff(bounds)[chosen])
         slopes = gradients(model, vocabulary, ids[spliced], labels[spliced])
-        for (values, rate), slope, square in zip(parameters, slopes, squares):
-            slope -= _DECAY * values
+        for (values, rows, rate), slope, square in zip(parameters, slopes, squares):
+            slope = slope[rows] - _DECAY * values[rows]
             square += slope**2
-            values += rate * slope / np.sqrt(square)
+            values[rows] += rate * slope / np.sqrt(square)
     return model
 
 

@@ -5,25 +5,27 @@ The model is fitted on a bounded sample. It is then applied to every word of eve
 
 from __future__ import annotations
 
+from collections import defaultdict
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fundlake.llm.arrays import lists_by_owner, offsets_of, record, run_sums
 from fundlake.llm.crf import LanguageModel, train
 from fundlake.llm.tasks import CHUNK_BYTES, lot_of, per_text, text_of, unused_name
-from fundlake.llm.words import NOT_ALPHANUMERIC, Words
+from fundlake.llm.words import unicode_words
+from fundlake.operators.skew import salted_join
+from fundlake.scratch import Scratch
 from fundlake.session import local_frame
 
 UNDETERMINED = "und"
 
 MAX_TRAINING_DOCUMENTS = 8000
 MAX_TRAINING_CHARACTERS = 4_000_000
-MAX_LANGUAGES = 256
-EXCERPT_CHARACTERS = 400
 
 MIN_SCORE = 0.5
 
@@ -32,7 +34,7 @@ class _LetterWords:
     """The lower-cased words of some texts that have a letter. `positions` are their places among `words`."""
 
     def __init__(self, texts: pa.Array) -> None:
-        self.words = Words(texts, NOT_ALPHANUMERIC)
+        self.words = unicode_words(texts)
         self.vocabulary = pc.utf8_lower(self.words.vocabulary)
         lettered = pc.utf8_is_alpha(self.vocabulary).to_numpy(zero_copy_only=False)
         mixed = np.flatnonzero(~lettered)
@@ -43,30 +45,19 @@ class _LetterWords:
 
 
 def fit_languages(
-    docs: DataFrame,
-    max_documents: int = MAX_TRAINING_DOCUMENTS,
-    excerpt_characters: int = EXCERPT_CHARACTERS,
-    max_characters: int = MAX_TRAINING_CHARACTERS,
+    docs: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS, max_characters: int = MAX_TRAINING_CHARACTERS
 ) -> LanguageModel:
-    """Learn from `text` and `lang`. Rows without a language or without a letter teach nothing.
+    """Learn from a sample of whole texts and their `lang`. Rows without a language or a letter teach nothing.
 
-    The sample has at most `max_documents` different texts, about as many of each language. They are read
-    whole if they fit into `max_characters`. Otherwise each language gets an equal share of those, and each
-    text an equal share of its language's; what one does not need goes to the others. A text longer than
-    its share fills it with evenly spread excerpts of about `excerpt_characters`.
+    The sample has at most `max_documents` different texts, about as many of each language. If those exceed
+    `max_characters`, fewer are taken: each language fills an equal share with the texts that fit, or gives its
+    shortest, and what one does not need goes to the others. No text is cut.
 
-    Texts and excerpts are chosen by a hash of the text, so the model depends neither on ids nor on
-    partitioning. More than `MAX_LANGUAGES` labels are refused.
+    Texts are chosen by a hash of the text, so the model depends neither on ids nor on partitioning. There may be
+    any number of labels. Each one in the sample adds half a megabyte to the model.
     """
-    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select(text_of("lang"), text_of())
-    sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} different values.")
-    languages, counts = ([row[field] for row in sizes] for field in range(2))
-    size = F.map_from_arrays(F.lit(languages).cast("array<string>"), F.lit(counts).cast("array<bigint>"))[F.col("lang")]
-    # A text's lot estimates its place among those of its language in a random order.
-    drawn = labelled.withColumn("lot", lot_of("text") * size).where(F.col("lot") < max_documents)
-    sample = _sample(drawn, max_documents, max_characters, excerpt_characters)
+    labelled = docs.where("lang IS NOT NULL").select(text_of("lang"), text_of()).where(F.col("text").rlike(r"\p{L}"))
+    sample = _sample(labelled.withColumn("lot", lot_of("text")), max_documents, max_characters)
 
     words = _LetterWords(sample["text"].combine_chunks())
     taught = np.diff(words.offsets) > 0
@@ -104,25 +95,30 @@ def keep_identified(
     return kept.withColumn("lang", F.coalesce(given, found["lang_pred"])).drop(name)
 
 
-def _sample(drawn: DataFrame, max_documents: int, max_characters: int, excerpt_characters: int) -> pa.Table:
-    """The different texts with the least lots. Shares are set from lengths alone, before any text is moved."""
-    lengths = drawn.select("lot", "lang", F.length("text").cast("bigint").alias("length")).distinct()
-    chosen = lengths.orderBy(*lengths.columns).limit(max_documents).toArrow()
-    languages, labels = np.unique(chosen["lang"].to_numpy(), return_inverse=True)
-    shares = chosen["length"].to_numpy().copy()
-    totals = np.array([shares[labels == label].sum() for label in range(len(languages))], np.int64)
-    for label, budget in enumerate(_fair_shares(totals, max_characters)):
-        shares[labels == label] = _fair_shares(shares[labels == label], budget)
-
-    def fill(rows: pa.StructArray) -> pa.StringArray:
-        texts = [_excerpts(row["text"], row["share"], excerpt_characters) for row in rows.to_pylist()]
-        return pa.array(texts, pa.string())
-
-    granted = zip(chosen["lot"].to_pylist(), chosen["lang"].to_pylist(), shares.tolist())
-    granted = local_frame(drawn.sparkSession, granted, "lot double, lang string, share bigint")
-    filled = per_text(fill, "string", F.struct("text", "share")).alias("text")
-    sample = drawn.join(F.broadcast(granted), ["lot", "lang"]).select("lot", "lang", filled).distinct()
-    return sample.toArrow().sort_by([(name, "ascending") for name in sample.columns])
+def _sample(labelled: DataFrame, max_documents: int, max_characters: int) -> pa.Table:
+    """The different texts with the least lots of each language, chosen by their lengths before any text is moved."""
+    with Scratch(labelled.sparkSession) as scratch:
+        texts = scratch.save(labelled.select("lang", "lot", F.length("text").cast("bigint").alias("length")).distinct())
+        placed = salted_join(texts, texts.groupBy("lang").count(), ["lang"], by="lot")
+        # The product estimates a text's place among those of its language in a random order.
+        drawn = placed.orderBy(F.expr("lot * count"), "lang").select(*texts.columns).limit(max_documents).collect()
+    by_language = defaultdict(list)
+    for text in drawn:
+        by_language[text.lang].append(text)
+    totals = np.array([sum(text.length for text in own) for own in by_language.values()], np.int64)
+    chosen = chain.from_iterable(map(_fitting, by_language.values(), _fair_shares(totals, max_characters)))
+    wanted = local_frame(labelled.sparkSession, chosen, "lang string, lot double, length bigint")
+    sample = labelled.join(F.broadcast(wanted), ["lot", "lang"], "left_semi").distinct()
+    return sample.toArrow().sort_by([(name, "ascending") for name in ("lot", "lang", "text")])
+
+
+def _fitting(texts: list[Row], share: int) -> list[Row]:
+    taken = []
+    for text in texts:
+        if text.length <= share:
+            taken.append(text)
+            share -= text.length
+    return taken or [min(texts, key=lambda text: text.length)]
 
 
 def _fair_shares(sizes: np.ndarray, budget: int) -> np.ndarray:
@@ -131,16 +127,6 @@ def _fair_shares(sizes: np.ndarray, budget: int) -> np.ndarray:
     return np.minimum(sizes, levels.max(initial=0))
 
 
-def _excerpts(text: str, share: int, excerpt_characters: int) -> str:
-    """The whole text if it has at most `share` characters, or else that many from all over it."""
-    if len(text) <= share:
-        return text
-    count = max(share // excerpt_characters, 1)
-    size, stride = share // count, len(text) // count
-    first = xxhash.xxh3_64_intdigest(text.encode()) % (stride - size + 1)
-    return " ".join(text[start : start + size] for start in range(first, first + count * stride, stride))
-
-
 def _identified(model: LanguageModel) -> Column:
     names = pa.array([*model.languages, UNDETERMINED], pa.string())
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
@@ -109,13 +110,26 @@ def test_a_few_long_texts_are_learned_whole(spark):
     assert [set(lexicon.to_pylist()) for lexicon in learned.lexicons] == [*map(frequent_words, texts.values())]
 
 
-def test_characters_that_one_language_leaves_go_to_excerpts_from_all_over_another(spark):
-    short, long = prose(500, 1, "east"), "".join(f"w{number:03} " * 40 for number in range(1000))
-    docs = labelled(spark, [("east", short), ("north", long)])
-    east, north = fit_languages(docs, max_characters=len(short) + 8000).lexicons
-    assert set(east.to_pylist()) == frequent_words(short)
-    # Twenty excerpts, each of which meets two or three runs of a word.
-    assert 40 <= len(north) <= 60 and {word[1] for word in north.to_pylist()} == set("0123456789")
+def test_the_budget_of_characters_is_met_with_fewer_whole_texts(spark):
+    short, huge = prose(100, 1, "east"), prose(3000, 1, "south")
+    many = ["".join(f"w{text:02}{word} " * 20 for word in range(10)) for text in range(40)]
+    docs = labelled(spark, [("east", short), ("south", huge), *(("north", text) for text in many)])
+    east, north, south = fit_languages(docs, max_characters=len(short) + 2 * 8000).lexicons
+    assert (set(east.to_pylist()), set(south.to_pylist())) == (frequent_words(short), frequent_words(huge))
+    assert list(Counter(word[:3] for word in north.to_pylist()).values()) == [10] * 8
+
+
+def test_hundreds_of_labels_are_learned(spark):
+    records = [(f"lang{number:03}", f"word{number}x " * 6) for number in range(300)]
+    texts = documents(spark, enumerate(text for _, text in records)).coalesce(1)
+    found = sorted(identify_languages(texts, fit_languages(labelled(spark, records))).collect())
+    assert [row.lang_pred for row in found] == [language for language, _ in records]
+
+
+def test_a_tie_goes_to_the_first_language_in_the_alphabet(spark, model):
+    blank = replace(model, weights=np.zeros_like(model.weights), transitions=np.zeros_like(model.transitions))
+    (row,) = identify_languages(documents(spark, [(1, "any «words»")]), blank).collect()
+    assert (row.lang_pred, row.score, row.segments) == ("east", pytest.approx(1 / 3, abs=1e-4), [(0, 10, "east")])
 
 
 def test_learning_from_one_language_or_none(spark):
