@@ -20,14 +20,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.llm.arrays import hashes_of, lists_by_owner, record
 from fundlake.llm.bloom import bloom_filter
 from fundlake.llm.entities import KINDS, Entity, entities_by_text
 from fundlake.llm.tasks import document_key, lot_of, map_chunks, per_text, row_number, text_of, unused_name
-from fundlake.llm.words import NOT_ALPHANUMERIC, Words
+from fundlake.llm.words import unicode_words
 from fundlake.operators.skew import salted_join
 from fundlake.scratch import Scratch, materialize
 
@@ -37,6 +37,9 @@ TERM = "term"
 _FIRST_PART_DOCUMENTS = 4096
 _PART_GROWTH = 16
 
+# One of 64 bits for each text of a set. A bit that another set lacks proves that it lacks a text.
+_SIGNATURE = "bit_or(shiftleft(1L, int(context & 63)))"
+
 _SPAN = "struct<start: bigint, end: bigint, kind: string, replacement: string>"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "replacement": pa.string()}))
 
@@ -53,12 +56,16 @@ class Policy:
     remove_at: float = 1.0
     min_contexts: int = 3
 
+    @property
+    def least(self) -> float:
+        return min(self.generalise_at, self.remove_at)
+
 
 class _Terms:
     """The entities of some texts, and their terms: the lower-cased words that lie outside all entities."""
 
     def __init__(self, texts: pa.Array, entities: dict[int, list[Entity]]) -> None:
-        self.words = Words(texts, NOT_ALPHANUMERIC)
+        self.words = unicode_words(texts)
         lowered = pc.utf8_lower(self.words.vocabulary).dictionary_encode()
         self.vocabulary, self.ids = lowered.dictionary, lowered.indices.to_numpy()[self.words.ids]
         self.hashes = hashes_of(self.vocabulary).view(np.int64)
@@ -85,19 +92,15 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy(), taxonomy: DataFr
     total = docs.count()
     with Scratch(docs.sparkSession) as scratch:
         entities = scratch.save(_recurring_entities(docs, policy.min_contexts).where(F.col("with_entity") < total))
-        mentions = _texts_holding(docs, entities).selectExpr("explode(entities) AS entity", "copies", "terms")
-        together = mentions.selectExpr("entity", "copies", "inline(terms)").groupBy("entity", "term", "hash")
-        pairs = together.agg(F.expr("sum(copies) AS with_both"), F.expr("count(*) AS contexts"))
-        pairs = scratch.save(pairs.where(F.col("contexts") >= policy.min_contexts))
-        pairs = salted_join(pairs, entities.select("entity", "with_entity"), ["entity"], by="term")
-        pairs = scratch.save(pairs.withColumn("with_term", F.lit(0)))
-        disclosure = F.expr(f"1 - ln(greatest(with_term, with_both) / with_both) / ln({total} / with_entity)")
-        # Disclosure only falls as a term's count grows, so a term that is too common already needs no more counting.
-        for part in _growing_parts(docs, total):
-            counted = salted_join(pairs, _document_counts(part, pairs), ["term"], by="entity", how="left")
-            counted = counted.withColumn("with_term", F.expr("with_term + coalesce(texts, 0)")).drop("texts")
-            pairs = scratch.save(counted.where(disclosure >= min(policy.generalise_at, policy.remove_at)))
-        terms = materialize(pairs.groupBy("term", "hash").agg(F.max(disclosure).alias("disclosure")))
+        holders = scratch.save(_texts_holding(docs, entities))
+        candidates = _candidate_terms(docs, holders, total, policy, scratch)
+        # A term in just the documents of some entity reveals all of it, and need not meet any other.
+        twins = entities.selectExpr("with_entity AS with_term", "contexts", "fingerprint")
+        settled, unsettled = (candidates.join(twins, twins.columns, how) for how in ("left_semi", "left_anti"))
+        pairs = _pairs(holders, unsettled, entities, total, policy, scratch)
+        scored = pairs.select("term", "hash", _disclosure("with_both", "with_entity", total).alias("disclosure"))
+        scored = scored.where(F.col("disclosure") >= policy.least).union(settled.select("term", "hash", F.lit(1.0)))
+        terms = materialize(scored.groupBy("term", "hash").agg(F.max("disclosure").alias("disclosure")))
 
     general = F.when(F.col("term").rlike("^[0-9]+$"), "<number>").otherwise("<name>")
     if taxonomy is not None:
@@ -160,6 +163,7 @@ def _recurring_entities(docs: DataFrame, min_contexts: int) -> DataFrame:
         F.expr("count(*) AS with_entity"),
         F.expr("count(DISTINCT context) AS contexts"),
         F.expr("bit_xor(DISTINCT context) AS fingerprint"),
+        F.expr(f"{_SIGNATURE} AS entity_bits"),
     )
     return counted.where(F.col("contexts") >= min_contexts).dropDuplicates(["with_entity", "contexts", "fingerprint"])
 
@@ -188,6 +192,52 @@ def _texts_holding(docs: DataFrame, recurring: DataFrame) -> DataFrame:
     return alike.agg(*(F.first(name).alias(name) for name in ("entities", "terms")), F.count("*").alias("copies"))
 
 
+def _disclosure(with_both: str, with_entity: str, total: int) -> Column:
+    unexplained = f"ln(greatest(with_term, {with_both}) / {with_both})"
+    return F.expr(f"1 - try_divide({unexplained}, ln({total} / {with_entity}))")
+
+
+def _candidate_terms(docs: DataFrame, holders: DataFrame, total: int, policy: Policy, scratch: Scratch) -> DataFrame:
+    """The terms that some entity could make revealing, with their documents in all and `with_any` entity.
+
+    A term would disclose most about an entity that stood in all of the latter and nowhere else. That bound only
+    falls as the term's count grows, so one that is too common already needs no more counting.
+    """
+    terms = holders.selectExpr("context", "copies", "inline(terms)").groupBy("term", "hash").agg(
+        F.expr("sum(copies) AS with_any"),
+        F.expr("count(*) AS contexts"),
+        F.expr("bit_xor(context) AS fingerprint"),
+        F.expr(f"{_SIGNATURE} AS term_bits"),
+    )
+    terms = scratch.save(terms.where(F.col("contexts") >= policy.min_contexts).withColumn("with_term", F.lit(0)))
+    for part in _growing_parts(docs, total):
+        counted = terms.join(_document_counts(part, terms), "term", "left")
+        counted = counted.withColumn("with_term", F.expr("with_term + coalesce(texts, 0)")).drop("texts")
+        terms = scratch.save(counted.where(_disclosure("with_any", "with_any", total) >= policy.least))
+    return terms
+
+
+def _pairs(
+    holders: DataFrame, terms: DataFrame, entities: DataFrame, total: int, policy: Policy, scratch: Scratch
+) -> DataFrame:
+    """The documents `with_both` for each term and entity that can share enough of them.
+
+    The others are ruled out inside the join, by their counts and signatures, and never become rows. A text
+    with many terms is split between tasks.
+    """
+    occurrences = holders.selectExpr("context", "copies", "explode(terms.term) AS term")
+    mentions = holders.selectExpr("context", "explode(entities) AS entity")
+    needed_share = F.expr(f"pow(with_entity / {total}, {1 - policy.least}) * (1 - 1e-9) AS needed_share")
+    described = entities.select("entity", "with_entity", "entity_bits", needed_share)
+    occurrences = scratch.save(salted_join(occurrences, terms, ["term"], by="context"))
+    mentions = scratch.save(salted_join(mentions, described, ["entity"], by="context"))
+    most = "least(with_any - bit_count(term_bits & ~entity_bits), with_entity - bit_count(entity_bits & ~term_bits))"
+    met = salted_join(occurrences, mentions, ["context"], by="term")
+    possible = met.where(f"{most} >= greatest(with_term * needed_share, {policy.min_contexts})")
+    pairs = possible.groupBy("term", "hash", "with_term", "entity", "with_entity")
+    return pairs.agg(F.expr("sum(copies) AS with_both"), F.count("*").alias("n")).where(f"n >= {policy.min_contexts}")
+
+
 def _growing_parts(docs: DataFrame, total: int) -> Iterator[DataFrame]:
     """All `total` documents, each in exactly one of a few ever larger parts."""
     place, start, end = lot_of("text") * total, 0, _FIRST_PART_DOCUMENTS

@@ -6,6 +6,7 @@ All names, addresses and numbers are made up.
 from __future__ import annotations
 
 import math
+import random
 import re
 
 import pyarrow as pa
@@ -77,6 +78,7 @@ def test_disclosure_is_the_share_of_information_revealed(spark, texts):
 
 def test_sanitising_replaces_entities_and_terms_and_nothing_else(spark, texts):
     records = [*enumerate(texts), (15, texts[15]), (None, "Zorblat"), (900, None), (901, ""), (902, "+00000000000000.")]
+    records.append((903, "“Quuxton” is Quuxton’s name—Zorblat\u00a0said"))
     taxonomy = local_frame(spark, [("Quuxton", "a town"), ("Quuxton", "Zorblat")], "term string, broader string")
     terms, docs = revealing_terms(documents(spark, enumerate(texts)), taxonomy=taxonomy), documents(spark, records)
     cleaned = sanitise(docs, terms)
@@ -133,6 +135,23 @@ def test_disclosure_is_that_of_plain_counts_over_whole_documents(spark, monkeypa
     assert found and found == pytest.approx({term: share for term, share in expected.items() if share >= 0.1})
 
 
+def test_overlapping_address_lists_give_the_disclosures_of_plain_sets(spark):
+    draw = random.Random(1)
+    # Made-up directories. A member's name always stands beside the address, and a town mostly does.
+    lists = [{text for text in range(30) if draw.random() < 0.5} for _ in range(300)]
+    terms = {f"name{n}": held for n, held in enumerate(lists)}
+    terms |= {f"town{n}": held ^ {draw.randrange(30), draw.randrange(30)} for n, held in enumerate(lists)}
+    entries = terms | {f"member{n}@example.org": held for n, held in enumerate(lists)}
+    texts = [" ".join(word for word, held in entries.items() if text in held) for text in range(100)]
+    shares = {
+        term: max(1 - math.log(len(own) / len(own & held), 100 / len(held)) for held in lists if len(own & held) >= 3)
+        for term, own in terms.items()
+    }
+    found = {row.term: row.disclosure for row in revealing_terms(documents(spark, enumerate(texts))).collect()}
+    assert found == pytest.approx({term: share for term, share in shares.items() if share >= 0.95})
+    assert 300 < len(found) < 600
+
+
 def test_an_entity_in_every_document_is_revealed_by_nothing(spark):
     docs = documents(spark, [(seed, f"{prose(5, seed)} write to all@example.org") for seed in range(9)])
     assert revealing_terms(docs, Policy(generalise_at=0.1)).collect() == []
