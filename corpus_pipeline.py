@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake import build_session
+from fundlake.files import StoragePath
 from fundlake.llm.byte_pairs import encode
 from fundlake.llm.decontamination import drop_contaminated
 from fundlake.llm.jaccard_join import drop_near_duplicates
@@ -25,6 +26,7 @@ from fundlake.llm.language import fit_languages, keep_identified
 from fundlake.llm.privacy import sanitise
 from fundlake.llm.queries import multilingual_codec, read_table
 from fundlake.scratch import Scratch
+from fundlake.warehouse.layout import private_attempt
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,17 +66,36 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents and return what the last one wrote.
 
-    Each stage gets a new folder inside `output`. Without one, the results last until the application ends.
+    Each stage gets a folder inside `output`. Without one, the results last until the application ends. A run into
+    the output of an earlier one goes on after its last finished stage, provided that the input files are the same.
+    Nothing in `output` is ever replaced.
     """
+    if output:
+        _claim(spark, sf_dir, output)
     output = output or Scratch(spark).path
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{output}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
+        folder = StoragePath(spark, f"{output}/{name}")
+        if not folder.count_children("_SUCCESS"):
+            if folder.count_children("[^_.]*"):
+                raise FileExistsError(f"{output}/{name} holds part of a result. Remove that folder and run again.")
+            stage(spark, docs, sf_dir).write.options(**private_attempt()).parquet(f"{output}/{name}", "append")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
 
 
+def _claim(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Note in `output` which input it belongs to, by the files' paths, sizes and times, and refuse any other."""
+    tables = [f"{sf_dir}/{table}.parquet" for table in ("documents", "benchmark")]
+    files = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    digest = str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+    note = StoragePath(spark, f"{output}/_input")
+    if not any(StoragePath(spark, f"{output}/{name}").exists() for name, _ in STAGES):
+        note.write_text(digest)
+    elif not note.exists() or note.read_text() != digest:
+        raise FileExistsError(f"{output} holds the results of another input.")
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Prepare a training corpus.")
     parser.add_argument("data", help="the folder that holds documents.parquet and benchmark.parquet")
