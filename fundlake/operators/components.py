@@ -17,13 +17,15 @@ from fundlake.scratch import Scratch
 def connected_components(links: DataFrame) -> DataFrame:
     """From two columns of linked nodes to (node, root), where root is the least node of the component.
 
-    Roots and unlinked nodes have no row.
+    Roots and unlinked nodes have no row. The disk holds the edges of at most two steps at a time.
     """
     scratch = Scratch(links.sparkSession)
     pairs = links.toDF("one", "other").where("one <> other")
     edges = scratch.save(pairs.selectExpr("greatest(one, other) AS node", "least(one, other) AS root").distinct())
     while not _are_stars(edges):
-        edges = scratch.save(_small_star(_large_star(edges), Lanes(edges, ["node"])))
+        spent, scratch = scratch, Scratch(links.sparkSession)
+        with spent:
+            edges = scratch.save(_small_star(_large_star(edges), Lanes(edges, ["node"])))
     return edges
 
 

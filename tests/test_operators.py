@@ -150,11 +150,13 @@ def test_numbering_spans_partitions(spark):
     assert rows(found.selectExpr("count(*) AS n", "count_if(place <> 100000 - value) AS wrong")) == [(100_000, 0)]
 
 
-def test_components_of_a_long_shuffled_chain_and_a_hub(spark):
+def test_components_of_a_long_shuffled_chain_and_a_hub(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fundlake.scratch.shared_folder", lambda _: str(tmp_path))
     chain = random.Random(0).sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *((199, spoke) for spoke in range(100, 199)), (500, 500)]
     roots = dict(rows(connected_components(local_frame(spark, links, "a int, b int"))))
     assert roots == {**dict.fromkeys(range(1, 60), 0), **dict.fromkeys(range(101, 200), 100)}
+    assert len(list(tmp_path.glob("*/*"))) == 1
 
 
 def test_a_tally_counts_all_failures_and_names_the_first_twenty(spark):
