@@ -171,6 +171,17 @@ def verify(spark: SparkSession, options: Namespace) -> bool:
     return not any(found.values())
 
 
+def repair_export(spark: SparkSession, options: Namespace) -> bool:
+    """Write again just the files of an export that fail their check."""
+    warehouse = _warehouse(spark, options)
+    exported = Export(warehouse, options.folder)
+    with warehouse.exclusive():
+        files = exported.repair()
+        is_complete = len(exported.manifest()["tables"]) == len(warehouse.tables)
+    _show(files.orderBy("repaired", "table_name", "file_key"))
+    return is_complete and files.where("NOT repaired").isEmpty()
+
+
 def restore(spark: SparkSession, options: Namespace) -> bool:
     """Fill the tables from an export, each only if its files match the manifest."""
     return _print_reports(run_restore(_warehouse(spark, options), options.folder))
@@ -268,6 +279,7 @@ def _parser() -> ArgumentParser:
     add(compact, store).add_argument("months", nargs="+", metavar="YYYY-MM")
     add(export, store).add_argument("folder")
     add(verify).add_argument("folder")
+    add(repair_export, store).add_argument("folder")
     add(restore, store).add_argument("folder")
     command = add(panel, data)
     command.add_argument("folder")

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.operators.bars import relinked_successors
-from fundlake.operators.calendar import dates_of
 from fundlake.operators.worklists import distinct_symbols
 from fundlake.plans.loading import stored_premiums
 from fundlake.scratch import Scratch, materialize
@@ -29,8 +28,7 @@ def correct_bars(warehouse: Warehouse, bars: DataFrame) -> DataFrame:
     """
     with warehouse.exclusive(), Scratch(warehouse.spark) as scratch:
         bars = scratch.save(bars)
-        first = bars.agg(F.min("date")).first()[0] or date.max
-        stored = warehouse.bars.read_range(first).join(distinct_symbols(bars), "symbol", "left_semi")
+        stored = warehouse.bars.read_onward(bars).join(distinct_symbols(bars), "symbol", "left_semi")
         untouched = stored.join(bars, _KEY, "left_anti").withColumn("is_new", F.lit(False))
         relinked = materialize(relinked_successors(untouched.unionByName(bars.withColumn("is_new", F.lit(True)))))
         as_given = bars.join(relinked, _KEY, "left_anti")
@@ -62,7 +60,7 @@ def upsert_and_export(warehouse: Warehouse, table: FactTable, rows: DataFrame, e
     """
     whole_row = F.struct(*table.spec.columns)
     with warehouse.exclusive():
-        stored = table.read_around(dates_of(rows)).select(*_KEY, whole_row.alias("stored"))
+        stored = table.read_near(rows).select(*_KEY, whole_row.alias("stored"))
         differing = rows.join(stored, _KEY, "left").where(~whole_row.eqNullSafe(F.col("stored")))
         changed = materialize(differing.withColumn("is_new", F.isnull("stored")).drop("stored"))
         with export.following(table, distinct_symbols(changed)):

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -31,11 +31,11 @@ from fundlake.session import in_parallel
 from fundlake.warehouse.file_index import FileIndex
 from fundlake.warehouse.layout import one_file_per_key
 from fundlake.warehouse.store import Warehouse
-from fundlake.warehouse.tables import Dimension, Table
+from fundlake.warehouse.tables import Dimension, FactTable, Table
 
 log = logging.getLogger(__name__)
 
-# Up to this many changed symbols are named in the scan. More are found by a join, with the same result.
+# Up to this many changed symbols are named in the scan. More are joined to their code ranges, with the same result.
 PUSHED_SYMBOLS = 300
 
 # What a finished or an interrupted export leaves in a table's folder, and in that of its list of files.
@@ -84,10 +84,11 @@ class ExportFolder:
         index = self.index(table_name)
         return index.check(index.entries().where(F.lit(table_name in self.manifest()["tables"])))
 
-    def check_all(self) -> DataFrame:
-        """`check` for every `table_name`, and whether all files of that table are sound, as `table_ok`."""
+    def check_all(self, table_names: Collection[str] | None = None) -> DataFrame:
+        """`check` for every `table_name`, or for some, and whether all files of that table are sound, as `table_ok`."""
         checks = (self.check(table.name).select(F.lit(table.name).alias("table_name"), "*") for table in TABLES)
-        files = materialize(reduce(DataFrame.union, checks))
+        is_wanted = F.lit(True) if table_names is None else F.col("table_name").isin(sorted(table_names))
+        files = materialize(reduce(DataFrame.union, checks).where(is_wanted))
         damaged = [name for (name,) in files.where("status <> 'ok'").select("table_name").distinct().collect()]
         return files.withColumn("table_ok", ~F.col("table_name").isin(damaged))
 
@@ -137,6 +138,31 @@ class Export(ExportFolder):
         yield
         self._update_manifest([self._write(table, symbols if was_current else None)])
 
+    def repair(self) -> DataFrame:
+        """Write again, from the warehouse, just the files that fail their check.
+
+        Returns each of those by `table_name` and `file_key`, with its `fault`, its `record_count` now and whether it
+        is `repaired`. One under a key that the warehouse does not have is only reported. A table is exported whole
+        if it is out of date, or if its entries miss the totals, as when a file was lost together with its entry.
+        """
+        listed, current = self.manifest()["tables"], self.current_tables()
+        faulty = self.check_all().where("status <> 'ok'").selectExpr("table_name", "file_key", "status AS fault")
+        damaged = {name for (name,) in faulty.select("table_name").distinct().collect()}
+        patches = {table: self._symbols_in(table, faulty) for table in current if table.name in damaged}
+        self._replace(list(patches), patches)
+        complete = [table for table in current if self.index(table.name).adds_up_to(listed[table.name])]
+        self._replace([table for table in self._warehouse.tables if table not in complete], {})
+        after = self.check_all(damaged).selectExpr("table_name", "file_key", "found_rows AS record_count", "status")
+        outcome = faulty.join(after, ["table_name", "file_key"], "left")
+        return outcome.withColumn("repaired", F.expr("coalesce(status = 'ok', true)")).drop("status")
+
+    def _symbols_in(self, table: Table, files: DataFrame) -> DataFrame | None:
+        """The stored symbols that belong into some `files`, named by `table_name` and `file_key`."""
+        if isinstance(table, Dimension):
+            return None
+        with _Files(files.where(F.col("table_name") == table.name)).rows_in(table) as rows:
+            return materialize(rows.select("symbol").distinct())
+
     def _replace(self, tables: Sequence[Table], changes: Mapping[Table, DataFrame | None]) -> list[ExportResult]:
         self._update_manifest(without=tables)
         results = in_parallel(self._spark, *(partial(self._attempt, table, changes.get(table)) for table in tables))
@@ -164,17 +190,10 @@ class Export(ExportFolder):
 
     def _write_symbols(self, table: Table, symbols: DataFrame, index: FileIndex) -> DataFrame:
         """Replace the files that hold `symbols`, and return all entries. No other file is opened for its entry."""
-        stale = symbols.select(file_key("symbol").alias("file_key")).distinct()
-        keys = [key for (key,) in stale.take(PUSHED_SYMBOLS + 1)]
-        spellings = list(islice(_spellings(keys), 3 * PUSHED_SYMBOLS + 1))
-        are_few = len(keys) <= PUSHED_SYMBOLS and len(spellings) <= 3 * PUSHED_SYMBOLS
-
-        def chosen(rows: DataFrame) -> DataFrame:
-            return rows.where(F.col("file_key").isin(keys)) if are_few else rows.join(stale, "file_key", "left_semi")
-
-        with table.read_symbols(spellings) if are_few else nullcontext(table.read()) as rows:
-            self._write_files(table, chosen(rows.withColumn("file_key", file_key("symbol"))), "dynamic")
-        return index.entries().join(stale, "file_key", "left_anti").unionByName(index.describe(chosen))
+        stale = _Files(symbols.select(file_key("symbol").alias("file_key")))
+        with stale.rows_in(table) as rows:
+            self._write_files(table, rows, "dynamic")
+        return index.entries().join(stale.keys, "file_key", "left_anti").unionByName(index.describe(stale.chosen))
 
     def _write_files(self, table: Table, rows: DataFrame, overwrite_mode: str) -> None:
         writer = one_file_per_key(rows, _file_key(table)).option("partitionOverwriteMode", overwrite_mode)
@@ -201,6 +220,28 @@ class Export(ExportFolder):
         self._manifest.write_text(json.dumps(manifest, indent=2))
 
 
+class _Files:
+    """Some of a table's exported files, given as rows with a `file_key`."""
+
+    def __init__(self, files: DataFrame) -> None:
+        self.keys = files.select("file_key").distinct()
+        self._named = [key for (key,) in self.keys.take(PUSHED_SYMBOLS + 1)]
+        self._symbols = list(islice(_spellings(self._named), 3 * PUSHED_SYMBOLS + 1))
+        self._are_few = len(self._named) <= PUSHED_SYMBOLS and len(self._symbols) <= 3 * PUSHED_SYMBOLS
+
+    def chosen(self, rows: DataFrame) -> DataFrame:
+        if self._are_few:
+            return rows.where(F.col("file_key").isin(self._named))
+        return rows.join(self.keys, "file_key", "left_semi")
+
+    @contextmanager
+    def rows_in(self, table: FactTable) -> Iterator[DataFrame]:
+        """The stored rows that belong into the files. Of a key's spellings, that with dots is the least."""
+        spans = self.keys.selectExpr("translate(file_key, '_', '.') AS low", "file_key AS high")
+        with table.read_symbols(self._symbols) if self._are_few else nullcontext(table.read_spans(spans)) as rows:
+            yield self.chosen(rows.withColumn("file_key", file_key("symbol")))
+
+
 def _file_key(table: Table) -> Column:
     """The dimension has one row per fund and goes into a single file."""
     return F.lit(table.name) if isinstance(table, Dimension) else file_key("symbol")

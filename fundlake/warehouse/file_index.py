@@ -6,7 +6,7 @@ without Spark. Executors read the files and write the list as JSON lines; no ent
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -56,6 +56,11 @@ class FileIndex:
         entries.observe(seen, F.expr("count(*) AS file_count"), *map(F.expr, totals)).write.json(self.path, "overwrite")
         return seen.get
 
+    def adds_up_to(self, totals: Mapping[str, int]) -> bool:
+        """Whether the list has the `file_count` and `record_count` that `write` once returned."""
+        files, rows = self.entries().selectExpr("count(*)", "coalesce(sum(record_count), 0)").first()
+        return (files, rows) == (totals["file_count"], totals["record_count"])
+
     def check(self, entries: DataFrame) -> DataFrame:
         """Per `file_key` that is in `entries` or present: its `status`, `listed_rows` and `found_rows`.
 

@@ -85,8 +85,8 @@ class Layout:
     def ranges_between(self, low: str, high: str) -> list[str]:
         return self.ranges[bisect_right(self.cuts, low) : bisect_right(self.cuts, high) + 1]
 
-    def range_of_symbol(self) -> Column:
-        branches = "".join(f"WHEN symbol >= '{cut}' THEN '{cut}' " for cut in reversed(self.cuts))
+    def range_of_symbol(self, column: str = "symbol") -> Column:
+        branches = "".join(f"WHEN {column} >= '{cut}' THEN '{cut}' " for cut in reversed(self.cuts))
         return F.expr(f"CASE {branches}ELSE '{_FIRST_RANGE}' END") if branches else F.lit(_FIRST_RANGE)
 
 

@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 
 from fundlake.counting import save_counted
 from fundlake.functions.dates import month_of, on_days, within
-from fundlake.operators.calendar import dates_of
 from fundlake.schemas import TableSpec
 from fundlake.scratch import Scratch
 from fundlake.session import in_parallel, parsed_schema
@@ -89,15 +88,13 @@ class Table(ABC):
         """Replace whole rows by key and insert new keys. `rows` has each key once and is read more than once.
 
         A caller that has checked the keys and `counted` the rows per date already saves one of those reads.
-        One that knows the `overlap` saves reading the other code ranges, or the table.
+        An `overlap` within one code range saves another, and without any the table is not read at all.
         """
 
-    def _count(self, rows: DataFrame) -> tuple[Written, Overlap]:
-        measures = F.count("*"), self._keyless(), F.collect_set(self.folder.layout.range_of_symbol())
-        days = rows.groupBy(self._date()).agg(*measures).collect()
-        self._refuse_if(any(keyless for _, _, keyless, _ in days))
-        ranges = sorted(first_code for *_, touched in days for first_code in touched)
-        return Counter({day: count for day, count, *_ in days}), (ranges[0], ranges[-1]) if ranges else None
+    def _count(self, rows: DataFrame) -> Written:
+        days = rows.groupBy(self._date()).agg(F.count("*"), self._keyless()).collect()
+        self._refuse_if(any(keyless for *_, keyless in days))
+        return Counter({day: count for day, count, _ in days})
 
     def _date(self) -> Column:
         return F.col("date") if "date" in self.spec.keys else F.lit(None).cast("date")
@@ -147,6 +144,25 @@ class FactTable(Table):
         """The rows of `days` and perhaps of others in their months. Before a join, that spares a long list of dates."""
         return self.read_months(_months(days)).where(_spanning(days))
 
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of some dates and symbols, and the others in their partitions."""
+        return self.folder.read(self._partitions_near(keys))
+
+    def read_onward(self, keys: DataFrame) -> DataFrame:
+        """Like `read_near`, and all later months of the same code ranges, so that every key's successors are there."""
+        touched = keys.groupBy(self.folder.layout.range_of_symbol()).agg(F.min(self.folder.partition_of_row()))
+        # A partition's name is its month and then its range, if there are ranges.
+        firsts = {first.partition("/")[2]: first for _, first in touched.collect()}
+        stored = ((name, firsts.get(name.partition("/")[2])) for name in self.folder.partitions())
+        return self.folder.read({name for name, first in stored if first and name >= first})
+
+    def read_spans(self, spans: DataFrame) -> DataFrame:
+        """The whole code ranges that hold the symbols from `low` to `high`, for any number of such rows."""
+        layout = self.folder.layout
+        ends = spans.select(*map(layout.range_of_symbol, ("low", "high"))).distinct().collect()
+        ranges = {name for low, high in ends for name in layout.ranges_between(low, high)}
+        return self.folder.read(self.folder.partitions(ranges=ranges))
+
     def read_range(self, start: date, end: date | None = None, columns: Sequence[str] = ("*",)) -> DataFrame:
         """The rows from `start` up to but not including `end`, so that adjacent ranges fit together."""
         last = end - timedelta(days=1) if end else date.max
@@ -188,23 +204,22 @@ class FactTable(Table):
             yield [(ours.where(test), theirs.where(test)) for test in slices]
 
     def upsert(self, rows: DataFrame, counted: Written | None = None, overlap: Overlap = ANY_SYMBOL) -> Written:
-        if counted is None:
-            counted, overlap = self._count(rows)
-        self._combine(rows, counted, overlap, self._replacing)
-        return counted
+        written = self._count(rows) if counted is None else counted
+        self._combine(rows, written, overlap, self._replacing)
+        return written
 
     def merge(
         self, rows: DataFrame, choose: Callable[[DataFrame], DataFrame], counted: Written | None = None
     ) -> Written:
         """Like `upsert`, but `choose` decides between a key's stored row and its new one."""
-        offered, overlap = self._count(rows) if counted is None else (counted, ANY_SYMBOL)
-        self._combine(rows, offered, overlap, lambda stored, new: choose(stored.unionByName(self._conformed(new))))
+        offered = self._count(rows) if counted is None else counted
+        self._combine(rows, offered, ANY_SYMBOL, lambda stored, new: choose(stored.unionByName(self._conformed(new))))
         return offered
 
     def revise(self, rows: DataFrame, withdrawn: DataFrame) -> Written:
         """Take the keys of `withdrawn` out of the table and upsert `rows`, rewriting each partition at most once."""
         keys = list(self.spec.keys)
-        (written, overlap), shrinking = in_parallel(
+        written, shrinking = in_parallel(
             self.spark, lambda: self._count(rows), lambda: self._partitions_holding(withdrawn)
         )
 
@@ -212,7 +227,7 @@ class FactTable(Table):
             return self._replacing(stored.join(withdrawn, keys, "left_anti"), new)
 
         emptied = shrinking and shrinking - self._partitions_of(revised(self.folder.read(shrinking), rows))
-        self._combine(rows, written, overlap, revised, shrinking)
+        self._combine(rows, written, ANY_SYMBOL, revised, shrinking)
         for partition in emptied:
             self.folder.clear(partition)
         return written
@@ -234,8 +249,7 @@ class FactTable(Table):
 
         Comparing first is what keeps a new day, a new fund's ten years or a repeated load from rewriting the table.
         """
-        folder, writes = self.folder, []
-        rivals = folder.partitions(_months(days), folder.layout.ranges_between(*overlap)) if overlap else set()
+        folder, rivals, writes = self.folder, self._rivals(rows, days, overlap), []
         effects = self._effects(folder.read(rivals).where(_spanning(days)), rows) if rivals else {}
         rewritten = {name for name, effect in effects.items() if effect.changes}.union(also_rewrite)
         if rewritten:
@@ -247,6 +261,12 @@ class FactTable(Table):
             writes.append(partial(self.insert, rows))
         in_parallel(self.spark, *writes)
 
+    def _rivals(self, rows: DataFrame, days: Collection[date], overlap: Overlap) -> set[str]:
+        """The stored partitions that may hold a key of `rows`. A look at the batch costs less than one at a range."""
+        ranges = self.folder.layout.ranges_between(*overlap) if overlap else []
+        nearby = self.folder.partitions(_months(days), ranges) if ranges else set()
+        return nearby & self._partitions_of(rows) if nearby and len(ranges) > 1 else nearby
+
     def _effects(self, stored: DataFrame, rows: DataFrame) -> dict[str, _Effect]:
         by_partition = self._compared(stored, rows).groupBy(self.folder.partition_of_row())
         found = by_partition.agg(*map(F.expr, ("bool_or(is_new)", "bool_or(NOT is_new)", "count_if(differs) > 0")))
@@ -254,9 +274,13 @@ class FactTable(Table):
 
     def _partitions_holding(self, rows: DataFrame) -> set[str]:
         """The partitions in which a key of `rows` is stored."""
-        nearby = self.folder.partitions() and self.folder.partitions(_months(dates_of(rows)))
+        nearby = self._partitions_near(rows)
         return nearby and self._partitions_of(self.folder.read(nearby).join(rows, list(self.spec.keys), "left_semi"))
 
+    def _partitions_near(self, rows: DataFrame) -> set[str]:
+        stored = self.folder.partitions()
+        return stored and stored & self._partitions_of(rows)
+
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         return {name for (name,) in rows.select(self.folder.partition_of_row()).distinct().collect()}
 
@@ -274,7 +298,7 @@ class Dimension(Table):
     partitioning = ("version", "'current'", "current")
 
     def upsert(self, rows: DataFrame, counted: Written | None = None, overlap: Overlap = ANY_SYMBOL) -> Written:
-        written = self._count(rows)[0] if counted is None else counted
+        written = self._count(rows) if counted is None else counted
         if written and not self._compared(self.read(), rows).where("is_new OR differs").isEmpty():
             self.folder.overwrite(self._replacing(self.read(), rows))
         return written

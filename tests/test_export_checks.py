@@ -17,7 +17,7 @@ from fundlake.schemas import ETF_DAILY, ETF_NAV
 from fundlake.scratch import materialize
 from fundlake.warehouse import Export, Layout
 from tests.feeds import MON, TUE, bar
-from tests.support import data_files, rows, table_rows
+from tests.support import block, data_files, rows, table_rows
 
 # The first two share a file, and the others have keys that a path must escape.
 SYMBOLS = ("510300.SH", "510300:SH", "159915.SZ", "a/b%+ c", "")
@@ -66,6 +66,39 @@ def test_a_restore_refuses_a_table_in_which_one_value_was_altered(spark, warehou
     assert as_on_disk(export) == damaged
 
 
+def test_a_repair_rewrites_the_damaged_files_and_no_other(warehouse, export):
+    export.write_all()
+    folder, index = Path(export.folder, "etf_daily"), export.index("etf_daily")
+    # Made-up damage: one file is cut short, one is lost and one is struck off the list.
+    next(folder.glob("file_key=510300_SH/*.parquet")).write_bytes(b"PAR1")
+    next(folder.glob("file_key=a*/*.parquet")).unlink()
+    index.write(materialize(index.entries().where("file_key <> ''")))
+    before = data_files(export.folder)
+
+    assert rows(export.repair(), "file_key", "fault", "record_count", "repaired") == [
+        ("", "unlisted", 1, True),
+        ("510300_SH", "unreadable", 2, True),
+        ("a/b%+ c", "missing", 1, True),
+    ]
+    assert [file.split("/")[1] for file in before & data_files(export.folder)] == ["file_key=159915_SZ"]
+    assert rows(export.read(warehouse.bars), *ETF_DAILY.columns) == rows(warehouse.bars.read())
+    mended = data_files(export.folder)
+    assert main(["repair-export", "--warehouse", warehouse.root, export.folder]) == 0
+    assert data_files(export.folder) == mended and faults(export, "etf_daily") == []
+
+
+def test_a_repair_restores_a_file_lost_with_its_entry_and_leaves_a_foreign_one(warehouse, export):
+    export.write_all()
+    folder, index = Path(export.folder, "etf_daily"), export.index("etf_daily")
+    next(folder.glob("file_key=159915_SZ/*.parquet")).unlink()
+    index.write(materialize(index.entries().where("file_key <> '159915_SZ'")))
+    assert rows(export.repair()) == [] and faults(export, "etf_daily") == []
+
+    foreign = block(f"{folder}/file_key=unknown")
+    assert rows(export.repair(), "file_key", "fault", "repaired") == [("unknown", "unreadable", False)]
+    assert foreign.exists() and faults(export, "etf_daily") == ["1 files are unreadable, first unknown"]
+
+
 def test_stray_files_and_a_file_lost_with_its_entry_are_found(warehouse, export):
     export.write(warehouse.bars)
     folder, index = Path(export.folder, "etf_daily"), export.index("etf_daily")

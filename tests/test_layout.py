@@ -11,12 +11,14 @@ import pytest
 
 from fundlake import Warehouse
 from fundlake.plans import turnover
+from fundlake.plans.corrections import correct_bars, upsert_and_export
 from fundlake.plans.history import Span, backfill_fund_bars, rebuild_premiums
 from fundlake.plans.loading import stored_premiums
 from fundlake.plans.progress import Batching
 from fundlake.schemas import ETF_DAILY, ETF_NAV
+from fundlake.scratch import Scratch
 from fundlake.session import local_frame
-from fundlake.warehouse import Layout
+from fundlake.warehouse import Export, Layout
 from tests.feeds import MON, TUE, amount, bar, history, listing
 from tests.support import block, data_files, plan, rows, setting, table_rows
 
@@ -66,6 +68,44 @@ def test_every_kind_of_write_keeps_to_its_own_partitions(spark, warehouse, bars,
         table.folder.lay_out(Layout())
 
 
+def test_a_scattered_batch_opens_no_partition_between_its_own(spark, warehouse, bars):
+    table = warehouse.bars
+    warehouse.plan_layout(lambda: RANGED)
+    table.insert(bars(*(bar(symbol, day) for symbol in (LOW, HIGH, TOP) for day in (JAN, MON))))
+    others = ("2026-01/codes=510000", "2026-01/codes=580000", "2026-03/codes=0", "2026-03/codes=510000")
+    damage = [block(f"{table.path}/month={partition}") for partition in others]
+
+    table.upsert(bars(bar(LOW, JAN, 5.0), bar(TOP, MON, 5.0)))
+    table.upsert(*table.save_batch(bars(bar(LOW, JAN, 6.0), bar(TOP, TUE, 6.0)), Scratch(spark)))
+    table.revise(bars(bar(LOW, JAN, 7.0)), withdrawn=bars(bar(TOP, MON)))
+    for file in damage:
+        file.unlink()
+    changed = rows(table.read().where("close <> 4"), "symbol", "date", "close")
+    assert changed == [(LOW, JAN, 7.0), (TOP, TUE, 6.0)] and table.read().count() == 6
+
+
+def test_a_correction_reads_only_its_own_ranges_from_their_first_months_on(warehouse, bars):
+    warehouse.plan_layout(lambda: RANGED)
+    warehouse.bars.insert(bars(*(bar(symbol, day) for symbol in (LOW, HIGH, TOP) for day in (JAN, MON, TUE))))
+    for partition in ("2026-01/codes=510000", "2026-03/codes=510000", "2026-01/codes=580000"):
+        block(f"{warehouse.bars.path}/month={partition}")
+    relinked = correct_bars(warehouse, bars(bar(LOW, JAN, 3.9), bar(TOP, MON, 4.1)))
+    assert rows(relinked, "symbol", "date", "preclose") == [(LOW, MON, 3.9), (TOP, TUE, 4.1)]
+
+
+def test_an_export_of_many_changed_symbols_reads_only_their_ranges(warehouse, bars, tmp_path, monkeypatch):
+    monkeypatch.setattr("fundlake.warehouse.export.PUSHED_SYMBOLS", 0)
+    warehouse.plan_layout(lambda: RANGED)
+    # These two share a file, though a cut runs between them.
+    warehouse.bars.insert(bars(bar("51.SH", MON), bar("51:SH", MON), bar(TOP, MON)))
+    export = Export(warehouse, str(tmp_path / "export"))
+    export.write(warehouse.bars)
+    block(f"{warehouse.bars.path}/month=2026-03/codes=580000")
+    upsert_and_export(warehouse, warehouse.bars, bars(bar("51.SH", TUE)), export)
+    expected = [("51.SH", MON), ("51.SH", TUE), ("51:SH", MON), (TOP, MON)]
+    assert rows(export.read(warehouse.bars), "symbol", "date") == expected
+
+
 def test_a_range_that_a_killed_run_was_swapping_in_is_recovered(warehouse, bars):
     warehouse.plan_layout(lambda: Layout(RANGED.cuts))
     warehouse.bars.insert(bars(bar(LOW, MON)))
