@@ -72,6 +72,22 @@ def test_gradients_are_the_slopes_of_the_log_likelihood():
             values.flat[place] -= 1e-3
 
 
+def test_a_texts_language_and_score_are_its_expected_shares_over_all_labellings(spark, model):
+    # Weaker weights leave enough doubt for every labelling to matter.
+    unsure, count = replace(model, weights=model.weights / 8), len(model.languages)
+    mixtures = enumerate(product(SYLLABLES, repeat=2))
+    texts = [f"{prose(1 + seed % 3, seed, one)} {prose(2, -seed, other)}" for seed, (one, other) in mixtures]
+    found = in_order(identify_languages(documents(spark, enumerate(texts)), unsure).collect())
+    for text, (_, language, score, _) in zip(texts, found, strict=True):
+        scores, shares = WordFeatures(pa.array(text.split()), unsure.lexicons).scores(unsure.weights.astype(float)), 0
+        for labels in product(range(count), repeat=len(scores)):
+            total = scores[range(len(scores)), labels].sum() + unsure.transitions[labels[:-1], labels[1:]].sum()
+            shares += np.exp(total) * np.bincount(labels, minlength=count)
+        assert language == model.languages[shares.argmax()]
+        assert score == pytest.approx(shares.max() / shares.sum(), abs=1e-4)
+    assert min(score for *_, score, _ in found) < 0.9
+
+
 def test_unseen_texts_and_the_place_of_a_switch(spark, model):
     languages = [*SYLLABLES] * 20
     first, second = prose(30, 5000, "south"), prose(10, 5001, "north")

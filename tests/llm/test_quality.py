@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from fundlake.llm.decision_list import learn_decision_list
 from fundlake.llm.quality import judge_quality, learn_rules, text_statistics
@@ -50,6 +52,56 @@ def test_planted_conjunctions_are_recovered_through_noisy_labels(spark):
     assert {"a", "b", "c"} <= {test.feature for rule in learned.rules for test in rule.conditions}
 
 
+def covering_by_trial(rows):
+    """Sequential covering that tries each test on each row (place, good, values). Gives the places under each rule."""
+
+    def passing(some, *tests):
+        return [row for row in some if all((row[2][at] > cut) == above for at, above, cut in tests)]
+
+    def bad(some):
+        return sum(not good for _, good, _ in some)
+
+    def gain(test):
+        hit = passing(growing, test)
+        return bad(hit) and bad(hit) * math.log2(bad(hit) * len(growing) / (len(hit) * bad(growing)))
+
+    def worth(rule):
+        hit = passing(pruning, *rule)
+        return (2 * bad(hit) - len(hit)) / (len(hit) + 2)
+
+    while True:
+        growing, pruning, grown = [row for row in rows if row[0] % 3 < 2], [row for row in rows if row[0] % 3 == 2], []
+        while 0 < bad(growing) < len(growing):
+            levels = (sorted(set(column)) for column in zip(*(row[2] for row in growing)))
+            cuts = ([(low + high) / 2 for low, high in zip(own, own[1:])] for own in levels)
+            tests = [(at, above, cut) for at, own in enumerate(cuts) for above in (False, True) for cut in own]
+            if max(map(gain, tests), default=0) <= 0:
+                break
+            grown.append(max(tests, key=gain))
+            growing = passing(growing, grown[-1])
+        rule = max((grown[: size + 1] for size in range(len(grown))), key=worth, default=[])
+        unseen = passing(pruning, *rule)
+        if not rule or 2 * bad(unseen) - len(unseen) <= 2 * math.sqrt(len(unseen)):
+            return
+        covered = {place for place, *_ in passing(rows, *rule)}
+        yield covered
+        rows = [row for row in rows if row[0] not in covered]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_the_learner_equals_trying_every_threshold_on_every_row(seed):
+    draw = np.random.default_rng(seed)
+    x, y, z = values = draw.integers(0, 8, (3, 900)).astype(float)
+    good = ~((x > 5) & (y < 3) | (z < 1) | (y > 6) & (z > 3)) ^ (draw.random(900) < 0.05)
+    features, waiting, found = dict(zip("xyz", values)), np.ones(900, bool), []
+    for rule in learn_decision_list(features, good).rules:
+        covered = waiting & np.all([condition.holds(features) for condition in rule.conditions], axis=0)
+        found.append(set(np.flatnonzero(covered)))
+        waiting &= ~covered
+    assert found == list(covering_by_trial(list(zip(range(900), good.tolist(), values.T.tolist()))))
+    assert len(found) >= 3
+
+
 def test_noise_and_ties_teach_no_rule():
     random = np.random.default_rng(1)
     assert learn_decision_list({"a": random.random(3000)}, random.random(3000) < 0.8).sql() == "true"
