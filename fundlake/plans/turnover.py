@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import logging
 import time
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from fundlake.counting import save_counted
 from fundlake.functions.symbols import code_of_symbol, fund_symbol
 from fundlake.operators.amounts import zero_amounts_filled
 from fundlake.operators.worklists import distinct_codes
 from fundlake.plans.outcome import JobReport, log_run
-from fundlake.scratch import Scratch, materialize
+from fundlake.scratch import Scratch
 from fundlake.sources.landing import Landing
 from fundlake.sources.turnover import first_seen_amounts
 from fundlake.warehouse.store import Warehouse
@@ -84,8 +87,10 @@ def repair_amounts(warehouse: Warehouse) -> Repair:
     is kept: reloading history resets amounts to 0, and a ledger would then block their repair.
     """
     feed = warehouse.staged_amounts.read().select(code_of_symbol("symbol").alias("code"), "date", "amount")
-    were_zero = materialize(zero_amounts_filled(warehouse.bars.read(), feed))
+    filled, by = zero_amounts_filled(warehouse.bars.read(), feed), [F.col("date"), F.col("amount") > 0]
+    were_zero, counts, _ = save_counted(filled, Scratch(warehouse.spark), by)
+    written = Counter({day: count for (day, is_repaired), count in counts.items() if is_repaired})
     rows = were_zero.where("amount > 0")
-    repair = Repair(rows, warehouse.bars.upsert(rows), were_zero.where("amount = 0").count())
+    repair = Repair(rows, warehouse.bars.upsert(rows, written), counts.total() - written.total())
     log.info("%s", repair)
     return repair
