@@ -148,10 +148,11 @@ def load_files(spark: SparkSession, options: Namespace) -> bool:
 
 
 def compact(spark: SparkSession, options: Namespace) -> bool:
-    """Merge the files that the daily runs have added to some months of the fact tables."""
+    """Merge the small files that the daily runs have added to the fact tables, in some months or in all."""
     warehouse = _warehouse(spark, options)
     with warehouse.exclusive():
-        warehouse.compact(options.months)
+        merged = warehouse.compact(options.months or None)
+    print(*(f"{name}: {len(partitions)} partitions merged" for name, partitions in merged.items()), sep="\n")
     return True
 
 
@@ -276,7 +277,7 @@ def _parser() -> ArgumentParser:
     command = add(load_files, store, bands)
     command.add_argument("folder")
     command.add_argument("--split", action="store_true", help="no cell holds a line break, so files may be split")
-    add(compact, store).add_argument("months", nargs="+", metavar="YYYY-MM")
+    add(compact, store).add_argument("months", nargs="*", metavar="YYYY-MM")
     add(export, store).add_argument("folder")
     add(verify).add_argument("folder")
     add(repair_export, store).add_argument("folder")

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.session import local_frame
 
+# The rows of Spark's `binaryFile` source. It opens a file only if `content` is used.
+RAW_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class StoragePath:
     """The few folder and small-file operations that Spark's readers and writers do not offer."""

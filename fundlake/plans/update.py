@@ -112,6 +112,7 @@ def load_fact_tables(
 
 
 def _funds_to_load(warehouse: Warehouse, landing: Landing, scope: Scope) -> DataFrame:
-    if scope.start_from_listings and warehouse.bars.read().isEmpty():
+    funds = daily.stored_funds(warehouse)
+    if scope.start_from_listings and funds.isEmpty() and warehouse.bars.read().isEmpty():
         return materialize(tradable_codes(landing.listings, scope.fund_prefixes).where(is_raw_code("code")))
-    return daily.stored_funds(warehouse)
+    return funds

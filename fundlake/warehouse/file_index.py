@@ -12,13 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.files import StoragePath
+from fundlake.files import RAW_FILE, StoragePath
 from fundlake.session import ARROW_BATCHES, local_frame, set_unless_set
 
 ENTRY = "file_key string, file string, record_count bigint, bytes bigint, sha256 string"
 
-_RAW_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
 # On a local disk Hadoop refuses to read a file that no longer fits its own hidden check sum. Here that is judged too.
 _UNVERIFIED = {"fs.file.impl.disable.cache": "true", "fs.file.checksum.verify": "false"}
 
@@ -46,7 +44,7 @@ class FileIndex:
             return chosen(keyed)
 
         rows = scan("parquet", "symbol string", "1 AS row")
-        contents = scan("binaryFile", _RAW_FILE, "length AS bytes", "sha2(content, 256) AS sha256")
+        contents = scan("binaryFile", RAW_FILE, "length AS bytes", "sha2(content, 256) AS sha256")
         counts = rows.groupBy("file_key", "file").agg(F.sum("row").alias("record_count"))
         return counts.join(contents, ["file_key", "file"])
 

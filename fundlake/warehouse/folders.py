@@ -18,7 +18,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.files import PrivatePath, StoragePath
+from fundlake.files import RAW_FILE, PrivatePath, StoragePath
 from fundlake.schemas import TableSpec
 from fundlake.session import CO_PARTITIONING, local_frame, parsed_schema, set_unless_set
 from fundlake.warehouse.external import ExternalTable
@@ -115,16 +115,16 @@ class TableFolder:
         return set(filter(is_wanted, StoragePath(self._spark, self._path).children(self._pattern())))
 
     def partition_of_row(self) -> Column:
-        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in self._placement().items()))
+        return _partition_name(self._placement())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given stored partitions, or of all. No other partition's files are listed."""
-        folders = [self._path] if partitions is None else [f"{self._path}/{name}" for name in sorted(partitions)]
-        if not folders or not StoragePath(self._spark, self._path).exists():
-            return self._nothing()
-        levels = self.levels
-        reader = self._spark.read.schema(", ".join([self._spec.schema, *(f"{level} string" for level in levels)]))
-        return reader.option("basePath", self._path).parquet(*folders).drop(*levels)
+        return self._scan("parquet", self._spec.schema, partitions).drop(*self.levels)
+
+    def files(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The `path`, `length`, `partition` and partition columns of the files that `read` would open."""
+        name = _partition_name({level: F.col(level) for level in self.levels}).alias("partition")
+        return self._scan("binaryFile", RAW_FILE, partitions).select("path", "length", name, *self.levels)
 
     @contextmanager
     def read_bucketed(self, partitions: Collection[str]) -> Iterator[DataFrame]:
@@ -163,6 +163,13 @@ class TableFolder:
             table.drop()
         self._file("_names").write_text("")
 
+    def _scan(self, file_format: str, schema: str, partitions: Collection[str] | None) -> DataFrame:
+        folders = [self._path] if partitions is None else [f"{self._path}/{name}" for name in sorted(partitions)]
+        schema = ", ".join([schema, *(f"{level} string" for level in self.levels)])
+        if not folders or not StoragePath(self._spark, self._path).exists():
+            return local_frame(self._spark, [], schema)
+        return self._spark.read.load(folders, file_format, schema, basePath=self._path)
+
     def _write(self, rows: DataFrame, mode: str, options: Mapping[str, str]) -> None:
         placement, buckets = self._placement(), self.layout.buckets
         placed = rows.to(parsed_schema(self._spec.schema)).withColumns(placement)
@@ -231,3 +238,7 @@ class TableFolder:
     def _note(self, name: str) -> str:
         file = self._file(name)
         return file.read_text() if file.exists() else ""
+
+
+def _partition_name(values: Mapping[str, Column]) -> Column:
+    return F.concat_ws("/", *(F.concat(F.lit(f"{level}="), value) for level, value in values.items()))

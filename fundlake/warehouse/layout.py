@@ -29,6 +29,9 @@ MIN_RANGE_BYTES = 4 * 2**20
 # Over ten years, a bucket of this size has a file of some 35 MB in each month.
 BUCKET_BYTES = 4 * 2**30
 
+# Files under this size are worth merging.
+SMALL_FILE_BYTES = 8 * 2**20
+
 # A day's file holds each symbol once, so Parquet keeps no dictionary of them that could rule a symbol out.
 SYMBOL_FILTER = {
     "parquet.bloom.filter.enabled#symbol": "true",

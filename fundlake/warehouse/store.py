@@ -132,9 +132,10 @@ class Warehouse:
         log.info("%s", replay)
         return replay
 
-    def compact(self, months: Collection[str]) -> None:
-        """Merge the files of the given months, such as '2026-03', in every fact table."""
-        in_parallel(self.spark, *(partial(table.compact, months) for table in self.facts))
+    def compact(self, months: Collection[str] | None = None) -> dict[str, set[str]]:
+        """Merge the small files of some months, such as '2026-03', or of all. Gives each table's merged partitions."""
+        merged = in_parallel(self.spark, *(partial(table.compact, months) for table in self.facts))
+        return {table.name: partitions for table, partitions in zip(self.facts, merged)}
 
     def read_all(self) -> dict[str, DataFrame]:
         """The six tables, as they are now, by name."""

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
-import re
 from abc import ABC, abstractmethod
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, timedelta
@@ -22,6 +20,7 @@ from fundlake.schemas import TableSpec
 from fundlake.scratch import Scratch
 from fundlake.session import in_parallel, parsed_schema
 from fundlake.warehouse.folders import CODES, TableFolder
+from fundlake.warehouse.layout import SMALL_FILE_BYTES
 
 # Rows written per date. A table without dates has the single key None.
 Written = Counter[date | None]
@@ -128,11 +127,9 @@ class FactTable(Table):
     partitioning = ("month", "date_format(date, 'yyyy-MM')", "0000-00")
 
     def month_versions(self) -> dict[str, str]:
-        """A digest of the names of each month's files. Every write makes new names."""
-        files = defaultdict(list)
-        for file in sorted(self.read().inputFiles()):
-            files[re.findall("/month=([^/]+)", file)[-1]].append(file)
-        return {month: hashlib.sha256("\n".join(names).encode()).hexdigest() for month, names in files.items()}
+        """A digest of the names of each month's files, taken by the executors. Every write makes new names."""
+        digest = F.expr("concat_ws('-', month, count(*), hex(bit_xor(xxhash64(path))))")
+        return dict(self.folder.files().groupBy("month").agg(digest).collect())
 
     def read_months(self, months: set[str]) -> DataFrame:
         return self.folder.read(self.folder.partitions(months))
@@ -232,10 +229,16 @@ class FactTable(Table):
             self.folder.clear(partition)
         return written
 
-    def compact(self, months: Iterable[str]) -> None:
-        """Rewrite months that have gathered a set of files per day as one sorted set."""
-        if present := self.folder.partitions(set(months)):
-            self.folder.overwrite(self.folder.read(present))
+    def compact(self, months: Collection[str] | None = None) -> set[str]:
+        """Rewrite, sorted, the partitions of `months` or of all that have gathered small files, and return their names.
+
+        A bucket may have one small file. So a partition that was written in one go is left alone.
+        """
+        small = self.folder.files(self.folder.partitions(months)).where(F.col("length") < SMALL_FILE_BYTES)
+        scattered = small.groupBy("partition").count().where(F.col("count") > max(self.folder.layout.buckets, 1))
+        if due := {name for name, _ in scattered.collect()}:
+            self.folder.overwrite(self.folder.read(due))
+        return due
 
     def _combine(
         self,

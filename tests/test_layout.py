@@ -106,6 +106,19 @@ def test_an_export_of_many_changed_symbols_reads_only_their_ranges(warehouse, ba
     assert rows(export.read(warehouse.bars), "symbol", "date") == expected
 
 
+@pytest.mark.parametrize("buckets", [0, 2])
+def test_compacting_finds_the_scattered_partitions_and_leaves_the_others(warehouse, bars, buckets):
+    table = warehouse.bars
+    warehouse.plan_layout(lambda: Layout(RANGED.cuts, buckets))
+    table.insert(bars(*(bar(f"{code}{n}.SH", day) for code in (15991, 51031) for n in range(9) for day in (JAN, MON))))
+    table.insert(bars(bar(HIGH, TUE)))
+    before, stored = data_files(table.path), rows(table.read())
+    assert table.compact(["2026-01"]) == set()
+    assert warehouse.compact()["etf_daily"] == {"month=2026-03/codes=510000"}
+    assert {str(Path(file).parent) for file in before ^ data_files(table.path)} == {"month=2026-03/codes=510000"}
+    assert rows(table.read()) == stored and table.compact() == set()
+
+
 def test_a_range_that_a_killed_run_was_swapping_in_is_recovered(warehouse, bars):
     warehouse.plan_layout(lambda: Layout(RANGED.cuts))
     warehouse.bars.insert(bars(bar(LOW, MON)))
