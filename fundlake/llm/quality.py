@@ -48,7 +48,10 @@ FEATURES = (*_RATIOS, "n_words")
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
-    """Measure all documents, learn rules from the labelled ones, and apply them. See the three steps below."""
+    """Measure all documents, learn rules from the labelled ones, and apply them. See the three steps below.
+
+    Repeated rows are judged each, no rows give no rows, and a task holds a whole text at some thirty times its size.
+    """
     statistics = materialize(text_statistics(docs))
     return apply_rules(statistics, learn_rules(statistics, labels, max_training_rows))
 
