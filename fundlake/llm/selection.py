@@ -12,10 +12,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from fundlake.operators.skew import salted_join
 from fundlake.scratch import Scratch
 
 BINS = 4096
 
+# This many rows of a dozen numbers come to some 20 MB.
+BROADCAST_ROWS = 2**17
+
+
+def join_few(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], at_most: int, by: str, how: str = "inner"
+) -> DataFrame:
+    """Join a side of `at_most` so many short rows: by broadcast up to `BROADCAST_ROWS`, and else by `salted_join`."""
+    if at_most <= BROADCAST_ROWS:
+        return many.join(F.broadcast(few), list(keys), how)
+    return salted_join(many, few, keys, by, how)
+
 
 def weighted_cuts(rows: DataFrame, scratch: Scratch, bins: int = BINS) -> DataFrame:
     """From rows (node, share, weight, key) to one (node, cut, inclusive) per node, saved in `scratch`.
@@ -27,23 +40,23 @@ def weighted_cuts(rows: DataFrame, scratch: Scratch, bins: int = BINS) -> DataFr
     fields = rows.schema["key"].dataType.names
     searches = rows.groupBy("node").agg(F.expr("ceil(sum(weight) * min(share)) AS goal"), *_extent(fields))
     while True:
-        progress = Observation()
-        searches = scratch.save(searches.observe(progress, F.expr("count_if(low <> high) AS unsettled")))
+        progress, totals = Observation(), ("count(*) AS nodes", "count_if(low <> high) AS unsettled")
+        searches = scratch.save(searches.observe(progress, *map(F.expr, totals)))
         if not progress.get["unsettled"]:
             return searches.selectExpr("node", "low AS cut", "2 * goal >= held AS inclusive")
-        searches = _narrowed(rows, searches, fields, bins)
+        searches = _narrowed(join_few(rows, searches, ["node"], progress.get["nodes"], by="key"), fields, bins)
 
 
-def _narrowed(rows: DataFrame, searches: DataFrame, fields: Sequence[str], bins: int) -> DataFrame:
+def _narrowed(searched: DataFrame, fields: Sequence[str], bins: int) -> DataFrame:
     """Bins divide the first field that still varies, so they are in key order and a bin's extent holds no other row."""
     inside = " AND ".join(f"key.{name} BETWEEN low.{name} AND high.{name}" for name in fields)
     branches = " ".join(
         f"WHEN low.{name} < high.{name} THEN (key.{name} - low.{name}) DIV ((high.{name} - low.{name}) DIV {bins} + 1)"
         for name in fields
     )
-    # There is one row per node on the broadcast side, and a window holds at most `bins` rows.
-    remaining = rows.join(F.broadcast(searches), "node").where(inside)
+    remaining = searched.where(inside)
     binned = remaining.groupBy("node", "goal", F.expr(f"CASE {branches} ELSE 0 END AS bin")).agg(*_extent(fields))
+    # A window holds at most `bins` rows.
     before = F.sum("held").over(Window.partitionBy("node").orderBy("bin")) - F.col("held")
     return binned.withColumn("goal", F.col("goal") - before).where("goal BETWEEN 1 AND held").drop("bin")
 

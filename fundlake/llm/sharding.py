@@ -6,6 +6,7 @@ until each leaf has a shard's bytes, so documents with similar metadata end up t
 shards from `node` on, `leaves` in number. If that is odd, the cut moves off the median in proportion.
 
 Texts are read once and never shuffled. All nodes of a level are split together, with built-in functions only.
+Their cuts are broadcast while the level is narrow, and joined by a shuffle on the wide levels of a very large tree.
 """
 
 from __future__ import annotations
@@ -20,9 +21,10 @@ from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, Time
 
 from fundlake.functions.columns import ColumnOrName, as_column
 from fundlake.functions.numbers import finite
-from fundlake.llm.selection import weighted_cuts
+from fundlake.llm.selection import join_few, weighted_cuts
 from fundlake.operators.skew import salted_join
 from fundlake.scratch import Scratch, materialize
+from fundlake.session import shuffle_partitions
 
 # Each dimension is scaled to whole numbers from 0 to this, so that widths can be compared.
 _SCALE = 2**52
@@ -83,9 +85,10 @@ def _placed(docs: DataFrame, identity: Column, sharding: Sharding) -> DataFrame:
         scaled = measured.withColumns({axis: _scaled(axis, *ends) for axis, ends in zip(axes, ranges)})
         points = _with_copies_together(scaled, axes, sharding.slack * (total or 0) / shards)
         points = points.withColumns({"node": F.lit(0), "leaves": F.lit(shards)})
-        for _ in range((shards - 1).bit_length() if total else 0):
-            points = _split(scratch.save(points), axes, scratch)
-        return _with_slots(points.selectExpr("identity", "size", "text_crc32", "node AS shard", "text_hash", "row"))
+        for level in range((shards - 1).bit_length() if total else 0):
+            points = _split(scratch.save(points), axes, 2**level, scratch)
+        leaves = points.selectExpr("identity", "size", "text_crc32", "node AS shard", "text_hash", "row")
+        return _with_slots(leaves, shards)
 
 
 def _measured(docs: DataFrame, identity: Column, dimensions: dict[str, ColumnOrName]) -> DataFrame:
@@ -128,8 +131,8 @@ def _with_copies_together(points: DataFrame, axes: Sequence[str], most_bytes: fl
     return moved.select(*points.columns, F.coalesce(F.col("bytes") > most_bytes, F.lit(False)).alias("divisible"))
 
 
-def _split(points: DataFrame, axes: Sequence[str], scratch: Scratch) -> DataFrame:
-    """Move every point one level down. Both broadcast sides have one row per node, so fewer than there are shards."""
+def _split(points: DataFrame, axes: Sequence[str], nodes: int, scratch: Scratch) -> DataFrame:
+    """Move every point one level down, from a level of at most that many `nodes`."""
     widths = F.array(*(F.max(axis) - F.min(axis) for axis in axes))
     widest = scratch.save(points.groupBy("node").agg(F.array_position(widths, F.array_max(widths)).alias("widest")))
     key = F.struct(
@@ -138,16 +141,17 @@ def _split(points: DataFrame, axes: Sequence[str], scratch: Scratch) -> DataFram
         F.expr("if(divisible, shiftrightunsigned(xxhash64(identity), 1), 0) AS member"),
         F.expr("if(divisible, row, 0) AS repeat"),
     )
-    keyed = points.join(F.broadcast(widest), "node").withColumns({"key": key, "lower": F.expr("int(leaves DIV 2)")})
+    directed = join_few(points, widest, ["node"], nodes, by="row")
+    keyed = directed.withColumns({"key": key, "lower": F.expr("int(leaves DIV 2)")})
     weighed = keyed.where("leaves > 1").selectExpr("node", "lower / leaves AS share", "size AS weight", "key")
-    sided = keyed.join(F.broadcast(weighted_cuts(weighed, scratch)), "node", "left")
+    sided = join_few(keyed, weighted_cuts(weighed, scratch), ["node"], nodes, by="row", how="left")
     # A leaf has no cut, and with no lower shards the upper side is the leaf itself.
     is_lower = "key < cut OR key = cut AND inclusive"
     child = {"node": f"if({is_lower}, node, node + lower)", "leaves": f"if({is_lower}, lower, leaves - lower)"}
     return sided.withColumns({name: F.expr(value) for name, value in child.items()}).select(*points.columns)
 
 
-def _with_slots(points: DataFrame) -> DataFrame:
+def _with_slots(points: DataFrame, shards: int) -> DataFrame:
     """A sort spreads each shard over many tasks. Ids run without gaps in a task, so only its first slot is missing."""
     marks = {"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
     ranged = materialize(points.orderBy("shard", "identity", "text_hash", "row").withColumns(marks))
@@ -155,5 +159,5 @@ def _with_slots(points: DataFrame) -> DataFrame:
     before = F.sum("rows").over(Window.partitionBy("shard").orderBy("part")) - F.col("rows")
     shifts = pieces.select("shard", "part", (before - F.col("first_row")).alias("shift"))
     # There are fewer pieces than shards and tasks together.
-    shifted = ranged.join(F.broadcast(shifts), ["shard", "part"])
+    shifted = join_few(ranged, shifts, ["shard", "part"], shards + shuffle_partitions(points.sparkSession), by="row")
     return shifted.selectExpr("identity", "size", "text_crc32", "shard", "row + shift AS slot")
