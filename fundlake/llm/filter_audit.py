@@ -3,7 +3,8 @@
 The filters that a document fails form a *mask*, and the mask decides the document's fate at every step of every
 order. So each mask is mapped to one wide integer that has a 64-bit field for each of those outcomes, and adding
 up a part's integers adds all fields at once. No field can carry into the next, since none counts more than
-the part's documents, or for `shapley` those times the orders.
+the part's documents, or for `shapley` those times the orders. One integer holds all 600 steps of five filters.
+More filters take one for each block of orders, so that memory does not grow with the factorial.
 
 Texts are read once and never shuffled. Tasks count their own documents by mask first, so however large a part
 is, at most one row per mask reaches the sum.
@@ -11,8 +12,9 @@ is, at most one row per mask reaches the sum.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import permutations
+from itertools import batched, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +38,15 @@ TAGS = ("good", "toxic")
 
 _OUTCOMES = ("kept", "removed", "redundant", "unique_fails", "shapley")
 _FIELD = np.dtype("<i8")
+_ORDERS_AT_ONCE = 120
 
 
 class PackedCounters:
-    """The wide integers for a number of filters. Filter `i` is bit `i` of a mask; steps run through all `orders`."""
+    """The wide integers for some `orders` of a number of filters, or for all. Filter `i` is bit `i` of a mask."""
 
-    def __init__(self, filters: int) -> None:
-        self.orders = np.array(list(permutations(range(filters))))
+    def __init__(self, filters: int, orders: Sequence[Sequence[int]] = ()) -> None:
+        self.orders = np.array(orders or list(permutations(range(filters))))
+        self._all_orders = math.factorial(filters)
         self._packed: dict[int, int] = {}
 
     def packed(self, mask: int) -> int:
@@ -51,7 +55,8 @@ class PackedCounters:
             fails = (mask >> self.orders & 1).astype(bool)
             failures = fails.cumsum(axis=1)
             removed = fails & (failures == 1)
-            shapley = np.bincount(self.orders[removed], minlength=self.orders.shape[1])[self.orders]
+            # Each failed filter comes before the other failed ones in equally many orders.
+            shapley = fails * (self._all_orders // max(mask.bit_count(), 1))
             fields = [failures == 0, removed, fails & ~removed, fails & (mask.bit_count() == 1), shapley]
             self._packed[mask] = int.from_bytes(np.array(fields, _FIELD).tobytes(), "little")
         return self._packed[mask]
@@ -59,7 +64,7 @@ class PackedCounters:
     def total(self, documents_by_mask: Iterable[tuple[int, int]]) -> dict[str, np.ndarray]:
         """Each outcome's count at every step, for so many documents of each mask."""
         counted = list(documents_by_mask)
-        if sum(documents for _, documents in counted) * len(self.orders) > np.iinfo(_FIELD).max:
+        if sum(documents for _, documents in counted) * self._all_orders > np.iinfo(_FIELD).max:
             raise OverflowError("The counts of one part do not fit into 64 bits.")
         summed = sum(documents * self.packed(mask) for mask, documents in counted)
         fields = np.frombuffer(summed.to_bytes(len(_OUTCOMES) * self.orders.size * _FIELD.itemsize, "little"), _FIELD)
@@ -123,10 +128,15 @@ def audit_orders(failures: DataFrame, filters: Sequence[str], tags: Sequence[str
     measures = [*_OUTCOMES[:-1], *losses, _OUTCOMES[-1]]
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters, between = PackedCounters(len(filters)), ">" if max(map(len, filters)) > 1 else ""
-        names = pa.array([between.join(filters[bit] for bit in order) for order in counters.orders for _ in order])
-        steps = np.tile(np.arange(1, len(filters) + 1, dtype=np.int32), len(counters.orders))
-        for part in (row for batch in batches for row in batch.to_pylist()):
+        for some_parts in map(pa.RecordBatch.to_pylist, batches):
+            for orders in batched(permutations(range(len(filters))), _ORDERS_AT_ONCE):
+                yield from unpack_orders(some_parts, orders)
+
+    def unpack_orders(some_parts: list[dict], orders: Sequence[Sequence[int]]) -> Iterator[pa.RecordBatch]:
+        counters, between = PackedCounters(len(filters), orders), _separator(filters)
+        names = pa.array([between.join(filters[bit] for bit in order) for order in orders for _ in order])
+        steps = np.tile(np.arange(1, len(filters) + 1, dtype=np.int32), len(orders))
+        for part in some_parts:
             found, *tagged = (
                 counters.total((entry["mask"], entry["counts"][kind]) for entry in part["masks"])
                 for kind in range(1 + len(tags))
@@ -137,3 +147,20 @@ def audit_orders(failures: DataFrame, filters: Sequence[str], tags: Sequence[str
 
     counted = ", ".join(f"`{measure}` bigint" for measure in measures)
     return parts.mapInArrow(unpack, f"part string, filter_order string, step int, {counted}")
+
+
+def order_costs(audit: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """Each `filter_order` of an audit with its `cost` over all parts, cheapest first and on a tie by name.
+
+    All orders keep the same documents, but a filter is paid only for those that reach it. `costs` must give
+    every filter's price for one document, in any unit. An empty audit gives no rows.
+    """
+    name = F.split("filter_order", _separator(costs))[F.col("step") - 1]
+    prices = F.map_from_arrays(F.lit(list(costs)), F.lit([float(cost) for cost in costs.values()]))
+    price = F.coalesce(prices[name], F.raise_error(F.concat(F.lit("No cost is given for the filter "), name)))
+    paid = audit.groupBy("filter_order").agg(F.sum(price * F.expr("kept + removed")).alias("cost"))
+    return paid.orderBy("cost", "filter_order")
+
+
+def _separator(filters: Iterable[str]) -> str:
+    return ">" if max(map(len, filters)) > 1 else ""

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 from itertools import permutations, product
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from fundlake.llm.filter_audit import PackedCounters, audit_filters, audit_orders
+from fundlake.llm.filter_audit import PackedCounters, audit_filters, audit_orders, order_costs
 from fundlake.session import local_frame
 from tests.llm.corpus import with_clashing_columns, with_odd_rows
 
@@ -78,6 +80,28 @@ def test_any_flags_can_be_audited(spark):
     ]
 
 
+def test_six_filters_take_several_integers_and_their_orders_are_priced(spark):
+    draw, costs = random.Random(1), dict(zip("abcdef", (1, 2, 2, 7, 30, 0.5)))
+    failures = [{name for name in costs if draw.random() < 0.25} for _ in range(40)]
+    records = [("x", *(name in fails for name in costs)) for fails in failures]
+    schema = ", ".join(["part string", *(f"{name} boolean" for name in costs)])
+    audit = audit_orders(local_frame(spark, records, schema), list(costs))
+
+    steps, shapley, paid = [], Counter(), Counter()
+    for order in map("".join, permutations(costs)):
+        left = failures
+        for step, name in enumerate(order, start=1):
+            reached, left = len(left), [fails for fails in left if name not in fails]
+            steps.append((order, step, len(left), reached - len(left)))
+            shapley[name] += reached - len(left)
+            paid[order] += reached * costs[name]
+    found = sorted(map(tuple, audit.select("filter_order", "step", "kept", "removed", "shapley").collect()))
+    assert found == [(*row, shapley[row[0][row[1] - 1]]) for row in steps]
+    assert list(map(tuple, order_costs(audit, costs).collect())) == sorted(paid.items(), key=lambda row: row[::-1])
+    with pytest.raises(SparkRuntimeException, match="No cost is given for the filter f"):
+        order_costs(audit, dict.fromkeys("abcde", 1)).collect()
+
+
 def test_huge_counts_do_not_carry_into_other_fields():
     counters, huge = PackedCounters(5), 10**15
     small, large = (counters.total((mask, documents) for mask in range(32)) for documents in (1, huge))
