@@ -9,6 +9,7 @@ Nothing is shuffled. A task holds a megabyte of text, or one longer text, and so
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -26,6 +27,8 @@ from fundlake.llm.words import Words
 
 _GRID_POINTS_AT_ONCE = 2**17
 
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+
 _FOUND = "n_words bigint, runs array<struct<start: bigint, length: bigint, period: bigint>>, collapsed string"
 
 
@@ -57,8 +60,15 @@ def find_runs(docs: DataFrame, repetition: Repetition = Repetition()) -> DataFra
     return docs.select("doc_id", _runs(repetition).alias("found")).select("doc_id", "found.*")
 
 
-def collapse_runs(docs: DataFrame, repetition: Repetition = Repetition()) -> DataFrame:
-    """`docs` with all their rows and columns, and each text that has a run collapsed. Others stay as they are."""
+def collapse_runs(docs: DataFrame, repetition: Repetition = Repetition(), keep_layout: bool = False) -> DataFrame:
+    """`docs` with all their rows and columns, and each text that has a run collapsed. Others stay as they are.
+
+    With `keep_layout`, a dropped word takes only the white space before it along. So one loop does not cost
+    a text its paragraphs and indentation.
+    """
+    if keep_layout:
+        cut = per_text(partial(_cut_texts, repetition=repetition), "string")
+        return docs.withColumn("text", F.coalesce(cut, "text"))
     name = unused_name(docs, "found")
     found = F.col(name)
     text = F.when(F.size(found["runs"]) > 0, found["collapsed"]).otherwise(F.col("text"))
@@ -107,6 +117,20 @@ def _runs(repetition: Repetition) -> Column:
     return per_text(partial(runs_of, repetition=repetition), _FOUND)
 
 
+def _cut_texts(texts: pa.Array, repetition: Repetition) -> pa.StringArray:
+    """The texts without their dropped words, and null for those that have no run."""
+    found = runs_of(texts, repetition).field("runs").to_pylist()
+    return pa.array((_cut(text.as_py(), runs) if runs else None for text, runs in zip(texts, found)), pa.string())
+
+
+def _cut(text: str, runs: list[dict[str, int]]) -> str:
+    ends, parts, done = [word.end() for word in _WORD.finditer(text)], [], 0
+    for first, stop in sorted((run["start"] + run["period"], run["start"] + run["length"]) for run in runs):
+        parts.append(text[done : ends[first - 1]])
+        done = max(done, ends[stop - 1])
+    return "".join([*parts, text[done:]])
+
+
 def _search(sequence: np.ndarray, origins: np.ndarray, sizes: np.ndarray, repetition: Repetition) -> np.ndarray:
     """The starts, lengths and periods of all runs, by start and period."""
     grammar, found = Grammar(sequence), [np.zeros((3, 0), np.int64)]

@@ -15,7 +15,8 @@ from hypothesis import strategies as st
 
 from fundlake.llm.periodic_runs import Repetition, collapse_runs, find_runs, runs_of, summarize_runs
 from fundlake.llm.recompression import BACKWARD, FORWARD, Grammar
-from tests.llm.corpus import documents, in_order, prose, with_odd_rows
+from fundlake.session import local_frame
+from tests.llm.corpus import documents, in_order, prose, with_clashing_columns, with_odd_rows
 
 # Short phrases over few letters, each repeated, give runs that overlap and lie inside each other.
 LOOPS = st.lists(st.tuples(st.text("abc", min_size=1, max_size=5), st.integers(1, 9)), max_size=6).map(
@@ -107,3 +108,15 @@ def test_no_documents_and_impossible_settings(spark):
     assert find_runs(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="twice"):
         Repetition(min_periods=1)
+
+
+def test_loops_can_be_cut_out_without_touching_the_layout(spark):
+    draw = random.Random(4)
+    texts = [None, "", " Título\n\n\tgo on go on\ngo on go on go\n\n  the  end\n", "no\t\tloop "]
+    texts += ["".join(draw.choice("aaé") + draw.choice([" ", "\n", "\t "]) for _ in range(200)) for _ in range(40)]
+    docs = with_clashing_columns(local_frame(spark, enumerate(texts), "doc_id bigint, text string"))
+    results = collapse_runs(docs, keep_layout=True), collapse_runs(docs)
+    cut, collapsed = ([row.text for row in result.orderBy("doc_id").collect()] for result in results)
+    assert cut[:4] == [None, "", " Título\n\n\tgo on\n\n  the  end\n", "no\t\tloop "]
+    assert [text.split() for text in cut[4:]] == [text.split() for text in collapsed[4:]]
+    assert collapse_runs(docs.limit(0), keep_layout=True).collect() == []
