@@ -23,6 +23,7 @@ from fundlake.operators.bars import HISTORY_START
 from fundlake.plans.corrections import correct_bars, reconcile_premiums, upsert_and_export
 from fundlake.plans.gaps import run_gap_fill
 from fundlake.plans.history import Span, run_backfill
+from fundlake.plans.migration import MONTHS_PER_STEP, Migration, MigrationRefused
 from fundlake.plans.outcome import JobReport
 from fundlake.plans.progress import Batching
 from fundlake.plans.restore import faults, run_restore
@@ -34,12 +35,15 @@ from fundlake.plans.turnover import run_amount_backfill
 from fundlake.plans.update import run_daily_update
 from fundlake.reports.inventory import profile, totals_by_run
 from fundlake.schemas import TABLES
+from fundlake.scratch import materialize
 from fundlake.session import build_session
+from fundlake.sources.bar_files import audit_bar_files
 from fundlake.sources.landing import Landing
 from fundlake.sources.listings import FUND_CODE_PREFIXES
 from fundlake.streaming.monitors import FailureBursts, FeedHealth, QualityGate
 from fundlake.streaming.tables import TABLE_STREAMS
 from fundlake.warehouse import Export, ExportFolder, Layout, Warehouse, WarehouseBusy
+from fundlake.warehouse.comparison import changed_keys
 
 STREAMS = {stream.name: stream for stream in (*TABLE_STREAMS, QualityGate, FeedHealth, FailureBursts)}
 
@@ -64,7 +68,7 @@ def init(spark: SparkSession, options: Namespace) -> bool:
             layout = Layout(tuple(options.cuts), options.buckets)
             warehouse.plan_layout(lambda: layout)
             if warehouse.bars.folder.layout != layout:
-                print("The tables have another layout already. Export them, and restore into a new warehouse.")
+                print("The tables have another layout already. Set up a new warehouse, and migrate to it.")
                 return False
         if options.snapshot:
             snapshot = Landing(spark, options.snapshot)
@@ -147,6 +151,12 @@ def load_files(spark: SparkSession, options: Namespace) -> bool:
     return _print_reports([run_file_load(_warehouse(spark, options), options.folder, not options.split, scope)])
 
 
+def audit_files(spark: SparkSession, options: Namespace) -> bool:
+    """Tell what each CSV file's header lacks or has in vain, and fail if one of the files cannot be loaded."""
+    files = materialize(audit_bar_files(spark, options.folder))
+    return _deliver(files.orderBy("is_loadable", "file"), options.output) and files.where("NOT is_loadable").isEmpty()
+
+
 def compact(spark: SparkSession, options: Namespace) -> bool:
     """Merge the small files that the daily runs have added to the fact tables, in some months or in all."""
     warehouse = _warehouse(spark, options)
@@ -188,6 +198,22 @@ def restore(spark: SparkSession, options: Namespace) -> bool:
     return _print_reports(run_restore(_warehouse(spark, options), options.folder))
 
 
+def migrate(spark: SparkSession, options: Namespace) -> bool:
+    """Copy a warehouse in use to a new folder and layout, each time only what has changed since."""
+    migration = Migration(_warehouse(spark, options), _other(spark, options), options.months_per_step)
+    try:
+        return _print_reports(migration.finish() if options.finish else migration.catch_up())
+    except MigrationRefused as refusal:
+        print(refusal)
+        return False
+
+
+def compare(spark: SparkSession, options: Namespace) -> bool:
+    """List the keys that another warehouse has added, changed or removed, and fail if there are any."""
+    keys = materialize(changed_keys(_warehouse(spark, options), _other(spark, options)))
+    return _deliver(keys, options.output) and keys.isEmpty()
+
+
 def panel(spark: SparkSession, options: Namespace) -> bool:
     """Write or update the research panel, or the panel of what was known on each day, stored by month."""
     write = point_in_time_panel if options.as_known else research_panel
@@ -277,11 +303,17 @@ def _parser() -> ArgumentParser:
     command = add(load_files, store, bands)
     command.add_argument("folder")
     command.add_argument("--split", action="store_true", help="no cell holds a line break, so files may be split")
+    add(audit_files, result).add_argument("folder")
     add(compact, store).add_argument("months", nargs="*", metavar="YYYY-MM")
     add(export, store).add_argument("folder")
     add(verify).add_argument("folder")
     add(repair_export, store).add_argument("folder")
     add(restore, store).add_argument("folder")
+    command = add(migrate, store)
+    command.add_argument("other", help="the root folder of the new warehouse")
+    command.add_argument("--finish", action="store_true", help="hold the warehouse, and carry its bookkeeping over too")
+    command.add_argument("--months-per-step", type=int, default=MONTHS_PER_STEP, help="the most that a stop can lose")
+    add(compare, store, result).add_argument("other", help="the root folder of the other warehouse")
     command = add(panel, data)
     command.add_argument("folder")
     command.add_argument("--as-known", action="store_true", help="closes and NAVs without later corrections")
@@ -305,6 +337,10 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, dict(options.table_folder))
 
 
+def _other(spark: SparkSession, options: Namespace) -> Warehouse:
+    return Warehouse(spark, options.other, dict(options.table_folder))
+
+
 def _scope(options: Namespace) -> Scope:
     wide = options.wide_prefixes
     return Scope(options.fund_prefixes, options.indices, start_from_listings=True, wide_band_prefixes=wide)

@@ -23,11 +23,12 @@ from fundlake.operators.versions import latest
 from fundlake.operators.worklists import distinct_codes, fetchable_codes, with_membership
 from fundlake.plans import corrections, daily, dry_runs, gaps, history, metadata, tabular, turnover
 from fundlake.plans.loading import store_premiums
+from fundlake.plans.migration import Migration
 from fundlake.plans.progress import Batching, read_progress
 from fundlake.plans.restore import run_restore
 from fundlake.plans.schedule import run_schedule
 from fundlake.plans.scope import Scope
-from fundlake.plans.snapshot import exported_rehearsal, import_snapshot, ranged_rehearsal, rehearsal
+from fundlake.plans.snapshot import SNAPSHOT_TABLES, exported_rehearsal, import_snapshot, ranged_rehearsal, rehearsal
 from fundlake.plans.update import run_daily_update
 from fundlake.reports.inventory import (
     column_inventory,
@@ -39,13 +40,14 @@ from fundlake.reports.inventory import (
 )
 from fundlake.schemas import ETF_DAILY
 from fundlake.scratch import materialize
-from fundlake.session import in_parallel, local_frame
+from fundlake.session import estimated_bytes, in_parallel, local_frame
 from fundlake.sources.landing import Landing
 from fundlake.sources.nav_pages import extract_nav_rows
 from fundlake.sources.quotes import decode_bars
 from fundlake.sources.requests import requested_dates
 from fundlake.sources.tabular import typed_bars, typed_fund_bars, typed_index_bars, typed_rows
 from fundlake.warehouse import Export, Warehouse
+from fundlake.warehouse.comparison import CHANGES, changed_keys
 from fundlake.warehouse.staging import REPLAY_ORDER
 
 log = logging.getLogger(__name__)
@@ -293,6 +295,35 @@ def reload_fund_history(spark: SparkSession, data_dir: str, batching: Batching =
     return partition_inventory(warehouse.bars, F.expr("count_if(amount = 0) AS zero_amounts")).drop("files")
 
 
+def migrate_warehouse(spark: SparkSession, data_dir: str, batching: Batching = Batching(5, 4)) -> DataFrame:
+    """Move a warehouse into code ranges while it replays its staged bars, and count what each pass did to each month.
+
+    The first pass copies everything. The final one brings over only what the replay changed.
+    """
+    landing = Landing(spark, data_dir)
+    old, new = rehearsal(landing, *SNAPSHOT_TABLES), rehearsal(landing)
+    old.ensure_tables()
+    new.plan_layout(lambda: batching.layout(distinct_codes(landing.stored_bars), estimated_bytes(landing.stored_bars)))
+    migration = Migration(old, new)
+    migration.catch_up()
+    old.replay_staged()
+    if failures := [report.failure for report in migration.finish() if not report.success]:
+        raise RuntimeError(" ".join(failures))
+    return migration.log.read().select("is_final", "table_name", "month", *CHANGES)
+
+
+def compare_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys and columns in which a warehouse differs from an earlier copy once its staged bars are replayed."""
+    landing = Landing(spark, data_dir)
+    earlier, current = in_parallel(
+        spark,
+        lambda: rehearsal(landing, "stored_bars", "stored_nav"),
+        lambda: rehearsal(landing, "stored_bars", "stored_nav", "staged_bars"),
+    )
+    current.replay_staged()
+    return changed_keys(earlier, current)
+
+
 def fill_session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session that a stored fund misses, with the bar that now fills it and the vendor that had it."""
     landing = Landing(spark, data_dir)

@@ -34,13 +34,59 @@ def read_bar_files(spark: SparkSession, folder: str, multiline: bool = True) ->
     Pass `multiline=False` if no cell holds a line break and some files are too large for one task. Spark
     then splits them, at the price of a scan for the headers.
     """
-    files = spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
-    text = _read_whole_files(spark, files, folder) if multiline else _read_split_files(files, folder)
+    text = _read_whole_files(spark, folder) if multiline else _read_split_files(spark, folder)
     keys = {"seq": F.expr("try_cast(seq AS bigint)"), "symbol": F.expr("nullif(symbol, '')")}
     return typed_rows(text).withColumns(keys).select(*COLUMNS, "date_text")
 
 
-def _read_whole_files(spark: SparkSession, files: DataFrameReader, folder: str) -> DataFrame:
+def audit_bar_files(spark: SparkSession, folder: str) -> DataFrame:
+    """What `read_bar_files` passes over in each `file`. A misspelt header shows there only as a column of nulls.
+
+    - `missing_columns`: those of `COLUMNS` that the header does not name, with commas between them;
+    - `ignored_headers`: likewise the names that stand for none of those, or for one that came before;
+    - `is_loadable`: whether the symbol, the date and all prices are named, without which every row is rejected;
+    - `record_count`: the rows that are not blank, and `misshapen_rows`: those not as wide as the header.
+
+    Each file is read once, and its task reduces it to a row for each width. A wholly blank file is not listed.
+    """
+    records = _records(spark, folder).withColumn("line", F.monotonically_increasing_id())
+    filled = records.where("exists(map_values(cells), cell -> trim(cell) <> '')")
+    widths = filled.groupBy("file", F.size("cells")).agg(
+        *map(F.expr, ("count(*) AS rows", "min(line) AS line", "min_by(cells, line) AS cells"))
+    )
+    files = widths.groupBy("file").agg(
+        F.expr("min_by(cells, line) AS header"),
+        F.expr("sum(rows) - 1 AS record_count"),
+        F.expr("sum(rows) - min_by(rows, line) AS misshapen_rows"),
+    )
+    in_order = F.expr("transform(sequence(0, size(header) - 1), place -> header[concat('_c', place)])")
+    stripped = F.transform(in_order, lambda name: F.regexp_replace(name, r"(?U)^\s+|\s+$", ""))
+    named = files.withColumn("names", F.filter(stripped, lambda name: name != ""))
+    resolved = named.withColumns({"columns": _columns_for(F.col("names")), "known": F.lit(list(COLUMNS))})
+    is_ignored = "NOT array_contains(known, columns[place]) OR array_position(columns, columns[place]) <= place"
+    return resolved.select(
+        "file",
+        F.expr("array_join(array_except(known, columns), ',') AS missing_columns"),
+        F.expr(f"array_join(filter(names, (name, place) -> {is_ignored}), ',') AS ignored_headers"),
+        (F.size(F.array_except(F.lit(["symbol", "date", *PRICES]), "columns")) == 0).alias("is_loadable"),
+        "record_count",
+        "misshapen_rows",
+    )
+
+
+def _files(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
+
+
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record, headers too, as its `file` and its `cells`, which are called `_c0`, `_c1` and so on."""
+    # As a variant a record has any width. Read as data, the header keeps its columns from being taken for numbers.
+    reader = _files(spark).options(singleVariantColumn="record")
+    records = reader.csv(folder, "record variant", escape='"', multiLine=True)
+    return records.selectExpr("_metadata.file_path AS file", "CAST(record AS map<string, string>) AS cells")
+
+
+def _read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     """A task meets a file's records in order, so it only has to remember the last header."""
     columns, synonyms = list(COLUMNS), dict(HEADERS)
 
@@ -58,25 +104,27 @@ def _read_whole_files(spark: SparkSession, files: DataFrameReader, folder: str)
                     found = [pc.map_lookup(cells, places.get(name, ""), "first") for name in columns]
                     yield pa.record_batch(found, columns)
 
-    # As a variant a record has any width. Read as data, the header keeps its columns from being taken for numbers.
-    records = files.options(singleVariantColumn="record").csv(folder, "record variant", escape='"', multiLine=True)
     set_unless_set(spark, ARROW_BATCHES)
-    placed = records.selectExpr("xxhash64(_metadata.file_path) AS file", "CAST(record AS map<string, string>) AS cells")
+    placed = _records(spark, folder).withColumn("file", F.xxhash64("file"))
     return placed.mapInArrow(by_header, ", ".join(f"{name} string" for name in columns))
 
 
-def _read_split_files(files: DataFrameReader, folder: str) -> DataFrame:
+def _read_split_files(spark: SparkSession, folder: str) -> DataFrame:
     """A later split never sees its file's header, so the places of the columns come to it by a join."""
-    lines = files.text(folder).where("trim(value) <> ''").withColumn("file", F.col("_metadata.file_path"))
+    lines = _files(spark).text(folder).where("trim(value) <> ''").withColumn("file", F.col("_metadata.file_path"))
     opening = lines.where("_metadata.file_block_start = 0").withColumn("line", F.monotonically_increasing_id())
-    synonyms = F.map_from_arrays(F.lit(list(HEADERS)), F.lit(list(HEADERS.values())))
-    names = F.transform(_cells("header"), lambda name: F.coalesce(synonyms[F.trim(name)], F.trim(name)))
+    names = _columns_for(_cells("header"))
     places = F.transform(F.lit(list(COLUMNS)), lambda name: F.array_position(names, name).cast("int") - 1)
     headers = opening.groupBy("file").agg(F.min_by("value", "line").alias("header")).withColumn("places", places)
     rows = lines.join(headers, "file").where("value <> header").withColumn("cells", computed_once(_cells("value")))
     return rows.selectExpr(*(f"nullif(get(cells, places[{at}]), '') AS {name}" for at, name in enumerate(COLUMNS)))
 
 
+def _columns_for(names: Column) -> Column:
+    synonyms = F.map_from_arrays(F.lit(list(HEADERS)), F.lit(list(HEADERS.values())))
+    return F.transform(names, lambda name: F.coalesce(synonyms[F.trim(name)], F.trim(name)))
+
+
 def _cells(line: str) -> Column:
     def unquoted(cell: Column) -> Column:
         inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))

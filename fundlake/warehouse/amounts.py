@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlake.files import read_if_present
+from fundlake.files import StoragePath, read_if_present
 from fundlake.functions.symbols import file_key
 from fundlake.warehouse.layout import one_file_per_key
 
@@ -23,6 +23,10 @@ class StagedAmounts:
         writer = one_file_per_key(amounts.select("date", "symbol", "amount"), file_key("symbol"))
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
 
+    def take_over(self, other: StagedAmounts) -> None:
+        if StoragePath(self.spark, other.path).exists():
+            self.write(other.read())
+
     def read(self) -> DataFrame:
         """All staged amounts. Empty and unreadable files are skipped."""
         options = {"ignoreCorruptFiles": True, "recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}

@@ -42,6 +42,12 @@ class Journal:
         if records := list(records):
             self.append(local_frame(self.spark, records, self._schema))
 
+    def take_over(self, other: Journal, skip_unreadable: bool = False) -> None:
+        """Append the entries of `other` that are not here yet, each as often as it is missing."""
+        if other.exists():
+            entries = other.read(skip_unreadable)
+            self.append(entries.exceptAll(self.read()) if self.exists() else entries)
+
 
 class Ledger(Journal):
     """The items, such as fund codes, that each resumable job has finished."""

@@ -108,6 +108,12 @@ class FeedAmounts:
         """The first delivered amount of each code on each of `days`, as of the last `catch_up` that reached them."""
         return earliest(self._table.read_days(days), self._KEY, values=["amount"])
 
+    def take_over(self, other: FeedAmounts) -> None:
+        """Copy what `other` has decoded, whose pages may have left the landing folder since."""
+        if other._decoded_files.exists():
+            self._table.insert(other._table.read().exceptAll(self._table.read()))
+            self._decoded_files.take_over(other._decoded_files)
+
     def _add(self, offers: DataFrame) -> None:
         """Nothing is rewritten: a key gets another row only if an earlier delivery of it lands late."""
         if not self._decoded_files.exists():

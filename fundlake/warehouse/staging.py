@@ -62,6 +62,10 @@ class Staging:
         self._saved.append(batches.join(sizes, "batch_name"))
         self._ledger.record(self._saving, sizes.select("batch_name"))
 
+    def take_over(self, other: Staging) -> None:
+        """Copy the saved rows of `other`. A batch that has lost a file there is incomplete here too."""
+        self._saved.take_over(other._saved, skip_unreadable=True)
+
     def pending(self) -> DataFrame:
         """The names of the batches that still wait. A batch without rows never does."""
         return self._names(self._saving).join(self._names(self._replaying), "batch_name", "left_anti").distinct()

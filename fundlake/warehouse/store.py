@@ -137,6 +137,15 @@ class Warehouse:
         merged = in_parallel(self.spark, *(partial(table.compact, months) for table in self.facts))
         return {table.name: partitions for table, partitions in zip(self.facts, merged)}
 
+    def take_over_bookkeeping(self, other: Warehouse) -> None:
+        """Copy what the jobs need to resume here: logs, quarantine, staged rows and ledger. A repeat adds nothing.
+
+        The ledger comes last, so that it never lists work whose rows are still to come.
+        """
+        copies = (partial(ours.take_over, theirs) for ours, theirs in zip(self._records(), other._records()))
+        in_parallel(self.spark, *copies)
+        self.ledger.take_over(other.ledger)
+
     def read_all(self) -> dict[str, DataFrame]:
         """The six tables, as they are now, by name."""
         frames = in_parallel(self.spark, *(table.read for table in self.tables))
@@ -146,3 +155,7 @@ class Warehouse:
         """Make the six tables, as they are now, temporary views. Unlike `name_tables`, this writes nothing."""
         for name, rows in self.read_all().items():
             rows.createOrReplaceTempView(name)
+
+    def _records(self) -> tuple[Journal | Staging | StagedAmounts | FeedAmounts, ...]:
+        journals = self.quarantine, self.run_log, self.day_log, self.day_starts, self.progress_log
+        return *journals, *self._staging.values(), self.staged_amounts, self.feed_amounts

@@ -126,10 +126,11 @@ class FactTable(Table):
 
     partitioning = ("month", "date_format(date, 'yyyy-MM')", "0000-00")
 
-    def month_versions(self) -> dict[str, str]:
+    def month_versions(self, months: Collection[str] | None = None) -> dict[str, str]:
         """A digest of the names of each month's files, taken by the executors. Every write makes new names."""
         digest = F.expr("concat_ws('-', month, count(*), hex(bit_xor(xxhash64(path))))")
-        return dict(self.folder.files().groupBy("month").agg(digest).collect())
+        files = self.folder.files(None if months is None else self.folder.partitions(months))
+        return dict(files.groupBy("month").agg(digest).collect())
 
     def read_months(self, months: set[str]) -> DataFrame:
         return self.folder.read(self.folder.partitions(months))

@@ -2,27 +2,17 @@
 
 from __future__ import annotations
 
-import os
 from datetime import date
-from pathlib import Path
 
 from fundlake import Landing
 from fundlake.schemas import ETF_DAILY
 from tests.feeds import MON, TUE, amount, bar
-from tests.support import data_files, rows, table_rows
+from tests.support import data_files, rows, spoil, table_rows
 
 A = "510001"
 JAN, FEB = date(2026, 1, 30), date(2026, 2, 27)
 
 
-def spoil(folder: str) -> None:
-    """Made-up damage that fails whoever opens a file, but leaves its name, size and time as they were."""
-    for file in Path(folder).rglob("*.parquet"):
-        before = file.stat()
-        file.write_bytes(bytes(before.st_size))
-        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
-
-
 def test_the_roster_reads_only_the_months_that_were_written(spark, warehouse):
     assert rows(warehouse.roster.symbols()) == []
     warehouse.bars.insert(table_rows(spark, ETF_DAILY, bar("old", JAN), bar("both", JAN), bar("young", MON)))
