@@ -18,16 +18,14 @@ from datetime import UTC, datetime
 from functools import partial
 from itertools import batched
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.counting import save_counted
 from fundlake.files import StoragePath
 from fundlake.functions.dates import month_of
-from fundlake.operators.worklists import distinct_codes
 from fundlake.plans.outcome import JobReport, attempt, log_run, reported
 from fundlake.scratch import Scratch
-from fundlake.session import estimated_bytes, in_parallel
+from fundlake.session import in_parallel
 from fundlake.warehouse.comparison import CHANGES, changed_rows, unequal_cells
 from fundlake.warehouse.journals import Journal
 from fundlake.warehouse.layout import Layout
@@ -98,7 +96,7 @@ class Migration:
             yield
 
     def _copy_tables(self, is_final: bool) -> list[JobReport]:
-        self._new.plan_layout(lambda: _layout_for(self._old.bars.read()))
+        self._new.plan_layout(lambda: Layout.for_bars(self._old.bars.read()))
         self._new.ensure_tables()
         run = datetime.now(UTC), is_final
         copies = [partial(self._copy_facts, *tables, run) for tables in zip(self._old.facts, self._new.facts)]
@@ -143,10 +141,6 @@ class Migration:
         return reported(JobReport(old.name, written))
 
 
-def _layout_for(bars: DataFrame) -> Layout:
-    return Layout.for_import(distinct_codes(bars), estimated_bytes(bars))
-
-
 def _copy_whole(old: FactTable, new: FactTable, months: set[str]) -> Counter[tuple]:
     """Months that `new` lacks need no comparing. Like `_copy_changes`, this counts the rows by date and change."""
     if not months:

@@ -31,12 +31,15 @@ from fundlake.warehouse.layout import FUNDS_PER_BATCH, MAX_RANGES, Layout
 from fundlake.warehouse.store import Warehouse
 from fundlake.warehouse.tables import FactTable, Written
 
+# A table with fewer code ranges than this is still committed in this many parts.
+MIN_COMMITS = 3
+
 
 @dataclass(frozen=True)
 class Batching:
     """Funds are taken `size` at a time in the order of their codes.
 
-    A commit writes to every month of the history. So where there are more than `max_commits` batches,
+    A commit writes to every month of the history. So where there are more batches than `commits`,
     neighbours share a commit, and a stop loses that share of the writing at most.
     """
 
@@ -47,6 +50,10 @@ class Batching:
         """A code range for each commit, which then reads and rewrites its own funds' files and no others."""
         return Layout.fitted(codes, table_bytes, self.size, self.max_commits)
 
+    def commits(self, layout: Layout) -> int:
+        """A commit may rewrite the whole of its code ranges, so further commits would write the same rows again."""
+        return min(max(len(layout.ranges), MIN_COMMITS), self.max_commits)
+
 
 class _Entry(NamedTuple):
     """A fund's line in the progress log."""
@@ -113,7 +120,7 @@ class BatchPlan:
             self._warehouse.ledger.add((self._funds.job, entry.code) for entry in entries)
 
         places = range(len(self._batches))
-        step = max(math.ceil(len(places) / self._batching.max_commits), 1)
+        step = max(math.ceil(len(places) / self._batching.commits(table.folder.layout)), 1)
         commits = (places[start : start + step] for start in places[::step])
         return write_isolating_failures(commits, commit, table.folder.is_writable)
 

@@ -64,4 +64,4 @@ def exported_rehearsal(landing: Landing) -> tuple[Warehouse, Export]:
 
 def _plan_layout(warehouse: Warehouse, landing: Landing) -> None:
     bars = landing.read("stored_bars")
-    warehouse.plan_layout(lambda: Layout.for_import(distinct_codes(bars), estimated_bytes(bars)))
+    warehouse.plan_layout(lambda: Layout.for_bars(bars))

@@ -232,7 +232,8 @@ class _Files:
     def chosen(self, rows: DataFrame) -> DataFrame:
         if self._are_few:
             return rows.where(F.col("file_key").isin(self._named))
-        return rows.join(self.keys, "file_key", "left_semi")
+        # There is one short key per instrument on the broadcast side, so neither rows nor files are shuffled.
+        return rows.join(F.broadcast(self.keys), "file_key", "left_semi")
 
     @contextmanager
     def rows_in(self, table: FactTable) -> Iterator[DataFrame]:

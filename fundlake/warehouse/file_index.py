@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.files import RAW_FILE, StoragePath
-from fundlake.session import ARROW_BATCHES, local_frame, set_unless_set
+from fundlake.session import ARROW_BATCHES, file_tasks, local_frame, set_unless_set
 
 ENTRY = "file_key string, file string, record_count bigint, bytes bigint, sha256 string"
 
@@ -38,15 +38,23 @@ class FileIndex:
         if not StoragePath(self._spark, self._folder).count_children("file_key=*"):
             return local_frame(self._spark, [], ENTRY)
 
-        def scan(kind: str, schema: str, *figures: str) -> DataFrame:
-            files = self._spark.read.schema(f"{schema}, file_key string").load(self._folder, kind)
-            keyed = files.selectExpr("coalesce(file_key, '') AS file_key", "_metadata.file_name AS file", *figures)
-            return chosen(keyed)
+        def stated_rows(contents: pa.Array) -> pa.Array:
+            from pyarrow import parquet
+
+            footers = (parquet.read_metadata(pa.BufferReader(content.as_buffer())) for content in contents)
+            return pa.array((footer.num_rows for footer in footers), pa.int64())
 
-        rows = scan("parquet", "symbol string", "1 AS row")
-        contents = scan("binaryFile", RAW_FILE, "length AS bytes", "sha2(content, 256) AS sha256")
-        counts = rows.groupBy("file_key", "file").agg(F.sum("row").alias("record_count"))
-        return counts.join(contents, ["file_key", "file"])
+        set_unless_set(self._spark, ARROW_BATCHES)
+        files = self._spark.read.schema(f"{RAW_FILE}, file_key string").load(self._folder, "binaryFile")
+        names = "coalesce(file_key, '') AS file_key", "_metadata.file_name AS file"
+        contents = chosen(files.selectExpr(*names, "length", "content")).coalesce(file_tasks(self._spark))
+        return contents.select(
+            "file_key",
+            "file",
+            F.arrow_udf(stated_rows, "bigint")("content").alias("record_count"),
+            F.col("length").alias("bytes"),
+            F.sha2("content", 256).alias("sha256"),
+        )
 
     def write(self, entries: DataFrame) -> dict[str, int]:
         """Replace the list, and return its `record_count`, `file_count` and `bytes` in all."""

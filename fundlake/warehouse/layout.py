@@ -19,12 +19,17 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from fundlake.functions.symbols import is_raw_code
+from fundlake.operators.worklists import distinct_codes
+from fundlake.session import estimated_bytes, file_tasks
 
 FUNDS_PER_BATCH = 50
 MAX_RANGES = 16
 
-# A range's whole history should have this many bytes, or its files cost more than skipping them saves.
-MIN_RANGE_BYTES = 4 * 2**20
+# A range has a file in every month. Each should have this many bytes, or they cost more than skipping them saves.
+MIN_PARTITION_BYTES = 2**20
+
+# The length of a history whose months have not been counted.
+USUAL_MONTHS = 120
 
 # Over ten years, a bucket of this size has a file of some 35 MB in each month.
 BUCKET_BYTES = 4 * 2**30
@@ -68,9 +73,19 @@ class Layout:
         return cls(cuts, table_bytes // (BUCKET_BYTES * (len(cuts) + 1)) + 1) if cuts else cls()
 
     @classmethod
-    def for_import(cls, codes: DataFrame, table_bytes: int) -> Layout:
+    def for_import(cls, codes: DataFrame, table_bytes: int, months: int = USUAL_MONTHS) -> Layout:
         """A backfill writes files commit by commit anyway. A load in one pass gets only the ranges that it fills."""
-        return cls.fitted(codes, table_bytes, max_ranges=min(table_bytes // MIN_RANGE_BYTES, MAX_RANGES))
+        filled = table_bytes // (max(months, 1) * MIN_PARTITION_BYTES)
+        return cls.fitted(codes, table_bytes, max_ranges=min(filled, MAX_RANGES))
+
+    @classmethod
+    def for_bars(cls, bars: DataFrame) -> Layout:
+        """`for_import` for stored bars. Those that could not fill two ranges of a single month are not read."""
+        table_bytes = estimated_bytes(bars)
+        if table_bytes < 2 * MIN_PARTITION_BYTES:
+            return cls()
+        months = bars.select(F.trunc("date", "month")).distinct().count()
+        return cls.for_import(distinct_codes(bars), table_bytes, months)
 
     @classmethod
     def from_json(cls, text: str) -> Layout:
@@ -99,10 +114,8 @@ def one_file_per_key(rows: DataFrame, key: Column) -> DataFrameWriter:
     An instrument has one row per date, so no file is large. The number of files does not depend
     on the number of tasks, which is therefore fixed rather than left to shrink with the data.
     """
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     order = [name for name in ("date", "symbol") if name in rows.columns]
-    grouped = rows.withColumn("file_key", key).repartition(tasks, "file_key")
+    grouped = rows.withColumn("file_key", key).repartition(file_tasks(rows.sparkSession), "file_key")
     return grouped.sortWithinPartitions("file_key", *order).write.partitionBy("file_key")
 
 

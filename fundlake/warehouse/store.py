@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake import schemas
-from fundlake.session import in_parallel
+from fundlake.session import in_parallel, list_folders_in_groups
 from fundlake.warehouse.amounts import StagedAmounts
 from fundlake.warehouse.external import quoted_name
 from fundlake.warehouse.journals import Journal, Ledger, Quarantine
@@ -49,6 +49,7 @@ class Warehouse:
         def path(spec: schemas.TableSpec) -> str:
             return f"{root}/{(folders or {}).get(spec.name, spec.name)}"
 
+        list_folders_in_groups(spark)
         self.spark = spark
         self.root = root
         self.bars = FactTable(spark, schemas.ETF_DAILY, path(schemas.ETF_DAILY))

@@ -17,7 +17,7 @@ from fundlake.schemas import ETF_DAILY, ETF_NAV
 from fundlake.scratch import materialize
 from fundlake.warehouse import Export, Layout
 from tests.feeds import MON, TUE, bar
-from tests.support import block, data_files, rows, table_rows
+from tests.support import block, data_files, plan, rows, table_rows
 
 # The first two share a file, and the others have keys that a path must escape.
 SYMBOLS = ("510300.SH", "510300:SH", "159915.SZ", "a/b%+ c", "")
@@ -50,6 +50,13 @@ def test_the_list_describes_the_written_files_after_a_refresh(spark, warehouse,
     assert (listed["file_count"], listed["record_count"], faults(export, "etf_daily")) == (5, 9, [])
 
 
+def test_the_list_is_made_in_one_scan_without_a_shuffle(warehouse, export):
+    export.write(warehouse.bars)
+    entries = export.index("etf_daily").describe()
+    assert plan(entries).count(") Scan ") == 1 and "Exchange" not in plan(entries)
+    assert rows(entries.drop("file_key")) == as_on_disk(export)
+
+
 def test_a_restore_refuses_a_table_in_which_one_value_was_altered(spark, warehouse, export, tmp_path, capsys):
     warehouse.navs.insert(table_rows(spark, ETF_NAV, bar("510300.SH", MON, nav=4.0)))
     export.write_all()

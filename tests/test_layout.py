@@ -14,7 +14,7 @@ from fundlake.plans import turnover
 from fundlake.plans.corrections import correct_bars, upsert_and_export
 from fundlake.plans.history import Span, backfill_fund_bars, rebuild_premiums
 from fundlake.plans.loading import stored_premiums
-from fundlake.plans.progress import Batching
+from fundlake.plans.progress import Batching, read_progress
 from fundlake.schemas import ETF_DAILY, ETF_NAV
 from fundlake.scratch import Scratch
 from fundlake.session import local_frame
@@ -46,6 +46,14 @@ def test_a_layout_is_fitted_to_whole_batches_and_to_the_size(spark):
         Layout(("2", "1"))
 
 
+def test_an_import_gets_only_the_ranges_that_it_fills_in_every_month(spark, bars, monkeypatch):
+    codes = spark.range(510000, 512400).selectExpr("CAST(id AS string) AS code")
+    assert [len(Layout.for_import(codes, size * 2**20).ranges) for size in (130, 780, 50_000)] == [1, 6, 16]
+    monkeypatch.setattr("fundlake.warehouse.layout.estimated_bytes", lambda _: 8 * 2**20)
+    stored = bars(*(bar(f"{code}.SH", day) for code in range(510000, 510400) for day in (JAN, MON, TUE)))
+    assert Layout.for_bars(stored) == Layout(("510100", "510200", "510300"), 1)
+
+
 @pytest.mark.parametrize("layout", [RANGED, Layout(RANGED.cuts)])
 def test_every_kind_of_write_keeps_to_its_own_partitions(spark, warehouse, bars, layout):
     table = warehouse.bars
@@ -150,6 +158,24 @@ def test_each_commit_of_a_reload_rewrites_only_its_own_funds_files(warehouse, fe
     assert rows(warehouse.bars.read(), "amount") == [(0.0,)] * 12
 
 
+def test_a_table_without_ranges_is_not_rewritten_for_every_batch(warehouse, feeds, bars, monkeypatch):
+    codes = [f"51000{number}" for number in range(6)]
+    warehouse.bars.insert(bars(*(bar(f"{code}.SH", MON, 3.0) for code in codes)))
+    feeds.land("listings", *(listing(f"sh.{code}") for code in codes))
+    feeds.land("kline_payloads", *(history(code, {MON: 4.0}) for code in codes))
+    overwrite, finished_before = warehouse.bars.folder.overwrite, []
+
+    def noting(replacement):
+        finished_before.append(warehouse.ledger.read().count())
+        overwrite(replacement)
+
+    monkeypatch.setattr(warehouse.bars.folder, "overwrite", noting)
+    backfill_fund_bars(warehouse, feeds.landing, batching=Batching(size=1))
+    assert finished_before == [0, 2, 4]
+    assert rows(read_progress(warehouse), "batch", "code") == list(enumerate(codes, start=1))
+    assert rows(warehouse.bars.read(), "symbol", "close") == [(f"{code}.SH", 4.0) for code in codes]
+
+
 def test_bars_and_navs_that_are_bucketed_alike_join_without_a_shuffle(spark, warehouse, bars):
     warehouse.plan_layout(lambda: RANGED)
     warehouse.ensure_tables()

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
-from fundlake import Landing, catalog
+from fundlake import Landing, Warehouse, catalog
 from fundlake.operators.calendar import TradeDays
 from fundlake.operators.quality import accepted
 from fundlake.operators.worklists import fetchable_codes
@@ -53,3 +53,12 @@ def test_a_large_month_is_written_by_several_tasks(spark, warehouse):
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     assert len(data_files(f"{warehouse.navs.path}/month=2026-03")) >= 4
     assert len(data_files(f"{warehouse.navs.path}/month=2026-01")) == 1
+
+
+def test_folders_are_listed_in_few_tasks_unless_the_session_says_otherwise(spark, tmp_path):
+    name, session = "spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.newSession()
+    Warehouse(session, str(tmp_path))
+    assert int(session.conf.get(name)) == max(spark.sparkContext.defaultParallelism, 16)
+    session.conf.set(name, "500")
+    Warehouse(session, str(tmp_path))
+    assert session.conf.get(name) == "500"
