@@ -91,6 +91,6 @@ def repair_amounts(warehouse: Warehouse) -> Repair:
     were_zero, counts, _ = save_counted(filled, Scratch(warehouse.spark), by)
     written = Counter({day: count for (day, is_repaired), count in counts.items() if is_repaired})
     rows = were_zero.where("amount > 0")
-    repair = Repair(rows, warehouse.bars.upsert(rows, written), counts.total() - written.total())
+    repair = Repair(rows, warehouse.bars.upsert(rows, written, all_differ=True), counts.total() - written.total())
     log.info("%s", repair)
     return repair

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.files import StoragePath, read_if_present
 from fundlake.functions.symbols import file_key
+from fundlake.session import file_tasks
 from fundlake.warehouse.layout import one_file_per_key
 
 _SCHEMA = "date date, symbol string, amount double"
@@ -30,4 +31,4 @@ class StagedAmounts:
     def read(self) -> DataFrame:
         """All staged amounts. Empty and unreadable files are skipped."""
         options = {"ignoreCorruptFiles": True, "recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
-        return read_if_present(self.spark, self.path, _SCHEMA, **options)
+        return read_if_present(self.spark, self.path, _SCHEMA, **options).coalesce(file_tasks(self.spark))

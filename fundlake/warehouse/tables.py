@@ -201,9 +201,15 @@ class FactTable(Table):
         ):
             yield [(ours.where(test), theirs.where(test)) for test in slices]
 
-    def upsert(self, rows: DataFrame, counted: Written | None = None, overlap: Overlap = ANY_SYMBOL) -> Written:
+    def upsert(
+        self, rows: DataFrame, counted: Written | None = None, overlap: Overlap = ANY_SYMBOL, all_differ: bool = False
+    ) -> Written:
+        """If the rows are known to `all_differ` from the stored ones, comparing them could spare no partition."""
         written = self._count(rows) if counted is None else counted
-        self._combine(rows, written, overlap, self._replacing)
+        if written and all_differ:
+            self.folder.overwrite(self._replacing(self.folder.read(self._rivals(rows, written, overlap)), rows))
+        else:
+            self._combine(rows, written, overlap, self._replacing)
         return written
 
     def merge(

@@ -176,6 +176,24 @@ def test_a_table_without_ranges_is_not_rewritten_for_every_batch(warehouse, feed
     assert rows(warehouse.bars.read(), "symbol", "close") == [(f"{code}.SH", 4.0) for code in codes]
 
 
+@pytest.mark.parametrize(("layout", "repaired"), [(Layout(), "month=2026-03"), (RANGED, "month=2026-03/codes=510000")])
+def test_the_turnover_repair_opens_what_it_rewrites_only_once(warehouse, feeds, bars, monkeypatch, layout, repaired):
+    warehouse.plan_layout(lambda: layout)
+    warehouse.bars.insert(bars(*(bar(symbol, day) for symbol in (LOW, HIGH) for day in (JAN, MON, TUE))))
+    feeds.land("amount_bars", amount("510300", MON, 9.0))
+    before, read, opened = data_files(warehouse.bars.path), warehouse.bars.folder.read, []
+
+    def noting(partitions=None):
+        opened.extend(partitions or ())
+        return read(partitions)
+
+    monkeypatch.setattr(warehouse.bars.folder, "read", noting)
+    assert str(turnover.run_amount_backfill(warehouse, feeds.landing)) == "1 amounts repaired, 5 still 0"
+    assert opened == [repaired]
+    assert {str(Path(file).parent) for file in before ^ data_files(warehouse.bars.path)} == {repaired}
+    assert rows(read().where("amount > 0"), "symbol", "date", "amount") == [(HIGH, MON, 9.0)] and read().count() == 6
+
+
 def test_bars_and_navs_that_are_bucketed_alike_join_without_a_shuffle(spark, warehouse, bars):
     warehouse.plan_layout(lambda: RANGED)
     warehouse.ensure_tables()

@@ -12,8 +12,9 @@ from fundlake.operators.calendar import TradeDays
 from fundlake.operators.quality import accepted
 from fundlake.operators.worklists import fetchable_codes
 from fundlake.plans.daily import screen_new_bars
+from fundlake.session import file_tasks
 from tests.feeds import MON, TUE
-from tests.support import data_files, plan
+from tests.support import data_files, plan, setting
 
 
 def test_no_report_pairs_all_rows_runs_python_per_row_or_windows_a_whole_table(spark, odd_market):
@@ -62,3 +63,12 @@ def test_folders_are_listed_in_few_tasks_unless_the_session_says_otherwise(spark
     session.conf.set(name, "500")
     Warehouse(session, str(tmp_path))
     assert session.conf.get(name) == "500"
+
+
+def test_more_staged_funds_do_not_take_more_tasks_to_read(spark, warehouse):
+    tasks = file_tasks(spark)
+    funds = spark.range(3 * tasks).selectExpr("concat(id, '.SH') AS symbol", "1D AS amount")
+    warehouse.staged_amounts.write(funds.withColumn("date", F.lit(MON)))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1m"):
+        staged = warehouse.staged_amounts.read()
+        assert (staged.rdd.getNumPartitions(), staged.count()) == (tasks, 3 * tasks)
