@@ -27,7 +27,7 @@ from fundlake.files import StoragePath
 from fundlake.functions.symbols import file_key
 from fundlake.schemas import TABLES
 from fundlake.scratch import Scratch, materialize
-from fundlake.session import in_parallel
+from fundlake.session import file_tasks, in_parallel, list_folders_in_groups
 from fundlake.warehouse.file_index import FileIndex
 from fundlake.warehouse.layout import one_file_per_key
 from fundlake.warehouse.store import Warehouse
@@ -42,6 +42,9 @@ PUSHED_SYMBOLS = 300
 _EXPORT_PARTS = "{file_key=*,_SUCCESS,_temporary,.spark-staging-*}"
 _INDEX_PARTS = "{part-*.json,_SUCCESS,_temporary}"
 
+# On a local disk Hadoop would create a second, hidden file with each one's check sum. The manifest has their digests.
+_NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 _FIGURES = ("record_count", "file_count", "bytes", "version")
 
 
@@ -63,6 +66,7 @@ class ExportFolder:
     """An export as its receiver sees it, who has no warehouse and only reads."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        list_folders_in_groups(spark)
         self._spark = spark
         self._manifest = StoragePath(spark, f"{folder}/manifest.json")
         self.folder = folder
@@ -77,7 +81,8 @@ class ExportFolder:
         """The exported rows of a table, each with the `file` that holds it and its `file_key`."""
         reader = self._spark.read.schema(table.spec.schema)
         rows = reader.parquet(f"{self.folder}/{table.name}", recursiveFileLookup=True)
-        return rows.withColumns({"file": F.col("_metadata.file_path"), "file_key": _file_key(table)})
+        traced = rows.withColumns({"file": F.col("_metadata.file_path"), "file_key": _file_key(table)})
+        return traced.coalesce(file_tasks(self._spark))
 
     def check(self, table_name: str) -> DataFrame:
         """`FileIndex.check` for one table. While the manifest does not list the table, its entries do not count."""
@@ -197,7 +202,7 @@ class Export(ExportFolder):
 
     def _write_files(self, table: Table, rows: DataFrame, overwrite_mode: str) -> None:
         writer = one_file_per_key(rows, _file_key(table)).option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(f"{self.folder}/{table.name}", "overwrite")
+        writer.options(**_NO_SIDE_FILES).parquet(f"{self.folder}/{table.name}", "overwrite")
 
     def _refuse_foreign_files(self, path: str, own_parts: str) -> None:
         """A mistyped folder must not cost anyone their data, so only an earlier export is replaced."""

@@ -107,8 +107,9 @@ class FileIndex:
         files = self._spark.read.options(recursiveFileLookup=True, **_UNVERIFIED).load(self._folder, "binaryFile")
         escaped = "nullif(regexp_extract(path, '/file_key=([^/]+)/[^/]+$'), '')"
         key = f"try_url_decode(replace(replace({escaped}, '+', '%2B'), '__HIVE_DEFAULT_PARTITION__'))"
-        return files.select(
-            F.expr(f"coalesce({key}, _metadata.file_name) AS file_key"),
+        contents = files.selectExpr(f"coalesce({key}, _metadata.file_name) AS file_key", "content")
+        return contents.coalesce(file_tasks(self._spark)).select(
+            "file_key",
             F.sha2("content", 256).alias("digest"),
             F.arrow_udf(readable_rows, "bigint")("content").alias("rows"),
         )

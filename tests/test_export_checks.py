@@ -15,9 +15,10 @@ from fundlake.plans.corrections import upsert_and_export
 from fundlake.plans.restore import faults, run_restore
 from fundlake.schemas import ETF_DAILY, ETF_NAV
 from fundlake.scratch import materialize
+from fundlake.session import file_tasks
 from fundlake.warehouse import Export, Layout
 from tests.feeds import MON, TUE, bar
-from tests.support import block, data_files, plan, rows, table_rows
+from tests.support import block, data_files, plan, rows, setting, table_rows
 
 # The first two share a file, and the others have keys that a path must escape.
 SYMBOLS = ("510300.SH", "510300:SH", "159915.SZ", "a/b%+ c", "")
@@ -57,6 +58,17 @@ def test_the_list_is_made_in_one_scan_without_a_shuffle(warehouse, export):
     assert rows(entries.drop("file_key")) == as_on_disk(export)
 
 
+def test_another_symbol_costs_one_file_and_no_task(spark, warehouse, tmp_path):
+    tasks, export = file_tasks(spark), Export(warehouse, str(tmp_path / "export"))
+    warehouse.bars.insert(table_rows(spark, ETF_DAILY, *(bar(f"{number}.SH", MON) for number in range(3 * tasks))))
+    export.write(warehouse.bars)
+    assert len(list(Path(export.folder).glob("etf_daily/file_key=*/*"))) == 3 * tasks
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1m"):
+        assert export.read(warehouse.bars).rdd.getNumPartitions() == tasks
+        checked = export.check("etf_daily")
+        assert "Coalesce" in plan(checked) and rows(checked, "status", "found_rows") == [("ok", 1)] * 3 * tasks
+
+
 def test_a_restore_refuses_a_table_in_which_one_value_was_altered(spark, warehouse, export, tmp_path, capsys):
     warehouse.navs.insert(table_rows(spark, ETF_NAV, bar("510300.SH", MON, nav=4.0)))
     export.write_all()
