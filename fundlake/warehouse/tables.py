@@ -258,14 +258,18 @@ class FactTable(Table):
         """Rewrite the partitions in which `rows` change a stored row, and only add files with new keys to the others.
 
         Comparing first is what keeps a new day, a new fund's ten years or a repeated load from rewriting the table.
+        Stored rows outside the `overlap` enter no join.
         """
         folder, rivals, writes = self.folder, self._rivals(rows, days, overlap), []
-        effects = self._effects(folder.read(rivals).where(_spanning(days)), rows) if rivals else {}
+        contested = _contested(overlap)
+        effects = self._effects(folder.read(rivals).where(_spanning(days) & contested), rows) if rivals else {}
         rewritten = {name for name, effect in effects.items() if effect.changes}.union(also_rewrite)
         if rewritten:
-            writes.append(partial(folder.overwrite, combined(folder.read(rewritten), self._inside(rows, rewritten))))
+            stored = folder.read(rewritten)
+            settled = combined(stored.where(contested), self._inside(rows, rewritten))
+            writes.append(partial(folder.overwrite, settled.unionByName(stored.where(~contested))))
         if grown := {name for name, effect in effects.items() if effect.adds} - rewritten:
-            known = folder.read({name for name in grown if effects[name].repeats})
+            known = folder.read({name for name in grown if effects[name].repeats}).where(contested)
             writes.append(partial(self.insert, self._inside(rows, grown).join(known, [*self.spec.keys], "left_anti")))
         elif days and not rivals:
             writes.append(partial(self.insert, rows))
@@ -318,5 +322,12 @@ def _months(days: Iterable[date]) -> set[str]:
     return {month_of(day) for day in days}
 
 
+def _contested(overlap: Overlap) -> Column:
+    """Whether a batch may replace a stored row. It is never null, so its negation holds for all other rows."""
+    if overlap in (None, ANY_SYMBOL):
+        return F.lit(overlap is not None)
+    return F.col("symbol").isNotNull() & F.col("symbol").between(*overlap)
+
+
 def _spanning(days: Collection[date]) -> Column:
     return within("date", min(days, default=date.max), max(days, default=date.min))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -92,6 +93,21 @@ def test_a_scattered_batch_opens_no_partition_between_its_own(spark, warehouse,
     assert changed == [(LOW, JAN, 7.0), (TOP, TUE, 6.0)] and table.read().count() == 6
 
 
+def test_stored_rows_outside_a_batchs_symbols_enter_no_join_and_are_kept(warehouse, bars, monkeypatch):
+    table, joined = warehouse.bars, []
+    table.insert(bars(*(bar(symbol, MON) for symbol in (LOW, HIGH, TOP, None))))
+
+    def noting(join, stored, batch):
+        joined.append(rows(stored, "symbol"))
+        return join(stored, batch)
+
+    for name in ("_compared", "_replacing"):
+        monkeypatch.setattr(table, name, partial(noting, getattr(table, name)))
+    table.upsert(bars(bar(HIGH, MON, 5.0), bar(HIGH, TUE, 6.0)), overlap=(HIGH, HIGH))
+    assert joined == [[(HIGH,)], [(HIGH,)]]
+    assert rows(table.read(), "symbol", "close") == [(LOW, 4.0), (HIGH, 5.0), (HIGH, 6.0), (TOP, 4.0), (None, 4.0)]
+
+
 def test_a_correction_reads_only_its_own_ranges_from_their_first_months_on(warehouse, bars):
     warehouse.plan_layout(lambda: RANGED)
     warehouse.bars.insert(bars(*(bar(symbol, day) for symbol in (LOW, HIGH, TOP) for day in (JAN, MON, TUE))))
