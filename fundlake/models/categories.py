@@ -84,7 +84,8 @@ def _behaviour(bars: DataFrame, navs: DataFrame, train: DataFrame, categories: i
 def _predicted(funds: DataFrame, categories: list[str]) -> DataFrame:
     # Without bootstrapping every tree sees every fund, so a category of one fund is still learnt.
     forest = RandomForestClassifier(numTrees=60, maxDepth=8, bootstrap=False, seed=0).fit(funds.where("role = 'train'"))
-    return forest.transform(funds).withColumns(
+    # A copy lacks the training summary, whose session cannot be sent to tasks once it has observed a metric.
+    return forest.copy().transform(funds).withColumns(
         {
             "predicted_type": F.get(F.lit(categories), F.col("prediction").cast("int")),
             "confidence": F.array_max(vector_to_array("probability")),

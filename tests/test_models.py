@@ -8,9 +8,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fundlake import Landing
 from fundlake.analytics.queries import premium_quantiles
+from fundlake.counting import save_observed
 from fundlake.models import matrices, peers, queries
 from fundlake.models.anomalies import rank_anomalies
 from fundlake.models.categories import suggest_categories
@@ -22,6 +24,7 @@ from fundlake.models.tiles import BLOCK_SIZE, packed, tiles_within, without_copi
 from fundlake.reports.queries import feed_distinct_counts, spike_tolerant_cleaning
 from fundlake.reports.turnover import distinct_estimates
 from fundlake.schemas import ETF_DAILY, ETF_NAV, INDEX_DAILY, LANDED
+from fundlake.scratch import Scratch
 from fundlake.session import local_frame
 from fundlake.sources.classification import UNCLASSIFIED
 from tests.feeds import bar
@@ -244,6 +247,13 @@ def test_categories_beat_naming_the_commonest(spark, data_root, scale):
         assert suggestions.test_accuracy == pytest.approx((test.predicted_type == test.known_type).mean())
 
 
+def test_categories_are_suggested_in_a_session_that_has_observed_a_write(spark, data_root):
+    save_observed(spark.range(1), Scratch(spark), F.expr("count(*) AS written"))
+    landing = Landing(spark, str(data_root / "sf0.001"))
+    funds = suggest_categories(landing.stored_bars, landing.stored_nav, landing.classification).rows
+    assert funds.where("predicted_type IS NOT NULL").count() == funds.count() > 0
+
+
 def test_categories_are_learnt_from_co_movement_and_never_from_held_out_labels(spark):
     chance = np.random.default_rng(0)
     factors = chance.normal(size=(60, 3))
